@@ -1,0 +1,70 @@
+"""The handful of file operations that Spark's writers lack, on any file system Spark can reach."""
+
+import json
+import uuid
+from functools import cached_property
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on HDFS, an object store or the local disk. Join names onto it with `/`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources print it."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def exists(self) -> bool:
+        """Whether anything is stored at this path."""
+        return self._file_system.exists(self._location)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names directly inside that start with `prefix`; none if the folder is absent."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        self._file_system.mkdirs(self._location)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename to a path that must not exist yet."""
+        self._file_system.mkdirs(target._location.getParent())
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def write_record(self, name: str, record: dict[str, Any]) -> None:
+        """Add a small JSON file. It appears under its name complete or not at all."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._location, False)
+        try:
+            stream.write(json.dumps(record, default=str).encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+    def read_record(self, name: str) -> dict[str, Any]:
+        """Read a file made by `write_record`."""
+        stream = self._file_system.open((self / name)._location)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
