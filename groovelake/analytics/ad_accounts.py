@@ -38,9 +38,12 @@ def ad_spend_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset="entity_id")
         .groupBy("account_id", "entity_level", "entity_id")
         .agg(
+            F.bool_or(is_itself | is_insight).alias("exists"),
             F.max(F.when(is_itself, F.col("name"))).alias("entity_name"),
             F.count_if(~is_itself & ~is_insight).alias("children"),
             F.count_if(is_insight).alias("insight_rows"),
             total(F.when(is_insight, F.col("spend"))).alias("total_spend"),
         )
+        .where(F.col("exists"))
+        .drop("exists")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.ads import campaign_artist
 from groovelake.functions.numbers import or_zero, ratio, total, totals
-from groovelake.operators.joins import stack
+from groovelake.operators.joins import lookup, stack
 from groovelake.operators.roster import with_artist_name
 from groovelake.providers.ads_daily import current_adset_days
 from groovelake.providers.daily_feeds import current_days
@@ -76,7 +76,8 @@ def attribute(sales: DataFrame, touches: DataFrame, window_days: int, half_life_
     organic = days.where((F.col("competing") == 0) & (F.col("revenue") != 0)).withColumns(
         {"channel": F.lit(ORGANIC), "touchpoint": F.lit(ORGANIC)}
     )
-    return stack([earned, organic]).groupBy(*TOUCHPOINT).agg(*totals("touches"), total("revenue").alias("attributed_usd"))
+    credits = stack([earned, organic])
+    return credits.groupBy(*TOUCHPOINT).agg(*totals("touches"), total("revenue").alias("attributed_usd"))
 
 
 def multi_touch_attribution(
@@ -94,4 +95,5 @@ def multi_touch_attribution(
     )
     shares = materialize(attribute(sales, materialize(touches), window_days, half_life_days))
     artists = shares.groupBy("artist_name").agg(F.round(F.sum("attributed_usd"), 6).alias("artist_revenue_usd"))
-    return shares.join(artists, "artist_name").withColumn("revenue_share", ratio("attributed_usd", "artist_revenue_usd"))
+    share = ratio("attributed_usd", "artist_revenue_usd")
+    return lookup(shares, artists, ["artist_name"], spread_by="touchpoint").withColumn("revenue_share", share)

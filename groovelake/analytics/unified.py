@@ -73,6 +73,7 @@ def unified_streaming_table(spark: SparkSession, data_dir: str, root: str | None
     )
     heard = keep_last(standardised("audience_days"), KEY, DELIVERY_ORDER).select(*KEY, "streams")
     rivals = lines.where(F.col("platform") == AUDIENCE_PLATFORM).select(*KEY).distinct()
-    calendar = {"stat_year": F.year("stat_date"), "stat_month": F.month("stat_date"), "day_of_week": F.weekday("stat_date")}
+    day = F.col("stat_date")
+    calendar = {"stat_year": F.year(day), "stat_month": F.month(day), "day_of_week": F.weekday(day)}
     unified = stack([sold, absent_from(heard, rivals, KEY)]).withColumns(calendar)
     return Lake(spark, root).snapshot("staging/unified_streaming").publish(unified)

@@ -57,9 +57,8 @@ def as_double(value: ColumnOrName) -> Column:
 
 
 def as_rounded(value: ColumnOrName, scale: int) -> Column:
-    """A number rounded half-even from its written digits, as a decimal."""
-    with_exponent = F.bround(_with_exponent(value).try_cast("decimal(38,18)"), scale)
-    return F.coalesce(parse_rounded(as_string(value), scale), with_exponent)
+    """A number rounded half-even from its written digits, as double."""
+    return F.coalesce(parse_rounded(as_string(value), scale).cast("double"), F.bround(as_double(value), scale))
 
 
 def _with_exponent(value: ColumnOrName) -> Column:

@@ -46,7 +46,8 @@ def fit_holt_winters(revenue: np.ndarray) -> dict:
         seasons[month % YEAR] = gamma * actual / level + (1 - gamma) * season
     best = error.argmin()
     chosen = {"alpha": alpha, "beta": beta, "gamma": gamma, "level": level, "growth": growth}
-    return {name: values[best] for name, values in chosen.items()} | {"seasons": np.roll(seasons[:, best], -len(revenue))}
+    coming_seasons = np.roll(seasons[:, best], -len(revenue))
+    return {name: values[best] for name, values in chosen.items()} | {"seasons": coming_seasons}
 
 
 def revenue_forecast_seasonal(
@@ -113,7 +114,8 @@ def revenue_forecast_drift(
         monthly_revenue(lines, "account_id")
         .where(F.col("revenue_usd") > 0)
         .select("account_id", month_number("month_start").alias("month"), F.ln("revenue_usd").alias("y"))
-        .withColumns({"rise": F.col("y") - F.lag("y").over(in_order), "gap": F.col("month") - F.lag("month").over(in_order)})
+        .withColumn("rise", F.col("y") - F.lag("y").over(in_order))
+        .withColumn("gap", F.col("month") - F.lag("month").over(in_order))
         .withColumn("drift", F.sum("rise").over(account) / F.sum("gap").over(account))
         .withColumn("squared_residual", (F.col("rise") - F.col("gap") * F.col("drift")) ** 2 / F.col("gap"))
     )

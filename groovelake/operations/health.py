@@ -93,12 +93,12 @@ def assess_repeatedly(files: DataFrame, runs: DataFrame, as_of: datetime, every:
     An arrival is filed under the first check that can see it, and a running maximum carries it forward, so
     files and logins are read once rather than once per check.
     """
-    step = every // timedelta(microseconds=1)
+    step = F.lit(every // timedelta(microseconds=1)).cast("bigint")
     last = F.unix_micros(F.lit(as_of))
     checks_ago = F.least(F.floor((last - F.unix_micros("arrived_at")) / step), F.lit(checks - 1))
     seen = all_arrivals(files, runs).where(F.col("arrived_at") <= as_of).withColumn("checks_ago", checks_ago)
     key = [*SERVICE_KEY, "checks_ago"]
-    grid = service_grid(files).withColumn("checks_ago", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(checks - 1))))
+    grid = service_grid(files).withColumn("checks_ago", F.explode(F.sequence(F.lit(0), F.lit(checks - 1))))
     so_far = Window.partitionBy(*SERVICE_KEY).orderBy(F.desc("checks_ago"))
     state = grid.join(latest_arrivals(seen, key), key, "left").select(
         *SERVICE_KEY,

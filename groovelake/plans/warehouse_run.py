@@ -59,7 +59,9 @@ def load_master_data(lake: Lake, data_dir: str) -> None:
 
 def table_counts(lake: Lake) -> DataFrame:
     """The stage and the stored row count of every warehouse table; 0 for one that is empty or absent."""
-    listed = [F.struct(F.lit(name).alias("table_name"), F.lit(stage).alias("stage")) for name, (stage, _) in TABLES.items()]
+    listed = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(stage).alias("stage")) for name, (stage, _) in TABLES.items()
+    ]
     stored = {name: read_warehouse_table(lake, name) for name in TABLES}
     rows = [table.select(F.lit(name).alias("table_name")) for name, table in stored.items() if table is not None]
     return (

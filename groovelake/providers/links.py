@@ -125,7 +125,7 @@ def staged_points(files: DataFrame) -> DataFrame:
     values = {
         "stat_date": parse_date(as_string(member("point", "date"))),
         **{name: as_truncated(member("point", key)) for name, key in COUNT_MEMBERS.items()},
-        "click_through_rate": as_rounded(member("point", "clickThroughRate"), 4).cast("double"),
+        "click_through_rate": as_rounded(member("point", "clickThroughRate"), 4),
     }
     dated = explode_numbered(lines, points, "point_no", "point").withColumns(values).dropna(subset="stat_date")
     return keep_last(dated.select("account_id", *values, *READING_ORDER), ["account_id", *values], READING_ORDER)

@@ -72,7 +72,11 @@ def track_login_success(runs: DataFrame, lake: Lake) -> DataStreamWriter:
     )
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     figures = windows.select("service", *bounds, *windows.columns[2:])
-    return for_each_batch(figures, lake, "login_windows", lambda batch, _: login_windows(lake).publish(batch), "complete")
+
+    def handle(everything: DataFrame, _: int) -> None:
+        login_windows(lake).publish(everything)
+
+    return for_each_batch(figures, lake, "login_windows", handle, mode="complete")
 
 
 def stream_refresh_success_rate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
