@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovelake.functions.ads import campaign_artist
-from groovelake.functions.numbers import or_zero, ratio, total, totals
+from groovelake.functions.numbers import ratio, total, totals
 from groovelake.operators.joins import lookup, stack
 from groovelake.operators.roster import with_artist_name
 from groovelake.providers.ads_daily import current_adset_days
@@ -23,7 +23,7 @@ ORGANIC = "organic"
 
 
 def daily_touches(ad_days: DataFrame, links: DataFrame, video_days: DataFrame, roster: DataFrame) -> DataFrame:
-    """The positive `touches` of each artist's campaigns, links and video channels, per `day`."""
+    """The positive `touches` of each artist's campaigns, links and video channels, with their `day`."""
 
     def touches(rows: DataFrame, channel: str, touchpoint: str, count: str) -> DataFrame:
         return rows.where((F.col(count) > 0) & F.isnotnull("stat_date")).select(
@@ -40,7 +40,8 @@ def daily_touches(ad_days: DataFrame, links: DataFrame, video_days: DataFrame, r
         touches(links.distinct(), "promo_link", "link_id", "clicked"),
         touches(current_days(video_days), "short_video", "artist", "profile_views"),
     ]
-    return with_artist_name(stack(channels), roster, "day").groupBy(*TOUCHPOINT, "day").agg(*totals("touches"))
+    spelled = materialize(stack(channels))
+    return with_artist_name(spelled, roster, spread_by="day").drop("artist")
 
 
 def attribute(sales: DataFrame, touches: DataFrame, window_days: int, half_life_days: float) -> DataFrame:
@@ -90,10 +91,8 @@ def multi_touch_attribution(
     """
     lines, roster = read_tables(spark, data_dir, "royalty_lines", "artist_roster")
     touches = daily_touches(*read_tables(spark, data_dir, "ad_days", "promo_links", "video_days"), roster)
-    sales = with_artist_name(lines, roster, "line_id").select(
-        "artist_name", F.col("sale_date").alias("day"), or_zero("earnings_usd").alias("revenue")
-    )
-    shares = materialize(attribute(sales, materialize(touches), window_days, half_life_days))
+    sales = lines.groupBy("artist", F.col("sale_date").alias("day")).agg(total("earnings_usd").alias("revenue"))
+    shares = materialize(attribute(with_artist_name(sales, roster), touches, window_days, half_life_days))
     artists = shares.groupBy("artist_name").agg(F.round(F.sum("attributed_usd"), 6).alias("artist_revenue_usd"))
     share = ratio("attributed_usd", "artist_revenue_usd")
     return lookup(shares, artists, ["artist_name"], spread_by="touchpoint").withColumn("revenue_share", share)

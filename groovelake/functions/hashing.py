@@ -1,20 +1,26 @@
 """Content fingerprints that ignore row order, so they can be summed in parallel."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from groovelake.functions import ColumnOrName
 from groovelake.functions.numbers import or_zero
 
 
-def row_hash(columns: Iterable[str]) -> Column:
-    """A 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed as well."""
-    return F.xxhash64(*[part for name in columns for part in (F.isnull(name), name)])
+def row_hash(columns: StructType, seed: int = 0) -> Column:
+    """A 64-bit hash of the columns.
+
+    Spark's hash skips nulls, so their places are hashed as well, and nested values are hashed as JSON.
+    """
+    parts = [F.lit(seed)]
+    for field in columns:
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        parts += [F.isnull(field.name), F.to_json(field.name) if nested else field.name]
+    return F.xxhash64(*parts)
 
 
-def hash_sum(columns: Iterable[str]) -> Column:
+def hash_sum(columns: StructType) -> Column:
     """Aggregate: the sum of the rows' hashes. Sums of parts add up to the sum of the whole."""
     return F.sum(row_hash(columns).cast("decimal(28,0)"))
 
@@ -24,6 +30,6 @@ def digest(rows: ColumnOrName, hashes: ColumnOrName) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", rows, or_zero(hashes)), 256), 1, 16)
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
+def fingerprint(columns: StructType) -> Column:
     """Aggregate: 16 hex digits that change with any value, and with the number of copies of a row."""
     return digest(F.count("*"), hash_sum(columns))

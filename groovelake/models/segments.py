@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.dates import month_start
 from groovelake.functions.metrics import reactions
-from groovelake.functions.numbers import or_zero, ratio, total
+from groovelake.functions.numbers import or_zero, ratio, totals
 from groovelake.models import kmeans
+from groovelake.operators.joins import stack
 from groovelake.operators.roster import with_artist_name
 from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
@@ -19,20 +20,20 @@ FEATURES = ["monthly_streams", "engagement_rate", "social_followers"]
 
 def artist_features(lines: DataFrame, posts: DataFrame, roster: DataFrame) -> DataFrame:
     """The `FEATURES` of every artist who has both dated sales and videos."""
-    sold = (
-        with_artist_name(lines.dropna(subset="sale_date"), roster, "line_id")
-        .groupBy("artist_name")
-        .agg((total("quantity") / F.count_distinct(month_start("sale_date"))).alias("monthly_streams"))
+    months = lines.dropna(subset="sale_date").groupBy("artist", month_start("sale_date").alias("month"))
+    channels = posts.groupBy("artist").agg(
+        F.sum(reactions()).alias("reactions"), *totals("video_views"), F.max(or_zero("followers")).alias("followers")
     )
-    posted = (
-        with_artist_name(posts, roster, "video_id")
+    return (
+        with_artist_name(stack([months.agg(*totals("quantity")), channels]), roster)
         .groupBy("artist_name")
         .agg(
-            or_zero(ratio(F.sum(reactions()), F.sum("video_views"))).alias("engagement_rate"),
-            F.max(or_zero("followers")).alias("social_followers"),
+            ratio(F.sum("quantity"), F.count_distinct("month")).alias("monthly_streams"),
+            or_zero(ratio(F.sum("reactions"), F.sum("video_views"))).alias("engagement_rate"),
+            F.max("followers").alias("social_followers"),
         )
+        .dropna()
     )
-    return sold.join(posted, "artist_name")
 
 
 def with_standardised_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:

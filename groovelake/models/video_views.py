@@ -54,7 +54,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         LinearRegression(labelCol=LABEL, predictionCol=PREDICTION, regParam=0.001, solver="normal"),
     ]
     with cached(labelled):
-        if labelled.isEmpty():
+        if not labelled.count():
             raise NoDataError("there are no videos to learn from")
         return Pipeline(stages=stages).fit(labelled)
 

@@ -76,7 +76,7 @@ def quarterly_manifest(lines: DataFrame, tier: str) -> DataFrame:
         F.max("sale_date").alias("last_date"),
         total("quantity").alias("total_quantity"),
         total("earnings_usd").alias("total_earnings_usd"),
-        fingerprint(lines.columns).alias("checksum"),
+        fingerprint(lines.schema).alias("checksum"),
     )
 
 
@@ -95,7 +95,7 @@ def cold_history_archive(
     cold = lake.appending("cold/royalty_lines", partition_by=["year", "quarter"])
     earlier = cold.read()
     folders = {"year": F.year("sale_date"), "quarter": F.quarter("sale_date")}
-    content = fingerprint(lines.columns)
+    content = fingerprint(lines.schema)
     expected, _ = together(
         spark, old.agg(content).first, lambda: cold.append(absent_from(old, earlier, ["line_id"]).withColumns(folders))
     )

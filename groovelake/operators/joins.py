@@ -3,10 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
+from groovelake.runtime import materialize
+
+# A hot key is cut into pieces this many times smaller than an even share of the rows, so that they pack well.
+PIECES_PER_TASK = 4
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,21 +23,41 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash (`_key`) of each key that is too large for one task, and the number of `_pieces` it needs.
+
+    Only a key with more than its share qualifies, so the number of shuffle partitions bounds the result.
+    """
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
+    needed = F.ceil(pieces * F.col("count") / sizes.agg(F.sum("count")).scalar())
+    return sizes.select("_key", needed.cast("int").alias("_pieces")).where(F.col("_pieces") > 1)
+
+
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str | None = None, how: str = "left"
 ) -> DataFrame:
     """Join many rows to a dimension that has few rows per key; `how` is "left" or "inner".
 
-    A small dimension is broadcast. A large one is joined on the key plus a salt taken from column
-    `spread_by`, which deals a hot key out to several tasks; adaptive execution splits those further if they
-    are still too large. The salt is a hash of the data, so a retried task deals its rows the same way.
+    A dimension that `fits_broadcast` is broadcast. Beyond that size, the rows of `hot_keys` are salted by the
+    hash of column `spread_by`, and only those keys of the dimension are copied for each salt. Leave
+    `spread_by` out where the rows have already been reduced to few per key.
     """
     columns = [*rows.columns, *(name for name in dimension.columns if name not in on)]
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how).select(*columns)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(replicated, [*on, "_salt"], how).select(*columns)
+    if spread_by is None:
+        return rows.join(dimension, list(on), how).select(*columns)
+
+    hot = F.broadcast(materialize(hot_keys(rows, on)))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted(rows, F.pmod(F.hash(spread_by), pieces)).join(copies, [*on, "_salt"], how).select(*columns)
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Operators on dated series.
 
-Their windows run per entity. Inputs hold one row per entity and date, so the calendar bounds a window's
-size however busy the entity is.
+Their windows run per entity. Inputs are reduced to about one row per entity and date first, so the calendar
+bounds a window's size however busy the entity is.
 """
 
 from collections.abc import Sequence
@@ -32,11 +32,10 @@ def months_earlier(value: str, keys: Sequence[str], month: str, months: int) ->
 
 
 def date_gaps(rows: DataFrame, keys: Sequence[str], day: str, longer_than: int) -> DataFrame:
-    """Neighbouring distinct dates of an entity that lie more than `longer_than` days apart."""
-    dates = rows.where(F.col(day).isNotNull()).select(*keys, F.col(day).alias("gap_to")).distinct()
-    previous = F.lag("gap_to").over(Window.partitionBy(*keys).orderBy("gap_to"))
+    """Neighbouring dates of an entity that lie more than `longer_than` days apart."""
+    previous = F.lag(day).over(Window.partitionBy(*keys).orderBy(day))
     return (
-        dates.select(*keys, previous.alias("gap_from"), "gap_to")
+        rows.select(*keys, previous.alias("gap_from"), F.col(day).alias("gap_to"))
         .withColumn("gap_days", F.datediff("gap_to", "gap_from").cast("bigint"))
         .where(F.col("gap_days") > longer_than)
     )

@@ -1,5 +1,6 @@
 """The whole star schema from one entry point."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from groovelake.errors import DataError
 from groovelake.operators.joins import stack
 from groovelake.plans.journal import Journal
-from groovelake.runtime import materialize, together
+from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import read_table, read_tables
-from groovelake.warehouse import dimensions, facts
-from groovelake.warehouse.advertising import load_advertising_facts, load_pixel_events, monthly_table
+from groovelake.sources.tables import read_tables
+from groovelake.warehouse import advertising, dimensions, facts
+from groovelake.warehouse.advertising import monthly_table
 from groovelake.warehouse.dimensions import dimension
 from groovelake.warehouse.facts import fact_table
 
@@ -29,6 +30,7 @@ TABLES = {
     "pixel_events": (5, monthly_table),
     "link_analytics": (6, fact_table),
 }
+SOURCES = ("artist_roster", "royalty_lines", "bank_entries", "audience_days", "video_days", "ad_days", "promo_links")
 STAGES_FOR_SUCCESS = 2
 
 
@@ -38,15 +40,20 @@ def read_warehouse_table(lake: Lake, name: str) -> DataFrame | None:
     return stored_as(lake, name).read()
 
 
-def load_master_data(lake: Lake, data_dir: str) -> None:
+def load_master_data(
+    lake: Lake,
+    roster: DataFrame,
+    lines: DataFrame,
+    links: DataFrame,
+    ad_days: DataFrame,
+    videos: DataFrame,
+    audience: DataFrame,
+) -> None:
     """Load the four dimensions from every source that names their members."""
-    roster, lines, links, ad_days, videos, audience = read_tables(
-        lake.spark, data_dir, "artist_roster", "royalty_lines", "promo_links", "ad_days", "video_days", "audience_days"
-    )
     advertised = dimensions.campaign_artists(ad_days)
     mentions, *_ = together(
         lake.spark,
-        lambda: materialize(dimensions.track_mentions(roster, lines, links, ad_days)),
+        lambda: dimensions.track_mentions(roster, lines, links, ad_days),
         lambda: dimensions.load_artists(lake, roster, lines, videos, links, advertised, audience=audience),
         lambda: dimensions.load_platforms(lake, lines),
     )
@@ -79,18 +86,25 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, root: str | None = N
     """
     lake = Lake(spark, root)
     journal = Journal(lake, "warehouse")
-    table = partial(read_table, spark, data_dir)
+    roster, lines, bank_entries, audience, videos, ad_days, links = read_tables(spark, data_dir, *SOURCES)
+
+    def whole(load: Callable[..., object], *sources: DataFrame) -> Callable[[], None]:
+        def stage() -> None:
+            with lake.all_or_nothing() as pending:
+                load(pending, *sources)
+
+        return stage
+
     fact_stages = {
-        "financial": lambda: facts.load_financial_facts(
-            lake, table("royalty_lines"), table("bank_entries"), table("artist_roster")
-        ),
-        "streaming": lambda: facts.load_streaming_facts(lake, table("audience_days"), table("artist_roster")),
-        "social": lambda: facts.load_social_facts(lake, table("video_days"), table("artist_roster")),
-        "advertising": lambda: load_pixel_events(lake, load_advertising_facts(lake, table("ad_days"))),
-        "links": lambda: facts.load_link_facts(lake, table("promo_links"), table("artist_roster")),
+        "financial": whole(facts.load_financial_facts, lines, bank_entries, roster),
+        "streaming": whole(facts.load_streaming_facts, audience, roster),
+        "social": whole(facts.load_social_facts, videos, roster),
+        "advertising": whole(advertising.load_facts_and_events, ad_days),
+        "links": whole(facts.load_link_facts, links, roster),
     }
-    stages = {"master_data": journal.step("master_data", lambda: load_master_data(lake, data_dir))}
-    outcomes = together(spark, *[partial(journal.attempt, name, load) for name, load in fact_stages.items()])
+    master_data = whole(load_master_data, roster, lines, links, ad_days, videos, audience)
+    stages = {"master_data": journal.step("master_data", master_data)}
+    outcomes = together(spark, *[partial(journal.attempt, name, stage) for name, stage in fact_stages.items()])
     stages.update(zip(fact_stages, outcomes))
 
     summary = lake.snapshot("warehouse/table_counts")

@@ -154,7 +154,7 @@ def curated_days(days: DataFrame, roster: DataFrame) -> DataFrame:
     """One row per artist and day: counts summed over the artist's channels, engagement and follower gain."""
     reported = F.when(F.col("followers").isNotNull(), F.struct(*DELIVERY_ORDER))
     return (
-        with_artist_name(current_days(days), roster, spread_by="stat_date")
+        with_artist_name(current_days(days), roster)
         # One row per channel and day is left by now, so one shuffle can serve both the sums and the window.
         .repartition("artist_name")
         .groupBy("artist_name", "stat_date")

@@ -38,7 +38,7 @@ def publish_snapshot(lake: Lake, days: DataFrame) -> DataFrame:
     rows = materialize(current_days(days).select(*DAY_KEY, month_start("stat_date").alias("month_start"), *COUNTS))
     new = rows.groupBy(*SLICE).agg(
         F.count("*").alias("new_rows"),
-        fingerprint(["stat_date", *COUNTS]).alias("new_fingerprint"),
+        fingerprint(rows.drop(*SLICE).schema).alias("new_fingerprint"),
         F.lit(len(rows_table.versions()) + 1).alias("publication"),
     )
     previous = index_table.read()
@@ -65,7 +65,6 @@ def publish_snapshot(lake: Lake, days: DataFrame) -> DataFrame:
         replaced = read_published(lake, previous.join(index, [*SLICE, "publication"], "left_anti"))
         writes.append(lambda: lake.appending(ARCHIVE_TABLE).append(replaced))
     together(lake.spark, *writes)
-    # Until the index is committed, readers do not see the rows just written.
     return index_table.publish(index)
 
 
@@ -78,6 +77,7 @@ def publish_changed_slices(
     """
     days = read_table(spark, data_dir, "audience_days")
     lake = Lake(spark, root)
-    for cutoff in cutoffs:
-        publish_snapshot(lake, days.where(F.col("processed_at") < cutoff))
-    return publish_snapshot(lake, days).drop("publication")
+    for feed in (*(days.where(F.col("processed_at") < cutoff) for cutoff in cutoffs), days):
+        with lake.all_or_nothing() as pending:
+            index = publish_snapshot(pending, feed)
+    return index.drop("publication")

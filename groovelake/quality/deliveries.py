@@ -11,6 +11,7 @@ from groovelake.operators.joins import lookup, stack
 from groovelake.operators.roster import with_roster_entry
 from groovelake.quality.datasets import AUDIENCE, VIDEO, DatasetContract
 from groovelake.quality.rules import overengaged
+from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
 from groovelake.sources.delimited import absent_headings, read_delimited
 from groovelake.sources.files import files_in
@@ -36,7 +37,7 @@ def judge_deliveries(rows: DataFrame, roster: DataFrame, contract: DatasetContra
         .groupBy(*DELIVERY, "day")
         .agg(
             F.count("*").alias("row_count"),
-            hash_sum(rows.columns).alias("hashes"),
+            hash_sum(rows.schema).alias("hashes"),
             *[F.count_if(condition).alias(name) for name, condition in defects.items()],
         )
         .withColumn("duplicate_rows", F.when(F.isnotnull("day") & (F.col("row_count") > 1), F.col("row_count")))
@@ -48,7 +49,7 @@ def judge_deliveries(rows: DataFrame, roster: DataFrame, contract: DatasetContra
         F.count_if("gap").alias("date_gaps"),
     )
     passed = (F.greatest(*ROW_DEFECTS) == 0) & (F.col("staleness_days") <= contract.max_staleness_days)
-    return with_roster_entry(deliveries, roster, spread_by="processed_at").select(
+    return with_roster_entry(deliveries, roster).select(
         *DELIVERY,
         "row_count",
         *ROW_DEFECTS,
@@ -67,7 +68,7 @@ def curated_quality_gate(spark: SparkSession, data_dir: str, root: str | None =
     """
     VIDEO_DAYS.require_schema(read_as_stored(spark, data_dir, "video_days"))
     days, roster = read_tables(spark, data_dir, "video_days", "artist_roster")
-    rows = days.distinct().withColumn("artist", trimmed("artist"))
+    rows = materialize(days.distinct().withColumn("artist", trimmed("artist")))
     lake = Lake(spark, root)
     report = lake.snapshot("validation/video_deliveries").publish(judge_deliveries(rows, roster), require_rows=True)
     promoted = lookup(rows, report.where("passed").select(*DELIVERY), DELIVERY, "record_id", how="inner")

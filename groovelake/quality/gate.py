@@ -41,7 +41,7 @@ def validate(
         repeated = rows.groupBy(*contract.primary_key).count().where(F.col("count") > 1)
         findings.append(repeated.agg(_finding("primary_key", violations=total("count"))))
     for name in set(contract.of_kind("date")) - unusable:
-        dates = rows.select(F.lit(name).alias("column"), _as_date(name).alias("day"))
+        dates = rows.select(F.lit(name).alias("column"), _as_date(name).alias("day")).distinct()
         gaps = date_gaps(dates, ["column"], "day", contract.max_gap_days)
         findings.append(gaps.agg(_finding("date_continuity", warnings=F.count("*"))))
     for name, allowed in (known or {}).items():
@@ -114,7 +114,7 @@ def _row_findings(rows: DataFrame, contract: DatasetContract, as_of: datetime) -
         _finding("numeric_ranges", _occurrences(out_of_range)),
         _finding("business_rules", _occurrences(impossible), warnings=_occurrences(odd_payouts)),
         _finding("freshness", stale.eqNullSafe(True), detail=newest),
-        _finding("content_hash", detail=fingerprint(rows.columns)),
+        _finding("content_hash", detail=fingerprint(rows.schema)),
     )
     return rows.agg(findings.alias("findings")).select(F.explode("findings").alias("finding"))
 

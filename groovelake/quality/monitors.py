@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import parse_date
+from groovelake.functions.hashing import row_hash
 from groovelake.functions.metrics import engagement_rate, reactions
 from groovelake.functions.numbers import or_zero, ratio, total
 from groovelake.operators.dedup import top_per_key
@@ -33,19 +34,17 @@ SAMPLE_KEYS = 10
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One alert per key that several rows hold: the key as JSON, its rows, and whether they agree."""
-    stated = rows.drop(*LINEAGE_COLUMNS)
+    """One alert per key that several rows hold: the key as JSON, its rows, and whether they agree.
+
+    Only a hash of each row's other columns is shuffled: the rows agree if its least and greatest value do.
+    """
+    stated = row_hash(rows.drop(*key, *LINEAGE_COLUMNS).schema)
+    severity = F.when(F.min(stated) == F.max(stated), "identical").otherwise("conflicting")
     return (
-        stated.groupBy(*stated.columns)
-        .count()
-        .groupBy(*key)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        rows.groupBy(*key)
+        .agg(severity.alias("severity"), F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
-        .select(
-            F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("natural_key"),
-            F.when(F.col("versions") == 1, "identical").otherwise("conflicting").alias("severity"),
-            "row_count",
-        )
+        .select(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("natural_key"), "severity", "row_count")
     )
 
 
@@ -90,7 +89,7 @@ def date_gap_report(spark: SparkSession, data_dir: str, longer_than: int = 30) -
         read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), "artist", day.alias("day"))
         for name, day in date_columns.items()
     )
-    named = with_artist_name(dates, read_table(spark, data_dir, "artist_roster"), spread_by="day")
+    named = with_artist_name(dates.distinct(), read_table(spark, data_dir, "artist_roster"))
     return date_gaps(named, ["table_name", "artist_name"], "day", longer_than)
 
 

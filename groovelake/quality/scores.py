@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.ads import PURCHASE, action_total
+from groovelake.functions.hashing import row_hash
 from groovelake.functions.numbers import or_zero, ratio, total
 from groovelake.operators.joins import stack
 from groovelake.providers.ads_daily import current_adset_days
@@ -81,27 +82,33 @@ def ad_metric_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each earnings statement five shares between 0 and 1, and their weighted sum."""
-    lines = read_table(spark, data_dir, "royalty_lines").drop("line_id")
-    line_count = F.sum("count")
-    plausible = plausible_payout("quantity", "earnings_usd")
+    lines = read_table(spark, data_dir, "royalty_lines")
+    statement = ["account_id", "distributor", "reporting_date"]
+    # Repeated lines are found by 128 bits of hash, so that the lines themselves need not be shuffled.
+    identity = [row_hash(lines.drop("line_id", *statement).schema, seed) for seed in (0, 1)]
+    findings = {
+        "complete": F.isnotnull("sale_date") & F.isnotnull("store") & F.isnotnull("quantity"),
+        "plausible": plausible_payout("quantity", "earnings_usd"),
+        "timely": F.datediff("reporting_date", "sale_date").between(0, MAX_REPORTING_DELAY_DAYS),
+        "valid": (or_zero("quantity") >= 0) & (or_zero("earnings_usd") >= 0),
+    }
+    copies = F.col("count")
+
+    def share(finding: str, among: Column = copies) -> Column:
+        return ratio(total(F.when(F.col(finding), copies)), F.sum(among))
 
-    def lines_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
-    complete = F.isnotnull("sale_date") & F.isnotnull("store") & F.isnotnull("quantity")
-    timely = F.datediff("reporting_date", "sale_date").between(0, MAX_REPORTING_DELAY_DAYS)
-    valid = (or_zero("quantity") >= 0) & (or_zero("earnings_usd") >= 0)
     return (
-        lines.groupBy(*lines.columns)
+        lines.withColumns(findings)
+        .groupBy(*statement, *identity, *findings)
         .count()
-        .groupBy("account_id", "distributor", "reporting_date")
+        .groupBy(*statement)
         .agg(
-            line_count.alias("line_count"),
-            (lines_where(complete) / line_count).alias("completeness"),
-            F.coalesce(ratio(lines_where(plausible), lines_where(plausible.isNotNull())), F.lit(1.0)).alias("accuracy"),
-            (F.count("*") / line_count).alias("consistency"),
-            (lines_where(timely) / line_count).alias("timeliness"),
-            (lines_where(valid) / line_count).alias("validity"),
+            F.sum(copies).alias("line_count"),
+            share("complete").alias("completeness"),
+            F.coalesce(share("plausible", F.when(F.isnotnull("plausible"), copies)), F.lit(1.0)).alias("accuracy"),
+            (F.count("*") / F.sum(copies)).alias("consistency"),
+            share("timely").alias("timeliness"),
+            share("valid").alias("validity"),
         )
         .withColumn("quality_score", sum(weight * F.col(name) for name, weight in QUALITY_WEIGHTS.items()))
     )

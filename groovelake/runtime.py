@@ -21,6 +21,8 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Nothing here waits for Hadoop's marker file, so writes do without it.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,7 +53,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -2,12 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from groovelake.runtime import shared_folder
+from groovelake.sinks.commits import CommitLog, HeldCommits
 from groovelake.sinks.folder import Folder
 from groovelake.sinks.tables import AppendTable, SlicedTable, Snapshot, write_measured
 
@@ -21,21 +23,29 @@ class Lake:
     the same root again to carry on from what earlier runs stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, commits: CommitLog | None = None):
         self.spark = spark
         self.root = Folder(spark, root or f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
+        self._commits = commits or CommitLog()
 
     def snapshot(self, name: str, file_format: str = "parquet") -> Snapshot:
         """A table that each run replaces."""
-        return Snapshot(self.root / name, self.root / "archive" / name, file_format=file_format)
+        return Snapshot(self.root / name, self.root / "archive" / name, self._commits, file_format=file_format)
 
     def appending(self, name: str, partition_by: Sequence[str] = ()) -> AppendTable:
         """A table that runs add to."""
-        return AppendTable(self.root / name, self.root / "archive" / name, partition_by)
+        return AppendTable(self.root / name, self.root / "archive" / name, self._commits, partition_by)
 
     def sliced(self, name: str, by: str) -> SlicedTable:
         """A table that runs replace slice by slice. Column `by` must have few values, such as months."""
-        return SlicedTable(self.root / name, self.root / "archive" / name, [by])
+        return SlicedTable(self.root / name, self.root / "archive" / name, self._commits, [by])
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Lake"]:
+        """A view of the lake whose writes are committed together when the block ends, and never if it raises."""
+        held = HeldCommits(self._commits)
+        yield Lake(self.spark, self.root.path, held)
+        held.release()
 
     def report(self, name: str, rows: DataFrame, **figures: Column) -> None:
         """Keep a run's rejects, alerts or statistics as JSON lines below `reports/<name>`.

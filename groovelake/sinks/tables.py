@@ -6,6 +6,7 @@ write supersedes is moved to the archive afterwards. A table has one writer at a
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from groovelake.errors import NoDataError
 from groovelake.functions.hashing import fingerprint
 from groovelake.operators.dedup import keep_last
+from groovelake.runtime import NO_SUCCESS_MARKER
+from groovelake.sinks.commits import VERSION_PREFIX, Commit, CommitLog
 from groovelake.sinks.folder import Folder
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -31,7 +34,6 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
-_VERSION = "version="
 
 
 def write_measured(
@@ -47,25 +49,23 @@ def write_measured(
     observation = Observation()
     measures = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
     writer = rows.observe(observation, *measures).write.partitionBy(*partition_by)
-    writer.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(target.path)
+    writer.format(file_format).options(**FORMAT_OPTIONS[file_format], **NO_SUCCESS_MARKER).save(target.path)
     return observation.get
 
 
+@dataclass
 class StoredTable:
     """What the three kinds of table share: version folders and their commit records."""
 
-    def __init__(
-        self, folder: Folder, archive: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ):
-        self.folder = folder
-        self.archive = archive
-        self.partition_by = list(partition_by)
-        self.file_format = file_format
-        self._commits = folder / "_commits"
+    folder: Folder
+    archive: Folder
+    log: CommitLog
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
 
     def versions(self) -> list[str]:
         """The committed versions, oldest first."""
-        return self._commits.names(_VERSION)
+        return self.log.versions(self.folder)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -74,7 +74,7 @@ class StoredTable:
     def last_commit(self) -> dict[str, Any]:
         """The newest commit record; empty before the first write."""
         versions = self.versions()
-        return self._commits.read_record(versions[-1]) if versions else {}
+        return self.log.record(self.folder, versions[-1]) if versions else {}
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the last write was that streaming batch, the only one a restarted stream replays."""
@@ -85,7 +85,7 @@ class StoredTable:
         versions = self.versions()
         if not versions:
             return None
-        schema = StructType.fromJson(self._commits.read_record(versions[-1])["schema"])
+        schema = StructType.fromJson(self.log.record(self.folder, versions[-1])["schema"])
         reader = self.folder.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         return self._load(reader.schema(schema), versions).select(*schema.names)
 
@@ -93,15 +93,16 @@ class StoredTable:
         raise NotImplementedError
 
     def _next_version(self) -> str:
-        taken = self.folder.names(_VERSION)
-        number = int(taken[-1].removeprefix(_VERSION).split("-")[0]) + 1 if taken else 1
-        return f"{_VERSION}{number:08d}-{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
+        taken = self.folder.names(VERSION_PREFIX)
+        number = int(taken[-1].removeprefix(VERSION_PREFIX).split("-")[0]) + 1 if taken else 1
+        return f"{VERSION_PREFIX}{number:08d}-{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
 
     def _write(self, rows: DataFrame, target: Folder, figures: Mapping[str, Column]) -> dict[str, Any]:
         return write_measured(rows, target, self.file_format, self.partition_by, figures)
 
-    def _commit(self, version: str, rows: DataFrame, record: dict[str, Any]) -> None:
-        self._commits.write_record(version, {**record, "schema": rows.schema.jsonValue()})
+    def _commit(self, version: str, rows: DataFrame, record: dict[str, Any], superseded: Iterable[str] = ()) -> None:
+        moves = [(self.folder / name, self.archive / name) for name in superseded]
+        self.log.add(Commit(self.folder, version, {**record, "schema": rows.schema.jsonValue()}, moves))
 
 
 class Snapshot(StoredTable):
@@ -131,14 +132,12 @@ class Snapshot(StoredTable):
         if with_csv:
             written = rows.sparkSession.read.schema(rows.schema).format(self.file_format).load(data.path)
             written.write.options(**FORMAT_OPTIONS["csv"]).csv((self.folder / version / "csv").path)
-        self._commit(version, rows, record)
-        for older in set(self.folder.names(_VERSION)) & set(self.versions()[:-1]):
-            (self.folder / older).move_to(self.archive / older)
+        self._commit(version, rows, record, superseded=self.versions()[-1:])
         return self.read()
 
     def publish_if_changed(self, rows: DataFrame, with_csv: bool = False) -> DataFrame:
         """Like `publish`, but write nothing if the current version holds the same rows in any order."""
-        content = fingerprint(rows.columns)
+        content = fingerprint(rows.schema)
         current = self.last_commit().get("fingerprint")
         if current and self.read().columns == rows.columns and rows.agg(content).first()[0] == current:
             return self.read()
@@ -185,15 +184,14 @@ class SlicedTable(StoredTable):
         written = (self.folder / version).names(prefix)
         previous = self.last_commit().get("slices", {})
         if written or not self.exists():
-            self._commit(version, rows, {**record, "slices": previous | dict.fromkeys(written, version)})
-        for name in previous.keys() & written:
-            (self.folder / previous[name] / name).move_to(self.archive / previous[name] / name)
+            superseded = [f"{previous[name]}/{name}" for name in written if name in previous]
+            self._commit(version, rows, {**record, "slices": previous | dict.fromkeys(written, version)}, superseded)
         return [name.removeprefix(prefix) for name in written]
 
     def replace_changed(self, rows: DataFrame) -> list[str]:
         """Make the stored table hold exactly `rows`, writing only the slices whose content differs."""
         divider = self.partition_by[0]
-        stored, proposed = (side.groupBy(divider).agg(fingerprint(rows.columns)) for side in (self.read(), rows))
+        stored, proposed = (side.groupBy(divider).agg(fingerprint(rows.schema)) for side in (self.read(), rows))
         changed = list({value for value, _ in set(stored.collect()) ^ set(proposed.collect())})
         return self.replace(rows.where(F.col(divider).isin(changed)), also_clear=changed) if changed else []
 
@@ -223,6 +221,6 @@ class SlicedTable(StoredTable):
         return self.replace(keep_last(candidates, keys, [*order, "_incoming"]).drop("_incoming"))
 
     def _load(self, reader: DataFrameReader, versions: list[str]) -> DataFrame:
-        slices = self._commits.read_record(versions[-1])["slices"]
+        slices = self.log.record(self.folder, versions[-1])["slices"]
         paths = [(self.folder / version / name).path for name, version in slices.items()]
         return reader.option("basePath", self.folder.path).load(paths)

@@ -59,13 +59,15 @@ def advertising_fact_load(
     """Keep daily figures per campaign current. However `cutoffs` divide the extractions, the end is the same."""
     lake = Lake(spark, root)
     for load in split_at(read_table(spark, data_dir, "ad_days"), "extracted_at", cutoffs):
-        load_advertising_facts(lake, load)
+        with lake.all_or_nothing() as pending:
+            load_advertising_facts(pending, load)
     facts = monthly_table(lake, "advertising_performance").read()
     return facts.select(*CAMPAIGN_DAY, FACT_KEY, *MEASURES, "adsets", "cpc")
 
 
-def load_pixel_events(lake: Lake, months: Sequence[str]) -> DataFrame:
-    """Rebuild the event counts of the given months, so that a superseded row leaves no event behind."""
+def load_facts_and_events(lake: Lake, ad_days: DataFrame) -> DataFrame:
+    """Load the advertising facts, then rebuild their months' event counts, so that no superseded event stays."""
+    months = load_advertising_facts(lake, ad_days)
     counts = (
         monthly_table(lake, "adset_days")
         .read_slices(months)
@@ -81,6 +83,5 @@ def load_pixel_events(lake: Lake, months: Sequence[str]) -> DataFrame:
 
 def pixel_event_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn the ad rows' action lists into event counts per campaign and day, tied to their advertising fact."""
-    lake = Lake(spark, root)
-    months = load_advertising_facts(lake, read_table(spark, data_dir, "ad_days"))
-    return load_pixel_events(lake, months).drop(FACT_KEY, "month")
+    with Lake(spark, root).all_or_nothing() as lake:
+        return load_facts_and_events(lake, read_table(spark, data_dir, "ad_days")).drop(FACT_KEY, "month")

@@ -48,7 +48,7 @@ def load_platforms(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
     return merge_members(dimension(lake, "platforms"), offered, ["platform"], "platform_id")
 
 
-def with_platform_key(lake: Lake, rows: DataFrame, spread_by: str) -> DataFrame:
+def with_platform_key(lake: Lake, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Add the `platform_id` of column `platform`."""
     return lookup(rows, dimension(lake, "platforms").read().select("platform", "platform_id"), ["platform"], spread_by)
 
@@ -77,7 +77,7 @@ def load_artists(lake: Lake, roster: DataFrame, *sources: DataFrame, audience: D
         audience_id = F.min("sighting").audience_id
     mentions = [roster.select("artist_name", F.lit(1).alias("load_run"))]
     if spellings:
-        mentions.append(with_artist_name(stack(spellings), roster, "artist").withColumn("load_run", F.lit(2)))
+        mentions.append(with_artist_name(stack(spellings), roster).withColumn("load_run", F.lit(2)))
     offered = (
         stack(mentions)
         .groupBy("artist_name")
@@ -113,7 +113,7 @@ def track_mentions(
         names = ad_days.select("campaign_name").distinct()
         artist, title = campaign_lead("campaign_name"), campaign_track("campaign_name")
         mentions.append(names.select(F.lit(3).alias("source"), artist.alias("artist"), title.alias("title")))
-    titled = stack(mentions).withColumn("track_title", trimmed("title")).dropna(subset="track_title")
+    titled = materialize(stack(mentions).withColumn("track_title", trimmed("title")).dropna(subset="track_title"))
     return with_artist_name(titled, roster, spread_by="title").select(
         F.lower("artist_name").alias("artist_key"),
         F.lower("track_title").alias("title_key"),
@@ -158,7 +158,7 @@ def track_dimension_load(spark: SparkSession, data_dir: str, root: str | None =
     lake = Lake(spark, root)
     mentions, _ = together(
         spark,
-        lambda: materialize(track_mentions(roster, lines, links, ad_days)),
+        lambda: track_mentions(roster, lines, links, ad_days),
         lambda: load_artists(lake, roster, lines, links, campaign_artists(ad_days)),
     )
     tracks = load_tracks(lake, mentions).select("artist_name", "track_title", "content_type", *CODES)
@@ -218,14 +218,14 @@ def describe_campaigns(ad_days: DataFrame, roster: DataFrame) -> DataFrame:
         "artist_name": F.coalesce("artist_name", "artist"),
         "track_title": campaign_track("campaign_name"),
     }
-    return with_roster_entry(campaigns, roster, "campaign_id").withColumns(derived).drop("artist", "tracked")
+    return with_roster_entry(campaigns, roster).withColumns(derived).drop("artist", "tracked")
 
 
 def load_campaigns(lake: Lake, ad_days: DataFrame, roster: DataFrame) -> DataFrame:
     """Replace the campaign dimension. Artists and platforms must have been loaded."""
     campaigns = describe_campaigns(ad_days, roster)
     artists = dimension(lake, "artists").read().select("artist_name", "artist_id")
-    keyed = lookup(campaigns.withColumn("platform", F.lit("ads")), artists, ["artist_name"], "campaign_id")
+    keyed = lookup(campaigns.withColumn("platform", F.lit("ads")), artists, ["artist_name"])
     keyed = with_platform_key(lake, keyed, "campaign_id")
     return dimension(lake, "campaigns").publish(keyed.select(*campaigns.columns, "artist_id", "platform_id"))
 

@@ -58,10 +58,17 @@ def fact_table(lake: Lake, name: str) -> AppendTable:
     return lake.appending(f"warehouse/{name}", partition_by=["month"])
 
 
-def with_artist_key(lake: Lake, rows: DataFrame, roster: DataFrame, spread_by: str) -> DataFrame:
-    """Add `artist_name` and `artist_id` where the roster lists column `artist`; both are null elsewhere."""
+def keyed_roster(lake: Lake, roster: DataFrame) -> DataFrame:
+    """The roster's aliases with the `artist_name` and stored `artist_id` that each stands for."""
     artists = dimension(lake, "artists").read().select("artist_name", "artist_id")
-    return lookup(with_roster_entry(rows, roster.drop("tracked"), spread_by), artists, ["artist_name"], spread_by)
+    return materialize(lookup(roster.select("alias", "artist_name"), artists, ["artist_name"]))
+
+
+def with_track_key(lake: Lake, rows: DataFrame, title: str, spread_by: str | None = None) -> DataFrame:
+    """Add the stored `track_id` of `artist_name` and the given title column; null if there is none."""
+    tracks = dimension(lake, "tracks").read().select(*TRACK_KEY, "track_id")
+    named = rows.withColumns({"artist_key": F.lower("artist_name"), "title_key": folded(title)})
+    return lookup(named, tracks, TRACK_KEY, spread_by).drop(*TRACK_KEY)
 
 
 def transactions(lines: DataFrame, bank_entries: DataFrame) -> DataFrame:
@@ -102,11 +109,12 @@ def revenue_and_expenses() -> dict[str, Column]:
 
 def load_financial_facts(lake: Lake, lines: DataFrame, bank_entries: DataFrame, roster: DataFrame) -> DataFrame:
     """Append transactions. Money is never rejected: an unknown artist or track just leaves its key null."""
-    tracks = dimension(lake, "tracks").read().select(*TRACK_KEY, "track_id")
-    keyed = with_artist_key(lake, transactions(lines, bank_entries), roster, "source_id").withColumns(
-        {"artist_key": F.lower("artist_name"), "title_key": folded("title")}
-    )
-    keyed = with_platform_key(lake, lookup(keyed, tracks, TRACK_KEY, "source_id"), "source_id")
+    # Keys are resolved once per distinct spelling, so the transactions themselves go through a single join.
+    spelling = ["artist", "title"]
+    spellings = lines.select(*spelling).fillna("").distinct()
+    keys = with_track_key(lake, with_roster_entry(spellings, keyed_roster(lake, roster), "title"), "title")
+    booked = with_platform_key(lake, transactions(lines, bank_entries).fillna("", spelling), "source_id")
+    keyed = lookup(booked, materialize(keys), spelling, spread_by="source_id")
     facts = keyed.select(*TRANSACTION_COLUMNS, "platform_id", month_start("transaction_date").alias("month"))
     table = fact_table(lake, "financial_transactions")
     loaded = table.append(absent_from(facts, table.read(), ["origin", "source_id"]), **revenue_and_expenses())
@@ -118,7 +126,7 @@ def financial_fact_load(spark: SparkSession, data_dir: str, root: str | None = N
     """Load distributor earnings and bank entries into one transaction table, after the dimensions it needs."""
     lines, bank_entries, roster = read_tables(spark, data_dir, "royalty_lines", "bank_entries", "artist_roster")
     lake = Lake(spark, root)
-    _load_keys(lake, roster, track_mentions(roster, lines), lines)
+    _load_keys(lake, roster, lines=lines)
     return load_financial_facts(lake, lines, bank_entries, roster).select(*TRANSACTION_COLUMNS)
 
 
@@ -126,7 +134,8 @@ def load_streaming_facts(
     lake: Lake, days: DataFrame, roster: DataFrame, cutoffs: Sequence[datetime] = STREAMING_CUTOFFS
 ) -> DataFrame:
     """Append audience days load by load. A late day is added; a revision of a stored day is not."""
-    keyed = with_artist_key(lake, with_clean_keys(days), roster, "record_id")
+    days, aliases = with_clean_keys(days), keyed_roster(lake, roster)
+    keyed = with_roster_entry(days, aliases, spread_by="record_id")
     table = fact_table(lake, "streaming_performance")
 
     def append_loads() -> None:
@@ -140,7 +149,7 @@ def load_streaming_facts(
             )
             _append_new(table, with_platform_key(lake, facts, "stat_date"), ARTIST_DAY)
 
-    together(lake.spark, append_loads, lambda: lake.report("streaming_fact_rejects", _rejects(keyed)))
+    together(lake.spark, append_loads, lambda: lake.report("streaming_fact_rejects", _rejects(days, aliases)))
     return table.read()
 
 
@@ -156,19 +165,19 @@ def streaming_fact_load(
 
 def load_social_facts(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
     """Append short-video days, summed over each artist's channels."""
+    aliases = keyed_roster(lake, roster)
     facts = (
-        with_artist_key(lake, current_days(days), roster, "stat_date")
+        with_roster_entry(current_days(days), aliases)
         .dropna(subset="artist_id")
         .groupBy(*ARTIST_DAY, "artist_name")
         .agg(F.lit("video").alias("platform"), *totals(*video.COUNTS))
         .withColumn("engagement_rate", engagement_rate(scale=4))
     )
-    rejects = _rejects(with_artist_key(lake, with_clean_keys(days), roster, "record_id"))
     table = fact_table(lake, "social_media_performance")
     together(
         lake.spark,
         lambda: _append_new(table, with_platform_key(lake, facts, "stat_date"), ARTIST_DAY),
-        lambda: lake.report("social_fact_rejects", rejects),
+        lambda: lake.report("social_fact_rejects", _rejects(with_clean_keys(days), aliases)),
     )
     return table.read()
 
@@ -183,22 +192,21 @@ def social_fact_load(spark: SparkSession, data_dir: str, root: str | None = None
 
 def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame) -> DataFrame:
     """Append promotion-link visits. Rows that share a key add up; rows exported twice count once."""
-    tracks = dimension(lake, "tracks").read().select(*TRACK_KEY, "track_id")
+    aliases = keyed_roster(lake, roster)
     visits = (
-        with_artist_key(lake, links.distinct(), roster, "stat_date")
+        with_roster_entry(links.distinct(), aliases, spread_by="stat_date")
         .dropna(subset=ARTIST_DAY)
         .withColumns({"track_title": trimmed("track"), "traffic_source": folded("traffic_source")})
         .groupBy(*LINK_KEY)
         .agg(*totals("opened", "clicked"))
         .withColumn("conversion_rate", or_zero(rounded_percent("clicked", "opened", 2)))
-        .withColumns({"artist_key": F.lower("artist_name"), "title_key": F.lower("track_title")})
     )
-    facts = lookup(visits, tracks, TRACK_KEY, "stat_date").drop(*TRACK_KEY)
+    facts = with_track_key(lake, visits, "track_title", spread_by="stat_date")
     table = fact_table(lake, "link_analytics")
     together(
         lake.spark,
         lambda: _append_new(table, facts, LINK_KEY),
-        lambda: lake.report("link_fact_rejects", _rejects(with_artist_key(lake, links, roster, "stat_date"))),
+        lambda: lake.report("link_fact_rejects", _rejects(links, aliases)),
     )
     return table.read()
 
@@ -207,29 +215,29 @@ def link_fact_load(spark: SparkSession, data_dir: str, root: str | None = None)
     """Load promotion-link exports of roster artists, with their conversion rates in percent."""
     links, roster = read_tables(spark, data_dir, "promo_links", "artist_roster")
     lake = Lake(spark, root)
-    _load_keys(lake, roster, track_mentions(roster, links=links))
+    _load_keys(lake, roster, links=links)
     return load_link_facts(lake, links, roster).drop("track_id", "month")
 
 
-def _load_keys(
-    lake: Lake, roster: DataFrame, mentions: DataFrame | None = None, lines: DataFrame | None = None
-) -> None:
+def _load_keys(lake: Lake, roster: DataFrame, lines: DataFrame | None = None, links: DataFrame | None = None) -> None:
     """Bring the dimensions up to date for a fact load that runs on its own."""
-    prepared, *_ = together(
+    has_tracks = lines is not None or links is not None
+    mentions, *_ = together(
         lake.spark,
-        lambda: None if mentions is None else materialize(mentions),
+        lambda: track_mentions(roster, lines, links) if has_tracks else None,
         lambda: load_artists(lake, roster),
         lambda: load_platforms(lake, lines),
     )
-    if prepared is not None:
-        load_tracks(lake, prepared)
+    if has_tracks:
+        load_tracks(lake, mentions)
 
 
 def _append_new(table: AppendTable, facts: DataFrame, key: Sequence[str]) -> None:
     table.append(absent_from(facts, table.read(), key).withColumn("month", month_start("stat_date")))
 
 
-def _rejects(keyed: DataFrame) -> DataFrame:
-    reason = F.when(F.isnull("artist_id"), "unknown_artist").when(F.isnull("stat_date"), "invalid_date")
-    rejected = keyed.withColumn("reason", reason).dropna(subset="reason")
-    return rejected.groupBy("artist", "reason").agg(F.count("*").alias("row_count"))
+def _rejects(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    counted = rows.groupBy("artist", F.isnull("stat_date").alias("undated")).count()
+    reason = F.when(F.isnull("artist_id"), "unknown_artist").when(F.col("undated"), "invalid_date")
+    rejected = with_roster_entry(counted, aliases).withColumn("reason", reason).dropna(subset="reason")
+    return rejected.groupBy("artist", "reason").agg(F.sum("count").alias("row_count"))
