@@ -47,3 +47,17 @@ def ad_spend_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("exists"))
         .drop("exists")
     )
+
+
+def campaign_insight_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each campaign's name and objective beside its daily results; one empty row if it has none yet."""
+    files = read_table(spark, data_dir, "lake_files")
+    campaigns = dump_objects(files, "campaign").select(
+        "account_id", F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"), "objective"
+    )
+    days = (
+        dump_objects(files, "insight")
+        .groupBy("account_id", "campaign_id", "date_start")
+        .agg(*[F.sum(name).alias(name) for name in ("impressions", "clicks", "spend", "reach")])
+    )
+    return campaigns.join(days, ["account_id", "campaign_id"], "left")

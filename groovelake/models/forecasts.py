@@ -8,15 +8,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groovelake.analytics.finance import monthly_revenue
+from groovelake.analytics.finance import convert_to_usd, monthly_revenue
 from groovelake.functions.dates import month_number
 from groovelake.functions.numbers import or_zero
 from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import read_table
+from groovelake.sources.tables import read_table, read_tables
 
 YEAR = 12
+SCENARIOS = ("best", "base", "worst")
 # The smoothing weights that are tried for level, trend and seasons. A few years of months cannot justify more.
 SMOOTHING_GRID = tuple(product((0.02, 0.1, 0.2, 0.35, 0.5, 0.8), (0.0, 0.05, 0.15), (0.0, 0.1, 0.3)))
 FITTED_COLUMNS = "alpha double, beta double, gamma double, level double, growth double, seasons array<double>"
@@ -142,3 +143,30 @@ def revenue_forecast_drift(
             F.exp(base - spread).alias("worst_usd"),
         )
     )
+
+
+def profitability_timeline(
+    spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT, cost_months: int = 12
+) -> DataFrame:
+    """Set each account's best, base and worst revenue against its running costs, with the profit so far.
+
+    Costs are the mean monthly bank spending, in dollars, of the `cost_months` before the forecast starts.
+    """
+    start = F.lit(as_of.date().replace(day=1))
+    entries, rates = read_tables(spark, data_dir, "bank_entries", "fx_rates")
+    recent = F.col("entry_date").between(F.add_months(start, -cost_months), start - 1)
+    costs = (
+        convert_to_usd(entries.where(recent & (F.col("amount") < 0)), rates)
+        .groupBy("account_id")
+        .agg((-F.sum("amount_usd").cast("double") / cost_months).alias("cost_usd"))
+    )
+    so_far = Window.partitionBy("account_id", "scenario").orderBy("month_start")
+    return (
+        revenue_forecast_drift(spark, data_dir, as_of)
+        .withColumnsRenamed({f"{scenario}_usd": scenario for scenario in SCENARIOS})
+        .unpivot(["account_id", "month_start"], list(SCENARIOS), "scenario", "revenue_usd")
+        .join(costs, "account_id", "left")
+        .fillna(0, ["cost_usd"])
+        .withColumn("profit_usd", F.col("revenue_usd") - F.col("cost_usd"))
+        .withColumn("cumulative_profit_usd", F.sum("profit_usd").over(so_far))
+    )

@@ -154,6 +154,11 @@ def service_health_report(
     return Lake(spark, root).snapshot("health/services", "json").publish(report)
 
 
+def account_health_overview(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
+    """Give each account one overall status, with its mean score and the services and actions behind it."""
+    return account_checks(assess_now(*read_tables(spark, data_dir, "lake_files", "refresh_runs"), as_of))
+
+
 def remediation_actions(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
     """List what would repair each account's stale, blocked or logged-out services, most urgent first."""
     assessed = assess_now(*read_tables(spark, data_dir, "lake_files", "refresh_runs"), as_of)

@@ -12,6 +12,7 @@ from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
 LOG_FILE = ["account_id", "log_file"]
+LINE = [*LOG_FILE, "line_no"]
 
 
 def log_error_report(
@@ -23,7 +24,7 @@ def log_error_report(
     is_error, is_warning = F.col("message").contains("ERROR"), F.col("message").contains("WARNING")
     flagged = (
         lines.where(is_error | is_warning)
-        .select(*LOG_FILE, "line_no", F.trim("message").alias("message"), is_error.alias("error"))
+        .select(*LINE, F.trim("message").alias("message"), is_error.alias("error"))
         .distinct()
     )
 
@@ -42,13 +43,14 @@ def log_error_report(
     return counts.join(examples, LOG_FILE).join(recent, LOG_FILE)
 
 
+def mask_lines(lines: DataFrame) -> DataFrame:
+    """Each line's key, its masked `message`, and whether masking `changed` it."""
+    changed = ~F.col("masked").eqNullSafe(F.col("message"))
+    masked = lines.withColumn("masked", redact("message")).withColumn("changed", changed)
+    return masked.select(*LINE, F.col("masked").alias("message"), "changed")
+
+
 def log_redaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish all log lines with credentials and personal data masked."""
-    lines = read_table(spark, data_dir, "log_lines").select(*LOG_FILE, "line_no", "message").distinct()
-    masked = lines.withColumn("masked", redact("message")).select(
-        *LOG_FILE,
-        "line_no",
-        F.col("masked").alias("message"),
-        (~F.col("masked").eqNullSafe(lines.message)).alias("changed"),
-    )
-    return Lake(spark, root).snapshot("curated/masked_logs").publish(masked)
+    lines = read_table(spark, data_dir, "log_lines").select(*LINE, "message").distinct()
+    return Lake(spark, root).snapshot("curated/masked_logs").publish(mask_lines(lines))

@@ -1,24 +1,17 @@
 """Daily campaign figures from the ads API, which sends revised versions of past days."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.ads import STANDARD_EVENTS, action_total, events, events_json, is_active
-from groovelake.functions.dates import utc_day
-from groovelake.functions.numbers import (
-    or_zero,
-    parse_double,
-    parse_truncated,
-    rounded_percent,
-    rounded_ratio,
-    total,
-)
+from groovelake.functions.dates import parse_date
+from groovelake.functions.numbers import or_zero, parse_double, parse_truncated, rounded_percent, rounded_ratio, total
+from groovelake.functions.text import translate
 from groovelake.functions.variants import is_json_integer, members
 from groovelake.operators.dedup import keep_last
-from groovelake.runtime import together
+from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.tables import Snapshot
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import with_json
 from groovelake.sources.files import files_in
@@ -28,14 +21,26 @@ EXPORT_HEADINGS = [
     "date", "campaign_id", "campaign_name", "adset_id", "reach", "cpc", "spend_usd",
     "clicks", "impressions", "pixel_events", "is_active",
 ]
+RECORD_IDENTITY = ["file_id", "row_no", "account_id", "date_text", "campaign_id", "campaign_name", "adset_id"]
 DATA_SOURCE = "ads_daily_export"
 API_VERSION = "v18.0"
 
 ADSET_DAY = ["campaign_id", "adset_id", "stat_date"]
 CAMPAIGN_DAY = ["campaign_id", "stat_date"]
-CAMPAIGN = ["account_id", "campaign_id"]
 EXTRACTION_ORDER = ["extracted_at", "record_id"]
-MEASURES = ["reach", "impressions", "clicks", "spend_usd", "cpc"]
+MEASURES = {
+    "reach": "bigint",
+    "impressions": "bigint",
+    "clicks": "bigint",
+    "spend_usd": "decimal(12,2)",
+    "cpc": "decimal(12,4)",
+}
+LOG_DAYS_BACK = 28
+
+
+def raw_table(lake: Lake) -> Snapshot:
+    """The nested raw records of the daily exports, as JSON lines."""
+    return lake.snapshot("raw/ads_daily", "json")
 
 
 def current_adset_days(ad_days: DataFrame) -> DataFrame:
@@ -56,17 +61,12 @@ def pack_records(rows: DataFrame) -> DataFrame:
         *[or_zero(parse_double(name)).alias(name) for name in ("reach", "cpc", "spend_usd")],
         *[parse_truncated(name).alias(name) for name in ("clicks", "impressions")],
     )
-    return with_json(rows, "pixel_events", "pixel_events").select(
-        "file_id",
-        "row_no",
-        "account_id",
-        F.col("date").alias("date_text"),
-        "campaign_id",
-        "campaign_name",
-        "adset_id",
+    return with_json(rows.withColumnRenamed("date", "date_text"), "pixel_events", "pixel_events").select(
+        *RECORD_IDENTITY,
         metrics.alias("metrics"),
         F.coalesce(F.when(all_integers, counts), F.create_map()).alias("pixel_events"),
         F.lower("is_active").eqNullSafe("true").alias("is_active"),
+        "modified_at",
         F.now().alias("extracted_at"),
         F.lit(DATA_SOURCE).alias("data_source"),
         F.lit(API_VERSION).alias("api_version"),
@@ -79,18 +79,18 @@ def ads_daily_landing_to_raw(spark: SparkSession, data_dir: str, root: str | Non
     Rows without readable clicks and impressions are rejected and reported.
     """
     exports = files_in(read_table(spark, data_dir, "lake_files"), "landing", "ads", "campaign_daily_*.csv")
-    rows = read_delimited(exports, {name: name for name in EXPORT_HEADINGS})
     counted = parse_truncated("clicks").isNotNull() & parse_truncated("impressions").isNotNull()
-    rejected = rows.where(~counted).select("file_id", "file_name", "row_no", "clicks", "impressions")
     lake = Lake(spark, root)
-    raw, _ = together(
-        spark,
-        lambda: lake.snapshot("raw/ads_daily", "json").publish(pack_records(rows.where(counted))),
-        lambda: lake.report("ads_rejected_rows", rejected),
-    )
+    with cached(read_delimited(exports, {name: name for name in EXPORT_HEADINGS}).drop("header")) as rows:
+        rejected = rows.where(~counted).select("file_id", "file_name", "row_no", "clicks", "impressions")
+        raw, _ = together(
+            spark,
+            lambda: raw_table(lake).publish(pack_records(rows.where(counted))),
+            lambda: lake.report("ads_rejected_rows", rejected),
+        )
     event_total = F.aggregate(F.map_values("pixel_events"), F.lit(0).cast("bigint"), lambda a, b: F.try_add(a, b))
     return raw.select(
-        *["file_id", "row_no", "account_id", "date_text", "campaign_id", "campaign_name", "adset_id"],
+        *RECORD_IDENTITY,
         "metrics.*",
         "is_active",
         F.size("pixel_events").cast("bigint").alias("event_kinds"),
@@ -98,12 +98,35 @@ def ads_daily_landing_to_raw(spark: SparkSession, data_dir: str, root: str | Non
     )
 
 
-def ads_daily_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stage the latest row per ad set and day, with one column for each standard pixel event.
+def unpack_records(records: DataFrame) -> DataFrame:
+    """Nested raw records in the layout of API rows, so that exports can take the same road from here on."""
+    action_types = {event: action for action, event in STANDARD_EVENTS.items()}
+
+    def as_action(event: Column) -> Column:
+        action_type = F.coalesce(translate(event.key, action_types), event.key)
+        return F.struct(action_type.alias("action_type"), event.value.cast("string").alias("value"))
 
-    The stored table also keeps every event, unknown ones included, as JSON text.
+    status = F.when(F.col("is_active"), "ACTIVE")
+    return records.select(
+        "campaign_id",
+        "campaign_name",
+        "adset_id",
+        parse_date("date_text").alias("stat_date"),
+        *[F.col("metrics")[name].try_cast(kind).alias(name) for name, kind in MEASURES.items()],
+        F.transform(F.map_entries("pixel_events"), as_action).alias("actions"),
+        status.alias("status"),
+        status.alias("effective_status"),
+        F.col("modified_at").alias("extracted_at"),
+        F.struct("file_id", "row_no").alias("record_id"),
+    )
+
+
+def stage(lake: Lake, ad_days: DataFrame) -> DataFrame:
+    """Store the current row per ad set and day, and report what was loaded.
+
+    Besides a column for each standard pixel event, the table keeps all events as JSON text.
     """
-    rows = current_adset_days(read_table(spark, data_dir, "ad_days")).withColumn("events", events())
+    rows = current_adset_days(ad_days).withColumn("events", events())
     table = rows.select(
         *ADSET_DAY,
         "campaign_name",
@@ -112,7 +135,6 @@ def ads_daily_staging(spark: SparkSession, data_dir: str, root: str | None = Non
         *[action_total(action).alias(f"pixel_{event.lower()}") for action, event in STANDARD_EVENTS.items()],
         events_json("events").alias("pixel_events_json"),
     )
-    lake = Lake(spark, root)
     staged = lake.snapshot("staging/ads_daily").publish(table, require_rows=True)
     summary = staged.agg(
         F.min("stat_date").alias("first_date"),
@@ -123,17 +145,22 @@ def ads_daily_staging(spark: SparkSession, data_dir: str, root: str | None = Non
         F.count_if("is_active").alias("active_rows"),
     )
     lake.report("ads_staging_summary", summary)
-    return staged.drop("pixel_events_json")
+    return staged
 
 
-def ads_campaign_lifetime(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish lifetime totals and the current state of every campaign, under each name it has had."""
+def ads_daily_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage the latest API row per ad set and day, with an active flag and the ten standard pixel events."""
+    return stage(Lake(spark, root), read_table(spark, data_dir, "ad_days")).drop("pixel_events_json")
+
+
+def publish_campaigns(lake: Lake, ad_days: DataFrame) -> DataFrame:
+    """Store one row of lifetime figures per campaign and name."""
 
     def or_zero_if_any(rate: Column, dividend: str) -> Column:
         """A rate without a divisor is 0 if something was spent or clicked, and unknown if nothing was."""
         return F.coalesce(rate, F.when(F.col(dividend) != 0, 0.0))
 
-    days = current_campaign_days(read_table(spark, data_dir, "ad_days").withColumn("active", is_active()))
+    days = current_campaign_days(ad_days.withColumn("active", is_active()))
     lifetimes = days.groupBy("campaign_id", "campaign_name").agg(
         F.min("stat_date").alias("first_seen_date"),
         F.max("stat_date").alias("last_seen_date"),
@@ -146,20 +173,20 @@ def ads_campaign_lifetime(spark: SparkSession, data_dir: str, root: str | None =
         "avg_cpc": or_zero_if_any(rounded_ratio("total_spend_usd", "total_clicks", 4), "total_spend_usd"),
         "avg_ctr": or_zero_if_any(rounded_percent("total_clicks", "total_impressions", 3), "total_clicks"),
     }
-    table = Lake(spark, root).snapshot("curated/ads_campaigns")
-    return table.publish(lifetimes.withColumns(rates), require_rows=True)
+    return lake.snapshot("curated/ads_campaigns").publish(lifetimes.withColumns(rates), require_rows=True)
 
 
-def ads_performance_log(
-    spark: SparkSession, data_dir: str, root: str | None = None, days_back: int = 28
-) -> DataFrame:
-    """Publish each campaign's daily figures for the newest day in the data and the `days_back` before it."""
-    ad_days = read_table(spark, data_dir, "ad_days")
+def ads_campaign_lifetime(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish lifetime totals, rates and the current state of every campaign, under each name it has had."""
+    return publish_campaigns(Lake(spark, root), read_table(spark, data_dir, "ad_days"))
+
+
+def publish_log(lake: Lake, ad_days: DataFrame, days_back: int = LOG_DAYS_BACK) -> DataFrame:
+    """Store the recent days of each campaign in date order, with their pixel events as JSON text."""
     # Fetched first, so that the cutoff reaches the scan as a constant and older data is skipped.
-    if newest := ad_days.agg(F.max("stat_date")).first()[0]:
-        ad_days = ad_days.where(F.col("stat_date") >= newest - timedelta(days=days_back))
+    newest = ad_days.agg(F.max("stat_date")).first()[0]
     log = (
-        current_campaign_days(ad_days)
+        current_campaign_days(ad_days.where(F.col("stat_date") >= F.date_sub(F.lit(newest), days_back)))
         .orderBy("stat_date", "campaign_id")
         .withColumn("events", events())
         .select(
@@ -173,49 +200,11 @@ def ads_performance_log(
             events_json("events").alias("pixel_events_json"),
         )
     )
-    return Lake(spark, root).snapshot("curated/ads_performance_log").publish(log).drop("pixel_events_json")
-
-
-def activity_state(ad_days: DataFrame, patience: int) -> DataFrame:
-    """Per campaign, how many of its account's extraction days in a row brought no data for it.
-
-    Numbering the account's checks makes every streak a difference of two numbers, so the grid of all
-    campaigns by all checks is never built.
-    """
-    seen = ad_days.select(*CAMPAIGN, utc_day("extracted_at").alias("day")).distinct()
-    account = Window.partitionBy("account_id")
-    checks = (
-        seen.select("account_id", "day")
-        .distinct()
-        .withColumn("check_no", F.row_number().over(account.orderBy("day")))
-        .withColumn("end", F.count("*").over(account) + 1)
-    )
-    next_with_data = F.lead("check_no").over(Window.partitionBy(*CAMPAIGN).orderBy("day"))
-    return (
-        seen.join(checks, ["account_id", "day"])
-        .withColumn("silence", F.coalesce(next_with_data, "end") - F.col("check_no") - 1)
-        .groupBy(*CAMPAIGN)
-        .agg(
-            F.max(F.col("end") - F.col("check_no")).alias("checks"),
-            F.max("day").alias("last_data_day"),
-            F.max_by("silence", "day").alias("inactive_streak"),
-            F.max("silence").alias("longest_streak"),
-        )
-        .withColumn("is_active", F.col("inactive_streak") < patience)
-    )
+    return lake.snapshot("curated/ads_performance_log").publish(log)
 
 
-def campaigns_to_poll(campaigns: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The campaigns not known to be inactive: all of them while there is no state."""
-    return campaigns if state is None else campaigns.join(state.where(~F.col("is_active")), CAMPAIGN, "left_anti")
-
-
-def campaign_activity_state(
-    spark: SparkSession, data_dir: str, root: str | None = None, patience: int = 7
+def ads_performance_log(
+    spark: SparkSession, data_dir: str, root: str | None = None, days_back: int = LOG_DAYS_BACK
 ) -> DataFrame:
-    """Store which campaigns are still worth an API call: those silent for fewer than `patience` checks."""
-    ad_days = read_table(spark, data_dir, "ad_days")
-    lake = Lake(spark, root)
-    state = lake.snapshot("state/campaign_activity").publish(activity_state(ad_days, patience))
-    lake.snapshot("state/campaigns_to_poll").publish(campaigns_to_poll(ad_days.select(*CAMPAIGN).distinct(), state))
-    return state
+    """Publish each campaign's daily figures for the newest day in the data and the `days_back` before it."""
+    return publish_log(Lake(spark, root), read_table(spark, data_dir, "ad_days"), days_back).drop("pixel_events_json")

@@ -89,8 +89,7 @@ def dump_objects(files: DataFrame, *kinds: str) -> DataFrame:
         *[as_string(member("item", name)).alias(name) for name in texts],
         as_string(member("item", "creative.id")).alias("creative_id"),
         as_double(member("item", "spend")).alias("spend"),
-        as_integer(member("item", "impressions")).alias("impressions"),
-        as_integer(member("item", "clicks")).alias("clicks"),
+        *[as_integer(member("item", name)).alias(name) for name in ("impressions", "clicks", "reach")],
     )
     is_insight = F.col("kind") == "insight"
     identified = objects.where(is_insight | F.col("id").isNotNull()).withColumn(
@@ -125,13 +124,16 @@ def tidy_ads(objects: DataFrame) -> DataFrame:
     )
 
 
-def ads_dump_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stack all raw dumps into one tidy staging table of insights, campaigns, ad sets and ads."""
-    files = read_table(spark, data_dir, "lake_files")
+def stage(lake: Lake, files: DataFrame) -> DataFrame:
+    """Store the `tidy_ads` of all raw dumps among `files`."""
     if files_in(files, "raw", SERVICE).where(F.col("folder") != "").isEmpty():
         raise NoDataError("the raw zone holds no ads dump")
-    tidy = tidy_ads(materialize(dump_objects(files, *DUMP_FILES.values())))
-    return Lake(spark, root).snapshot("staging/tidy_ads").publish(tidy).drop("tracking_specs")
+    return lake.snapshot("staging/tidy_ads").publish(tidy_ads(materialize(dump_objects(files, *DUMP_FILES.values()))))
+
+
+def ads_dump_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stack all raw dumps into one tidy staging table of insights, campaigns, ad sets and ads."""
+    return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files")).drop("tracking_specs")
 
 
 def read_ad_days(files: DataFrame, zone: str, file_name: str) -> DataFrame:
@@ -144,22 +146,29 @@ def read_ad_days(files: DataFrame, zone: str, file_name: str) -> DataFrame:
         "clicks": parse_integer("clicks"),
     }
     rows = read_delimited(newest, {name: name for name in HISTORY_HEADINGS}).withColumns(typed)
-    return keep_first(rows.dropna(subset="date_start"), HISTORY_KEY, ["row_no"]).select(
-        "account_id", *HISTORY_HEADINGS, month_start("date_start").alias("month")
-    )
+    first = keep_first(rows.dropna(subset="date_start"), HISTORY_KEY, ["row_no"])
+    return first.select("account_id", *HISTORY_HEADINGS)
 
 
-def ads_dump_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Add staged rows to the curated ads history if their day and ad are new; history always wins.
+def extend_history(lake: Lake, files: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add the `incoming` rows whose day and ad the history lacks. It starts as the curated files among `files`.
 
     Only months that gain a row are rewritten, and their previous version goes to the archive.
     """
-    files = read_table(spark, data_dir, "lake_files")
-    table = Lake(spark, root).sliced("curated/ads_history", by="month")
+
+    def stored_form(rows: DataFrame, appended: bool) -> DataFrame:
+        return rows.withColumns({"appended": F.lit(appended), "month": month_start("date_start")})
+
+    table = lake.sliced("curated/ads_history", by="month")
     if not table.exists():
-        table.replace(read_ad_days(files, "curated", "ads_history.csv").withColumn("appended", F.lit(False)))
-    incoming = read_ad_days(files, "staging", "tidy_ads.csv").withColumn("appended", F.lit(True))
-    unseen = materialize(absent_from(incoming, table.read(), HISTORY_KEY))
+        table.replace(stored_form(read_ad_days(files, "curated", "ads_history.csv"), appended=False))
+    unseen = materialize(absent_from(stored_form(incoming, appended=True), table.read(), HISTORY_KEY))
     if not unseen.isEmpty():
         table.replace(table.sharing_slices(unseen).unionByName(unseen))
     return table.read().drop("month")
+
+
+def ads_dump_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add staged rows to the curated ads history if their day and ad are new; history always wins."""
+    files = read_table(spark, data_dir, "lake_files")
+    return extend_history(Lake(spark, root), files, read_ad_days(files, "staging", "tidy_ads.csv"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groovelake.errors import NoDataError
 from groovelake.functions.dates import parse_date
-from groovelake.functions.numbers import or_zero, parse_truncated
+from groovelake.functions.numbers import or_zero, parse_truncated, total
 from groovelake.functions.text import file_stem
 from groovelake.functions.variants import as_string, as_text, as_truncated, member, members
 from groovelake.operators.dedup import keep_last
@@ -14,6 +14,7 @@ from groovelake.operators.roster import with_artist_name, with_roster_entry
 from groovelake.providers.daily_feeds import DAY_KEY, DELIVERY_ORDER, with_clean_keys
 from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.tables import Snapshot
 from groovelake.sources.delimited import absent_headings, read_delimited, with_header
 from groovelake.sources.documents import read_json_lines
 from groovelake.sources.files import files_in
@@ -25,6 +26,11 @@ DATA_SOURCE = "audience_export"
 UNKNOWN = "unknown"
 
 
+def raw_table(lake: Lake) -> Snapshot:
+    """The raw records, as JSON lines."""
+    return lake.snapshot("raw/audience", "json")
+
+
 def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read audience exports into raw JSON lines. Dates stay as written; judging them is left to staging.
 
@@ -51,15 +57,17 @@ def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
         "date_text",
         *[or_zero(parse_truncated(name)).alias(name) for name in COUNTS],
         F.col("file_name").alias("source_file"),
+        "modified_at",
+        F.lit(DATA_SOURCE).alias("data_source"),
+        F.now().alias("extracted_at"),
     )
-    lineage = {"data_source": F.lit(DATA_SOURCE), "extracted_at": F.now()}
     lake = Lake(spark, root)
     raw, _ = together(
         spark,
-        lambda: lake.snapshot("raw/audience", "json").publish(records.withColumns(lineage)),
+        lambda: raw_table(lake).publish(records),
         lambda: lake.report("audience_skipped_files", skipped),
     )
-    return raw.drop(*lineage)
+    return raw.drop("modified_at", "data_source", "extracted_at")
 
 
 def read_raw_records(files: DataFrame) -> DataFrame:
@@ -103,24 +111,26 @@ def audience_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None
     return staged.drop("processed_at")
 
 
-def audience_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the most recently processed row of every tracked artist and day.
+def publish(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
+    """Store the current row of every tracked artist and day, and report how many rows were left out.
 
     If no row qualifies, the previous version stays in place and the result is empty.
     """
-    days = read_table(spark, data_dir, "audience_days", require=[*DAY_KEY, *COUNTS, *DELIVERY_ORDER])
-    named = with_roster_entry(with_clean_keys(days), read_table(spark, data_dir, "artist_roster"), "record_id")
-    tracked, dated = F.col("tracked").eqNullSafe(True), F.col("stat_date").isNotNull()
-    dropped = named.agg(F.count_if(~tracked).alias("untracked"), F.count_if(tracked & ~dated).alias("undated"))
+    days = with_clean_keys(days).withColumn("dated", F.isnotnull("stat_date"))
+    tracked, dated = F.col("tracked").eqNullSafe(True), F.col("dated")
+    dropped = with_roster_entry(days.groupBy("artist", "dated").count(), roster).agg(
+        total(F.when(~tracked, F.col("count"))).alias("untracked"),
+        total(F.when(tracked & ~dated, F.col("count"))).alias("undated"),
+    )
+    named = with_roster_entry(days.where(dated), roster, spread_by="record_id").where(tracked)
     curated = (
-        keep_last(named.where(tracked & dated), ["artist_name", "stat_date"], DELIVERY_ORDER)
+        keep_last(named, ["artist_name", "stat_date"], DELIVERY_ORDER)
         .select("artist_name", "stat_date", *COUNTS, "audience_id", "source_file", "processed_at")
         .fillna(0, COUNTS)
     )
-    lake = Lake(spark, root)
     try:
         published, _ = together(
-            spark,
+            lake.spark,
             lambda: lake.snapshot("curated/audience_daily").publish(curated, require_rows=True),
             lambda: lake.report("audience_dropped_rows", dropped),
         )
@@ -129,6 +139,12 @@ def audience_staging_to_curated(spark: SparkSession, data_dir: str, root: str |
     return published
 
 
+def audience_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the most recently processed audience row of every tracked artist and day."""
+    days = read_table(spark, data_dir, "audience_days", require=[*DAY_KEY, *COUNTS, *DELIVERY_ORDER])
+    return publish(Lake(spark, root), days, read_table(spark, data_dir, "artist_roster"))
+
+
 def current_artist_days(days: DataFrame, roster: DataFrame) -> DataFrame:
     """The current row of each artist and day, across all spellings of the artist; null counts are 0."""
     named = with_artist_name(with_clean_keys(days).dropna(subset=DAY_KEY), roster, spread_by="record_id")

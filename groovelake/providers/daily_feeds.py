@@ -13,7 +13,7 @@ DELIVERY_ORDER = ["processed_at", "record_id"]
 
 def with_clean_keys(days: DataFrame) -> DataFrame:
     """Trim `artist` and parse `stat_date`; either becomes null where it is unusable."""
-    return days.withColumns({"artist": trimmed("artist"), "stat_date": parse_date("stat_date")})
+    return days.withColumns({"artist": trimmed("artist"), "stat_date": parse_date(days.stat_date.cast("string"))})
 
 
 def current_days(days: DataFrame) -> DataFrame:

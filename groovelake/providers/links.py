@@ -20,6 +20,7 @@ from groovelake.functions.variants import (
 from groovelake.operators.dedup import keep_last
 from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.tables import Snapshot
 from groovelake.sources.documents import explode_numbered, read_documents, read_json_lines
 from groovelake.sources.files import files_in, strict_text
 from groovelake.sources.tables import read_table
@@ -32,7 +33,13 @@ COUNT_MEMBERS = {
     "total_clicks": "totalClicks",
     "unique_clicks": "uniqueClicks",
 }
-READING_ORDER = ["file_name", "file_id", "line_no", "point_no"]
+POINT = ["account_id", "stat_date", *COUNT_MEMBERS, "click_through_rate"]
+READING_ORDER = ["source_file", "file_id", "line_no", "record_no"]
+
+
+def raw_table(lake: Lake) -> Snapshot:
+    """The raw records, as JSON lines."""
+    return lake.snapshot("raw/links", "json")
 
 
 def read_replies(files: DataFrame) -> DataFrame:
@@ -111,14 +118,14 @@ def links_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None =
         skipped = records.where(unreadable).select("file_id", "account_id", "source_file")
         raw, _ = together(
             spark,
-            lambda: lake.snapshot("raw/links", "json").publish(records.where(~unreadable), require_rows=True),
+            lambda: raw_table(lake).publish(records.where(~unreadable), require_rows=True),
             lambda: lake.report("links_unreadable_files", skipped),
         )
     return raw.drop("click_through_rate", "payload", "source_file")
 
 
-def staged_points(files: DataFrame) -> DataFrame:
-    """The dated points of all raw lines, which hold a point or a whole reply. Of copies the last stays."""
+def read_raw_points(files: DataFrame) -> DataFrame:
+    """The points of all raw lines. A line holds either one point or a whole reply."""
     lines = read_json_lines(files_in(files, "raw", "links", "*.ndjson"))
     is_point = member("document", "date").isNotNull()
     points = F.when(is_point, F.array("document")).otherwise(elements(member("document", TIMESERIES_PATH)))
@@ -126,19 +133,23 @@ def staged_points(files: DataFrame) -> DataFrame:
         "stat_date": parse_date(as_string(member("point", "date"))),
         **{name: as_truncated(member("point", key)) for name, key in COUNT_MEMBERS.items()},
         "click_through_rate": as_rounded(member("point", "clickThroughRate"), 4),
+        "source_file": F.col("file_name"),
     }
-    dated = explode_numbered(lines, points, "point_no", "point").withColumns(values).dropna(subset="stat_date")
-    return keep_last(dated.select("account_id", *values, *READING_ORDER), ["account_id", *values], READING_ORDER)
+    return explode_numbered(lines, points, "record_no", "point").withColumns(values)
 
 
-def links_raw_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stage the raw points and publish the last one of each account and day.
+def publish(lake: Lake, points: DataFrame) -> DataFrame:
+    """Stage the dated points without their exact copies, and publish the last one of each account and day.
 
     The provider's click-through rate is trusted where it sent one, and worked out from the counts elsewhere.
     """
-    lake = Lake(spark, root)
-    points = staged_points(read_table(spark, data_dir, "lake_files"))
-    staged = lake.snapshot("staging/links").publish(points, require_rows=True)
-    rate = F.coalesce("click_through_rate", rounded_ratio("total_clicks", "total_views", 4))
+    distinct = keep_last(points.dropna(subset="stat_date").select(*POINT, *READING_ORDER), POINT, READING_ORDER)
+    staged = lake.snapshot("staging/links").publish(distinct, require_rows=True)
+    rate = F.coalesce(F.bround("click_through_rate", 4), rounded_ratio("total_clicks", "total_views", 4))
     days = keep_last(staged, ["account_id", "stat_date"], READING_ORDER).drop(*READING_ORDER)
     return lake.snapshot("curated/links_daily").publish(days.withColumn("click_through_rate", rate))
+
+
+def links_raw_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Turn the raw link-page lines into one row per account and day, filling missing click-through rates."""
+    return publish(Lake(spark, root), read_raw_points(read_table(spark, data_dir, "lake_files")))

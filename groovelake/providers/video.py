@@ -17,6 +17,7 @@ from groovelake.operators.series import gain, with_inferred_years
 from groovelake.providers.daily_feeds import DAY_KEY, DELIVERY_ORDER, current_days
 from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.tables import AppendTable, Snapshot
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import read_documents
 from groovelake.sources.files import files_in, newest_files, only_member
@@ -33,10 +34,19 @@ COUNT_HEADINGS = {
 COUNTS = list(COUNT_HEADINGS)
 CHANNEL = ["account_id", "handle"]
 
-STAGING_TABLE = "staging/video"
 STAGING_CUTOFFS = (datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025, 6, 1, tzinfo=timezone.utc))
 
 
+def raw_table(lake: Lake) -> Snapshot:
+    """The raw records, as JSON lines."""
+    return lake.snapshot("raw/video", "json")
+
+
+def staging_table(lake: Lake) -> AppendTable:
+    """The staged days of all channels."""
+    return lake.appending("staging/video")
+
+
 def read_exports(files: DataFrame, start_year: int) -> DataFrame:
     """The rows of each channel's newest export, each with its file's `rejection` reason, if there is one.
 
@@ -69,7 +79,7 @@ def read_exports(files: DataFrame, start_year: int) -> DataFrame:
         .withColumn("rejection", F.coalesce("rejection", F.when(bad_count, "bad_count")))
     )
     dated = with_inferred_years(judged, CHANNEL, "row_no", "date_text", "stat_date", start_year)
-    return dated.select(*CHANNEL, "file_name", "rejection", "row_no", "stat_date", *COUNTS)
+    return dated.select(*CHANNEL, "file_id", "file_name", "modified_at", "rejection", "row_no", "stat_date", *COUNTS)
 
 
 def follower_counts(files: DataFrame) -> DataFrame:
@@ -105,13 +115,9 @@ def video_landing_to_raw(
         )
         if none_accepted:
             raise NoDataError("no short-video export could be processed")
-        records = (
-            accepted.where(F.col("stat_date").isNotNull())
-            .join(follower_counts(files), CHANNEL, "left")
-            .select(*CHANNEL, "row_no", "stat_date", *COUNTS, or_zero("followers").alias("followers"))
-        )
-        raw = lake.snapshot("raw/video", "json").publish(records.withColumn("processed_at", F.now()))
-    return raw.drop("processed_at")
+        records = accepted.dropna(subset="stat_date").join(follower_counts(files), CHANNEL, "left").drop("rejection")
+        raw = raw_table(lake).publish(records.withColumns({"followers": or_zero("followers"), "processed_at": F.now()}))
+    return raw.select(*CHANNEL, "row_no", "stat_date", *COUNTS, "followers")
 
 
 def after_high_water_mark(days: DataFrame, staged: DataFrame | None) -> DataFrame:
@@ -125,10 +131,10 @@ def after_high_water_mark(days: DataFrame, staged: DataFrame | None) -> DataFram
 
 def stage_records(lake: Lake, records: DataFrame, load_run: int) -> None:
     """Append one load of raw records to staging. The marks come from the table, so a repeat adds nothing."""
-    staging = lake.appending(STAGING_TABLE)
+    staging = staging_table(lake)
     new_days = (
         after_high_water_mark(current_days(records), staging.read())
-        .select(*DAY_KEY, "record_id", *COUNTS, "followers", F.lit(load_run).alias("load_run"))
+        .select(*DAY_KEY, "record_id", *COUNTS, "followers", "processed_at", F.lit(load_run).alias("load_run"))
         .fillna(0, [*COUNTS, "followers"])
     )
     added, offered = together(lake.spark, lambda: staging.append(new_days)["rows"], records.count)
@@ -147,7 +153,7 @@ def video_raw_to_staging(
     loads = split_at(read_table(spark, data_dir, "video_days"), "processed_at", cutoffs)
     for load_run, records in enumerate(loads, 1):
         stage_records(lake, records, load_run)
-    return lake.appending(STAGING_TABLE).read()
+    return staging_table(lake).read().drop("processed_at")
 
 
 def curated_days(days: DataFrame, roster: DataFrame) -> DataFrame:
@@ -171,8 +177,12 @@ def curated_days(days: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def publish(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
+    """Store the `curated_days` as Parquet and CSV, archiving the previous snapshot."""
+    return lake.snapshot("curated/video_daily").publish(curated_days(days, roster), with_csv=True)
+
+
 def video_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish daily short-video metrics per artist as Parquet and CSV, archiving the previous snapshot."""
+    """Publish daily short-video metrics per artist, with engagement rate and new followers."""
     days = read_table(spark, data_dir, "video_days", require=DAY_KEY)
-    curated = curated_days(days, read_table(spark, data_dir, "artist_roster"))
-    return Lake(spark, root).snapshot("curated/video_daily").publish(curated, with_csv=True)
+    return publish(Lake(spark, root), days, read_table(spark, data_dir, "artist_roster"))

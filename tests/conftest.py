@@ -1,10 +1,12 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from groovelake.runtime import build_session
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.tables import write_measured
 from tests.support.odd_files import odd_files
 from tests.support.odd_rows import odd_rows
 from tests.support.tables import write_tables
@@ -23,6 +25,15 @@ def spark():
     return session
 
 
+@pytest.fixture
+def cluster(spark):
+    """A session that plans as for large data: nothing is broadcast for its size, and no partitions are merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -52,3 +63,22 @@ def root(tmp_path):
 @pytest.fixture
 def lake(spark, root):
     return Lake(spark, root)
+
+
+@pytest.fixture
+def failing_write(monkeypatch):
+    """A context in which writing to a folder whose path holds the given text stops the job, as a crash would."""
+
+    @contextmanager
+    def at(fragment):
+        def write_then_stop(rows, target, *arguments):
+            measured = write_measured(rows, target, *arguments)
+            if fragment in target.path:
+                raise ConnectionError(f"stopped at {fragment}")
+            return measured
+
+        with monkeypatch.context() as patch:
+            patch.setattr("groovelake.sinks.tables.write_measured", write_then_stop)
+            yield
+
+    return at

@@ -1,12 +1,14 @@
 """What each file job should return, worked out one file at a time. Each takes the rows of the file table."""
 
 import calendar
+import inspect
 import io
 import re
 import zipfile
 import zlib
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from fractions import Fraction
 from hashlib import md5
 
@@ -26,6 +28,7 @@ from tests.support.plain_parsing import (
     valid_date,
     whole,
 )
+from tests.support.tables import read_rows
 
 VIDEO_COUNTS = ("Video Views", "Profile Views", "Likes", "Comments", "Shares")
 AUDIENCE_COUNTS = ("listeners", "streams", "followers")
@@ -34,9 +37,16 @@ TIMESERIES = ("data", "getAccountAnalytics", "overview", "timeseries")
 DUMP_FILES = ("ads.json", "adsets.json", "campaigns.json", "insights.json")
 
 
+def expected_rows(job, data_dir):
+    version = globals()[job]
+    inputs = {"files": "lake_files", "roster": "artist_roster"}
+    wanted = inspect.signature(version).parameters
+    return list(version(*[read_rows(data_dir, table) for name, table in inputs.items() if name in wanted]))
+
+
 def video_landing_to_raw(files):
     exports = pick(files, "landing", "video", "*.csv", "*.zip")
-    for channel, file in newest(exports, lambda it: (it["account_id"], it["file_name"][:-4].split("_")[-1])).items():
+    for channel, file in newest(exports, _channel).items():
         header, rows = table(_unzipped(file["content"]) if file["file_name"].endswith("zip") else file["content"])
         counts = [[integer(row.get(name)) if name in header else 0 for name in VIDEO_COUNTS] for row in rows]
         if "Date" not in header or any(None in row for row in counts):
@@ -53,6 +63,22 @@ def video_landing_to_raw(files):
                 yield *channel, row_no, day, *values, followers or 0
 
 
+def video_end_to_end(files, roster):
+    names = {entry["alias"]: entry["artist_name"] for entry in roster}
+    exports = newest(pick(files, "landing", "video", "*.csv", "*.zip"), _channel)
+    channel_days, artist_days = {}, defaultdict(list)
+    for row in sorted(video_landing_to_raw(files), key=lambda row: (*_age(exports[row[:2]]), row[2])):
+        channel_days[row[1], row[3]] = _age(exports[row[:2]]), row[4:9], row[9]
+    for (handle, day), values in channel_days.items():
+        artist_days[names.get(handle.lower(), handle), day].append(values)
+    last_followers = {}
+    for (name, day), channels in sorted(artist_days.items()):
+        counts, followers = [sum(column) for column in zip(*[channel[1] for channel in channels])], max(channels)[2]
+        rate = float(round(Fraction(sum(counts[2:]), counts[0] or 1), 4))
+        yield name, day, *counts, day.year, rate, followers, max(followers - last_followers.get(name, followers), 0)
+        last_followers[name] = followers
+
+
 def video_schema_migration(files):
     sources = [["artist"], ["date"], ["video views", "video_views", "reach"]]
     sources += [["profile views", "profile_views", "page_views"], ["likes"], ["comments"], ["shares"]]
@@ -93,6 +119,16 @@ def audience_landing_to_raw(files, roster):
                 yield file["file_id"], row_no, file["account_id"], *artist, row["date"], *counts, file["file_name"]
 
 
+def audience_end_to_end(files, roster):
+    tracked = {entry["alias"]: entry["artist_name"] for entry in roster if entry["tracked"]}
+    ages, latest = {file["file_id"]: _age(file) for file in files}, {}
+    records = sorted(audience_landing_to_raw(files, roster), key=lambda row: (ages[row[0]], row[1]))
+    for file_id, _, _, audience_id, _, day, *counts, source_file in records:
+        if valid_date(day) and audience_id.lower() in tracked:
+            latest[tracked[audience_id.lower()], valid_date(day)] = *counts, audience_id, source_file, ages[file_id][0]
+    return [key + values for key, values in latest.items()]
+
+
 def audience_raw_to_staging(files):
     for file in pick(files, "raw", "audience", "*.ndjson"):
         for line_no, record in json_lines(file["content"]):
@@ -130,18 +166,16 @@ def stream_file_ingest(files):
 
 
 def links_raw_to_curated(files):
-    latest = {}
-    for file in sorted(pick(files, "raw", "links", "*.ndjson"), key=lambda it: (it["file_name"], it["file_id"])):
-        for _, line in json_lines(file["content"]):
-            for point in [line] if isinstance(line, dict) and "date" in line else items(dig(line, *TIMESERIES)):
-                if day := valid_date(dig(point, "date")):
-                    latest[file["account_id"], day] = point
-    for key, point in latest.items():
-        views, _, clicks, _ = counts = [whole(point.get(name)) for name in LINK_COUNTS]
-        rate = number(point.get("clickThroughRate"))
-        if rate is None and views and clicks is not None:
-            rate = Fraction(clicks, views)
-        yield *key, *counts, None if rate is None else float(round(Fraction(rate), 4))
+    def points(content):
+        for _, line in json_lines(content):
+            yield from [line] if isinstance(line, dict) and "date" in line else items(dig(line, *TIMESERIES))
+
+    return _link_days(pick(files, "raw", "links", "*.ndjson"), points, whole)
+
+
+def links_end_to_end(files):
+    replies = pick(files, "landing", "links", "*.json")
+    return _link_days(replies, lambda content: items(dig(document(content), *TIMESERIES)), integer)
 
 
 def distro_a_landing_to_raw(files):
@@ -314,6 +348,33 @@ def ads_dump_staging_to_curated(files):
     return [key + values for key, values in kept.items()]
 
 
+def ads_dump_end_to_end(files):
+    verdicts = {row[:2]: row for row in ads_dump_landing_to_raw(files) if row[2] in ("new", "changed")}
+    enlarged = [file for file in files if file["lake_zone"] != "staging"]
+    for file in pick(files, "landing", "ads", "*"):
+        if verdict := verdicts.get((file["account_id"], file["folder"])):
+            tag = f"__{verdict[4][:16]}" if verdict[2] == "changed" else ""
+            enlarged.append({**file, "lake_zone": "raw", "folder": file["folder"] + tag})
+    history = {row[:3]: row[3:] for row in ads_dump_staging_to_curated(enlarged)}
+    tidy = ads_dump_raw_to_staging(enlarged)
+    for row in sorted(tidy, key=lambda row: (row[4] != row[5], row[4] or "", row[2] or "", row[3] or "")):
+        if day := valid_date(row[1]):
+            history.setdefault((row[0], day, row[5]), (*row[2:4], *row[6:9], True))
+    return [key + values for key, values in history.items()]
+
+
+def campaign_insight_overview(files):
+    results = defaultdict(lambda: defaultdict(list))
+    for (account_id, day, campaign_id, *_), insight in _dump_objects(files, "insights.json").items():
+        results[account_id, campaign_id][day].append(insight)
+    readers = {"impressions": integer, "clicks": integer, "spend": double, "reach": integer}
+    for key, campaign in _dump_objects(files, "campaigns.json").items():
+        for day, insights in (results[key] or {None: []}).items():
+            values = [[read(insight.get(name)) for insight in insights] for name, read in readers.items()]
+            known = [[value for value in column if value is not None] for column in values]
+            yield *key, campaign.get("name"), campaign.get("objective"), day, *[sum(it) if it else None for it in known]
+
+
 def ads_daily_landing_to_raw(files):
     for file in pick(files, "landing", "ads", "campaign_daily_*.csv"):
         for row_no, row in enumerate(table(file["content"])[1], 1):
@@ -328,6 +389,23 @@ def ads_daily_landing_to_raw(files):
                 yield file["file_id"], row_no, file["account_id"], *texts, *amounts, *counts, *rest
 
 
+def ads_daily_end_to_end(files):
+    def rate(dividend, divisor, places):
+        return float(round(Fraction(dividend) / divisor, places)) if divisor else 0.0 if dividend else None
+
+    ages, campaigns = {file["file_id"]: _age(file) for file in files}, defaultdict(list)
+    records = sorted(ads_daily_landing_to_raw(files), key=lambda row: (ages[row[0]], row[1]))
+    for row in {row[3:5]: row for row in records if valid_date(row[3])}.values():
+        spend = round(Decimal(str(row[9])), 2) if abs(row[9]) < 10**10 else 0
+        reach = whole(int(row[7])) or 0
+        campaigns[row[4:6]].append((valid_date(row[3]), spend, row[11], row[10], reach, row[12]))
+    for key, rows in campaigns.items():
+        days, *measures, reach, active = zip(*sorted(rows))
+        spend, shown, clicks = map(sum, measures)
+        totals = (days[-1] - days[0]).days + 1, spend, shown, clicks, max(reach), active[-1]
+        yield *key, days[0], days[-1], *totals, rate(spend, clicks, 4), rate(100 * clicks, shown, 3)
+
+
 def curated_file_schema_check(files):
     layouts = {
         "video": ["date", "artist", "video_views", "profile_views", "likes", "comments", "shares"],
@@ -349,6 +427,28 @@ def curated_file_schema_check(files):
             yield file["file_id"], service, len(rows), ",".join(missing), *defects, passed
 
 
+def _channel(export):
+    return export["account_id"], export["file_name"][:-4].split("_")[-1]
+
+
+def _age(file):
+    return file["modified_at"], file["file_id"]
+
+
+def _link_days(files, points, read_count):
+    latest = {}
+    for file in sorted(files, key=lambda it: (it["file_name"], it["file_id"])):
+        for point in points(file["content"]):
+            if day := valid_date(dig(point, "date")):
+                latest[file["account_id"], day] = point
+    for key, point in latest.items():
+        views, _, clicks, _ = counts = [read_count(point.get(name)) for name in LINK_COUNTS]
+        rate = number(point.get("clickThroughRate"))
+        if rate is None and views and clicks is not None:
+            rate = Fraction(clicks, views)
+        yield *key, *counts, None if rate is None else float(round(Fraction(rate), 4))
+
+
 def _unzipped(content):
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:

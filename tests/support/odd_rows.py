@@ -17,12 +17,14 @@ ROSTER = [
         ("émile roux", "name", "Émile Roux", True),
         ("bo", "name", "Bo Lind", False),
         ("the owls", "name", "The Owls", True),
+        ("bo & ada vale", "name", "Bo & Ada Vale", True),
         ("silent", "name", "Silent Partner", True),
     ]
 ]
 ARTISTS = [
     *["Ada Vale"] * 6, " ada vale ", "ADA.VALE", "ada.vale", "ÉMILE ROUX", "Émile Roux", "bo", "Bo Lind", "zed", "Zed",
     "\tZed", "dj o'neil-2x  feat. mc kay - Topic", "VEVO", "歌手 😀", "שׁ", "", "  ", None,
+    "ADA VALE ft. bo", "émile roux,Ada Vale X zed", "Ada Vale & ada.vale",
 ]
 TITLES = ["First Light", "first light ", "FIRST LIGHT", "Été", 'Say "hi",\nagain', "Nan", "", " ", None]
 CODES = ["ZZ1", " ZZ1", "ZZ-2", "zz1", "ZZ3", "007", "nan", " nan ", "NaN", "", None, None, None]

@@ -5,14 +5,12 @@ import pytest
 from groovelake.cli import find_jobs
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import read_rows
 
 JOBS = {name: job for name, job in find_jobs().items() if hasattr(brute_force, name)}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_brute_force(spark, data_dir, name):
-    inputs = ["lake_files", "artist_roster"] if name == "audience_landing_to_raw" else ["lake_files"]
-    expected = list(getattr(brute_force, name)(*[read_rows(data_dir, table) for table in inputs]))
+    expected = brute_force.expected_rows(name, data_dir)
     assert expected
     assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
