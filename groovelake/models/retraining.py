@@ -37,7 +37,7 @@ REVIEW_LOG = pa.schema(
 class RetrainingPolicy:
     """When to retrain and what to demand of the result.
 
-    `max_drift` is in standard deviations of the training data, and `new_data_share` is relative to its size.
+    `max_drift` is in standard deviations of the earlier readings; `new_data_share` is relative to the training set.
     The readings of the last `validation_period` are held out of training to judge the candidate.
     """
 
@@ -54,15 +54,15 @@ def score(model: PipelineModel, labelled: DataFrame) -> float | None:
 
 
 def deployed_model(lake: Lake) -> dict | None:
-    """The `version`, `path`, `training_rows` and `trained_until` of the model in service, if there is one."""
+    """The `version`, `path`, `training_rows` and `deployed_at` of the model in service, if there is one."""
     registry = lake.root / "models/deployments"
     deployments = registry.names("v")
     return registry.read_record(deployments[-1]) if deployments else None
 
 
 def monitor(model: PipelineModel, known: DataFrame, deployment: dict, policy: RetrainingPolicy) -> dict:
-    """How the deployed model fares on readings it was not trained on, and the `triggers` that this pulls."""
-    is_new = F.col("observed_at") >= datetime.fromisoformat(deployment["trained_until"])
+    """How the deployed model fares on the readings since its deployment, and the `triggers` that this pulls."""
+    is_new = F.col("observed_at") >= datetime.fromisoformat(deployment["deployed_at"])
     shifts = []
     for name in WATCHED_FOR_DRIFT:
         new, old = F.when(is_new, F.col(name)), F.when(~is_new, F.col(name))
@@ -109,7 +109,7 @@ def review_model(lake: Lake, labelled: DataFrame, as_of: datetime, policy: Retra
         "version": version + 1,
         "path": save_model(lake, candidate),
         "training_rows": review["training_rows"],
-        "trained_until": trained_until.isoformat(),
+        "deployed_at": as_of.isoformat(),
     }
     (lake.root / "models/deployments").write_record(f"v{version + 1:06d}.json", record)
     return review | {"decision": "deployed", "model_version": version + 1}

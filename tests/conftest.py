@@ -67,14 +67,14 @@ def lake(spark, root):
 
 @pytest.fixture
 def failing_write(monkeypatch):
-    """A context in which writing to a folder whose path holds the given text stops the job, as a crash would."""
+    """A context in which writing to a folder whose path holds a given text stops the job, as a crash would."""
 
     @contextmanager
-    def at(fragment):
+    def at(*fragments):
         def write_then_stop(rows, target, *arguments):
             measured = write_measured(rows, target, *arguments)
-            if fragment in target.path:
-                raise ConnectionError(f"stopped at {fragment}")
+            if any(fragment in target.path for fragment in fragments):
+                raise ConnectionError(f"stopped at {target.path}")
             return measured
 
         with monkeypatch.context() as patch:
