@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groovelake.functions import ColumnOrName
+from groovelake.functions import ColumnOrName, column
 
 # Keywords that announce a secret, as in `password=...` or `"token": "..."`; one group per pass.
 SECRET_KEYWORDS = (
@@ -23,16 +23,22 @@ _MAILBOX = r"[A-Za-z0-9._%+-]"
 _FIRST_BOUNDARY = rf"(?:\G|(?<!{_MAILBOX}))(?={_MAILBOX}++@)((?>{_MAILBOX}*?{_BOUNDARY}))"
 
 # Patterns and their masks, in the order in which they apply.
-MASKS = (
-    *((f"(?i)(?:{'|'.join(words)}){_ASSIGNED_VALUE}", "***REDACTED***") for words in SECRET_KEYWORDS),
-    (rf"{_FIRST_BOUNDARY}{_MAILBOX}++@[A-Za-z0-9.-]+\.[A-Z|a-z]{{2,}}{_BOUNDARY}", "$1***EMAIL***"),
-    (r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)", "***SSN***"),
-    (r"(?<!\w)\d{16}(?!\w)", "***CARD***"),
-)
+SECRET_MASKS = {f"(?i)(?:{'|'.join(words)}){_ASSIGNED_VALUE}": "***REDACTED***" for words in SECRET_KEYWORDS}
+ADDRESS_MASKS = {rf"{_FIRST_BOUNDARY}{_MAILBOX}++@[A-Za-z0-9.-]+\.[A-Z|a-z]{{2,}}{_BOUNDARY}": "$1***EMAIL***"}
+NUMBER_MASKS = {r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)": "***SSN***", r"(?<!\w)\d{16}(?!\w)": "***CARD***"}
 
 
 def redact(text: ColumnOrName) -> Column:
     """`text` with secrets, e-mail addresses, social security numbers and card numbers masked."""
-    for pattern, mask in MASKS:
-        text = F.regexp_replace(text, pattern, mask)
-    return text
+    original = masked = column(text)
+    # Most lines hold nothing to mask, which a look for one telltale sign shows sooner than the patterns do.
+    for possible, masks in (
+        (original.contains(":") | original.contains("="), SECRET_MASKS),
+        (original.contains("@"), ADDRESS_MASKS),
+        (original.rlike(r"\d{4}"), NUMBER_MASKS),
+    ):
+        replaced = masked
+        for pattern, mask in masks.items():
+            replaced = F.regexp_replace(replaced, pattern, mask)
+        masked = F.when(possible, replaced).otherwise(masked)
+    return masked

@@ -51,7 +51,7 @@ def file_retention_archive(
     replaces the first and adds the other, so no stop can lose a file or leave it on both. Archived files keep
     their zone, service and folder, and so cannot clash.
     """
-    table = Lake(spark, root).sliced("retention/files", by="shelf")
+    table = Lake(spark, root).sliced("retention/files", by="shelf", rebalance=False)
     files = read_table(spark, data_dir, "lake_files").where(F.col("lake_zone").isin("landing", "raw"))
     if table.exists():
         files = absent_from(files, table.read().where(F.col("shelf") != LIVE), ["file_id"])
@@ -122,7 +122,7 @@ def refresh_history_purge(
     The table starts as a copy of the input, divided by month. Months before the cutoff are retired whole and
     later ones are left alone, so only the month of the cutoff is rewritten.
     """
-    table = Lake(spark, root).sliced("state/refresh_runs", by="month")
+    table = Lake(spark, root).sliced("state/refresh_runs", by="month", rebalance=False)
     if not table.exists():
         table.replace(read_table(spark, data_dir, "refresh_runs").withColumn("month", month_start(utc_day("run_at"))))
     cutoff = as_of - timedelta(days=keep_days)

@@ -28,7 +28,7 @@ def staging_table(lake: Lake, distributor: str) -> Snapshot:
 
 def curated_table(lake: Lake) -> SlicedTable:
     """The shared table, with one slice for each distributor and one for all other sources."""
-    return lake.sliced("curated/daily_streams", by="source_rank")
+    return lake.sliced("curated/daily_streams", by="source_rank", rebalance=False)
 
 
 def usable_point() -> Column:

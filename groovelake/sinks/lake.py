@@ -32,13 +32,13 @@ class Lake:
         """A table that each run replaces."""
         return Snapshot(self.root / name, self.root / "archive" / name, self._commits, file_format=file_format)
 
-    def appending(self, name: str, partition_by: Sequence[str] = ()) -> AppendTable:
+    def appending(self, name: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> AppendTable:
         """A table that runs add to."""
-        return AppendTable(self.root / name, self.root / "archive" / name, self._commits, partition_by)
+        return AppendTable(self.root / name, self.root / "archive" / name, self._commits, partition_by, rebalance)
 
-    def sliced(self, name: str, by: str) -> SlicedTable:
+    def sliced(self, name: str, by: str, rebalance: bool = True) -> SlicedTable:
         """A table that runs replace slice by slice. Column `by` must have few values, such as months."""
-        return SlicedTable(self.root / name, self.root / "archive" / name, self._commits, [by])
+        return SlicedTable(self.root / name, self.root / "archive" / name, self._commits, [by], rebalance)
 
     @contextmanager
     def all_or_nothing(self) -> Iterator["Lake"]:

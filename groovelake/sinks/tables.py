@@ -43,9 +43,6 @@ def write_measured(
 
     They are measured in the write's own last stage, which costs no second pass and counts a retried task once.
     """
-    if partition_by:
-        # Few files per partition value, while a very large value is still split over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     observation = Observation()
     measures = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
     writer = rows.observe(observation, *measures).write.partitionBy(*partition_by)
@@ -55,12 +52,17 @@ def write_measured(
 
 @dataclass
 class StoredTable:
-    """What the three kinds of table share: version folders and their commit records."""
+    """What the three kinds of table share: version folders and their commit records.
+
+    With `rebalance`, rows are shuffled by partition first. That gives few files per partition and still splits a
+    very large one over many tasks. It is not worth a shuffle where there are only a handful of partitions.
+    """
 
     folder: Folder
     archive: Folder
     log: CommitLog
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
     file_format: str = "parquet"
 
     def versions(self) -> list[str]:
@@ -98,6 +100,8 @@ class StoredTable:
         return f"{VERSION_PREFIX}{number:08d}-{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
 
     def _write(self, rows: DataFrame, target: Folder, figures: Mapping[str, Column]) -> dict[str, Any]:
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         return write_measured(rows, target, self.file_format, self.partition_by, figures)
 
     def _commit(self, version: str, rows: DataFrame, record: dict[str, Any], superseded: Iterable[str] = ()) -> None:

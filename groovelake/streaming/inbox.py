@@ -44,7 +44,7 @@ def backfill(lake: Lake, job: StreamingJob, table: str, rows: DataFrame, deliver
     The job is started for each delivery and stops when it has caught up. A backfill that is interrupted
     carries on with the deliveries that were still waiting.
     """
-    waiting = lake.appending(f"backfill/{job.__name__}", partition_by=["delivery"])
+    waiting = lake.appending(f"backfill/{job.__name__}", partition_by=["delivery"], rebalance=False)
     if not waiting.exists():
         waiting.append(rows.withColumn("delivery", F.lpad(delivery, 6, "0")))
     deliveries, inbox = waiting.folder / waiting.versions()[0], lake.root / "inbox" / job.__name__

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import lookup, stack
 from groovelake.providers.daily_feeds import DAY_KEY, with_clean_keys
 from groovelake.runtime import materialize, together
@@ -14,23 +15,26 @@ from groovelake.streaming.inbox import backfill, for_each_batch, in_time_order
 ACCEPTED_TABLE = "staging/video_accepted"
 SIDE_TABLE = "staging/video_set_aside"
 MARKS_TABLE = "state/video_marks"
-DELIVERY = ["artist", "processed_at"]
 VERDICTS = ("accepted", "late", "invalid")
 
 
+def first_deliveries(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """For each channel and valid date in `rows` or in the earlier batches' `marks`, when it was `reached_at`."""
+    delivered = rows.dropna(subset="stat_date").select(*DAY_KEY, F.col("processed_at").alias("reached_at"))
+    known = delivered if marks is None else delivered.unionByName(marks)
+    return known.groupBy(*DAY_KEY).agg(F.min("reached_at").alias("reached_at"))
+
+
 def with_verdict(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Add one of `VERDICTS`. A row is late unless it is dated after all that its channel delivered before.
+    """Add one of `VERDICTS`. A row is late if its channel had delivered its date, or a later one, before.
 
-    `marks` holds each channel's greatest date from earlier batches. It has no processing time, and so sorts
-    ahead of this batch's deliveries.
+    The window runs over a channel's dates rather than its rows, so it stays short for a busy channel too.
     """
-    reached = rows.groupBy(*DELIVERY).agg(F.max("stat_date").alias("mark"))
-    earlier = Window.partitionBy("artist").orderBy("processed_at").rowsBetween(Window.unboundedPreceding, -1)
-    in_force = stack([reached] if marks is None else [reached, marks]).withColumn("mark", F.max("mark").over(earlier))
-    verdict = (
-        F.when(F.isnull("stat_date"), "invalid").when(F.col("stat_date") <= F.col("mark"), "late").otherwise("accepted")
-    )
-    return lookup(rows, in_force, DELIVERY, spread_by="record_id").withColumn("verdict", verdict).drop("mark")
+    this_or_later = Window.partitionBy("artist").orderBy(F.desc("stat_date"))
+    passed = first_deliveries(rows, marks).withColumn("reached_at", F.min("reached_at").over(this_or_later))
+    late = F.col("reached_at") < F.col("processed_at")
+    verdict = F.when(F.isnull("stat_date"), "invalid").when(late, "late").otherwise("accepted")
+    return lookup(rows, passed, DAY_KEY, spread_by="record_id").withColumn("verdict", verdict).drop("reached_at")
 
 
 def sort_out_late_rows(days: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -51,9 +55,7 @@ def sort_out_late_rows(days: DataFrame, lake: Lake) -> DataStreamWriter:
             lambda: lake.appending(ACCEPTED_TABLE).append_batch(judged.where(accepted), batch_id),
             lambda: lake.appending(SIDE_TABLE).append_batch(judged.where(~accepted), batch_id),
         )
-        dates = judged.select("artist", F.col("stat_date").alias("mark"))
-        reached = stack([dates] if before is None else [dates, before]).groupBy("artist")
-        marks.publish(reached.agg(F.max("mark").alias("mark")), batch_id=F.lit(batch_id))
+        marks.publish(keep_last(first_deliveries(judged, before), ["artist"], ["stat_date"]), batch_id=F.lit(batch_id))
 
     return for_each_batch(days, lake, "video_marks", handle)
 
