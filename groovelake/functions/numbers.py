@@ -35,6 +35,16 @@ def parse_rounded(text: ColumnOrName, scale: int) -> Column:
     return F.when(column(text).rlike(NUMBER), F.bround(shortened.try_cast("decimal(38,18)"), scale))
 
 
+def parse_nearest_whole(text: ColumnOrName) -> Column:
+    """A decimal number rounded half-even to a bigint."""
+    return parse_rounded(text, 0).try_cast("bigint")
+
+
+def parse_money(text: ColumnOrName) -> Column:
+    """A decimal number rounded half-even to the millionths in which statements are kept."""
+    return parse_rounded(text, 6).try_cast("decimal(18,6)")
+
+
 def finite(value: ColumnOrName) -> Column:
     """`value` unless it is NaN or infinite."""
     return F.when(F.abs(value) < float("inf"), column(value))

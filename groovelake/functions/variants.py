@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from groovelake.functions import ColumnOrName
+from groovelake.functions.dates import parse_date
 from groovelake.functions.numbers import finite, parse_double, parse_integer, parse_rounded, parse_truncated
 
 
@@ -36,6 +37,11 @@ def as_text(value: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", as_string(value))
 
 
+def as_date(value: ColumnOrName) -> Column:
+    """Text that names a real day as yyyy-MM-dd."""
+    return parse_date(as_string(value))
+
+
 def is_json_integer(value: ColumnOrName) -> Column:
     """Whether the value is a JSON number without fraction or exponent; long ones parse as decimals."""
     return F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))\z")

@@ -23,21 +23,34 @@ SMOOTHING_GRID = tuple(product((0.02, 0.1, 0.2, 0.35, 0.5, 0.8), (0.0, 0.05, 0.1
 FITTED_COLUMNS = "alpha double, beta double, gamma double, level double, growth double, seasons array<double>"
 
 
-def fit_holt_winters(revenue: np.ndarray) -> dict:
-    """Fit level, monthly growth factor and multiplicative yearly seasons to a positive monthly series.
+def starting_values(revenue: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """Level, monthly growth factor and twelve seasons, from a regression of the logarithm on time and yearly waves.
 
-    Starting values come from a regression of the logarithm on time and two yearly harmonics, which is far
-    steadier on short series than twelve separate averages. All weights of the grid are run at once, and those
-    with the least one-step error win. `seasons` begins with the month after the series.
+    Twelve separate seasons would mostly fit noise on a few years of months, so the Bayesian information
+    criterion decides how many harmonics the data can bear.
     """
-    months = np.arange(len(revenue))
+    months, logs = np.arange(len(revenue)), np.log(revenue)
     angle = 2 * np.pi * months / YEAR
-    waves = np.column_stack([wave(harmonic * angle) for harmonic in (1, 2) for wave in (np.sin, np.cos)])
-    weights = np.linalg.lstsq(np.column_stack([np.ones(len(months)), months + 1, waves]), np.log(revenue))[0]
+    waves = np.column_stack([wave(harmonic * angle) for harmonic in range(1, 7) for wave in (np.cos, np.sin)])
+
+    def regress(terms: int) -> tuple[float, np.ndarray]:
+        design = np.column_stack([np.ones(len(months)), months + 1, waves[:, :terms]])
+        weights = np.linalg.lstsq(design, logs)[0]
+        misfit = np.mean((logs - design @ weights) ** 2) + 1e-12
+        return len(months) * np.log(misfit) + terms * np.log(len(months)), weights
+
+    _, (level, growth, *shape) = min(map(regress, (2, 4, YEAR - 1)), key=lambda fit: fit[0])
+    return np.exp(level), np.exp(growth), np.exp(waves[:YEAR, : len(shape)] @ shape)
+
 
+def fit_holt_winters(revenue: np.ndarray) -> dict:
+    """Fit level, monthly growth factor and multiplicative yearly seasons to a positive monthly series.
+
+    All weights of the grid are run at once, and those with the least one-step error win. `seasons` begins with
+    the month after the series.
+    """
     alpha, beta, gamma = np.array(SMOOTHING_GRID).T
-    level, growth = np.full(len(alpha), np.exp(weights[0])), np.full(len(alpha), np.exp(weights[1]))
-    seasons = np.outer(np.exp(waves[:YEAR] @ weights[2:]), np.ones(len(alpha)))
+    level, growth, seasons = (np.multiply.outer(start, np.ones(len(alpha))) for start in starting_values(revenue))
     error = np.zeros(len(alpha))
     for month, actual in enumerate(revenue):
         season, expected = seasons[month % YEAR], level * growth

@@ -72,5 +72,5 @@ def ads_dump_end_to_end(spark: SparkSession, data_dir: str, root: str | None = N
     dated = tidy.withColumn("date_start", parse_date("date_start")).dropna(subset="date_start")
     # The tidy table sets every insight of an ad set beside each of its ads; an ad's own comes first.
     preference = [~F.col("insight_ad_id").eqNullSafe(F.col("ad_id")), "insight_ad_id", "campaign_id", "adset_id"]
-    incoming = keep_first(dated, ads_dumps.HISTORY_KEY, preference).select("account_id", *ads_dumps.HISTORY_HEADINGS)
+    incoming = keep_first(dated, ads_dumps.HISTORY_KEY, preference).select("account_id", *ads_dumps.HISTORY_SCHEMA)
     return ads_dumps.extend_history(lake, files, incoming)

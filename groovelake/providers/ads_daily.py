@@ -14,13 +14,17 @@ from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import Snapshot
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import with_json
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in
 from groovelake.sources.tables import read_table
 
-EXPORT_HEADINGS = [
-    "date", "campaign_id", "campaign_name", "adset_id", "reach", "cpc", "spend_usd",
-    "clicks", "impressions", "pixel_events", "is_active",
-]
+AMOUNTS, COUNTS = ["reach", "cpc", "spend_usd"], ["clicks", "impressions"]
+EXPORT_SCHEMA = {
+    "date_text": Field("date"),
+    **{name: Field(name) for name in ("campaign_id", "campaign_name", "adset_id", "pixel_events", "is_active")},
+    **{name: Field(name, parse_double) for name in AMOUNTS},
+    **{name: Field(name, parse_truncated) for name in COUNTS},
+}
 RECORD_IDENTITY = ["file_id", "row_no", "account_id", "date_text", "campaign_id", "campaign_name", "adset_id"]
 DATA_SOURCE = "ads_daily_export"
 API_VERSION = "v18.0"
@@ -57,13 +61,9 @@ def pack_records(rows: DataFrame) -> DataFrame:
     """Export rows as nested raw records. Pixel events that are not all integers count as none."""
     counts = F.try_variant_get("pixel_events", "$", "map<string,bigint>")
     all_integers = F.forall(F.map_values(members("pixel_events")), lambda count: is_json_integer(count))
-    metrics = F.struct(
-        *[or_zero(parse_double(name)).alias(name) for name in ("reach", "cpc", "spend_usd")],
-        *[parse_truncated(name).alias(name) for name in ("clicks", "impressions")],
-    )
-    return with_json(rows.withColumnRenamed("date", "date_text"), "pixel_events", "pixel_events").select(
+    return with_json(rows.fillna(0, AMOUNTS), "pixel_events", "pixel_events").select(
         *RECORD_IDENTITY,
-        metrics.alias("metrics"),
+        F.struct(*AMOUNTS, *COUNTS).alias("metrics"),
         F.coalesce(F.when(all_integers, counts), F.create_map()).alias("pixel_events"),
         F.lower("is_active").eqNullSafe("true").alias("is_active"),
         "modified_at",
@@ -79,10 +79,10 @@ def ads_daily_landing_to_raw(spark: SparkSession, data_dir: str, root: str | Non
     Rows without readable clicks and impressions are rejected and reported.
     """
     exports = files_in(read_table(spark, data_dir, "lake_files"), "landing", "ads", "campaign_daily_*.csv")
-    counted = parse_truncated("clicks").isNotNull() & parse_truncated("impressions").isNotNull()
+    counted = F.isnotnull("clicks") & F.isnotnull("impressions")
     lake = Lake(spark, root)
-    with cached(read_delimited(exports, {name: name for name in EXPORT_HEADINGS}).drop("header")) as rows:
-        rejected = rows.where(~counted).select("file_id", "file_name", "row_no", "clicks", "impressions")
+    with cached(read_delimited(exports, EXPORT_SCHEMA).drop("header")) as rows:
+        rejected = rows.where(~counted).select("file_id", "file_name", "row_no", *EXPORT_SCHEMA)
         raw, _ = together(
             spark,
             lambda: raw_table(lake).publish(pack_records(rows.where(counted))),

@@ -7,14 +7,15 @@ from groovelake.errors import NoDataError
 from groovelake.functions.dates import month_start, parse_date
 from groovelake.functions.numbers import parse_double, parse_integer
 from groovelake.functions.text import translate
-from groovelake.functions.variants import as_double, as_integer, as_string, elements, member, members
+from groovelake.functions.variants import as_double, as_integer, as_string, elements, members
 from groovelake.operators.dedup import keep_first
 from groovelake.operators.joins import absent_from, lookup
 from groovelake.providers.promotion import outcome, promoted_files, raw_zone, version_tag
 from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
 from groovelake.sources.delimited import read_delimited
-from groovelake.sources.documents import explode_numbered, read_documents
+from groovelake.sources.documents import explode_numbered, read_documents, read_members
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, newest_files
 from groovelake.sources.tables import read_table
 
@@ -24,7 +25,20 @@ DUMP_FILES = {"ads.json": "ad", "adsets.json": "adset", "campaigns.json": "campa
 DUMP = ["account_id", "folder"]
 INSIGHT_KEY = ["date_start", "campaign_id", "adset_id", "ad_id"]
 HISTORY_KEY = ["account_id", "date_start", "ad_id"]
-HISTORY_HEADINGS = ["date_start", "ad_id", "campaign_id", "adset_id", "spend", "impressions", "clicks"]
+# The members of all four kinds of object together. Ids are far too long for doubles and stay text.
+OBJECT_SCHEMA = {
+    **{name: Field(name, as_string) for name in ("id", "name", "status", "objective", "daily_budget", *INSIGHT_KEY)},
+    "creative_id": Field("creative.id", as_string),
+    "tracking_specs": Field("tracking_specs", as_string),
+    "spend": Field("spend", as_double),
+    **{name: Field(name, as_integer) for name in ("impressions", "clicks", "reach")},
+}
+HISTORY_SCHEMA = {
+    "date_start": Field("date_start", parse_date),
+    **{name: Field(name) for name in ("ad_id", "campaign_id", "adset_id")},
+    "spend": Field("spend", parse_double),
+    **{name: Field(name, parse_integer) for name in ("impressions", "clicks")},
+}
 
 
 def judge_dumps(landing: DataFrame, raw: DataFrame) -> DataFrame:
@@ -79,24 +93,17 @@ def dump_objects(files: DataFrame, *kinds: str) -> DataFrame:
     names = [name for name, kind in DUMP_FILES.items() if kind in kinds]
     documents = read_documents(files_in(files, "raw", SERVICE).where(F.col("file_name").isin(names)))
     listed = explode_numbered(documents, elements("document"), "position", "item")
-    texts = ["id", "name", "status", "objective", "daily_budget", "tracking_specs", *INSIGHT_KEY]
-    objects = listed.where(members("item").isNotNull()).select(
-        "account_id",
-        translate("file_name", DUMP_FILES).alias("kind"),
-        "folder",
-        "file_id",
-        "position",
-        *[as_string(member("item", name)).alias(name) for name in texts],
-        as_string(member("item", "creative.id")).alias("creative_id"),
-        as_double(member("item", "spend")).alias("spend"),
-        *[as_integer(member("item", name)).alias(name) for name in ("impressions", "clicks", "reach")],
+    objects = (
+        listed.where(members("item").isNotNull())
+        .withColumns({"kind": translate("file_name", DUMP_FILES), **read_members("item", OBJECT_SCHEMA)})
+        .drop("content", "document", "item")
     )
     is_insight = F.col("kind") == "insight"
     identified = objects.where(is_insight | F.col("id").isNotNull()).withColumn(
         "identity", F.when(is_insight, F.array(*INSIGHT_KEY)).otherwise(F.array("id"))
     )
     first_seen = keep_first(identified, ["account_id", "kind", "identity"], ["folder", "file_id", "position"])
-    return first_seen.drop("identity", "folder", "file_id", "position")
+    return first_seen.select("account_id", "kind", *OBJECT_SCHEMA)
 
 
 def tidy_ads(objects: DataFrame) -> DataFrame:
@@ -139,15 +146,8 @@ def ads_dump_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None
 def read_ad_days(files: DataFrame, zone: str, file_name: str) -> DataFrame:
     """The first row per day and ad in each account's newest file of that name."""
     newest = newest_files(files_in(files, zone, SERVICE).where(F.col("file_name") == file_name), ["account_id"])
-    typed = {
-        "date_start": parse_date("date_start"),
-        "spend": parse_double("spend"),
-        "impressions": parse_integer("impressions"),
-        "clicks": parse_integer("clicks"),
-    }
-    rows = read_delimited(newest, {name: name for name in HISTORY_HEADINGS}).withColumns(typed)
-    first = keep_first(rows.dropna(subset="date_start"), HISTORY_KEY, ["row_no"])
-    return first.select("account_id", *HISTORY_HEADINGS)
+    rows = read_delimited(newest, HISTORY_SCHEMA).dropna(subset="date_start")
+    return keep_first(rows, HISTORY_KEY, ["row_no"]).select("account_id", *HISTORY_SCHEMA)
 
 
 def extend_history(lake: Lake, files: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.errors import NoDataError
-from groovelake.functions.dates import parse_date
-from groovelake.functions.numbers import or_zero, parse_truncated, total
+from groovelake.functions.numbers import parse_truncated, total
 from groovelake.functions.text import file_stem
-from groovelake.functions.variants import as_string, as_text, as_truncated, member, members
+from groovelake.functions.variants import as_date, as_text, as_truncated, members
 from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import lookup
 from groovelake.operators.roster import with_artist_name, with_roster_entry
@@ -16,12 +15,19 @@ from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import Snapshot
 from groovelake.sources.delimited import absent_headings, read_delimited, with_header
-from groovelake.sources.documents import read_json_lines
+from groovelake.sources.documents import read_json_lines, read_members
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in
 from groovelake.sources.tables import read_table, read_tables
 
 COUNTS = ["listeners", "streams", "followers"]
-EXPORT_HEADINGS = {"date_text": "date", **{name: name for name in COUNTS}}
+EXPORT_SCHEMA = {"date_text": Field("date"), **{name: Field(name, parse_truncated) for name in COUNTS}}
+RAW_SCHEMA = {
+    "audience_id": Field("artist_id", as_text),
+    "artist_name": Field("artist_name", as_text),
+    "stat_date": Field("date", as_date),
+    **{name: Field(name, as_truncated) for name in COUNTS},
+}
 DATA_SOURCE = "audience_export"
 UNKNOWN = "unknown"
 
@@ -40,13 +46,13 @@ def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
     files, roster = read_tables(spark, data_dir, "lake_files", "artist_roster")
     exports = with_header(files_in(files, "landing", "audience", "*.csv")).withColumns(
         {
-            "missing_columns": absent_headings(list(EXPORT_HEADINGS.values())),
+            "missing_columns": absent_headings([field.source for field in EXPORT_SCHEMA.values()]),
             "audience_id": F.coalesce(F.get(F.split(file_stem("file_name"), "_"), 2), F.lit(UNKNOWN)),
         }
     )
     complete = F.size("missing_columns") == 0
     skipped = exports.where(~complete).select("file_id", "account_id", "file_name", "missing_columns")
-    rows = read_delimited(exports.where(complete), EXPORT_HEADINGS).where(F.col("date_text").isNotNull())
+    rows = read_delimited(exports.where(complete), EXPORT_SCHEMA).dropna(subset="date_text").fillna(0, COUNTS)
     names = roster.select(F.col("alias").alias("audience_id"), "artist_name")
     records = lookup(rows, names, ["audience_id"], spread_by="file_id").select(
         "file_id",
@@ -54,8 +60,7 @@ def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
         "account_id",
         "audience_id",
         F.coalesce("artist_name", F.concat(F.lit("artist_"), "audience_id")).alias("artist_name"),
-        "date_text",
-        *[or_zero(parse_truncated(name)).alias(name) for name in COUNTS],
+        *EXPORT_SCHEMA,
         F.col("file_name").alias("source_file"),
         "modified_at",
         F.lit(DATA_SOURCE).alias("data_source"),
@@ -73,23 +78,18 @@ def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
 def read_raw_records(files: DataFrame) -> DataFrame:
     """Every non-blank raw line as a typed record, or with the `problem` that keeps it from being one."""
     lines = read_json_lines(files_in(files, "raw", "audience", "*.ndjson"))
-    fields = {
-        "audience_id": F.coalesce(as_text(member("document", "artist_id")), F.lit(UNKNOWN)),
-        "artist_name": F.coalesce(as_text(member("document", "artist_name")), F.lit(UNKNOWN)),
-        "stat_date": parse_date(as_string(member("document", "date"))),
-        **{name: or_zero(as_truncated(member("document", name))) for name in COUNTS},
-        "source_file": F.col("file_name"),
-    }
     problem = (
         F.when(F.col("stat_date").isNotNull(), None)
         .when(members("document").isNull(), "malformed")
         .otherwise("invalid_date")
     )
     return (
-        lines.withColumns(fields)
+        lines.withColumns(read_members("document", RAW_SCHEMA))
+        .fillna({"audience_id": UNKNOWN, "artist_name": UNKNOWN, **dict.fromkeys(COUNTS, 0)})
+        .withColumnRenamed("file_name", "source_file")
         .withColumn("problem", problem)
         .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
-        .select("file_id", "line_no", "account_id", *fields, "problem", "line")
+        .select("file_id", "line_no", "account_id", *RAW_SCHEMA, "source_file", "problem", "line")
     )
 
 

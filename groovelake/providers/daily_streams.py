@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import parse_date
-from groovelake.functions.numbers import or_zero, parse_rounded
+from groovelake.functions.numbers import or_zero, parse_nearest_whole
 from groovelake.functions.text import rank_in
 from groovelake.operators.dedup import keep_last
 from groovelake.runtime import materialize, together
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import SlicedTable, Snapshot
 from groovelake.sources.delimited import read_delimited
+from groovelake.sources.fields import Field, FileSchema
 from groovelake.sources.files import newest_files
 from groovelake.sources.tables import read_table
 
@@ -19,6 +20,8 @@ SLICE = ["account_id", "source"]
 STORES = ["main_streams", "second_streams"]
 STREAMS = [*STORES, "combined_streams"]
 COLUMNS = [*SLICE, "stat_date", *STREAMS]
+STAGING_SCHEMA = {"stat_date": Field("date", parse_date), **{name: Field(name, parse_nearest_whole) for name in STORES}}
+CURATED_SCHEMA = {**STAGING_SCHEMA, "source": Field("source")}
 
 
 def staging_table(lake: Lake, distributor: str) -> Snapshot:
@@ -57,7 +60,7 @@ def merge_stores(points: DataFrame) -> DataFrame:
 def curated_history(files: DataFrame) -> DataFrame:
     """The rows of each account's newest curated daily-streams file."""
     curated = files.where((F.col("lake_zone") == "curated") & (F.col("file_name") == "tidy_daily_streams.csv"))
-    return _read_streams(newest_files(curated, ["account_id"]), source="source").dropna()
+    return _read_streams(newest_files(curated, ["account_id"]), CURATED_SCHEMA).dropna()
 
 
 def staged_slices(files: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def staged_slices(files: DataFrame) -> DataFrame:
         & F.col("service").isin(*DISTRIBUTORS)
         & (F.col("file_name") == "daily_streams.csv")
     )
-    return _read_streams(newest_files(staged.withColumnRenamed("service", "source"), SLICE))
+    return _read_streams(newest_files(staged.withColumnRenamed("service", "source"), SLICE), STAGING_SCHEMA)
 
 
 def publish_slices(lake: Lake, history: DataFrame, staged: DataFrame) -> DataFrame:
@@ -104,13 +107,10 @@ def daily_streams_publish(spark: SparkSession, data_dir: str, root: str | None =
     return publish_slices(Lake(spark, root), curated_history(files), staged_slices(files))
 
 
-def _read_streams(files: DataFrame, **more_headings: str) -> DataFrame:
-    headings = {"stat_date": "date", **{name: name for name in STORES}, **more_headings}
-    rows = read_delimited(files, headings, keep_empty_files=True)
-    counts = {name: or_zero(parse_rounded(name, 0).try_cast("bigint")) for name in STORES}
-    typed = rows.withColumns({"stat_date": parse_date("stat_date"), **counts})
+def _read_streams(files: DataFrame, schema: FileSchema) -> DataFrame:
+    rows = read_delimited(files, schema, keep_empty_files=True).fillna(0, STORES)
     return (
-        keep_last(typed, [*SLICE, "stat_date"], ["row_no"])
+        keep_last(rows, [*SLICE, "stat_date"], ["row_no"])
         .withColumn("combined_streams", F.col("main_streams") + F.col("second_streams"))
         .select(*COLUMNS)
     )

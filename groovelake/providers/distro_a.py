@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import parse_date
-from groovelake.functions.numbers import parse_integer, parse_rounded
+from groovelake.functions.numbers import parse_integer, parse_money
 from groovelake.functions.text import matches
 from groovelake.providers.daily_streams import merge_stores, staging_table, usable_point
 from groovelake.providers.promotion import compare_with_raw, promote_files, raw_zone
@@ -12,6 +12,7 @@ from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
 from groovelake.sources.charts import chart_by_id, chart_points, longest_chart
 from groovelake.sources.delimited import read_delimited
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, lenient_text, newest_files
 from groovelake.sources.tables import read_table
 
@@ -25,17 +26,17 @@ YEAR_CHART_ID = "trend365day"
 MAIN_PAGE_MARKS = rf'(?s)\A(?>.*?"{YEAR_CHART_ID}")(?>.*?"dataProvider"\s*:\s*\[).*?\]'
 SECOND_PAGE_MARKS = r"(?s)\A(?>.*?var\s+chartData\s*=).+?;\s*\n"
 
-STATEMENT_HEADINGS = {
-    "reporting_date": "Reporting Date",
-    "store": "Store",
-    "artist": "Artist",
-    "title": "Title",
-    "isrc": "ISRC",
-    "upc": "UPC",
-    "content_type": "Song/Album",
-    "country": "Country of Sale",
-    "quantity": "Quantity",
-    "earnings_usd": "Earnings (USD)",
+STATEMENT_SCHEMA = {
+    "reporting_date": Field("Reporting Date", parse_date),
+    "store": Field("Store"),
+    "artist": Field("Artist"),
+    "title": Field("Title"),
+    "isrc": Field("ISRC"),
+    "upc": Field("UPC"),
+    "content_type": Field("Song/Album"),
+    "country": Field("Country of Sale"),
+    "quantity": Field("Quantity", parse_integer),
+    "earnings_usd": Field("Earnings (USD)", parse_money),
 }
 
 
@@ -94,14 +95,7 @@ def earnings_statement_publish(spark: SparkSession, data_dir: str, root: str | N
     """
     statements = files_in(read_table(spark, data_dir, "lake_files"), "landing", SERVICE, STATEMENTS)
     newest = newest_files(statements.where(F.length("content") > 0), ["account_id"])
-    typed = {
-        "reporting_date": parse_date("reporting_date"),
-        "quantity": parse_integer("quantity"),
-        "earnings_usd": parse_rounded("earnings_usd", 6).try_cast("decimal(18,6)"),
-    }
-    lines = (
-        read_delimited(newest, STATEMENT_HEADINGS, separator="\t")
-        .withColumns(typed)
-        .select("account_id", "row_no", F.col("file_name").alias("source_file"), *STATEMENT_HEADINGS)
+    lines = read_delimited(newest, STATEMENT_SCHEMA, separator="\t").select(
+        "account_id", "row_no", F.col("file_name").alias("source_file"), *STATEMENT_SCHEMA
     )
     return Lake(spark, root).snapshot("curated/earnings_statement").publish_if_changed(lines, with_csv=True)

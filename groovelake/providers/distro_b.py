@@ -4,20 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.errors import ReconciliationError
-from groovelake.functions.dates import hours_between, parse_date
+from groovelake.functions.dates import hours_between
 from groovelake.functions.numbers import or_zero, total
 from groovelake.functions.text import matches
-from groovelake.functions.variants import as_integer, as_string, as_text, elements, is_json_integer, member
+from groovelake.functions.variants import as_date, as_integer, as_string, as_text, elements, is_json_integer, member
 from groovelake.providers.daily_streams import STREAMS, merge_stores, staging_table
 from groovelake.providers.promotion import OUTCOMES, compare_with_raw, promote_files, raw_zone
 from groovelake.sinks.lake import Lake
-from groovelake.sources.documents import explode_numbered, read_documents
+from groovelake.sources.documents import explode_numbered, read_documents, read_members
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, newest_files
 from groovelake.sources.tables import read_table
 
 SERVICE = "distro_b"
 MAIN_FILES, MAIN_MEMBER = "main_*.json", "streams"
 SECOND_FILES, SECOND_MEMBER = "second_*.json", "totalStreams"
+POINT_SCHEMA = {"stat_date": Field("date", as_date), "streams": Field("streams", as_integer)}
 STREAMS_FOLDER = "streams"
 # Identical bytes that arrive this much later suggest that the provider is answering from a cache.
 STALE_AFTER_HOURS = 48
@@ -75,8 +77,9 @@ def distro_b_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
 
 def reconcile(sums: dict) -> None:
     """Refuse a staging table whose combined total is not the sum of both stores' totals."""
-    if sums["combined_streams"] != sums["main_streams"] + sums["second_streams"]:
-        raise ReconciliationError(f"store totals do not add up: { {name: sums[name] for name in STREAMS} }")
+    main, second, combined = (sums[name] for name in STREAMS)
+    if combined != main + second:
+        raise ReconciliationError(f"the stores' totals {main} and {second} do not add up to {combined}")
 
 
 def stage(lake: Lake, files: DataFrame) -> DataFrame:
@@ -87,12 +90,8 @@ def stage(lake: Lake, files: DataFrame) -> DataFrame:
     )
     newest = newest_files(series.withColumn("main", matches("file_name", MAIN_FILES)), ["account_id", "main"])
     records = F.when(F.col("main"), member("document", MAIN_MEMBER)).otherwise(member("document", SECOND_MEMBER))
-    points = explode_numbered(read_documents(newest), elements(records), "point_no", "point").withColumns(
-        {
-            "stat_date": parse_date(as_string(member("point", "date"))),
-            "streams": as_integer(member("point", "streams")),
-        }
-    )
+    exploded = explode_numbered(read_documents(newest), elements(records), "point_no", "point")
+    points = exploded.withColumns(read_members("point", POINT_SCHEMA))
     sums = {name: total(F.col(name).cast("decimal(28,0)")) for name in STREAMS}
     staged = staging_table(lake, SERVICE).publish(merge_stores(points), check=reconcile, **sums)
 

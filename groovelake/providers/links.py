@@ -1,16 +1,17 @@
 """Link-in-bio page analytics: from captured API replies to one row per account and day."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions import once
-from groovelake.functions.dates import parse_date
 from groovelake.functions.numbers import rounded_ratio
 from groovelake.functions.variants import (
+    as_date,
     as_double,
     as_integer,
     as_rounded,
-    as_string,
     as_text,
     as_truncated,
     elements,
@@ -21,7 +22,8 @@ from groovelake.operators.dedup import keep_last
 from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import Snapshot
-from groovelake.sources.documents import explode_numbered, read_documents, read_json_lines
+from groovelake.sources.documents import explode_numbered, read_documents, read_json_lines, read_members
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, strict_text
 from groovelake.sources.tables import read_table
 
@@ -33,7 +35,18 @@ COUNT_MEMBERS = {
     "total_clicks": "totalClicks",
     "unique_clicks": "uniqueClicks",
 }
-POINT = ["account_id", "stat_date", *COUNT_MEMBERS, "click_through_rate"]
+LANDING_POINT_SCHEMA = {
+    "date_text": Field("date", as_text),
+    **{name: Field(source, as_integer) for name, source in COUNT_MEMBERS.items()},
+    "click_through_rate": Field("clickThroughRate", as_double),
+}
+RAW_POINT_SCHEMA = {
+    "stat_date": Field("date", as_date),
+    **{name: Field(source, as_truncated) for name, source in COUNT_MEMBERS.items()},
+    "click_through_rate": Field("clickThroughRate", partial(as_rounded, scale=4)),
+}
+POINT = ["account_id", *RAW_POINT_SCHEMA]
+FALLBACK = ["query_type", "item_count", "payload"]
 READING_ORDER = ["source_file", "file_id", "line_no", "record_no"]
 
 
@@ -95,18 +108,10 @@ def flatten_replies(files: DataFrame) -> DataFrame:
         )
     )
     points = F.coalesce("points", F.array(F.lit(None).cast("variant")))
-    return explode_numbered(replies, points, "record_no", "point").select(
-        "file_id",
-        "record_no",
-        "account_id",
-        "kind",
-        as_text(member("point", "date")).alias("date_text"),
-        *[as_integer(member("point", key)).alias(name) for name, key in COUNT_MEMBERS.items()],
-        "query_type",
-        "item_count",
-        as_double(member("point", "clickThroughRate")).alias("click_through_rate"),
-        "payload",
-        "source_file",
+    return (
+        explode_numbered(replies, points, "record_no", "point")
+        .withColumns(read_members("point", LANDING_POINT_SCHEMA))
+        .select("file_id", "record_no", "account_id", "kind", *LANDING_POINT_SCHEMA, *FALLBACK, "source_file")
     )
 
 
@@ -129,13 +134,8 @@ def read_raw_points(files: DataFrame) -> DataFrame:
     lines = read_json_lines(files_in(files, "raw", "links", "*.ndjson"))
     is_point = member("document", "date").isNotNull()
     points = F.when(is_point, F.array("document")).otherwise(elements(member("document", TIMESERIES_PATH)))
-    values = {
-        "stat_date": parse_date(as_string(member("point", "date"))),
-        **{name: as_truncated(member("point", key)) for name, key in COUNT_MEMBERS.items()},
-        "click_through_rate": as_rounded(member("point", "clickThroughRate"), 4),
-        "source_file": F.col("file_name"),
-    }
-    return explode_numbered(lines, points, "record_no", "point").withColumns(values)
+    exploded = explode_numbered(lines.withColumnRenamed("file_name", "source_file"), points, "record_no", "point")
+    return exploded.withColumns(read_members("point", RAW_POINT_SCHEMA))
 
 
 def publish(lake: Lake, points: DataFrame) -> DataFrame:

@@ -20,18 +20,19 @@ from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable, Snapshot
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import read_documents
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, newest_files, only_member
 from groovelake.sources.tables import read_table
 
-# The daily counts and their headings in the provider's export.
-COUNT_HEADINGS = {
-    "video_views": "Video Views",
-    "profile_views": "Profile Views",
-    "likes": "Likes",
-    "comments": "Comments",
-    "shares": "Shares",
+COUNTS = ["video_views", "profile_views", "likes", "comments", "shares"]
+EXPORT_SCHEMA = {
+    "date_text": Field("Date"),
+    "video_views": Field("Video Views", parse_integer, absent=0),
+    "profile_views": Field("Profile Views", parse_integer, absent=0),
+    "likes": Field("Likes", parse_integer, absent=0),
+    "comments": Field("Comments", parse_integer, absent=0),
+    "shares": Field("Shares", parse_integer, absent=0),
 }
-COUNTS = list(COUNT_HEADINGS)
 CHANNEL = ["account_id", "handle"]
 
 STAGING_CUTOFFS = (datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025, 6, 1, tzinfo=timezone.utc))
@@ -58,23 +59,16 @@ def read_exports(files: DataFrame, start_year: int) -> DataFrame:
     zipped = F.col("file_name").endswith(".zip")
     unpacked = F.when(zipped, only_member(F.when(zipped, F.col("content")), ".csv")).otherwise(F.col("content"))
     newest = newest_files(exports, CHANNEL).withColumn("content", unpacked)
-    rows = read_delimited(
-        newest.withColumn("bad_archive", F.col("content").isNull()),
-        {"date_text": "Date", **COUNT_HEADINGS},
-        keep_empty_files=True,
-    )
-    counts = {
-        name: F.when(F.array_contains("header", heading) & F.isnotnull("row_no"), parse_integer(name)).otherwise(0)
-        for name, heading in COUNT_HEADINGS.items()
-    }
-    bad_count = F.bool_or(F.greatest(*map(F.isnull, COUNTS))).over(Window.partitionBy(*CHANNEL))
+    rows = read_delimited(newest.withColumn("bad_archive", F.isnull("content")), EXPORT_SCHEMA, keep_empty_files=True)
+    incomplete = F.isnotnull("row_no") & F.greatest(*map(F.isnull, COUNTS))
+    bad_count = F.bool_or(incomplete).over(Window.partitionBy(*CHANNEL))
     rejection = (
         F.when(F.col("bad_archive"), "bad_archive")
         .when(F.col("header").isNull(), "unreadable")
         .when(~F.array_contains("header", "Date"), "no_date_column")
     )
     judged = (
-        rows.withColumns({**counts, "rejection": rejection})
+        rows.withColumn("rejection", rejection)
         .drop("header", "bad_archive")
         .withColumn("rejection", F.coalesce("rejection", F.when(bad_count, "bad_count")))
     )

@@ -1,7 +1,5 @@
 """Bringing stored short-video files from their earlier column layouts to the current one."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,28 +7,24 @@ from groovelake.operators.joins import absent_from
 from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
 from groovelake.sources.delimited import format_record, header_place, read_delimited, split_cells, with_header
+from groovelake.sources.fields import Field
 from groovelake.sources.tables import read_table
 
-
-class Field(NamedTuple):
-    """A column of the current layout, the lower-case headings it has had, and its value where absent."""
-
-    heading: str
-    known_as: tuple[str, ...]
-    default: str | None = None
-
-
-CURRENT_LAYOUT = {
-    "artist": Field("artist", ("artist",)),
-    "date_text": Field("date", ("date",)),
-    "video_views": Field("Video Views", ("video views", "video_views", "reach")),
-    "profile_views": Field("Profile Views", ("profile views", "profile_views", "page_views")),
-    "likes": Field("Likes", ("likes",)),
-    "comments": Field("Comments", ("comments",)),
-    "shares": Field("Shares", ("shares",)),
-    "followers": Field("Followers", ("followers",), "0"),
-    "new_followers": Field("new_followers", ("new_followers",), "0"),
+# Each column with the headings, in lower case, that it has had over time.
+STORED_SCHEMA = {
+    "artist": Field("artist"),
+    "date_text": Field("date"),
+    "video_views": Field(("video views", "video_views", "reach")),
+    "profile_views": Field(("profile views", "profile_views", "page_views")),
+    "likes": Field("likes"),
+    "comments": Field("comments"),
+    "shares": Field("shares"),
+    "followers": Field("followers", absent="0"),
+    "new_followers": Field("new_followers", absent="0"),
 }
+CURRENT_HEADER = [
+    "artist", "date", "Video Views", "Profile Views", "Likes", "Comments", "Shares", "Followers", "new_followers",
+]
 RETIRED_HEADINGS = ["reach", "page_views", "video_views", "profile_views"]
 
 
@@ -39,22 +33,20 @@ def with_plan(files: DataFrame) -> DataFrame:
 
     The layout lists every new column's `heading`, its `place` in the old file, and a `default` if it has none.
     """
-    current = F.array(
-        *[
-            F.struct(
-                F.lit(field.heading).alias("heading"),
-                header_place(field.known_as, "folded").alias("place"),
-                F.lit(field.default).cast("string").alias("default"),
-            )
-            for field in CURRENT_LAYOUT.values()
-        ]
-    )
+
+    def entry(heading: Column | str, place: Column, default: str | None = None) -> Column:
+        default = F.lit(default).cast("string")
+        return F.struct(F.lit(heading).alias("heading"), place.alias("place"), default.alias("default"))
 
     def carried_over(heading: Column, index: Column) -> Column:
         # A retired heading that lost to a better one is renamed, or the file would never count as current.
         name = F.when(heading.isin(RETIRED_HEADINGS), F.concat(F.lit("old_"), heading)).otherwise(heading)
-        return F.struct(name.alias("heading"), (index + 1).alias("place"), F.lit(None).cast("string").alias("default"))
+        return entry(name, index + 1)
 
+    current = [
+        entry(heading, header_place(field.source, "folded"), field.absent)
+        for heading, field in zip(CURRENT_HEADER, STORED_SCHEMA.values())
+    ]
     others = F.filter(
         F.transform("header", carried_over),
         lambda other: ~F.array_contains(F.array_compact("layout.place"), other.place),
@@ -65,7 +57,7 @@ def with_plan(files: DataFrame) -> DataFrame:
         .where(F.col("header").isNotNull())
         .withColumn("migrated", ~has_followers | F.arrays_overlap("header", F.lit(RETIRED_HEADINGS)))
         .withColumn("folded", F.transform("header", lambda heading: F.lower(heading)))
-        .withColumn("layout", current)
+        .withColumn("layout", F.array(*current))
         .withColumn("layout", F.concat("layout", others))
         .drop("folded")
     )
@@ -102,18 +94,6 @@ def rewritten_content() -> Column:
     return F.array_join(lines, "\n").cast("binary")
 
 
-def migrated_rows(planned: DataFrame) -> DataFrame:
-    """The rows of all planned files, as text, under the current layout's names."""
-    headings = {name: field.known_as for name, field in CURRENT_LAYOUT.items()}
-    defaults = {
-        name: F.when(header_place(field.known_as).isNull(), field.default).otherwise(F.col(name))
-        for name, field in CURRENT_LAYOUT.items()
-        if field.default
-    }
-    rows = read_delimited(planned, headings, normalise=F.lower).withColumns(defaults)
-    return rows.select("file_id", "row_no", *CURRENT_LAYOUT, "migrated")
-
-
 def video_schema_migration(
     spark: SparkSession, data_dir: str, root: str | None = None, dry_run: bool = False
 ) -> DataFrame:
@@ -142,4 +122,5 @@ def video_schema_migration(
             table.append(absent_from(versions.select(*files.columns), table.read(), ["file_id"]))
 
     together(spark, *([write_plan] if dry_run else [write_plan, migrate]))
-    return migrated_rows(planned)
+    rows = read_delimited(planned, STORED_SCHEMA, normalise=F.lower)
+    return rows.select("file_id", "row_no", *STORED_SCHEMA, "migrated")

@@ -17,6 +17,9 @@ ACCEPTED_TYPES = {
     "number": (T.NumericType,),
     "boolean": (T.BooleanType,),
 }
+NOT_NEGATIVE = (0, None)
+# Words in a column's name that mark it as a quantity which cannot be negative.
+QUANTITY_WORDS = ("count", "views", "streams", "revenue")
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,19 @@ class DatasetContract:
     max_staleness_days: int = 7
     max_gap_days: int = 30
 
+    @classmethod
+    def inferred(cls, name: str, rows: DataFrame) -> "DatasetContract":
+        """For a dataset without a contract, what its column names imply: dates parse, quantities are not negative."""
+        columns = {}
+        for stored in rows.schema:
+            label = stored.name.lower()
+            if "date" in label and isinstance(stored.dataType, ACCEPTED_TYPES["date"]):
+                columns[stored.name] = "date"
+            elif any(word in label for word in QUANTITY_WORDS) and isinstance(stored.dataType, T.NumericType):
+                columns[stored.name] = "number"
+        ranges = {column: NOT_NEGATIVE for column, kind in columns.items() if kind == "number"}
+        return cls(name, columns, nullable=tuple(columns), ranges=ranges)
+
     def of_kind(self, kind: str) -> list[str]:
         """The columns of one kind, in order."""
         return [name for name, declared in self.columns.items() if declared == kind]
@@ -68,7 +84,6 @@ class DatasetContract:
             raise SchemaError(f"{self.name} has columns of the wrong type: {', '.join(mistyped)}")
 
 
-NOT_NEGATIVE = (0, None)
 _VIDEO_COUNTS = ("video_views", "profile_views", "likes", "comments", "shares")
 
 VIDEO = DatasetContract(

@@ -14,6 +14,7 @@ from groovelake.quality.rules import overengaged
 from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
 from groovelake.sources.delimited import absent_headings, read_delimited
+from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in
 from groovelake.sources.tables import read_as_stored, read_table, read_tables
 
@@ -80,7 +81,7 @@ def check_files(files: DataFrame, contract: DatasetContract) -> DataFrame:
     """One row per CSV file: what it lacks of the contract's columns, and how many cells and keys are bad."""
     rows = read_delimited(
         files,
-        {name: name for name in contract.columns},
+        {name: Field(name) for name in contract.columns},
         normalise=lambda heading: F.translate(F.lower(heading), " ", "_"),
         keep_empty_files=True,
     )

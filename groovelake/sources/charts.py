@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.functions import once
-from groovelake.functions.dates import parse_date
-from groovelake.functions.variants import as_integer, as_string, elements, members
+from groovelake.functions.variants import as_date, as_integer, elements, members
 from groovelake.sources.documents import explode_numbered
 
 # The members under which a chart point carries its date and its count, in order of preference.
@@ -53,7 +52,7 @@ def chart_points(pages: DataFrame, chart: Column) -> DataFrame:
     count = F.coalesce(*[named[name] for name in COUNT_MEMBERS], named[second])
     return (
         points.withColumn("_members", members("_point.parsed"))
-        .withColumns({"stat_date": parse_date(as_string(day)), "streams": as_integer(count)})
+        .withColumns({"stat_date": as_date(day), "streams": as_integer(count)})
         .drop("_chart", "_point", "_members")
     )
 

@@ -4,12 +4,13 @@ Spark's CSV source assumes one header for all files and forgets where a row stoo
 and rename their columns from file to file, and later rows correct earlier ones, so both are needed here.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.functions import once
+from groovelake.sources.fields import Field, FileSchema
 from groovelake.sources.files import strict_text
 
 # The text between a cell's quotes. Possessive repeats keep the matcher from recursing on long cells.
@@ -30,37 +31,31 @@ def with_header(files: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
-def split_records(files: DataFrame, separator: str = ",", keep_empty_files: bool = False) -> DataFrame:
-    """From files `with_header`: one row per record, with its `row_no` from 1 and the list of its `cells`.
-
-    With `keep_empty_files`, a file without records leaves one row in which both are null.
-    """
-    rows = files.select("*", F.posexplode_outer("records").alias("row_no", "cells")).drop("content", "records")
-    if not keep_empty_files:
-        rows = rows.where(F.col("row_no").isNotNull())
-    numbered = rows.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
-    return numbered.withColumn("cells", once(split_cells(F.col("cells"), separator)))
-
-
 def read_delimited(
     files: DataFrame,
-    columns: Mapping[str, str | Sequence[str]],
+    schema: FileSchema,
     separator: str = ",",
     normalise: Callable[[Column], Column] | None = None,
     keep_empty_files: bool = False,
 ) -> DataFrame:
-    """One row per data row: the file's own columns, its `header`, `row_no` and the wanted cells as text.
+    """One row per data row: the file's own columns, its `header`, `row_no` from 1, and the schema's columns.
 
-    `columns` maps an output name to a header name, or to several in order of preference. Header names pass
-    through `normalise` first, and of equal names the leftmost counts. Empty and absent cells are null.
+    Headings pass through `normalise` first, and of equal ones the leftmost counts. Empty cells are null. With
+    `keep_empty_files`, a file without rows leaves one row with a null `row_no`.
     """
     headed = files if "records" in files.columns else with_header(files, separator)
     if normalise:
         headed = headed.withColumn("header", F.transform("header", lambda name: normalise(name)))
-    places = {f"_place_{name}": header_place(headings) for name, headings in columns.items()}
-    rows = split_records(headed.withColumns(places), separator, keep_empty_files)
-    cells = {name: cell_at(F.col(f"_place_{name}")) for name in columns}
-    return rows.withColumns(cells).drop("cells", *places)
+    places = {f"_place_{name}": header_place(field.source) for name, field in schema.items()}
+    records = headed.withColumns(places).select("*", F.posexplode_outer("records").alias("row_no", "cells"))
+    if not keep_empty_files:
+        records = records.dropna(subset="row_no")
+    values = {name: _value(field, F.col(f"_place_{name}")) for name, field in schema.items()}
+    return (
+        records.withColumn("cells", once(split_cells(F.col("cells"), separator)))
+        .withColumns({"row_no": F.col("row_no").cast("bigint") + 1, **values})
+        .drop("content", "records", "cells", *places)
+    )
 
 
 def header_place(headings: str | Sequence[str], header: str = "header") -> Column:
@@ -69,11 +64,6 @@ def header_place(headings: str | Sequence[str], header: str = "header") -> Colum
     return F.coalesce(*[F.nullifzero(F.array_position(header, heading)) for heading in headings]).cast("int")
 
 
-def cell_at(place: Column) -> Column:
-    """The cell at a `header_place`; null if it is empty or the row ends before it."""
-    return F.nullif(F.try_element_at("cells", place), F.lit(""))
-
-
 def absent_headings(required: Sequence[str]) -> Column:
     """The required names that the header lacks, in their order; all of them for an unreadable file."""
     return F.array_except(F.lit(list(required)), F.coalesce("header", F.array()))
@@ -104,3 +94,8 @@ def split_cells(record: Column, separator: str = ",") -> Column:
 
 def _cell_pattern(separator: str) -> str:
     return rf'(?:"{_QUOTED_TEXT}"?+)?+[^{separator}\r\n]*+'
+
+
+def _value(field: Field, place: Column) -> Column:
+    parsed = field.parse(F.nullif(F.try_element_at("cells", place), F.lit("")))
+    return parsed if field.absent is None else F.when(place.isNull(), field.absent).otherwise(parsed)

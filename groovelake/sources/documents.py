@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.functions import ColumnOrName, once
+from groovelake.functions.variants import member
+from groovelake.sources.fields import FileSchema
 from groovelake.sources.files import strict_text, without_mark
 
 _END = "end of document"
@@ -46,6 +48,11 @@ def read_json_lines(files: DataFrame) -> DataFrame:
     return with_json(lines, F.try_validate_utf8("line")).withColumn("line", F.make_valid_utf8("line"))
 
 
+def read_members(value: ColumnOrName, schema: FileSchema) -> dict[str, Column]:
+    """The schema's columns, read from a parsed JSON object."""
+    return {name: field.parse(member(value, field.source)) for name, field in schema.items()}
+
+
 def explode_numbered(rows: DataFrame, items: Column, number: str, item: str, outer: bool = False) -> DataFrame:
     """One row per element of `items`, in column `item`, with its position from 1 in bigint `number`."""
     explode = F.posexplode_outer if outer else F.posexplode

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from groovelake.functions.dates import month_start, parse_date
-from groovelake.functions.variants import as_integer, as_string, member
 from groovelake.providers import audience, links
 from groovelake.providers.daily_feeds import DAY_KEY, DELIVERY_ORDER, with_clean_keys
 from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable, SlicedTable
-from groovelake.sources.documents import explode_numbered
+from groovelake.sources.documents import explode_numbered, read_members
 from groovelake.sources.files import files_in
 from groovelake.sources.tables import read_table
 from groovelake.streaming.inbox import backfill, for_each_batch, in_any_order
@@ -27,14 +26,11 @@ def ingest_link_replies(files: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         replies = links.read_replies(batch)
-        points = explode_numbered(replies, F.col("points"), "record_no", "point").select(
-            "file_id",
-            "record_no",
-            "account_id",
-            F.col("file_name").alias("source_file"),
-            parse_date(as_string(member("point", "date"))).alias("stat_date"),
-            as_integer(member("point", "totalViews")).alias("total_views"),
-            as_integer(member("point", "totalClicks")).alias("total_clicks"),
+        points = (
+            explode_numbered(replies, F.col("points"), "record_no", "point")
+            .withColumns(read_members("point", links.LANDING_POINT_SCHEMA))
+            .withColumns({"source_file": F.col("file_name"), "stat_date": parse_date("date_text")})
+            .select("file_id", "record_no", "account_id", "source_file", "stat_date", "total_views", "total_clicks")
         )
         other_shapes = replies.where(F.isnull("points")).select(*batch.columns)
         together(

@@ -86,9 +86,11 @@ def test_an_emptied_cluster_is_refilled(spark, monkeypatch):
     assert sorted(means[3].ravel()) == [0.5, 10.5, 30.0]
 
 
-def test_holt_winters_continues_a_clean_seasonal_series():
+@pytest.mark.parametrize("december_peak", [1, 3])
+def test_holt_winters_continues_a_clean_seasonal_series(december_peak):
     months = np.arange(36)
     series = 100 * 1.02**months * np.exp(0.3 * np.sin(2 * np.pi * months / 12))
+    series[11::12] *= december_peak
     model = fit_holt_winters(series[:30])
     assert model["level"] * model["growth"] ** np.arange(1, 7) * model["seasons"][:6] == pytest.approx(series[30:])
 

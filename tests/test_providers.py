@@ -237,7 +237,7 @@ def test_daily_ad_exports_become_nested_records(spark, tables, lake, root):
     lines = [line for path in Path(root).glob("raw/ads_daily/*/data/*.json") for line in path.read_text().splitlines()]
     (record,) = map(json.loads, lines)
     assert (record["metrics"]["clicks"], record["pixel_events"], record["api_version"]) == (2, {"Lead": 3}, "v18.0")
-    assert rows_of(lake.read_report("ads_rejected_rows"), "row_no", "clicks") == [(2, "n/a")]
+    assert rows_of(lake.read_report("ads_rejected_rows"), "row_no", "campaign_id", "clicks") == [(2, "9", None)]
 
 
 def test_silent_campaigns_are_no_longer_polled(spark, tables, lake, root):

@@ -7,7 +7,7 @@ import pytest
 
 from groovelake.errors import NoDataError, SchemaError
 from groovelake.quality import changed_slices
-from groovelake.quality.datasets import STREAMING, VIDEO
+from groovelake.quality.datasets import STREAMING, VIDEO, DatasetContract
 from groovelake.quality.deliveries import curated_quality_gate
 from groovelake.quality.gate import CHECKS, dataset_quality_report, publish_if_valid, validate
 from groovelake.quality.monitors import duplicate_key_monitor, engagement_outliers
@@ -51,6 +51,13 @@ def test_missing_and_mistyped_columns_are_findings_not_crashes(spark):
     assert findings(report) == {"row_count": (1, 0), "column_completeness": (2, 0), "data_types": (1, 0)}
 
 
+def test_without_a_contract_the_column_names_set_the_rules(spark):
+    layout = "Sale_Date string, totalViews int, balance int"
+    rows = spark.createDataFrame([("soon", -1, -1), ("2025-06-30", None, None)], layout)
+    report = validate(rows, DatasetContract.inferred("sales", rows), CAPTURED_AT)
+    assert findings(report) == {"data_types": (1, 0), "numeric_ranges": (1, 0)}
+
+
 def test_only_a_valid_dataset_is_published_and_warnings_do_not_count(spark, lake):
     def offer(streams):
         rows = [(date(2025, 6, 24), "sonavia", None, streams, 5.0)]
