@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.ads import campaign_artist
 from groovelake.functions.numbers import ratio, total, totals
-from groovelake.operators.joins import lookup, stack
+from groovelake.operators.joins import stack
 from groovelake.operators.roster import with_artist_name
 from groovelake.providers.ads_daily import current_adset_days
 from groovelake.providers.daily_feeds import current_days
@@ -40,8 +40,7 @@ def daily_touches(ad_days: DataFrame, links: DataFrame, video_days: DataFrame, r
         touches(links.distinct(), "promo_link", "link_id", "clicked"),
         touches(current_days(video_days), "short_video", "artist", "profile_views"),
     ]
-    spelled = materialize(stack(channels))
-    return with_artist_name(spelled, roster, spread_by="day").drop("artist")
+    return materialize(with_artist_name(stack(channels), roster, spread_by="day", costly=True).drop("artist"))
 
 
 def attribute(sales: DataFrame, touches: DataFrame, window_days: int, half_life_days: float) -> DataFrame:
@@ -72,13 +71,22 @@ def attribute(sales: DataFrame, touches: DataFrame, window_days: int, half_life_
         .withColumn("competing", add_up("competing"))
         .withColumn("touch_value", nearby_days(ratio("revenue", "competing"), 0, window_days - 1))
         .select(*ARTIST_DAY, "revenue", "competing", add_up("touch_value").alias("touch_value"))
+        .withColumn("artist_revenue_usd", F.sum("revenue").over(Window.partitionBy("artist_name")).cast("double"))
     )
     earned = touches.join(days, ARTIST_DAY).withColumn("revenue", F.col("touches") * F.col("touch_value"))
     organic = days.where((F.col("competing") == 0) & (F.col("revenue") != 0)).withColumns(
         {"channel": F.lit(ORGANIC), "touchpoint": F.lit(ORGANIC)}
     )
-    credits = stack([earned, organic])
-    return credits.groupBy(*TOUCHPOINT).agg(*totals("touches"), total("revenue").alias("attributed_usd"))
+    return (
+        stack([earned, organic])
+        .groupBy(*TOUCHPOINT)
+        .agg(
+            *totals("touches"),
+            total("revenue").alias("attributed_usd"),
+            F.max("artist_revenue_usd").alias("artist_revenue_usd"),
+        )
+        .withColumn("revenue_share", ratio("attributed_usd", "artist_revenue_usd"))
+    )
 
 
 def multi_touch_attribution(
@@ -92,7 +100,4 @@ def multi_touch_attribution(
     lines, roster = read_tables(spark, data_dir, "royalty_lines", "artist_roster")
     touches = daily_touches(*read_tables(spark, data_dir, "ad_days", "promo_links", "video_days"), roster)
     sales = lines.groupBy("artist", F.col("sale_date").alias("day")).agg(total("earnings_usd").alias("revenue"))
-    shares = materialize(attribute(with_artist_name(sales, roster), touches, window_days, half_life_days))
-    artists = shares.groupBy("artist_name").agg(F.round(F.sum("attributed_usd"), 6).alias("artist_revenue_usd"))
-    share = ratio("attributed_usd", "artist_revenue_usd")
-    return lookup(shares, artists, ["artist_name"], spread_by="touchpoint").withColumn("revenue_share", share)
+    return attribute(with_artist_name(sales, roster), touches, window_days, half_life_days)

@@ -34,6 +34,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether this path names a single file."""
+        return self._file_system.getFileStatus(self._location).isFile()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names directly inside that start with `prefix`; none if the folder is absent."""
         if not self.exists():
@@ -45,6 +49,13 @@ class Folder:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._location)
 
+    def scratch(self) -> "Folder":
+        """Make a new folder with a unique name inside this one. It is removed when the application ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        made.create()
+        made._file_system.deleteOnExit(made._location)
+        return made
+
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that must not exist yet."""
         self._file_system.mkdirs(target._location.getParent())

@@ -4,6 +4,8 @@ Provider files write numbers as `-?digits[.digits]`. Spark's casts accept much m
 "NaN"), so every parser checks the shape first. A value that does not fit the result type is null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0).cast("tinyint"))
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold for a row; one that is null does not."""
+    return sum((condition.eqNullSafe(True).cast("int") for condition in conditions), F.lit(0))
+
+
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum of `value`, 0 when there is nothing to add."""
     return or_zero(F.sum(value))

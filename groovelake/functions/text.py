@@ -14,6 +14,8 @@ PLATFORM_ARTEFACTS = (" - Topic", " (Official)", "VEVO")
 USUAL_SPELLINGS = {"Dj ": "DJ ", "Mc ": "MC ", "Ft. ": "ft. ", "Feat. ": "feat. "}
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# Most names are in title case already, which is several times quicker to see than to bring about.
+_ASCII_TITLE_CASE = r"\A(?:[A-Z][a-z]*+(?![A-Z])|[ -@]++)*+\z"
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -40,7 +42,8 @@ def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters, whatever precedes it: "ab.cd 2x" becomes "Ab.Cd 2X"."""
     # initcap only starts a word after a space, so each run borrows one for the length of the call.
     spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    recased = F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    return F.when(column(text).rlike(_ASCII_TITLE_CASE), column(text)).otherwise(recased)
 
 
 def clean_artist_name(name: ColumnOrName) -> Column:

@@ -16,8 +16,9 @@ from groovelake.errors import DataError
 
 Centres = dict[int, np.ndarray]
 
-SEED_POINTS = 512
-SEED_ITERATIONS = 50
+# The closer the starting centres, the fewer passes over all points; a sample of this size leaves a handful.
+SEED_POINTS = 4096
+SEED_ITERATIONS = 100
 MAX_PASSES = 200
 # A clustering is final once a pass would move no more than this share of the points.
 SETTLED_SHARE = 0.005
@@ -37,9 +38,12 @@ def seed_centres(sample: np.ndarray, k: int) -> np.ndarray:
         _, squared = nearest(sample, centres)
         centres = np.vstack([centres, random.choice(sample, p=squared / squared.sum())])
     for _ in range(SEED_ITERATIONS):
+        before = centres.copy()
         segments, _ = nearest(sample, centres)
         for segment in np.unique(segments):
             centres[segment] = sample[segments == segment].mean(axis=0)
+        if np.array_equal(centres, before):
+            break
     return centres
 
 

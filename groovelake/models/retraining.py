@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.numbers import ratio
-from groovelake.models.video_views import LABEL, PREDICTION, examples, save_model, train
+from groovelake.models.video_views import LABEL, PREDICTION, examples, save_model, train, with_features
 from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
@@ -47,10 +47,14 @@ class RetrainingPolicy:
     validation_period: timedelta = timedelta(days=30)
 
 
-def score(model: PipelineModel, labelled: DataFrame) -> float | None:
-    """Accuracy: 1 minus the summed absolute errors over the summed labels. None if there are no rows."""
-    errors = F.sum(F.abs(F.col(PREDICTION) - F.col(LABEL)))
-    return model.transform(labelled).agg(1 - ratio(errors, F.sum(LABEL))).first()[0]
+def accuracy(label: Column) -> Column:
+    """Aggregate over predicted rows whose `label` is not null: 1 minus the absolute errors over the labels."""
+    return 1 - ratio(F.sum(F.abs(F.col(PREDICTION) - label)), F.sum(label))
+
+
+def score(model: LinearRegressionModel, labelled: DataFrame) -> float | None:
+    """The model's `accuracy` on these rows; None if there are none."""
+    return model.transform(labelled).agg(accuracy(F.col(LABEL))).first()[0]
 
 
 def deployed_model(lake: Lake) -> dict | None:
@@ -60,15 +64,15 @@ def deployed_model(lake: Lake) -> dict | None:
     return registry.read_record(deployments[-1]) if deployments else None
 
 
-def monitor(model: PipelineModel, known: DataFrame, deployment: dict, policy: RetrainingPolicy) -> dict:
+def monitor(model: LinearRegressionModel, known: DataFrame, deployment: dict, policy: RetrainingPolicy) -> dict:
     """How the deployed model fares on the readings since its deployment, and the `triggers` that this pulls."""
     is_new = F.col("observed_at") >= datetime.fromisoformat(deployment["deployed_at"])
     shifts = []
     for name in WATCHED_FOR_DRIFT:
         new, old = F.when(is_new, F.col(name)), F.when(~is_new, F.col(name))
         shifts.append(ratio(F.abs(F.avg(new) - F.avg(old)), F.stddev_pop(old)))
-    new_rows, drift = known.agg(F.count_if(is_new), F.greatest(*shifts)).first()
-    live_score = score(model, known.where(is_new))
+    figures = F.count_if(is_new), F.greatest(*shifts), accuracy(F.when(is_new, F.col(LABEL)))
+    new_rows, drift, live_score = model.transform(known).agg(*figures).first()
     triggers = {
         "low_score": live_score is not None and live_score < policy.min_score,
         "drift": drift is not None and drift > policy.max_drift,
@@ -86,7 +90,7 @@ def review_model(lake: Lake, labelled: DataFrame, as_of: datetime, policy: Retra
     """
     known = labelled.where(F.col("observed_at") < as_of)
     deployment = deployed_model(lake)
-    incumbent = PipelineModel.load(deployment["path"]) if deployment else None
+    incumbent = LinearRegressionModel.load(deployment["path"]) if deployment else None
     version = deployment["version"] if deployment else 0
     review = {"reviewed_at": as_of, "decision": "kept", "model_version": version or None}
     review |= monitor(incumbent, known, deployment, policy) if incumbent else {"triggers": "no_model"}
@@ -130,7 +134,7 @@ def model_retraining(
 
     A lake without a deployed model first catches up on `earlier_reviews`.
     """
-    labelled = materialize(examples(read_table(spark, data_dir, "video_posts")).dropna(subset=LABEL))
+    labelled = with_features(materialize(examples(read_table(spark, data_dir, "video_posts")).dropna(subset=LABEL)))
     lake = Lake(spark, root)
     missed = [] if deployed_model(lake) else [moment for moment in earlier_reviews if moment < as_of]
     reviews = [review_model(lake, labelled, moment, policy) for moment in (*missed, as_of)]

@@ -3,15 +3,13 @@
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.analytics.content import with_posting_time
 from groovelake.errors import NoDataError
-from groovelake.runtime import cached
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
@@ -21,7 +19,7 @@ CATEGORY_SLOTS = 256
 
 
 def examples(posts: DataFrame) -> DataFrame:
-    """The features and label of every video with a readable posting time.
+    """The inputs and the label of every video with a readable posting time.
 
     Views grow in proportion to audience and age, so everything is in logarithms. No feature uses a video's
     own views or reactions. The label is null where the views are missing or negative.
@@ -46,20 +44,21 @@ def examples(posts: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a ridge regression. Categories are hashed, so new ones need no refit and the model's size is fixed."""
-    stages = [
-        FeatureHasher(inputCols=["content_category"], outputCol="category", numFeatures=CATEGORY_SLOTS),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "category"], outputCol="features"),
-        LinearRegression(labelCol=LABEL, predictionCol=PREDICTION, regParam=0.001, solver="normal"),
-    ]
-    with cached(labelled):
-        if not labelled.count():
-            raise NoDataError("there are no videos to learn from")
-        return Pipeline(stages=stages).fit(labelled)
+def with_features(videos: DataFrame) -> DataFrame:
+    """Add the `features` vector to `examples`. Categories are hashed, so new ones fit and its size is fixed."""
+    hasher = FeatureHasher(inputCols=["content_category"], outputCol="category", numFeatures=CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "category"], outputCol="features")
+    return assembler.transform(hasher.transform(videos))
 
 
-def save_model(lake: Lake, model: PipelineModel) -> str:
+def train(labelled: DataFrame) -> LinearRegressionModel:
+    """Fit a ridge regression to rows `with_features`. The normal equations take a single pass over them."""
+    if labelled.isEmpty():
+        raise NoDataError("there are no videos to learn from")
+    return LinearRegression(labelCol=LABEL, predictionCol=PREDICTION, regParam=0.001, solver="normal").fit(labelled)
+
+
+def save_model(lake: Lake, model: LinearRegressionModel) -> str:
     """Save a model under a new name and return its path."""
     path = (lake.root / "models/video_views" / uuid.uuid4().hex).path
     model.save(path)
@@ -73,11 +72,11 @@ def video_views_prediction(
     train_before: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Learn from the videos posted before `train_before`, and predict ln(1 + views) of all later ones."""
-    videos = examples(read_table(spark, data_dir, "video_posts"))
+    videos = with_features(examples(read_table(spark, data_dir, "video_posts")))
     is_earlier = F.col("posted_utc") < train_before
     lake = Lake(spark, root)
     path = save_model(lake, train(videos.where(is_earlier).dropna(subset=LABEL)))
-    scored = PipelineModel.load(path).transform(videos.where(~is_earlier)).select("video_id", LABEL, PREDICTION)
+    scored = LinearRegressionModel.load(path).transform(videos.where(~is_earlier)).select("video_id", LABEL, PREDICTION)
     table = lake.snapshot("models/video_view_predictions")
     predictions = table.publish(scored, rmse=F.sqrt(F.avg((F.col(PREDICTION) - F.col(LABEL)) ** 2)))
     lake.note("video_views_error", model=path, rmse=table.last_commit()["rmse"])

@@ -81,12 +81,14 @@ def latest_arrivals(arrivals: DataFrame, keys: Sequence[str] = tuple(SERVICE_KEY
     return arrivals.groupBy(*keys).agg(*[F.max(name).alias(name) for name in arrivals.columns if name not in keys])
 
 
-def bottlenecks(checked_at: Column) -> Column:
-    """From a service's `latest_arrivals`, the list of its bottlenecks: `lake_zone`, `kind`, `days_behind`."""
+def bottlenecks(checked_at: Column) -> list[Column]:
+    """From a service's `latest_arrivals`, one finding for each place where data can get stuck.
+
+    A finding has the `lake_zone`, the `kind` of bottleneck, which is null if there is none, and `days_behind`.
+    """
 
     def bottleneck(zone: str, kind: Column, days_behind: Column) -> Column:
-        found = F.struct(F.lit(zone).alias("lake_zone"), kind.alias("kind"), days_behind.alias("days_behind"))
-        return F.when(kind.isNotNull(), found)
+        return F.struct(F.lit(zone).alias("lake_zone"), kind.alias("kind"), days_behind.alias("days_behind"))
 
     def in_zone(zone: str) -> Column:
         lag = whole_days_between(f"{zone}_at", checked_at) - whole_days_between("landing_at", checked_at)
@@ -96,10 +98,10 @@ def bottlenecks(checked_at: Column) -> Column:
     misplaced = F.when(F.isnotnull("loose_at") & F.isnull("streams_at"), "wrong_location").when(
         F.col("loose_at") > F.col("streams_at"), "newer_unread"
     )
-    return F.array_compact(F.array(*map(in_zone, ZONES[1:]), bottleneck("raw", misplaced, F.lit(None))))
+    return [*map(in_zone, ZONES[1:]), bottleneck("raw", misplaced, F.lit(None))]
 
 
 def zone_bottlenecks(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
     """List the later zones that are empty or lag behind landing, and raw files that lie in the wrong place."""
     latest = latest_arrivals(file_arrivals(read_table(spark, data_dir, "lake_files")))
-    return latest.select(*SERVICE_KEY, F.inline(bottlenecks(F.lit(as_of))))
+    return latest.select(*SERVICE_KEY, F.inline(F.array(*bottlenecks(F.lit(as_of))))).dropna(subset="kind")

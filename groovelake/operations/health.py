@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import whole_days_between
-from groovelake.functions.numbers import or_zero
+from groovelake.functions.numbers import count_true, or_zero
 from groovelake.functions.text import rank_in, translate
 from groovelake.operations.freshness import SERVICE_KEY, bottlenecks, file_arrivals, latest_arrivals, service_grid
 from groovelake.operators.joins import stack
@@ -40,6 +40,7 @@ STALE_TOP_PRIORITY_PENALTY = 20
 STALE_DAYS, AGEING_DAYS = 7, 3
 EXPIRING_DAYS, LONG_EXPIRED_DAYS = 3, 7
 HEALTHY_SCORE, WARNING_SCORE, CRITICAL_SCORE = 80, 60, 30
+ACTIONS = ("cookie_refresh", "run_extractor", "fix_directory_mismatch", "run_cleaners")
 URGENCIES = ("critical", "high", "medium", "low")
 
 
@@ -50,8 +51,12 @@ def all_arrivals(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def assess(state: DataFrame) -> DataFrame:
-    """Score each row of latest arrivals at its `checked_at`, and list the `actions` that would repair it."""
+    """Score each row of latest arrivals at its `checked_at`.
+
+    A column for each of `ACTIONS` says how urgent that repair is, and is null if it is not needed.
+    """
     landing_days, days_left = F.col("landing_days"), F.col("login_days_left")
+    blockages = [finding.kind for finding in bottlenecks(F.col("checked_at"))]
 
     def weighted(points: Column) -> Column:
         return F.floor(or_zero(points) * _policy("weight") / 100)
@@ -59,7 +64,7 @@ def assess(state: DataFrame) -> DataFrame:
     penalties = (
         weighted(F.coalesce(*[F.when(landing_days > days, points) for days, points in AGE_PENALTIES.items()]))
         + weighted(translate("login_status", LOGIN_PENALTIES))
-        + weighted(BOTTLENECK_PENALTY * F.size("blocked"))
+        + weighted(BOTTLENECK_PENALTY * F.col("bottlenecks"))
         + or_zero(F.when((F.col("priority") == 1) & (landing_days > STALE_DAYS), STALE_TOP_PRIORITY_PENALTY))
     )
     observed = state.select(
@@ -68,7 +73,8 @@ def assess(state: DataFrame) -> DataFrame:
         _policy("priority").alias("priority"),
         whole_days_between("landing_at", "checked_at").alias("landing_days"),
         (_policy("login_days") - whole_days_between("login_at", "checked_at")).alias("login_days_left"),
-        bottlenecks(F.col("checked_at")).kind.alias("blocked"),
+        F.array(*blockages).alias("blocked"),
+        count_true(kind.isNotNull() for kind in blockages).alias("bottlenecks"),
     )
     login_status = (
         F.when(days_left.isNull(), "missing")
@@ -77,7 +83,7 @@ def assess(state: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     return observed.withColumn("login_status", login_status).withColumns(
-        {"health_score": F.greatest(100 - penalties, F.lit(0)).cast("int"), "actions": _actions()}
+        {"health_score": F.greatest(100 - penalties, F.lit(0)).cast("int"), **_urgencies()}
     )
 
 
@@ -111,7 +117,7 @@ def assess_repeatedly(files: DataFrame, runs: DataFrame, as_of: datetime, every:
 def account_checks(assessed: DataFrame) -> DataFrame:
     """One row per account and check: the overall status, from the mean score and the services in trouble."""
     mean, critical = F.col("avg_health_score"), F.col("critical_services")
-    pressing = F.filter("actions", lambda action: action.priority != "low")
+    pressing = count_true(F.col(action) != "low" for action in ACTIONS)
     status = (
         F.when((mean >= HEALTHY_SCORE) & (critical == 0), "HEALTHY")
         .when((mean >= WARNING_SCORE) | (critical <= 1), "WARNING")
@@ -123,7 +129,7 @@ def account_checks(assessed: DataFrame) -> DataFrame:
         .agg(
             F.avg("health_score").alias("avg_health_score"),
             F.count_if(F.col("health_score") < WARNING_SCORE).alias("critical_services"),
-            F.sum(F.size(pressing)).alias("action_count"),
+            F.sum(pressing).alias("action_count"),
         )
         .withColumn("status", status)
     )
@@ -146,7 +152,7 @@ def service_health_report(
         "priority",
         "landing_days",
         "login_status",
-        F.size("blocked").alias("bottlenecks"),
+        "bottlenecks",
         score,
         status.alias("status"),
         F.row_number().over(in_report).alias("report_rank"),
@@ -163,7 +169,8 @@ def remediation_actions(spark: SparkSession, data_dir: str, as_of: datetime = CA
     """List what would repair each account's stale, blocked or logged-out services, most urgent first."""
     assessed = assess_now(*read_tables(spark, data_dir, "lake_files", "refresh_runs"), as_of)
     by_urgency = Window.partitionBy("account_id").orderBy(rank_in("priority", URGENCIES), "service", "action_type")
-    return assessed.select(*SERVICE_KEY, F.inline("actions")).withColumn("action_rank", F.row_number().over(by_urgency))
+    needed = assessed.unpivot(SERVICE_KEY, list(ACTIONS), "action_type", "priority").dropna(subset="priority")
+    return needed.withColumn("action_rank", F.row_number().over(by_urgency))
 
 
 def health_daily_summary(
@@ -191,9 +198,9 @@ def _policy(setting: str) -> Column:
     return translate("service", {service: getattr(policy, setting) for service, policy in POLICIES.items()})
 
 
-def _actions() -> Column:
+def _urgencies() -> dict[str, Column]:
     landing_days, days_left = F.col("landing_days"), F.col("login_days_left")
-    urgencies = {
+    return {
         "cookie_refresh": F.when(days_left < -LONG_EXPIRED_DAYS, "critical").otherwise(
             translate("login_status", {"missing": "high", "expired": "high", "expiring": "medium"})
         ),
@@ -201,7 +208,3 @@ def _actions() -> Column:
         "fix_directory_mismatch": F.when(F.array_contains("blocked", "wrong_location"), "critical"),
         "run_cleaners": F.when(F.array_contains("blocked", "no_data"), "medium"),
     }
-    candidates = [
-        F.struct(F.lit(name).alias("action_type"), urgency.alias("priority")) for name, urgency in urgencies.items()
-    ]
-    return F.filter(F.array(*candidates), lambda action: action.priority.isNotNull())

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.redaction import redact
 from groovelake.operators.dedup import top_per_key
+from groovelake.operators.joins import lookup
+from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
@@ -22,8 +24,9 @@ def log_error_report(
     lines = read_table(spark, data_dir, "log_lines")
     recent = lines.where(F.col("logged_at") > as_of - timedelta(days=1)).select(*LOG_FILE).distinct()
     is_error, is_warning = F.col("message").contains("ERROR"), F.col("message").contains("WARNING")
+    # Few of all the log files are recent. Storing their list shows its size, so the others can go during the scan.
     flagged = (
-        lines.where(is_error | is_warning)
+        lookup(lines.where(is_error | is_warning), materialize(recent), LOG_FILE, spread_by="line_no", how="inner")
         .select(*LINE, F.trim("message").alias("message"), is_error.alias("error"))
         .distinct()
     )
@@ -40,7 +43,7 @@ def log_error_report(
         .groupBy(*LOG_FILE)
         .agg(messages(error).alias("sample_errors"), messages(~error).alias("sample_warnings"))
     )
-    return counts.join(examples, LOG_FILE).join(recent, LOG_FILE)
+    return counts.join(examples, LOG_FILE)
 
 
 def mask_lines(lines: DataFrame) -> DataFrame:

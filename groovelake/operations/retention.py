@@ -55,7 +55,7 @@ def file_retention_archive(
     files = read_table(spark, data_dir, "lake_files").where(F.col("lake_zone").isin("landing", "raw"))
     if table.exists():
         files = absent_from(files, table.read().where(F.col("shelf") != LIVE), ["file_id"])
-    shelf = f"archived_{len(table.versions()) + 1}"
+    shelf = f"archived_{table.next_number()}"
     placement = {
         "shelf": F.when(F.isnull("archive_name"), LIVE).otherwise(shelf),
         "original_name": F.col("file_name"),

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from groovelake.runtime import materialize
 
 # A hot key is cut into pieces this many times smaller than an even share of the rows, so that they pack well.
 PIECES_PER_TASK = 4
+# Keys that share a hash bucket with a hot one are salted along with it. Small buckets keep them few.
+BUCKETS_PER_PIECE = 8
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,24 +28,34 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hash (`_key`) of each key that is too large for one task, and the number of `_pieces` it needs.
+    """The hash `_bucket` of each key that is too large for one task, and the number of `_pieces` it needs.
 
-    Only a key with more than its share qualifies, so the number of shuffle partitions bounds the result.
+    Rows are counted per bucket rather than per key, so the number of shuffle partitions bounds what is collected.
     """
-    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
-    needed = F.ceil(pieces * F.col("count") / sizes.agg(F.sum("count")).scalar())
-    return sizes.select("_key", needed.cast("int").alias("_pieces")).where(F.col("_pieces") > 1)
+    sizes = dict(rows.groupBy(_bucket(rows, on)).count().collect())
+    piece_size = sum(sizes.values()) / _total_pieces(rows)
+    hot = {bucket: ceil(size / piece_size) for bucket, size in sizes.items() if size > piece_size}
+    table = pa.table({"_bucket": pa.array(hot.keys(), pa.int32()), "_pieces": pa.array(hot.values(), pa.int32())})
+    return rows.sparkSession.createDataFrame(table)
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str | None = None, how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: str | None = None,
+    how: str = "left",
+    costly: bool = False,
 ) -> DataFrame:
     """Join many rows to a dimension that has few rows per key; `how` is "left" or "inner".
 
-    A dimension that `fits_broadcast` is broadcast. Beyond that size, the rows of `hot_keys` are salted by the
-    hash of column `spread_by`, and only those keys of the dimension are copied for each salt. Leave
-    `spread_by` out where the rows have already been reduced to few per key.
+    A dimension that `fits_broadcast` is broadcast. Beyond that size, the rows of `hot_keys` are salted, and
+    only those keys of the dimension are copied for each salt. The salt comes from column `spread_by` and from the
+    partition that a row is in, so identical rows are spread too, and a retried task salts as it did before.
+    Leave `spread_by` out where the rows have already been reduced to few per key.
+
+    Finding the hot keys takes a pass of its own. Rows that are `costly`, being the result of a shuffle, are
+    stored for it rather than computed twice.
     """
     columns = [*rows.columns, *(name for name in dimension.columns if name not in on)]
     if fits_broadcast(dimension):
@@ -49,15 +63,18 @@ def lookup(
     if spread_by is None:
         return rows.join(dimension, list(on), how).select(*columns)
 
-    hot = F.broadcast(materialize(hot_keys(rows, on)))
+    if costly:
+        rows = materialize(rows)
+    hot = F.broadcast(hot_keys(rows, on))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
+        marked = side.withColumn("_bucket", _bucket(rows, on)).join(hot, "_bucket", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     copies = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted(rows, F.pmod(F.hash(spread_by), pieces)).join(copies, [*on, "_salt"], how).select(*columns)
+    spread = salted(rows, F.pmod(F.hash(spread_by, F.spark_partition_id()), pieces))
+    return spread.join(copies, [*on, "_salt"], how).select(*columns)
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +95,8 @@ def as_of_join(
     and spares sorting the rows of a dominant `by` in one task.
     """
     following = F.lead(quote_date).over(Window.partitionBy(by).orderBy(quote_date))
-    calendar = (
+    # Spark's size estimate ignores the filling out, so the calendar is stored to learn whether it fits a broadcast.
+    calendar = materialize(
         quotes.withColumn("_until", F.coalesce(F.date_sub(following, 1), quote_date))
         .withColumn("_day", F.explode(F.sequence(quote_date, "_until")))
         .drop("_until")
@@ -86,3 +104,13 @@ def as_of_join(
     newest = quotes.groupBy(by).agg(F.max(quote_date).alias("_newest"))
     dated = lookup(rows, newest, [by], spread_by).withColumn("_day", F.least(row_date, "_newest"))
     return lookup(dated, calendar, [by, "_day"], spread_by).drop("_day", "_newest")
+
+
+def _total_pieces(rows: DataFrame) -> int:
+    return PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bucket(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The hash bucket of a key. It is hashed in the types it has in `rows`, so both sides of a join agree."""
+    key = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+    return F.pmod(F.hash(*key), BUCKETS_PER_PIECE * _total_pieces(rows))

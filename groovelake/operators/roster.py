@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from groovelake.operators.joins import lookup
 
 
-def with_roster_entry(rows: DataFrame, roster: DataFrame, spread_by: str | None = None) -> DataFrame:
+def with_roster_entry(
+    rows: DataFrame, roster: DataFrame, spread_by: str | None = None, costly: bool = False
+) -> DataFrame:
     """Add the roster's columns for the alias that column `artist` spells; null if there is none.
 
     If one artist may have very many rows, `spread_by` must name a column that varies among them (see `lookup`).
     """
     spelled = rows.withColumn("alias", F.lower(F.trim("artist")))
-    return lookup(spelled, roster.drop("kind"), ["alias"], spread_by).drop("alias")
+    return lookup(spelled, roster.drop("kind"), ["alias"], spread_by, costly=costly).drop("alias")
 
 
-def with_artist_name(rows: DataFrame, roster: DataFrame, spread_by: str | None = None) -> DataFrame:
+def with_artist_name(
+    rows: DataFrame, roster: DataFrame, spread_by: str | None = None, costly: bool = False
+) -> DataFrame:
     """Add `artist_name`: the roster's name, or the trimmed spelling itself. Rows without an artist go."""
-    named = with_roster_entry(rows.where(F.trim("artist") != ""), roster, spread_by)
-    return named.withColumn("artist_name", F.coalesce("artist_name", F.trim("artist"))).drop("tracked")
+    named = with_roster_entry(rows.where(F.trim("artist") != ""), roster.drop("tracked"), spread_by, costly)
+    return named.withColumn("artist_name", F.coalesce("artist_name", F.trim("artist")))

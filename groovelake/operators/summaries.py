@@ -27,11 +27,8 @@ def totals_with_leaders(
         standing = F.struct((-F.col(by)).alias("behind"), name)
         return F.min(F.when(F.col(name).isNotNull(), standing))[name]
 
-    def overall(name: str) -> Column:
-        return total(F.when(F.col("_first_set"), F.col(name))).cast(parts.schema[name].dataType)
-
     return parts.groupBy(*keys).agg(
-        *[overall(name).alias(name) for name in measures],
+        *[total(F.when(F.col("_first_set"), F.col(name))).alias(name) for name in measures],
         *[leader(name).alias(output) for output, name in leaders.items()],
     )
 

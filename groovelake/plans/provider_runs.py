@@ -23,7 +23,7 @@ def video_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None
     days = keep_last(video.raw_table(lake).read(), ["file_id", "stat_date"], ["row_no"])
     records = days.withColumnsRenamed({"handle": "artist", "file_id": "record_id"})
     staging = video.staging_table(lake)
-    video.stage_records(lake, records.withColumn("processed_at", F.col("modified_at")), len(staging.versions()) + 1)
+    video.stage_records(lake, records.withColumn("processed_at", F.col("modified_at")), staging.next_number())
     return video.publish(lake, staging.read(), read_table(spark, data_dir, "artist_roster"))
 
 

@@ -125,7 +125,7 @@ def tidy_ads(objects: DataFrame) -> DataFrame:
         (of_kind("adset", adset_id="id", **adset), ["adset_id"]),
         (of_kind("ad", *parents, ad_id="id", **ad), parents),
     ):
-        tidy = lookup(tidy, dimension, ["account_id", *keys], spread_by="date_start")
+        tidy = lookup(tidy, dimension, ["account_id", *keys], spread_by="date_start", costly=True)
     return tidy.select(
         "account_id", "date_start", *parents, "insight_ad_id", "ad_id", *measures, *campaign, *adset, *ad
     )

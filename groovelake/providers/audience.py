@@ -37,29 +37,32 @@ def raw_table(lake: Lake) -> Snapshot:
     return lake.snapshot("raw/audience", "json")
 
 
+def named_exports(files: DataFrame, roster: DataFrame) -> DataFrame:
+    """The landing exports with their `audience_id`, which only the file name gives, and its `artist_name`."""
+    audience_id = F.coalesce(F.get(F.split(file_stem("file_name"), "_"), 2), F.lit(UNKNOWN))
+    exports = files_in(files, "landing", "audience", "*.csv").withColumn("audience_id", audience_id)
+    names = roster.select(F.col("alias").alias("audience_id"), "artist_name")
+    named = lookup(exports, names, ["audience_id"], spread_by="file_id")
+    return named.withColumn("artist_name", F.coalesce("artist_name", F.concat(F.lit("artist_"), "audience_id")))
+
+
 def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read audience exports into raw JSON lines. Dates stay as written; judging them is left to staging.
 
-    An export names its artist only in the file name, by the provider's id, which the roster translates.
     Files that lack a required column are skipped and reported.
     """
     files, roster = read_tables(spark, data_dir, "lake_files", "artist_roster")
-    exports = with_header(files_in(files, "landing", "audience", "*.csv")).withColumns(
-        {
-            "missing_columns": absent_headings([field.source for field in EXPORT_SCHEMA.values()]),
-            "audience_id": F.coalesce(F.get(F.split(file_stem("file_name"), "_"), 2), F.lit(UNKNOWN)),
-        }
-    )
+    required = [field.source for field in EXPORT_SCHEMA.values()]
+    exports = with_header(named_exports(files, roster)).withColumn("missing_columns", absent_headings(required))
     complete = F.size("missing_columns") == 0
     skipped = exports.where(~complete).select("file_id", "account_id", "file_name", "missing_columns")
     rows = read_delimited(exports.where(complete), EXPORT_SCHEMA).dropna(subset="date_text").fillna(0, COUNTS)
-    names = roster.select(F.col("alias").alias("audience_id"), "artist_name")
-    records = lookup(rows, names, ["audience_id"], spread_by="file_id").select(
+    records = rows.select(
         "file_id",
         "row_no",
         "account_id",
         "audience_id",
-        F.coalesce("artist_name", F.concat(F.lit("artist_"), "audience_id")).alias("artist_name"),
+        "artist_name",
         *EXPORT_SCHEMA,
         F.col("file_name").alias("source_file"),
         "modified_at",

@@ -94,7 +94,7 @@ def publish_slices(lake: Lake, history: DataFrame, staged: DataFrame) -> DataFra
     fresh = staged.dropna().withColumn("source_rank", rank)
     table.replace_changed(table.read().join(delivered, SLICE, "left_anti").unionByName(fresh))
 
-    export, version = lake.snapshot("curated/daily_streams_export", "csv"), table.versions()[-1]
+    export, version = lake.snapshot("curated/daily_streams_export", "csv"), table.last_commit()["version"]
     if export.last_commit().get("exported") != version:
         export.publish(table.read().orderBy("source_rank", "stat_date", *SLICE), exported=F.lit(version))
     marked = table.read().join(delivered.withColumn("fresh", F.lit(True)), SLICE, "left")

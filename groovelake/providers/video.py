@@ -155,8 +155,6 @@ def curated_days(days: DataFrame, roster: DataFrame) -> DataFrame:
     reported = F.when(F.col("followers").isNotNull(), F.struct(*DELIVERY_ORDER))
     return (
         with_artist_name(current_days(days), roster)
-        # One row per channel and day is left by now, so one shuffle can serve both the sums and the window.
-        .repartition("artist_name")
         .groupBy("artist_name", "stat_date")
         .agg(*totals(*COUNTS), or_zero(F.max_by("followers", reported)).alias("followers"))
         .select(

@@ -39,7 +39,7 @@ def publish_snapshot(lake: Lake, days: DataFrame) -> DataFrame:
     new = rows.groupBy(*SLICE).agg(
         F.count("*").alias("new_rows"),
         fingerprint(rows.drop(*SLICE).schema).alias("new_fingerprint"),
-        F.lit(len(rows_table.versions()) + 1).alias("publication"),
+        F.lit(rows_table.next_number()).alias("publication"),
     )
     previous = index_table.read()
     old = (new.limit(0) if previous is None else previous).select(

@@ -50,7 +50,7 @@ def judge_deliveries(rows: DataFrame, roster: DataFrame, contract: DatasetContra
         F.count_if("gap").alias("date_gaps"),
     )
     passed = (F.greatest(*ROW_DEFECTS) == 0) & (F.col("staleness_days") <= contract.max_staleness_days)
-    return with_roster_entry(deliveries, roster).select(
+    return with_roster_entry(deliveries, roster, spread_by="processed_at", costly=True).select(
         *DELIVERY,
         "row_count",
         *ROW_DEFECTS,

@@ -90,7 +90,8 @@ def date_gap_report(spark: SparkSession, data_dir: str, longer_than: int = 30) -
         for name, day in date_columns.items()
     )
     named = with_artist_name(dates.distinct(), read_table(spark, data_dir, "artist_roster"))
-    return date_gaps(named, ["table_name", "artist_name"], "day", longer_than)
+    series = ["table_name", "artist_name"]
+    return date_gaps(named.select(*series, "day").distinct(), series, "day", longer_than)
 
 
 def unknown_reference_report(

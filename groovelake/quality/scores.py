@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.ads import PURCHASE, action_total
 from groovelake.functions.hashing import row_hash
-from groovelake.functions.numbers import or_zero, ratio, total
+from groovelake.functions.numbers import count_true, or_zero, ratio, total
 from groovelake.operators.joins import stack
 from groovelake.providers.ads_daily import current_adset_days
 from groovelake.quality.rules import plausible_payout
@@ -76,7 +76,7 @@ def ad_metric_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
             deviation(100.0 * F.col("clicks"), "impressions", "ctr").alias("ctr_deviation"),
             F.count_if(F.col("purchases") > or_zero("clicks")).alias("excess_rows"),
         )
-        .withColumn("score", sum(or_zero(check.cast("int")) for check in checks) / len(checks))
+        .withColumn("score", count_true(checks) / len(checks))
     )
 
 

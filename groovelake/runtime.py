@@ -1,7 +1,6 @@
 """Session set-up and the few helpers that decide how a plan runs rather than what it computes."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,18 +9,30 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on none of these options; they only make the jobs faster.
+from groovelake.folders import Folder
+
+# Results depend on none of these options; they only make the jobs faster and tidier.
 SESSION_OPTIONS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# For a session on one machine with a local disk: small files are cheap to open, and need no checksum file each.
+ONE_MACHINE_OPTIONS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
 # Nothing here waits for Hadoop's marker file, so writes do without it.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -46,15 +57,15 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives the loss of any executor.
 
-    It is kept as Parquet, so later steps know its true size and read only the columns they need. It is read
-    back in session `spark`, by default its own.
+    It is kept as Parquet until the application ends, so later steps know its true size and read only the
+    columns they need.
     """
-    spark = spark or frame.sparkSession
-    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    spark = frame.sparkSession
+    path = Folder(spark, shared_folder(spark)).scratch().path
+    frame.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,41 +1,39 @@
-"""Commit records: the small files that turn a written folder into a table's next version."""
+"""Commit records: the small files that say which written folders make up a table."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
-from groovelake.sinks.folder import Folder
+from groovelake.folders import Folder
 
+RECORDS = "_commits"
 VERSION_PREFIX = "version="
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A new version of the table in folder `table`, and the folders it supersedes with their archive places."""
+    """The next `record` of the table in folder `table`, and the paths in there that it sends to `archive`."""
 
     table: Folder
-    version: str
+    archive: Folder
     record: dict[str, Any]
-    superseded: list[tuple[Folder, Folder]] = field(default_factory=list)
+    superseded: list[str]
 
 
 class CommitLog:
     """Reads and writes commit records straight away."""
 
-    def versions(self, table: Folder) -> list[str]:
-        """A table's committed versions, oldest first."""
-        return (table / "_commits").names(VERSION_PREFIX)
-
-    def record(self, table: Folder, version: str) -> dict[str, Any]:
-        """What was recorded about one version."""
-        return (table / "_commits").read_record(version)
+    def latest(self, table: Folder) -> dict[str, Any]:
+        """A table's newest record; empty before its first write."""
+        versions = (table / RECORDS).names(VERSION_PREFIX)
+        return (table / RECORDS).read_record(versions[-1]) if versions else {}
 
     def add(self, *commits: Commit) -> None:
         """Record the commits, and only then archive what they supersede."""
         for commit in commits:
-            (commit.table / "_commits").write_record(commit.version, commit.record)
+            (commit.table / RECORDS).write_record(commit.record["version"], commit.record)
         for commit in commits:
-            for folder, archived in commit.superseded:
-                folder.move_to(archived)
+            for path in commit.superseded:
+                (commit.table / path).move_to(commit.archive / path)
 
 
 class HeldCommits(CommitLog):
@@ -45,19 +43,16 @@ class HeldCommits(CommitLog):
         self._log = log
         self._held: list[Commit] = []
 
-    def versions(self, table: Folder) -> list[str]:
-        return [*self._log.versions(table), *self._held_for(table)]
-
-    def record(self, table: Folder, version: str) -> dict[str, Any]:
-        return self._held_for(table).get(version) or self._log.record(table, version)
+    def latest(self, table: Folder) -> dict[str, Any]:
+        """The table's newest held record, or else its newest stored one."""
+        held = [commit.record for commit in self._held if commit.table.path == table.path]
+        return held[-1] if held else self._log.latest(table)
 
     def add(self, *commits: Commit) -> None:
+        """Keep the commits for `release`."""
         self._held += commits
 
     def release(self) -> None:
         """Pass all held commits on to the underlying log."""
         self._log.add(*self._held)
         self._held = []
-
-    def _held_for(self, table: Folder) -> dict[str, dict[str, Any]]:
-        return {commit.version: commit.record for commit in self._held if commit.table.path == table.path}

@@ -8,10 +8,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from groovelake.folders import Folder
 from groovelake.runtime import shared_folder
 from groovelake.sinks.commits import CommitLog, HeldCommits
-from groovelake.sinks.folder import Folder
-from groovelake.sinks.tables import AppendTable, SlicedTable, Snapshot, write_measured
+from groovelake.sinks.formats import write_measured
+from groovelake.sinks.tables import AppendTable, ChangeLog, SlicedTable, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -30,15 +31,19 @@ class Lake:
 
     def snapshot(self, name: str, file_format: str = "parquet") -> Snapshot:
         """A table that each run replaces."""
-        return Snapshot(self.root / name, self.root / "archive" / name, self._commits, file_format=file_format)
+        return Snapshot(*self._places(name), file_format=file_format)
 
     def appending(self, name: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> AppendTable:
         """A table that runs add to."""
-        return AppendTable(self.root / name, self.root / "archive" / name, self._commits, partition_by, rebalance)
+        return AppendTable(*self._places(name), partition_by, rebalance)
+
+    def change_log(self, name: str, keys: Sequence[str]) -> ChangeLog:
+        """A table in which a stream keeps one current row per key."""
+        return ChangeLog(*self._places(name), keys=keys)
 
     def sliced(self, name: str, by: str, rebalance: bool = True) -> SlicedTable:
         """A table that runs replace slice by slice. Column `by` must have few values, such as months."""
-        return SlicedTable(self.root / name, self.root / "archive" / name, self._commits, [by], rebalance)
+        return SlicedTable(*self._places(name), [by], rebalance)
 
     @contextmanager
     def all_or_nothing(self) -> Iterator["Lake"]:
@@ -65,5 +70,8 @@ class Lake:
         """What all runs reported under `name`; column `reported` tells them apart and sorts by time."""
         return self.spark.read.json((self.root / "reports" / name).path)
 
+    def _places(self, name: str) -> tuple[Folder, Folder, CommitLog]:
+        return self.root / name, self.root / "archive" / name, self._commits
+
     def _report_folder(self, name: str) -> Folder:
         return self.root / "reports" / name / f"reported={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"

@@ -1,58 +1,31 @@
 """All-or-nothing writes on plain folders.
 
-Every write goes to a new, timestamped version folder and counts only once a small commit record names it.
-A job that stops half way therefore leaves the table as it was. Nothing is overwritten or deleted: what a
-write supersedes is moved to the archive afterwards. A table has one writer at a time.
+Every write goes to a new, timestamped version folder and counts only once a small commit record lists it among
+the table's `parts`. A job that stops half way therefore leaves the table as it was. Nothing is overwritten or
+deleted: what a write supersedes is moved to the archive afterwards. A table has one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groovelake.errors import NoDataError
+from groovelake.folders import Folder
 from groovelake.functions.hashing import fingerprint
 from groovelake.operators.dedup import keep_last
-from groovelake.runtime import NO_SUCCESS_MARKER
-from groovelake.sinks.commits import VERSION_PREFIX, Commit, CommitLog
-from groovelake.sinks.folder import Folder
-
-_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-FORMAT_OPTIONS = {
-    "parquet": {"compression": "zstd"},
-    "json": {"timestampFormat": _MICROSECONDS, "ignoreNullFields": "false"},
-    "csv": {
-        "timestampFormat": _MICROSECONDS,
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
-
-def write_measured(
-    rows: DataFrame, target: Folder, file_format: str, partition_by: Sequence[str], figures: Mapping[str, Column]
-) -> dict[str, Any]:
-    """Write `rows` to a new folder and return their number (`rows`) and the aggregates in `figures`.
-
-    They are measured in the write's own last stage, which costs no second pass and counts a retried task once.
-    """
-    observation = Observation()
-    measures = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
-    writer = rows.observe(observation, *measures).write.partitionBy(*partition_by)
-    writer.format(file_format).options(**FORMAT_OPTIONS[file_format], **NO_SUCCESS_MARKER).save(target.path)
-    return observation.get
+from groovelake.sinks.commits import RECORDS, VERSION_PREFIX, Commit, CommitLog
+from groovelake.sinks.formats import FORMAT_OPTIONS, write_measured
 
 
 @dataclass
 class StoredTable:
-    """What the three kinds of table share: version folders and their commit records.
+    """What all kinds of table share: version folders and their commit records.
 
     With `rebalance`, rows are shuffled by partition first. That gives few files per partition and still splits a
     very large one over many tasks. It is not worth a shuffle where there are only a handful of partitions.
@@ -65,48 +38,56 @@ class StoredTable:
     rebalance: bool = True
     file_format: str = "parquet"
 
-    def versions(self) -> list[str]:
-        """The committed versions, oldest first."""
-        return self.log.versions(self.folder)
+    def last_commit(self) -> dict[str, Any]:
+        """The newest commit record, with the figures measured in its write; empty before the first write."""
+        return self.log.latest(self.folder)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self.versions())
+        return bool(self.last_commit())
 
-    def last_commit(self) -> dict[str, Any]:
-        """The newest commit record; empty before the first write."""
-        versions = self.versions()
-        return self.log.record(self.folder, versions[-1]) if versions else {}
+    def next_number(self) -> int:
+        """The number, from 1, that the next commit will have."""
+        return self.last_commit().get("number", 0) + 1
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the last write was that streaming batch, the only one a restarted stream replays."""
-        return self.last_commit().get("batch_id") == batch_id
+    def parts(self) -> list[str]:
+        """The folders, relative to the table's own, that hold its current rows."""
+        return self.last_commit().get("parts", [])
+
+    def versions(self) -> list[str]:
+        """Every version that was ever committed, oldest first."""
+        records = (self.archive / RECORDS, self.folder / RECORDS)
+        return sorted(version for place in records for version in place.names(VERSION_PREFIX))
 
     def read(self) -> DataFrame | None:
         """The table's current rows, or None before the first write."""
-        versions = self.versions()
-        if not versions:
-            return None
-        schema = StructType.fromJson(self.log.record(self.folder, versions[-1])["schema"])
-        reader = self.folder.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        return self._load(reader.schema(schema), versions).select(*schema.names)
-
-    def _load(self, reader: DataFrameReader, versions: list[str]) -> DataFrame:
-        raise NotImplementedError
+        record = self.last_commit()
+        return self._load(record, record["parts"]) if record else None
 
-    def _next_version(self) -> str:
-        taken = self.folder.names(VERSION_PREFIX)
-        number = int(taken[-1].removeprefix(VERSION_PREFIX).split("-")[0]) + 1 if taken else 1
-        return f"{VERSION_PREFIX}{number:08d}-{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
+    def _data_in(self, part: str) -> Folder:
+        return self.folder / part
 
-    def _write(self, rows: DataFrame, target: Folder, figures: Mapping[str, Column]) -> dict[str, Any]:
+    def _load(self, record: Mapping[str, Any], parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        reader = self.folder.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        if self.partition_by:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.schema(schema).load([self._data_in(part).path for part in parts]).select(*schema.names)
+
+    def _write(self, rows: DataFrame, figures: Mapping[str, Column]) -> dict[str, Any]:
+        """Write `rows` to a new version folder, and return the record with which to commit it."""
+        number = self.next_number()
+        version = f"{VERSION_PREFIX}{number:08d}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        return write_measured(rows, target, self.file_format, self.partition_by, figures)
+        measured = write_measured(rows, self._data_in(version), self.file_format, self.partition_by, figures)
+        return {**measured, "number": number, "version": version, "schema": rows.schema.jsonValue()}
 
-    def _commit(self, version: str, rows: DataFrame, record: dict[str, Any], superseded: Iterable[str] = ()) -> None:
-        moves = [(self.folder / name, self.archive / name) for name in superseded]
-        self.log.add(Commit(self.folder, version, {**record, "schema": rows.schema.jsonValue()}, moves))
+    def _commit(self, record: dict[str, Any], parts: list[str]) -> None:
+        superseded = []
+        if previous := self.last_commit():
+            superseded = [*sorted(set(previous["parts"]) - set(parts)), f"{RECORDS}/{previous['version']}"]
+        self.log.add(Commit(self.folder, self.archive, {**record, "parts": parts}, superseded))
 
 
 class Snapshot(StoredTable):
@@ -126,29 +107,28 @@ class Snapshot(StoredTable):
         the same version. `figures` are aggregates to keep in the commit record; `check` sees them first, and
         stops the commit by raising.
         """
-        version = self._next_version()
-        data = self.folder / version / "data"
-        record = self._write(rows, data, figures)
+        record = self._write(rows, figures)
         if require_rows and not record["rows"]:
             raise NoDataError(f"no rows to publish to {self.folder.path}")
         if check:
             check(record)
+        version = record["version"]
+        written = self._load(record, [version])
         if with_csv:
-            written = rows.sparkSession.read.schema(rows.schema).format(self.file_format).load(data.path)
             written.write.options(**FORMAT_OPTIONS["csv"]).csv((self.folder / version / "csv").path)
-        self._commit(version, rows, record, superseded=self.versions()[-1:])
-        return self.read()
+        self._commit(record, [version])
+        return written
 
     def publish_if_changed(self, rows: DataFrame, with_csv: bool = False) -> DataFrame:
         """Like `publish`, but write nothing if the current version holds the same rows in any order."""
         content = fingerprint(rows.schema)
-        current = self.last_commit().get("fingerprint")
-        if current and self.read().columns == rows.columns and rows.agg(content).first()[0] == current:
-            return self.read()
+        current, stored = self.last_commit().get("fingerprint"), self.read()
+        if current and stored.columns == rows.columns and rows.agg(content).first()[0] == current:
+            return stored
         return self.publish(rows, with_csv=with_csv, fingerprint=content)
 
-    def _load(self, reader: DataFrameReader, versions: list[str]) -> DataFrame:
-        return reader.load((self.folder / versions[-1] / "data").path)
+    def _data_in(self, part: str) -> Folder:
+        return self.folder / part / "data"
 
 
 class AppendTable(StoredTable):
@@ -156,20 +136,64 @@ class AppendTable(StoredTable):
 
     def append(self, rows: DataFrame, **figures: Column) -> dict[str, Any]:
         """Add `rows` in one commit. Returns their number (`rows`) and the aggregates in `figures`."""
-        version = self._next_version()
-        measured = self._write(rows, self.folder / version, figures)
-        if measured["rows"] or not self.exists():
-            self._commit(version, rows, measured)
-        return measured
+        record = self._write(rows, figures)
+        stored = self.parts()
+        if record["rows"] or not stored:
+            self._commit(record, [*stored, record["version"]])
+        return {name: record[name] for name in ("rows", *figures)}
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a streaming batch, unless a restarted stream is replaying it."""
-        if not self.has_batch(batch_id):
+        """Add a streaming batch, unless it was the last to be added: a restarted stream replays that one."""
+        if self.last_commit().get("batch_id") != batch_id:
             self.append(rows, batch_id=F.lit(batch_id))
 
-    def _load(self, reader: DataFrameReader, versions: list[str]) -> DataFrame:
-        paths = [(self.folder / version).path for version in versions]
-        return reader.option("basePath", self.folder.path).load(paths)
+    def read_range(self, values: DataFrame) -> DataFrame | None:
+        """The stored rows within the range of the one column of `values`; None before the first write.
+
+        A load can only repeat rows from its own range, so the rest of a long history need not be read.
+        """
+        if (stored := self.read()) is None:
+            return None
+        (name,) = values.columns
+        least, greatest = values.agg(F.min(name), F.max(name)).first()
+        return stored.where(F.col(name).between(least, greatest))
+
+    def compact(self) -> None:
+        """Rewrite the table as one part. Worth doing now and then where many small appends have piled up."""
+        if len(self.parts()) > 1:
+            record = self._write(self.read(), {})
+            self._commit(self.last_commit() | record, [record["version"]])
+
+
+@dataclass
+class ChangeLog(AppendTable):
+    """A stream's current row per key, stored as the rows that each batch changed.
+
+    A batch costs what it changes, however large the table. Superseded rows are skipped on reading, and are
+    compacted away once `max_parts` batches have piled up.
+    """
+
+    keys: Sequence[str] = ()
+    max_parts: int = 50
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        """Make the `changed` rows current. A replayed batch only repeats itself, which no reader sees."""
+        self.append(changed.withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
+        if len(self.parts()) > self.max_parts:
+            self.compact()
+
+    def read(self) -> DataFrame | None:
+        """The current row of each key, or None before the first write."""
+        return self._current().drop("_batch_id") if self.exists() else None
+
+    def compact(self) -> None:
+        """Rewrite the table as one part, without its superseded rows."""
+        if len(self.parts()) > 1:
+            record = self._write(self._current(), {})
+            self._commit(record, [record["version"]])
+
+    def _current(self) -> DataFrame:
+        return keep_last(super().read(), self.keys, ["_batch_id"])
 
 
 class SlicedTable(StoredTable):
@@ -180,33 +204,33 @@ class SlicedTable(StoredTable):
 
         Slices listed in `also_clear` are replaced even if no row falls into them.
         """
-        prefix = f"{self.partition_by[0]}="
-        version = self._next_version()
-        record = self._write(rows, self.folder / version, figures)
-        for value in also_clear:
-            (self.folder / version / f"{prefix}{value}").create()
-        written = (self.folder / version).names(prefix)
-        previous = self.last_commit().get("slices", {})
-        if written or not self.exists():
-            superseded = [f"{previous[name]}/{name}" for name in written if name in previous]
-            self._commit(version, rows, {**record, "slices": previous | dict.fromkeys(written, version)}, superseded)
-        return [name.removeprefix(prefix) for name in written]
+        record = self._write(rows, figures)
+        version = record["version"]
+        written = [f"{version}/{name}" for name in (self.folder / version).names(f"{self.partition_by[0]}=")]
+        replaced = {*map(_slice_value, written), *map(str, also_clear)}
+        if replaced or not self.exists():
+            kept = [part for part in self.parts() if _slice_value(part) not in replaced]
+            self._commit(record, kept + written)
+        return sorted(replaced)
 
     def replace_changed(self, rows: DataFrame) -> list[str]:
         """Make the stored table hold exactly `rows`, writing only the slices whose content differs."""
         divider = self.partition_by[0]
         stored, proposed = (side.groupBy(divider).agg(fingerprint(rows.schema)) for side in (self.read(), rows))
-        changed = list({value for value, _ in set(stored.collect()) ^ set(proposed.collect())})
+        sightings = Counter(stored.union(proposed).collect())
+        changed = list({value for (value, _), sides in sightings.items() if sides == 1})
         return self.replace(rows.where(F.col(divider).isin(changed)), also_clear=changed) if changed else []
 
     def slices(self) -> list[str]:
         """The values of the stored slices, as text."""
-        return sorted(name.partition("=")[2] for name in self.last_commit().get("slices", {}))
+        return sorted(map(_slice_value, self.parts()))
 
     def read_slices(self, values: Sequence[object]) -> DataFrame | None:
-        """The stored rows of some slices, or None before the first write."""
-        stored = self.read()
-        return None if stored is None else stored.where(F.col(self.partition_by[0]).isin(list(values)))
+        """The stored rows of some slices, or None before the first write. Other slices are not even listed."""
+        if not (record := self.last_commit()):
+            return None
+        wanted = set(map(str, values))
+        return self._load(record, [part for part in record["parts"] if _slice_value(part) in wanted])
 
     def sharing_slices(self, rows: DataFrame) -> DataFrame | None:
         """The stored rows of the slices that `rows` fall into, or None before the first write."""
@@ -224,7 +248,6 @@ class SlicedTable(StoredTable):
             candidates = stored.withColumn("_incoming", F.lit(False)).unionByName(candidates)
         return self.replace(keep_last(candidates, keys, [*order, "_incoming"]).drop("_incoming"))
 
-    def _load(self, reader: DataFrameReader, versions: list[str]) -> DataFrame:
-        slices = self.log.record(self.folder, versions[-1])["slices"]
-        paths = [(self.folder / version / name).path for name, version in slices.items()]
-        return reader.option("basePath", self.folder.path).load(paths)
+
+def _slice_value(part: str) -> str:
+    return part.rpartition("=")[2]

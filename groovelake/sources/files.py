@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groovelake.folders import Folder
 from groovelake.functions import ColumnOrName, column
 from groovelake.functions.text import matches
 from groovelake.operators.dedup import keep_last
-from groovelake.sinks.folder import Folder
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 REPLACEMENT_CHARACTER = "\ufffd"

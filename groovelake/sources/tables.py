@@ -54,9 +54,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns and types its files really have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, require: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, require: Sequence[
     """
     if require:
         require_columns(read_as_stored(spark, data_dir, name), require)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

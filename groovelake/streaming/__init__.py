@@ -1,6 +1,6 @@
 """Structured Streaming forms of the ingest, upsert and monitoring jobs.
 
 Each comes as a function from a streaming DataFrame and a lake to a writer that is ready to start, and as a
-job that backfills it from a stored table. Progress and state are kept in the lake, so any of them can be
+job that runs it over a stored table. Progress and state are kept in the lake, so any of them can be
 stopped and started again.
 """

@@ -6,19 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
-from groovelake.sinks.tables import SlicedTable
-from groovelake.sources.tables import read_table
-from groovelake.streaming.inbox import backfill, for_each_batch, in_any_order
+from groovelake.sinks.tables import ChangeLog
+from groovelake.streaming.inbox import catch_up, checkpointed
 
-BUCKETS = 8
 
-
-def campaign_calendars(lake: Lake) -> SlicedTable:
+def campaign_calendars(lake: Lake) -> ChangeLog:
     """The table that `track_campaign_days` maintains: one row per campaign, with its sorted `days`."""
-    return lake.sliced("state/campaign_days", by="bucket")
+    return lake.change_log("state/campaign_days", ["campaign_id"])
 
 
 def track_campaign_days(ad_days: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -27,16 +23,8 @@ def track_campaign_days(ad_days: DataFrame, lake: Lake) -> DataStreamWriter:
     A counter of silent days could not take a late row back. The set can, the calendar bounds its size, and
     each task reduces its rows to such sets before the shuffle, so a busy campaign costs no more than another.
     """
-    calendars = (
-        ad_days.groupBy("campaign_id")
-        .agg(F.sort_array(F.collect_set("stat_date")).alias("days"))
-        .withColumn("bucket", F.pmod(F.hash("campaign_id"), BUCKETS))
-    )
-
-    def handle(changed: DataFrame, _: int) -> None:
-        campaign_calendars(lake).upsert(materialize(changed, lake.spark), ["campaign_id"])
-
-    return for_each_batch(calendars, lake, "campaign_days", handle, mode="update")
+    calendars = ad_days.groupBy("campaign_id").agg(F.sort_array(F.collect_set("stat_date")).alias("days"))
+    return checkpointed(calendars, lake, "campaign_days", "update").foreachBatch(campaign_calendars(lake).update)
 
 
 def idle_spells(calendars: DataFrame, today: date, patience: int) -> DataFrame:
@@ -63,6 +51,5 @@ def stream_campaign_inactivity(
 ) -> DataFrame:
     """Stream the ad rows into each campaign's calendar, and return its long spells without data."""
     lake = Lake(spark, root)
-    ad_days = read_table(spark, data_dir, "ad_days").select("record_id", "campaign_id", "stat_date")
-    backfill(lake, track_campaign_days, "ad_days", ad_days, in_any_order("record_id"))
+    catch_up(lake, track_campaign_days, data_dir, "ad_days")
     return idle_spells(campaign_calendars(lake).read(), as_of.date(), patience)

@@ -1,16 +1,20 @@
-"""Feeding streaming jobs from a folder in which Parquet files arrive."""
+"""Feeding streaming jobs: from a folder in which Parquet files arrive, or from a stored table."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from groovelake.folders import Folder
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import SCHEMAS
+from groovelake.sources.tables import SCHEMAS, read_table, table_path
 
 StreamingJob = Callable[[DataFrame, Lake], DataStreamWriter]
-DELIVERIES = 3
+# A stored table is taken in at least this many batches, so that a stop never costs all of the work.
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 def read_inbox(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -18,43 +22,59 @@ def read_inbox(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
 
 
-def for_each_batch(
-    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands every batch to `handle` and keeps its progress in the lake under `name`."""
-    progress = (lake.root / "checkpoints" / name).path
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(handle)
+def checkpointed(stream: DataFrame, lake: Lake, name: str, mode: str = "append") -> DataStreamWriter:
+    """A writer that keeps its progress and state in the lake under `name`."""
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", (lake.root / "checkpoints" / name).path)
 
 
-def in_any_order(key: str, deliveries: int = DELIVERIES) -> Column:
-    """A delivery number that deals rows out evenly by the hash of a column."""
-    return F.pmod(F.hash(key), deliveries)
+def catch_up(lake: Lake, job: StreamingJob, data_dir: str, table: str, wanted: Column | None = None) -> None:
+    """Run a streaming job over the files of an input table that it has not seen yet, in any order, and stop.
 
-
-def in_time_order(rows: DataFrame, moment: str, deliveries: int = DELIVERIES) -> Column:
-    """A delivery number that rises with a timestamp, giving deliveries of about equal size."""
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(F.unix_micros(moment), shares)).first()[0] or []
-    return sum(((F.unix_micros(moment) > end).cast("int") for end in ends), F.lit(0))
+    A table that is a folder is streamed where it lies, and the next run picks up the files added since. Spark
+    cannot divide one file among batches, so a table that is a single file is taken as fixed: its rows, or just
+    the `wanted` ones, are copied into the lake once, in several files.
+    """
+    spark = lake.spark
+    source, rows = Folder(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
+    if source.is_file():
+        copy = lake.appending(f"inbox/{job.__name__}")
+        if not copy.exists():
+            copy.append((rows if wanted is None else rows.where(wanted)).repartition(MIN_BATCHES))
+        source, rows = copy.folder / copy.parts()[0], copy.read()
+    files_per_batch = min(max(1, ceil(len(rows.inputFiles()) / MIN_BATCHES)), MAX_FILES_PER_BATCH)
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+    _run_until_caught_up(job(stream, lake))
 
 
-def backfill(lake: Lake, job: StreamingJob, table: str, rows: DataFrame, delivery: Column) -> None:
-    """Run stored `rows` of an input table through a streaming job, one numbered delivery at a time.
+def replay_in_order(lake: Lake, job: StreamingJob, data_dir: str, table: str, moment: str) -> None:
+    """Backfill a streaming job that needs its rows in the order of timestamp `moment`, from an input table.
 
-    The job is started for each delivery and stops when it has caught up. A backfill that is interrupted
-    carries on with the deliveries that were still waiting.
+    A table's files are in no such order, so it is copied once, as deliveries that each cover one period. They are
+    moved into an inbox one by one, and a replay that is interrupted carries on with those still waiting.
     """
-    waiting = lake.appending(f"backfill/{job.__name__}", partition_by=["delivery"], rebalance=False)
-    if not waiting.exists():
-        waiting.append(rows.withColumn("delivery", F.lpad(delivery, 6, "0")))
-    deliveries, inbox = waiting.folder / waiting.versions()[0], lake.root / "inbox" / job.__name__
+    rows = read_table(lake.spark, data_dir, table)
+    copy = lake.appending(f"backfill/{job.__name__}", partition_by=["delivery"], rebalance=False)
+    if not copy.exists():
+        copy.append(rows.withColumn("delivery", F.lpad(_period(rows, moment), 6, "0")))
+    waiting, inbox = copy.folder / copy.parts()[0], lake.root / "inbox" / job.__name__
     inbox.create()
-    writer = job(read_inbox(lake.spark, inbox.path, table), lake).trigger(availableNow=True)
-    pending = deliveries.names("delivery=")
-    for name in pending:
-        (deliveries / name).move_to(inbox / name)
-        writer.start().awaitTermination()
-    if not pending:
+    writer = job(read_inbox(lake.spark, inbox.path, table), lake)
+    deliveries = waiting.names("delivery=")
+    for name in deliveries:
+        (waiting / name).move_to(inbox / name)
+        _run_until_caught_up(writer)
+    if not deliveries:
         # An empty delivery still lets the job finish what had arrived, and create its tables.
         rows.limit(0).write.mode("append").parquet((inbox / "empty").path)
-        writer.start().awaitTermination()
+        _run_until_caught_up(writer)
+
+
+def _run_until_caught_up(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _period(rows: DataFrame, moment: str) -> Column:
+    """A number that rises with `moment` and divides the rows into parts of about equal size."""
+    shares = [part / MIN_BATCHES for part in range(1, MIN_BATCHES)]
+    ends = rows.agg(F.percentile_approx(F.unix_micros(moment), shares)).first()[0] or []
+    return sum(((F.unix_micros(moment) > end).cast("int") for end in ends), F.lit(0))

@@ -1,6 +1,6 @@
 """Streams that keep zone tables up to date as deliveries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,9 +11,7 @@ from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable, SlicedTable
 from groovelake.sources.documents import explode_numbered, read_members
-from groovelake.sources.files import files_in
-from groovelake.sources.tables import read_table
-from groovelake.streaming.inbox import backfill, for_each_batch, in_any_order
+from groovelake.streaming.inbox import catch_up, checkpointed
 
 
 def link_points(lake: Lake) -> AppendTable:
@@ -39,14 +37,13 @@ def ingest_link_replies(files: DataFrame, lake: Lake) -> DataStreamWriter:
             lambda: lake.appending("raw/link_replies_set_aside").append_batch(other_shapes, batch_id),
         )
 
-    return for_each_batch(files, lake, "link_points", handle)
+    return checkpointed(files.where(_is_link_reply()), lake, "link_points").foreachBatch(handle)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landing link-page replies into the raw zone and return its points."""
     lake = Lake(spark, root)
-    files = files_in(read_table(spark, data_dir, "lake_files"), "landing", "links")
-    backfill(lake, ingest_link_replies, "lake_files", files, in_any_order("file_id"))
+    catch_up(lake, ingest_link_replies, data_dir, "lake_files", _is_link_reply())
     return link_points(lake).read()
 
 
@@ -75,12 +72,15 @@ def upsert_audience(days: DataFrame, lake: Lake) -> DataStreamWriter:
         )
         lake.note("audience_stream_batches", batch_id=batch_id, dropped_rows=dropped)
 
-    return for_each_batch(days, lake, "audience_current", handle)
+    return checkpointed(days, lake, "audience_current").foreachBatch(handle)
 
 
 def stream_audience_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the audience rows into a table with one current row per artist and day, and return it."""
     lake = Lake(spark, root)
-    days = read_table(spark, data_dir, "audience_days")
-    backfill(lake, upsert_audience, "audience_days", days, in_any_order("record_id"))
+    catch_up(lake, upsert_audience, data_dir, "audience_days")
     return current_audience(lake).read().drop("month")
+
+
+def _is_link_reply() -> Column:
+    return (F.col("lake_zone") == "landing") & (F.col("service") == "links")

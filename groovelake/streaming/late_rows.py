@@ -7,10 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import lookup, stack
 from groovelake.providers.daily_feeds import DAY_KEY, with_clean_keys
-from groovelake.runtime import materialize, together
+from groovelake.runtime import cached, materialize, together
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import read_table
-from groovelake.streaming.inbox import backfill, for_each_batch, in_time_order
+from groovelake.streaming.inbox import checkpointed, replay_in_order
 
 ACCEPTED_TABLE = "staging/video_accepted"
 SIDE_TABLE = "staging/video_set_aside"
@@ -18,23 +17,23 @@ MARKS_TABLE = "state/video_marks"
 VERDICTS = ("accepted", "late", "invalid")
 
 
-def first_deliveries(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """For each channel and valid date in `rows` or in the earlier batches' `marks`, when it was `reached_at`."""
-    delivered = rows.dropna(subset="stat_date").select(*DAY_KEY, F.col("processed_at").alias("reached_at"))
-    known = delivered if marks is None else delivered.unionByName(marks)
-    return known.groupBy(*DAY_KEY).agg(F.min("reached_at").alias("reached_at"))
-
-
-def with_verdict(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Add one of `VERDICTS`. A row is late if its channel had delivered its date, or a later one, before.
+def dates_reached(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """When each channel first delivered each date or a later one (`reached_at`), given earlier batches' `marks`.
 
     The window runs over a channel's dates rather than its rows, so it stays short for a busy channel too.
     """
+    delivered = rows.dropna(subset="stat_date").select(*DAY_KEY, F.col("processed_at").alias("reached_at"))
+    known = delivered if marks is None else delivered.unionByName(marks)
     this_or_later = Window.partitionBy("artist").orderBy(F.desc("stat_date"))
-    passed = first_deliveries(rows, marks).withColumn("reached_at", F.min("reached_at").over(this_or_later))
+    return known.groupBy(*DAY_KEY).agg(F.min(F.min("reached_at")).over(this_or_later).alias("reached_at"))
+
+
+def with_verdict(rows: DataFrame, reached: DataFrame) -> DataFrame:
+    """Add one of `VERDICTS`. A row is late if its channel had `reached` its date before."""
     late = F.col("reached_at") < F.col("processed_at")
     verdict = F.when(F.isnull("stat_date"), "invalid").when(late, "late").otherwise("accepted")
-    return lookup(rows, passed, DAY_KEY, spread_by="record_id").withColumn("verdict", verdict).drop("reached_at")
+    timed = lookup(rows, reached, DAY_KEY, spread_by="record_id", costly=True)
+    return timed.withColumn("verdict", verdict).drop("reached_at")
 
 
 def sort_out_late_rows(days: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -45,19 +44,19 @@ def sort_out_late_rows(days: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marks = lake.snapshot(MARKS_TABLE)
-        if marks.has_batch(batch_id):
+        if marks.last_commit().get("batch_id") == batch_id:
             return
-        before = marks.read()
-        judged = materialize(with_verdict(with_clean_keys(batch.distinct()).dropna(subset="artist"), before))
+        reached = materialize(dates_reached(batch, marks.read()))
         accepted = F.col("verdict") == "accepted"
-        together(
-            lake.spark,
-            lambda: lake.appending(ACCEPTED_TABLE).append_batch(judged.where(accepted), batch_id),
-            lambda: lake.appending(SIDE_TABLE).append_batch(judged.where(~accepted), batch_id),
-        )
-        marks.publish(keep_last(first_deliveries(judged, before), ["artist"], ["stat_date"]), batch_id=F.lit(batch_id))
+        with cached(with_verdict(batch.distinct(), reached)) as judged:
+            together(
+                lake.spark,
+                lambda: lake.appending(ACCEPTED_TABLE).append_batch(judged.where(accepted), batch_id),
+                lambda: lake.appending(SIDE_TABLE).append_batch(judged.where(~accepted), batch_id),
+            )
+        marks.publish(keep_last(reached, ["artist"], ["stat_date"]), batch_id=F.lit(batch_id))
 
-    return for_each_batch(days, lake, "video_marks", handle)
+    return checkpointed(with_clean_keys(days).dropna(subset="artist"), lake, "video_marks").foreachBatch(handle)
 
 
 def lateness_summary(lake: Lake) -> DataFrame:
@@ -80,6 +79,5 @@ def lateness_summary(lake: Lake) -> DataFrame:
 def stream_late_video_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the short-video deliveries past the high-water mark, and count per channel what it costs."""
     lake = Lake(spark, root)
-    days = read_table(spark, data_dir, "video_days")
-    backfill(lake, sort_out_late_rows, "video_days", days, in_time_order(days, "processed_at"))
+    replay_in_order(lake, sort_out_late_rows, data_dir, "video_days", "processed_at")
     return lateness_summary(lake)

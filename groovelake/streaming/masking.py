@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from groovelake.operations.logs import LINE, mask_lines
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
-from groovelake.streaming.inbox import backfill, in_time_order
+from groovelake.streaming.inbox import checkpointed, replay_in_order
 
 MASKED_TABLE = "curated/masked_log_stream"
 
@@ -17,13 +17,13 @@ def mask_shipped_logs(lines: DataFrame, lake: Lake, shipping_delay: str = "2 day
     The watermark lets Spark forget a line's key after that time, so the state does not grow with history.
     """
     distinct = lines.withWatermark("logged_at", shipping_delay).dropDuplicatesWithinWatermark(LINE)
-    places = {"path": lake.root / MASKED_TABLE, "checkpointLocation": lake.root / "checkpoints/masked_log_stream"}
-    return mask_lines(distinct).writeStream.format("parquet").options(**{key: at.path for key, at in places.items()})
+    writer = checkpointed(mask_lines(distinct), lake, "masked_log_stream")
+    return writer.format("parquet").option("path", (lake.root / MASKED_TABLE).path)
 
 
 def stream_log_masking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log lines, in the order in which they were logged, into a masked table without repeats."""
     lake = Lake(spark, root)
-    lines = read_table(spark, data_dir, "log_lines")
-    backfill(lake, mask_shipped_logs, "log_lines", lines, in_time_order(lines, "logged_at"))
-    return spark.read.schema(mask_lines(lines).schema).parquet((lake.root / MASKED_TABLE).path)
+    replay_in_order(lake, mask_shipped_logs, data_dir, "log_lines", "logged_at")
+    layout = mask_lines(read_table(spark, data_dir, "log_lines")).schema
+    return spark.read.schema(layout).parquet((lake.root / MASKED_TABLE).path)

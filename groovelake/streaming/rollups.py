@@ -7,21 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from groovelake.functions.dates import month_start, utc_day
+from groovelake.functions.dates import utc_day
 from groovelake.functions.metrics import engagement_rate
 from groovelake.functions.numbers import totals
 from groovelake.functions.text import trimmed
 from groovelake.operations.logins import success_duration, success_figures
-from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
-from groovelake.sinks.tables import SlicedTable, Snapshot
-from groovelake.sources.tables import read_table
-from groovelake.streaming.inbox import backfill, for_each_batch, in_any_order
+from groovelake.sinks.tables import ChangeLog, Snapshot
+from groovelake.streaming.inbox import catch_up, checkpointed
 
 
-def video_totals(lake: Lake) -> SlicedTable:
+def video_totals(lake: Lake) -> ChangeLog:
     """The table that `roll_up_video_readings` maintains."""
-    return lake.sliced("curated/video_reading_totals", by="month")
+    return lake.change_log("curated/video_reading_totals", ["artist", "stat_date"])
 
 
 def roll_up_video_readings(posts: DataFrame, lake: Lake, lateness: str | None = None) -> DataStreamWriter:
@@ -39,22 +37,15 @@ def roll_up_video_readings(posts: DataFrame, lake: Lake, lateness: str | None =
         *totals("video_views", "likes", "comments", "shares"),
         F.max_by("followers", reported).alias("followers"),
     )
-    days = sums.withColumn("stat_date", utc_day("stat_date.start")).withColumns(
-        {"engagement_rate": engagement_rate(scale=4), "month": month_start("stat_date")}
-    )
-
-    def handle(changed: DataFrame, _: int) -> None:
-        video_totals(lake).upsert(materialize(changed, lake.spark), ["artist", "stat_date"])
-
-    return for_each_batch(days, lake, "video_reading_totals", handle, mode="update")
+    days = sums.withColumns({"stat_date": utc_day("stat_date.start"), "engagement_rate": engagement_rate(scale=4)})
+    return checkpointed(days, lake, "video_reading_totals", "update").foreachBatch(video_totals(lake).update)
 
 
 def stream_video_daily_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the video readings into daily totals per channel, and return those."""
     lake = Lake(spark, root)
-    posts = read_table(spark, data_dir, "video_posts")
-    backfill(lake, roll_up_video_readings, "video_posts", posts, in_any_order("video_id"))
-    return video_totals(lake).read().drop("month")
+    catch_up(lake, roll_up_video_readings, data_dir, "video_posts")
+    return video_totals(lake).read()
 
 
 def login_windows(lake: Lake) -> Snapshot:
@@ -76,12 +67,11 @@ def track_login_success(runs: DataFrame, lake: Lake) -> DataStreamWriter:
     def handle(everything: DataFrame, _: int) -> None:
         login_windows(lake).publish(everything)
 
-    return for_each_batch(figures, lake, "login_windows", handle, mode="complete")
+    return checkpointed(figures, lake, "login_windows", "complete").foreachBatch(handle)
 
 
 def stream_refresh_success_rate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the login attempts into sliding seven-day success rates per service, and return those."""
     lake = Lake(spark, root)
-    runs = read_table(spark, data_dir, "refresh_runs")
-    backfill(lake, track_login_success, "refresh_runs", runs, in_any_order("run_id"))
+    catch_up(lake, track_login_success, data_dir, "refresh_runs")
     return login_windows(lake).read()

@@ -48,9 +48,19 @@ def load_platforms(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
     return merge_members(dimension(lake, "platforms"), offered, ["platform"], "platform_id")
 
 
-def with_platform_key(lake: Lake, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
-    """Add the `platform_id` of column `platform`."""
-    return lookup(rows, dimension(lake, "platforms").read().select("platform", "platform_id"), ["platform"], spread_by)
+def platform_keys(lake: Lake) -> DataFrame:
+    """The stored `platform_id` of every `platform`."""
+    return dimension(lake, "platforms").read().select("platform", "platform_id")
+
+
+def platform_key(lake: Lake, platform: str) -> Column:
+    """The stored key of one platform, for rows that all belong to it."""
+    return platform_keys(lake).where(F.col("platform") == platform).select("platform_id").scalar()
+
+
+def artist_keys(lake: Lake) -> DataFrame:
+    """The stored `artist_id` of every `artist_name`."""
+    return dimension(lake, "artists").read().select("artist_name", "artist_id")
 
 
 def campaign_artists(ad_days: DataFrame) -> DataFrame:
@@ -113,14 +123,15 @@ def track_mentions(
         names = ad_days.select("campaign_name").distinct()
         artist, title = campaign_lead("campaign_name"), campaign_track("campaign_name")
         mentions.append(names.select(F.lit(3).alias("source"), artist.alias("artist"), title.alias("title")))
-    titled = materialize(stack(mentions).withColumn("track_title", trimmed("title")).dropna(subset="track_title"))
-    return with_artist_name(titled, roster, spread_by="title").select(
+    titled = stack(mentions).withColumn("track_title", trimmed("title")).dropna(subset="track_title")
+    named = with_artist_name(titled, roster, spread_by="title", costly=True).select(
         F.lower("artist_name").alias("artist_key"),
         F.lower("track_title").alias("title_key"),
         F.struct("source", "line_id", "artist_name", "track_title").alias("precedence"),
         F.when(F.trim("content_type") == "Album", "Album").otherwise("Song").alias("content_type"),
         *[clean_code(code).alias(code) for code in CODES],
     )
+    return materialize(named)
 
 
 def track_catalogue(mentions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -128,8 +139,9 @@ def track_catalogue(mentions: DataFrame, stored: DataFrame | None = None) -> Dat
 
     An ISRC names one recording, so it goes to the first track that claims it, unless a `stored` one has it.
     """
-    claims = absent_from(mentions.dropna(subset="isrc"), stored, ["isrc"])
-    owned = keep_first(claims, ["isrc"], ["precedence"]).select(*TRACK_KEY, "precedence", "isrc")
+    first_claims = keep_first(mentions.dropna(subset="isrc"), ["isrc"], ["precedence"])
+    taken = None if stored is None else stored.dropna(subset="isrc")
+    owned = absent_from(first_claims, taken, ["isrc"]).select(*TRACK_KEY, "precedence", "isrc")
     return (
         stack([mentions.drop("isrc"), owned])
         .groupBy(*TRACK_KEY)
@@ -144,9 +156,9 @@ def track_catalogue(mentions: DataFrame, stored: DataFrame | None = None) -> Dat
 def load_tracks(lake: Lake, mentions: DataFrame) -> DataFrame:
     """Merge `track_mentions` into the track dimension. Their artists must have been loaded."""
     table = dimension(lake, "tracks")
-    artists = dimension(lake, "artists").read().select("artist_name", "artist_id")
-    catalogue = lookup(track_catalogue(mentions, table.read()), artists, ["artist_name"], spread_by="title_key")
-    offered = catalogue.withColumn("load_run", F.lit(len(table.versions()) + 1))
+    catalogue = track_catalogue(mentions, table.read())
+    keyed = lookup(catalogue, artist_keys(lake), ["artist_name"], spread_by="title_key", costly=True)
+    offered = keyed.withColumn("load_run", F.lit(table.next_number()))
     return merge_members(table, offered, TRACK_KEY, "track_id", fill=["artist_id", *CODES])
 
 
@@ -176,7 +188,7 @@ def upsert_statement_tracks(lake: Lake, lines: DataFrame, roster: DataFrame, loa
     )
     track = ["artist_name", "track_title"]
     offered = (
-        with_artist_name(spellings, roster, spread_by="title")
+        with_artist_name(spellings, roster, spread_by="title", costly=True)
         .groupBy(*track)
         .agg(*[_first_known(code, "line_id") for code in CODES], F.lit(load_run).alias("load_run"))
     )
@@ -218,16 +230,15 @@ def describe_campaigns(ad_days: DataFrame, roster: DataFrame) -> DataFrame:
         "artist_name": F.coalesce("artist_name", "artist"),
         "track_title": campaign_track("campaign_name"),
     }
-    return with_roster_entry(campaigns, roster).withColumns(derived).drop("artist", "tracked")
+    named = with_roster_entry(campaigns, roster, spread_by="campaign_id", costly=True)
+    return named.withColumns(derived).drop("artist", "tracked")
 
 
 def load_campaigns(lake: Lake, ad_days: DataFrame, roster: DataFrame) -> DataFrame:
     """Replace the campaign dimension. Artists and platforms must have been loaded."""
     campaigns = describe_campaigns(ad_days, roster)
-    artists = dimension(lake, "artists").read().select("artist_name", "artist_id")
-    keyed = lookup(campaigns.withColumn("platform", F.lit("ads")), artists, ["artist_name"])
-    keyed = with_platform_key(lake, keyed, "campaign_id")
-    return dimension(lake, "campaigns").publish(keyed.select(*campaigns.columns, "artist_id", "platform_id"))
+    keyed = lookup(campaigns, artist_keys(lake), ["artist_name"], spread_by="campaign_id", costly=True)
+    return dimension(lake, "campaigns").publish(keyed.withColumn("platform_id", platform_key(lake, "ads")))
 
 
 def campaign_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

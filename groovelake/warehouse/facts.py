@@ -26,12 +26,14 @@ from groovelake.sinks.tables import AppendTable
 from groovelake.sources.tables import read_tables
 from groovelake.warehouse.dimensions import (
     TRACK_KEY,
+    artist_keys,
     dimension,
     load_artists,
     load_platforms,
     load_tracks,
+    platform_key,
+    platform_keys,
     track_mentions,
-    with_platform_key,
 )
 
 # What a transaction is booked with where its source leaves a gap.
@@ -60,15 +62,15 @@ def fact_table(lake: Lake, name: str) -> AppendTable:
 
 def keyed_roster(lake: Lake, roster: DataFrame) -> DataFrame:
     """The roster's aliases with the `artist_name` and stored `artist_id` that each stands for."""
-    artists = dimension(lake, "artists").read().select("artist_name", "artist_id")
-    return materialize(lookup(roster.select("alias", "artist_name"), artists, ["artist_name"]))
+    aliases = roster.select("alias", "artist_name")
+    return materialize(lookup(aliases, artist_keys(lake), ["artist_name"], spread_by="alias"))
 
 
 def with_track_key(lake: Lake, rows: DataFrame, title: str, spread_by: str | None = None) -> DataFrame:
     """Add the stored `track_id` of `artist_name` and the given title column; null if there is none."""
     tracks = dimension(lake, "tracks").read().select(*TRACK_KEY, "track_id")
     named = rows.withColumns({"artist_key": F.lower("artist_name"), "title_key": folded(title)})
-    return lookup(named, tracks, TRACK_KEY, spread_by).drop(*TRACK_KEY)
+    return lookup(named, tracks, TRACK_KEY, spread_by, costly=True).drop(*TRACK_KEY)
 
 
 def transactions(lines: DataFrame, bank_entries: DataFrame) -> DataFrame:
@@ -112,12 +114,15 @@ def load_financial_facts(lake: Lake, lines: DataFrame, bank_entries: DataFrame,
     # Keys are resolved once per distinct spelling, so the transactions themselves go through a single join.
     spelling = ["artist", "title"]
     spellings = lines.select(*spelling).fillna("").distinct()
-    keys = with_track_key(lake, with_roster_entry(spellings, keyed_roster(lake, roster), "title"), "title")
-    booked = with_platform_key(lake, transactions(lines, bank_entries).fillna("", spelling), "source_id")
-    keyed = lookup(booked, materialize(keys), spelling, spread_by="source_id")
+    named = with_roster_entry(spellings, keyed_roster(lake, roster), spread_by="title", costly=True)
+    keys = with_track_key(lake, named, "title")
+    booked = transactions(lines, bank_entries).fillna("", spelling)
+    keyed = lookup(booked, platform_keys(lake), ["platform"], spread_by="source_id")
+    keyed = lookup(keyed, materialize(keys), spelling, spread_by="source_id")
     facts = keyed.select(*TRANSACTION_COLUMNS, "platform_id", month_start("transaction_date").alias("month"))
     table = fact_table(lake, "financial_transactions")
-    loaded = table.append(absent_from(facts, table.read(), ["origin", "source_id"]), **revenue_and_expenses())
+    stored = table.read_range(booked.select("source_id"))
+    loaded = table.append(absent_from(facts, stored, ["origin", "source_id"]), **revenue_and_expenses())
     lake.note("financial_loads", transactions=loaded.pop("rows"), **loaded)
     return table.read()
 
@@ -135,19 +140,20 @@ def load_streaming_facts(
 ) -> DataFrame:
     """Append audience days load by load. A late day is added; a revision of a stored day is not."""
     days, aliases = with_clean_keys(days), keyed_roster(lake, roster)
-    keyed = with_roster_entry(days, aliases, spread_by="record_id")
     table = fact_table(lake, "streaming_performance")
 
     def append_loads() -> None:
-        for load_run, load in enumerate(split_at(keyed.dropna(subset=ARTIST_DAY), "processed_at", cutoffs), 1):
-            facts = keep_last(load, ARTIST_DAY, DELIVERY_ORDER).select(
+        for load_run, load in enumerate(split_at(days.dropna(subset="stat_date"), "processed_at", cutoffs), 1):
+            keyed = with_roster_entry(load, aliases, spread_by="record_id").dropna(subset="artist_id")
+            facts = keep_last(keyed, ARTIST_DAY, DELIVERY_ORDER).select(
                 *ARTIST_DAY,
                 "artist_name",
                 F.lit("audience").alias("platform"),
                 *[or_zero(name).alias(name) for name in audience.COUNTS],
                 F.lit(load_run).alias("load_run"),
+                platform_key(lake, "audience").alias("platform_id"),
             )
-            _append_new(table, with_platform_key(lake, facts, "stat_date"), ARTIST_DAY)
+            _append_new(table, facts, ARTIST_DAY, source=load)
 
     together(lake.spark, append_loads, lambda: lake.report("streaming_fact_rejects", _rejects(days, aliases)))
     return table.read()
@@ -171,12 +177,12 @@ def load_social_facts(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFra
         .dropna(subset="artist_id")
         .groupBy(*ARTIST_DAY, "artist_name")
         .agg(F.lit("video").alias("platform"), *totals(*video.COUNTS))
-        .withColumn("engagement_rate", engagement_rate(scale=4))
+        .withColumns({"engagement_rate": engagement_rate(scale=4), "platform_id": platform_key(lake, "video")})
     )
     table = fact_table(lake, "social_media_performance")
     together(
         lake.spark,
-        lambda: _append_new(table, with_platform_key(lake, facts, "stat_date"), ARTIST_DAY),
+        lambda: _append_new(table, facts, ARTIST_DAY, source=with_clean_keys(days)),
         lambda: lake.report("social_fact_rejects", _rejects(with_clean_keys(days), aliases)),
     )
     return table.read()
@@ -194,7 +200,7 @@ def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame) -> DataFram
     """Append promotion-link visits. Rows that share a key add up; rows exported twice count once."""
     aliases = keyed_roster(lake, roster)
     visits = (
-        with_roster_entry(links.distinct(), aliases, spread_by="stat_date")
+        with_roster_entry(links.distinct(), aliases, spread_by="stat_date", costly=True)
         .dropna(subset=ARTIST_DAY)
         .withColumns({"track_title": trimmed("track"), "traffic_source": folded("traffic_source")})
         .groupBy(*LINK_KEY)
@@ -205,7 +211,7 @@ def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame) -> DataFram
     table = fact_table(lake, "link_analytics")
     together(
         lake.spark,
-        lambda: _append_new(table, facts, LINK_KEY),
+        lambda: _append_new(table, facts, LINK_KEY, source=links),
         lambda: lake.report("link_fact_rejects", _rejects(links, aliases)),
     )
     return table.read()
@@ -232,11 +238,14 @@ def _load_keys(lake: Lake, roster: DataFrame, lines: DataFrame | None = None, li
         load_tracks(lake, mentions)
 
 
-def _append_new(table: AppendTable, facts: DataFrame, key: Sequence[str]) -> None:
-    table.append(absent_from(facts, table.read(), key).withColumn("month", month_start("stat_date")))
+def _append_new(table: AppendTable, facts: DataFrame, key: Sequence[str], source: DataFrame) -> None:
+    """Append the facts whose key is new, looking for it only in the months that their `source` rows span."""
+    month = month_start("stat_date").alias("month")
+    table.append(absent_from(facts, table.read_range(source.select(month)), key).select("*", month))
 
 
 def _rejects(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """How many rows of each artist a load leaves out, and why."""
     counted = rows.groupBy("artist", F.isnull("stat_date").alias("undated")).count()
     reason = F.when(F.isnull("artist_id"), "unknown_artist").when(F.col("undated"), "invalid_date")
     rejected = with_roster_entry(counted, aliases).withColumn("reason", reason).dropna(subset="reason")

@@ -3,20 +3,25 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from groovelake.runtime import build_session
+from groovelake.runtime import ONE_MACHINE_OPTIONS, build_session
+from groovelake.sinks.formats import write_measured
 from groovelake.sinks.lake import Lake
-from groovelake.sinks.tables import write_measured
 from tests.support.odd_files import odd_files
 from tests.support.odd_rows import odd_rows
+from tests.support.plans import scale_hazards
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
+        **ONE_MACHINE_OPTIONS,
+        # Thousands of tiny stages never repay the JVM's optimising compiler or large memory pages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "3g",
         # Days are UTC days whatever the session thinks, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -49,6 +54,28 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run_job(request, spark, cluster, data_dir, monkeypatch):
+    """Run a job on `data_dir`, and fail if it writes or returns a frame with `scale_hazards`.
+
+    The odd tables are planned as on a cluster, so that the paths for large data are compared as well.
+    """
+    session = cluster if request.node.callspec.params["data_dir"] == "odd_dir" else spark
+    written, make_writer = [], DataFrameWriter.__init__
+
+    def note_frame(writer, frame):
+        written.append(frame)
+        make_writer(writer, frame)
+
+    def run(job):
+        result = job(session, data_dir)
+        assert not [hazard for frame in (*written, result) for hazard in scale_hazards(frame)]
+        return result
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_frame)
+    return run
+
+
 @pytest.fixture
 def tables(spark, tmp_path_factory):
     """Write input tables from lists of rows and return their folder. Tables not named are empty."""

@@ -1,5 +1,7 @@
 """Looking at how Spark runs a frame."""
 
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 
@@ -10,3 +12,15 @@ def physical_plan(frame):
 def largest_partition_share(frame):
     partitions = frame.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
     return max(partitions.value_counts().field("counts").to_pylist()) / len(partitions)
+
+
+def scale_hazards(frame):
+    """The steps of a frame's plan that pair every row with every other, or put a whole table into one window."""
+    steps = [line.lstrip(" :+-") for line in physical_plan(frame).splitlines()]
+    pairings = [step for step in steps if step.startswith(("CartesianProduct", "BroadcastNestedLoopJoin"))]
+    gatherings = [
+        step
+        for step, below in pairwise(steps)
+        if step.startswith(("Window", "Sort ")) and below.startswith("Exchange SinglePartition")
+    ]
+    return pairings + gatherings

@@ -10,7 +10,7 @@ JOBS = {name: job for name, job in find_jobs().items() if hasattr(brute_force, n
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_brute_force(spark, data_dir, name):
+def test_job_matches_brute_force(run_job, data_dir, name):
     expected = brute_force.expected_rows(name, data_dir)
     assert expected
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
+    assert_same_rows(rows_of(run_job(JOBS[name])), expected)

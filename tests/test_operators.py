@@ -1,18 +1,22 @@
+import statistics
 from datetime import date
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from groovelake.errors import SchemaError
+from groovelake.operators import correlation
 from groovelake.operators.conform import require_columns, split_at, to_layout
 from groovelake.operators.dedup import keep_first, keep_last
 from groovelake.operators.joins import absent_from, as_of_join, hot_keys, lookup
 from groovelake.operators.ranking import exact_quantiles, number_rows
 from groovelake.operators.series import with_inferred_years
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plans import largest_partition_share, physical_plan
+from tests.support.plans import largest_partition_share, physical_plan, scale_hazards
 
 
 def skewed(session, rows=60_000):
@@ -21,6 +25,13 @@ def skewed(session, rows=60_000):
     return session.range(rows).withColumn("key", F.when(third == 0, 0).when(third == 1, F.col("id")))
 
 
+def test_the_plan_check_notices_cross_joins_and_global_windows(spark):
+    rows = skewed(spark)
+    assert scale_hazards(rows.join(rows.toDF("other", "other_key"), F.col("id") < F.col("other")))
+    assert scale_hazards(rows.withColumn("place", F.row_number().over(Window.orderBy("id"))))
+    assert not scale_hazards(keep_last(rows, ["key"], ["id"]).agg(F.sum("id")))
+
+
 def test_keep_first_and_last_treat_null_as_a_key(spark):
     rows = spark.createDataFrame([(None, 1, "a"), (None, 2, None), ("k", 1, "c")], "key string, n int, value string")
     assert rows_of(keep_last(rows, ["key"], ["n"]), "value") == [(None,), ("c",)]
@@ -50,6 +61,18 @@ def test_salted_lookup_equals_a_plain_join_and_is_balanced(cluster, how):
     assert largest_partition_share(joined) < 0.3 < largest_partition_share(plain)
 
 
+def test_a_flood_of_identical_rows_is_spread_as_well(cluster):
+    copies = cluster.range(0, 60_000, numPartitions=32).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    joined = lookup(copies.toDF("id"), cluster.range(60_000), ["id"], spread_by="id")
+    assert joined.count() == 60_000 and largest_partition_share(joined) < 0.3
+
+
+def test_salted_lookup_matches_keys_of_different_widths_and_takes_no_rows(cluster):
+    dimension = cluster.range(10).select(F.col("id").cast("int").alias("key"))
+    assert lookup(skewed(cluster, 600), dimension, ["key"], spread_by="id", how="inner").count() == 203
+    assert lookup(skewed(cluster, 0), dimension, ["key"], spread_by="id", costly=True).isEmpty()
+
+
 def test_only_hot_keys_are_salted(cluster):
     assert rows_of(hot_keys(skewed(cluster), ["key"]), "_pieces") == [(11,), (11,)]
 
@@ -92,6 +115,29 @@ def test_exact_quantiles_agree_with_numpy(cluster):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("matrix_cells", [correlation.MAX_MATRIX_CELLS, 12])
+def test_series_correlations_agree_with_exact_arithmetic(cluster, monkeypatch, matrix_cells):
+    monkeypatch.setattr(correlation, "MAX_MATRIX_CELLS", matrix_cells)
+    random = Random(7)
+    series = {
+        "far from zero": {day: 3e6 + random.randrange(3) for day in range(200)},
+        "heavy tail": {day: random.lognormvariate(0, 6) for day in range(0, 300, 2)},
+        "flat where shared": {day: 0.1 if day < 300 else float(day) for day in range(150, 400)},
+        "Once": {0: 1.0},
+        "été": {day: float(-day) for day in range(290, 400)},
+        "alone": {1000: 1.0},
+    }
+    rows = [(name, day, value) for name, values in series.items() for day, value in values.items()]
+    expected = []
+    for one, other in combinations(sorted(series), 2):
+        if days := list(series[one].keys() & series[other].keys()):
+            sides = [[series[name][day] for day in days] for name in (one, other)]
+            varying = all(len(set(side)) > 1 for side in sides)
+            expected.append((one, other, len(days), statistics.correlation(*sides) if varying else None))
+    frame = cluster.createDataFrame(rows, "name string, day int, value double")
+    assert_same_rows(rows_of(correlation.series_correlations(frame, "name", ["day"], ["value"])), expected)
+
+
 def test_years_are_inferred_across_new_year(spark):
     written = ["December 31", "Total", "January 1", "2020-05-05", "February 29", "March 1", "March 1"]
     rows = spark.createDataFrame([(1, *entry) for entry in enumerate(written)], "file int, row int, text string")

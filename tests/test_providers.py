@@ -201,7 +201,7 @@ def test_a_statement_is_published_only_when_it_changed(spark, tables, lake, root
         published = distro_a.earnings_statement_publish(spark, tables(lake_files=[statement]), root)
     assert rows_of(published, "upc", "earnings_usd") == [("007", Decimal("0.000004"))]
     table = lake.snapshot("curated/earnings_statement")
-    assert len(table.versions()) == 2 and table.archive.names() == table.versions()[:1]
+    assert len(table.versions()) == 2 and table.archive.names("version=") == table.versions()[:1]
 
 
 def test_a_distributor_replaces_only_its_own_slice(spark, tables, lake, root):

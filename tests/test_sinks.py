@@ -1,4 +1,5 @@
 import csv
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -123,3 +124,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_compaction_keeps_the_rows_and_the_memory_of_the_last_batch(lake, frame):
+    table = lake.appending("raw/names")
+    for batch_id in range(3):
+        table.append_batch(frame((batch_id, "a")), batch_id)
+    table.compact()
+    table.append_batch(frame((2, "a")), 2)
+    assert rows_of(table.read(), "part") == [(0,), (1,), (2,)]
+    assert len(table.parts()) == len(table.folder.names("version=")) == len((table.folder / "_commits").names()) == 1
+
+
+def test_a_load_reads_only_its_own_range_of_the_history(lake, frame):
+    table = lake.appending("raw/names", partition_by=["part"])
+    assert table.read_range(frame().select("part")) is None
+    table.append(frame(*[(part, "a") for part in range(6)]))
+    load = frame((2, "b"), (None, "b"), (4, "b"))
+    assert rows_of(table.read_range(load.select("part")), "part") == [(2,), (3,), (4,)]
+    assert table.read_range(frame().select("part")).isEmpty()
+
+
+def test_a_change_log_shows_current_rows_through_replays_and_compaction(lake, frame):
+    table = replace(lake.change_log("state/names", ["part"]), max_parts=2)
+    batches = [(0, [(1, "old"), (2, "kept")]), (1, [(1, "new")]), (1, [(1, "new")]), (2, [(None, "added")])]
+    for batch_id, changed in batches:
+        table.update(frame(*changed), batch_id)
+    assert rows_of(table.read()) == [(None, "added"), (1, "new"), (2, "kept")]
+    assert len(table.parts()) == 2

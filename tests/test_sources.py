@@ -9,6 +9,7 @@ from groovelake.operations.logins import refresh_daily_stats
 from groovelake.plans.provider_runs import video_end_to_end
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import read_documents, read_json_lines
+from groovelake.sources.fields import Field
 from groovelake.sources.files import scan_folder
 from groovelake.sources.tables import SCHEMAS, read_table
 from tests.support.compare import rows_of
@@ -27,7 +28,7 @@ def files(spark):
 
 def test_delimited_cells_are_found_by_heading_and_unquoted(files):
     content = '\ufeffb,a,a\r\n"x,""y""\r\nz",1,9\r\n\r\n5" disc,\n""\nshort\n"open,2'
-    rows = read_delimited(files(content), {"a": "a", "b": ["missing", "b"], "c": "missing"})
+    rows = read_delimited(files(content), {"a": Field("a"), "b": Field(("missing", "b")), "c": Field("missing")})
     assert rows_of(rows, "row_no", "a", "b", "c") == [
         (1, "1", 'x,"y"\r\nz', None),
         (2, None, '5" disc', None),
@@ -40,7 +41,7 @@ def test_delimited_cells_are_found_by_heading_and_unquoted(files):
 def test_long_cells_and_long_files_are_read_whole(files):
     cell = 'ab"\n' * 200_000
     content = 'a,b\n"' + cell.replace('"', '""') + '",1\n' + "x,2\n" * 100_000
-    rows = read_delimited(files(content), {"a": "a", "b": "b"})
+    rows = read_delimited(files(content), {"a": Field("a"), "b": Field("b")})
     assert rows.agg(F.max(F.length("a")), F.count("b"), F.max("row_no")).first() == (len(cell), 100_001, 100_001)
 
 

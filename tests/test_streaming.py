@@ -1,11 +1,13 @@
 """Stopping and restarting the streams, and feeding them by hand."""
 
+import json
 from datetime import date
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from groovelake.cli import find_jobs
 from groovelake.sources.tables import SCHEMAS
 from groovelake.streaming import inactivity, ingest, late_rows, masking, rollups
 from groovelake.streaming.inbox import read_inbox
@@ -45,6 +47,24 @@ def test_a_stream_stopped_in_its_second_batch_ends_as_if_it_never_was(spark, odd
         assert_same_rows(rows_of(job(spark, odd_dir, root)), expected)
 
 
+def test_a_folder_table_is_streamed_in_place_and_its_new_files_are_picked_up(spark, lake, root, tmp_path):
+    def ingest_after_adding(day):
+        series = {"data": {"getAccountAnalytics": {"overview": {"timeseries": [{"date": f"2025-06-0{day}"}]}}}}
+        files = [lake_file(f"landing/{service}/{day}.json", json.dumps(series)) for service in ("links", "ads")]
+        writer = spark.createDataFrame(files, SCHEMAS["lake_files"]).write.partitionBy("lake_zone", "service")
+        writer.mode("append").parquet(f"{tmp_path}/lake_files.parquet")
+        return [row[0].day for row in rows_of(ingest.stream_file_ingest(spark, str(tmp_path), root), "stat_date")]
+
+    assert ingest_after_adding(1) == [1]
+    assert ingest_after_adding(2) == [1, 2]
+    assert "inbox" not in lake.root.names()
+
+
+@pytest.mark.parametrize("job", [job for name, job in find_jobs().items() if name.startswith("stream_")])
+def test_an_empty_table_gives_an_empty_result(spark, tables, job):
+    assert job(spark, tables()).isEmpty()
+
+
 def test_replies_of_another_shape_are_set_aside(lake, deliver):
     deliver(ingest.ingest_link_replies, "lake_files", lake_file("landing/links/odd.json", '{"errors": []}'))
     assert ingest.link_points(lake).read().isEmpty()
