@@ -1,9 +1,9 @@
-"""How single videos, content categories and hashtags perform."""
+"""How single videos, content categories, hashtags and posting times perform."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groovelake.functions.dates import hours_between, month_start, parse_instant, utc_day
+from groovelake.functions.dates import hours_between, month_start, parse_instant, utc_day, utc_hour
 from groovelake.functions.metrics import engagement_rate, reactions, viral_score
 from groovelake.functions.numbers import or_zero, ratio, rounded_ratio, total
 from groovelake.operators.ranking import exact_quantiles
@@ -71,3 +71,24 @@ def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("views_growth", ratio("total_views", views_before) - 1)
     )
+
+
+def posting_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the hours of each weekday (Monday is 0), in UTC, by how well the videos posted in them did.
+
+    Hours are ranked by views per follower, so that an hour does not win just because large channels like it.
+    """
+    posts = with_posting_time(read_table(spark, data_dir, "video_posts")).dropna(subset="posted_utc")
+    followed = F.col("followers") > 0
+    reach = ratio(total(F.when(followed, F.col("video_views"))), F.sum(F.when(followed, F.col("followers"))))
+    best_first = Window.partitionBy("day_of_week").orderBy(F.desc_nulls_last("views_per_follower"), "hour_of_day")
+    return (
+        posts.withColumns({"day_of_week": F.weekday(utc_day("posted_utc")), "hour_of_day": utc_hour("posted_utc")})
+        .groupBy("day_of_week", "hour_of_day")
+        .agg(
+            F.count("*").alias("videos"),
+            reach.alias("views_per_follower"),
+            F.avg(engagement_rate()).alias("mean_engagement"),
+        )
+        .withColumn("hour_rank", F.row_number().over(best_first))
+    )

@@ -1,13 +1,19 @@
-"""The label-wide figures of each day."""
+"""The feeds behind the dashboard: label-wide figures per day, and every artist's figures per month."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.analytics.sales import sales_totals
+from groovelake.functions import ColumnOrName
 from groovelake.functions.metrics import engagement_rate
-from groovelake.functions.numbers import or_zero
+from groovelake.functions.numbers import or_zero, total, totals
+from groovelake.operators.joins import stack
+from groovelake.plans.warehouse_run import loaded_warehouse
 from groovelake.providers.ads_daily import current_adset_days
 from groovelake.providers.daily_feeds import current_days
+from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_tables
 
 
@@ -29,3 +35,38 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
             "engagement_rate",
         )
     )
+
+
+def artist_months(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """From the warehouse `tables`, one row per artist and month with the figures of all platforms side by side.
+
+    The facts are stacked and summed once, and only those sums meet the artist dimension.
+    """
+
+    def measures(table: str, *columns: ColumnOrName) -> DataFrame:
+        return tables[table].select("artist_id", "month", *columns)
+
+    spent = tables["advertising_performance"].groupBy("campaign_id", "month").agg(*totals("spend_usd"))
+    facts = [
+        measures("financial_transactions", "amount"),
+        measures("streaming_performance", "listeners", "streams"),
+        measures("social_media_performance", "video_views", "likes", "engagement_rate"),
+        measures("link_analytics", F.col("clicked").alias("link_clicks")),
+        spent.join(tables["campaigns"].select("campaign_id", "artist_id"), "campaign_id"),
+    ]
+    months = stack(facts).groupBy("artist_id", F.col("month").alias("month_start"))
+    sums = months.agg(
+        total("amount").alias("earnings_usd"),
+        total("spend_usd").alias("ad_spend_usd"),
+        *totals("listeners", "streams", "video_views", "likes", "link_clicks"),
+        F.avg("engagement_rate").alias("mean_engagement"),
+    )
+    return tables["artists"].select("artist_id", "artist_name").join(sums, "artist_id")
+
+
+def warehouse_artist_months(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Sum up each artist's month from the star schema: earnings, ad spend, audience, short videos and link clicks.
+
+    A lake that has no warehouse yet gets one first.
+    """
+    return artist_months(loaded_warehouse(Lake(spark, root), data_dir))

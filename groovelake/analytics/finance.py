@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import month_start
-from groovelake.functions.numbers import or_zero, ratio, total
+from groovelake.functions.numbers import or_zero, relative_change, total
 from groovelake.operators.joins import as_of_join, stack
 from groovelake.operators.series import months_earlier
 from groovelake.sinks.lake import Lake
@@ -92,11 +92,9 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         revenue = or_zero(months_earlier("revenue_usd", ["account_id"], "month_start", months))
         return F.when(F.add_months("month_start", -months) >= first_month, revenue)
 
-    def growth(before: str) -> Column:
-        return ratio(F.col("revenue_usd") - F.col(before), F.abs(before))
-
     return (
         monthly_revenue(read_table(spark, data_dir, "royalty_lines"), "account_id")
         .withColumns({"previous_month_usd": earlier(1), "previous_year_usd": earlier(12)})
-        .withColumns({"mom_growth": growth("previous_month_usd"), "yoy_growth": growth("previous_year_usd")})
+        .withColumn("mom_growth", relative_change("revenue_usd", "previous_month_usd"))
+        .withColumn("yoy_growth", relative_change("revenue_usd", "previous_year_usd"))
     )

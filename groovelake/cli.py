@@ -5,23 +5,26 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.errors import DataError
-from groovelake.plans.scheduled_run import lake_scheduled_run
-from groovelake.runtime import build_session
+from groovelake.plans.scheduled_run import RUN_LOG, lake_scheduled_run
+from groovelake.runtime import ONE_MACHINE_OPTIONS, build_session
 from groovelake.sinks.lake import Lake
 
 log = logging.getLogger(__name__)
 
+Job = Callable[..., DataFrame]
 JOB_PACKAGES = ("providers", "warehouse", "quality", "operations", "analytics", "models", "streaming", "plans")
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> dict[str, Job]:
     """All jobs by name: the functions of the job packages that take a session and the input folder."""
     jobs = {}
     for name in JOB_PACKAGES:
@@ -40,34 +43,65 @@ def parse_moment(text: str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+# For each type of job parameter, how it is read from text and what the help calls it.
+OPTION_TYPES = {
+    int: (int, "N"),
+    float: (float, "X"),
+    str: (str, "TEXT"),
+    date: (date.fromisoformat, "DATE"),
+    datetime: (parse_moment, "TIME|now"),
+    timedelta: (lambda minutes: timedelta(minutes=float(minutes)), "MINUTES"),
+}
+
+
+def add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    """Offer a job's own parameters as options: `keep_days` becomes `--keep-days`."""
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        flag, kind, nargs = f"--{name.replace('_', '-')}", parameter.annotation, None
+        if get_origin(kind) is Sequence:
+            (kind,), nargs = get_args(kind), "*"
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif kind in OPTION_TYPES:
+            parse, metavar = OPTION_TYPES[kind]
+            shown = ", ".join(map(str, parameter.default if nargs else [parameter.default]))
+            parser.add_argument(
+                flag, type=parse, nargs=nargs, default=parameter.default, metavar=metavar, help=f"default: {shown}"
+            )
+
+
+def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
+    parser = argparse.ArgumentParser(prog="groovelake", description=__doc__)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job", title="jobs")
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        command.add_argument("--lake-root", required=True, dest="root", help="folder for all that the job stores")
+        command.add_argument("--local", action="store_true", help="run on this machine instead of under spark-submit")
+        add_job_options(command, job)
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and store its result under `results/<job>`. The exit status is 1 if anything failed."""
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0].startswith("--") and argv[0] != "--help":
+        argv.insert(0, lake_scheduled_run.__name__)
     jobs = find_jobs()
-    listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="groovelake",
-        description=__doc__,
-        epilog=f"jobs:\n{listing}",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", nargs="?", choices=jobs, default=lake_scheduled_run.__name__, metavar="job")
-    parser.add_argument("--data-dir", required=True, help="folder of the input tables")
-    parser.add_argument("--lake-root", required=True, help="folder for zones, warehouse, archive and reports")
-    parser.add_argument("--as-of", type=parse_moment, help='moment that ages are measured to, or "now"')
-    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    arguments = parser.parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("groovelake").setLevel(logging.INFO)
 
     job = jobs[arguments.job]
-    given = {"root": arguments.lake_root, "as_of": arguments.as_of}
-    options = {name: value for name, value in given.items() if value and name in inspect.signature(job).parameters}
-    spark = build_session(arguments.master)
+    options = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
+    spark = build_session("local[*]", ONE_MACHINE_OPTIONS) if arguments.local else build_session()
     try:
-        result = job(spark, arguments.data_dir, **options)
+        result = job(spark, **options)
     except DataError as error:
         log.error("%s failed: %s", arguments.job, error)
         return 1
-    result = Lake(spark, arguments.lake_root).snapshot(f"results/{arguments.job}").publish(result)
+    result = Lake(spark, arguments.root).snapshot(f"results/{arguments.job}").publish(result)
     result.show(truncate=40)
-    return int(job is lake_scheduled_run and not result.where(F.col("status") == "failed").isEmpty())
+    return int(result.columns == RUN_LOG.names and not result.where(F.col("status") == "failed").isEmpty())

@@ -49,6 +49,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(((micros - F.pmod(micros, MICROS_PER_DAY)) / MICROS_PER_DAY).cast("int"))
 
 
+def utc_hour(instant: ColumnOrName) -> Column:
+    """The hour of the UTC day, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_micros(instant), MICROS_PER_DAY) / MICROS_PER_HOUR).cast("int")
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

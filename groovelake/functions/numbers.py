@@ -77,6 +77,18 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.try_divide(column(dividend).cast("double"), column(divisor).cast("double"))
 
 
+def relative_change(value: ColumnOrName, before: ColumnOrName) -> Column:
+    """The rise from `before` to `value`, as a fraction of the size of `before`; null when that is 0."""
+    return ratio(column(value) - column(before), F.abs(before))
+
+
+def correlation(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """Aggregate: Pearson's correlation of two non-null columns; null, rather than an error, if one is constant."""
+    one, other = column(one).cast("double"), column(other).cast("double")
+    both_vary = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
+    return F.when(both_vary, ratio(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other)))
+
+
 def rounded_ratio(dividend: ColumnOrName, count: ColumnOrName, scale: int) -> Column:
     """`dividend / count` rounded half-even, as double; null when `count` is 0.
 

@@ -12,7 +12,7 @@ from groovelake.analytics.finance import convert_to_usd, monthly_revenue
 from groovelake.functions.dates import month_number
 from groovelake.functions.numbers import or_zero
 from groovelake.runtime import materialize
-from groovelake.settings import CAPTURED_AT
+from groovelake.settings import CAPTURED_AT, FORECAST_TEST_START
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table, read_tables
 
@@ -68,7 +68,7 @@ def revenue_forecast_seasonal(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    first_forecast: date = date(2025, 1, 1),
+    first_forecast: date = FORECAST_TEST_START,
     training_months: int = 30,
     horizon: int = 6,
 ) -> DataFrame:

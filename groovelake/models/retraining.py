@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.ml.regression import LinearRegressionModel
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from groovelake.functions.numbers import ratio
 from groovelake.models.video_views import LABEL, PREDICTION, examples, save_model, train, with_features
 from groovelake.runtime import materialize
-from groovelake.settings import CAPTURED_AT
+from groovelake.settings import CAPTURED_AT, VIDEO_MODEL_REVIEWS
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
@@ -124,10 +124,7 @@ def model_retraining(
     data_dir: str,
     root: str | None = None,
     as_of: datetime = CAPTURED_AT,
-    earlier_reviews: Sequence[datetime] = (
-        datetime(2025, 1, 1, tzinfo=timezone.utc),
-        datetime(2025, 4, 1, tzinfo=timezone.utc),
-    ),
+    earlier_reviews: Sequence[datetime] = VIDEO_MODEL_REVIEWS,
     policy: RetrainingPolicy = RetrainingPolicy(),
 ) -> DataFrame:
     """Review the video-views model, retraining it on a low score, drift or enough new data; one row per review.

@@ -1,7 +1,7 @@
 """Predicting how many views a video will have, from what is known before anyone watches it."""
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from groovelake.analytics.content import with_posting_time
 from groovelake.errors import NoDataError
+from groovelake.settings import VIDEO_MODEL_TEST_START
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
@@ -69,7 +70,7 @@ def video_views_prediction(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    train_before: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc),
+    train_before: datetime = VIDEO_MODEL_TEST_START,
 ) -> DataFrame:
     """Learn from the videos posted before `train_before`, and predict ln(1 + views) of all later ones."""
     videos = with_features(examples(read_table(spark, data_dir, "video_posts")))

@@ -24,6 +24,11 @@ def service_grid(files: DataFrame, services: Sequence[str] = SERVICES) -> DataFr
     return files.select("account_id").distinct().withColumn("service", F.explode(F.lit(list(services))))
 
 
+def age_severity(hours_old: Column) -> Column:
+    """How bad it is that a zone's newest file is that old: "critical", "warning" or null."""
+    return F.when(hours_old > CRITICAL_HOURS, "critical").when(hours_old > WARNING_HOURS, "warning")
+
+
 def zone_freshness(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
@@ -44,10 +49,7 @@ def zone_freshness(
         "file_count": or_zero("file_count"),
         "hours_old": hours_old,
         "days_old": whole_days_between("latest_at", as_of),
-        "status": F.when(hours_old.isNull(), "missing")
-        .when(hours_old > CRITICAL_HOURS, "critical")
-        .when(hours_old > WARNING_HOURS, "warning")
-        .otherwise("healthy"),
+        "status": F.coalesce(age_severity(hours_old), F.when(hours_old.isNull(), "missing").otherwise("healthy")),
     }
     grid = service_grid(files).withColumn("lake_zone", F.explode(F.lit(list(ZONES))))
     lake = Lake(spark, root)

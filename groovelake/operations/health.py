@@ -44,12 +44,22 @@ ACTIONS = ("cookie_refresh", "run_extractor", "fix_directory_mismatch", "run_cle
 URGENCIES = ("critical", "high", "medium", "low")
 
 
+def policy_setting(setting: str) -> Column:
+    """One field of the `Policy` of a row's service."""
+    return translate("service", {service: getattr(policy, setting) for service, policy in POLICIES.items()})
+
+
 def all_arrivals(files: DataFrame, runs: DataFrame) -> DataFrame:
     """`file_arrivals` together with successful logins, whose place is `login`."""
     logins = runs.where("success").select(*SERVICE_KEY, F.col("run_at").alias("arrived_at"))
     return stack([file_arrivals(files), logins.withColumn("login_at", F.col("arrived_at"))])
 
 
+def service_states(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """For every service of every account, the latest arrival at each place."""
+    return service_grid(files).join(latest_arrivals(all_arrivals(files, runs)), SERVICE_KEY, "left")
+
+
 def assess(state: DataFrame) -> DataFrame:
     """Score each row of latest arrivals at its `checked_at`.
 
@@ -59,7 +69,7 @@ def assess(state: DataFrame) -> DataFrame:
     blockages = [finding.kind for finding in bottlenecks(F.col("checked_at"))]
 
     def weighted(points: Column) -> Column:
-        return F.floor(or_zero(points) * _policy("weight") / 100)
+        return F.floor(or_zero(points) * policy_setting("weight") / 100)
 
     penalties = (
         weighted(F.coalesce(*[F.when(landing_days > days, points) for days, points in AGE_PENALTIES.items()]))
@@ -70,9 +80,9 @@ def assess(state: DataFrame) -> DataFrame:
     observed = state.select(
         *SERVICE_KEY,
         "checked_at",
-        _policy("priority").alias("priority"),
+        policy_setting("priority").alias("priority"),
         whole_days_between("landing_at", "checked_at").alias("landing_days"),
-        (_policy("login_days") - whole_days_between("login_at", "checked_at")).alias("login_days_left"),
+        (policy_setting("login_days") - whole_days_between("login_at", "checked_at")).alias("login_days_left"),
         F.array(*blockages).alias("blocked"),
         count_true(kind.isNotNull() for kind in blockages).alias("bottlenecks"),
     )
@@ -89,8 +99,7 @@ def assess(state: DataFrame) -> DataFrame:
 
 def assess_now(files: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:
     """`assess` every service of every account once."""
-    state = service_grid(files).join(latest_arrivals(all_arrivals(files, runs)), SERVICE_KEY, "left")
-    return assess(state.withColumn("checked_at", F.lit(as_of)))
+    return assess(service_states(files, runs).withColumn("checked_at", F.lit(as_of)))
 
 
 def assess_repeatedly(files: DataFrame, runs: DataFrame, as_of: datetime, every: timedelta, checks: int) -> DataFrame:
@@ -194,10 +203,6 @@ def health_daily_summary(
     )
 
 
-def _policy(setting: str) -> Column:
-    return translate("service", {service: getattr(policy, setting) for service, policy in POLICIES.items()})
-
-
 def _urgencies() -> dict[str, Column]:
     landing_days, days_left = F.col("landing_days"), F.col("login_days_left")
     return {

@@ -1,5 +1,6 @@
 """Statistics on the attempts to renew provider logins."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,24 @@ from groovelake.functions.dates import hours_between, utc_day
 from groovelake.functions.numbers import finite, or_zero
 from groovelake.operators.dedup import top_per_key
 from groovelake.operators.joins import lookup
+from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
 LOGIN = ["account_id", "service"]
 RUN_ORDER = ["run_at", "run_id"]
+# The exported metrics, and the column of `login_status` behind each.
+METRICS = {
+    "login_attempts_total": "attempts",
+    "login_successes_total": "successes",
+    "login_failures_total": "failures",
+    "login_success_rate": "recent_success_rate",
+    "login_duration_seconds": "recent_duration_seconds",
+    "login_cookie_age_days": "cookie_age_days",
+    "login_consecutive_failures": "consecutive_failures",
+    "login_hours_since_success": "hours_since_success",
+}
 
 
 def success_figures() -> list[Column]:
@@ -28,26 +41,23 @@ def success_duration() -> Column:
     return F.when(F.col("success"), finite("duration_seconds"))
 
 
-def failure_streaks(runs: DataFrame) -> DataFrame:
-    """Per login that is failing now, the `consecutive_failures` since its last success.
+def failure_streaks(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key that is failing now, the `consecutive_failures` since its last success.
 
     Comparing each failure with one aggregate spares sorting the runs of a busy login in a single task.
     """
     position = F.struct(*RUN_ORDER)
-    last_success = runs.where("success").groupBy(*LOGIN).agg(F.max(position).alias("last_success"))
+    last_success = runs.where("success").groupBy(*keys).agg(F.max(position).alias("last_success"))
     return (
-        lookup(runs.where(~F.col("success")), last_success, LOGIN, spread_by="run_id")
+        lookup(runs.where(~F.col("success")), last_success, keys, spread_by="run_id")
         .where(F.isnull("last_success") | (position > F.col("last_success")))
-        .groupBy(*LOGIN)
+        .groupBy(*keys)
         .agg(F.count("*").alias("consecutive_failures"))
     )
 
 
-def refresh_service_status(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT, recent_days: int = 7
-) -> DataFrame:
-    """Store the state of every account's logins: totals, failure streak, last success and recent figures."""
-    runs = read_table(spark, data_dir, "refresh_runs")
+def login_status(runs: DataFrame, keys: Sequence[str], as_of: datetime, recent_days: int) -> DataFrame:
+    """Per key: totals over all runs, the failure streak, the last success, and figures of the `recent_days`."""
     recent = F.col("run_at") > as_of - timedelta(days=recent_days)
     last_success_at = F.max(F.when(F.col("success"), F.col("run_at")))
     cookie_age = finite("cookie_age_days")
@@ -65,15 +75,41 @@ def refresh_service_status(
         "recent_success_rate": F.avg(F.when(recent, F.col("success").cast("int"))),
         "recent_duration_seconds": F.avg(F.when(recent, success_duration())),
     }
-    status = (
-        runs.groupBy(*LOGIN)
+    return (
+        runs.groupBy(*keys)
         .agg(*[figure.alias(name) for name, figure in (history | gauges).items()])
-        .join(failure_streaks(runs), LOGIN, "left")
-        .select(*LOGIN, *history, or_zero("consecutive_failures").alias("consecutive_failures"), *gauges)
+        .join(failure_streaks(runs, keys), list(keys), "left")
+        .select(*keys, *history, or_zero("consecutive_failures").alias("consecutive_failures"), *gauges)
     )
+
+
+def refresh_service_status(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT, recent_days: int = 7
+) -> DataFrame:
+    """Store the state of every account's logins: totals, failure streak, last success and recent figures."""
+    status = login_status(read_table(spark, data_dir, "refresh_runs"), LOGIN, as_of, recent_days)
     return Lake(spark, root).snapshot("health/logins").publish(status)
 
 
+def refresh_metrics_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT, recent_days: int = 7
+) -> DataFrame:
+    """Give each service's login figures across all accounts, and store them as text that Prometheus can read.
+
+    A figure that no run supports is left out rather than exported as 0.
+    """
+    status = login_status(read_table(spark, data_dir, "refresh_runs"), ["service"], as_of, recent_days)
+    samples = materialize(
+        status.select("service", *[F.col(figure).cast("double").alias(name) for name, figure in METRICS.items()])
+        .unpivot("service", list(METRICS), "metric", "value")
+        .dropna(subset="value")
+    )
+    label = F.replace(F.regexp_replace("service", r'[\\"]', r"\\$0"), F.lit("\n"), F.lit(r"\n"))
+    line = F.format_string('%s{service="%s"} %s', "metric", label, "value").alias("line")
+    Lake(spark, root).snapshot("health/login_metrics", "text").publish(samples.select(line).orderBy("line"))
+    return samples
+
+
 def refresh_daily_stats(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT, days: int = 30
 ) -> DataFrame:

@@ -47,10 +47,10 @@ def log_error_report(
 
 
 def mask_lines(lines: DataFrame) -> DataFrame:
-    """Each line's key, its masked `message`, and whether masking `changed` it."""
+    """Mask each line's `message`, and add whether that `changed` it."""
     changed = ~F.col("masked").eqNullSafe(F.col("message"))
     masked = lines.withColumn("masked", redact("message")).withColumn("changed", changed)
-    return masked.select(*LINE, F.col("masked").alias("message"), "changed")
+    return masked.withColumn("message", F.col("masked")).drop("masked")
 
 
 def log_redaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

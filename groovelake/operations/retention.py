@@ -1,19 +1,17 @@
-"""Retention: superseded files, old statement lines and old login attempts leave the active tables.
+"""Retention: superseded files and old login attempts leave the active tables.
 
 These jobs never touch their input. They write what stays and what goes as new, committed versions.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.errors import ReconciliationError
 from groovelake.functions.dates import month_start, utc_day, whole_days_between
-from groovelake.functions.hashing import fingerprint
 from groovelake.functions.numbers import total
 from groovelake.operators.joins import absent_from, lookup, stack
-from groovelake.runtime import materialize, together
+from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
 from groovelake.sources.files import newest_files
@@ -67,53 +65,6 @@ def file_retention_archive(
     )
 
 
-def quarterly_manifest(lines: DataFrame, tier: str) -> DataFrame:
-    """Row counts, date ranges, totals and a checksum of statement lines, per distributor and quarter."""
-    quarter = F.trunc("sale_date", "quarter").alias("quarter_start")
-    return lines.groupBy(F.lit(tier).alias("tier"), "distributor", quarter).agg(
-        F.count("*").alias("row_count"),
-        F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"),
-        total("quantity").alias("total_quantity"),
-        total("earnings_usd").alias("total_earnings_usd"),
-        fingerprint(lines.schema).alias("checksum"),
-    )
-
-
-def cold_history_archive(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT, keep_years: int = 2
-) -> DataFrame:
-    """Move old statement lines to cold storage by year and quarter, and return the manifest of both tiers.
-
-    The active table is reduced only after the archive, read back, has the fingerprint of the lines it replaces.
-    """
-    lines = read_table(spark, data_dir, "royalty_lines")
-    cutoff = date(as_of.year - keep_years, as_of.month, 1) + timedelta(days=as_of.day - 1)
-    is_old = F.col("sale_date") < cutoff
-    old = lines.where(is_old)
-    lake = Lake(spark, root)
-    cold = lake.appending("cold/royalty_lines", partition_by=["year", "quarter"])
-    earlier = cold.read()
-    folders = {"year": F.year("sale_date"), "quarter": F.quarter("sale_date")}
-    content = fingerprint(lines.schema)
-    expected, _ = together(
-        spark, old.agg(content).first, lambda: cold.append(absent_from(old, earlier, ["line_id"]).withColumns(folders))
-    )
-    archived = cold.read().drop(*folders)
-    counterparts = archived if earlier is None else archived.join(old, "line_id", "left_semi")
-    if counterparts.agg(content).first() != expected:
-        raise ReconciliationError("the archive does not hold the lines that it is to replace")
-
-    active = lake.snapshot("active/royalty_lines").publish(lines.where(~is_old | F.isnull("sale_date")))
-    provenance = {
-        "source": F.lit("royalty_lines"),
-        "archived_on": F.lit(as_of.date()),
-        "retention_rule": F.lit(f"archive sales before {cutoff}"),
-    }
-    manifest = stack([quarterly_manifest(archived, "archive"), quarterly_manifest(active, "active")])
-    return lake.snapshot("cold/manifest").publish(manifest.withColumns(provenance)).drop(*provenance)
-
-
 def refresh_history_purge(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT, keep_days: int = 90
 ) -> DataFrame:

@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 
 from groovelake.functions import ColumnOrName
 
+# The leaders of a million tasks are too many for one. Longer lists than this are first narrowed down in heats.
+SHORT_LIST = 10
+HEATS = 256
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in column `rank`. Null is a key like any other."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+    def leading(candidates: DataFrame, *within: ColumnOrName) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
+
+    if limit > SHORT_LIST:
+        rows = leading(rows.withColumn("_heat", F.spark_partition_id() % HEATS), *keys, "_heat").drop("_heat")
+    return leading(rows, *keys)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -41,6 +41,24 @@ def date_gaps(rows: DataFrame, keys: Sequence[str], day: str, longer_than: int)
     )
 
 
+def stretch_starts(dates: DataFrame, day: str, longer_than: int) -> DataFrame:
+    """The distinct dates of a whole table that begin its history or follow a gap of more than `longer_than` days.
+
+    Every date rules out the days just after it, which needs no table-wide order.
+    """
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(longer_than))).alias("_offset")
+    return (
+        dates.select(day)
+        .dropna()
+        .distinct()
+        .select(day, offsets)
+        .groupBy(F.date_add(day, "_offset").alias(day))
+        .agg(F.max("_offset").alias("_offset"))
+        .where(F.col("_offset") == 0)
+        .select(day)
+    )
+
+
 def with_inferred_years(
     rows: DataFrame, file_keys: Sequence[str], position: str, text: str, name: str, start_year: int
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The nightly run: every provider's cleaners, then the warehouse."""
 
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -38,30 +39,45 @@ CLEANERS = {
 RUN_LOG = pa.schema(
     {"job_name": "string", "service": "string", "job_no": "int32", "status": "string", "row_count": "int64"}
 )
+Steps = Mapping[str, Callable[[], DataFrame]]
 
 
-def lake_scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run all cleaners and then the warehouse load, and return each job's status and output size.
+def as_steps(lake: Lake, data_dir: str, jobs: Iterable[Callable[..., DataFrame]]) -> Steps:
+    """Jobs by name, each bound to the input folder and the lake."""
+    return {job.__name__: partial(job, lake.spark, data_dir, lake.root.path) for job in jobs}
 
-    Services do not depend on one another and run side by side, each with its jobs in order. A failed job is
-    counted and the rest go on. Started again after a stop, the run skips the jobs it had finished.
-    """
-    lake = Lake(spark, root)
-    journal = Journal(lake, "scheduled")
 
-    def run_in_order(service: str, jobs: tuple) -> list[dict]:
-        def output_size(job) -> int:
-            return job(spark, data_dir, lake.root.path).count()
+def run_steps(lake: Lake, name: str, cleaners: Mapping[str, Steps], warehouse: Steps) -> DataFrame:
+    """Run each service's `cleaners`, then the `warehouse` steps, and return the `RUN_LOG`.
 
+    Services do not depend on one another and run side by side, each with its steps in order.
+    """
+    journal = Journal(lake, name)
+
+    def run_in_order(service: str, steps: Steps) -> list[dict]:
         return [
-            {"job_name": job.__name__, "service": service, **journal.attempt(job.__name__, partial(output_size, job))}
-            for job in jobs
+            {"job_name": job_name, "service": service, **journal.attempt(job_name, partial(_output_size, step))}
+            for job_name, step in steps.items()
         ]
 
-    services = together(spark, *[partial(run_in_order, service, jobs) for service, jobs in CLEANERS.items()])
-    services.append(run_in_order("warehouse", (warehouse_full_load,)))
+    services = together(lake.spark, *[partial(run_in_order, service, steps) for service, steps in cleaners.items()])
+    services.append(run_in_order("warehouse", warehouse))
     in_order = (entry for service in services for entry in service)
     entries = [{**entry, "job_no": number} for number, entry in enumerate(in_order, 1)]
     failures = sum(entry["status"] == "failed" for entry in entries)
     journal.finish(status="failed" if failures else "ok", failed_jobs=failures, jobs=entries)
-    return spark.createDataFrame(pa.Table.from_pylist(entries, RUN_LOG))
+    return lake.spark.createDataFrame(pa.Table.from_pylist(entries, RUN_LOG))
+
+
+def lake_scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run all cleaners and then the warehouse load, and return each job's status and output size.
+
+    A failed job is counted and the rest go on. Started again after a stop, the run skips the jobs it had finished.
+    """
+    lake = Lake(spark, root)
+    cleaners = {service: as_steps(lake, data_dir, jobs) for service, jobs in CLEANERS.items()}
+    return run_steps(lake, "scheduled", cleaners, as_steps(lake, data_dir, [warehouse_full_load]))
+
+
+def _output_size(step: Callable[[], DataFrame]) -> int:
+    return step().count()

@@ -6,40 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.errors import DataError
+from groovelake.errors import DataError, NoDataError
 from groovelake.operators.joins import stack
 from groovelake.plans.journal import Journal
 from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_tables
 from groovelake.warehouse import advertising, dimensions, facts
-from groovelake.warehouse.advertising import monthly_table
-from groovelake.warehouse.dimensions import dimension
-from groovelake.warehouse.facts import fact_table
-
-# Every table of the warehouse, with the stage that fills it and the way it is stored.
-TABLES = {
-    "artists": (1, dimension),
-    "tracks": (1, dimension),
-    "campaigns": (1, dimension),
-    "platforms": (1, dimension),
-    "financial_transactions": (2, fact_table),
-    "streaming_performance": (3, fact_table),
-    "social_media_performance": (4, fact_table),
-    "advertising_performance": (5, monthly_table),
-    "pixel_events": (5, monthly_table),
-    "link_analytics": (6, fact_table),
-}
+from groovelake.warehouse.schema import TABLES, read_warehouse
+
 SOURCES = ("artist_roster", "royalty_lines", "bank_entries", "audience_days", "video_days", "ad_days", "promo_links")
 STAGES_FOR_SUCCESS = 2
 
 
-def read_warehouse_table(lake: Lake, name: str) -> DataFrame | None:
-    """One of `TABLES`, or None if it was never loaded."""
-    _, stored_as = TABLES[name]
-    return stored_as(lake, name).read()
-
-
 def load_master_data(
     lake: Lake,
     roster: DataFrame,
@@ -67,10 +46,9 @@ def load_master_data(
 def table_counts(lake: Lake) -> DataFrame:
     """The stage and the stored row count of every warehouse table; 0 for one that is empty or absent."""
     listed = [
-        F.struct(F.lit(name).alias("table_name"), F.lit(stage).alias("stage")) for name, (stage, _) in TABLES.items()
+        F.struct(F.lit(name).alias("table_name"), F.lit(table.stage).alias("stage")) for name, table in TABLES.items()
     ]
-    stored = {name: read_warehouse_table(lake, name) for name in TABLES}
-    rows = [table.select(F.lit(name).alias("table_name")) for name, table in stored.items() if table is not None]
+    rows = [table.select(F.lit(name).alias("table_name")) for name, table in read_warehouse(lake).items()]
     return (
         stack([lake.spark.tvf.inline(F.array(*listed)), *rows])
         .groupBy("table_name")
@@ -117,3 +95,13 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, root: str | None = N
     if not succeeded:
         raise DataError(f"only {passed} of {len(stages)} warehouse stages passed")
     return counts
+
+
+def loaded_warehouse(lake: Lake, data_dir: str) -> dict[str, DataFrame]:
+    """All warehouse tables by name. If the lake lacks any of them, the warehouse is loaded first."""
+    if len(tables := read_warehouse(lake)) < len(TABLES):
+        warehouse_full_load(lake.spark, data_dir, lake.root.path)
+        tables = read_warehouse(lake)
+    if missing := TABLES.keys() - tables.keys():
+        raise NoDataError(f"these warehouse tables could not be loaded: {', '.join(sorted(missing))}")
+    return tables

@@ -37,6 +37,11 @@ def raw_table(lake: Lake) -> Snapshot:
     return lake.snapshot("raw/audience", "json")
 
 
+def curated_table(lake: Lake) -> Snapshot:
+    """The current row of every tracked artist and day."""
+    return lake.snapshot("curated/audience_daily")
+
+
 def named_exports(files: DataFrame, roster: DataFrame) -> DataFrame:
     """The landing exports with their `audience_id`, which only the file name gives, and its `artist_name`."""
     audience_id = F.coalesce(F.get(F.split(file_stem("file_name"), "_"), 2), F.lit(UNKNOWN))
@@ -134,7 +139,7 @@ def publish(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
     try:
         published, _ = together(
             lake.spark,
-            lambda: lake.snapshot("curated/audience_daily").publish(curated, require_rows=True),
+            lambda: curated_table(lake).publish(curated, require_rows=True),
             lambda: lake.report("audience_dropped_rows", dropped),
         )
     except NoDataError:

@@ -64,9 +64,8 @@ def promote(lake: Lake, files: DataFrame) -> DataFrame:
         **counts,
     )
     promoted = promote_files(lake, files, SERVICE, verdicts)
-    counted = table.last_commit()
-    figures = {name: counted[name] for name in counts}
-    lake.note("distro_b_promotion", promoted=promoted, skipped=counted["rows"] - promoted, **figures)
+    skipped = table.last_commit()["rows"] - promoted
+    lake.note("distro_b_promotion", promoted=promoted, skipped=skipped, **table.figures(*counts))
     return verdicts.drop("digest")
 
 

@@ -1,5 +1,6 @@
 """Link-in-bio page analytics: from captured API replies to one row per account and day."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,22 +63,26 @@ def read_replies(files: DataFrame) -> DataFrame:
 
 
 def first_array() -> Column:
-    """The `name` and `items` of a reply's first non-empty array, at most two levels below "data"."""
+    """The `name` and `items` of a reply's first non-empty array, at most two levels below "data"; else null."""
 
-    def candidate(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("name"), elements(value).alias("items"))
+    def is_filled(value: Column) -> Column:
+        return F.size(elements(value)) > 0
 
-    def candidates(entry: Column) -> Column:
-        value = members(member("document", "data"))[entry.key]
-        children = F.transform(
-            F.coalesce(F.json_object_keys(entry.value), F.array()),
-            lambda child: candidate(F.concat_ws(".", entry.key, child), members(value)[child]),
-        )
-        return F.concat(F.array(candidate(entry.key, value)), children)
+    def leads_to_filled(value: Column) -> Column:
+        return is_filled(value) | F.exists(F.map_values(members(value)), is_filled)
+
+    def first_name(value: Column, names: Column, wanted: Callable[[Column], Column]) -> Column:
+        matching = F.map_keys(F.map_filter(members(value), lambda _, held: wanted(held)))
+        return F.get(F.array_intersect(names, matching), 0)
 
     # A parsed object forgets the order of its members, so the names are taken from the text.
-    in_order = F.map_entries(F.from_json(strict_text(), "data map<string,string>").data)
-    return F.get(F.filter(F.flatten(F.transform(in_order, candidates)), lambda it: F.size(it["items"]) > 0), 0)
+    written = F.from_json(strict_text(), "data map<string,string>").data
+    data = member("document", "data")
+    name = first_name(data, F.map_keys(written), leads_to_filled)
+    value = members(data)[name]
+    child = first_name(value, F.json_object_keys(written[name]), is_filled)
+    items = F.coalesce(elements(value), elements(members(value)[child]))
+    return F.when(name.isNotNull(), F.struct(F.concat_ws(".", name, child).alias("name"), items.alias("items")))
 
 
 def flatten_replies(files: DataFrame) -> DataFrame:

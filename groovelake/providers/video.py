@@ -1,7 +1,7 @@
 """Short-video analytics: from the provider's exports to daily metrics per artist."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from groovelake.operators.roster import with_artist_name
 from groovelake.operators.series import gain, with_inferred_years
 from groovelake.providers.daily_feeds import DAY_KEY, DELIVERY_ORDER, current_days
 from groovelake.runtime import cached, together
+from groovelake.settings import VIDEO_STAGING_LOADS
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable, Snapshot
 from groovelake.sources.delimited import read_delimited
@@ -35,8 +36,6 @@ EXPORT_SCHEMA = {
 }
 CHANNEL = ["account_id", "handle"]
 
-STAGING_CUTOFFS = (datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025, 6, 1, tzinfo=timezone.utc))
-
 
 def raw_table(lake: Lake) -> Snapshot:
     """The raw records, as JSON lines."""
@@ -48,6 +47,11 @@ def staging_table(lake: Lake) -> AppendTable:
     return lake.appending("staging/video")
 
 
+def curated_table(lake: Lake) -> Snapshot:
+    """The daily metrics per artist."""
+    return lake.snapshot("curated/video_daily")
+
+
 def read_exports(files: DataFrame, start_year: int) -> DataFrame:
     """The rows of each channel's newest export, each with its file's `rejection` reason, if there is one.
 
@@ -136,7 +140,7 @@ def stage_records(lake: Lake, records: DataFrame, load_run: int) -> None:
 
 
 def video_raw_to_staging(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = STAGING_CUTOFFS
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = VIDEO_STAGING_LOADS
 ) -> DataFrame:
     """Add raw records to staging incrementally: per channel, only days after the last one staged.
 
@@ -171,7 +175,7 @@ def curated_days(days: DataFrame, roster: DataFrame) -> DataFrame:
 
 def publish(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
     """Store the `curated_days` as Parquet and CSV, archiving the previous snapshot."""
-    return lake.snapshot("curated/video_daily").publish(curated_days(days, roster), with_csv=True)
+    return curated_table(lake).publish(curated_days(days, roster), with_csv=True)
 
 
 def video_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

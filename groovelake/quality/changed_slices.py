@@ -5,7 +5,7 @@ number of the publication, and an index of fingerprints says which publication i
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from groovelake.functions.numbers import or_zero
 from groovelake.providers.audience import COUNTS
 from groovelake.providers.daily_feeds import DAY_KEY, current_days
 from groovelake.runtime import materialize, together
+from groovelake.settings import AUDIENCE_LOADS
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
@@ -23,7 +24,6 @@ SLICE = ["artist", "month_start"]
 ROWS_TABLE = "curated/audience_slices"
 INDEX_TABLE = "curated/audience_slice_index"
 ARCHIVE_TABLE = "archive/audience_slices"
-CUTOFFS = (datetime(2025, 6, 1, tzinfo=timezone.utc),)
 
 
 def read_published(lake: Lake, index: DataFrame | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def publish_snapshot(lake: Lake, days: DataFrame) -> DataFrame:
 
 
 def publish_changed_slices(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = AUDIENCE_LOADS
 ) -> DataFrame:
     """Publish the audience feed, and tell for each artist and month whether it was new, changed or unchanged.
 

@@ -14,7 +14,7 @@ from groovelake.functions.numbers import total
 from groovelake.functions.text import folded
 from groovelake.operators.conform import missing_columns
 from groovelake.operators.joins import stack
-from groovelake.operators.series import date_gaps
+from groovelake.operators.series import stretch_starts
 from groovelake.quality.datasets import AUDIENCE, STREAMING, TRANSACTIONS, VIDEO, DatasetContract
 from groovelake.quality.rules import KNOWN_STORES, overengaged, plausible_payout
 from groovelake.settings import CAPTURED_AT
@@ -41,9 +41,8 @@ def validate(
         repeated = rows.groupBy(*contract.primary_key).count().where(F.col("count") > 1)
         findings.append(repeated.agg(_finding("primary_key", violations=total("count"))))
     for name in set(contract.of_kind("date")) - unusable:
-        dates = rows.select(F.lit(name).alias("column"), _as_date(name).alias("day")).distinct()
-        gaps = date_gaps(dates, ["column"], "day", contract.max_gap_days)
-        findings.append(gaps.agg(_finding("date_continuity", warnings=F.count("*"))))
+        stretches = stretch_starts(rows.select(_as_date(name).alias("day")), "day", contract.max_gap_days)
+        findings.append(stretches.agg(_finding("date_continuity", warnings=F.greatest(F.count("*") - 1, F.lit(0)))))
     for name, allowed in (known or {}).items():
         if name not in unusable:
             values = rows.groupBy(name).count().dropna().select(folded(name).alias("value"), "count")

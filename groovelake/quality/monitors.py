@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import parse_date
@@ -33,15 +33,16 @@ SEVERITIES = ["identical", "conflicting"]
 SAMPLE_KEYS = 10
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: Sequence[str], also_by: Sequence[Column] = ()) -> DataFrame:
     """One alert per key that several rows hold: the key as JSON, its rows, and whether they agree.
 
     Only a hash of each row's other columns is shuffled: the rows agree if its least and greatest value do.
+    A stream passes its event-time window in `also_by`, which lets Spark forget old keys.
     """
     stated = row_hash(rows.drop(*key, *LINEAGE_COLUMNS).schema)
     severity = F.when(F.min(stated) == F.max(stated), "identical").otherwise("conflicting")
     return (
-        rows.groupBy(*key)
+        rows.groupBy(*key, *also_by)
         .agg(severity.alias("severity"), F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
         .select(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("natural_key"), "severity", "row_count")

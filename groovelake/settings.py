@@ -1,10 +1,23 @@
-"""Facts about the lake that several jobs share."""
+"""Facts about the lake that several jobs share. Every date here is only the default of a job's argument."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+
+SERVICES = ("video", "audience", "distro_a", "distro_b", "links", "ads")
+ZONES = ("landing", "raw", "staging", "curated")
 
 # Jobs measure ages against an `as_of` argument rather than the clock, so a rerun gives the same answer.
 # This is its default: the moment at which the lake's tables were captured.
 CAPTURED_AT = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
-SERVICES = ("video", "audience", "distro_a", "distro_b", "links", "ads")
-ZONES = ("landing", "raw", "staging", "curated")
+# When each incremental load ran before the capture. What such a load stores depends on what it had seen earlier,
+# so an empty lake is brought up to date by running it for each of these `cutoffs` first.
+VIDEO_STAGING_LOADS = (datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025, 6, 1, tzinfo=timezone.utc))
+AUDIENCE_LOADS = (datetime(2025, 6, 1, tzinfo=timezone.utc),)
+ADVERTISING_LOADS = (datetime(2025, 6, 15, tzinfo=timezone.utc),)
+STATEMENT_LOADS = (date(2025, 1, 1),)
+
+# Where the data that a model learns from ends, and the data that it is judged on begins.
+FORECAST_TEST_START = date(2025, 1, 1)
+VIDEO_MODEL_TEST_START = datetime(2025, 4, 1, tzinfo=timezone.utc)
+# The quarterly reviews of the video model before the capture.
+VIDEO_MODEL_REVIEWS = (datetime(2025, 1, 1, tzinfo=timezone.utc), datetime(2025, 4, 1, tzinfo=timezone.utc))

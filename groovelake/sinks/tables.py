@@ -42,6 +42,11 @@ class StoredTable:
         """The newest commit record, with the figures measured in its write; empty before the first write."""
         return self.log.latest(self.folder)
 
+    def figures(self, *names: str) -> dict[str, Any]:
+        """Some of the figures that were measured in the last write."""
+        record = self.last_commit()
+        return {name: record[name] for name in names}
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self.last_commit())

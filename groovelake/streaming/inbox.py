@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from groovelake.errors import NoDataError
 from groovelake.folders import Folder
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import SCHEMAS, read_table, table_path
 
 StreamingJob = Callable[[DataFrame, Lake], DataStreamWriter]
-# A stored table is taken in at least this many batches, so that a stop never costs all of the work.
+# A stored table is spread over this many batches, or more if it is large, so a stop never costs all of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -41,7 +42,9 @@ def catch_up(lake: Lake, job: StreamingJob, data_dir: str, table: str, wanted: C
         if not copy.exists():
             copy.append((rows if wanted is None else rows.where(wanted)).repartition(MIN_BATCHES))
         source, rows = copy.folder / copy.parts()[0], copy.read()
-    files_per_batch = min(max(1, ceil(len(rows.inputFiles()) / MIN_BATCHES)), MAX_FILES_PER_BATCH)
+    if not (files := rows.inputFiles()):
+        raise NoDataError(f"{source.path} holds no files")
+    files_per_batch = min(ceil(len(files) / MIN_BATCHES), MAX_FILES_PER_BATCH)
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
     _run_until_caught_up(job(stream, lake))
 

@@ -1,29 +1,39 @@
-"""Masking log lines as they are shipped, so that secrets never rest in a readable table."""
+"""Masking log lines as they are shipped, so that secrets never reach the curated zone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from groovelake.functions.dates import utc_day
 from groovelake.operations.logs import LINE, mask_lines
+from groovelake.operators.joins import absent_from
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import read_table
-from groovelake.streaming.inbox import checkpointed, replay_in_order
+from groovelake.sinks.tables import AppendTable
+from groovelake.streaming.inbox import catch_up, checkpointed
 
-MASKED_TABLE = "curated/masked_log_stream"
 
+def masked_lines(lake: Lake) -> AppendTable:
+    """The table that `mask_shipped_logs` appends to, divided by the day of logging."""
+    return lake.appending("curated/masked_log_stream", partition_by=["logged_on"])
 
-def mask_shipped_logs(lines: DataFrame, lake: Lake, shipping_delay: str = "2 days") -> DataStreamWriter:
-    """Append each log line once, masked. Lines and their copies must arrive within `shipping_delay`.
 
-    The watermark lets Spark forget a line's key after that time, so the state does not grow with history.
+def mask_shipped_logs(lines: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Append each log line once, masked, however late or often it is shipped.
+
+    The stored days themselves tell which lines are known, so a replayed batch adds nothing. Spark's streaming
+    deduplication would need a watermark that loses late lines, and would send all copies of a line to one task.
     """
-    distinct = lines.withWatermark("logged_at", shipping_delay).dropDuplicatesWithinWatermark(LINE)
-    writer = checkpointed(mask_lines(distinct), lake, "masked_log_stream")
-    return writer.format("parquet").option("path", (lake.root / MASKED_TABLE).path)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        table = masked_lines(lake)
+        known = table.read_range(batch.select("logged_on"))
+        table.append(mask_lines(absent_from(batch.distinct(), known, LINE)))
+
+    dated = lines.select(*LINE, "message", utc_day("logged_at").alias("logged_on"))
+    return checkpointed(dated, lake, "masked_log_stream").foreachBatch(handle)
 
 
 def stream_log_masking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the log lines, in the order in which they were logged, into a masked table without repeats."""
+    """Stream the log lines into a masked table without repeats, and return it."""
     lake = Lake(spark, root)
-    replay_in_order(lake, mask_shipped_logs, data_dir, "log_lines", "logged_at")
-    layout = mask_lines(read_table(spark, data_dir, "log_lines")).schema
-    return spark.read.schema(layout).parquet((lake.root / MASKED_TABLE).path)
+    catch_up(lake, mask_shipped_logs, data_dir, "log_lines")
+    return masked_lines(lake).read().drop("logged_on")

@@ -1,7 +1,7 @@
 """The advertising and pixel-event facts, which change after the fact as the provider revises past days."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from groovelake.operators.conform import split_at
 from groovelake.operators.joins import absent_from
 from groovelake.operators.ranking import number_rows
 from groovelake.providers.ads_daily import ADSET_DAY, CAMPAIGN_DAY, EXTRACTION_ORDER
+from groovelake.settings import ADVERTISING_LOADS
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import SlicedTable
 from groovelake.sources.tables import read_table
 
 MEASURES = ["spend_usd", "impressions", "clicks", "reach"]
 FACT_KEY = "ad_performance_id"
-CUTOFFS = (datetime(2025, 6, 15, tzinfo=timezone.utc),)
 
 
 def monthly_table(lake: Lake, name: str) -> SlicedTable:
@@ -54,7 +54,7 @@ def load_advertising_facts(lake: Lake, ad_days: DataFrame) -> list[str]:
 
 
 def advertising_fact_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = ADVERTISING_LOADS
 ) -> DataFrame:
     """Keep daily figures per campaign current. However `cutoffs` divide the extractions, the end is the same."""
     lake = Lake(spark, root)

@@ -15,6 +15,7 @@ from groovelake.operators.joins import absent_from, lookup, stack
 from groovelake.operators.roster import with_artist_name, with_roster_entry
 from groovelake.providers.ads_daily import EXTRACTION_ORDER
 from groovelake.runtime import materialize, together
+from groovelake.settings import STATEMENT_LOADS
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import Snapshot
 from groovelake.sources.tables import read_tables
@@ -196,7 +197,7 @@ def upsert_statement_tracks(lake: Lake, lines: DataFrame, roster: DataFrame, loa
 
 
 def track_dimension_upsert(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[date] = (date(2025, 1, 1),)
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[date] = STATEMENT_LOADS
 ) -> DataFrame:
     """Upsert statements load by load: insert new tracks, fill missing codes, and overwrite nothing.
 

@@ -5,7 +5,7 @@ key the table lacks. Running a load again therefore adds nothing.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from groovelake.operators.roster import with_roster_entry
 from groovelake.providers import audience, video
 from groovelake.providers.daily_feeds import DELIVERY_ORDER, current_days, with_clean_keys
 from groovelake.runtime import materialize, together
+from groovelake.settings import AUDIENCE_LOADS
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable
 from groovelake.sources.tables import read_tables
@@ -48,11 +49,11 @@ TRANSACTION_COLUMNS = [
     "origin", "source_id", "transaction_date", "platform", "description", "amount", "currency",
     "category", "status", "country", "artist_name", "artist_id", "track_id",
 ]
+TRANSACTION_KEY = ["origin", "source_id"]
 ARTIST_DAY = ["artist_id", "stat_date"]
 LINK_KEY = [
     "link_id", "stat_date", "artist_id", "artist_name", "track_title", "traffic_source", "country", "campaign_id",
 ]
-STREAMING_CUTOFFS = (datetime(2025, 6, 1, tzinfo=timezone.utc),)
 
 
 def fact_table(lake: Lake, name: str) -> AppendTable:
@@ -60,6 +61,19 @@ def fact_table(lake: Lake, name: str) -> AppendTable:
     return lake.appending(f"warehouse/{name}", partition_by=["month"])
 
 
+def load_keys(lake: Lake, roster: DataFrame, lines: DataFrame | None = None, links: DataFrame | None = None) -> None:
+    """Bring the dimensions up to date for a fact load that runs on its own."""
+    has_tracks = lines is not None or links is not None
+    mentions, *_ = together(
+        lake.spark,
+        lambda: track_mentions(roster, lines, links) if has_tracks else None,
+        lambda: load_artists(lake, roster),
+        lambda: load_platforms(lake, lines),
+    )
+    if has_tracks:
+        load_tracks(lake, mentions)
+
+
 def keyed_roster(lake: Lake, roster: DataFrame) -> DataFrame:
     """The roster's aliases with the `artist_name` and stored `artist_id` that each stands for."""
     aliases = roster.select("alias", "artist_name")
@@ -122,7 +136,7 @@ def load_financial_facts(lake: Lake, lines: DataFrame, bank_entries: DataFrame,
     facts = keyed.select(*TRANSACTION_COLUMNS, "platform_id", month_start("transaction_date").alias("month"))
     table = fact_table(lake, "financial_transactions")
     stored = table.read_range(booked.select("source_id"))
-    loaded = table.append(absent_from(facts, stored, ["origin", "source_id"]), **revenue_and_expenses())
+    loaded = table.append(absent_from(facts, stored, TRANSACTION_KEY), **revenue_and_expenses())
     lake.note("financial_loads", transactions=loaded.pop("rows"), **loaded)
     return table.read()
 
@@ -131,12 +145,12 @@ def financial_fact_load(spark: SparkSession, data_dir: str, root: str | None = N
     """Load distributor earnings and bank entries into one transaction table, after the dimensions it needs."""
     lines, bank_entries, roster = read_tables(spark, data_dir, "royalty_lines", "bank_entries", "artist_roster")
     lake = Lake(spark, root)
-    _load_keys(lake, roster, lines=lines)
+    load_keys(lake, roster, lines=lines)
     return load_financial_facts(lake, lines, bank_entries, roster).select(*TRANSACTION_COLUMNS)
 
 
 def load_streaming_facts(
-    lake: Lake, days: DataFrame, roster: DataFrame, cutoffs: Sequence[datetime] = STREAMING_CUTOFFS
+    lake: Lake, days: DataFrame, roster: DataFrame, cutoffs: Sequence[datetime] = AUDIENCE_LOADS
 ) -> DataFrame:
     """Append audience days load by load. A late day is added; a revision of a stored day is not."""
     days, aliases = with_clean_keys(days), keyed_roster(lake, roster)
@@ -160,12 +174,12 @@ def load_streaming_facts(
 
 
 def streaming_fact_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = STREAMING_CUTOFFS
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = AUDIENCE_LOADS
 ) -> DataFrame:
     """Load daily audience figures of roster artists. `cutoffs` divide them into loads by processing time."""
     days, roster = read_tables(spark, data_dir, "audience_days", "artist_roster")
     lake = Lake(spark, root)
-    _load_keys(lake, roster)
+    load_keys(lake, roster)
     return load_streaming_facts(lake, days, roster, cutoffs).drop("platform_id", "month")
 
 
@@ -192,7 +206,7 @@ def social_fact_load(spark: SparkSession, data_dir: str, root: str | None = None
     """Load daily short-video figures of roster artists; other channels are rejected and reported."""
     days, roster = read_tables(spark, data_dir, "video_days", "artist_roster")
     lake = Lake(spark, root)
-    _load_keys(lake, roster)
+    load_keys(lake, roster)
     return load_social_facts(lake, days, roster).drop("platform_id", "month")
 
 
@@ -221,23 +235,10 @@ def link_fact_load(spark: SparkSession, data_dir: str, root: str | None = None)
     """Load promotion-link exports of roster artists, with their conversion rates in percent."""
     links, roster = read_tables(spark, data_dir, "promo_links", "artist_roster")
     lake = Lake(spark, root)
-    _load_keys(lake, roster, links=links)
+    load_keys(lake, roster, links=links)
     return load_link_facts(lake, links, roster).drop("track_id", "month")
 
 
-def _load_keys(lake: Lake, roster: DataFrame, lines: DataFrame | None = None, links: DataFrame | None = None) -> None:
-    """Bring the dimensions up to date for a fact load that runs on its own."""
-    has_tracks = lines is not None or links is not None
-    mentions, *_ = together(
-        lake.spark,
-        lambda: track_mentions(roster, lines, links) if has_tracks else None,
-        lambda: load_artists(lake, roster),
-        lambda: load_platforms(lake, lines),
-    )
-    if has_tracks:
-        load_tracks(lake, mentions)
-
-
 def _append_new(table: AppendTable, facts: DataFrame, key: Sequence[str], source: DataFrame) -> None:
     """Append the facts whose key is new, looking for it only in the months that their `source` rows span."""
     month = month_start("stat_date").alias("month")

@@ -80,7 +80,7 @@ class FileMaker:
 
     def video(self):
         counts = ["1", "20", "-3", "007"] * 25 + ["", "2.5"]
-        for number, handle in enumerate(["ada", "ada", "Ada", "bo.lind"]):
+        for number, handle in enumerate(["ada.vale", "ada.vale", "Ada.Vale", "bo.lind"]):
             headings = dict.fromkeys(["Video Views", "Profile Views", "Likes", "Comments", "Shares"], counts)
             export = self.table({"Date": self.pick([MONTH_DAYS, MONTH_DAYS, DATES]), **headings})
             archive = io.BytesIO()

@@ -1,11 +1,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from groovelake.errors import ReconciliationError
+from groovelake.operations.cold_storage import cold_archive_audit, cold_history_archive, cold_table, restore_lines
 from groovelake.operations.freshness import zone_freshness
 from groovelake.operations.health import health_daily_summary
-from groovelake.operations.retention import cold_history_archive, file_retention_archive, refresh_history_purge
+from groovelake.operations.logins import refresh_metrics_export
+from groovelake.operations.retention import file_retention_archive, refresh_history_purge
 from groovelake.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
 from tests.support.tables import lake_file, read_rows, utc
@@ -63,6 +66,41 @@ def test_the_active_table_is_not_reduced_if_the_archive_differs(spark, tables, l
     assert len(lake.snapshot("active/royalty_lines").versions()) == 1
 
 
+def test_the_audit_notices_changed_lost_and_unlisted_lines(spark, tables, lake, root):
+    days = [date(2022, 8, 1), date(2024, 2, 1), date(2025, 2, 1), None]
+    lines = [{"line_id": number, "distributor": "distro_a", "sale_date": day} for number, day in enumerate(days)]
+    data_dir = tables(royalty_lines=lines)
+    assert rows_of(cold_archive_audit(spark, data_dir, root), "status") == [("intact",)] * 4
+
+    # Storage is tampered with on purpose.
+    active, cold = lake.snapshot("active/royalty_lines"), cold_table(lake)
+    active.publish(active.read().where("line_id <> 2").withColumn("title", F.when(F.col("line_id") == 1, "Forged")))
+    cold.append(cold.read().withColumn("distributor", F.lit("distro_b")))
+    assert rows_of(cold_archive_audit(spark, data_dir, root)) == [
+        ("active", "distro_a", None, 1, 1, "intact"),
+        ("active", "distro_a", date(2024, 1, 1), 1, 1, "changed"),
+        ("active", "distro_a", date(2025, 1, 1), 1, None, "missing"),
+        ("archive", "distro_a", date(2022, 7, 1), 1, 1, "intact"),
+        ("archive", "distro_b", date(2022, 7, 1), None, 1, "unlisted"),
+    ]
+
+
+def test_archived_lines_come_back_as_they_were(spark, odd_dir, lake, root):
+    cold_history_archive(spark, odd_dir, root)
+    day = date(2023, 6, 30)
+    originals = rows_of(read_table(spark, odd_dir, "royalty_lines").where(F.col("sale_date") == day))
+    assert originals and rows_of(restore_lines(lake, day, day)) == originals
+
+
+def test_login_metrics_are_stored_as_text_with_escaped_labels(spark, tables, lake, root):
+    run = {"run_id": 1, "account_id": 1, "service": 'a"b\\\n', "run_at": utc("2025-01-01"), "success": False}
+    refresh_metrics_export(spark, tables(refresh_runs=[run]), root)
+    values = {"attempts_total": 1.0, "consecutive_failures": 1.0, "failures_total": 1.0, "successes_total": 0.0}
+    label = r'{service="a\"b\\\n"}'
+    expected = [(f"login_{metric}{label} {value}",) for metric, value in values.items()]
+    assert rows_of(lake.snapshot("health/login_metrics", "text").read()) == expected
+
+
 def test_a_purge_survives_a_stop_and_a_second_one_deletes_nothing(spark, odd_dir, lake, root, failing_write):
     with failing_write("version=00000002"), pytest.raises(ConnectionError):
         refresh_history_purge(spark, odd_dir, root)

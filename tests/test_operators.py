@@ -14,7 +14,7 @@ from groovelake.operators.conform import require_columns, split_at, to_layout
 from groovelake.operators.dedup import keep_first, keep_last
 from groovelake.operators.joins import absent_from, as_of_join, hot_keys, lookup
 from groovelake.operators.ranking import exact_quantiles, number_rows
-from groovelake.operators.series import with_inferred_years
+from groovelake.operators.series import stretch_starts, with_inferred_years
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import largest_partition_share, physical_plan, scale_hazards
 
@@ -138,6 +138,12 @@ def test_series_correlations_agree_with_exact_arithmetic(cluster, monkeypatch, m
     assert_same_rows(rows_of(correlation.series_correlations(frame, "name", ["day"], ["value"])), expected)
 
 
+def test_a_stretch_starts_only_after_more_than_the_allowed_gap(spark):
+    days = [date(2025, 1, 1), date(2025, 1, 1), date(2025, 1, 31), date(2025, 3, 3), date(2025, 3, 4), None]
+    dates = spark.createDataFrame([(day,) for day in days], "day date")
+    assert rows_of(stretch_starts(dates, "day", 30)) == [(days[0],), (days[3],)]
+
+
 def test_years_are_inferred_across_new_year(spark):
     written = ["December 31", "Total", "January 1", "2020-05-05", "February 29", "March 1", "March 1"]
     rows = spark.createDataFrame([(1, *entry) for entry in enumerate(written)], "file int, row int, text string")

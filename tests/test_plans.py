@@ -2,19 +2,28 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import groovelake
 from groovelake import cli
+from groovelake.analytics.dashboard import warehouse_artist_months
 from groovelake.errors import DataError
 from groovelake.plans import provider_runs, scheduled_run
 from groovelake.plans.daily_streams_run import daily_streams_end_to_end
 from groovelake.plans.journal import Journal
-from groovelake.plans.warehouse_run import TABLES, read_warehouse_table, warehouse_full_load
+from groovelake.plans.landing_run import CLEANERS, landing_to_warehouse, load_curated
+from groovelake.plans.warehouse_run import warehouse_full_load
 from groovelake.providers.daily_streams import staging_table
+from groovelake.quality.gate import CHECKS
+from groovelake.quality.integrity import check_constraints, warehouse_integrity_report
+from groovelake.sinks.lake import Lake
+from groovelake.sources.tables import read_table
+from groovelake.warehouse.schema import TABLES, read_warehouse, read_warehouse_table
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import lake_file
+from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
+from tests.support.tables import lake_file, read_rows, utc
 
 LOADED_BY = {
     "artists": "artist_dimension_load",
@@ -49,8 +58,16 @@ def test_a_journal_resumes_an_open_run_and_starts_afresh_after_a_closed_one(lake
     assert len(calls) == 2
 
 
-def test_the_warehouse_holds_every_load_and_no_dangling_key(spark, data_dir, lake, root):
-    counts = dict(rows_of(warehouse_full_load(spark, data_dir, root), "table_name", "row_count"))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def warehouse(request, spark):
+    """The input folder, a lake loaded from it, and the row counts that the load returned."""
+    data_dir, lake = request.getfixturevalue(request.param), Lake(spark)
+    counts = warehouse_full_load(spark, data_dir, lake.root.path)
+    return data_dir, lake, dict(rows_of(counts, "table_name", "row_count"))
+
+
+def test_the_warehouse_holds_every_load_and_no_dangling_key(warehouse):
+    data_dir, lake, counts = warehouse
     assert counts == {"platforms": 7} | {table: expected_size(job, data_dir) for table, job in LOADED_BY.items()}
     assert summary(lake, "warehouse")["total_records"] == sum(counts.values())
     for name in TABLES:
@@ -61,6 +78,64 @@ def test_the_warehouse_holds_every_load_and_no_dangling_key(spark, data_dir, lak
             assert used and used <= {value for (value,) in rows_of(members, key)}
 
 
+def test_the_integrity_report_finds_nothing_but_the_bad_values_of_the_input(spark, warehouse):
+    data_dir, lake, _ = warehouse
+
+    def count(table, name, is_bad):
+        return sum(is_bad(value) for (value,) in rows_of(read_warehouse_table(lake, table), name))
+
+    expected = {
+        "in_dollars": count("financial_transactions", "currency", lambda currency: currency != "USD"),
+        "streams_not_negative": count("streaming_performance", "streams", lambda streams: streams < 0),
+        "engagement_within_bounds": count("social_media_performance", "engagement_rate", lambda at: not 0 <= at <= 1),
+    }
+    broken = warehouse_integrity_report(spark, data_dir, lake.root.path).where(~F.col("passed"))
+    assert dict(rows_of(broken, "rule", "violations")) == {rule: rows for rule, rows in expected.items() if rows}
+
+
+def test_the_integrity_report_finds_repeated_and_dangling_keys(warehouse):
+    _, lake, counts = warehouse
+    tables = read_warehouse(lake)
+    # The warehouse is damaged on purpose.
+    tables["platforms"] = tables["platforms"].union(tables["platforms"]).where("platform <> 'ads'")
+    broken = check_constraints(tables).where("NOT passed AND table_name IN ('platforms', 'campaigns')")
+    assert rows_of(broken, "table_name", "rule", "violations") == [
+        ("campaigns", "known_platform_id", counts["campaigns"]),
+        ("platforms", "unique_key", 2 * (counts["platforms"] - 1)),
+    ]
+
+
+def test_artist_months_equal_the_joined_sums_of_each_fact_table(spark, warehouse):
+    data_dir, lake, _ = warehouse
+    statement = """
+        SELECT artist_id, artist_name, month, coalesce(COLUMNS('^sum_'), 0), engagement
+        FROM (SELECT artist_id, month, sum(amount) AS sum_amount FROM financial_transactions GROUP BY ALL)
+        FULL JOIN (
+            SELECT artist_id, month, sum(spend_usd) AS sum_spend
+            FROM advertising_performance JOIN campaigns USING (campaign_id) GROUP BY ALL
+        ) USING (artist_id, month)
+        FULL JOIN (
+            SELECT artist_id, month, sum(listeners) AS sum_listeners, sum(streams) AS sum_streams
+            FROM streaming_performance GROUP BY ALL
+        ) USING (artist_id, month)
+        FULL JOIN (
+            SELECT artist_id, month, sum(video_views) AS sum_views, sum(likes) AS sum_likes,
+                avg(engagement_rate) AS engagement
+            FROM social_media_performance GROUP BY ALL
+        ) USING (artist_id, month)
+        FULL JOIN (
+            SELECT artist_id, month, sum(clicked) AS sum_clicks FROM link_analytics GROUP BY ALL
+        ) USING (artist_id, month)
+        JOIN artists USING (artist_id)
+    """
+    with duckdb.connect() as database:
+        for name, table in read_warehouse(lake).items():
+            database.register(name, table.toArrow())
+        expected = tuples(database.sql(statement).to_arrow_table())
+    assert expected
+    assert_same_rows(rows_of(warehouse_artist_months(spark, data_dir, lake.root.path)), expected)
+
+
 def test_a_failed_stage_leaves_nothing_and_stops_no_other(spark, odd_dir, lake, root, failing_write):
     with failing_write("pixel_events"):
         partial = rows_of(warehouse_full_load(spark, odd_dir, root))
@@ -95,6 +170,21 @@ def test_incremental_provider_runs_can_be_repeated(spark, odd_dir, root, run):
     assert rows_of(run(spark, odd_dir, root)) == rows_of(run(spark, odd_dir, root))
 
 
+def test_landing_files_reach_the_warehouse_unless_the_gate_is_enforced(spark, odd_dir, lake, root):
+    log = rows_of(landing_to_warehouse(spark, odd_dir, root, as_of=utc("2040-01-01")), "job_name", "row_count")
+    sizes = {job.__name__: expected_size(job.__name__, odd_dir) for jobs in CLEANERS.values() for job in jobs}
+    listed = {entry["artist_name"] for entry in read_rows(odd_dir, "artist_roster")}
+    watched = [row[:3] for row in brute_force.expected_rows("video_end_to_end", odd_dir) if row[0] in listed]
+    heard = [row[:3] for row in brute_force.expected_rows("audience_end_to_end", odd_dir)]
+    assert watched and heard
+    assert dict(log) == sizes | {"validate_curated": 2 * len(CHECKS), "load_curated": len(watched) + len(heard)}
+    stored = read_warehouse(lake)
+    assert_same_rows(rows_of(stored["social_media_performance"], "artist_name", "stat_date", "video_views"), watched)
+    assert_same_rows(rows_of(stored["streaming_performance"], "artist_name", "stat_date", "listeners"), heard)
+    with pytest.raises(DataError, match="failed the"):
+        load_curated(lake, read_table(spark, odd_dir, "artist_roster"), enforce_quality=True)
+
+
 def test_the_scheduled_run_resumes_and_reports_every_job(spark, sample_dir, lake, root, monkeypatch):
     def warehouse_full_load(*_):
         raise KeyboardInterrupt
@@ -111,7 +201,7 @@ def test_the_scheduled_run_resumes_and_reports_every_job(spark, sample_dir, lake
 
 
 def test_the_command_line_goes_on_after_failures_and_exits_with_the_overall_status(tables, lake, root, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _: lake.spark)
+    monkeypatch.setattr(cli, "build_session", lambda: lake.spark)
     places = ["--data-dir", tables(lake_files=[lake_file("landing/ads/a.csv", "", "2025-01-01")]), "--lake-root", root]
     assert cli.main(places) == 1
     assert summary(lake, "scheduled")["failed_jobs"] == 5
@@ -119,3 +209,14 @@ def test_the_command_line_goes_on_after_failures_and_exits_with_the_overall_stat
     assert cli.main(["zone_freshness", *places, "--as-of", "2025-01-04"]) == 0
     assert rows_of(lake.snapshot("results/zone_freshness").read().dropna(), "days_old") == [(3,)]
     assert cli.main(["ads_daily_staging", *places]) == 1
+
+
+def test_a_jobs_parameters_are_its_command_line_options():
+    def parse(*argv):
+        return cli.build_parser(cli.find_jobs()).parse_args([*argv, "--data-dir", "in", "--lake-root", "out"])
+
+    assert parse("file_retention_archive").keep_days == 7
+    assert parse("file_retention_archive", "--keep-days", "30").keep_days == 30
+    assert parse("video_raw_to_staging", "--cutoffs").cutoffs == []
+    assert parse("video_raw_to_staging", "--cutoffs", "2025-01-01T02:00+02:00").cutoffs == [utc("2025-01-01")]
+    assert parse("video_schema_migration", "--dry-run").dry_run

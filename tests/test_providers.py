@@ -138,6 +138,14 @@ def test_link_replies_of_unknown_shape_keep_their_data(spark, tables, lake, root
     assert rows_of(lake.read_report("links_unreadable_files"), "source_file") == [("2.json",)]
 
 
+def test_the_array_of_a_very_wide_reply_is_found(spark, tables):
+    # A search that rereads the object for each of its members would take most of an hour on this reply.
+    wide = {f"m{number}": {"a": number} for number in range(30_000)}
+    reply = json.dumps({"data": wide | {"z": wide | {"y": [1, 2], "b": [1]}, "a": [3]}})
+    records = links.links_landing_to_raw(spark, tables(lake_files=[lake_file("landing/links/wide.json", reply)]))
+    assert rows_of(records, "query_type", "item_count") == [("z.y", 2)]
+
+
 def test_promotion_copies_new_and_changed_files_once(spark, tables, lake, root):
     empty, other = '{"streams": []}', b'\xef\xbb\xbf{"totalStreams": []}\r\n'
     data_dir = tables(

@@ -70,8 +70,8 @@ def test_only_a_valid_dataset_is_published_and_warnings_do_not_count(spark, lake
     assert rows_of(lake.snapshot("curated/streaming").read(), "streams") == [(10,)]
 
 
-def test_the_quality_report_counts_what_sql_counts(spark, data_dir):
-    report = dataset_quality_report(spark, data_dir).where("dataset = 'streaming'")
+def test_the_quality_report_counts_what_sql_counts(run_job, data_dir):
+    report = run_job(dataset_quality_report).where("dataset = 'streaming'")
     ((nulls, negatives, odd_payouts),) = tuples(
         run_sql(
             """

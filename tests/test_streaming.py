@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from groovelake.cli import find_jobs
 from groovelake.sources.tables import SCHEMAS
-from groovelake.streaming import inactivity, ingest, late_rows, masking, rollups
+from groovelake.streaming import duplicates, inactivity, ingest, late_rows, masking, rollups
 from groovelake.streaming.inbox import read_inbox
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import lake_file, utc
@@ -36,6 +36,7 @@ def deliver(spark, lake, tmp_path):
         (rollups.stream_video_daily_rollup, "video_reading_totals"),
         (rollups.stream_refresh_success_rate, "login_windows"),
         (inactivity.stream_campaign_inactivity, "state/campaign_days"),
+        (duplicates.stream_duplicate_alerts, "ad_duplicate_alerts"),
         (late_rows.stream_late_video_rows, "video_marks"),
     ],
 )
@@ -99,9 +100,22 @@ def test_a_very_late_reading_counts_unless_a_watermark_is_set(lake, deliver, lat
     assert rows_of(rollups.video_totals(lake).read(), "stat_date", "videos")[0] == (date(2025, 1, 1), videos)
 
 
-def test_a_line_shipped_again_in_a_later_batch_is_masked_once(spark, lake, root, deliver):
+def test_an_alert_follows_its_key_until_the_watermark_passes_it(lake, deliver):
+    def alerts_after(*versions):
+        rows = [{"campaign_id": 1, "stat_date": date(2025, month, 1), "clicks": clicks} for month, clicks in versions]
+        deliver(duplicates.watch_ad_duplicates, "ad_days", *rows, lateness="30 days")
+        return rows_of(duplicates.duplicate_alerts(lake).read(), "severity", "row_count")
+
+    assert alerts_after((1, 5), (1, 5)) == [("identical", 2)]
+    assert alerts_after((1, 6), (6, 1)) == [("conflicting", 3)]
+    assert alerts_after((1, 7), (1, 7)) == [("conflicting", 3)]
+
+
+def test_a_line_is_masked_once_however_late_or_often_it_is_shipped(lake, deliver):
     # The password is made up.
     line = {"account_id": 1, "log_file": "a.log", "line_no": 1, "logged_at": utc("2025-06-01"), "message": "pwd=dummy"}
-    for _ in range(2):
-        deliver(masking.mask_shipped_logs, "log_lines", line)
-    assert rows_of(spark.read.parquet(f"{root}/{masking.MASKED_TABLE}"), "message") == [("***REDACTED***",)]
+    very_late = line | {"line_no": 0, "logged_at": utc("2020-01-01")}
+    for lines in ([line, line], [line], [very_late, line]):
+        deliver(masking.mask_shipped_logs, "log_lines", *lines)
+    stored = rows_of(masking.masked_lines(lake).read(), "line_no", "message")
+    assert stored == [(0, "***REDACTED***"), (1, "***REDACTED***")]
