@@ -14,7 +14,8 @@ from groovelake.providers.daily_feeds import DELIVERY_ORDER
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_table
 
-KEY = ["platform", "stat_date", "artist_name", "track_name"]
+# The most selective column comes first, because Spark settles most comparisons of a sort on its first column.
+KEY = ["stat_date", "artist_name", "track_name", "platform"]
 STANDARD_LAYOUT = {
     "platform": "string",
     "stat_date": "date",
@@ -75,5 +76,6 @@ def unified_streaming_table(spark: SparkSession, data_dir: str, root: str | None
     rivals = lines.where(F.col("platform") == AUDIENCE_PLATFORM).select(*KEY).distinct()
     day = F.col("stat_date")
     calendar = {"stat_year": F.year(day), "stat_month": F.month(day), "day_of_week": F.weekday(day)}
-    unified = stack([sold, absent_from(heard, rivals, KEY)]).withColumns(calendar)
+    columns = [name for name in STANDARD_LAYOUT if name not in DELIVERY_ORDER]
+    unified = stack([sold, absent_from(heard, rivals, KEY)]).select(*columns).withColumns(calendar)
     return Lake(spark, root).snapshot("staging/unified_streaming").publish(unified)

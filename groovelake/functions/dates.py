@@ -16,8 +16,8 @@ MONTH_NAMES = (
 )
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_LOCAL_TIME = rf"{_DAY}T\d\d:\d\d:\d\d"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_INSTANT = rf"\A{_DAY}T{_CLOCK}:[0-5]\d(?:Z|[+-]{_CLOCK})?\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -35,12 +35,19 @@ def parse_month_day(text: ColumnOrName) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """yyyy-MM-ddTHH:mm:ss followed by Z, an offset such as +02:00, or nothing (UTC); otherwise null."""
-    wall_clock = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
-    minutes = F.substring(text, 21, 2).try_cast("bigint") * 60 + F.substring(text, 24, 2).try_cast("bigint")
-    sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-    offset = F.coalesce(sign * minutes * 60_000_000, F.lit(0))
-    shaped = column(text).rlike(rf"\A{_LOCAL_TIME}(?:Z|{_OFFSET})?\z")
-    return F.when(shaped, F.timestamp_micros(F.unix_micros(wall_clock) - offset))
+
+    def two_digits(start: int) -> Column:
+        return F.substring(text, start, 2).try_cast("bigint")
+
+    def clock_seconds(start: int) -> Column:
+        return two_digits(start) * 3600 + two_digits(start + 3) * 60
+
+    # A cast that fails costs an exception, so the offset is read only where there is one.
+    sign = F.substring(text, 20, 1)
+    offset = F.when(sign == "+", clock_seconds(21)).when(sign == "-", -clock_seconds(21)).otherwise(0)
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date"))
+    micros = day * MICROS_PER_DAY + (clock_seconds(12) + two_digits(18) - offset) * 1_000_000
+    return F.when(column(text).rlike(_INSTANT), F.timestamp_micros(micros))
 
 
 def utc_day(instant: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 These jobs never touch their input. They write what stays and what goes as new, committed versions.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,14 +70,17 @@ def refresh_history_purge(
 ) -> DataFrame:
     """Drop old login attempts from the stored run table, and count per service what went and what is left.
 
-    The table starts as a copy of the input, divided by month. Months before the cutoff are retired whole and
-    later ones are left alone, so only the month of the cutoff is rewritten.
+    The table starts as a copy of the input, divided by month, and takes in the input's new runs each time. Months
+    before the cutoff are retired whole and later ones are left alone, so the purge rewrites only one month.
     """
     table = Lake(spark, root).sliced("state/refresh_runs", by="month", rebalance=False)
-    if not table.exists():
-        table.replace(read_table(spark, data_dir, "refresh_runs").withColumn("month", month_start(utc_day("run_at"))))
-    cutoff = as_of - timedelta(days=keep_days)
+    runs = read_table(spark, data_dir, "refresh_runs").withColumn("month", month_start(utc_day("run_at")))
+    cutoff = as_of.astimezone(timezone.utc) - timedelta(days=keep_days)
     expired = F.col("run_at") < cutoff
+    if table.exists():
+        table.upsert(materialize(absent_from(runs.where(~expired), table.read(), ["run_id"])), ["run_id"])
+    else:
+        table.replace(runs)
     months = [month for month in table.slices() if month <= f"{cutoff:%Y-%m-%d}"]
     affected = table.read_slices(months)
     deleted = materialize(affected.where(expired).groupBy("service").agg(F.count("*").alias("deleted_runs")))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.errors import SchemaError
@@ -31,6 +31,11 @@ def to_layout(rows: DataFrame, layout: Mapping[str, str], mapping: Mapping[str,
     )
 
 
+def no_rows(spark: SparkSession, layout: Mapping[str, str]) -> DataFrame:
+    """An empty frame with these column names and types, which Spark drops from a union without running anything."""
+    return to_layout(spark.range(0).limit(0), layout, {})
+
+
 def split_at(rows: DataFrame, moment: str, cutoffs: Sequence[date]) -> list[DataFrame]:
     """Cut history into consecutive loads at ascending cutoffs. Undated rows go into the last load."""
     loads = []

@@ -66,10 +66,12 @@ def exact_quantiles(
 
 
 def _covers(position: Column) -> Column:
+    """Whether a position in the sorted values falls among a row's `_copies`, which begin at position `_first`."""
     return (position >= F.col("_first")) & (position < F.col("_first") + F.col("_copies"))
 
 
 def _interpolate(position: Column) -> Column:
+    """Aggregate: the value at a fractional position, from the rows that cover its two neighbours."""
     below = F.max(F.when(_covers(F.floor(position)), F.col("_value")))
     above = F.max(F.when(_covers(F.ceil(position)), F.col("_value")))
     return below + (above - below) * F.max(position - F.floor(position))

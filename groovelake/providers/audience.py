@@ -42,12 +42,17 @@ def curated_table(lake: Lake) -> Snapshot:
     return lake.snapshot("curated/audience_daily")
 
 
-def named_exports(files: DataFrame, roster: DataFrame) -> DataFrame:
-    """The landing exports with their `audience_id`, which only the file name gives, and its `artist_name`."""
+def with_missing_columns(exports: DataFrame) -> DataFrame:
+    """Add each export's `header` and the required `missing_columns` that it lacks."""
+    required = [field.source for field in EXPORT_SCHEMA.values()]
+    return with_header(exports).withColumn("missing_columns", absent_headings(required))
+
+
+def with_export_artist(exports: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add each export's `audience_id`, which only the file name gives, and the `artist_name` for that id."""
     audience_id = F.coalesce(F.get(F.split(file_stem("file_name"), "_"), 2), F.lit(UNKNOWN))
-    exports = files_in(files, "landing", "audience", "*.csv").withColumn("audience_id", audience_id)
     names = roster.select(F.col("alias").alias("audience_id"), "artist_name")
-    named = lookup(exports, names, ["audience_id"], spread_by="file_id")
+    named = lookup(exports.withColumn("audience_id", audience_id), names, ["audience_id"], spread_by="file_id")
     return named.withColumn("artist_name", F.coalesce("artist_name", F.concat(F.lit("artist_"), "audience_id")))
 
 
@@ -57,11 +62,12 @@ def audience_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
     Files that lack a required column are skipped and reported.
     """
     files, roster = read_tables(spark, data_dir, "lake_files", "artist_roster")
-    required = [field.source for field in EXPORT_SCHEMA.values()]
-    exports = with_header(named_exports(files, roster)).withColumn("missing_columns", absent_headings(required))
+    exports = files_in(files, "landing", "audience", "*.csv")
     complete = F.size("missing_columns") == 0
-    skipped = exports.where(~complete).select("file_id", "account_id", "file_name", "missing_columns")
-    rows = read_delimited(exports.where(complete), EXPORT_SCHEMA).dropna(subset="date_text").fillna(0, COUNTS)
+    incomplete = with_missing_columns(exports).where(~complete)
+    skipped = incomplete.select("file_id", "account_id", "file_name", "missing_columns")
+    usable = with_missing_columns(with_export_artist(exports, roster)).where(complete)
+    rows = read_delimited(usable, EXPORT_SCHEMA).dropna(subset="date_text").fillna(0, COUNTS)
     records = rows.select(
         "file_id",
         "row_no",

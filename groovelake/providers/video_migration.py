@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from groovelake.operators.joins import absent_from
 from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
-from groovelake.sources.delimited import format_record, header_place, read_delimited, split_cells, with_header
+from groovelake.sources.delimited import (
+    data_records,
+    format_record,
+    header_place,
+    read_delimited,
+    split_cells,
+    with_header,
+)
 from groovelake.sources.fields import Field
 from groovelake.sources.tables import read_table
 
@@ -89,7 +96,7 @@ def rewritten_content() -> Column:
 
         return format_record(F.transform("layout", cell))
 
-    rows = F.transform(F.transform("records", lambda record: split_cells(record)), rearranged)
+    rows = F.transform(F.transform(data_records(), lambda record: split_cells(record)), rearranged)
     lines = F.concat(F.array(format_record(F.col("layout.heading"))), rows, F.array(F.lit("")))
     return F.array_join(lines, "\n").cast("binary")
 

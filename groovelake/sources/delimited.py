@@ -15,20 +15,20 @@ from groovelake.sources.files import strict_text
 
 # The text between a cell's quotes. Possessive repeats keep the matcher from recursing on long cells.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+# A file is at most 2 GB and a record with its line break at least two bytes, so no file has more records.
+_ALL_RECORDS = 2**30
 
 
 def with_header(files: DataFrame, separator: str = ",") -> DataFrame:
-    """Add each file's `header` names and the unsplit `records` below them.
+    """Add each file's `header` names; null for a file that is empty or not UTF-8."""
+    first_record = F.nullif(F.regexp_extract(strict_text(), _record_pattern(separator), 0), F.lit(""))
+    headed = files.withColumn("header", once(first_record))
+    return headed.withColumn("header", once(split_cells(F.col("header"), separator)))
 
-    Both are null for a file that is empty or not UTF-8. Quoted cells may span lines; empty lines are skipped.
-    """
-    cell = _cell_pattern(separator)
-    record = rf"(?=[^\r\n]){cell}(?:{separator}{cell})*+"
-    return (
-        files.withColumn("records", once(F.regexp_extract_all(strict_text(), F.lit(record), 0)))
-        .withColumn("header", once(split_cells(F.get("records", 0), separator)))
-        .withColumn("records", F.when(F.size("records") > 0, F.slice("records", 2, F.size("records"))))
-    )
+
+def data_records(separator: str = ",") -> Column:
+    """A file's records below the header, not yet split. Quoted cells may span lines; empty lines are skipped."""
+    return F.slice(F.regexp_extract_all(strict_text(), F.lit(_record_pattern(separator)), 0), 2, _ALL_RECORDS)
 
 
 def read_delimited(
@@ -43,18 +43,19 @@ def read_delimited(
     Headings pass through `normalise` first, and of equal ones the leftmost counts. Empty cells are null. With
     `keep_empty_files`, a file without rows leaves one row with a null `row_no`.
     """
-    headed = files if "records" in files.columns else with_header(files, separator)
+    headed = files if "header" in files.columns else with_header(files, separator)
     if normalise:
         headed = headed.withColumn("header", F.transform("header", lambda name: normalise(name)))
     places = {f"_place_{name}": header_place(field.source) for name, field in schema.items()}
-    records = headed.withColumns(places).select("*", F.posexplode_outer("records").alias("row_no", "cells"))
+    each_record = F.posexplode_outer(data_records(separator)).alias("row_no", "cells")
+    records = headed.withColumns(places).select("*", each_record)
     if not keep_empty_files:
         records = records.dropna(subset="row_no")
     values = {name: _value(field, F.col(f"_place_{name}")) for name, field in schema.items()}
     return (
         records.withColumn("cells", once(split_cells(F.col("cells"), separator)))
         .withColumns({"row_no": F.col("row_no").cast("bigint") + 1, **values})
-        .drop("content", "records", "cells", *places)
+        .drop("content", "cells", *places)
     )
 
 
@@ -96,6 +97,11 @@ def _cell_pattern(separator: str) -> str:
     return rf'(?:"{_QUOTED_TEXT}"?+)?+[^{separator}\r\n]*+'
 
 
+def _record_pattern(separator: str) -> str:
+    cell = _cell_pattern(separator)
+    return rf"(?=[^\r\n]){cell}(?:{separator}{cell})*+"
+
+
 def _value(field: Field, place: Column) -> Column:
     parsed = field.parse(F.nullif(F.try_element_at("cells", place), F.lit("")))
     return parsed if field.absent is None else F.when(place.isNull(), field.absent).otherwise(parsed)

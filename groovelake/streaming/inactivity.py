@@ -51,5 +51,5 @@ def stream_campaign_inactivity(
 ) -> DataFrame:
     """Stream the ad rows into each campaign's calendar, and return its long spells without data."""
     lake = Lake(spark, root)
-    catch_up(lake, track_campaign_days, data_dir, "ad_days")
+    catch_up(lake, track_campaign_days, data_dir, "ad_days", lambda rows: rows.select("campaign_id", "stat_date"))
     return idle_spells(campaign_calendars(lake).read(), as_of.date(), patience)

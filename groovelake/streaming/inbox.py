@@ -28,19 +28,21 @@ def checkpointed(stream: DataFrame, lake: Lake, name: str, mode: str = "append")
     return stream.writeStream.outputMode(mode).option("checkpointLocation", (lake.root / "checkpoints" / name).path)
 
 
-def catch_up(lake: Lake, job: StreamingJob, data_dir: str, table: str, wanted: Column | None = None) -> None:
+def catch_up(
+    lake: Lake, job: StreamingJob, data_dir: str, table: str, needed: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Run a streaming job over the files of an input table that it has not seen yet, in any order, and stop.
 
     A table that is a folder is streamed where it lies, and the next run picks up the files added since. Spark
-    cannot divide one file among batches, so a table that is a single file is taken as fixed: its rows, or just
-    the `wanted` ones, are copied into the lake once, in several files.
+    cannot divide one file among batches, so a table that is a single file is taken as fixed: it, or just the
+    `needed` rows and columns of it, is copied into the lake once, in several files.
     """
     spark = lake.spark
     source, rows = Folder(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
     if source.is_file():
         copy = lake.appending(f"inbox/{job.__name__}")
         if not copy.exists():
-            copy.append((rows if wanted is None else rows.where(wanted)).repartition(MIN_BATCHES))
+            copy.append((needed(rows) if needed else rows).repartition(MIN_BATCHES))
         source, rows = copy.folder / copy.parts()[0], copy.read()
     if not (files := rows.inputFiles()):
         raise NoDataError(f"{source.path} holds no files")

@@ -1,6 +1,6 @@
 """Streams that keep zone tables up to date as deliveries arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable, SlicedTable
 from groovelake.sources.documents import explode_numbered, read_members
+from groovelake.sources.files import files_in
 from groovelake.streaming.inbox import catch_up, checkpointed
 
 
@@ -37,13 +38,13 @@ def ingest_link_replies(files: DataFrame, lake: Lake) -> DataStreamWriter:
             lambda: lake.appending("raw/link_replies_set_aside").append_batch(other_shapes, batch_id),
         )
 
-    return checkpointed(files.where(_is_link_reply()), lake, "link_points").foreachBatch(handle)
+    return checkpointed(_link_replies(files), lake, "link_points").foreachBatch(handle)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landing link-page replies into the raw zone and return its points."""
     lake = Lake(spark, root)
-    catch_up(lake, ingest_link_replies, data_dir, "lake_files", _is_link_reply())
+    catch_up(lake, ingest_link_replies, data_dir, "lake_files", needed=_link_replies)
     return link_points(lake).read()
 
 
@@ -82,5 +83,5 @@ def stream_audience_upsert(spark: SparkSession, data_dir: str, root: str | None
     return current_audience(lake).read().drop("month")
 
 
-def _is_link_reply() -> Column:
-    return (F.col("lake_zone") == "landing") & (F.col("service") == "links")
+def _link_replies(files: DataFrame) -> DataFrame:
+    return files_in(files, "landing", "links")

@@ -48,13 +48,14 @@ def sort_out_late_rows(days: DataFrame, lake: Lake) -> DataStreamWriter:
             return
         reached = materialize(dates_reached(batch, marks.read()))
         accepted = F.col("verdict") == "accepted"
-        with cached(with_verdict(batch.distinct(), reached)) as judged:
+        new_marks = keep_last(reached, ["artist"], ["stat_date"])
+        with lake.all_or_nothing() as afterwards, cached(with_verdict(batch.distinct(), reached)) as judged:
             together(
                 lake.spark,
                 lambda: lake.appending(ACCEPTED_TABLE).append_batch(judged.where(accepted), batch_id),
                 lambda: lake.appending(SIDE_TABLE).append_batch(judged.where(~accepted), batch_id),
+                lambda: afterwards.snapshot(MARKS_TABLE).publish(new_marks, batch_id=F.lit(batch_id)),
             )
-        marks.publish(keep_last(reached, ["artist"], ["stat_date"]), batch_id=F.lit(batch_id))
 
     return checkpointed(with_clean_keys(days).dropna(subset="artist"), lake, "video_marks").foreachBatch(handle)
 

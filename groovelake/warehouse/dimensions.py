@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from groovelake.functions.ads import campaign_artist, campaign_lead, campaign_track
 from groovelake.functions.dates import parse_date
 from groovelake.functions.text import clean_code, translate, trimmed
-from groovelake.operators.conform import split_at
+from groovelake.operators.conform import no_rows, split_at
 from groovelake.operators.dedup import keep_first
 from groovelake.operators.joins import absent_from, lookup, stack
 from groovelake.operators.roster import with_artist_name, with_roster_entry
@@ -32,6 +32,11 @@ PLATFORM_TYPES = {
 CAMPAIGN_STATUSES = ("ACTIVE", "PAUSED", "COMPLETED")
 CODES = ["isrc", "upc"]
 TRACK_KEY = ["artist_key", "title_key"]
+MENTION_LAYOUT = {
+    "source": "int",
+    "line_id": "bigint",
+    **dict.fromkeys(["artist", "title", "content_type", *CODES], "string"),
+}
 
 
 def dimension(lake: Lake, name: str) -> Snapshot:
@@ -113,8 +118,7 @@ def track_mentions(
 
     Statements come first, in reading order, then promotion links, then campaign names.
     """
-    layout = "source int, line_id bigint, artist string, title string, content_type string, isrc string, upc string"
-    mentions = [roster.sparkSession.read.schema(layout).parquet()]
+    mentions = [no_rows(roster.sparkSession, MENTION_LAYOUT)]
     if lines is not None:
         variants = lines.groupBy("artist", "title", "content_type", *CODES).agg(F.min("line_id").alias("line_id"))
         mentions.append(variants.withColumn("source", F.lit(1)))
@@ -251,4 +255,5 @@ def campaign_dimension_load(spark: SparkSession, data_dir: str, root: str | None
 
 
 def _first_known(name: str, order: str) -> Column:
+    """Aggregate: the first value of a column that is not null."""
     return F.min_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name)

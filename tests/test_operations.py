@@ -109,3 +109,11 @@ def test_a_purge_survives_a_stop_and_a_second_one_deletes_nothing(spark, odd_dir
     first = rows_of(refresh_history_purge(spark, odd_dir, root))
     assert rows_of(table.read(), "run_id") == [(run["run_id"],) for run in runs if run["run_at"] >= utc("2025-04-02")]
     assert rows_of(refresh_history_purge(spark, odd_dir, root)) == [(row[0], 0, *row[2:]) for row in first]
+
+
+def test_a_later_purge_takes_in_new_runs_and_drops_those_that_have_aged(spark, tables, root):
+    moments = ["2025-05-01", "2025-06-01", "2025-08-01"]
+    runs = [{"run_id": number, "service": "ads", "run_at": utc(moment)} for number, moment in enumerate(moments)]
+    refresh_history_purge(spark, tables(refresh_runs=runs[:2]), root)
+    later = refresh_history_purge(spark, tables(refresh_runs=runs), root, as_of=utc("2025-08-02"))
+    assert rows_of(later) == [("ads", 1, 2, utc("2025-06-01"))]

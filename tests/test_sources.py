@@ -1,3 +1,6 @@
+from datetime import date
+from decimal import Decimal
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +12,7 @@ from groovelake.operations.logins import refresh_daily_stats
 from groovelake.plans.provider_runs import video_end_to_end
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import read_documents, read_json_lines
+from groovelake.sources.exports import UNREADABLE, import_export
 from groovelake.sources.fields import Field
 from groovelake.sources.files import scan_folder
 from groovelake.sources.tables import SCHEMAS, read_table
@@ -84,3 +88,20 @@ def test_required_columns_are_checked_against_the_files(spark, tmp_path):
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "content" not in physical_plan(zone_bottlenecks(spark, sample_dir))
     assert "GreaterThan(run_at" in physical_plan(refresh_daily_stats(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("kind", "header", "good", "bad"),
+    [
+        ("csv", ["currency,rate_date,usd_rate"], '"EUR",2025-06-01,1.1', "GBP,soon,1.3"),
+        ("tsv", ["currency\trate_date\tusd_rate"], "EUR\t2025-06-01\t1.1", "GBP"),
+        ("ndjson", [], '{"usd_rate": 1.1, "currency": "EUR", "rate_date": "2025-06-01"}', '{"currency": "GB'),
+    ],
+)
+def test_a_bulk_export_is_imported_and_its_bad_rows_are_reported(spark, lake, tmp_path, kind, header, good, bad):
+    # The bad rows are corrupted on purpose.
+    export = tmp_path / f"rates.{kind}"
+    export.write_text("\n".join([*header, bad, "", good]))
+    import_export(lake, str(export), str(tmp_path), "fx_rates", kind)
+    assert rows_of(read_table(spark, str(tmp_path), "fx_rates")) == [("EUR", date(2025, 6, 1), Decimal("1.1"))]
+    assert rows_of(lake.read_report("fx_rates_unreadable_rows"), "export_file", UNREADABLE) == [(export.name, bad)]
