@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groovelake.functions.numbers import ratio
@@ -32,25 +32,36 @@ def series_correlations(rows: DataFrame, series: str, observation: Sequence[str]
     before `series_b`, the number of observations `shared`, and a column per measure: null if a side is constant.
     """
     entry = F.struct(F.col(series).alias("series"), *[F.col(name).cast("double").alias(name) for name in measures])
-    # An observation has each series once, so its list is short and there is nothing to combine before the shuffle.
-    observations = (
+    opens_observation = F.row_number().over(Window.partitionBy(*observation).orderBy(*observation)) == 1
+    entries = (
         rows.select(*observation, entry.alias("entry"))
-        .repartition(*observation)
-        .groupBy(*observation)
-        .agg(F.collect_list("entry").alias("entries"))
-        .where(F.size("entries") > 1)
+        .withColumn("opens", opens_observation)
+        .sortWithinPartitions(*observation)
+        .select("opens", "entry")
     )
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for observations in _whole_observations(batches):
             for measure in measures:
-                yield from _batch_moments(batch.column("entries"), measure)
+                yield from _batch_moments(observations, measure)
 
-    moments = materialize(observations.select("entries").mapInArrow(summarise, _MOMENTS))
+    moments = materialize(entries.mapInArrow(summarise, _MOMENTS))
     of_measure = [F.max(F.when(F.col("measure") == name, F.col("correlation"))).alias(name) for name in measures]
     return _pooled(moments).groupBy(*PAIR).agg(F.max("shared").alias("shared"), *of_measure)
 
 
+def _whole_observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    """Batches of sorted entries as one list per observation. A batch's last one is held back, as it may go on."""
+    unfinished = []
+    for batch in batches:
+        entries = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(entries["opens"])
+        yield pa.ListArray.from_arrays(starts, entries["entry"])
+        unfinished = [entries.slice(starts[-1])]
+    for entries in unfinished:
+        yield pa.ListArray.from_arrays([0, len(entries)], entries["entry"])
+
+
 def _batch_moments(observations: pa.ListArray, measure: str) -> Iterator[pa.RecordBatch]:
     """For every two series that meet in these observations: their means, squared deviations and products."""
     entries = observations.flatten()

@@ -1,5 +1,7 @@
 """Commit records: the small files that say which written folders make up a table."""
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,17 +22,29 @@ class Commit:
 
 
 class CommitLog:
-    """Reads and writes commit records straight away."""
+    """Reads and writes the commit records of the tables below `root`."""
 
-    def latest(self, table: Folder) -> dict[str, Any]:
-        """A table's newest record; empty before its first write."""
-        versions = (table / RECORDS).names(VERSION_PREFIX)
-        return (table / RECORDS).read_record(versions[-1]) if versions else {}
+    def __init__(self, root: Folder):
+        self._markers = root / "_joint_commits"
+
+    def records(self, table: Folder) -> Iterator[dict[str, Any]]:
+        """The records in a table's folder that count, newest first."""
+        for version in reversed((table / RECORDS).names(VERSION_PREFIX)):
+            record = (table / RECORDS).read_record(version)
+            if not record["marker"] or (self._markers / record["marker"]).exists():
+                yield record
 
     def add(self, *commits: Commit) -> None:
-        """Record the commits, and only then archive what they supersede."""
+        """Record the commits, and only then archive what they supersede.
+
+        Several records cannot be written in one step. They name a marker file instead, which is written last, and
+        none of them counts without it.
+        """
+        marker = uuid.uuid4().hex if len(commits) > 1 else None
         for commit in commits:
-            (commit.table / RECORDS).write_record(commit.record["version"], commit.record)
+            (commit.table / RECORDS).write_record(commit.record["version"], {**commit.record, "marker": marker})
+        if marker:
+            self._markers.write_record(marker, {"tables": [commit.table.path for commit in commits]})
         for commit in commits:
             for path in commit.superseded:
                 (commit.table / path).move_to(commit.archive / path)
@@ -43,10 +57,10 @@ class HeldCommits(CommitLog):
         self._log = log
         self._held: list[Commit] = []
 
-    def latest(self, table: Folder) -> dict[str, Any]:
-        """The table's newest held record, or else its newest stored one."""
-        held = [commit.record for commit in self._held if commit.table.path == table.path]
-        return held[-1] if held else self._log.latest(table)
+    def records(self, table: Folder) -> Iterator[dict[str, Any]]:
+        """The table's held records and then its stored ones, newest first."""
+        yield from [commit.record for commit in reversed(self._held) if commit.table.path == table.path]
+        yield from self._log.records(table)
 
     def add(self, *commits: Commit) -> None:
         """Keep the commits for `release`."""

@@ -27,7 +27,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None, commits: CommitLog | None = None):
         self.spark = spark
         self.root = Folder(spark, root or f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
-        self._commits = commits or CommitLog()
+        self._commits = commits or CommitLog(self.root)
 
     def snapshot(self, name: str, file_format: str = "parquet") -> Snapshot:
         """A table that each run replaces."""

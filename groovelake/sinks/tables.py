@@ -40,7 +40,7 @@ class StoredTable:
 
     def last_commit(self) -> dict[str, Any]:
         """The newest commit record, with the figures measured in its write; empty before the first write."""
-        return self.log.latest(self.folder)
+        return next(self.log.records(self.folder), {})
 
     def figures(self, *names: str) -> dict[str, Any]:
         """Some of the figures that were measured in the last write."""
@@ -61,8 +61,7 @@ class StoredTable:
 
     def versions(self) -> list[str]:
         """Every version that was ever committed, oldest first."""
-        records = (self.archive / RECORDS, self.folder / RECORDS)
-        return sorted(version for place in records for version in place.names(VERSION_PREFIX))
+        return sorted(record["version"] for place in (self.archive, self.folder) for record in self.log.records(place))
 
     def read(self) -> DataFrame | None:
         """The table's current rows, or None before the first write."""

@@ -36,7 +36,10 @@ def read_export(spark: SparkSession, path: str, table: str, kind: str, **options
 
 
 def import_export(lake: Lake, path: str, data_dir: str, table: str, kind: str, **options: str) -> None:
-    """Append an export's readable rows to an input table, and report the others as `<table>_unreadable_rows`."""
+    """Append an export's readable rows to an input table, and report the others as `<table>_unreadable_rows`.
+
+    This is a plain append: a file that is imported twice adds its rows twice.
+    """
     rows = materialize(read_export(lake.spark, path, table, kind, **options))
     lake.report(f"{table}_unreadable_rows", rows.dropna(subset=UNREADABLE).select("export_file", UNREADABLE))
     readable = rows.where(F.isnull(UNREADABLE)).drop("export_file", UNREADABLE)

@@ -25,7 +25,8 @@ def spark():
         # Days are UTC days whatever the session thinks, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", options)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -115,8 +115,9 @@ def test_exact_quantiles_agree_with_numpy(cluster):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("matrix_cells", [correlation.MAX_MATRIX_CELLS, 12])
-def test_series_correlations_agree_with_exact_arithmetic(cluster, monkeypatch, matrix_cells):
+@pytest.mark.parametrize(("matrix_cells", "batch_rows"), [(10**6, 10_000), (12, 10_000), (10**6, 2)])
+def test_series_correlations_agree_with_exact_arithmetic(cluster, monkeypatch, matrix_cells, batch_rows):
+    cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     monkeypatch.setattr(correlation, "MAX_MATRIX_CELLS", matrix_cells)
     random = Random(7)
     series = {

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groovelake.errors import NoDataError
+from groovelake.folders import Folder
 from groovelake.runtime import materialize, shared_folder
 from groovelake.sinks.lake import Lake
 from tests.support.compare import rows_of
@@ -107,6 +108,27 @@ def test_grouped_writes_appear_together_or_not_at_all(lake, frame):
     assert rows_of(lake.snapshot("one").read()) + rows_of(lake.appending("two").read()) == [(1, "after"), (2, "after")]
 
 
+def test_a_stop_between_the_commits_of_grouped_writes_shows_none_of_them(lake, frame, monkeypatch):
+    def publish_both(name):
+        with lake.all_or_nothing() as pending:
+            for table in ("one", "two"):
+                pending.snapshot(table).publish(frame((1, name)))
+
+    def stop_at_second_table(folder, name, record, write_record=Folder.write_record):
+        if folder.path.endswith("two/_commits"):
+            raise ConnectionError
+        write_record(folder, name, record)
+
+    publish_both("before")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "write_record", stop_at_second_table)
+        publish_both("lost")
+    assert rows_of(lake.snapshot("one").read()) == [(1, "before")]
+    publish_both("after")
+    assert rows_of(lake.snapshot("one").read()) == rows_of(lake.snapshot("two").read()) == [(1, "after")]
+    assert len(lake.snapshot("one").versions()) == 2
+
+
 def test_reports_of_all_runs_are_kept(lake, frame):
     lake.report("rejects", frame((1, "a"), (4, "b")), parts=F.sum("part"))
     lake.report("rejects", frame((2, "c")))
