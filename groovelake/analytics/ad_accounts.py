@@ -9,7 +9,10 @@ from groovelake.sources.tables import read_table
 
 
 def ad_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each account's campaigns, ad sets and ads by status, commonest first."""
+    """Count each account's campaigns, ad sets and ads by status, commonest first.
+
+    An object that several dumps hold counts once, with the status it had in the first.
+    """
     objects = dump_objects(read_table(spark, data_dir, "lake_files"), "campaign", "adset", "ad")
     commonest = Window.partitionBy("account_id", "entity_level").orderBy(F.desc("entities"), F.asc_nulls_last("status"))
     return (

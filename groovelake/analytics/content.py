@@ -18,7 +18,11 @@ def with_posting_time(posts: DataFrame) -> DataFrame:
 
 
 def video_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every video its posting time in UTC, its engagement rate and its viral score."""
+    """Give every video its posting time in UTC, its engagement rate and its viral score.
+
+    A posting time without an offset is taken as UTC. Where it cannot be read, the video keeps its row and its
+    engagement rate but has no score.
+    """
     posts = with_posting_time(read_table(spark, data_dir, "video_posts")).withColumn("day", utc_day("posted_utc"))
     return posts.select(
         "video_id",
@@ -33,7 +37,10 @@ def video_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare content categories by views, engagement, completion and viral score."""
+    """Compare content categories by views, engagement, completion and viral score.
+
+    A few hits dominate any mean of views, so the exact median stands beside it.
+    """
     posts = read_table(spark, data_dir, "video_posts").dropna(subset="content_category")
     posts = with_posting_time(posts).withColumn("video_views", or_zero("video_views"))
     volume = {
@@ -56,7 +63,11 @@ def content_category_performance(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each hashtag's videos, views and engagement from month to month of posting."""
+    """Follow each hashtag's videos, views and engagement from month to month of posting.
+
+    Tags are matched whatever their case and count once per video. `views_growth` is null if the tag had no views in
+    the calendar month before.
+    """
     posts = with_posting_time(read_table(spark, data_dir, "video_posts")).dropna(subset="posted_utc")
     views_before = months_earlier("total_views", ["hashtag"], "month_start", 1)
     return (

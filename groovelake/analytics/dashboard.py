@@ -18,7 +18,11 @@ from groovelake.sources.tables import read_tables
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's streams, revenue, ad spend and mean short-video engagement."""
+    """Give each day's streams, revenue, ad spend and mean short-video engagement.
+
+    Sales count on the day of the sale rather than of the statement. A day is listed if any of the three sources has
+    data for it.
+    """
     lines, video_days, ad_days = read_tables(spark, data_dir, "royalty_lines", "video_days", "ad_days")
     day = F.col("stat_date").alias("kpi_date")
     sold = lines.dropna(subset="sale_date").groupBy(F.col("sale_date").alias("kpi_date")).agg(*sales_totals())

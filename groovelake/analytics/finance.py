@@ -23,7 +23,11 @@ def monthly_revenue(lines: DataFrame, key: str) -> DataFrame:
 
 
 def profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue, expenses and the net result per account and currency, without converting anything."""
+    """Report revenue, expenses and the net result per account and currency, without converting anything.
+
+    Every positive statement line or bank entry is revenue and every negative one an expense. A royalty therefore
+    counts both as earned and as paid out; `payout_reconciliation` sets the two against each other.
+    """
     booked = transactions(*read_tables(spark, data_dir, "royalty_lines", "bank_entries"))
     return booked.groupBy("account_id", "currency").agg(
         F.count("*").alias("transactions"),
@@ -33,7 +37,11 @@ def profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set what the statements say was earned against what the bank received, with a running balance."""
+    """Set what the statements say was earned against what the bank received, with a running balance.
+
+    Earnings are net of fees and count in the month of their statement. Only posted dollar payouts count as
+    received. A negative balance means that the account was paid more than it had earned so far.
+    """
     lines, bank_entries = read_tables(spark, data_dir, "royalty_lines", "bank_entries")
     earned = lines.select(
         "account_id",
@@ -73,7 +81,11 @@ def convert_to_usd(entries: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def bank_currency_conversion(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Convert bank entries to dollars. Those for which no rate is known go to a reject table."""
+    """Convert bank entries to dollars. Those for which no rate is known go to a reject table.
+
+    An entry takes the newest rate on or before its date, so weekends use Friday's, and an undated entry takes the
+    newest of all. Every entry keeps its row, with an `outcome` that says how it was treated.
+    """
     entries = convert_to_usd(*read_tables(spark, data_dir, "bank_entries", "fx_rates"))
     lake = Lake(spark, root)
     converted = lake.snapshot("curated/bank_entries_usd").publish(entries)

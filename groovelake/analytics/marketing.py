@@ -24,7 +24,11 @@ def ad_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_efficiency(spark: SparkSession, data_dir: str, best: int = 5, target_roas: float = 2.0) -> DataFrame:
-    """Rate campaigns by conversions and return on ad spend; mark the `best` and those below the target."""
+    """Rate campaigns by conversions and return on ad spend; mark the `best` and those below the target.
+
+    Conversions are purchases seen by the pixel. `mean_roas` is the plain mean of the daily returns, so each day
+    with spend weighs the same.
+    """
     ad_days = read_table(spark, data_dir, "ad_days").withColumn("conversions", action_total(PURCHASE))
     counts = ["impressions", "clicks", "conversions"]
     campaigns = materialize(
@@ -64,7 +68,11 @@ def platform_daily_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_source_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the sources that send visitors to promotion links by how well their clicks convert."""
+    """Rank the sources that send visitors to promotion links by how well their clicks convert.
+
+    Sources are matched whatever their case and padding. The two rates are plain means over the exported rows, so a
+    small row weighs as much as a large one.
+    """
     source = F.coalesce(folded("traffic_source"), F.lit("unknown")).alias("traffic_source")
     sources = (
         read_table(spark, data_dir, "promo_links")
@@ -83,7 +91,11 @@ def traffic_source_effectiveness(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def campaign_link_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each campaign's spend against the results of the links tagged with it, keeping one-sided ones."""
+    """Set each campaign's spend against the results of the links tagged with it, keeping one-sided ones.
+
+    `coverage` shows spend that no tagged link answers for, and links whose campaign is unknown. Both sides are
+    summed before they meet, so neither multiplies the other.
+    """
     ad_days, links = read_tables(spark, data_dir, "ad_days", "promo_links")
     costs = {"spend_usd": "spend_usd", "ad_clicks": "clicks"}
     results = {"link_opens": "opened", "link_clicks": "clicked", "link_conversions": "conversions"}

@@ -23,7 +23,7 @@ WITH video AS (
     GROUP BY artist_name, stat_date
 ), curated AS (
     SELECT * EXCLUDE (followers), year(stat_date)::INT AS stat_year,
-        round_even(10000 * (likes + comments + shares) / if(video_views = 0, 1, video_views), 0) / 10000
+        round_even(10000::HUGEINT * (likes + comments + shares) / if(video_views = 0, 1, video_views), 0) / 10000
             AS engagement_rate,
         followers,
         greatest(followers - lag(followers) OVER (PARTITION BY artist_name ORDER BY stat_date), 0) AS new_followers
@@ -34,7 +34,7 @@ WITH video AS (
         sum(shares) / nullif(total_views, 0) AS share_rate,
         sum(profile_views) / nullif(total_views, 0) AS profile_visit_rate,
         arg_min(followers, stat_date) AS start_followers, arg_max(followers, stat_date) AS end_followers,
-        round_even(1000 * (end_followers - start_followers) / nullif(start_followers, 0), 0) / 10 AS growth_pct
+        round_even(1000::HUGEINT * (end_followers - start_followers) / nullif(start_followers, 0), 0) / 10 AS growth_pct
     FROM curated GROUP BY artist_name
 )
 SELECT *, row_number() OVER (ORDER BY total_views DESC, artist_name) AS views_rank FROM sums

@@ -15,7 +15,7 @@ WITH timed_posts AS (
     FROM timed_posts
 )
 SELECT content_category, count(*) AS videos, sum(views)::BIGINT AS total_views,
-    round_even(10000 * total_views / videos, 0) / 10000 AS mean_views, median(views) AS median_views,
+    round_even(10000::HUGEINT * total_views / videos, 0) / 10000 AS mean_views, median(views) AS median_views,
     round_even(avg(engagement_rate), 4) AS mean_engagement,
     round_even((10000 * sum(completion_rate))::HUGEINT / count(completion_rate), 0) / 10000 AS mean_completion,
     round_even(avg(viral_score), 4) AS mean_viral_score

@@ -103,5 +103,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s failed: %s", arguments.job, error)
         return 1
     result = Lake(spark, arguments.root).snapshot(f"results/{arguments.job}").publish(result)
-    result.show(truncate=40)
-    return int(result.columns == RUN_LOG.names and not result.where(F.col("status") == "failed").isEmpty())
+    if result.columns != RUN_LOG.names:
+        result.show(truncate=40)
+        return 0
+    result.orderBy("job_no").show(truncate=40)
+    return int(not result.where(F.col("status") == "failed").isEmpty())

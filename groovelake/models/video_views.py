@@ -72,7 +72,10 @@ def video_views_prediction(
     root: str | None = None,
     train_before: datetime = VIDEO_MODEL_TEST_START,
 ) -> DataFrame:
-    """Learn from the videos posted before `train_before`, and predict ln(1 + views) of all later ones."""
+    """Learn from the videos posted before `train_before`, and predict ln(1 + views) of all later ones.
+
+    The model is saved and the predictions come from the saved copy. Their root mean squared error is reported.
+    """
     videos = with_features(examples(read_table(spark, data_dir, "video_posts")))
     is_earlier = F.col("posted_utc") < train_before
     lake = Lake(spark, root)

@@ -32,7 +32,11 @@ def age_severity(hours_old: Column) -> Column:
 def zone_freshness(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
-    """Report the newest data file of every account, service and zone, and raise an issue where it is old."""
+    """Report the newest data file of every account, service and zone, and raise an issue where it is old.
+
+    A zone is a warning after 24 hours and critical after 48. Zones without data files are listed as missing, so
+    every account has the same 24 rows.
+    """
     files = read_table(spark, data_dir, "lake_files")
     key = [*SERVICE_KEY, "lake_zone"]
     newest = (
@@ -104,6 +108,10 @@ def bottlenecks(checked_at: Column) -> list[Column]:
 
 
 def zone_bottlenecks(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
-    """List the later zones that are empty or lag behind landing, and raw files that lie in the wrong place."""
+    """List the later zones that are empty or lag behind landing, and raw files that lie in the wrong place.
+
+    A zone lags if its newest file is more than a whole day older than that of landing. A service without landing
+    files has nothing to pass on, so its empty zones are not listed.
+    """
     latest = latest_arrivals(file_arrivals(read_table(spark, data_dir, "lake_files")))
     return latest.select(*SERVICE_KEY, F.inline(F.array(*bottlenecks(F.lit(as_of))))).dropna(subset="kind")

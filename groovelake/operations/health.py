@@ -147,7 +147,11 @@ def account_checks(assessed: DataFrame) -> DataFrame:
 def service_health_report(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT
 ) -> DataFrame:
-    """Score each account's services from 0 to 100 and store the report as JSON."""
+    """Score each account's services from 0 to 100 and store the report as JSON.
+
+    Points are lost for old landing data, a missing or expiring login, and each bottleneck. The more a service
+    matters (see `POLICIES`), the more each of them costs.
+    """
     score = F.col("health_score")
     status = (
         F.when(score >= HEALTHY_SCORE, "HEALTHY")
@@ -175,7 +179,11 @@ def account_health_overview(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def remediation_actions(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
-    """List what would repair each account's stale, blocked or logged-out services, most urgent first."""
+    """List what would repair each account's stale, blocked or logged-out services, most urgent first.
+
+    The actions are to renew the login, run the extractor, run the cleaners, or move misplaced raw files. None of
+    them is carried out here.
+    """
     assessed = assess_now(*read_tables(spark, data_dir, "lake_files", "refresh_runs"), as_of)
     by_urgency = Window.partitionBy("account_id").orderBy(rank_in("priority", URGENCIES), "service", "action_type")
     needed = assessed.unpivot(SERVICE_KEY, list(ACTIONS), "action_type", "priority").dropna(subset="priority")
@@ -189,7 +197,11 @@ def health_daily_summary(
     as_of: datetime = CAPTURED_AT,
     every: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Store the health checks of the day before `as_of` and sum them up per account."""
+    """Store the health checks of the day before `as_of` and sum them up per account.
+
+    The checks lie `every` so often apart, and each sees only the files and logins that had arrived by its time. The
+    summary counts the checks in trouble and the pressing repairs, and gives the last status.
+    """
     files, runs = read_tables(spark, data_dir, "lake_files", "refresh_runs")
     checks = account_checks(assess_repeatedly(files, runs, as_of, every, timedelta(days=1) // every))
     history = Lake(spark, root).snapshot("health/checks").publish(checks)

@@ -20,7 +20,10 @@ LINE = [*LOG_FILE, "line_no"]
 def log_error_report(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT, samples: int = 3
 ) -> DataFrame:
-    """Count errors and warnings in the logs written to during the last day, with the first few of each."""
+    """Count errors and warnings in the logs written to during the last day, with the first few of each.
+
+    All lines of such a log count, however old. A line that holds both words is an error.
+    """
     lines = read_table(spark, data_dir, "log_lines")
     recent = lines.where(F.col("logged_at") > as_of - timedelta(days=1)).select(*LOG_FILE).distinct()
     is_error, is_warning = F.col("message").contains("ERROR"), F.col("message").contains("WARNING")
@@ -54,6 +57,10 @@ def mask_lines(lines: DataFrame) -> DataFrame:
 
 
 def log_redaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish all log lines with credentials and personal data masked."""
+    """Publish all log lines with credentials and personal data masked.
+
+    Passwords, keys, tokens, secrets and cookies are found by the keyword before them; e-mail addresses, social
+    security numbers and card numbers by their shape. All other text stays as it is.
+    """
     lines = read_table(spark, data_dir, "log_lines").select(*LINE, "message").distinct()
     return Lake(spark, root).snapshot("curated/masked_logs").publish(mask_lines(lines))

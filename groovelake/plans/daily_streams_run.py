@@ -18,7 +18,11 @@ DISTRIBUTORS = {distro_a.SERVICE: distro_a, distro_b.SERVICE: distro_b}
 
 
 def daily_streams_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Promote, stage and publish both distributors' drops, each zone reading what the one before stored."""
+    """Promote, stage and publish both distributors' drops, each zone reading what the one before stored.
+
+    An invalid landing file never reaches raw, and so cannot affect the result. Started again after a stop, the run
+    skips the zones that it had finished.
+    """
     files = read_table(spark, data_dir, "lake_files")
     lake = Lake(spark, root)
     journal = Journal(lake, "daily_streams")

@@ -47,7 +47,11 @@ def campaigns_to_poll(campaigns: DataFrame, state: DataFrame | None) -> DataFram
 def campaign_activity_state(
     spark: SparkSession, data_dir: str, root: str | None = None, patience: int = 7
 ) -> DataFrame:
-    """Store which campaigns are still worth an API call: those silent for fewer than `patience` checks."""
+    """Store which campaigns are still worth an API call: those silent for fewer than `patience` checks.
+
+    A check is a UTC day on which anything was extracted for the campaign's account. New data ends a streak, and so
+    revives an inactive campaign. The campaigns to poll next are stored beside the state.
+    """
     ad_days = read_table(spark, data_dir, "ad_days")
     lake = Lake(spark, root)
     state = lake.snapshot("state/campaign_activity").publish(activity_state(ad_days, patience))

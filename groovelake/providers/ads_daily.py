@@ -149,7 +149,11 @@ def stage(lake: Lake, ad_days: DataFrame) -> DataFrame:
 
 
 def ads_daily_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stage the latest API row per ad set and day, with an active flag and the ten standard pixel events."""
+    """Stage the latest API row per ad set and day, with an active flag and the ten standard pixel events.
+
+    Missing measures become 0. The stored table also keeps all events, standard or not, as JSON text. The job
+    reports what it loaded, and fails if no dated row is left.
+    """
     return stage(Lake(spark, root), read_table(spark, data_dir, "ad_days")).drop("pixel_events_json")
 
 
@@ -177,16 +181,21 @@ def publish_campaigns(lake: Lake, ad_days: DataFrame) -> DataFrame:
 
 
 def ads_campaign_lifetime(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish lifetime totals, rates and the current state of every campaign, under each name it has had."""
+    """Publish lifetime totals, rates and the current state of every campaign, under each name it has had.
+
+    Each day is represented by the campaign's single latest row, whichever ad set that is about. The job fails
+    rather than replace the campaign table with an empty one.
+    """
     return publish_campaigns(Lake(spark, root), read_table(spark, data_dir, "ad_days"))
 
 
 def publish_log(lake: Lake, ad_days: DataFrame, days_back: int = LOG_DAYS_BACK) -> DataFrame:
     """Store the recent days of each campaign in date order, with their pixel events as JSON text."""
     # Fetched first, so that the cutoff reaches the scan as a constant and older data is skipped.
-    newest = ad_days.agg(F.max("stat_date")).first()[0]
+    newest = ad_days.agg(F.max("stat_date").cast("string")).first()[0]
+    cutoff = F.date_sub(F.lit(newest).cast("date"), days_back)
     log = (
-        current_campaign_days(ad_days.where(F.col("stat_date") >= F.date_sub(F.lit(newest), days_back)))
+        current_campaign_days(ad_days.where(F.col("stat_date") >= cutoff))
         .orderBy("stat_date", "campaign_id")
         .withColumn("events", events())
         .select(
@@ -206,5 +215,9 @@ def publish_log(lake: Lake, ad_days: DataFrame, days_back: int = LOG_DAYS_BACK)
 def ads_performance_log(
     spark: SparkSession, data_dir: str, root: str | None = None, days_back: int = LOG_DAYS_BACK
 ) -> DataFrame:
-    """Publish each campaign's daily figures for the newest day in the data and the `days_back` before it."""
+    """Publish each campaign's daily figures for the newest day in the data and the `days_back` before it.
+
+    The window hangs on the data rather than the clock, so a stalled extraction does not empty the log. Each day is
+    the campaign's single latest row, whichever ad set that is about.
+    """
     return publish_log(Lake(spark, root), read_table(spark, data_dir, "ad_days"), days_back).drop("pixel_events_json")

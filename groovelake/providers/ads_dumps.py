@@ -68,7 +68,11 @@ def judge_dumps(landing: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def ads_dump_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Promote complete, well-formed dumps that raw does not hold yet. One commit takes all their files."""
+    """Promote complete, well-formed dumps that raw does not hold yet. One commit takes all their files.
+
+    Dumps are compared by a fingerprint of their JSON files. One that differs from its raw namesake is stored beside
+    it under a versioned folder name. Returns the verdict on each landing dump.
+    """
     files = read_table(spark, data_dir, "lake_files")
     lake = Lake(spark, root)
     landing, raw = files_in(files, "landing", SERVICE), raw_zone(lake, files, SERVICE)
@@ -139,7 +143,11 @@ def stage(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def ads_dump_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stack all raw dumps into one tidy staging table of insights, campaigns, ad sets and ads."""
+    """Stack all raw dumps into one tidy staging table of insights, campaigns, ad sets and ads.
+
+    Objects are kept as they first appeared. An insight is repeated for every ad of its ad set, so do not sum spend
+    over this table; `ad_spend_breakdown` does that safely.
+    """
     return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files")).drop("tracking_specs")
 
 
@@ -169,6 +177,10 @@ def extend_history(lake: Lake, files: DataFrame, incoming: DataFrame) -> DataFra
 
 
 def ads_dump_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Add staged rows to the curated ads history if their day and ad are new; history always wins."""
+    """Add staged rows to the curated ads history if their day and ad are new; history always wins.
+
+    Each account's newest staging file is offered. Returns the whole history, with `appended` marking the rows that
+    came from staging.
+    """
     files = read_table(spark, data_dir, "lake_files")
     return extend_history(Lake(spark, root), files, read_ad_days(files, "staging", "tidy_ads.csv"))

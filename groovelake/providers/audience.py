@@ -108,7 +108,11 @@ def read_raw_records(files: DataFrame) -> DataFrame:
 
 
 def audience_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Type the raw JSON lines into staging. Malformed and undated lines go to quarantine, one by one."""
+    """Type the raw JSON lines into staging. Malformed and undated lines go to quarantine, one by one.
+
+    A count that cannot be read becomes 0 without costing the row, and repeated days stay for the next zone to
+    settle. The job fails if no valid line is left.
+    """
     lake = Lake(spark, root)
     staging = lake.snapshot("staging/audience")
     with cached(read_raw_records(read_table(spark, data_dir, "lake_files"))) as records:
@@ -154,7 +158,11 @@ def publish(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def audience_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the most recently processed audience row of every tracked artist and day."""
+    """Publish the most recently processed audience row of every tracked artist and day.
+
+    All spellings of an artist compete for a day, and the winning row is taken whole. Rows dropped as untracked or
+    undated are counted in a report. If no row is left, the previous version stays.
+    """
     days = read_table(spark, data_dir, "audience_days", require=[*DAY_KEY, *COUNTS, *DELIVERY_ORDER])
     return publish(Lake(spark, root), days, read_table(spark, data_dir, "artist_roster"))
 

@@ -102,7 +102,11 @@ def publish_slices(lake: Lake, history: DataFrame, staged: DataFrame) -> DataFra
 
 
 def daily_streams_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Swap each distributor's staged rows into the shared table, leaving all other sources as they are."""
+    """Swap each distributor's staged rows into the shared table, leaving all other sources as they are.
+
+    A slice is one account's rows of one source. A staging file replaces its slice even if it has no rows. Unchanged
+    content is not written again, and a CSV export is kept in order of source and date.
+    """
     files = read_table(spark, data_dir, "lake_files")
     return publish_slices(Lake(spark, root), curated_history(files), staged_slices(files))
 

@@ -58,7 +58,11 @@ def promote(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def distro_a_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Validate pages and statements and promote the new and changed ones; one row per landing file."""
+    """Validate pages and statements and promote the new and changed ones; one row per landing file.
+
+    A scraper whose login has expired saves the login form, so a page counts only if it holds a chart. A file that
+    differs from its raw namesake is stored beside it under a versioned name.
+    """
     return promote(Lake(spark, root), read_table(spark, data_dir, "lake_files"))
 
 
@@ -83,7 +87,11 @@ def stage(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def distro_a_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Read daily streams out of the charts in the newest pages and put both stores side by side."""
+    """Read daily streams out of the charts in the newest pages and put both stores side by side.
+
+    The main store's series is the one-year chart, the second store's the longest chart on its page. A page without
+    a usable series is reported, and no older page stands in for it.
+    """
     return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files"))
 
 

@@ -70,7 +70,11 @@ def promote(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def distro_b_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Validate the JSON series, promote the new and changed ones, and flag stale redeliveries."""
+    """Validate the JSON series, promote the new and changed ones, and flag stale redeliveries.
+
+    One bad record rejects its file. A file is `stale` if the very same bytes come again two days or more after the
+    raw copy. Returns the verdict on each landing file.
+    """
     return promote(Lake(spark, root), read_table(spark, data_dir, "lake_files"))
 
 
@@ -105,5 +109,9 @@ def stage(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def distro_b_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the newest series of both stores by date. An account with neither is logged as failed."""
+    """Merge the newest series of both stores by date. An account with neither is logged as failed.
+
+    Records without a valid date and a whole count are dropped. The table is committed only if its combined total
+    equals the sum of the two stores'.
+    """
     return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files"))

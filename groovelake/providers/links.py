@@ -121,7 +121,11 @@ def flatten_replies(files: DataFrame) -> DataFrame:
 
 
 def links_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Flatten API replies into raw JSON lines. Replies of unknown shape are kept whole for later analysis."""
+    """Flatten API replies into raw JSON lines. Replies of unknown shape are kept whole for later analysis.
+
+    A reply of the usual shape gives one record per daily point. Files that hold no JSON object are reported, and
+    the job fails if nothing at all was extracted.
+    """
     lake = Lake(spark, root)
     unreadable = F.col("kind") == "unreadable"
     with cached(flatten_replies(read_table(spark, data_dir, "lake_files"))) as records:
@@ -156,5 +160,9 @@ def publish(lake: Lake, points: DataFrame) -> DataFrame:
 
 
 def links_raw_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the raw link-page lines into one row per account and day, filling missing click-through rates."""
+    """Turn the raw link-page lines into one row per account and day, filling missing click-through rates.
+
+    Replies overlap, so a day comes many times; the last point by file name and position wins as a whole. Malformed
+    lines and undated points are skipped, and the job fails if nothing else is left.
+    """
     return publish(Lake(spark, root), read_raw_points(read_table(spark, data_dir, "lake_files")))

@@ -179,6 +179,10 @@ def publish(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def video_staging_to_curated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish daily short-video metrics per artist, with engagement rate and new followers."""
+    """Publish daily short-video metrics per artist, with engagement rate and new followers.
+
+    The current version of each channel's day counts, and an artist's channels add up. Followers are a level rather
+    than a flow, so they come from the latest row that has them; a fall counts as no new followers.
+    """
     days = read_table(spark, data_dir, "video_days", require=DAY_KEY)
     return publish(Lake(spark, root), days, read_table(spark, data_dir, "artist_roster"))

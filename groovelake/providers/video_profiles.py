@@ -52,7 +52,11 @@ def find_metric(text: Column, words: re.Pattern) -> Column:
 
 
 def follower_count_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per captured profile payload, the first follower or fan count in it and where it was found."""
+    """Per captured profile payload, the first follower or fan count in it and where it was found.
+
+    Only a positive JSON number counts, and `member_path` shows which member the extractor should read in future.
+    Both are null where there is none or the payload is not `readable`.
+    """
     profiles = files_in(read_table(spark, data_dir, "lake_files"), "landing", "video", "profile_*.json")
     return profiles.withColumn("found", find_metric(strict_text(), FOLLOWER_WORDS)).select(
         "file_id",

@@ -117,7 +117,11 @@ def check_files(files: DataFrame, contract: DatasetContract) -> DataFrame:
 
 
 def curated_file_schema_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Check every curated short-video and audience file for columns, types, ranges and a unique key."""
+    """Check every curated short-video and audience file for columns, types, ranges and a unique key.
+
+    Headings are matched in lower case, with spaces as underscores. A file passes if it has rows and no finding; an
+    unreadable one counts as having neither rows nor columns.
+    """
     files = read_table(spark, data_dir, "lake_files")
     report = stack(
         check_files(files_in(files, "curated", contract.name, "*.csv"), contract) for contract in (VIDEO, AUDIENCE)

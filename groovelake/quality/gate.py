@@ -76,7 +76,11 @@ def publish_if_valid(
 
 
 def dataset_quality_report(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
-    """Put the short-video, audience, statement and bank tables through all ten checks as they stand."""
+    """Put the short-video, audience, statement and bank tables through all ten checks as they stand.
+
+    Returns one row per dataset and check. Violations fail a check; date gaps, unknown names and odd payouts are
+    only warnings.
+    """
     artists = read_table(spark, data_dir, "artist_roster").select("alias")
     stores = spark.tvf.explode(F.lit(list(KNOWN_STORES)))
     statement_names = {"sale_date": "date", "store": "platform", "quantity": "streams", "earnings_usd": "revenue"}

@@ -80,7 +80,11 @@ def duplicate_key_monitor(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def date_gap_report(spark: SparkSession, data_dir: str, longer_than: int = 30) -> DataFrame:
-    """List the long silences in each artist's short-video, audience and sales dates."""
+    """List the long silences in each artist's short-video, audience and sales dates.
+
+    A gap lies between two dates that are more than `longer_than` days apart, and usually means that an extractor
+    was down. The time before the first and after the last date is no gap.
+    """
     date_columns = {
         "video_days": parse_date("stat_date"),
         "audience_days": parse_date("stat_date"),
@@ -98,7 +102,10 @@ def date_gap_report(spark: SparkSession, data_dir: str, longer_than: int = 30) -
 def unknown_reference_report(
     spark: SparkSession, data_dir: str, stores: Sequence[str] = KNOWN_STORES
 ) -> DataFrame:
-    """List the artists, stores and campaigns that rows mention but no list knows, as they are spelled."""
+    """List the artists, stores and campaigns that rows mention but no list knows, as they are spelled.
+
+    Each value comes with the number of rows that hold it, which shows what to add to the roster first.
+    """
 
     def value_counts(table: str, name: str) -> DataFrame:
         counted = read_table(spark, data_dir, table).dropna(subset=name).groupBy(name).count()
@@ -127,7 +134,11 @@ def unknown_reference_report(
 def engagement_outliers(
     spark: SparkSession, data_dir: str, root: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """List the short-video days whose engagement is too high to believe, and sum up the feed's other flaws."""
+    """List the short-video days whose engagement is too high to believe, and sum up the feed's other flaws.
+
+    Only the current version of a day is looked at. It is listed above `threshold` reactions per view, and is
+    `impossible` if it has views but even more reactions.
+    """
     days = read_table(spark, data_dir, "video_days")
     views = or_zero("video_views")
     outliers = current_days(days).select(
@@ -159,7 +170,11 @@ def engagement_outliers(
 def audience_volume_anomalies(
     spark: SparkSession, data_dir: str, baseline_days: int = 28, min_days: int = 14, max_z_score: float = 3.0
 ) -> DataFrame:
-    """Alert on days when an artist's streams lie far outside the spread of the weeks before."""
+    """Alert on days when an artist's streams lie far outside the spread of the weeks before.
+
+    A day is compared with the mean and standard deviation of the `baseline_days` before it, of which at least
+    `min_days` must have data. Later days never change an alert.
+    """
     days = current_artist_days(*read_tables(spark, data_dir, "audience_days", "artist_roster"))
     before = trailing_days(["artist_name"], "stat_date", baseline_days, include_today=False)
     return (

@@ -50,7 +50,11 @@ def completeness(rows: DataFrame, key: str, required: Sequence[str]) -> DataFram
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per account how well the required columns of statements, bank entries and ad rows are filled."""
+    """Measure per account how well the required columns of statements, bank entries and ad rows are filled.
+
+    A column passes if at least 95 percent of its values are not null, and an account's table passes if all of its
+    required columns do. Blank text counts as filled.
+    """
     return stack(
         completeness(read_table(spark, data_dir, name), "account_id", required).select(
             F.lit(name).alias("table_name"), "*"
@@ -60,7 +64,11 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_metric_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each campaign on whether its reported rates and purchases agree with its own counts."""
+    """Score each campaign on whether its reported rates and purchases agree with its own counts.
+
+    The score is the share of three checks passed: reported cost per click and click-through rate are each within 5
+    percent, on average, of what the counts give, and no row has more purchases than clicks.
+    """
 
     def deviation(dividend: Column, divisor: str, reported: str) -> Column:
         rate = F.col(reported).cast("double")
@@ -81,7 +89,11 @@ def ad_metric_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each earnings statement five shares between 0 and 1, and their weighted sum."""
+    """Give each earnings statement five shares between 0 and 1, and their weighted sum.
+
+    The shares are of lines that are complete, that pay a plausible amount per stream (accuracy), that are not
+    repeats (consistency), that were reported within 90 days, and that hold nothing negative (validity).
+    """
     lines = read_table(spark, data_dir, "royalty_lines")
     statement = ["account_id", "distributor", "reporting_date"]
     # Repeated lines are found by 128 bits of hash, so that the lines themselves need not be shuffled.

@@ -13,7 +13,7 @@ WITH current_ads AS (
 )
 SELECT campaign_id,
     avg(abs(spend_usd / clicks - cpc) / cpc) FILTER (clicks > 0 AND cpc > 0) AS cpc_deviation,
-    avg(abs(100 * clicks / impressions - ctr) / ctr) FILTER (impressions > 0 AND ctr > 0) AS ctr_deviation,
+    avg(abs(100::HUGEINT * clicks / impressions - ctr) / ctr) FILTER (impressions > 0 AND ctr > 0) AS ctr_deviation,
     count(*) FILTER (coalesce(amount, 0) > coalesce(clicks, 0)) AS excess_rows,
     (if(cpc_deviation < 0.05, 1, 0) + if(ctr_deviation < 0.05, 1, 0) + if(excess_rows = 0, 1, 0)) / 3 AS score
 FROM current_ads d

@@ -158,9 +158,10 @@ class AppendTable(StoredTable):
         """
         if (stored := self.read()) is None:
             return None
-        (name,) = values.columns
-        least, greatest = values.agg(F.min(name), F.max(name)).first()
-        return stored.where(F.col(name).between(least, greatest))
+        ((name, kind),) = values.dtypes
+        # The ends travel as text, because PySpark cannot pass a date before the year 1000 back to Spark.
+        ends = values.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+        return stored.where(F.col(name).between(*[F.lit(end).cast(kind) for end in ends]))
 
     def compact(self) -> None:
         """Rewrite the table as one part. Worth doing now and then where many small appends have piled up."""

@@ -49,7 +49,11 @@ def idle_spells(calendars: DataFrame, today: date, patience: int) -> DataFrame:
 def stream_campaign_inactivity(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT, patience: int = 7
 ) -> DataFrame:
-    """Stream the ad rows into each campaign's calendar, and return its long spells without data."""
+    """Stream the ad rows into each campaign's calendar, and return its long spells without data.
+
+    A spell is `patience` or more days in a row without data, and `resumed_on` is null while it lasts. A row that
+    comes late shortens, splits or withdraws a spell.
+    """
     lake = Lake(spark, root)
     catch_up(lake, track_campaign_days, data_dir, "ad_days", lambda rows: rows.select("campaign_id", "stat_date"))
     return idle_spells(campaign_calendars(lake).read(), as_of.date(), patience)

@@ -42,7 +42,10 @@ def ingest_link_replies(files: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the landing link-page replies into the raw zone and return its points."""
+    """Stream the landing link-page replies into the raw zone and return its points.
+
+    No file is taken twice, but a day that several replies report stays in each of them.
+    """
     lake = Lake(spark, root)
     catch_up(lake, ingest_link_replies, data_dir, "lake_files", needed=_link_replies)
     return link_points(lake).read()
@@ -77,7 +80,10 @@ def upsert_audience(days: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def stream_audience_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the audience rows into a table with one current row per artist and day, and return it."""
+    """Stream the audience rows into a table with one current row per artist and day, and return it.
+
+    Rows without an artist or a valid date are dropped, and counted for each batch.
+    """
     lake = Lake(spark, root)
     catch_up(lake, upsert_audience, data_dir, "audience_days")
     return current_audience(lake).read().drop("month")

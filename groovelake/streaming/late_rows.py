@@ -78,7 +78,11 @@ def lateness_summary(lake: Lake) -> DataFrame:
 
 
 def stream_late_video_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the short-video deliveries past the high-water mark, and count per channel what it costs."""
+    """Stream the short-video deliveries past the high-water mark, and count per channel what it costs.
+
+    The mark is the greatest date that a channel has delivered; later rows for that date or an earlier one are late.
+    `lost_days` are the dates that came only late, and which staging therefore lacks.
+    """
     lake = Lake(spark, root)
     replay_in_order(lake, sort_out_late_rows, data_dir, "video_days", "processed_at")
     return lateness_summary(lake)

@@ -71,7 +71,10 @@ def track_login_success(runs: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def stream_refresh_success_rate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the login attempts into sliding seven-day success rates per service, and return those."""
+    """Stream the login attempts into sliding seven-day success rates per service, and return those.
+
+    A window starts at every UTC midnight, so each attempt counts in seven, however late it arrives.
+    """
     lake = Lake(spark, root)
     catch_up(lake, track_login_success, data_dir, "refresh_runs")
     return login_windows(lake).read()

@@ -8,5 +8,6 @@ WITH sums AS (
     GROUP BY ALL
 )
 SELECT *,
-    round_even(10000 * (likes + comments + shares) / if(video_views = 0, 1, video_views), 0) / 10000 AS engagement_rate
+    round_even(10000::HUGEINT * (likes + comments + shares) / if(video_views = 0, 1, video_views), 0) / 10000
+        AS engagement_rate
 FROM sums

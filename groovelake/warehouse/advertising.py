@@ -56,7 +56,11 @@ def load_advertising_facts(lake: Lake, ad_days: DataFrame) -> list[str]:
 def advertising_fact_load(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = ADVERTISING_LOADS
 ) -> DataFrame:
-    """Keep daily figures per campaign current. However `cutoffs` divide the extractions, the end is the same."""
+    """Keep daily figures per campaign current. However `cutoffs` divide the extractions, the end is the same.
+
+    The latest row of each ad set and day counts. A revision changes a fact's figures but never its
+    `ad_performance_id`, and only the months that a load touches are rewritten.
+    """
     lake = Lake(spark, root)
     for load in split_at(read_table(spark, data_dir, "ad_days"), "extracted_at", cutoffs):
         with lake.all_or_nothing() as pending:
@@ -82,6 +86,10 @@ def load_facts_and_events(lake: Lake, ad_days: DataFrame) -> DataFrame:
 
 
 def pixel_event_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the ad rows' action lists into event counts per campaign and day, tied to their advertising fact."""
+    """Turn the ad rows' action lists into event counts per campaign and day, tied to their advertising fact.
+
+    The provider's action types get their standard event names; other types keep their own. A revised row leaves
+    none of its earlier events behind.
+    """
     with Lake(spark, root).all_or_nothing() as lake:
         return load_facts_and_events(lake, read_table(spark, data_dir, "ad_days")).drop(FACT_KEY, "month")

@@ -103,7 +103,11 @@ def load_artists(lake: Lake, roster: DataFrame, *sources: DataFrame, audience: D
 
 
 def artist_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the roster's artists, then every other artist that a source mentions. Keys never change."""
+    """Load the roster's artists, then every other artist that a source mentions. Keys never change.
+
+    A spelling that the roster does not know becomes an artist of its own. New artists are numbered in name order,
+    and `audience_id` is the provider's id on the artist's earliest audience day.
+    """
     roster, audience, ad_days = read_tables(spark, data_dir, "artist_roster", "audience_days", "ad_days")
     sources = read_tables(spark, data_dir, "royalty_lines", "video_days", "promo_links")
     lake = Lake(spark, root)
@@ -168,7 +172,11 @@ def load_tracks(lake: Lake, mentions: DataFrame) -> DataFrame:
 
 
 def track_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build one catalogue from the tracks in statements, promotion links and campaign names, and list it."""
+    """Build one catalogue from the tracks in statements, promotion links and campaign names, and list it.
+
+    Tracks are matched by artist and title whatever their case, and keep their first spelling. An ISRC goes to the
+    first track that claims it, so none appears twice.
+    """
     roster, lines, links, ad_days = read_tables(
         spark, data_dir, "artist_roster", "royalty_lines", "promo_links", "ad_days"
     )
@@ -247,7 +255,11 @@ def load_campaigns(lake: Lake, ad_days: DataFrame, roster: DataFrame) -> DataFra
 
 
 def campaign_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the campaign dimension, reading each campaign's artist and track from its name."""
+    """Load the campaign dimension, reading each campaign's artist and track from its name.
+
+    Campaigns are named "ARTIST - TRACK - aim". Name, objective and status are each the latest value that was
+    reported, and the dates are the first and last day with data.
+    """
     ad_days, roster = read_tables(spark, data_dir, "ad_days", "artist_roster")
     lake = Lake(spark, root)
     together(spark, lambda: load_artists(lake, roster, campaign_artists(ad_days)), lambda: load_platforms(lake))

@@ -142,7 +142,11 @@ def load_financial_facts(lake: Lake, lines: DataFrame, bank_entries: DataFrame,
 
 
 def financial_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load distributor earnings and bank entries into one transaction table, after the dimensions it needs."""
+    """Load distributor earnings and bank entries into one transaction table, after the dimensions it needs.
+
+    Lines that earned nothing and entries without an amount are left out. Everything else is booked, with defaults
+    for missing details and null keys for an unlisted artist. Amounts stay in their own currency.
+    """
     lines, bank_entries, roster = read_tables(spark, data_dir, "royalty_lines", "bank_entries", "artist_roster")
     lake = Lake(spark, root)
     load_keys(lake, roster, lines=lines)
@@ -176,7 +180,11 @@ def load_streaming_facts(
 def streaming_fact_load(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = AUDIENCE_LOADS
 ) -> DataFrame:
-    """Load daily audience figures of roster artists. `cutoffs` divide them into loads by processing time."""
+    """Load daily audience figures of roster artists. `cutoffs` divide them into loads by processing time.
+
+    Within a load the latest row of each artist and day is offered. A day that comes late is added, but a revision
+    of a stored day is not. Rows of unlisted artists or without a valid date are reported.
+    """
     days, roster = read_tables(spark, data_dir, "audience_days", "artist_roster")
     lake = Lake(spark, root)
     load_keys(lake, roster)
@@ -203,7 +211,11 @@ def load_social_facts(lake: Lake, days: DataFrame, roster: DataFrame) -> DataFra
 
 
 def social_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load daily short-video figures of roster artists; other channels are rejected and reported."""
+    """Load daily short-video figures of roster artists; other channels are rejected and reported.
+
+    There is one fact per artist and day, summed over the current rows of the artist's channels. A day that is
+    already stored is left as it is.
+    """
     days, roster = read_tables(spark, data_dir, "video_days", "artist_roster")
     lake = Lake(spark, root)
     load_keys(lake, roster)
@@ -232,7 +244,11 @@ def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame) -> DataFram
 
 
 def link_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load promotion-link exports of roster artists, with their conversion rates in percent."""
+    """Load promotion-link exports of roster artists, with their conversion rates in percent.
+
+    Rows for the same link, day, source and country add up, while a row exported twice counts once. Undated rows and
+    those of unlisted artists are rejected and reported.
+    """
     links, roster = read_tables(spark, data_dir, "promo_links", "artist_roster")
     lake = Lake(spark, root)
     load_keys(lake, roster, links=links)

@@ -9,4 +9,4 @@ WITH keyed_roster AS (
     WHERE stat_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, if(opened = 0, 0, round_even(10000 * clicked / opened, 0) / 100) AS conversion_rate FROM sums
+SELECT *, if(opened = 0, 0, round_even(10000::HUGEINT * clicked / opened, 0) / 100) AS conversion_rate FROM sums

@@ -20,5 +20,6 @@ WITH video AS (
     GROUP BY artist_id, stat_date, artist_name
 )
 SELECT *,
-    round_even(10000 * (likes + comments + shares) / if(video_views = 0, 1, video_views), 0) / 10000 AS engagement_rate
+    round_even(10000::HUGEINT * (likes + comments + shares) / if(video_views = 0, 1, video_views), 0) / 10000
+        AS engagement_rate
 FROM sums

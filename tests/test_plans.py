@@ -23,6 +23,7 @@ from groovelake.sources.tables import read_table
 from groovelake.warehouse.schema import TABLES, read_warehouse, read_warehouse_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
+from tests.support.odd_rows import ROSTER
 from tests.support.tables import lake_file, read_rows, utc
 
 LOADED_BY = {
@@ -185,6 +186,14 @@ def test_landing_files_reach_the_warehouse_unless_the_gate_is_enforced(spark, od
         load_curated(lake, read_table(spark, odd_dir, "artist_roster"), enforce_quality=True)
 
 
+def test_clean_files_pass_the_enforced_gate_although_other_providers_sent_nothing(spark, tables, root):
+    export = lake_file("landing/video/overview_1_bo.csv", "Date,Video Views,Likes\n2025-06-30,10,1\n")
+    log = landing_to_warehouse(spark, tables(lake_files=[export], artist_roster=ROSTER), root, enforce_quality=True)
+    outcomes = {name: (status, rows) for name, status, rows in rows_of(log, "job_name", "status", "row_count")}
+    assert outcomes["load_curated"] == ("ok", 1)
+    assert outcomes["links_end_to_end"] == ("failed", None)
+
+
 def test_the_scheduled_run_resumes_and_reports_every_job(spark, sample_dir, lake, root, monkeypatch):
     def warehouse_full_load(*_):
         raise KeyboardInterrupt

@@ -85,6 +85,17 @@ def test_rejected_fact_rows_are_counted_per_artist(spark, tables, lake, root):
     assert rejects == [("Nobody", "unknown_artist", 2), ("bo", "invalid_date", 1)]
 
 
+def test_days_at_both_ends_of_the_calendar_are_loaded_once(spark, tables):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    rows = [
+        {"artist": "bo", "stat_date": day, "processed_at": utc(delivered)}
+        for day in days
+        for delivered in ("2025-05-01", "2025-06-02")
+    ]
+    loaded = facts.streaming_fact_load(spark, tables(audience_days=rows, artist_roster=ROSTER))
+    assert rows_of(loaded, "stat_date", "load_run") == [(date.fromisoformat(day), 1) for day in days]
+
+
 def test_a_revised_ad_set_keeps_the_key_and_the_other_ad_sets(spark, tables, lake, root):
     may = date(2025, 5, 1)
     first = [ad_row(1, 1, 10, "link_click"), ad_row(2, 2, 20), ad_row(3, 1, 5, "video_view", may)]
