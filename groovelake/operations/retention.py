@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.dates import month_start, utc_day, whole_days_between
 from groovelake.functions.numbers import total
+from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import absent_from, lookup, stack
 from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
-from groovelake.sources.files import newest_files
+from groovelake.sources.files import FILE_ORDER
 from groovelake.sources.tables import read_table
 
 FAMILY = ["account_id", "lake_zone", "family"]
@@ -33,7 +34,7 @@ def plan_archival(files: DataFrame, as_of: datetime, keep_days: int) -> DataFram
     named = files.withColumns(
         {"family": F.regexp_replace(stem, _STAMP, ""), "days_old": whole_days_between("modified_at", as_of)}
     )
-    newest = newest_files(named, FAMILY).select(*FAMILY, F.col("file_id").alias("kept_file_id"))
+    newest = keep_last(named, FAMILY, FILE_ORDER).select(*FAMILY, F.col("file_id").alias("kept_file_id"))
     superseded = (F.col("file_id") != F.col("kept_file_id")) & (F.col("days_old") > keep_days)
     label = F.lit(f" [ARCHIVED ON {as_of:%Y-%m-%d_%H%M%S}]")
     archive_name = F.concat(stem, label, F.regexp_extract("file_name", _EXTENSION, 0))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.functions.text import file_stem
+from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import absent_from
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable
-from groovelake.sources.files import files_in, newest_files
+from groovelake.sources.files import FILE_ORDER, files_in
 
 PATH = ["account_id", "folder", "file_name"]
 OUTCOMES = ("new", "changed", "unchanged", "invalid")
@@ -44,7 +45,7 @@ def version_tag(digest: str) -> Column:
 def compare_with_raw(landing: DataFrame, raw: DataFrame, valid: Column) -> DataFrame:
     """Add each landing file's `digest`, `outcome` and `raw_modified_at`. Only digests are shuffled."""
     digest = F.sha2("content", 256)
-    namesakes = newest_files(raw.withColumn("raw_digest", digest), PATH).select(
+    namesakes = keep_last(raw.withColumn("raw_digest", digest), PATH, FILE_ORDER).select(
         *PATH, "raw_digest", F.col("modified_at").alias("raw_modified_at")
     )
     checked = landing.withColumns({"digest": digest, "valid": valid}).drop("content")

@@ -17,7 +17,10 @@ from groovelake.folders import Folder
 from groovelake.functions import ColumnOrName, column
 from groovelake.functions.text import matches
 from groovelake.operators.dedup import keep_last
+from groovelake.operators.joins import fits_broadcast
+from groovelake.runtime import materialize
 
+FILE_ORDER = ["modified_at", "file_id"]
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 REPLACEMENT_CHARACTER = "\ufffd"
 
@@ -49,8 +52,15 @@ def files_in(files: DataFrame, zone: str, service: str, *patterns: str) -> DataF
 
 
 def newest_files(files: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """The most recently modified file of each key; the higher file id wins a tie."""
-    return keep_last(files, keys, ["modified_at", "file_id"])
+    """The most recently modified file of each key, with its content; the higher file id wins a tie.
+
+    The choice is made without the content, so a busy key's files never travel to one task. As long as the list of
+    chosen files can be broadcast they do not travel at all; where its size is in doubt, it is stored to find out.
+    """
+    chosen = keep_last(files, keys, FILE_ORDER).select(*FILE_ORDER)
+    if not fits_broadcast(chosen):
+        chosen = materialize(chosen)
+    return files.join(chosen, FILE_ORDER, "left_semi").select(*files.columns)
 
 
 def without_mark(content: ColumnOrName = "content") -> Column:

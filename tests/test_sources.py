@@ -14,7 +14,7 @@ from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import read_documents, read_json_lines
 from groovelake.sources.exports import UNREADABLE, import_export
 from groovelake.sources.fields import Field
-from groovelake.sources.files import scan_folder
+from groovelake.sources.files import newest_files, scan_folder
 from groovelake.sources.tables import SCHEMAS, read_table
 from tests.support.compare import rows_of
 from tests.support.plans import physical_plan
@@ -105,3 +105,8 @@ def test_a_bulk_export_is_imported_and_its_bad_rows_are_reported(spark, lake, tm
     import_export(lake, str(export), str(tmp_path), "fx_rates", kind)
     assert rows_of(read_table(spark, str(tmp_path), "fx_rates")) == [("EUR", date(2025, 6, 1), Decimal("1.1"))]
     assert rows_of(lake.read_report("fx_rates_unreadable_rows"), "export_file", UNREADABLE) == [(export.name, bad)]
+
+
+def test_the_newest_files_are_chosen_without_shuffling_their_content(spark, odd_dir):
+    plan = physical_plan(newest_files(read_table(spark, odd_dir, "lake_files"), ["account_id"]))
+    assert "content" not in plan.partition("Exchange")[2] and "content" in plan
