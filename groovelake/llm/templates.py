@@ -86,15 +86,14 @@ class Templater:
         """A text's template, for people to read."""
         shown = [
             PLACEHOLDERS.get(kind) or text[start:end].lower()
-            for tokens in map(self._tokens, self._alphabet.runs([text]))
+            for tokens in self._stretches([text])
             for kind, start, end in zip(tokens.kinds, tokens.starts, tokens.ends)
         ]
         return " ".join(shown)
 
     def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
         """The number of tokens in each text."""
-        owners = (self._tokens(run).owners for run in self._alphabet.runs(texts))
-        return sum(np.bincount(each, minlength=len(texts)) for each in owners)
+        return sum(np.bincount(tokens.owners, minlength=len(texts)) for tokens in self._stretches(texts))
 
     def windows(self, texts: Sequence[str], widths: Sequence[int]) -> Iterator[Windows]:
         """All windows of the given widths, a bounded stretch at a time. A narrow one may come twice.
@@ -103,7 +102,7 @@ class Templater:
         no names.
         """
         carried, first = None, 0
-        for tokens in map(self._tokens, self._alphabet.runs(texts)):
+        for tokens in self._stretches(texts):
             if carried:
                 tokens = Tokens(*map(np.concatenate, zip(carried, tokens)))
             nameless = tokens._replace(kinds=tokens.kinds * (tokens.kinds != NAME))
@@ -113,20 +112,29 @@ class Templater:
             passed = max(len(tokens.values) - max(widths) + 1, 0)
             carried, first = Tokens(*(column[passed:] for column in tokens)), first + passed
 
-    def _tokens(self, run: Run) -> Tokens:
+    def _stretches(self, texts: Sequence[str]) -> Iterator[Tokens]:
+        cut_after_number = None
+        for run in self._alphabet.runs(texts):
+            tokens = self._tokens(run, cut_after_number)
+            if len(tokens.kinds):
+                cut_after_number = tokens.owners[-1] if tokens.kinds[-1] == NUMBER else None
+            yield tokens
+
+    def _tokens(self, run: Run, cut_after_number: int | None) -> Tokens:
         starts, ends = _token_spans(run)
         values = self._alphabet.hash_spans(self._alphabet.fold(run.points), starts, ends)
         initials, listed = run.kinds[starts], self._listed_kinds[self._listed.get_indexer(values)]
         pieces = run.piece_at(starts)
         numbers = (initials == DIGIT) | (listed == NUMBER)
-        after_number = np.concatenate([[False], numbers[:-1] & (pieces[1:] == pieces[:-1])])[: len(starts)]
+        owners = run.owners[pieces]
+        after_number = np.concatenate([owners[:1] == cut_after_number, numbers[:-1] & (owners[1:] == owners[:-1])])
 
         kinds = np.full(len(starts), WORD, np.int8)
         kinds[(listed != WORD) & (initials == CAPITAL) & (run.kinds[starts + 1] == LETTER)] = NAME
         kinds[(initials == SIGN) | ((listed == UNIT) & after_number)] = UNIT
         kinds[numbers] = NUMBER
         shift = (run.offsets - run.starts - 1)[pieces]
-        return Tokens(values, kinds, run.owners[pieces], starts + shift, ends + shift)
+        return Tokens(values, kinds, owners, starts + shift, ends + shift)
 
 
 def _token_spans(run: Run) -> tuple[np.ndarray, np.ndarray]:
