@@ -3,7 +3,6 @@
 import binascii
 import bz2
 import html
-import io
 import lzma
 import re
 import unicodedata
@@ -37,7 +36,14 @@ COMPRESSED = re.compile(
     rb"|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 CODEC_ERRORS = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError, EOFError)
-XZ_MEMORY = 1 << 27
+DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS + 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+COMPRESSED_BYTES_AT_ONCE = 256
 
 
 @dataclass
@@ -153,26 +159,28 @@ def _base64_map(run: re.Match, skip: int, size: int) -> Callable[[int, int], Spa
 
 def _decompressed(layer: Layer, budget: int) -> Iterator[Layer]:
     """The content of each compressed stream, cut off just beyond the budget. Damaged streams give nothing."""
-    data = memoryview(layer.content)
-    for magic in COMPRESSED.finditer(data):
+    data, position = memoryview(layer.content), 0
+    while magic := COMPRESSED.search(data, position):
         try:
-            content = _inflate(magic.lastgroup, data[magic.start() :], budget + 1)
+            content, used = _inflate(magic.lastgroup, data[magic.start() :], budget + 1)
         except CODEC_ERRORS:
-            continue
-        yield Layer(content, layer, magic.lastgroup, _always((magic.start(), len(data))))
-
-
-def _inflate(codec: str, data: memoryview, limit: int) -> bytes:
-    if codec == "zstd":
-        content, reader = bytearray(), zstandard.ZstdDecompressor().stream_reader(data)
-        while len(content) < limit and (more := reader.read(io.DEFAULT_BUFFER_SIZE)):
-            content += more
-        return bytes(content)
-    if codec == "bzip2":
-        return bz2.BZ2Decompressor().decompress(data, limit)
-    if codec == "xz":
-        return lzma.LZMADecompressor(memlimit=XZ_MEMORY).decompress(data, limit)
-    return zlib.decompressobj(zlib.MAX_WBITS + (16 if codec == "gzip" else 0)).decompress(data, limit)
+            content, used = b"", None
+        yield Layer(content, layer, magic.lastgroup, _always((magic.start(), magic.start() + used if used else len(data))))
+        position = magic.start() + (used or 1)
+
+
+def _inflate(codec: str, data: memoryview, limit: int) -> tuple[bytes, int | None]:
+    """A stream's content, or about `limit` bytes of it, and the stream's own length if its end was reached."""
+    decoder, content = DECOMPRESSORS[codec](), bytearray()
+    for start in range(0, len(data), COMPRESSED_BYTES_AT_ONCE):
+        piece = data[start : start + COMPRESSED_BYTES_AT_ONCE]
+        # Zstandard takes no limit, but cannot make more than a few megabytes of so small a piece.
+        content += decoder.decompress(piece) if codec == "zstd" else decoder.decompress(piece, limit - len(content))
+        if decoder.eof:
+            return bytes(content), start + len(piece) - len(decoder.unused_data)
+        if len(content) >= limit:
+            break
+    return bytes(content), None
 
 
 def _readable(layer: Layer) -> Iterator[Layer]:
