@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from groovelake.llm.batches import SLICE_BYTES, Columns, add_columns, list_array, sliced, text_of
 
 # The usual way to split a text before byte-level BPE: contractions, words, numbers, symbols and white space.
+# Letters and numbers are those of the `regex` package, whose Unicode version may be newer than another tokenizer's.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
 MEMO_ENTRIES = 400_000
