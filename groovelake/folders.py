@@ -38,6 +38,11 @@ class Folder:
         """Whether this path names a single file."""
         return self._file_system.getFileStatus(self._location).isFile()
 
+    def stamp(self) -> str:
+        """A file's size and time of modification, which change when it is replaced."""
+        status = self._file_system.getFileStatus(self._location)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names directly inside that start with `prefix`; none if the folder is absent."""
         if not self.exists():

@@ -14,6 +14,9 @@ from groovelake.runtime import materialize
 PIECES_PER_TASK = 4
 # Keys that share a hash bucket with a hot one are salted along with it. Small buckets keep them few.
 BUCKETS_PER_PIECE = 8
+# A Bloom filter has at most so many 64-bit words, whatever the number of keys, and a key sets so many bits in one.
+FILTER_WORDS, FILTER_PROBES = 1 << 22, 4
+_AFTER_ALL_DAYS = 2**31 - 1
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,8 +34,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hash `_bucket` of each key that is too large for one task, and the number of `_pieces` it needs.
 
     Rows are counted per bucket rather than per key, so the number of shuffle partitions bounds what is collected.
+    Where there is a column `_rows`, each row stands for that many.
     """
-    sizes = dict(rows.groupBy(_bucket(rows, on)).count().collect())
+    size = F.sum("_rows") if "_rows" in rows.columns else F.count("*")
+    sizes = dict(rows.groupBy(_bucket(rows, on)).agg(size).collect())
     piece_size = sum(sizes.values()) / _total_pieces(rows)
     hot = {bucket: ceil(size / piece_size) for bucket, size in sizes.items() if size > piece_size}
     table = pa.table({"_bucket": pa.array(hot.keys(), pa.int32()), "_pieces": pa.array(hot.values(), pa.int32())})
@@ -46,6 +51,7 @@ def lookup(
     spread_by: str | None = None,
     how: str = "left",
     costly: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a dimension that has few rows per key; `how` is "left" or "inner".
 
@@ -55,7 +61,7 @@ def lookup(
     Leave `spread_by` out where the rows have already been reduced to few per key.
 
     Finding the hot keys takes a pass of its own. Rows that are `costly`, being the result of a shuffle, are
-    stored for it rather than computed twice.
+    stored for it rather than computed twice. Better still is a cheap frame with the same keys, to be `counted` instead.
     """
     columns = [*rows.columns, *(name for name in dimension.columns if name not in on)]
     if fits_broadcast(dimension):
@@ -65,7 +71,7 @@ def lookup(
 
     if costly:
         rows = materialize(rows)
-    hot = F.broadcast(hot_keys(rows, on))
+    hot = F.broadcast(hot_keys(rows if counted is None else counted, on))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -85,25 +91,51 @@ def absent_from(incoming: DataFrame, stored: DataFrame | None, keys: Sequence[st
     return incoming.join(known, [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys], "left_anti")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `wanted`, and a few others: those that pass a broadcast Bloom filter of its keys."""
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    word, one = F.pmod(hashed, FILTER_WORDS), F.lit(1).cast("bigint")
+    places = [F.pmod(F.shiftright(hashed, 58 - 6 * probe), 64).cast("int") for probe in range(FILTER_PROBES)]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), [F.call_function("shiftleft", one, at) for at in places])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wide rows, such as files, whose key is in `wanted`. The unwanted ones are dropped where they are read.
+
+    As long as the wanted keys can be broadcast no row travels at all; where their size is in doubt, they are stored
+    to find out. Beyond that, only the rows that are `probably_among` them are shuffled.
+    """
+    wanted = wanted.select(*keys)
+    if not fits_broadcast(wanted):
+        wanted = materialize(wanted)
+    candidates = rows if fits_broadcast(wanted) else probably_among(rows, wanted, keys)
+    return candidates.join(wanted, list(keys), "left_semi").select(*rows.columns)
+
+
 def as_of_join(
     rows: DataFrame, quotes: DataFrame, by: str, row_date: str, quote_date: str, spread_by: str
 ) -> DataFrame:
     """Give each row the quote in force on its date: the newest one of its `by` that is not later.
 
     An undated row takes the newest quote of all; a row before the first quote gets nulls. `quotes` has one
-    row per `by` and date. It is filled out to a daily calendar, which turns the search into an equi-join
-    and spares sorting the rows of a dominant `by` in one task.
+    row per `by` and date. The search runs over the distinct dates of the rows, which are then equi-joined to its
+    result, so the rows of a dominant `by` are never sorted in one task.
     """
-    following = F.lead(quote_date).over(Window.partitionBy(by).orderBy(quote_date))
-    # Spark's size estimate ignores the filling out, so the calendar is stored to learn whether it fits a broadcast.
+    dated = rows.withColumn("_day", F.coalesce(F.unix_date(row_date), F.lit(_AFTER_ALL_DAYS)))
+    quote = F.struct(*quotes.drop(by).columns).alias("_quote")
+    quoted = quotes.select(by, F.unix_date(quote_date).alias("_day"), quote)
+    in_force = F.last("_quote", ignorenulls=True).over(Window.partitionBy(by).orderBy("_day", F.desc("_quote")))
+    # Spark's size estimate ignores how few the dates are, so they are stored to learn whether they fit a broadcast.
     calendar = materialize(
-        quotes.withColumn("_until", F.coalesce(F.date_sub(following, 1), quote_date))
-        .withColumn("_day", F.explode(F.sequence(quote_date, "_until")))
-        .drop("_until")
+        stack([quoted, dated.select(by, "_day").dropna().distinct()])
+        .withColumn("_in_force", in_force)
+        .where(F.isnull("_quote"))
+        .select(by, "_day", "_in_force.*")
     )
-    newest = quotes.groupBy(by).agg(F.max(quote_date).alias("_newest"))
-    dated = lookup(rows, newest, [by], spread_by).withColumn("_day", F.least(row_date, "_newest"))
-    return lookup(dated, calendar, [by, "_day"], spread_by).drop("_day", "_newest")
+    return lookup(dated, calendar, [by, "_day"], spread_by).drop("_day")
 
 
 def _total_pieces(rows: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """Session set-up and the few helpers that decide how a plan runs rather than what it computes."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groovelake.folders import Folder
 
-# Results depend on none of these options; they only make the jobs faster and tidier.
+# JSON allows a member name twice, the last value counting. Without this option Spark takes such a text for malformed.
+DUPLICATE_JSON_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+# Results depend on none of the other options; they only make the jobs faster and tidier.
 SESSION_OPTIONS = {
+    DUPLICATE_JSON_MEMBERS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -69,6 +72,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_apart(frame: DataFrame, by: str, values: Iterable[str]) -> dict[str, DataFrame]:
+    """Like `materialize`, but in one pass into a table for each of the plain-word `values` of column `by`."""
+    spark, schema = frame.sparkSession, frame.drop(by).schema
+    folder = Folder(spark, shared_folder(spark)).scratch()
+    frame.write.mode("append").options(**NO_SUCCESS_MARKER).partitionBy(by).parquet(folder.path)
+    parts = {value: folder / f"{by}={value}" for value in values}
+    for part in parts.values():
+        part.create()
+    return {value: spark.read.schema(schema).parquet(part.path) for value, part in parts.items()}
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached while several writes read it. Lineage stays, so lost blocks are recomputed."""

@@ -15,6 +15,8 @@ VIDEO_STAGING_LOADS = (datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025,
 AUDIENCE_LOADS = (datetime(2025, 6, 1, tzinfo=timezone.utc),)
 ADVERTISING_LOADS = (datetime(2025, 6, 15, tzinfo=timezone.utc),)
 STATEMENT_LOADS = (date(2025, 1, 1),)
+STATEMENT_FILE_LOADS = (datetime(2025, 6, 25, tzinfo=timezone.utc),)
+SALES_ROLLUP_LOADS = (date(2025, 5, 1), date(2025, 6, 1))
 
 # Where the data that a model learns from ends, and the data that it is judged on begins.
 FORECAST_TEST_START = date(2025, 1, 1)

@@ -1,7 +1,6 @@
 """The output side of the lake: one root folder with zones, an archive and reports below it."""
 
 import logging
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -20,13 +19,13 @@ log = logging.getLogger(__name__)
 class Lake:
     """Hands out the tables below `root`, which are named like "curated/video_daily".
 
-    Without a root, the lake is a new folder inside `spark.checkpoint.dir`: right for a one-off run. Pass
-    the same root again to carry on from what earlier runs stored.
+    Without a root, the lake is a new folder inside `spark.checkpoint.dir` that lasts until the application ends:
+    right for a one-off run. Pass the same root again to carry on from what earlier runs stored.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, commits: CommitLog | None = None):
         self.spark = spark
-        self.root = Folder(spark, root or f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
+        self.root = Folder(spark, root) if root else Folder(spark, shared_folder(spark)).scratch()
         self._commits = commits or CommitLog(self.root)
 
     def snapshot(self, name: str, file_format: str = "parquet") -> Snapshot:
@@ -37,9 +36,9 @@ class Lake:
         """A table that runs add to."""
         return AppendTable(*self._places(name), partition_by, rebalance)
 
-    def change_log(self, name: str, keys: Sequence[str]) -> ChangeLog:
-        """A table in which a stream keeps one current row per key."""
-        return ChangeLog(*self._places(name), keys=keys)
+    def change_log(self, name: str, keys: Sequence[str], order: Sequence[str] = ()) -> ChangeLog:
+        """A table in which batches keep one current row per key."""
+        return ChangeLog(*self._places(name), keys=keys, order=order)
 
     def sliced(self, name: str, by: str, rebalance: bool = True) -> SlicedTable:
         """A table that runs replace slice by slice. Column `by` must have few values, such as months."""

@@ -5,7 +5,6 @@ the table's `parts`. A job that stops half way therefore leaves the table as it
 deleted: what a write supersedes is moved to the archive afterwards. A table has one writer at a time.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -68,6 +67,12 @@ class StoredTable:
         record = self.last_commit()
         return self._load(record, record["parts"]) if record else None
 
+    def require(self) -> DataFrame:
+        """The table's current rows; `NoDataError` before the first write."""
+        if (rows := self.read()) is None:
+            raise NoDataError(f"nothing has been stored in {self.folder.path}")
+        return rows
+
     def _data_in(self, part: str) -> Folder:
         return self.folder / part
 
@@ -166,24 +171,30 @@ class AppendTable(StoredTable):
     def compact(self) -> None:
         """Rewrite the table as one part. Worth doing now and then where many small appends have piled up."""
         if len(self.parts()) > 1:
-            record = self._write(self.read(), {})
-            self._commit(self.last_commit() | record, [record["version"]])
+            self.rewrite(self.read())
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make `rows` the table's only part and archive the others. The figures of the last commit are kept."""
+        record = self._write(rows, {})
+        self._commit(self.last_commit() | record, [record["version"]])
 
 
 @dataclass
 class ChangeLog(AppendTable):
-    """A stream's current row per key, stored as the rows that each batch changed.
+    """The current row per key, stored as the rows that each batch changed.
 
-    A batch costs what it changes, however large the table. Superseded rows are skipped on reading, and are
-    compacted away once `max_parts` batches have piled up.
+    The current row is the last by the columns in `order`, and then by batch. A batch costs what it changes, however
+    large the table. Superseded rows are skipped on reading, and are compacted away once `max_parts` batches have
+    piled up.
     """
 
     keys: Sequence[str] = ()
+    order: Sequence[str] = ()
     max_parts: int = 50
 
-    def update(self, changed: DataFrame, batch_id: int) -> None:
-        """Make the `changed` rows current. A replayed batch only repeats itself, which no reader sees."""
-        self.append(changed.withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
+    def update(self, changed: DataFrame, batch_id: int, **figures: Column) -> None:
+        """Offer the `changed` rows. A replayed batch only repeats itself, which no reader sees."""
+        self.append(changed.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), **figures)
         if len(self.parts()) > self.max_parts:
             self.compact()
 
@@ -194,11 +205,10 @@ class ChangeLog(AppendTable):
     def compact(self) -> None:
         """Rewrite the table as one part, without its superseded rows."""
         if len(self.parts()) > 1:
-            record = self._write(self._current(), {})
-            self._commit(record, [record["version"]])
+            self.rewrite(self._current())
 
     def _current(self) -> DataFrame:
-        return keep_last(super().read(), self.keys, ["_batch_id"])
+        return keep_last(super().read(), self.keys, [*self.order, "_batch_id"])
 
 
 class SlicedTable(StoredTable):
@@ -218,17 +228,9 @@ class SlicedTable(StoredTable):
             self._commit(record, kept + written)
         return sorted(replaced)
 
-    def replace_changed(self, rows: DataFrame) -> list[str]:
-        """Make the stored table hold exactly `rows`, writing only the slices whose content differs."""
-        divider = self.partition_by[0]
-        stored, proposed = (side.groupBy(divider).agg(fingerprint(rows.schema)) for side in (self.read(), rows))
-        sightings = Counter(stored.union(proposed).collect())
-        changed = list({value for (value, _), sides in sightings.items() if sides == 1})
-        return self.replace(rows.where(F.col(divider).isin(changed)), also_clear=changed) if changed else []
-
-    def slices(self) -> list[str]:
-        """The values of the stored slices, as text."""
-        return sorted(map(_slice_value, self.parts()))
+    def slices(self, newer_than: str = "") -> list[str]:
+        """The values of the stored slices, as text; perhaps only of those written after some version."""
+        return sorted(_slice_value(part) for part in self.parts() if part.partition("/")[0] > newer_than)
 
     def read_slices(self, values: Sequence[object]) -> DataFrame | None:
         """The stored rows of some slices, or None before the first write. Other slices are not even listed."""
