@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.functions import once
-from groovelake.functions.variants import as_date, as_integer, elements, members
-from groovelake.sources.documents import explode_numbered
+from groovelake.functions.variants import as_date, as_integer, members
+from groovelake.sources.documents import explode_numbered, list_elements
 
 # The members under which a chart point carries its date and its count, in order of preference.
 DATE_MEMBERS = ("field", "category")
@@ -27,7 +27,7 @@ def longest_chart(page: Column) -> Column:
 
     def ranked(text: Column, place: Column) -> Column:
         text = _without_trailing_comma(text)
-        points = F.coalesce(F.array_size(elements(F.try_parse_json(text))), F.lit(-1))
+        points = F.coalesce(F.array_size(list_elements(text)), F.lit(-1))
         return F.struct(points.alias("points"), (-place).alias("earliness"), text.alias("text"))
 
     return F.array_max(F.transform(F.regexp_extract_all(page, F.lit(_POINT_LIST), 1), ranked))["text"]
@@ -41,7 +41,7 @@ def chart_points(pages: DataFrame, chart: Column) -> DataFrame:
     """
     # A parsed object forgets the order of its members, so each point's own text is kept beside it.
     both = F.arrays_zip(
-        elements(F.try_parse_json("_chart")).alias("parsed"),
+        list_elements(F.col("_chart")).alias("parsed"),
         F.from_json("_chart", "array<string>").alias("written"),
     )
     charts = pages.withColumn("_chart", once(chart)).drop("content")

@@ -17,6 +17,7 @@ from groovelake.sources.files import strict_text
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 # A file is at most 2 GB and a record with its line break at least two bytes, so no file has more records.
 _ALL_RECORDS = 2**30
+LARGE_FILE_BYTES, BLOCK_RECORDS = 2**24, 10_000
 
 
 def with_header(files: DataFrame, separator: str = ",") -> DataFrame:
@@ -46,17 +47,28 @@ def read_delimited(
     headed = files if "header" in files.columns else with_header(files, separator)
     if normalise:
         headed = headed.withColumn("header", F.transform("header", lambda name: normalise(name)))
-    places = {f"_place_{name}": header_place(field.source) for name, field in schema.items()}
-    each_record = F.posexplode_outer(data_records(separator)).alias("row_no", "cells")
-    records = headed.withColumns(places).select("*", each_record)
-    if not keep_empty_files:
-        records = records.dropna(subset="row_no")
-    values = {name: _value(field, F.col(f"_place_{name}")) for name, field in schema.items()}
-    return (
-        records.withColumn("cells", once(split_cells(F.col("cells"), separator)))
-        .withColumns({"row_no": F.col("row_no").cast("bigint") + 1, **values})
-        .drop("content", "cells", *places)
+    return _read_records(headed, data_records(separator), schema, separator, keep_empty_files)
+
+
+def read_in_blocks(files: DataFrame, schema: FileSchema, separator: str = ",") -> DataFrame:
+    """What `read_delimited` gives, for files of which one may outweigh all the others.
+
+    A file above `LARGE_FILE_BYTES` is only cut into blocks of whole records by the task that reads it. The blocks are
+    dealt out to all tasks, which split and type the rows. Smaller files are not shuffled.
+    """
+    record, large = _record_pattern(separator), (F.col("size_bytes") > LARGE_FILE_BYTES).eqNullSafe(True)
+    each_block = F.regexp_extract_all(strict_text(), F.lit(rf"(?:{record}[\r\n]*+){{1,{BLOCK_RECORDS}}}+"), 0)
+    blocks = (
+        with_header(files.where(large), separator)
+        .select(*files.drop("content").columns, "header", F.posexplode(each_block).alias("_block", "content"))
+        .repartition("file_id", "_block")
     )
+    # The first block begins with the header.
+    headers = (F.col("_block") == 0).cast("int")
+    records = F.slice(F.regexp_extract_all("content", F.lit(record), 0), headers + 1, _ALL_RECORDS)
+    row_no = F.col("row_no") + F.col("_block").cast("bigint") * BLOCK_RECORDS + headers - 1
+    spread = _read_records(blocks, records, schema, separator, False).withColumn("row_no", row_no).drop("_block")
+    return read_delimited(files.where(~large), schema, separator).unionByName(spread)
 
 
 def header_place(headings: str | Sequence[str], header: str = "header") -> Column:
@@ -93,6 +105,21 @@ def split_cells(record: Column, separator: str = ",") -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(record, separator))
 
 
+def _read_records(
+    headed: DataFrame, records: Column, schema: FileSchema, separator: str, keep_empty_files: bool
+) -> DataFrame:
+    places = {f"_place_{name}": header_place(field.source) for name, field in schema.items()}
+    rows = headed.withColumns(places).select("*", F.posexplode_outer(records).alias("row_no", "cells"))
+    if not keep_empty_files:
+        rows = rows.dropna(subset="row_no")
+    values = {name: _value(field, F.col(f"_place_{name}")) for name, field in schema.items()}
+    return (
+        rows.withColumn("cells", once(split_cells(F.col("cells"), separator)))
+        .withColumns({"row_no": F.col("row_no").cast("bigint") + 1, **values})
+        .drop("content", "cells", *places)
+    )
+
+
 def _cell_pattern(separator: str) -> str:
     return rf'(?:"{_QUOTED_TEXT}"?+)?+[^{separator}\r\n]*+'
 

@@ -1,35 +1,71 @@
 """JSON documents and JSON lines from the file table, parsed into VARIANT values."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groovelake.functions import ColumnOrName, once
-from groovelake.functions.variants import member
+from groovelake.functions import ColumnOrName, column, once
+from groovelake.functions.variants import elements, member
+from groovelake.runtime import DUPLICATE_JSON_MEMBERS
 from groovelake.sources.fields import FileSchema
 from groovelake.sources.files import strict_text, without_mark
 
+# The path of a document that is itself a list.
+ROOT = ""
+# A VARIANT holds 128 MiB, which is less than four times this. A shorter text that does not parse is malformed.
+ALWAYS_FITS_BYTES = 2**25
+TOO_LARGE = "a well-formed JSON value is too large to parse and is no list that could be read element by element"
+
 _END = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # This charset maps bytes to characters one to one, so lines can be cut apart before they are decoded.
 _BYTEWISE = "ISO-8859-1"
 
 
-def with_json(rows: DataFrame, text: ColumnOrName, name: str = "document") -> DataFrame:
-    """Add `text` parsed as JSON; null unless all of it is one well-formed value.
+def with_json(rows: DataFrame, text: ColumnOrName, name: str = "document", **lists: str) -> DataFrame:
+    """Add `text` parsed as JSON, null unless all of it is one value; and whether it is `well_formed`.
+
+    `lists` name further columns, each with the elements of the array at a dotted path. Those are read whatever their
+    size. A text too large for one parsed value leaves only them; if it has none, using its value fails the job.
 
-    Spark's parser stops after the first value and would accept rubbish behind it, so the text is parsed in
-    an array with an end marker that must come second. JSON allows a member name twice, the last value
-    counting; the session option that makes Spark agree is switched on here.
+    Spark's parser stops after the first value and would accept rubbish behind it, so the text is parsed in an array
+    with an end marker that must come second. `DUPLICATE_JSON_MEMBERS` is switched on in a session that has not set it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END
-    value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, framed).withColumn(name, value)
+    settings = rows.sparkSession.conf
+    if settings.get(DUPLICATE_JSON_MEMBERS, None) is None:
+        settings.set(DUPLICATE_JSON_MEMBERS, "true")
+    parsed, oversized = F.col("_parsed"), F.col("_oversized")
+    complete = F.try_variant_get(parsed, "$[1]", "string") == _END
+    in_doubt = parsed.isNull() & (F.octet_length(text) > ALWAYS_FITS_BYTES)
+    # The streaming reader checks a member that it is not asked for without keeping any of it.
+    streams_to_end = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), "end boolean", _STRICT).end
+    found = {
+        target: F.when(oversized, _split_list(column(text), path)).otherwise(
+            elements(member(parsed, path) if path else parsed)
+        )
+        for target, path in lists.items()
+    }
+    lost = reduce(lambda so_far, target: so_far & F.isnull(target), lists, oversized)
+    return (
+        rows.withColumn("_parsed", once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))))
+        .withColumn("_oversized", F.when(in_doubt, streams_to_end).isNotNull())
+        .withColumn("_parsed", F.when(complete, F.try_variant_get(parsed, "$[0]", "variant")))
+        .withColumns({**found, "well_formed": parsed.isNotNull() | oversized})
+        .withColumn(name, F.when(lost, F.raise_error(TOO_LARGE)).otherwise(parsed))
+        .drop("_parsed", "_oversized")
+    )
+
 
+def read_documents(files: DataFrame, **lists: str) -> DataFrame:
+    """Add each file's `document` and `lists`, as `with_json` does. An undecodable file is not `well_formed`."""
+    return with_json(files, strict_text(), **lists)
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """Add each file's `document`; null if the file is empty, not UTF-8 or not well-formed."""
-    return with_json(files, strict_text())
+
+def list_elements(text: Column) -> Column:
+    """The parsed elements of a JSON array of any size; null if the text is none."""
+    too_large = F.when(F.octet_length(text) > ALWAYS_FITS_BYTES, _split_list(text, ROOT))
+    return F.coalesce(elements(F.try_parse_json(text)), too_large)
 
 
 def read_json_lines(files: DataFrame) -> DataFrame:
@@ -58,3 +94,15 @@ def explode_numbered(rows: DataFrame, items: Column, number: str, item: str, out
     explode = F.posexplode_outer if outer else F.posexplode
     exploded = rows.select("*", explode(items).alias(number, item))
     return exploded.withColumn(number, F.col(number).cast("bigint") + 1)
+
+
+def _split_list(text: Column, path: str) -> Column:
+    """The array at `path`, cut into its elements by Spark's streaming reader before any of them is parsed."""
+
+    def parse(element: Column) -> Column:
+        too_large = F.when(F.octet_length(element) > ALWAYS_FITS_BYTES, F.raise_error(TOO_LARGE))
+        return F.coalesce(F.try_parse_json(element), too_large)
+
+    names = path.split(".") if path else []
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(names), "array<string>")
+    return F.transform(reduce(lambda outer, name: outer[name], names, F.from_json(text, schema, _STRICT)), parse)

@@ -7,9 +7,11 @@ differ from file to file, go through the file table instead.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groovelake.operators.joins import among
 from groovelake.runtime import materialize
+from groovelake.sinks.groups import ROW_COUNT, content_stamps
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import SCHEMAS, table_path
+from groovelake.sources.tables import SCHEMAS, imported_table
 
 UNREADABLE = "unreadable_text"
 # A header must list the table's columns in their order; without the check Spark would match them by position.
@@ -31,16 +33,22 @@ def read_export(spark: SparkSession, path: str, table: str, kind: str, **options
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE, timeZone="UTC")
         .schema(f"{SCHEMAS[table]}, {UNREADABLE} string")
         .load(path)
-        .withColumn("export_file", F.col("_metadata.file_name"))
+        .withColumn("export_file", F.col("_metadata.file_path"))
     )
 
 
-def import_export(lake: Lake, path: str, data_dir: str, table: str, kind: str, **options: str) -> None:
-    """Append an export's readable rows to an input table, and report the others as `<table>_unreadable_rows`.
+def import_export(
+    spark: SparkSession, data_dir: str, export: str, table: str, kind: str, root: str | None = None, **options: str
+) -> DataFrame:
+    """Add the readable rows of the CSV, TSV or NDJSON files at `export` to an input table, in one commit.
 
-    This is a plain append: a file that is imported twice adds its rows twice.
+    A file that is imported again adds nothing, and one that has changed replaces the rows that it gave before. Rows
+    that do not fit are reported as `<table>_unreadable_rows`. Returns the files taken in, with their numbers of rows.
     """
-    rows = materialize(read_export(lake.spark, path, table, kind, **options))
-    lake.report(f"{table}_unreadable_rows", rows.dropna(subset=UNREADABLE).select("export_file", UNREADABLE))
-    readable = rows.where(F.isnull(UNREADABLE)).drop("export_file", UNREADABLE)
-    readable.write.mode("append").parquet(table_path(data_dir, table))
+    rows, readable = materialize(read_export(spark, export, table, kind, **options)), F.isnull(UNREADABLE)
+    target = imported_table(spark, data_dir, table)
+    changed = target.changed(content_stamps(rows, ["export_file"], readable))
+    taken = among(rows, changed, ["export_file"])
+    Lake(spark, root).report(f"{table}_unreadable_rows", taken.where(~readable).select("export_file", UNREADABLE))
+    target.replace(changed, taken.where(readable).drop(UNREADABLE))
+    return changed.select("export_file", ROW_COUNT)

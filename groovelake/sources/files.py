@@ -5,46 +5,24 @@ them, and parsed in parallel like any other column.
 """
 
 import io
-import re
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groovelake.folders import Folder
 from groovelake.functions import ColumnOrName, column
 from groovelake.functions.text import matches
 from groovelake.operators.dedup import keep_last
-from groovelake.operators.joins import fits_broadcast
-from groovelake.runtime import materialize
+from groovelake.operators.joins import among
 
 FILE_ORDER = ["modified_at", "file_id"]
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+UNZIPPED_BYTES_AT_ONCE = 2**24
 REPLACEMENT_CHARACTER = "\ufffd"
 
 
-def scan_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Build the file table from a tree laid out as `<account id>/<zone>/<service>/[<folder>/]<file>`.
-
-    Spark's file source passes over empty files and names that start with a dot or an underscore.
-    """
-    layout = rf"\A{re.escape(Folder(spark, path).qualified())}/(\d+)/([^/]+)/([^/]+)/(?:(.*)/)?([^/]+)\z"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.where(F.col("path").rlike(layout)).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.regexp_extract("path", layout, 1).cast("bigint").alias("account_id"),
-        F.regexp_extract("path", layout, 2).alias("lake_zone"),
-        F.regexp_extract("path", layout, 3).alias("service"),
-        F.regexp_extract("path", layout, 4).alias("folder"),
-        F.regexp_extract("path", layout, 5).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-
-
 def files_in(files: DataFrame, zone: str, service: str, *patterns: str) -> DataFrame:
     """A service's files in one zone, narrowed to the given name patterns if there are any."""
     placed = files.where((F.col("lake_zone") == zone) & (F.col("service") == service))
@@ -54,13 +32,10 @@ def files_in(files: DataFrame, zone: str, service: str, *patterns: str) -> DataF
 def newest_files(files: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """The most recently modified file of each key, with its content; the higher file id wins a tie.
 
-    The choice is made without the content, so a busy key's files never travel to one task. As long as the list of
-    chosen files can be broadcast they do not travel at all; where its size is in doubt, it is stored to find out.
+    The choice is made without the content, so a busy key's files never travel to one task, and superseded files
+    are dropped where they are read (see `among`).
     """
-    chosen = keep_last(files, keys, FILE_ORDER).select(*FILE_ORDER)
-    if not fits_broadcast(chosen):
-        chosen = materialize(chosen)
-    return files.join(chosen, FILE_ORDER, "left_semi").select(*files.columns)
+    return among(files, keep_last(files, keys, FILE_ORDER), FILE_ORDER)
 
 
 def without_mark(content: ColumnOrName = "content") -> Column:
@@ -96,7 +71,14 @@ def only_member(archive: ColumnOrName, suffix: str) -> Column:
             return None
 
     @F.arrow_udf("binary")
-    def unzip(archives: pa.Array) -> pa.Array:
-        return pa.array([extract(item) if item else None for item in archives.to_pylist()], pa.binary())
+    def unzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for archives in batches:
+            members, size = [], 0
+            for place, content in enumerate(archives.to_pylist(), 1):
+                members.append(extract(content) if content else None)
+                size += len(members[-1] or b"")
+                if size >= UNZIPPED_BYTES_AT_ONCE or place == len(archives):
+                    yield pa.array(members, pa.binary())
+                    members, size = [], 0
 
     return unzip(archive)

@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
+from groovelake.folders import Folder
 from groovelake.operators.conform import require_columns
+from groovelake.operators.joins import stack
+from groovelake.sinks.groups import GroupedTable
+from groovelake.sinks.lake import Lake
 
+IMPORTS = "imports"
 SCHEMAS = {
     "ad_days": """
         record_id bigint, account_id bigint, campaign_id bigint, campaign_name string, adset_id bigint,
@@ -59,21 +65,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def imported_table(spark: SparkSession, data_dir: str, name: str) -> GroupedTable:
+    """Where the import commands keep the rows that they add to an input table."""
+    return GroupedTable(Lake(spark, f"{data_dir}/{IMPORTS}"), name)
+
+
+def has_imports(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether any import into an input table has been committed."""
+    return Folder(spark, f"{data_dir}/{IMPORTS}").exists() and imported_table(spark, data_dir, name).index.exists()
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns and types its files really have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return _with_imports(spark, spark.read, data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, require: Sequence[str] = ()) -> DataFrame:
-    """An input table under its declared schema.
+    """An input table under its declared schema: its Parquet files and all that was imported into it.
 
     A column that the files lack reads as null, unless it is listed in `require`: that is a `SchemaError`.
     """
     if require:
         require_columns(read_as_stored(spark, data_dir, name), require)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _with_imports(spark, spark.read.schema(SCHEMAS[name]), data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def _with_imports(spark: SparkSession, reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
+    files = Folder(spark, table_path(data_dir, name))
+    if not has_imports(spark, data_dir, name):
+        return reader.parquet(files.path)
+    imported = imported_table(spark, data_dir, name).read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return stack([reader.parquet(files.path), imported]) if files.exists() else imported
