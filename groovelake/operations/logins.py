@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.dates import hours_between, utc_day
 from groovelake.functions.numbers import finite, or_zero
+from groovelake.functions.text import translate
 from groovelake.operators.dedup import top_per_key
 from groovelake.operators.joins import lookup
 from groovelake.runtime import materialize
@@ -17,16 +18,16 @@ from groovelake.sources.tables import read_table
 
 LOGIN = ["account_id", "service"]
 RUN_ORDER = ["run_at", "run_id"]
-# The exported metrics, and the column of `login_status` behind each.
+# The exported metrics: the column of `login_status` behind each, its type and its help text.
 METRICS = {
-    "login_attempts_total": "attempts",
-    "login_successes_total": "successes",
-    "login_failures_total": "failures",
-    "login_success_rate": "recent_success_rate",
-    "login_duration_seconds": "recent_duration_seconds",
-    "login_cookie_age_days": "cookie_age_days",
-    "login_consecutive_failures": "consecutive_failures",
-    "login_hours_since_success": "hours_since_success",
+    "login_attempts_total": ("attempts", "counter", "Attempts to renew a login."),
+    "login_successes_total": ("successes", "counter", "Attempts that succeeded."),
+    "login_failures_total": ("failures", "counter", "Attempts that failed."),
+    "login_success_rate": ("recent_success_rate", "gauge", "Share of the recent attempts that succeeded."),
+    "login_duration_seconds": ("recent_duration_seconds", "gauge", "Mean duration of the recent successes."),
+    "login_cookie_age_days": ("cookie_age_days", "gauge", "Age of the cookie at the latest attempt that gave one."),
+    "login_consecutive_failures": ("consecutive_failures", "gauge", "Failures since the last success."),
+    "login_hours_since_success": ("hours_since_success", "gauge", "Hours since the last success."),
 }
 
 
@@ -100,13 +101,16 @@ def refresh_metrics_export(
     """
     status = login_status(read_table(spark, data_dir, "refresh_runs"), ["service"], as_of, recent_days)
     samples = materialize(
-        status.select("service", *[F.col(figure).cast("double").alias(name) for name, figure in METRICS.items()])
+        status.select("service", *[F.col(about[0]).cast("double").alias(name) for name, about in METRICS.items()])
         .unpivot("service", list(METRICS), "metric", "value")
         .dropna(subset="value")
     )
     label = F.replace(F.regexp_replace("service", r'[\\"]', r"\\$0"), F.lit("\n"), F.lit(r"\n"))
     line = F.format_string('%s{service="%s"} %s', "metric", label, "value").alias("line")
-    Lake(spark, root).snapshot("health/login_metrics", "text").publish(samples.select(line).orderBy("line"))
+    headings = {name: [f"# HELP {name} {text}", f"# TYPE {name} {kind}"] for name, (_, kind, text) in METRICS.items()}
+    introduced = samples.select("metric").distinct().withColumn("line", F.explode(translate("metric", headings)))
+    text = samples.select("metric", line).union(introduced).orderBy("metric", "line").select("line")
+    Lake(spark, root).snapshot("health/login_metrics", "text").publish(text)
     return samples
 
 

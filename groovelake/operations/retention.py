@@ -5,40 +5,49 @@ These jobs never touch their input. They write what stays and what goes as new,
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import month_start, utc_day, whole_days_between
 from groovelake.functions.numbers import total
 from groovelake.operators.dedup import keep_last
-from groovelake.operators.joins import absent_from, lookup, stack
+from groovelake.operators.joins import absent_from, among, lookup, stack
 from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT
+from groovelake.sinks.groups import ROW_COUNT, STAMP, GroupedTable
 from groovelake.sinks.lake import Lake
 from groovelake.sources.files import FILE_ORDER
 from groovelake.sources.tables import read_table
 
 FAMILY = ["account_id", "lake_zone", "family"]
-ARCHIVAL_COLUMNS = ["family", "days_old", "kept_file_id", "archive_name"]
-LIVE = "live"
+LIVE, ARCHIVED = "live", "archived"
 
 # A name's extension: from its last dot, unless that dot comes first or last.
 _EXTENSION = r"(?<!\A)\.[^.]+\z"
 # The time stamp that tells the copies of a file apart, with all that follows it.
-_STAMP = r"(?s)(?<!\A)_\d{8}.*"
+_TIME_STAMP = r"(?s)(?<!\A)_\d{8}.*"
+
+
+def retained_files(lake: Lake) -> GroupedTable:
+    """Every landing and raw file with its bytes, on the `shelf` "live" or "archived"."""
+    return GroupedTable(lake, "retention/files", partition_by=["shelf"], rebalance=False)
+
+
+def archive_name(as_of: datetime) -> Column:
+    """A file's name with the moment of its archival before the extension."""
+    label = F.lit(f" [ARCHIVED ON {as_of:%Y-%m-%d_%H%M%S}]")
+    return F.concat(F.regexp_replace("file_name", _EXTENSION, ""), label, F.regexp_extract("file_name", _EXTENSION, 0))
 
 
 def plan_archival(files: DataFrame, as_of: datetime, keep_days: int) -> DataFrame:
-    """Add `ARCHIVAL_COLUMNS`. `archive_name` is set for the old files that a newer one of their family replaces."""
+    """Add `family`, `days_old` and `kept_file_id`; and an `archive_name` for old files that a newer one replaces."""
     stem = F.regexp_replace("file_name", _EXTENSION, "")
     named = files.withColumns(
-        {"family": F.regexp_replace(stem, _STAMP, ""), "days_old": whole_days_between("modified_at", as_of)}
+        {"family": F.regexp_replace(stem, _TIME_STAMP, ""), "days_old": whole_days_between("modified_at", as_of)}
     )
     newest = keep_last(named, FAMILY, FILE_ORDER).select(*FAMILY, F.col("file_id").alias("kept_file_id"))
     superseded = (F.col("file_id") != F.col("kept_file_id")) & (F.col("days_old") > keep_days)
-    label = F.lit(f" [ARCHIVED ON {as_of:%Y-%m-%d_%H%M%S}]")
-    archive_name = F.concat(stem, label, F.regexp_extract("file_name", _EXTENSION, 0))
-    return lookup(named, newest, FAMILY, "file_id").withColumn("archive_name", F.when(superseded, archive_name))
+    return lookup(named, newest, FAMILY, "file_id").withColumn("archive_name", F.when(superseded, archive_name(as_of)))
 
 
 def file_retention_archive(
@@ -46,24 +55,25 @@ def file_retention_archive(
 ) -> DataFrame:
     """Archive the superseded landing and raw files, and return those that this run moved.
 
-    Table `retention/files` has a "live" shelf and one more for each run that archived something. One commit
-    replaces the first and adds the other, so no stop can lose a file or leave it on both. Archived files keep
-    their zone, service and folder, and so cannot clash.
+    The plan is made from names and times alone. Only files that are new or change their shelf are written, in one
+    commit, so no stop can lose a file or leave it on both, and a run with nothing to do writes nothing. Archived
+    files keep their zone, service and folder, and so cannot clash.
     """
-    table = Lake(spark, root).sliced("retention/files", by="shelf", rebalance=False)
+    table = retained_files(Lake(spark, root))
     files = read_table(spark, data_dir, "lake_files").where(F.col("lake_zone").isin("landing", "raw"))
-    if table.exists():
-        files = absent_from(files, table.read().where(F.col("shelf") != LIVE), ["file_id"])
-    shelf = f"archived_{table.next_number()}"
-    placement = {
-        "shelf": F.when(F.isnull("archive_name"), LIVE).otherwise(shelf),
-        "original_name": F.col("file_name"),
-        "file_name": F.coalesce("archive_name", "file_name"),
-    }
-    table.replace(plan_archival(files, as_of, keep_days).withColumns(placement), also_clear=[LIVE])
-    return table.read_slices([shelf]).select(
-        "file_id", "account_id", "lake_zone", F.col("original_name").alias("file_name"), *ARCHIVAL_COLUMNS
-    )
+    listing = files.select("file_id", "account_id", "lake_zone", "file_name", "modified_at")
+    if table.index.exists():
+        listing = absent_from(listing, table.index.read().where(F.col(STAMP) == ARCHIVED), ["file_id"])
+    plan = materialize(plan_archival(listing, as_of, keep_days).drop("modified_at"))
+    shelf = F.when(F.isnull("archive_name"), LIVE).otherwise(ARCHIVED)
+    changed = table.changed(plan.select("file_id", shelf.alias(STAMP), F.lit(1).alias(ROW_COUNT)))
+
+    def shelved(name: str, file_name: Column) -> DataFrame:
+        placement = {"shelf": F.lit(name), "original_name": F.col("file_name"), "file_name": file_name}
+        return among(files, changed.where(F.col(STAMP) == name), ["file_id"]).withColumns(placement)
+
+    table.replace(changed, stack([shelved(LIVE, F.col("file_name")), shelved(ARCHIVED, archive_name(as_of))]))
+    return plan.dropna(subset="archive_name")
 
 
 def refresh_history_purge(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import parse_date
-from groovelake.operators.dedup import keep_first, keep_last
+from groovelake.operators.dedup import keep_last
 from groovelake.providers import ads_daily, ads_dumps, audience, links, video
 from groovelake.providers.promotion import raw_zone
 from groovelake.runtime import together
@@ -22,9 +22,8 @@ def video_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None
     video.video_landing_to_raw(spark, data_dir, lake.root.path)
     days = keep_last(video.raw_table(lake).read(), ["file_id", "stat_date"], ["row_no"])
     records = days.withColumnsRenamed({"handle": "artist", "file_id": "record_id"})
-    staging = video.staging_table(lake)
-    video.stage_records(lake, records.withColumn("processed_at", F.col("modified_at")), staging.next_number())
-    return video.publish(lake, staging.read(), read_table(spark, data_dir, "artist_roster"))
+    staged = video.stage_records(lake, records.withColumn("processed_at", F.col("modified_at")))
+    return video.publish(lake, staged, read_table(spark, data_dir, "artist_roster"))
 
 
 def audience_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -68,9 +67,7 @@ def ads_dump_end_to_end(spark: SparkSession, data_dir: str, root: str | None = N
     lake = Lake(spark, root)
     files = read_table(spark, data_dir, "lake_files")
     ads_dumps.ads_dump_landing_to_raw(spark, data_dir, lake.root.path)
-    tidy = ads_dumps.stage(lake, raw_zone(lake, files, ads_dumps.SERVICE))
-    dated = tidy.withColumn("date_start", parse_date("date_start")).dropna(subset="date_start")
-    # The tidy table sets every insight of an ad set beside each of its ads; an ad's own comes first.
-    preference = [~F.col("insight_ad_id").eqNullSafe(F.col("ad_id")), "insight_ad_id", "campaign_id", "adset_id"]
-    incoming = keep_first(dated, ads_dumps.HISTORY_KEY, preference).select("account_id", *ads_dumps.HISTORY_SCHEMA)
-    return ads_dumps.extend_history(lake, files, incoming)
+    objects = ads_dumps.objects_by_kind(raw_zone(lake, files, ads_dumps.SERVICE))
+    ads_dumps.stage(lake, objects)
+    # The tidy table repeats an insight for every ad of its ad set, so the history is built from the insights.
+    return ads_dumps.extend_history(lake, files, ads_dumps.insight_days(objects["insight"]))

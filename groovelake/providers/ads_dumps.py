@@ -1,20 +1,22 @@
 """Ad-account dumps: folders of four JSON arrays that only make sense together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.errors import NoDataError
 from groovelake.functions.dates import month_start, parse_date
 from groovelake.functions.numbers import parse_double, parse_integer
 from groovelake.functions.text import translate
-from groovelake.functions.variants import as_double, as_integer, as_string, elements, members
+from groovelake.functions.variants import as_double, as_integer, as_string, members
 from groovelake.operators.dedup import keep_first
 from groovelake.operators.joins import absent_from, lookup
-from groovelake.providers.promotion import outcome, promoted_files, raw_zone, version_tag
-from groovelake.runtime import materialize
+from groovelake.providers.promotion import copy_to_raw, outcome, raw_digests, version_tag, with_digests
+from groovelake.runtime import materialize, materialize_apart
 from groovelake.sinks.lake import Lake
 from groovelake.sources.delimited import read_delimited
-from groovelake.sources.documents import explode_numbered, read_documents, read_members
+from groovelake.sources.documents import ROOT, explode_numbered, read_documents, read_members
 from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, newest_files
 from groovelake.sources.tables import read_table
@@ -28,11 +30,16 @@ HISTORY_KEY = ["account_id", "date_start", "ad_id"]
 # The members of all four kinds of object together. Ids are far too long for doubles and stay text.
 OBJECT_SCHEMA = {
     **{name: Field(name, as_string) for name in ("id", "name", "status", "objective", "daily_budget", *INSIGHT_KEY)},
+    **{name: Field(name, as_string) for name in ("effective_status", "created_time", "lifetime_budget", "date_stop")},
     "creative_id": Field("creative.id", as_string),
     "tracking_specs": Field("tracking_specs", as_string),
     "spend": Field("spend", as_double),
     **{name: Field(name, as_integer) for name in ("impressions", "clicks", "reach")},
 }
+# What the stored tidy table holds beyond the figures and names that the staging job returns.
+TIDY_DETAILS = [
+    "date_stop", "reach", "adset_lifetime_budget", "ad_effective_status", "ad_created_time", "tracking_specs",
+]
 HISTORY_SCHEMA = {
     "date_start": Field("date_start", parse_date),
     **{name: Field(name) for name in ("ad_id", "campaign_id", "adset_id")},
@@ -42,18 +49,18 @@ HISTORY_SCHEMA = {
 
 
 def judge_dumps(landing: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per landing dump: what is wrong with it, its fingerprint, and how it compares with raw."""
+    """One row per landing dump: what is wrong with it, its fingerprint, and how it compares with `raw_digests`."""
     is_json = F.col("file_name").endswith(".json")
     # Only a name and 16 bytes per file are gathered, never the files themselves.
-    digests = F.sort_array(F.collect_list(F.when(is_json, F.struct("file_name", F.md5("content").alias("md5")))))
-    fingerprint = F.md5(F.unhex(F.array_join(digests.md5, "")))
-    sound = F.col("file_name").isin(*DUMP_FILES) & F.col("document").isNotNull()
+    digests = F.sort_array(F.collect_list(F.when(is_json, F.struct("file_name", "content_md5"))))
+    fingerprint = F.md5(F.unhex(F.array_join(digests.content_md5, "")))
+    sound = F.col("file_name").isin(*DUMP_FILES) & F.col("well_formed")
     problems = F.array_except(F.lit(list(DUMP_FILES)), F.collect_set(F.when(sound, F.col("file_name"))))
 
     in_dump = F.col("folder") != ""
     stored = raw.where(in_dump).groupBy(*DUMP).agg(fingerprint.alias("raw_fingerprint"))
     delivered = (
-        read_documents(landing.where(in_dump))
+        read_documents(with_digests(landing.where(in_dump)), items=ROOT)
         .groupBy(*DUMP)
         .agg(
             F.array_join(problems, ",").alias("problem_files"),
@@ -75,17 +82,13 @@ def ads_dump_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
     """
     files = read_table(spark, data_dir, "lake_files")
     lake = Lake(spark, root)
-    landing, raw = files_in(files, "landing", SERVICE), raw_zone(lake, files, SERVICE)
+    landing, raw = files_in(files, "landing", SERVICE), raw_digests(lake, files, SERVICE)
     verdicts = lake.snapshot(f"raw/{SERVICE}_verdicts").publish(judge_dumps(landing, raw))
     chosen = verdicts.where(F.col("outcome").isin("new", "changed")).select(
         *DUMP, version_tag("fingerprint").alias("tag")
     )
-    copies = (
-        lookup(landing, chosen, DUMP, spread_by="file_id", how="inner")
-        .withColumns({"lake_zone": F.lit("raw"), "folder": F.concat("folder", "tag")})
-        .select(*files.columns)
-    )
-    promoted_files(lake, SERVICE).append(absent_from(copies, raw, DUMP))
+    listing = lookup(landing.drop("content"), chosen, DUMP, spread_by="file_id", how="inner")
+    copy_to_raw(lake, SERVICE, landing, absent_from(listing.withColumn("folder", F.concat("folder", "tag")), raw, DUMP))
     return verdicts
 
 
@@ -95,12 +98,12 @@ def dump_objects(files: DataFrame, *kinds: str) -> DataFrame:
     Every dump repeats what earlier ones held, so each object is kept as it first appeared.
     """
     names = [name for name, kind in DUMP_FILES.items() if kind in kinds]
-    documents = read_documents(files_in(files, "raw", SERVICE).where(F.col("file_name").isin(names)))
-    listed = explode_numbered(documents, elements("document"), "position", "item")
+    documents = read_documents(files_in(files, "raw", SERVICE).where(F.col("file_name").isin(names)), items=ROOT)
+    listed = explode_numbered(documents, F.col("items"), "position", "item")
     objects = (
         listed.where(members("item").isNotNull())
         .withColumns({"kind": translate("file_name", DUMP_FILES), **read_members("item", OBJECT_SCHEMA)})
-        .drop("content", "document", "item")
+        .drop("content", "document", "items", "item")
     )
     is_insight = F.col("kind") == "insight"
     identified = objects.where(is_insight | F.col("id").isNotNull()).withColumn(
@@ -110,36 +113,39 @@ def dump_objects(files: DataFrame, *kinds: str) -> DataFrame:
     return first_seen.select("account_id", "kind", *OBJECT_SCHEMA)
 
 
-def tidy_ads(objects: DataFrame) -> DataFrame:
-    """Every insight with its campaign and ad set, repeated for each ad of that ad set."""
+def objects_by_kind(files: DataFrame) -> dict[str, DataFrame]:
+    """The `dump_objects` of each kind, stored apart so that the insights do not count towards the others' size."""
+    if files_in(files, "raw", SERVICE).where(F.col("folder") != "").isEmpty():
+        raise NoDataError("the raw zone holds no ads dump")
+    return materialize_apart(dump_objects(files, *DUMP_FILES.values()), "kind", DUMP_FILES.values())
 
-    def of_kind(kind: str, *shared: str, **renamed: str) -> DataFrame:
-        own = [F.col(old).alias(new) for new, old in renamed.items()]
-        return objects.where(F.col("kind") == kind).select("account_id", *shared, *own)
 
-    parents = ["campaign_id", "adset_id"]
-    measures = ["spend", "impressions", "clicks"]
-    campaign = {"campaign_name": "name", "campaign_status": "status", "campaign_objective": "objective"}
-    adset = {"adset_name": "name", "adset_status": "status", "adset_daily_budget": "daily_budget"}
-    ad = {"ad_name": "name", "ad_status": "status", "creative_id": "creative_id", "tracking_specs": "tracking_specs"}
+def tidy_ads(objects: Mapping[str, DataFrame]) -> DataFrame:
+    """Every insight with its campaign and ad set, repeated for each ad of that ad set."""
+
+    def described(kind: str, *own: str, shared: tuple[str, ...] = ()) -> DataFrame:
+        return objects[kind].select("account_id", *[F.col(name).alias(f"{kind}_{name}") for name in own], *shared)
 
-    tidy = of_kind("insight", "date_start", *parents, *measures, insight_ad_id="ad_id")
+    parents, named = ("campaign_id", "adset_id"), ("id", "name", "status")
+    key = ["account_id", "date_start", *parents]
+    tidy = insights = objects["insight"].select(
+        *key, F.col("ad_id").alias("insight_ad_id"), "spend", "impressions", "clicks", "reach", "date_stop"
+    )
+    unprefixed = (*parents, "creative_id", "tracking_specs")
+    ads = described("ad", *named, "effective_status", "created_time", shared=unprefixed)
     for dimension, keys in (
-        (of_kind("campaign", campaign_id="id", **campaign), ["campaign_id"]),
-        (of_kind("adset", adset_id="id", **adset), ["adset_id"]),
-        (of_kind("ad", *parents, ad_id="id", **ad), parents),
+        (described("campaign", *named, "objective"), ["campaign_id"]),
+        (described("adset", *named, "daily_budget", "lifetime_budget"), ["adset_id"]),
+        (ads, parents),
     ):
-        tidy = lookup(tidy, dimension, ["account_id", *keys], spread_by="date_start", costly=True)
-    return tidy.select(
-        "account_id", "date_start", *parents, "insight_ad_id", "ad_id", *measures, *campaign, *adset, *ad
-    )
+        tidy = lookup(tidy, dimension, ["account_id", *keys], spread_by="date_start", counted=insights)
+    leading = [*key, "insight_ad_id", "ad_id"]
+    return tidy.select(*leading, *tidy.drop(*leading).columns)
 
 
-def stage(lake: Lake, files: DataFrame) -> DataFrame:
-    """Store the `tidy_ads` of all raw dumps among `files`."""
-    if files_in(files, "raw", SERVICE).where(F.col("folder") != "").isEmpty():
-        raise NoDataError("the raw zone holds no ads dump")
-    return lake.snapshot("staging/tidy_ads").publish(tidy_ads(materialize(dump_objects(files, *DUMP_FILES.values()))))
+def stage(lake: Lake, objects: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the `tidy_ads` of the `objects_by_kind`."""
+    return lake.snapshot("staging/tidy_ads").publish(tidy_ads(objects))
 
 
 def ads_dump_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -148,7 +154,7 @@ def ads_dump_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None
     Objects are kept as they first appeared. An insight is repeated for every ad of its ad set, so do not sum spend
     over this table; `ad_spend_breakdown` does that safely.
     """
-    return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files")).drop("tracking_specs")
+    return stage(Lake(spark, root), objects_by_kind(read_table(spark, data_dir, "lake_files"))).drop(*TIDY_DETAILS)
 
 
 def read_ad_days(files: DataFrame, zone: str, file_name: str) -> DataFrame:
@@ -158,21 +164,32 @@ def read_ad_days(files: DataFrame, zone: str, file_name: str) -> DataFrame:
     return keep_first(rows, HISTORY_KEY, ["row_no"]).select("account_id", *HISTORY_SCHEMA)
 
 
-def extend_history(lake: Lake, files: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add the `incoming` rows whose day and ad the history lacks. It starts as the curated files among `files`.
+def insight_days(insights: DataFrame) -> DataFrame:
+    """The dated insights in the layout of the history, each counted once, under its own ad.
 
-    Only months that gain a row are rewritten, and their previous version goes to the archive.
+    Insights of one day that name no ad, or the same one, add up. Their campaign and ad set are kept if they agree.
     """
 
-    def stored_form(rows: DataFrame, appended: bool) -> DataFrame:
-        return rows.withColumns({"appended": F.lit(appended), "month": month_start("date_start")})
+    def agreed(name: str) -> Column:
+        return F.when((F.min(name) == F.max(name)) & (F.count(name) == F.count("*")), F.min(name)).alias(name)
+
+    dated = insights.withColumn("date_start", parse_date("date_start")).dropna(subset="date_start")
+    sums = [F.try_sum(name).alias(name) for name in ("spend", "impressions", "clicks")]
+    return dated.groupBy(*HISTORY_KEY).agg(agreed("campaign_id"), agreed("adset_id"), *sums)
+
 
+def extend_history(lake: Lake, files: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add the rows whose day and ad the history lacks: first those of the curated files, then the `incoming` ones.
+
+    Only months that gain a row are rewritten, and their previous version goes to the archive.
+    """
     table = lake.sliced("curated/ads_history", by="month")
-    if not table.exists():
-        table.replace(stored_form(read_ad_days(files, "curated", "ads_history.csv"), appended=False))
-    unseen = materialize(absent_from(stored_form(incoming, appended=True), table.read(), HISTORY_KEY))
-    if not unseen.isEmpty():
-        table.replace(table.sharing_slices(unseen).unionByName(unseen))
+    for rows, appended in ((read_ad_days(files, "curated", "ads_history.csv"), False), (incoming, True)):
+        offered = rows.withColumns({"appended": F.lit(appended), "month": month_start("date_start")})
+        if not table.exists():
+            table.replace(offered)
+        elif not (unseen := materialize(absent_from(offered, table.read(), HISTORY_KEY))).isEmpty():
+            table.replace(table.sharing_slices(unseen).unionByName(unseen))
     return table.read().drop("month")
 
 

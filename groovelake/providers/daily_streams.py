@@ -7,9 +7,11 @@ from groovelake.functions.dates import parse_date
 from groovelake.functions.numbers import or_zero, parse_nearest_whole
 from groovelake.functions.text import rank_in
 from groovelake.operators.dedup import keep_last
+from groovelake.operators.joins import absent_from, among
 from groovelake.runtime import materialize, together
+from groovelake.sinks.groups import GroupedTable, content_stamps
 from groovelake.sinks.lake import Lake
-from groovelake.sinks.tables import SlicedTable, Snapshot
+from groovelake.sinks.tables import Snapshot
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.fields import Field, FileSchema
 from groovelake.sources.files import newest_files
@@ -22,6 +24,7 @@ STREAMS = [*STORES, "combined_streams"]
 COLUMNS = [*SLICE, "stat_date", *STREAMS]
 STAGING_SCHEMA = {"stat_date": Field("date", parse_date), **{name: Field(name, parse_nearest_whole) for name in STORES}}
 CURATED_SCHEMA = {**STAGING_SCHEMA, "source": Field("source")}
+ARCHIVE_TABLE = "archive/daily_streams"
 
 
 def staging_table(lake: Lake, distributor: str) -> Snapshot:
@@ -29,9 +32,9 @@ def staging_table(lake: Lake, distributor: str) -> Snapshot:
     return lake.snapshot(f"staging/{distributor}_daily_streams")
 
 
-def curated_table(lake: Lake) -> SlicedTable:
-    """The shared table, with one slice for each distributor and one for all other sources."""
-    return lake.sliced("curated/daily_streams", by="source_rank", rebalance=False)
+def curated_table(lake: Lake) -> GroupedTable:
+    """The shared table, in which each account's rows of one source are replaced together."""
+    return GroupedTable(lake, "curated/daily_streams")
 
 
 def usable_point() -> Column:
@@ -76,39 +79,52 @@ def staged_slices(files: DataFrame) -> DataFrame:
     return _read_streams(newest_files(staged.withColumnRenamed("service", "source"), SLICE), STAGING_SCHEMA)
 
 
-def publish_slices(lake: Lake, history: DataFrame, staged: DataFrame) -> DataFrame:
-    """Replace the slices that `staged` delivers in the stored table, which starts out as `history`.
+def replace_slices(lake: Lake, offered: DataFrame) -> None:
+    """Store those of the `offered` slices whose content differs from the stored one, which goes to the archive."""
+    table, dated = curated_table(lake), F.isnotnull("stat_date")
+    changed = table.changed(content_stamps(offered, SLICE, dated))
+    if table.is_current(changed):
+        return
+    replaced = table.read(changed)
+    with lake.all_or_nothing() as pending:
+        writes = [lambda: curated_table(pending).replace(changed, among(offered.where(dated), changed, SLICE))]
+        if replaced is not None:
+            writes.append(lambda: pending.appending(ARCHIVE_TABLE).append(replaced))
+        together(lake.spark, *writes)
 
-    Each distributor's rows are stored apart, and are rewritten only if they changed. Returns the whole
-    table, with `fresh` marking the delivered slices.
-    """
-    table = curated_table(lake)
-    rank = rank_in("source", DISTRIBUTORS)
 
-    def start_table() -> None:
-        if not table.exists():
-            table.replace(history.withColumn("source_rank", rank))
+def publish_slices(lake: Lake, history: DataFrame, staged: DataFrame, skip_export: bool = False) -> DataFrame:
+    """Take in the slices of `history` that the table has never held, then replace those that `staged` delivers.
 
-    staged, _ = together(lake.spark, lambda: materialize(staged), start_table)
-    delivered = staged.select(*SLICE).distinct()
-    fresh = staged.dropna().withColumn("source_rank", rank)
-    table.replace_changed(table.read().join(delivered, SLICE, "left_anti").unionByName(fresh))
+    Returns the whole table, with `fresh` marking the delivered slices.
+    """
+    table = curated_table(lake)
+    staged, _ = together(
+        lake.spark,
+        lambda: materialize(staged.select(*COLUMNS)),
+        lambda: replace_slices(lake, materialize(absent_from(history, table.index.read(), SLICE))),
+    )
+    replace_slices(lake, staged)
 
-    export, version = lake.snapshot("curated/daily_streams_export", "csv"), table.last_commit()["version"]
-    if export.last_commit().get("exported") != version:
-        export.publish(table.read().orderBy("source_rank", "stat_date", *SLICE), exported=F.lit(version))
-    marked = table.read().join(delivered.withColumn("fresh", F.lit(True)), SLICE, "left")
+    ranked = table.read().withColumn("source_rank", rank_in("source", DISTRIBUTORS))
+    export, version = lake.snapshot("curated/daily_streams_export", "csv"), table.index.last_commit()["version"]
+    if not skip_export and export.last_commit().get("exported") != version:
+        export.publish(ranked.orderBy("source_rank", "stat_date", *SLICE), exported=F.lit(version))
+    marked = ranked.join(staged.select(*SLICE, F.lit(True).alias("fresh")).distinct(), SLICE, "left")
     return marked.select(*COLUMNS, F.col("fresh").isNotNull().alias("fresh"), "source_rank")
 
 
-def daily_streams_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def daily_streams_publish(
+    spark: SparkSession, data_dir: str, root: str | None = None, skip_export: bool = False
+) -> DataFrame:
     """Swap each distributor's staged rows into the shared table, leaving all other sources as they are.
 
-    A slice is one account's rows of one source. A staging file replaces its slice even if it has no rows. Unchanged
-    content is not written again, and a CSV export is kept in order of source and date.
+    A slice is one account's rows of one source. A staging file replaces its slice even if it has no rows, and only
+    slices that changed are written. Unless it is skipped, a CSV export of the whole table is kept in order of source
+    and date.
     """
     files = read_table(spark, data_dir, "lake_files")
-    return publish_slices(Lake(spark, root), curated_history(files), staged_slices(files))
+    return publish_slices(Lake(spark, root), curated_history(files), staged_slices(files), skip_export)
 
 
 def _read_streams(files: DataFrame, schema: FileSchema) -> DataFrame:

@@ -7,11 +7,11 @@ from groovelake.functions.dates import parse_date
 from groovelake.functions.numbers import parse_integer, parse_money
 from groovelake.functions.text import matches
 from groovelake.providers.daily_streams import merge_stores, staging_table, usable_point
-from groovelake.providers.promotion import compare_with_raw, promote_files, raw_zone
+from groovelake.providers.promotion import compare_with_raw, promote_files, raw_digests
 from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
 from groovelake.sources.charts import chart_by_id, chart_points, longest_chart
-from groovelake.sources.delimited import read_delimited
+from groovelake.sources.delimited import read_in_blocks
 from groovelake.sources.fields import Field
 from groovelake.sources.files import files_in, lenient_text, newest_files
 from groovelake.sources.tables import read_table
@@ -48,8 +48,7 @@ def promote(lake: Lake, files: DataFrame) -> DataFrame:
         .otherwise(F.length("content") > 0)
     )
     landing = files_in(files, "landing", SERVICE, MAIN_PAGES, SECOND_PAGES, STATEMENTS)
-    landing = landing.withColumn("content_md5", F.md5("content"))
-    judged = compare_with_raw(landing, raw_zone(lake, files, SERVICE), valid)
+    judged = compare_with_raw(landing, raw_digests(lake, files, SERVICE), valid)
     verdicts = lake.snapshot(f"raw/{SERVICE}_verdicts").publish(
         judged.select("file_id", "account_id", "file_name", "outcome", "content_md5", "digest")
     )
@@ -95,15 +94,22 @@ def distro_a_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None
     return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files"))
 
 
+def statement_files(files: DataFrame) -> DataFrame:
+    """The earnings statements in the landing zone that are not empty."""
+    return files_in(files, "landing", SERVICE, STATEMENTS).where(F.length("content") > 0)
+
+
+def publish_statements(lake: Lake, files: DataFrame) -> DataFrame:
+    """Store the typed lines of each account's newest statement as Parquet and CSV, unless they are stored already."""
+    lines = read_in_blocks(newest_files(statement_files(files), ["account_id"]), STATEMENT_SCHEMA, separator="\t")
+    typed = lines.select("account_id", "row_no", F.col("file_name").alias("source_file"), *STATEMENT_SCHEMA)
+    return lake.snapshot("curated/earnings_statement").publish_if_changed(typed, with_csv=True)
+
+
 def earnings_statement_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish each account's newest earnings statement, typed, unless that would change nothing.
 
     A statement covers the account's whole history, so it replaces the older ones. Codes and countries stay
     text: leading zeros matter, and "NA" is Namibia.
     """
-    statements = files_in(read_table(spark, data_dir, "lake_files"), "landing", SERVICE, STATEMENTS)
-    newest = newest_files(statements.where(F.length("content") > 0), ["account_id"])
-    lines = read_delimited(newest, STATEMENT_SCHEMA, separator="\t").select(
-        "account_id", "row_no", F.col("file_name").alias("source_file"), *STATEMENT_SCHEMA
-    )
-    return Lake(spark, root).snapshot("curated/earnings_statement").publish_if_changed(lines, with_csv=True)
+    return publish_statements(Lake(spark, root), read_table(spark, data_dir, "lake_files"))

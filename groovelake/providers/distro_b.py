@@ -7,9 +7,11 @@ from groovelake.errors import ReconciliationError
 from groovelake.functions.dates import hours_between
 from groovelake.functions.numbers import or_zero, total
 from groovelake.functions.text import matches
-from groovelake.functions.variants import as_date, as_integer, as_string, as_text, elements, is_json_integer, member
-from groovelake.providers.daily_streams import STREAMS, merge_stores, staging_table
-from groovelake.providers.promotion import OUTCOMES, compare_with_raw, promote_files, raw_zone
+from groovelake.functions.variants import as_date, as_integer, as_string, as_text, is_json_integer, member
+from groovelake.operators.dedup import keep_last
+from groovelake.providers.daily_streams import STORES, STREAMS, merge_stores, staging_table, usable_point
+from groovelake.providers.promotion import OUTCOMES, compare_with_raw, promote_files, raw_digests
+from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
 from groovelake.sources.documents import explode_numbered, read_documents, read_members
 from groovelake.sources.fields import Field
@@ -19,6 +21,7 @@ from groovelake.sources.tables import read_table
 SERVICE = "distro_b"
 MAIN_FILES, MAIN_MEMBER = "main_*.json", "streams"
 SECOND_FILES, SECOND_MEMBER = "second_*.json", "totalStreams"
+SERIES = {"main_records": MAIN_MEMBER, "second_records": SECOND_MEMBER}
 POINT_SCHEMA = {"stat_date": Field("date", as_date), "streams": Field("streams", as_integer)}
 STREAMS_FOLDER = "streams"
 # Identical bytes that arrive this much later suggest that the provider is answering from a cache.
@@ -34,14 +37,14 @@ def with_rejection(files: DataFrame) -> DataFrame:
         counted = F.when(F.col("main"), digits).otherwise(is_json_integer(count))
         return (as_string(member(record, "date")).rlike(r"\A\d{4}-\d\d-\d\d\z") & counted).eqNullSafe(True)
 
-    main, second = member("document", MAIN_MEMBER), member("document", SECOND_MEMBER)
     return (
-        read_documents(files)
-        .withColumns({"main": main.isNotNull(), "records": elements(F.coalesce(main, second))})
+        read_documents(files, **SERIES)
+        .withColumn("main", F.isnotnull("main_records") | member("document", MAIN_MEMBER).isNotNull())
+        .withColumn("records", _own_records())
         .withColumn("bad_record_no", F.nullifzero(F.array_position(F.transform("records", is_good), False)))
         .withColumn(
             "reason",
-            F.when(F.col("document").isNull(), "not_json")
+            F.when(~F.col("well_formed"), "not_json")
             .when(F.col("records").isNull(), "unknown_schema")
             .when(F.col("bad_record_no").isNotNull(), "bad_record"),
         )
@@ -51,7 +54,7 @@ def with_rejection(files: DataFrame) -> DataFrame:
 def promote(lake: Lake, files: DataFrame) -> DataFrame:
     """Judge the landing series, copy the new and changed ones to raw, and return the verdicts."""
     landing = with_rejection(files_in(files, "landing", SERVICE, "*.json"))
-    judged = compare_with_raw(landing, raw_zone(lake, files, SERVICE), valid=F.col("reason").isNull())
+    judged = compare_with_raw(landing, raw_digests(lake, files, SERVICE), valid=F.col("reason").isNull())
     stale = (F.col("outcome") == "unchanged") & (
         hours_between("raw_modified_at", "modified_at") >= STALE_AFTER_HOURS
     )
@@ -78,6 +81,13 @@ def distro_b_landing_to_raw(spark: SparkSession, data_dir: str, root: str | None
     return promote(Lake(spark, root), read_table(spark, data_dir, "lake_files"))
 
 
+def store_totals(points: DataFrame) -> dict:
+    """The streams of either store over all accounts, from the last usable point of each date."""
+    counted = keep_last(points.where(usable_point()), ["account_id", "main", "stat_date"], ["point_no"])
+    streams, main = F.col("streams").cast("decimal(28,0)"), F.col("main")
+    return dict(zip(STORES, counted.agg(total(F.when(main, streams)), total(F.when(~main, streams))).first()))
+
+
 def reconcile(sums: dict) -> None:
     """Refuse a staging table whose combined total is not the sum of both stores' totals."""
     main, second, combined = (sums[name] for name in STREAMS)
@@ -92,11 +102,16 @@ def stage(lake: Lake, files: DataFrame) -> DataFrame:
         F.col("folder").isin(STREAMS_FOLDER, "")
     )
     newest = newest_files(series.withColumn("main", matches("file_name", MAIN_FILES)), ["account_id", "main"])
-    records = F.when(F.col("main"), member("document", MAIN_MEMBER)).otherwise(member("document", SECOND_MEMBER))
-    exploded = explode_numbered(read_documents(newest), elements(records), "point_no", "point")
-    points = exploded.withColumns(read_members("point", POINT_SCHEMA))
-    sums = {name: total(F.col(name).cast("decimal(28,0)")) for name in STREAMS}
-    staged = staging_table(lake, SERVICE).publish(merge_stores(points), check=reconcile, **sums)
+    points = materialize(
+        explode_numbered(read_documents(newest, **SERIES), _own_records(), "point_no", "point")
+        .withColumns(read_members("point", POINT_SCHEMA))
+        .select("account_id", "main", "point_no", *POINT_SCHEMA)
+    )
+    staged = staging_table(lake, SERVICE).publish(
+        merge_stores(points),
+        check=lambda figures: reconcile(figures | store_totals(points)),
+        combined_streams=total(F.col("combined_streams").cast("decimal(28,0)")),
+    )
 
     sources = newest.groupBy("account_id").agg(F.sort_array(F.collect_list("file_name")).alias("source_files"))
     extent = staged.groupBy("account_id").agg(
@@ -112,6 +127,10 @@ def distro_b_raw_to_staging(spark: SparkSession, data_dir: str, root: str | None
     """Merge the newest series of both stores by date. An account with neither is logged as failed.
 
     Records without a valid date and a whole count are dropped. The table is committed only if its combined total
-    equals the sum of the two stores'.
+    equals the sum of the two stores' series, each added up by itself before the merge.
     """
     return stage(Lake(spark, root), read_table(spark, data_dir, "lake_files"))
+
+
+def _own_records() -> Column:
+    return F.when(F.col("main"), F.col("main_records")).otherwise(F.col("second_records"))

@@ -58,8 +58,7 @@ def raw_table(lake: Lake) -> Snapshot:
 
 def read_replies(files: DataFrame) -> DataFrame:
     """The landing replies with their parsed `document` and, where it has the usual shape, its `points`."""
-    replies = read_documents(files_in(files, "landing", "links", "*.json"))
-    return replies.withColumn("points", elements(member("document", TIMESERIES_PATH)))
+    return read_documents(files_in(files, "landing", "links", "*.json"), points=TIMESERIES_PATH)
 
 
 def first_array() -> Column:

@@ -5,25 +5,48 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.text import file_stem
 from groovelake.operators.dedup import keep_last
-from groovelake.operators.joins import absent_from
+from groovelake.operators.joins import absent_from, among, fits_broadcast, probably_among
+from groovelake.runtime import materialize
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.tables import AppendTable
 from groovelake.sources.files import FILE_ORDER, files_in
 
 PATH = ["account_id", "folder", "file_name"]
+VERSION = [*PATH, *FILE_ORDER, "size_bytes"]
+DIGESTS = ["digest", "content_md5"]
 OUTCOMES = ("new", "changed", "unchanged", "invalid")
 
 
 def promoted_files(lake: Lake, service: str) -> AppendTable:
-    """The file table to which a service's promoted files are added."""
+    """The file table to which a service's promoted files are added, `with_digests`."""
     return lake.appending(f"raw/{service}_files")
 
 
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add each file's SHA-256 `digest` and its `content_md5`."""
+    return files.withColumns({"digest": F.sha2("content", 256), "content_md5": F.md5("content")})
+
+
 def raw_zone(lake: Lake, files: DataFrame, service: str) -> DataFrame:
     """A service's whole raw zone: the files that were there, and those promoted since."""
     given = files_in(files, "raw", service)
     promoted = promoted_files(lake, service).read()
-    return given if promoted is None else given.unionByName(promoted)
+    return given if promoted is None else given.unionByName(promoted.drop(*DIGESTS))
+
+
+def raw_digests(lake: Lake, files: DataFrame, service: str) -> DataFrame:
+    """The `raw_zone` with `DIGESTS` in place of the content. They are stored, so each file is hashed once for good."""
+    table, given = lake.appending(f"raw/{service}_digests"), files_in(files, "raw", service)
+    listing, digests = given.select(*VERSION), table.read()
+    if digests is None:
+        table.append(with_digests(given).select(*VERSION, *DIGESTS))
+        digests = table.read()
+    else:
+        if not (unknown := materialize(absent_from(listing, digests, VERSION))).isEmpty():
+            table.append(with_digests(among(given, unknown, FILE_ORDER)).select(*VERSION, *DIGESTS))
+        digests = table.read().join(listing, VERSION, "left_semi")
+    promoted = promoted_files(lake, service).read()
+    return digests if promoted is None else digests.unionByName(promoted.select(*digests.columns))
 
 
 def outcome(valid: Column, digest: str, raw_digest: str) -> Column:
@@ -43,12 +66,11 @@ def version_tag(digest: str) -> Column:
 
 
 def compare_with_raw(landing: DataFrame, raw: DataFrame, valid: Column) -> DataFrame:
-    """Add each landing file's `digest`, `outcome` and `raw_modified_at`. Only digests are shuffled."""
-    digest = F.sha2("content", 256)
-    namesakes = keep_last(raw.withColumn("raw_digest", digest), PATH, FILE_ORDER).select(
-        *PATH, "raw_digest", F.col("modified_at").alias("raw_modified_at")
+    """Add each landing file's `DIGESTS`, `outcome` and `raw_modified_at`, given the `raw_digests`."""
+    namesakes = keep_last(raw, PATH, FILE_ORDER).select(
+        *PATH, F.col("digest").alias("raw_digest"), F.col("modified_at").alias("raw_modified_at")
     )
-    checked = landing.withColumns({"digest": digest, "valid": valid}).drop("content")
+    checked = with_digests(landing).withColumn("valid", valid).drop("content")
     return checked.join(namesakes, PATH, "left").withColumn(
         "outcome", outcome(F.col("valid"), "digest", "raw_digest")
     )
@@ -56,15 +78,16 @@ def compare_with_raw(landing: DataFrame, raw: DataFrame, valid: Column) -> DataF
 
 def promote_files(lake: Lake, files: DataFrame, service: str, verdicts: DataFrame) -> int:
     """Copy the new and changed files among `verdicts` to raw, unless already there; return how many."""
-    chosen = verdicts.where(F.col("outcome").isin("new", "changed")).select(
-        "file_id", version_tag("digest").alias("tag")
-    )
-    name = F.concat(file_stem("file_name"), "tag", F.lit("."), F.substring_index("file_name", ".", -1))
-    copies = (
-        files_in(files, "landing", service)
-        .join(chosen, "file_id")
-        .withColumns({"lake_zone": F.lit("raw"), "file_name": name})
-        .select(*files.columns)
-    )
-    missing = absent_from(copies, raw_zone(lake, files, service), PATH)
-    return promoted_files(lake, service).append(missing)["rows"]
+    landing = files_in(files, "landing", service)
+    name = F.concat(file_stem("file_name"), version_tag("digest"), F.lit("."), F.substring_index("file_name", ".", -1))
+    chosen = verdicts.where(F.col("outcome").isin("new", "changed")).select("file_id", name.alias("file_name"))
+    targets = landing.select("file_id", "account_id", "folder").join(chosen, "file_id")
+    return copy_to_raw(lake, service, landing, absent_from(targets, raw_zone(lake, files, service), PATH))
+
+
+def copy_to_raw(lake: Lake, service: str, landing: DataFrame, targets: DataFrame) -> int:
+    """Store the landing file of each `file_id` in `targets` under the `folder` and `file_name` given there."""
+    targets = materialize(targets.select("file_id", "folder", "file_name"))
+    wanted = landing if fits_broadcast(targets) else probably_among(landing, targets, ["file_id"])
+    copies = wanted.drop("folder", "file_name").join(targets, "file_id").withColumn("lake_zone", F.lit("raw"))
+    return promoted_files(lake, service).append(with_digests(copies.select(*landing.columns)))["rows"]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from groovelake.functions.metrics import engagement_rate
 from groovelake.functions.numbers import or_zero, parse_integer, totals
 from groovelake.functions.text import file_stem
 from groovelake.functions.variants import as_integer, member
-from groovelake.operators.conform import split_at
 from groovelake.operators.roster import with_artist_name
 from groovelake.operators.series import gain, with_inferred_years
 from groovelake.providers.daily_feeds import DAY_KEY, DELIVERY_ORDER, current_days
 from groovelake.runtime import cached, together
 from groovelake.settings import VIDEO_STAGING_LOADS
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.loads import pending_loads
 from groovelake.sinks.tables import AppendTable, Snapshot
 from groovelake.sources.delimited import read_delimited
 from groovelake.sources.documents import read_documents
@@ -127,16 +128,18 @@ def after_high_water_mark(days: DataFrame, staged: DataFrame | None) -> DataFram
     return days.join(marks, "artist", "left").where(later).drop("mark")
 
 
-def stage_records(lake: Lake, records: DataFrame, load_run: int) -> None:
-    """Append one load of raw records to staging. The marks come from the table, so a repeat adds nothing."""
+def stage_records(lake: Lake, records: DataFrame, cutoffs: Sequence[datetime] = ()) -> DataFrame:
+    """Append raw records to staging, and return all of it. The marks come from the table, so a repeat adds nothing."""
     staging = staging_table(lake)
-    new_days = (
-        after_high_water_mark(current_days(records), staging.read())
-        .select(*DAY_KEY, "record_id", *COUNTS, "followers", "processed_at", F.lit(load_run).alias("load_run"))
-        .fillna(0, [*COUNTS, "followers"])
-    )
-    added, offered = together(lake.spark, lambda: staging.append(new_days)["rows"], records.count)
-    lake.note("video_staging_runs", load_run=load_run, added=added, dropped=offered - added)
+    for load in pending_loads(staging, records, "processed_at", cutoffs):
+        new_days = (
+            after_high_water_mark(current_days(load.rows), staging.read())
+            .select(*DAY_KEY, "record_id", *COUNTS, "followers", "processed_at", F.lit(load.number).alias("load_run"))
+            .fillna(0, [*COUNTS, "followers"])
+        )
+        added, offered = together(lake.spark, partial(staging.append, new_days, **load.figures), load.rows.count)
+        lake.note("video_staging_runs", load_run=load.number, added=added["rows"], dropped=offered - added["rows"])
+    return staging.read()
 
 
 def video_raw_to_staging(
@@ -145,13 +148,9 @@ def video_raw_to_staging(
     """Add raw records to staging incrementally: per channel, only days after the last one staged.
 
     Staged rows never change, so late days and later revisions are left out. `cutoffs` divide the records by
-    processing time into the loads in which they arrived; pass none for a single load.
+    processing time into the loads in which they arrived. Once the table has passed them, each run is one more load.
     """
-    lake = Lake(spark, root)
-    loads = split_at(read_table(spark, data_dir, "video_days"), "processed_at", cutoffs)
-    for load_run, records in enumerate(loads, 1):
-        stage_records(lake, records, load_run)
-    return staging_table(lake).read().drop("processed_at")
+    return stage_records(Lake(spark, root), read_table(spark, data_dir, "video_days"), cutoffs).drop("processed_at")
 
 
 def curated_days(days: DataFrame, roster: DataFrame) -> DataFrame:

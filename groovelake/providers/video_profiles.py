@@ -2,6 +2,7 @@
 
 import json
 import re
+from contextlib import suppress
 from decimal import Decimal
 
 import pyarrow as pa
@@ -13,27 +14,72 @@ from groovelake.sources.tables import read_table
 
 FOLLOWER_WORDS = re.compile("follower|fan", re.IGNORECASE)
 _BIGINT_LIMIT = 2**63
+_BLANKS = re.compile(r"[ \t\n\r]*")
 
 
-def first_positive_member(text: str | None, words: re.Pattern) -> dict:
-    """Search one JSON text depth first for a member named with one of `words` that holds a positive number."""
+def parse_nested(text: str) -> object:
+    """Parse JSON, or raise `ValueError`. Where it is too deep for the call stack, a list takes the stack's place."""
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    decoder = json.JSONDecoder(parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
+    with suppress(RecursionError):
+        return decoder.decode(text)
+    top, at, opened = [], 0, False
+    open_values: list[list | dict] = [top]
+
+    def take(mark: str) -> bool:
+        nonlocal at
+        at = _BLANKS.match(text, at).end()
+        found = text.startswith(mark, at)
+        at += found * len(mark)
+        return found
+
+    while len(open_values) > 1 or not top:
+        holder, name = open_values[-1], None
+        if holder is not top:
+            if take("]" if isinstance(holder, list) else "}"):
+                open_values.pop()
+                opened = False
+                continue
+            if not opened and not take(","):
+                raise ValueError(f"a comma is missing at {at}")
+        if isinstance(holder, dict):
+            if take('"'):
+                name, at = decoder.raw_decode(text, at - 1)
+            if name is None or not take(":"):
+                raise ValueError(f"a member is missing at {at}")
+        value = [] if take("[") else {} if take("{") else None
+        if opened := value is not None:
+            open_values.append(value)
+        else:
+            value, at = decoder.raw_decode(text, at)
+        if name is None:
+            holder.append(value)
+        else:
+            holder[name] = value
+    if _BLANKS.match(text, at).end() < len(text):
+        raise ValueError(f"there is more after the value at {at}")
+    return top[0]
+
+
+def first_positive_member(text: str | None, words: re.Pattern) -> dict:
+    """Search one JSON text depth first for a member named with one of `words` that holds a positive number."""
     try:
-        document = json.loads(text or "", parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
-    except (ValueError, ArithmeticError, RecursionError):
+        pending = [(0, None, parse_nested(text or ""))]
+    except (ValueError, ArithmeticError):
         return {"readable": False}
-    pending = [((), False, document)]
+    path = []
     while pending:
-        path, named, value = pending.pop()
-        if named and isinstance(value, Decimal) and 0 < value < _BIGINT_LIMIT:
+        depth, name, value = pending.pop()
+        path[depth:] = [] if name is None else [name]
+        if name and isinstance(value, Decimal) and 0 < value < _BIGINT_LIMIT and words.search(name):
             return {"readable": True, "value": int(value), "path": ".".join(path).encode(errors="replace")}
         if isinstance(value, dict):
-            pending += [((*path, name), bool(words.search(name)), item) for name, item in reversed(value.items())]
+            pending += [(len(path), *member) for member in reversed(value.items())]
         elif isinstance(value, list):
-            pending += [(path, False, item) for item in reversed(value)]
+            pending += [(len(path), None, item) for item in reversed(value)]
     return {"readable": True}
 
 

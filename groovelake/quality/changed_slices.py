@@ -7,7 +7,7 @@ number of the publication, and an index of fingerprints says which publication i
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import month_start
@@ -18,6 +18,7 @@ from groovelake.providers.daily_feeds import DAY_KEY, current_days
 from groovelake.runtime import materialize, together
 from groovelake.settings import AUDIENCE_LOADS
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.loads import pending_loads
 from groovelake.sources.tables import read_table
 
 SLICE = ["artist", "month_start"]
@@ -32,7 +33,7 @@ def read_published(lake: Lake, index: DataFrame | None = None) -> DataFrame:
     return lake.appending(ROWS_TABLE).read().join(index, [*SLICE, "publication"], "left_semi")
 
 
-def publish_snapshot(lake: Lake, days: DataFrame) -> DataFrame:
+def publish_snapshot(lake: Lake, days: DataFrame, **figures: Column) -> DataFrame:
     """Publish the audience feed as it stands in `days`, writing new and changed slices only; return the index."""
     rows_table, index_table = lake.appending(ROWS_TABLE), lake.snapshot(INDEX_TABLE)
     rows = materialize(current_days(days).select(*DAY_KEY, month_start("stat_date").alias("month_start"), *COUNTS))
@@ -60,12 +61,14 @@ def publish_snapshot(lake: Lake, days: DataFrame) -> DataFrame:
     )
     index = materialize(index)
     written = index.where(F.col("outcome") != "unchanged").select(*SLICE, "publication")
+    if previous is not None and written.isEmpty() and not index_table.last_commit().get("loaded_until"):
+        return index
     writes = [lambda: rows_table.append(rows.join(written, SLICE))]
     if previous is not None:
         replaced = read_published(lake, previous.join(index, [*SLICE, "publication"], "left_anti"))
         writes.append(lambda: lake.appending(ARCHIVE_TABLE).append(replaced))
     together(lake.spark, *writes)
-    return index_table.publish(index)
+    return index_table.publish(index, **figures)
 
 
 def publish_changed_slices(
@@ -73,11 +76,11 @@ def publish_changed_slices(
 ) -> DataFrame:
     """Publish the audience feed, and tell for each artist and month whether it was new, changed or unchanged.
 
-    The feed is first published as it stood at each of `cutoffs`; pass none to compare with what `root` holds.
+    The feed is first published as it stood at each of the `cutoffs` that the stored table has not passed.
     """
     days = read_table(spark, data_dir, "audience_days")
     lake = Lake(spark, root)
-    for feed in (*(days.where(F.col("processed_at") < cutoff) for cutoff in cutoffs), days):
+    for load in pending_loads(lake.snapshot(INDEX_TABLE), days, "processed_at", cutoffs):
         with lake.all_or_nothing() as pending:
-            index = publish_snapshot(pending, feed)
+            index = publish_snapshot(pending, load.so_far, **load.figures)
     return index.drop("publication")
