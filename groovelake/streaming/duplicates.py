@@ -29,8 +29,13 @@ def watch_ad_duplicates(ad_days: DataFrame, lake: Lake, lateness: str | None = N
     return checkpointed(alerts, lake, "ad_duplicate_alerts", "update").foreachBatch(duplicate_alerts(lake).update)
 
 
-def stream_duplicate_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the ad rows past the duplicate watch, and return one alert per repeated ad set and day."""
+def stream_duplicate_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, lateness: str | None = None
+) -> DataFrame:
+    """Stream the ad rows past the duplicate watch, and return one alert per repeated ad set and day.
+
+    A `lateness` such as "90 days" bounds the state: older days are forgotten. Use one value for the life of a lake.
+    """
     lake = Lake(spark, root)
-    catch_up(lake, watch_ad_duplicates, data_dir, "ad_days")
+    catch_up(lake, watch_ad_duplicates, data_dir, "ad_days", lateness=lateness)
     return duplicate_alerts(lake).read()

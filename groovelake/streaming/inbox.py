@@ -1,7 +1,10 @@
 """Feeding streaming jobs: from a folder in which Parquet files arrive, or from a stored table."""
 
+import json
 from collections.abc import Callable
+from hashlib import sha256
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from groovelake.errors import NoDataError
 from groovelake.folders import Folder
+from groovelake.runtime import NO_SUCCESS_MARKER
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import SCHEMAS, read_table, table_path
+from groovelake.sources.tables import SCHEMAS, has_imports, imported_table, read_table, table_path
 
 StreamingJob = Callable[[DataFrame, Lake], DataStreamWriter]
 # A stored table is spread over this many batches, or more if it is large, so a stop never costs all of the work.
@@ -29,57 +33,99 @@ def checkpointed(stream: DataFrame, lake: Lake, name: str, mode: str = "append")
 
 
 def catch_up(
-    lake: Lake, job: StreamingJob, data_dir: str, table: str, needed: Callable[[DataFrame], DataFrame] | None = None
+    lake: Lake,
+    job: StreamingJob,
+    data_dir: str,
+    table: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    **options: object,
 ) -> None:
-    """Run a streaming job over the files of an input table that it has not seen yet, in any order, and stop.
+    """Run a streaming job, with its `options`, over the rows of an input table that it has not seen yet, and stop.
 
-    A table that is a folder is streamed where it lies, and the next run picks up the files added since. Spark
-    cannot divide one file among batches, so a table that is a single file is taken as fixed: it, or just the
-    `needed` rows and columns of it, is copied into the lake once, in several files.
+    A table that is a folder is streamed where it lies, and the next run picks up the files added since. Spark can
+    neither divide one file among batches nor follow one that is replaced. So whenever a single file or an imported
+    table has changed, the rows that it has gained are copied to an inbox in the lake. Rows pass through `prepare`
+    first, so that the copy holds only what the job needs and may keep.
     """
-    spark = lake.spark
-    source, rows = Folder(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
-    if source.is_file():
-        copy = lake.appending(f"inbox/{job.__name__}")
-        if not copy.exists():
-            copy.append((needed(rows) if needed else rows).repartition(MIN_BATCHES))
-        source, rows = copy.folder / copy.parts()[0], copy.read()
+    rows, stream = read_table(lake.spark, data_dir, table), lake.spark.readStream
+    source = Folder(lake.spark, table_path(data_dir, table))
+    if stamp := _replacement_stamp(lake.spark, data_dir, table):
+        source, stream = lake.root / "inbox" / job.__name__, stream.option("recursiveFileLookup", True)
+        rows = _deliver_gains(lake, prepare(rows), source, stamp)
     if not (files := rows.inputFiles()):
         raise NoDataError(f"{source.path} holds no files")
     files_per_batch = min(ceil(len(files) / MIN_BATCHES), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
-    _run_until_caught_up(job(stream, lake))
+    stream = stream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+    _run_until_caught_up(job(stream if stamp else prepare(stream), lake, **options))
 
 
 def replay_in_order(lake: Lake, job: StreamingJob, data_dir: str, table: str, moment: str) -> None:
-    """Backfill a streaming job that needs its rows in the order of timestamp `moment`, from an input table.
+    """Feed an input table to a streaming job that needs each distinct row once, in the order of timestamp `moment`.
 
-    A table's files are in no such order, so it is copied once, as deliveries that each cover one period. They are
-    moved into an inbox one by one, and a replay that is interrupted carries on with those still waiting.
+    A table's files are in no such order, so the rows that are new since the last run are copied, as deliveries that
+    each cover one period. They are moved into an inbox one by one, and a replay that is interrupted carries on with
+    those still waiting.
     """
-    rows = read_table(lake.spark, data_dir, table)
     copy = lake.appending(f"backfill/{job.__name__}", partition_by=["delivery"], rebalance=False)
-    if not copy.exists():
-        copy.append(rows.withColumn("delivery", F.lpad(_period(rows, moment), 6, "0")))
-    waiting, inbox = copy.folder / copy.parts()[0], lake.root / "inbox" / job.__name__
+    inbox = lake.root / "inbox" / job.__name__
+    rows, reader = read_table(lake.spark, data_dir, table), lake.spark.read.schema(SCHEMAS[table])
     inbox.create()
     writer = job(read_inbox(lake.spark, inbox.path, table), lake)
-    deliveries = waiting.names("delivery=")
-    for name in deliveries:
-        (waiting / name).move_to(inbox / name)
+
+    def hand_over() -> None:
+        for part in copy.parts()[-1:]:
+            for name in (copy.folder / part).names("delivery="):
+                (copy.folder / part / name).move_to(inbox / part / name)
+                _run_until_caught_up(writer)
+
+    if copy.exists():
         _run_until_caught_up(writer)
-    if not deliveries:
-        # An empty delivery still lets the job finish what had arrived, and create its tables.
-        rows.limit(0).write.mode("append").parquet((inbox / "empty").path)
+        hand_over()
+    stamp = _replacement_stamp(lake.spark, data_dir, table)
+    sources = [stamp] if stamp else sorted(rows.inputFiles())
+    if unseen := set(sources) - set(json.loads(copy.last_commit().get("sources", "[]"))):
+        if copy.exists():
+            if not stamp:
+                rows = reader.option("basePath", table_path(data_dir, table)).parquet(*map(unquote, unseen))
+            earliest = rows.agg(F.min(F.unix_micros(moment))).first()[0]
+            rows = rows.subtract(_held(inbox, rows).where(F.col(moment) >= F.timestamp_micros(F.lit(earliest))))
+        copy.append(rows.withColumn("delivery", _period(rows, moment)), sources=F.lit(json.dumps(sources)))
+        hand_over()
+    if not inbox.names():
+        # An empty delivery still lets the job create its tables.
+        rows.limit(0).write.parquet((inbox / "empty").path)
         _run_until_caught_up(writer)
 
 
+def _replacement_stamp(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """What changes whenever a table is replaced as a whole; None for a folder, to which files are only added."""
+    source = Folder(spark, table_path(data_dir, table))
+    if has_imports(spark, data_dir, table):
+        state = [imported_table(spark, data_dir, table).index.parts(), read_table(spark, data_dir, table).inputFiles()]
+        return sha256(json.dumps(list(map(sorted, state))).encode()).hexdigest()
+    return source.stamp() if source.is_file() else None
+
+
+def _deliver_gains(lake: Lake, rows: DataFrame, inbox: Folder, stamp: str) -> DataFrame:
+    """Move the rows that the inbox lacks into it, in one step and once for each stamp, and return all that it holds."""
+    if not (inbox / stamp).exists():
+        gains = rows.exceptAll(_held(inbox, rows)) if inbox.names() else rows
+        draft = (lake.root / "inbox/_drafts").scratch() / stamp
+        gains.repartition(MIN_BATCHES).write.options(**NO_SUCCESS_MARKER).parquet(draft.path)
+        draft.move_to(inbox / stamp)
+    return _held(inbox, rows)
+
+
+def _held(inbox: Folder, like: DataFrame) -> DataFrame:
+    return inbox.spark.read.schema(like.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+
+
 def _run_until_caught_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _period(rows: DataFrame, moment: str) -> Column:
-    """A number that rises with `moment` and divides the rows into parts of about equal size."""
+    """A number, as padded text, that rises with `moment` and divides the rows into parts of about equal size."""
     shares = [part / MIN_BATCHES for part in range(1, MIN_BATCHES)]
     ends = rows.agg(F.percentile_approx(F.unix_micros(moment), shares)).first()[0] or []
-    return sum(((F.unix_micros(moment) > end).cast("int") for end in ends), F.lit(0))
+    return F.lpad(sum(((F.unix_micros(moment) > end).cast("int") for end in ends), F.lit(0)), 6, "0")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from groovelake.functions.dates import month_start, parse_date
+from groovelake.functions.dates import parse_date
+from groovelake.operators.dedup import keep_last
 from groovelake.providers import audience, links
 from groovelake.providers.daily_feeds import DAY_KEY, DELIVERY_ORDER, with_clean_keys
 from groovelake.runtime import together
 from groovelake.sinks.lake import Lake
-from groovelake.sinks.tables import AppendTable, SlicedTable
+from groovelake.sinks.tables import AppendTable, ChangeLog
 from groovelake.sources.documents import explode_numbered, read_members
 from groovelake.sources.files import files_in
 from groovelake.streaming.inbox import catch_up, checkpointed
@@ -47,32 +48,30 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     No file is taken twice, but a day that several replies report stays in each of them.
     """
     lake = Lake(spark, root)
-    catch_up(lake, ingest_link_replies, data_dir, "lake_files", needed=_link_replies)
+    catch_up(lake, ingest_link_replies, data_dir, "lake_files", prepare=_link_replies)
     return link_points(lake).read()
 
 
-def current_audience(lake: Lake) -> SlicedTable:
+def current_audience(lake: Lake) -> ChangeLog:
     """The curated table that `upsert_audience` maintains."""
-    return lake.sliced("curated/audience_current", by="month")
+    return lake.change_log("curated/audience_current", DAY_KEY, DELIVERY_ORDER)
 
 
 def upsert_audience(days: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the current row of each artist and day, whatever the order in which versions arrive.
 
-    The table itself is the state, so no row is ever too late, and merging a batch twice changes nothing.
+    A batch appends its own winners and reads nothing stored; versions are resolved on reading and at compaction. So no
+    row is ever too late, and merging a batch twice changes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = with_clean_keys(batch)
-        rows = (
-            cleaned.dropna(subset=DAY_KEY)
-            .select(*DAY_KEY, "record_id", "processed_at", *audience.COUNTS, month_start("stat_date").alias("month"))
-            .fillna(0, audience.COUNTS)
-        )
+        rows = cleaned.dropna(subset=DAY_KEY).select(*DAY_KEY, "record_id", "processed_at", *audience.COUNTS)
+        winners = keep_last(rows, DAY_KEY, DELIVERY_ORDER).fillna(0, audience.COUNTS)
         dropped, _ = together(
             lake.spark,
             cleaned.where(F.isnull("artist") | F.isnull("stat_date")).count,
-            lambda: current_audience(lake).upsert(rows, DAY_KEY, DELIVERY_ORDER),
+            lambda: current_audience(lake).update(winners, batch_id),
         )
         lake.note("audience_stream_batches", batch_id=batch_id, dropped_rows=dropped)
 
@@ -86,7 +85,7 @@ def stream_audience_upsert(spark: SparkSession, data_dir: str, root: str | None
     """
     lake = Lake(spark, root)
     catch_up(lake, upsert_audience, data_dir, "audience_days")
-    return current_audience(lake).read().drop("month")
+    return current_audience(lake).read()
 
 
 def _link_replies(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import lookup, stack
 from groovelake.providers.daily_feeds import DAY_KEY, with_clean_keys
-from groovelake.runtime import cached, materialize, together
+from groovelake.runtime import cached, together
 from groovelake.sinks.lake import Lake
 from groovelake.streaming.inbox import checkpointed, replay_in_order
 
@@ -29,10 +29,10 @@ def dates_reached(rows: DataFrame, marks: DataFrame | None) -> DataFrame:
 
 
 def with_verdict(rows: DataFrame, reached: DataFrame) -> DataFrame:
-    """Add one of `VERDICTS`. A row is late if its channel had `reached` its date before."""
+    """The distinct rows, each with one of `VERDICTS`. A row is late if its channel had `reached` its date before."""
     late = F.col("reached_at") < F.col("processed_at")
     verdict = F.when(F.isnull("stat_date"), "invalid").when(late, "late").otherwise("accepted")
-    timed = lookup(rows, reached, DAY_KEY, spread_by="record_id", costly=True)
+    timed = lookup(rows.distinct(), reached, DAY_KEY, spread_by="record_id", counted=rows)
     return timed.withColumn("verdict", verdict).drop("reached_at")
 
 
@@ -46,16 +46,17 @@ def sort_out_late_rows(days: DataFrame, lake: Lake) -> DataStreamWriter:
         marks = lake.snapshot(MARKS_TABLE)
         if marks.last_commit().get("batch_id") == batch_id:
             return
-        reached = materialize(dates_reached(batch, marks.read()))
         accepted = F.col("verdict") == "accepted"
-        new_marks = keep_last(reached, ["artist"], ["stat_date"])
-        with lake.all_or_nothing() as afterwards, cached(with_verdict(batch.distinct(), reached)) as judged:
-            together(
-                lake.spark,
-                lambda: lake.appending(ACCEPTED_TABLE).append_batch(judged.where(accepted), batch_id),
-                lambda: lake.appending(SIDE_TABLE).append_batch(judged.where(~accepted), batch_id),
-                lambda: afterwards.snapshot(MARKS_TABLE).publish(new_marks, batch_id=F.lit(batch_id)),
-            )
+        with lake.all_or_nothing() as afterwards, cached(dates_reached(batch, marks.read())) as reached:
+            # Writing the marks fills the cache, whose size then tells whether the dates can be broadcast.
+            new_marks = keep_last(reached, ["artist"], ["stat_date"])
+            afterwards.snapshot(MARKS_TABLE).publish(new_marks, batch_id=F.lit(batch_id))
+            with cached(with_verdict(batch, reached)) as judged:
+                together(
+                    lake.spark,
+                    lambda: lake.appending(ACCEPTED_TABLE).append_batch(judged.where(accepted), batch_id),
+                    lambda: lake.appending(SIDE_TABLE).append_batch(judged.where(~accepted), batch_id),
+                )
 
     return checkpointed(with_clean_keys(days).dropna(subset="artist"), lake, "video_marks").foreachBatch(handle)
 

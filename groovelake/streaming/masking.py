@@ -1,6 +1,7 @@
 """Masking log lines as they are shipped, so that secrets never reach the curated zone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from groovelake.functions.dates import utc_day
@@ -16,24 +17,34 @@ def masked_lines(lake: Lake) -> AppendTable:
     return lake.appending("curated/masked_log_stream", partition_by=["logged_on"])
 
 
-def mask_shipped_logs(lines: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append each log line once, masked, however late or often it is shipped.
+def masked(lines: DataFrame) -> DataFrame:
+    """Shipped lines as they may be stored: masked, and with the day on which they were `logged_on`."""
+    return mask_lines(lines.select(*LINE, "message", utc_day("logged_at").alias("logged_on")))
+
+
+def store_masked_lines(lines: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Append each `masked` line once, however late or often it is shipped.
 
-    The stored days themselves tell which lines are known, so a replayed batch adds nothing. Spark's streaming
+    The stored lines of a batch's own days tell which are known, so a replayed batch adds nothing. Spark's streaming
     deduplication would need a watermark that loses late lines, and would send all copies of a line to one task.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        table = masked_lines(lake)
-        known = table.read_range(batch.select("logged_on"))
-        table.append(mask_lines(absent_from(batch.distinct(), known, LINE)))
+        table, day = masked_lines(lake), F.unix_date("logged_on")
+        if (known := table.read()) is not None:
+            known = known.where(day.isin([row[0] for row in batch.select(day).distinct().collect()]))
+        table.append(absent_from(batch.distinct(), known, LINE))
 
-    dated = lines.select(*LINE, "message", utc_day("logged_at").alias("logged_on"))
-    return checkpointed(dated, lake, "masked_log_stream").foreachBatch(handle)
+    return checkpointed(lines, lake, "masked_log_stream").foreachBatch(handle)
+
+
+def mask_shipped_logs(lines: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Mask a stream of log lines, and store each once."""
+    return store_masked_lines(masked(lines), lake)
 
 
 def stream_log_masking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the log lines into a masked table without repeats, and return it."""
+    """Stream the log lines into a masked table without repeats, and return it. No line enters the lake unmasked."""
     lake = Lake(spark, root)
-    catch_up(lake, mask_shipped_logs, data_dir, "log_lines")
+    catch_up(lake, store_masked_lines, data_dir, "log_lines", prepare=masked)
     return masked_lines(lake).read().drop("logged_on")

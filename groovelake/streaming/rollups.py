@@ -41,10 +41,15 @@ def roll_up_video_readings(posts: DataFrame, lake: Lake, lateness: str | None =
     return checkpointed(days, lake, "video_reading_totals", "update").foreachBatch(video_totals(lake).update)
 
 
-def stream_video_daily_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the video readings into daily totals per channel, and return those."""
+def stream_video_daily_rollup(
+    spark: SparkSession, data_dir: str, root: str | None = None, lateness: str | None = None
+) -> DataFrame:
+    """Stream the video readings into daily totals per channel, and return those.
+
+    A `lateness` such as "30 days" bounds the state: readings that come later than that are ignored.
+    """
     lake = Lake(spark, root)
-    catch_up(lake, roll_up_video_readings, data_dir, "video_posts")
+    catch_up(lake, roll_up_video_readings, data_dir, "video_posts", lateness=lateness)
     return video_totals(lake).read()
 
 
