@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from groovelake.analytics.finance import convert_to_usd, monthly_revenue
 from groovelake.functions.dates import month_number
-from groovelake.functions.numbers import or_zero
+from groovelake.functions.numbers import or_zero, ratio
+from groovelake.functions.text import folded
 from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT, FORECAST_TEST_START
 from groovelake.sinks.lake import Lake
@@ -161,25 +162,41 @@ def revenue_forecast_drift(
 def profitability_timeline(
     spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT, cost_months: int = 12
 ) -> DataFrame:
-    """Set each account's best, base and worst revenue against its running costs, with the profit so far.
+    """Set each account's best, base and worst revenue against its fees and running costs, with the profit so far.
 
-    Costs are the mean monthly bank spending, in dollars, of the `cost_months` before the forecast starts.
+    Both come from the `cost_months` before the forecast starts. The distributors' fees keep the share of gross revenue
+    that they had then. Costs are the mean monthly bank spending in dollars, without reversed entries; currencies count
+    in any case. Spending that has no currency or rate, or no date, cannot be counted and is reported beside them.
     """
     start = F.lit(as_of.date().replace(day=1))
-    entries, rates = read_tables(spark, data_dir, "bank_entries", "fx_rates")
-    recent = F.col("entry_date").between(F.add_months(start, -cost_months), start - 1)
+    period = F.add_months(start, -cost_months), start - 1
+    lines, entries, rates = read_tables(spark, data_dir, "royalty_lines", "bank_entries", "fx_rates")
+    recent, undated = F.col("entry_date").between(*period), F.isnull("entry_date")
+    spending = entries.where((recent | undated) & (F.col("amount") < 0) & ~folded("status").eqNullSafe("reversed"))
     costs = (
-        convert_to_usd(entries.where(recent & (F.col("amount") < 0)), rates)
+        convert_to_usd(spending.withColumn("currency", F.upper(F.trim("currency"))), rates)
         .groupBy("account_id")
-        .agg((-F.sum("amount_usd").cast("double") / cost_months).alias("cost_usd"))
+        .agg(
+            (-F.sum(F.when(recent, F.col("amount_usd"))).cast("double") / cost_months).alias("cost_usd"),
+            F.count_if(recent & F.isnull("amount_usd")).alias("unconverted_entries"),
+            F.count_if(undated).alias("undated_entries"),
+        )
+    )
+    fees = (
+        lines.where(F.col("sale_date").between(*period))
+        .groupBy("account_id")
+        .agg(ratio(F.sum("fee_usd"), F.sum("earnings_usd")).alias("fee_share"))
     )
     so_far = Window.partitionBy("account_id", "scenario").orderBy("month_start")
     return (
         revenue_forecast_drift(spark, data_dir, as_of)
         .withColumnsRenamed({f"{scenario}_usd": scenario for scenario in SCENARIOS})
         .unpivot(["account_id", "month_start"], list(SCENARIOS), "scenario", "revenue_usd")
+        .join(fees, "account_id", "left")
+        .withColumn("fee_usd", F.col("revenue_usd") * or_zero("fee_share"))
+        .drop("fee_share")
         .join(costs, "account_id", "left")
-        .fillna(0, ["cost_usd"])
-        .withColumn("profit_usd", F.col("revenue_usd") - F.col("cost_usd"))
+        .fillna(0, costs.columns[1:])
+        .withColumn("profit_usd", F.col("revenue_usd") - F.col("fee_usd") - F.col("cost_usd"))
         .withColumn("cumulative_profit_usd", F.sum("profit_usd").over(so_far))
     )

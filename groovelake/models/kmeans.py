@@ -1,139 +1,107 @@
-"""K-means for several cluster counts at once.
+"""MLlib's k-means for several cluster counts, with the guarantee that it lacks: no cluster is empty."""
 
-Comparing cluster counts with one MLlib fit each would read the data once per count and iteration, and could
-leave a cluster empty. Here every pass over the data advances all counts, and an emptied cluster is refilled.
-Tasks send back only sums per cluster.
-"""
+import json
+from collections.abc import Iterable
+from functools import partial
+from math import ceil
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from groovelake.errors import DataError
+from groovelake.runtime import cached, together
 
-Centres = dict[int, np.ndarray]
+# By cluster count, the coordinates of each centre.
+Centres = dict[int, list[list[float]]]
 
-# The closer the starting centres, the fewer passes over all points; a sample of this size leaves a handful.
-SEED_POINTS = 4096
-SEED_ITERATIONS = 100
+SEED = 1
+POINTS_PER_TASK = 500_000
 MAX_PASSES = 200
 # A clustering is final once a pass would move no more than this share of the points.
 SETTLED_SHARE = 0.005
 
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the index of its nearest centre and the squared distance to it."""
-    squared = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    return squared.argmin(axis=1), squared.min(axis=1)
-
-
-def seed_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """Starting centres from a small sample of distinct points: k-means++, then settled on the sample."""
-    random = np.random.default_rng(k)
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k:
-        _, squared = nearest(sample, centres)
-        centres = np.vstack([centres, random.choice(sample, p=squared / squared.sum())])
-    for _ in range(SEED_ITERATIONS):
-        before = centres.copy()
-        segments, _ = nearest(sample, centres)
-        for segment in np.unique(segments):
-            centres[segment] = sample[segments == segment].mean(axis=0)
-        if np.array_equal(centres, before):
-            break
-    return centres
+def find_centres(vectors: DataFrame, k: int) -> list[list[float]]:
+    """At most `k` centres for column `features`, seeded from all points by k-means||."""
+    model = KMeans(k=k, seed=SEED, maxIter=MAX_PASSES, tol=0.01).fit(vectors)
+    return [centre.round(12).tolist() for centre in model.clusterCenters()]
 
 
 def fit(points: DataFrame, counts: Iterable[int]) -> tuple[Centres, Centres]:
     """Cluster array column `point` for each count that does not exceed the number of distinct points.
 
-    Returns the centres that assign points to segments, and the means of the segments so assigned. The seed
-    sample is chosen by hash, so the result depends neither on row order nor on partitioning.
+    Returns the centres that assign points to segments, and the means of the segments so assigned. The points are
+    dealt out and sorted by value, so the result depends neither on row order nor on partitioning.
     """
-    sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").limit(SEED_POINTS)
-    seeds = np.array([row.point for row in sample.collect()])
-    centres = {k: seed_centres(seeds, k) for k in counts if k <= len(seeds)}
+    size, distinct = points.agg(F.count("*"), F.count_distinct("point")).first()
+    if not (counts := [k for k in counts if k <= distinct]):
+        return {}, {}
+    in_order = points.select("point").repartition(ceil(size / POINTS_PER_TASK), "point").sortWithinPartitions("point")
+    with cached(in_order.select(array_to_vector("point").alias("features"))) as vectors:
+        found = together(points.sparkSession, *[partial(find_centres, vectors, k) for k in counts])
+    return _without_empty_clusters(points, dict(zip(counts, found)), size)
+
+
+def assign(points: DataFrame, assigning: Centres, means: Centres) -> DataFrame:
+    """Each row once per count `k`, with its `segment` and its `distance` to that segment's mean."""
+    return (
+        _once_per_count(points, assigning, means)
+        .withColumn("segment", _nearest("centres"))
+        .withColumn("distance", F.sqrt(_squared_distance(F.col("others")[F.col("segment")])))
+        .drop("centres", "others")
+    )
+
+
+def _without_empty_clusters(points: DataFrame, centres: Centres, size: int) -> tuple[Centres, Centres]:
+    """Start each missing cluster at the point farthest from its centre, and let the clustering settle again."""
     before: Centres = {}
     assigning: Centres = {}
     means: Centres = {}
     for _ in range(MAX_PASSES):
         if not centres:
             return assigning, means
-        tallies = _tally(points, centres, before)
+        tallies = _tally(points, centres, centres | before)
         for k in list(centres):
-            segments = {row.segment: row for row in tallies if row.k == k}
-            size, moved = (sum(row[name] for row in segments.values()) for name in ("size", "moved"))
-            if k in before and moved <= SETTLED_SHARE * size:
+            segments = sorted((row for row in tallies if row.k == k), key=lambda row: row.segment)
+            found = [[round(value, 12) for value in row.mean] for row in segments]
+            if k in before and sum(row.moved for row in segments) <= SETTLED_SHARE * size:
                 assigning[k], means[k] = before[k], centres.pop(k)
             elif len(segments) == k:
-                before[k], centres[k] = centres[k], np.array([segments[index].mean for index in range(k)]).round(12)
+                before[k], centres[k] = centres[k], found
             else:
                 before.pop(k, None)
-                emptied = min(set(range(k)) - set(segments))
-                centres[k][emptied] = max(row.farthest for row in segments.values()).point
+                centres[k] = [*found, max(row.farthest for row in segments).point]
     raise DataError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
-def assign(points: DataFrame, assigning: Centres, means: Centres) -> DataFrame:
-    """Each row once per count `k`, with its `segment` and its `distance` to that segment's mean."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = _as_matrix(batch)
-            for k, centres in assigning.items():
-                segments, _ = nearest(block, centres)
-                yield (
-                    batch.append_column("k", pa.array(np.full(len(block), k), pa.int32()))
-                    .append_column("segment", pa.array(segments, pa.int32()))
-                    .append_column("distance", pa.array(np.linalg.norm(block - means[k][segments], axis=1)))
-                )
-
-    return points.mapInArrow(label, f"{points.schema.toNullable().toDDL()}, k int, segment int, distance double")
-
-
 def _tally(points: DataFrame, centres: Centres, before: Centres) -> list[Row]:
-    """One pass: per count and segment its size, mean, farthest point, and the points that `moved` into it."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block, sums = _as_matrix(batch), []
-            for k, current in centres.items():
-                segments, squared = nearest(block, current)
-                moved = segments != nearest(block, before.get(k, current))[0]
-                for segment in np.unique(segments):
-                    inside = segments == segment
-                    far = squared[inside].argmax()
-                    sums.append(
-                        {
-                            "k": k,
-                            "segment": segment,
-                            "size": inside.sum(),
-                            "moved": moved[inside].sum(),
-                            "total": block[inside].sum(axis=0),
-                            "squared": squared[inside][far],
-                            "point": block[inside][far],
-                        }
-                    )
-            yield pa.RecordBatch.from_pylist(sums)
-
-    columns = "k long, segment long, size long, moved long, total array<double>, squared double, point array<double>"
-    dimensions = range(next(iter(centres.values())).shape[1])
+    """One pass: per count and segment its mean, its farthest point, and how many points `moved` into it."""
+    dimensions = range(len(next(iter(centres.values()))[0]))
     return (
-        points.select("point")
-        .mapInArrow(partial_sums, columns)
+        _once_per_count(points.select("point"), centres, before)
+        .withColumn("segment", _nearest("centres"))
         .groupBy("k", "segment")
         .agg(
-            F.array(*[F.sum(F.col("total")[axis]) / F.sum("size") for axis in dimensions]).alias("mean"),
-            F.sum("size").alias("size"),
-            F.sum("moved").alias("moved"),
-            F.max(F.struct("squared", "point")).alias("farthest"),
+            F.array(*[F.avg(F.col("point")[axis]) for axis in dimensions]).alias("mean"),
+            F.count_if(F.col("segment") != _nearest("others")).alias("moved"),
+            F.max(F.struct(_squared_distance(F.col("centres")[F.col("segment")]), "point")).alias("farthest"),
         )
         .collect()
     )
 
 
-def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("point").flatten().to_numpy().reshape(batch.num_rows, -1)
+def _once_per_count(points: DataFrame, centres: Centres, others: Centres) -> DataFrame:
+    clusterings = json.dumps([{"k": k, "centres": centres[k], "others": others[k]} for k in centres])
+    layout = "array<struct<k: int, centres: array<array<double>>, others: array<array<double>>>>"
+    return points.select("*", F.inline(F.from_json(F.lit(clusterings), layout)))
+
+
+def _nearest(centres: str) -> Column:
+    ranked = F.transform(centres, lambda centre, index: F.struct(_squared_distance(centre), index.alias("segment")))
+    return F.array_min(ranked)["segment"]
+
+
+def _squared_distance(centre: Column) -> Column:
+    return F.aggregate(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)

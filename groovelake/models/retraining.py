@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.numbers import ratio
-from groovelake.models.video_views import LABEL, PREDICTION, examples, save_model, train, with_features
+from groovelake.models.video_views import CATEGORY_SLOTS, LABEL, PREDICTION, examples, save_model, train, with_features
 from groovelake.runtime import materialize
 from groovelake.settings import CAPTURED_AT, VIDEO_MODEL_REVIEWS
 from groovelake.sinks.lake import Lake
@@ -38,12 +38,14 @@ class RetrainingPolicy:
     """When to retrain and what to demand of the result.
 
     `max_drift` is in standard deviations of the earlier readings; `new_data_share` is relative to the training set.
-    The readings of the last `validation_period` are held out of training to judge the candidate.
+    A model that has served for `max_age` is retrained in any case. The readings of the last `validation_period` are
+    held out of training to judge the candidate.
     """
 
     min_score: float = 0.90
     max_drift: float = 0.25
     new_data_share: float = 0.75
+    max_age: timedelta = timedelta(days=180)
     validation_period: timedelta = timedelta(days=30)
 
 
@@ -64,9 +66,12 @@ def deployed_model(lake: Lake) -> dict | None:
     return registry.read_record(deployments[-1]) if deployments else None
 
 
-def monitor(model: LinearRegressionModel, known: DataFrame, deployment: dict, policy: RetrainingPolicy) -> dict:
+def monitor(
+    model: LinearRegressionModel, known: DataFrame, deployment: dict, as_of: datetime, policy: RetrainingPolicy
+) -> dict:
     """How the deployed model fares on the readings since its deployment, and the `triggers` that this pulls."""
-    is_new = F.col("observed_at") >= datetime.fromisoformat(deployment["deployed_at"])
+    deployed_at = datetime.fromisoformat(deployment["deployed_at"])
+    is_new = F.col("observed_at") >= deployed_at
     shifts = []
     for name in WATCHED_FOR_DRIFT:
         new, old = F.when(is_new, F.col(name)), F.when(~is_new, F.col(name))
@@ -77,6 +82,7 @@ def monitor(model: LinearRegressionModel, known: DataFrame, deployment: dict, po
         "low_score": live_score is not None and live_score < policy.min_score,
         "drift": drift is not None and drift > policy.max_drift,
         "new_data": new_rows >= policy.new_data_share * deployment["training_rows"],
+        "scheduled": as_of - deployed_at >= policy.max_age,
     }
     pulled = ",".join(name for name, holds in triggers.items() if holds)
     return {"new_rows": new_rows, "live_score": live_score, "drift": drift, "triggers": pulled}
@@ -93,7 +99,7 @@ def review_model(lake: Lake, labelled: DataFrame, as_of: datetime, policy: Retra
     incumbent = LinearRegressionModel.load(deployment["path"]) if deployment else None
     version = deployment["version"] if deployment else 0
     review = {"reviewed_at": as_of, "decision": "kept", "model_version": version or None}
-    review |= monitor(incumbent, known, deployment, policy) if incumbent else {"triggers": "no_model"}
+    review |= monitor(incumbent, known, deployment, as_of, policy) if incumbent else {"triggers": "no_model"}
     if not review["triggers"]:
         return review
 
@@ -126,12 +132,14 @@ def model_retraining(
     as_of: datetime = CAPTURED_AT,
     earlier_reviews: Sequence[datetime] = VIDEO_MODEL_REVIEWS,
     policy: RetrainingPolicy = RetrainingPolicy(),
+    category_slots: int = CATEGORY_SLOTS,
 ) -> DataFrame:
-    """Review the video-views model, retraining it on a low score, drift or enough new data; one row per review.
+    """Review the video-views model, retraining it on a low score, drift, enough new data or age; one row per review.
 
-    A lake without a deployed model first catches up on `earlier_reviews`.
+    A lake without a deployed model first catches up on `earlier_reviews`. Keep `category_slots` for the life of a lake.
     """
-    labelled = with_features(materialize(examples(read_table(spark, data_dir, "video_posts")).dropna(subset=LABEL)))
+    known = materialize(examples(read_table(spark, data_dir, "video_posts")).dropna(subset=LABEL))
+    labelled = with_features(known, category_slots)
     lake = Lake(spark, root)
     missed = [] if deployed_model(lake) else [moment for moment in earlier_reviews if moment < as_of]
     reviews = [review_model(lake, labelled, moment, policy) for moment in (*missed, as_of)]

@@ -45,9 +45,12 @@ def examples(posts: DataFrame) -> DataFrame:
     )
 
 
-def with_features(videos: DataFrame) -> DataFrame:
-    """Add the `features` vector to `examples`. Categories are hashed, so new ones fit and its size is fixed."""
-    hasher = FeatureHasher(inputCols=["content_category"], outputCol="category", numFeatures=CATEGORY_SLOTS)
+def with_features(videos: DataFrame, category_slots: int = CATEGORY_SLOTS) -> DataFrame:
+    """Add the `features` vector to `examples`. Categories are hashed, so new ones fit and its size is fixed.
+
+    Categories that share a slot share their effect, so choose many more `category_slots` than there are, up to 4,090.
+    """
+    hasher = FeatureHasher(inputCols=["content_category"], outputCol="category", numFeatures=category_slots)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "category"], outputCol="features")
     return assembler.transform(hasher.transform(videos))
 
@@ -71,12 +74,13 @@ def video_views_prediction(
     data_dir: str,
     root: str | None = None,
     train_before: datetime = VIDEO_MODEL_TEST_START,
+    category_slots: int = CATEGORY_SLOTS,
 ) -> DataFrame:
     """Learn from the videos posted before `train_before`, and predict ln(1 + views) of all later ones.
 
     The model is saved and the predictions come from the saved copy. Their root mean squared error is reported.
     """
-    videos = with_features(examples(read_table(spark, data_dir, "video_posts")))
+    videos = with_features(examples(read_table(spark, data_dir, "video_posts")), category_slots)
     is_earlier = F.col("posted_utc") < train_before
     lake = Lake(spark, root)
     path = save_model(lake, train(videos.where(is_earlier).dropna(subset=LABEL)))

@@ -1,28 +1,11 @@
-"""Correlations between many series without pairing their rows.
+"""Correlations between a few series that are observed together very many times."""
 
-A self-join would turn an observation of n series into n squared rows. Here each task lays its observations out
-as a matrix with one column per series, and sends on only a few moments for every two series.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groovelake.functions.numbers import ratio
-from groovelake.operators.joins import lookup
-from groovelake.runtime import materialize
-
-PAIR = ["series_a", "series_b"]
-# A batch whose matrix would be larger is halved, so that a flood of rare series cannot exhaust memory.
-MAX_MATRIX_CELLS = 2_000_000
-_MOMENTS = """
-    series_a string, series_b string, measure string, shared bigint,
-    mean_a double, mean_b double, squares_a double, squares_b double, products double
-"""
+from groovelake.functions.numbers import correlation
 
 
 def series_correlations(rows: DataFrame, series: str, observation: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -30,97 +13,16 @@ def series_correlations(rows: DataFrame, series: str, observation: Sequence[str]
 
     `rows` has one row per `series` (text) and `observation`, without nulls. The result has `series_a`, which sorts
     before `series_b`, the number of observations `shared`, and a column per measure: null if a side is constant.
-    """
-    entry = F.struct(F.col(series).alias("series"), *[F.col(name).cast("double").alias(name) for name in measures])
-    opens_observation = F.row_number().over(Window.partitionBy(*observation).orderBy(*observation)) == 1
-    entries = (
-        rows.select(*observation, entry.alias("entry"))
-        .withColumn("opens", opens_observation)
-        .sortWithinPartitions(*observation)
-        .select("opens", "entry")
-    )
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for observations in _whole_observations(batches):
-            for measure in measures:
-                yield from _batch_moments(observations, measure)
-
-    moments = materialize(entries.mapInArrow(summarise, _MOMENTS))
-    of_measure = [F.max(F.when(F.col("measure") == name, F.col("correlation"))).alias(name) for name in measures]
-    return _pooled(moments).groupBy(*PAIR).agg(F.max("shared").alias("shared"), *of_measure)
-
-
-def _whole_observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
-    """Batches of sorted entries as one list per observation. A batch's last one is held back, as it may go on."""
-    unfinished = []
-    for batch in batches:
-        entries = pa.concat_batches([*unfinished, batch])
-        starts = np.flatnonzero(entries["opens"])
-        yield pa.ListArray.from_arrays(starts, entries["entry"])
-        unfinished = [entries.slice(starts[-1])]
-    for entries in unfinished:
-        yield pa.ListArray.from_arrays([0, len(entries)], entries["entry"])
-
 
-def _batch_moments(observations: pa.ListArray, measure: str) -> Iterator[pa.RecordBatch]:
-    """For every two series that meet in these observations: their means, squared deviations and products."""
-    entries = observations.flatten()
-    names = pc.unique(entries.field("series")).sort()
-    if len(observations) > 1 and len(observations) * len(names) > MAX_MATRIX_CELLS:
-        half = len(observations) // 2
-        yield from _batch_moments(observations[:half], measure)
-        yield from _batch_moments(observations[half:], measure)
-        return
-
-    matrix = np.full((len(observations), len(names)), np.nan)
-    row = np.repeat(np.arange(len(observations)), observations.value_lengths())
-    matrix[row, pc.index_in(entries.field("series"), names)] = entries.field(measure)
-    for own, name in enumerate(names):
-        observed = matrix[~np.isnan(matrix[:, own])]
-        shared = (~np.isnan(observed)).sum(axis=0)
-        partners = own + 1 + np.flatnonzero(shared[own + 1 :])
-        if not len(partners):
-            continue
-        mean_b, b = _centred(observed[:, partners])
-        mean_a, a = _centred(np.where(np.isnan(b), np.nan, observed[:, [own]]))
-        yield pa.record_batch(
-            {
-                "series_a": pa.repeat(name, len(partners)),
-                "series_b": names.take(partners),
-                "measure": pa.repeat(measure, len(partners)),
-                "shared": shared[partners],
-                "mean_a": mean_a,
-                "mean_b": mean_b,
-                "squares_a": np.nansum(a * a, axis=0),
-                "squares_b": np.nansum(b * b, axis=0),
-                "products": np.nansum(a * b, axis=0),
-            }
-        )
-
-
-def _centred(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's mean and the deviations from it, which are exactly 0 for a constant column."""
-    least = np.nanmin(columns, axis=0)
-    mean = least + np.nanmean(columns - least, axis=0)
-    return mean, columns - mean
-
-
-def _pooled(moments: DataFrame) -> DataFrame:
-    """One `correlation` per pair and measure. Batches are pooled about the overall means, which loses no digits."""
-    key, weight = [*PAIR, "measure"], F.col("shared")
-    overall = moments.groupBy(*key).agg(
-        *[(F.sum(weight * F.col(f"mean_{side}")) / F.sum(weight)).alias(f"overall_{side}") for side in "ab"]
-    )
-    offset_a, offset_b = (F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in "ab")
-    a_varies, b_varies = (
-        (F.max(f"squares_{side}") > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}")) for side in "ab"
-    )
-    products = F.sum(F.col("products") + weight * offset_a * offset_b)
-    squares_a = F.sum(F.col("squares_a") + weight * offset_a * offset_a)
-    squares_b = F.sum(F.col("squares_b") + weight * offset_b * offset_b)
-    correlation = F.when(a_varies & b_varies, ratio(products, F.sqrt(squares_a * squares_b)))
+    An observation's few series are gathered into one row. Their pairs go straight into a partial aggregate, so they
+    are never shuffled, as those of a self-join would be.
+    """
+    entry = F.struct(series, *[F.col(name).cast("double").alias(name) for name in measures])
     return (
-        lookup(moments, overall, key, spread_by="products")
-        .groupBy(*key)
-        .agg(correlation.alias("correlation"), F.sum(weight).alias("shared"))
+        rows.groupBy(*observation)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("entries", F.posexplode("entries").alias("place", "a"))
+        .select("a", F.explode(F.slice("entries", F.col("place") + 2, F.size("entries"))).alias("b"))
+        .groupBy(F.col("a")[series].alias("series_a"), F.col("b")[series].alias("series_b"))
+        .agg(F.count("*").alias("shared"), *[correlation(f"a.{name}", f"b.{name}").alias(name) for name in measures])
     )
