@@ -1,7 +1,9 @@
 """The nightly run: every provider's cleaners, then the warehouse."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
+from inspect import signature
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +44,14 @@ RUN_LOG = pa.schema(
 Steps = Mapping[str, Callable[[], DataFrame]]
 
 
-def as_steps(lake: Lake, data_dir: str, jobs: Iterable[Callable[..., DataFrame]]) -> Steps:
-    """Jobs by name, each bound to the input folder and the lake."""
-    return {job.__name__: partial(job, lake.spark, data_dir, lake.root.path) for job in jobs}
+def as_steps(lake: Lake, data_dir: str, jobs: Iterable[Callable[..., DataFrame]], **options: object) -> Steps:
+    """Jobs by name, each bound to the input folder, the lake, and those of the `options` that it takes."""
+
+    def bound(job: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        own = {name: value for name, value in options.items() if name in signature(job).parameters}
+        return partial(job, lake.spark, data_dir, lake.root.path, **own)
+
+    return {job.__name__: bound(job) for job in jobs}
 
 
 def run_steps(lake: Lake, name: str, cleaners: Mapping[str, Steps], warehouse: Steps) -> DataFrame:
@@ -69,14 +76,17 @@ def run_steps(lake: Lake, name: str, cleaners: Mapping[str, Steps], warehouse: S
     return lake.spark.createDataFrame(pa.Table.from_pylist(entries, RUN_LOG))
 
 
-def lake_scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def lake_scheduled_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] | None = None
+) -> DataFrame:
     """Run all cleaners and then the warehouse load, and return each job's status and output size.
 
     A failed job is counted and the rest go on. Started again after a stop, the run skips the jobs it had finished.
+    `cutoffs`, if given, replace those at which each incremental load would divide the history of an empty lake.
     """
-    lake = Lake(spark, root)
-    cleaners = {service: as_steps(lake, data_dir, jobs) for service, jobs in CLEANERS.items()}
-    return run_steps(lake, "scheduled", cleaners, as_steps(lake, data_dir, [warehouse_full_load]))
+    lake, options = Lake(spark, root), {} if cutoffs is None else {"cutoffs": cutoffs}
+    cleaners = {service: as_steps(lake, data_dir, jobs, **options) for service, jobs in CLEANERS.items()}
+    return run_steps(lake, "scheduled", cleaners, as_steps(lake, data_dir, [warehouse_full_load], **options))
 
 
 def _output_size(step: Callable[[], DataFrame]) -> int:

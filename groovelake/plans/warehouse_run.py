@@ -1,6 +1,7 @@
 """The whole star schema from one entry point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from groovelake.errors import DataError, NoDataError
 from groovelake.operators.joins import stack
 from groovelake.plans.journal import Journal
 from groovelake.runtime import together
+from groovelake.settings import AUDIENCE_LOADS
 from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import read_tables
 from groovelake.warehouse import advertising, dimensions, facts
@@ -56,15 +58,19 @@ def table_counts(lake: Lake) -> DataFrame:
     )
 
 
-def warehouse_full_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def warehouse_full_load(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = AUDIENCE_LOADS
+) -> DataFrame:
     """Load master data, then all fact stages side by side, and return each table's row count.
 
     Without master data nothing else can be keyed, so its failure ends the run. A failed fact stage does not
-    hold up the others, but the run as a whole fails if none of them passed.
+    hold up the others, but the run as a whole fails if none of them passed. The statements, by far the largest
+    source, are read twice in all. `cutoffs` divide the audience days into loads.
     """
     lake = Lake(spark, root)
     journal = Journal(lake, "warehouse")
     roster, lines, bank_entries, audience, videos, ad_days, links = read_tables(spark, data_dir, *SOURCES)
+    variants = dimensions.line_variants(lines)
 
     def whole(load: Callable[..., object], *sources: DataFrame) -> Callable[[], None]:
         def stage() -> None:
@@ -74,13 +80,13 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, root: str | None = N
         return stage
 
     fact_stages = {
-        "financial": whole(facts.load_financial_facts, lines, bank_entries, roster),
-        "streaming": whole(facts.load_streaming_facts, audience, roster),
+        "financial": whole(facts.load_financial_facts, lines, variants, bank_entries, roster),
+        "streaming": whole(facts.load_streaming_facts, audience, roster, cutoffs),
         "social": whole(facts.load_social_facts, videos, roster),
         "advertising": whole(advertising.load_facts_and_events, ad_days),
         "links": whole(facts.load_link_facts, links, roster),
     }
-    master_data = whole(load_master_data, roster, lines, links, ad_days, videos, audience)
+    master_data = whole(load_master_data, roster, variants, links, ad_days, videos, audience)
     stages = {"master_data": journal.step("master_data", master_data)}
     outcomes = together(spark, *[partial(journal.attempt, name, stage) for name, stage in fact_stages.items()])
     stages.update(zip(fact_stages, outcomes))

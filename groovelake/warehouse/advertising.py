@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.ads import events
 from groovelake.functions.dates import month_start
 from groovelake.functions.numbers import or_zero, rounded_ratio, totals
-from groovelake.operators.conform import split_at
 from groovelake.operators.joins import absent_from
 from groovelake.operators.ranking import number_rows
 from groovelake.providers.ads_daily import ADSET_DAY, CAMPAIGN_DAY, EXTRACTION_ORDER
+from groovelake.runtime import materialize
 from groovelake.settings import ADVERTISING_LOADS
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.loads import pending_loads
 from groovelake.sinks.tables import SlicedTable
 from groovelake.sources.tables import read_table
 
@@ -27,8 +28,8 @@ def monthly_table(lake: Lake, name: str) -> SlicedTable:
     return lake.sliced(f"warehouse/{name}", by="month")
 
 
-def load_advertising_facts(lake: Lake, ad_days: DataFrame) -> list[str]:
-    """Take in one extraction and rebuild the facts of the months it touches, which are returned.
+def load_advertising_facts(lake: Lake, ad_days: DataFrame, **figures: Column) -> None:
+    """Take in one extraction and rebuild the facts of the months for which it has news.
 
     The current row of every ad set is stored too. That is what lets a revision of one ad set change its
     campaign's day without losing the figures of the others.
@@ -37,6 +38,11 @@ def load_advertising_facts(lake: Lake, ad_days: DataFrame) -> list[str]:
     extracted = ad_days.dropna(subset="stat_date").select(
         *ADSET_DAY, *EXTRACTION_ORDER, *MEASURES, "actions", month_start("stat_date").alias("month")
     )
+    if (known := adsets.sharing_slices(extracted)) is not None:
+        same = [extracted[name].eqNullSafe(known[name]) for name in ADSET_DAY]
+        own, stored_order = (F.struct(*[side[name] for name in EXTRACTION_ORDER]) for side in (extracted, known))
+        if (extracted := materialize(extracted.join(known, [*same, own <= stored_order], "left_anti"))).isEmpty():
+            return
     months = adsets.upsert(extracted, ADSET_DAY, EXTRACTION_ORDER)
     days = (
         adsets.read_slices(months)
@@ -49,8 +55,7 @@ def load_advertising_facts(lake: Lake, ad_days: DataFrame) -> list[str]:
     facts = number_rows(absent_from(days, stored, CAMPAIGN_DAY), CAMPAIGN_DAY, FACT_KEY, last_key)
     if stored is not None:
         facts = facts.unionByName(days.join(stored.select(*CAMPAIGN_DAY, FACT_KEY), CAMPAIGN_DAY))
-    table.replace(facts, last_key=F.greatest(F.max(FACT_KEY), F.lit(last_key)))
-    return months
+    table.replace(facts, last_key=F.greatest(F.max(FACT_KEY), F.lit(last_key)), **figures)
 
 
 def advertising_fact_load(
@@ -62,26 +67,27 @@ def advertising_fact_load(
     `ad_performance_id`, and only the months that a load touches are rewritten.
     """
     lake = Lake(spark, root)
-    for load in split_at(read_table(spark, data_dir, "ad_days"), "extracted_at", cutoffs):
+    table = monthly_table(lake, "advertising_performance")
+    for load in pending_loads(table, read_table(spark, data_dir, "ad_days"), "extracted_at", cutoffs):
         with lake.all_or_nothing() as pending:
-            load_advertising_facts(pending, load)
-    facts = monthly_table(lake, "advertising_performance").read()
-    return facts.select(*CAMPAIGN_DAY, FACT_KEY, *MEASURES, "adsets", "cpc")
+            load_advertising_facts(pending, load.rows, **load.figures)
+    return table.read().select(*CAMPAIGN_DAY, FACT_KEY, *MEASURES, "adsets", "cpc")
 
 
 def load_facts_and_events(lake: Lake, ad_days: DataFrame) -> DataFrame:
     """Load the advertising facts, then rebuild their months' event counts, so that no superseded event stays."""
-    months = load_advertising_facts(lake, ad_days)
+    load_advertising_facts(lake, ad_days)
+    adsets, table = monthly_table(lake, "adset_days"), monthly_table(lake, "pixel_events")
+    months = adsets.slices(newer_than=table.last_commit().get("built_from", ""))
     counts = (
-        monthly_table(lake, "adset_days")
-        .read_slices(months)
+        adsets.read_slices(months)
         .select(*CAMPAIGN_DAY, F.inline(events()))
         .groupBy(*CAMPAIGN_DAY, "event_type")
         .agg(*totals("event_count"))
     )
     parents = monthly_table(lake, "advertising_performance").read_slices(months)
-    table = monthly_table(lake, "pixel_events")
-    table.replace(counts.join(parents.select(*CAMPAIGN_DAY, FACT_KEY, "month"), CAMPAIGN_DAY), also_clear=months)
+    keyed = counts.join(parents.select(*CAMPAIGN_DAY, FACT_KEY, "month"), CAMPAIGN_DAY)
+    table.replace(keyed, also_clear=months, built_from=F.lit(adsets.last_commit()["version"]))
     return table.read()
 
 

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovelake.functions.ads import campaign_artist, campaign_lead, campaign_track
 from groovelake.functions.dates import parse_date
 from groovelake.functions.text import clean_code, translate, trimmed
-from groovelake.operators.conform import no_rows, split_at
+from groovelake.operators.conform import no_rows
 from groovelake.operators.dedup import keep_first
 from groovelake.operators.joins import absent_from, lookup, stack
 from groovelake.operators.roster import with_artist_name, with_roster_entry
@@ -17,6 +17,7 @@ from groovelake.providers.ads_daily import EXTRACTION_ORDER
 from groovelake.runtime import materialize, together
 from groovelake.settings import STATEMENT_LOADS
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.loads import Load, pending_loads
 from groovelake.sinks.tables import Snapshot
 from groovelake.sources.tables import read_tables
 from groovelake.warehouse.members import merge_members
@@ -44,12 +45,22 @@ def dimension(lake: Lake, name: str) -> Snapshot:
     return lake.snapshot(f"warehouse/{name}")
 
 
-def load_platforms(lake: Lake, lines: DataFrame | None = None) -> DataFrame:
-    """Add the standard platforms, and the distributors of `lines`, to the platform dimension."""
-    names = lake.spark.tvf.explode(F.lit(list(PLATFORM_TYPES))).toDF("platform")
+def line_variants(lines: DataFrame) -> DataFrame:
+    """All that the dimensions need of the statements, from one pass: the distinct ways in which they name a track.
+
+    Each has its first `line_id`, its `last_line_id` and its number of `_rows`, and can stand in for its lines.
+    """
+    figures = F.min("line_id").alias("line_id"), F.max("line_id").alias("last_line_id"), F.count("*").alias("_rows")
+    return materialize(lines.groupBy("distributor", "artist", "title", "content_type", *CODES).agg(*figures))
+
+
+def load_platforms(lake: Lake, lines: DataFrame | None = None, stores: Sequence[str] = ()) -> DataFrame:
+    """Add the standard platforms, the distributors of `lines` and any streaming `stores` to the platform dimension."""
+    types = PLATFORM_TYPES | dict.fromkeys(stores, "Streaming")
+    names = lake.spark.tvf.explode(F.lit(list(types))).toDF("platform")
     if lines is not None:
         names = names.union(lines.select("distributor")).distinct()
-    kind = F.coalesce(translate("platform", PLATFORM_TYPES), F.lit("Distribution"))
+    kind = F.coalesce(translate("platform", types), F.lit("Distribution"))
     offered = names.withColumns({"platform_type": kind, "load_run": F.lit(1)})
     return merge_members(dimension(lake, "platforms"), offered, ["platform"], "platform_id")
 
@@ -69,6 +80,18 @@ def artist_keys(lake: Lake) -> DataFrame:
     return dimension(lake, "artists").read().select("artist_name", "artist_id")
 
 
+def separate_artist_keys(lake: Lake) -> DataFrame:
+    """For every stored `artist_name`, an `artist_key` that no other artist has.
+
+    It is the name in lower case, followed by the artist's id if an earlier artist's name differs only in case.
+    """
+    folded = F.lower("artist_name")
+    later = F.col("artist_id") > F.min("artist_id").over(Window.partitionBy(folded))
+    return artist_keys(lake).select(
+        "artist_name", F.concat_ws(" ID ", folded, F.when(later, F.col("artist_id"))).alias("artist_key")
+    )
+
+
 def campaign_artists(ad_days: DataFrame) -> DataFrame:
     """The `artist` of every distinct campaign name."""
     return ad_days.select("campaign_name").distinct().select(campaign_artist("campaign_name").alias("artist"))
@@ -162,39 +185,50 @@ def track_catalogue(mentions: DataFrame, stored: DataFrame | None = None) -> Dat
     )
 
 
-def load_tracks(lake: Lake, mentions: DataFrame) -> DataFrame:
-    """Merge `track_mentions` into the track dimension. Their artists must have been loaded."""
+def load_tracks(lake: Lake, mentions: DataFrame, per_artist: bool = False) -> DataFrame:
+    """Merge `track_mentions` into the track dimension. Tracks whose artist has not been loaded are left out.
+
+    By default artists whose names differ only in case share their tracks, and those left out are reported.
+    With `per_artist`, every stored artist has tracks of its own, and other mentions are not considered.
+    """
     table = dimension(lake, "tracks")
+    if per_artist:
+        named = mentions.withColumn("artist_name", F.col("precedence.artist_name")).drop("artist_key")
+        mentions = lookup(named, separate_artist_keys(lake), ["artist_name"], spread_by="title_key", how="inner")
     catalogue = track_catalogue(mentions, table.read())
-    keyed = lookup(catalogue, artist_keys(lake), ["artist_name"], spread_by="title_key", costly=True)
-    offered = keyed.withColumn("load_run", F.lit(table.next_number()))
-    return merge_members(table, offered, TRACK_KEY, "track_id", fill=["artist_id", *CODES])
+    keyed = materialize(lookup(catalogue, artist_keys(lake), ["artist_name"], spread_by="title_key", costly=True))
+    offered = keyed.dropna(subset="artist_id").withColumn("load_run", F.lit(table.next_number()))
+    steps = [lambda: merge_members(table, offered, TRACK_KEY, "track_id", fill=CODES)]
+    if not per_artist:
+        rejected = keyed.where(F.isnull("artist_id")).select("artist_name", "track_title")
+        steps.append(lambda: lake.report("rejected_tracks", rejected))
+    return together(lake.spark, *steps)[0]
 
 
 def track_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build one catalogue from the tracks in statements, promotion links and campaign names, and list it.
 
     Tracks are matched by artist and title whatever their case, and keep their first spelling. An ISRC goes to the
-    first track that claims it, so none appears twice.
+    first track that claims it, so none appears twice. A track whose artist no source names as one is rejected.
     """
-    roster, lines, links, ad_days = read_tables(
-        spark, data_dir, "artist_roster", "royalty_lines", "promo_links", "ad_days"
+    roster, lines, links, ad_days, videos, audience = read_tables(
+        spark, data_dir, "artist_roster", "royalty_lines", "promo_links", "ad_days", "video_days", "audience_days"
     )
-    lake = Lake(spark, root)
+    lake, variants = Lake(spark, root), line_variants(lines)
     mentions, _ = together(
         spark,
-        lambda: track_mentions(roster, lines, links, ad_days),
-        lambda: load_artists(lake, roster, lines, links, campaign_artists(ad_days)),
+        lambda: track_mentions(roster, variants, links, ad_days),
+        lambda: load_artists(lake, roster, variants, links, videos, campaign_artists(ad_days), audience=audience),
     )
     tracks = load_tracks(lake, mentions).select("artist_name", "track_title", "content_type", *CODES)
     lake.report("track_listing", tracks.orderBy("artist_name", "track_title"))
     return tracks
 
 
-def upsert_statement_tracks(lake: Lake, lines: DataFrame, roster: DataFrame, load_run: int) -> DataFrame:
+def upsert_statement_tracks(lake: Lake, load: Load, roster: DataFrame) -> DataFrame:
     """Merge one load of statement lines into the table of tracks as the statements spell them."""
     spellings = (
-        lines.groupBy("artist", "title", *CODES)
+        load.rows.groupBy("artist", "title", *CODES)
         .agg(F.min("line_id").alias("line_id"))
         .withColumns({"track_title": trimmed("title"), **{code: clean_code(code) for code in CODES}})
         .dropna(subset="track_title")
@@ -203,9 +237,9 @@ def upsert_statement_tracks(lake: Lake, lines: DataFrame, roster: DataFrame, loa
     offered = (
         with_artist_name(spellings, roster, spread_by="title", costly=True)
         .groupBy(*track)
-        .agg(*[_first_known(code, "line_id") for code in CODES], F.lit(load_run).alias("load_run"))
+        .agg(*[_first_known(code, "line_id") for code in CODES], F.lit(load.number).alias("load_run"))
     )
-    return merge_members(dimension(lake, "statement_tracks"), offered, track, "track_id", fill=CODES)
+    return merge_members(dimension(lake, "statement_tracks"), offered, track, "track_id", fill=CODES, **load.figures)
 
 
 def track_dimension_upsert(
@@ -217,11 +251,11 @@ def track_dimension_upsert(
     """
     lines, roster = read_tables(spark, data_dir, "royalty_lines", "artist_roster")
     lake = Lake(spark, root)
-    for load_run, load in enumerate(split_at(lines, "reporting_date", cutoffs), 1):
-        tracks = upsert_statement_tracks(lake, load, roster, load_run)
+    for load in pending_loads(dimension(lake, "statement_tracks"), lines, "reporting_date", cutoffs):
+        tracks = upsert_statement_tracks(lake, load, roster)
     outcome = (
-        F.when(F.col("load_run") == load_run, "inserted")
-        .when(F.col("filled_run") == load_run, "filled")
+        F.when(F.col("load_run") == load.number, "inserted")
+        .when(F.col("filled_run") == load.number, "filled")
         .otherwise("unchanged")
     )
     return tracks.select("artist_name", "track_title", "track_id", *CODES, outcome.alias("outcome"))
@@ -233,18 +267,18 @@ def describe_campaigns(ad_days: DataFrame, roster: DataFrame) -> DataFrame:
         F.max_by(name, F.when(F.isnotnull(name), F.struct(*EXTRACTION_ORDER))).alias(name)
         for name in ("campaign_name", "objective", "status")
     ]
-    campaigns = (
-        ad_days.groupBy("campaign_id")
-        .agg(*latest, F.min("stat_date").alias("start_date"), F.max("stat_date").alias("end_date"))
-        .withColumn("artist", campaign_artist("campaign_name"))
-    )
-    derived = {
-        "status": F.when(F.upper("status").isin(*CAMPAIGN_STATUSES), F.upper("status")),
-        "artist_name": F.coalesce("artist_name", "artist"),
-        "track_title": campaign_track("campaign_name"),
-    }
-    named = with_roster_entry(campaigns, roster, spread_by="campaign_id", costly=True)
-    return named.withColumns(derived).drop("artist", "tracked")
+    dates = F.min("stat_date").alias("start_date"), F.max("stat_date").alias("end_date")
+    status = F.when(F.upper("status").isin(*CAMPAIGN_STATUSES), F.upper("status"))
+    campaigns = ad_days.groupBy("campaign_id").agg(*latest, *dates)
+    return with_campaign_subject(campaigns.withColumn("status", status), roster)
+
+
+def with_campaign_subject(campaigns: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add the `artist_name` and the `track_title` that each `campaign_name` gives, as far as it does."""
+    spelled = campaigns.withColumn("artist", campaign_artist("campaign_name"))
+    subject = {"artist_name": F.coalesce("artist_name", "artist"), "track_title": campaign_track("campaign_name")}
+    named = with_roster_entry(spelled, roster, spread_by="campaign_id", costly=True)
+    return named.withColumns(subject).drop("artist", "tracked")
 
 
 def load_campaigns(lake: Lake, ad_days: DataFrame, roster: DataFrame) -> DataFrame:

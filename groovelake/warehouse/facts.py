@@ -14,7 +14,6 @@ from groovelake.functions.dates import month_start
 from groovelake.functions.metrics import engagement_rate
 from groovelake.functions.numbers import or_zero, rounded_percent, total, totals
 from groovelake.functions.text import folded, trimmed
-from groovelake.operators.conform import split_at
 from groovelake.operators.dedup import keep_last
 from groovelake.operators.joins import absent_from, lookup, stack
 from groovelake.operators.roster import with_roster_entry
@@ -23,17 +22,20 @@ from groovelake.providers.daily_feeds import DELIVERY_ORDER, current_days, with_
 from groovelake.runtime import materialize, together
 from groovelake.settings import AUDIENCE_LOADS
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.loads import pending_loads
 from groovelake.sinks.tables import AppendTable
 from groovelake.sources.tables import read_tables
 from groovelake.warehouse.dimensions import (
     TRACK_KEY,
     artist_keys,
     dimension,
+    line_variants,
     load_artists,
     load_platforms,
     load_tracks,
     platform_key,
     platform_keys,
+    separate_artist_keys,
     track_mentions,
 )
 
@@ -62,7 +64,7 @@ def fact_table(lake: Lake, name: str) -> AppendTable:
 
 
 def load_keys(lake: Lake, roster: DataFrame, lines: DataFrame | None = None, links: DataFrame | None = None) -> None:
-    """Bring the dimensions up to date for a fact load that runs on its own."""
+    """Bring the dimensions up to date for a fact load that runs on its own, with tracks `per_artist`."""
     has_tracks = lines is not None or links is not None
     mentions, *_ = together(
         lake.spark,
@@ -71,7 +73,7 @@ def load_keys(lake: Lake, roster: DataFrame, lines: DataFrame | None = None, lin
         lambda: load_platforms(lake, lines),
     )
     if has_tracks:
-        load_tracks(lake, mentions)
+        load_tracks(lake, mentions, per_artist=True)
 
 
 def keyed_roster(lake: Lake, roster: DataFrame) -> DataFrame:
@@ -80,31 +82,61 @@ def keyed_roster(lake: Lake, roster: DataFrame) -> DataFrame:
     return materialize(lookup(aliases, artist_keys(lake), ["artist_name"], spread_by="alias"))
 
 
-def with_track_key(lake: Lake, rows: DataFrame, title: str, spread_by: str | None = None) -> DataFrame:
-    """Add the stored `track_id` of `artist_name` and the given title column; null if there is none."""
+def with_track_key(
+    lake: Lake, rows: DataFrame, title: str, spread_by: str | None = None, per_artist: bool = False
+) -> DataFrame:
+    """Add the `track_id` of `artist_name` and the given title column as `load_tracks` stored it, or null."""
     tracks = dimension(lake, "tracks").read().select(*TRACK_KEY, "track_id")
-    named = rows.withColumns({"artist_key": F.lower("artist_name"), "title_key": folded(title)})
-    return lookup(named, tracks, TRACK_KEY, spread_by, costly=True).drop(*TRACK_KEY)
+    if per_artist:
+        named = lookup(rows, separate_artist_keys(lake), ["artist_name"], spread_by or title, costly=True)
+    else:
+        named = rows.withColumn("artist_key", F.lower("artist_name"))
+    titled = named.withColumn("title_key", folded(title))
+    return lookup(titled, tracks, TRACK_KEY, spread_by, costly=True).drop(*TRACK_KEY)
 
 
-def transactions(lines: DataFrame, bank_entries: DataFrame) -> DataFrame:
-    """Statement lines that earned or cost something, and bank entries with an amount, in one layout."""
-    earnings = lines.where(F.col("earnings_usd") != 0).select(
+def with_line_keys(
+    lake: Lake, booked: DataFrame, variants: DataFrame, roster: DataFrame, per_artist: bool, listed_only: bool = True
+) -> DataFrame:
+    """Add the stored keys of platform, artist and track, and the `artist_name`, to the `earnings` of statement lines.
+
+    Keys are resolved, and hot ones found, on the `line_variants`, so the lines are read once and joined once.
+    """
+    spelling = ["platform", "artist", "title"]
+    spellings = variants.withColumnRenamed("distributor", "platform").fillna("", spelling)
+    distinct = spellings.groupBy(*spelling).agg(F.sum("_rows").alias("_rows"))
+    named = with_roster_entry(distinct, roster.drop("tracked"), spread_by="title", costly=True)
+    if not listed_only:
+        named = named.withColumn("artist_name", F.coalesce("artist_name", trimmed("artist")))
+    keys = lookup(named, artist_keys(lake), ["artist_name"], spread_by="title", costly=True)
+    keys = with_track_key(lake, keys, "title", per_artist=per_artist)
+    keys = materialize(lookup(keys, platform_keys(lake), ["platform"], spread_by="title", counted=spellings))
+    return lookup(booked.fillna("", spelling), keys.drop("_rows"), spelling, spread_by="source_id", counted=keys)
+
+
+def earnings(lines: DataFrame, *carried: str) -> DataFrame:
+    """Statement lines that earned or cost something as transactions, with any `carried` columns."""
+    return lines.where(F.col("earnings_usd") != 0).select(
         "account_id",
         F.lit("royalty").alias("origin"),
         F.col("line_id").alias("source_id"),
         F.coalesce("reporting_date", F.lit(DEFAULT_DATE)).alias("transaction_date"),
         F.col("distributor").alias("platform"),
         F.concat_ws(" earnings for ", "distributor", F.coalesce("title", F.lit("Unknown Track"))).alias("description"),
-        F.col("earnings_usd").alias("amount"),
+        F.col("earnings_usd").cast("decimal(19,6)").alias("amount"),
         F.lit("USD").alias("currency"),
         F.lit("Streaming Revenue").alias("category"),
         F.lit("Completed").alias("status"),
         F.coalesce("country", F.lit("Unknown")).alias("country"),
         "artist",
         "title",
+        *carried,
     )
-    bookings = bank_entries.dropna(subset="amount").select(
+
+
+def bookings(bank_entries: DataFrame) -> DataFrame:
+    """Bank entries with an amount as transactions."""
+    return bank_entries.dropna(subset="amount").select(
         "account_id",
         F.lit("bank").alias("origin"),
         F.col("entry_id").alias("source_id"),
@@ -114,7 +146,11 @@ def transactions(lines: DataFrame, bank_entries: DataFrame) -> DataFrame:
         *[F.coalesce(name, F.lit(default)).alias(name) for name, default in BANK_DEFAULTS.items()],
         F.lit("US").alias("country"),
     )
-    return stack([earnings, bookings])
+
+
+def transactions(lines: DataFrame, bank_entries: DataFrame) -> DataFrame:
+    """The `earnings` and the `bookings` in one layout."""
+    return stack([earnings(lines), bookings(bank_entries)])
 
 
 def revenue_and_expenses() -> dict[str, Column]:
@@ -123,19 +159,21 @@ def revenue_and_expenses() -> dict[str, Column]:
     return {"revenue": total(F.when(amount > 0, amount)), "expenses": total(F.when(amount < 0, -amount))}
 
 
-def load_financial_facts(lake: Lake, lines: DataFrame, bank_entries: DataFrame, roster: DataFrame) -> DataFrame:
+def load_financial_facts(
+    lake: Lake,
+    lines: DataFrame,
+    variants: DataFrame,
+    bank_entries: DataFrame,
+    roster: DataFrame,
+    per_artist: bool = False,
+) -> DataFrame:
     """Append transactions. Money is never rejected: an unknown artist or track just leaves its key null."""
-    # Keys are resolved once per distinct spelling, so the transactions themselves go through a single join.
-    spelling = ["artist", "title"]
-    spellings = lines.select(*spelling).fillna("").distinct()
-    named = with_roster_entry(spellings, keyed_roster(lake, roster), spread_by="title", costly=True)
-    keys = with_track_key(lake, named, "title")
-    booked = transactions(lines, bank_entries).fillna("", spelling)
-    keyed = lookup(booked, platform_keys(lake), ["platform"], spread_by="source_id")
-    keyed = lookup(keyed, materialize(keys), spelling, spread_by="source_id")
+    banked = bookings(bank_entries).withColumn("platform_id", platform_key(lake, "bank"))
+    keyed = stack([with_line_keys(lake, earnings(lines), variants, roster, per_artist), banked])
     facts = keyed.select(*TRANSACTION_COLUMNS, "platform_id", month_start("transaction_date").alias("month"))
     table = fact_table(lake, "financial_transactions")
-    stored = table.read_range(booked.select("source_id"))
+    line_ids = variants.select(F.explode(F.array("line_id", "last_line_id")).alias("source_id"))
+    stored = table.read_range(line_ids.union(banked.select("source_id")))
     loaded = table.append(absent_from(facts, stored, TRANSACTION_KEY), **revenue_and_expenses())
     lake.note("financial_loads", transactions=loaded.pop("rows"), **loaded)
     return table.read()
@@ -148,9 +186,10 @@ def financial_fact_load(spark: SparkSession, data_dir: str, root: str | None = N
     for missing details and null keys for an unlisted artist. Amounts stay in their own currency.
     """
     lines, bank_entries, roster = read_tables(spark, data_dir, "royalty_lines", "bank_entries", "artist_roster")
-    lake = Lake(spark, root)
-    load_keys(lake, roster, lines=lines)
-    return load_financial_facts(lake, lines, bank_entries, roster).select(*TRANSACTION_COLUMNS)
+    lake, variants = Lake(spark, root), line_variants(lines)
+    load_keys(lake, roster, lines=variants)
+    loaded = load_financial_facts(lake, lines, variants, bank_entries, roster, per_artist=True)
+    return loaded.select(*TRANSACTION_COLUMNS)
 
 
 def load_streaming_facts(
@@ -161,17 +200,17 @@ def load_streaming_facts(
     table = fact_table(lake, "streaming_performance")
 
     def append_loads() -> None:
-        for load_run, load in enumerate(split_at(days.dropna(subset="stat_date"), "processed_at", cutoffs), 1):
-            keyed = with_roster_entry(load, aliases, spread_by="record_id").dropna(subset="artist_id")
+        for load in pending_loads(table, days.dropna(subset="stat_date"), "processed_at", cutoffs):
+            keyed = with_roster_entry(load.rows, aliases, spread_by="record_id").dropna(subset="artist_id")
             facts = keep_last(keyed, ARTIST_DAY, DELIVERY_ORDER).select(
                 *ARTIST_DAY,
                 "artist_name",
                 F.lit("audience").alias("platform"),
                 *[or_zero(name).alias(name) for name in audience.COUNTS],
-                F.lit(load_run).alias("load_run"),
+                F.lit(load.number).alias("load_run"),
                 platform_key(lake, "audience").alias("platform_id"),
             )
-            _append_new(table, facts, ARTIST_DAY, source=load)
+            _append_new(table, facts, ARTIST_DAY, source=load.rows, **load.figures)
 
     together(lake.spark, append_loads, lambda: lake.report("streaming_fact_rejects", _rejects(days, aliases)))
     return table.read()
@@ -222,7 +261,7 @@ def social_fact_load(spark: SparkSession, data_dir: str, root: str | None = None
     return load_social_facts(lake, days, roster).drop("platform_id", "month")
 
 
-def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame) -> DataFrame:
+def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame, per_artist: bool = False) -> DataFrame:
     """Append promotion-link visits. Rows that share a key add up; rows exported twice count once."""
     aliases = keyed_roster(lake, roster)
     visits = (
@@ -233,7 +272,7 @@ def load_link_facts(lake: Lake, links: DataFrame, roster: DataFrame) -> DataFram
         .agg(*totals("opened", "clicked"))
         .withColumn("conversion_rate", or_zero(rounded_percent("clicked", "opened", 2)))
     )
-    facts = with_track_key(lake, visits, "track_title", spread_by="stat_date")
+    facts = with_track_key(lake, visits, "track_title", spread_by="stat_date", per_artist=per_artist)
     table = fact_table(lake, "link_analytics")
     together(
         lake.spark,
@@ -252,13 +291,13 @@ def link_fact_load(spark: SparkSession, data_dir: str, root: str | None = None)
     links, roster = read_tables(spark, data_dir, "promo_links", "artist_roster")
     lake = Lake(spark, root)
     load_keys(lake, roster, links=links)
-    return load_link_facts(lake, links, roster).drop("track_id", "month")
+    return load_link_facts(lake, links, roster, per_artist=True).drop("track_id", "month")
 
 
-def _append_new(table: AppendTable, facts: DataFrame, key: Sequence[str], source: DataFrame) -> None:
+def _append_new(table: AppendTable, facts: DataFrame, key: Sequence[str], source: DataFrame, **figures: Column) -> None:
     """Append the facts whose key is new, looking for it only in the months that their `source` rows span."""
     month = month_start("stat_date").alias("month")
-    table.append(absent_from(facts, table.read_range(source.select(month)), key).select("*", month))
+    table.append(absent_from(facts, table.read_range(source.select(month)), key).select("*", month), **figures)
 
 
 def _rejects(rows: DataFrame, aliases: DataFrame) -> DataFrame:

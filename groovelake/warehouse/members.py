@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.operators.joins import absent_from
@@ -18,16 +18,20 @@ def merge_members(
     key: str,
     fill: Sequence[str] = (),
     refresh: Sequence[str] = (),
+    **figures: Column,
 ) -> DataFrame:
     """Merge `offered` (one row per natural key, with a `load_run`) into `table` in one commit.
 
     New members are numbered in column `key` after all stored ones, by load run and then natural key. A
     stored member takes an offered value in the `fill` columns only where it has none, which `filled_run`
-    records, and in the `refresh` columns whenever one is offered. Returns the whole dimension.
+    records, and in the `refresh` columns whenever one is offered. Nothing is written if nothing would change.
+    `figures` are kept with the commit. Returns the whole dimension.
     """
     stored = table.read()
     if stored is not None:
         offered = materialize(offered)
+        if _news(offered, stored, natural_key, fill, refresh).isEmpty():
+            return stored
     last_key = table.last_commit().get("last_key") or 0
     members = number_rows(absent_from(offered, stored, natural_key), ["load_run", *natural_key], key, last_key)
     members = members.select(key, *offered.columns, F.lit(None).cast("int").alias("filled_run"))
@@ -41,4 +45,15 @@ def merge_members(
         }
         updated = stored.join(offers, list(natural_key), "left").withColumns(updates).drop("offer")
         members = members.unionByName(updated)
-    return table.publish(members, last_key=F.max(key))
+    return table.publish(members, last_key=F.max(key), **figures)
+
+
+def _news(
+    offered: DataFrame, stored: DataFrame, natural_key: Sequence[str], fill: Sequence[str], refresh: Sequence[str]
+) -> DataFrame:
+    """The offers that would add a member or change one."""
+    known = stored.select(F.struct("*").alias("known"))
+    no_change = [F.col(name).eqNullSafe(F.col(f"known.{name}")) for name in natural_key]
+    no_change += [F.isnull(name) | F.isnotnull(f"known.{name}") for name in fill]
+    no_change += [F.isnull(name) | (F.col(name) == F.col(f"known.{name}")) for name in refresh]
+    return offered.join(known, no_change, "left_anti")

@@ -1,13 +1,12 @@
 -- Statement lines and bank entries as transactions, keyed where artist and track are known.
 WITH keyed_roster AS (
     SELECT alias, artist_name, dense_rank() OVER (ORDER BY artist_name) AS artist_id FROM artist_roster
-), named_lines AS (
-    SELECT t.*, coalesce(r.artist_name, trim(t.artist, ' ')) AS artist_name
-    FROM royalty_lines t LEFT JOIN artist_roster r ON r.alias = lower(trim(t.artist, ' '))
-    WHERE trim(t.artist, ' ') <> ''
 ), tracks AS (
-    SELECT *, row_number() OVER (ORDER BY artist_key, title_key) AS track_id
-    FROM (SELECT DISTINCT lower(artist_name) AS artist_key, lower(trim(title, ' ')) AS title_key FROM named_lines)
+    SELECT artist_id AS owner, title_key, row_number() OVER (ORDER BY lower(artist_name), artist_id, title_key) AS track_id
+    FROM (
+        SELECT DISTINCT artist_id, artist_name, lower(trim(title, ' ')) AS title_key
+        FROM royalty_lines JOIN keyed_roster ON alias = lower(trim(artist, ' '))
+    )
     WHERE title_key <> ''
 )
 SELECT 'royalty' AS origin, line_id AS source_id, coalesce(reporting_date, DATE '2024-01-01') AS transaction_date,
@@ -16,7 +15,7 @@ SELECT 'royalty' AS origin, line_id AS source_id, coalesce(reporting_date, DATE
     'Completed' AS status, coalesce(country, 'Unknown') AS country, artist_name, artist_id, track_id
 FROM royalty_lines
 LEFT JOIN keyed_roster ON alias = lower(trim(artist, ' '))
-LEFT JOIN tracks ON artist_key = lower(artist_name) AND title_key = lower(trim(title, ' '))
+LEFT JOIN tracks ON owner = artist_id AND title_key = lower(trim(title, ' '))
 WHERE earnings_usd <> 0
 UNION ALL
 SELECT 'bank', entry_id, coalesce(entry_date, DATE '2024-01-01'), 'bank', coalesce(description, 'Bank Transaction'),
