@@ -85,6 +85,8 @@ class DatasetContract:
 
 
 _VIDEO_COUNTS = ("video_views", "profile_views", "likes", "comments", "shares")
+_AD_FIGURES = ("spend_usd", "reach", "clicks", "impressions")
+_STORE_COUNTS = ("main_streams", "second_streams")
 
 VIDEO = DatasetContract(
     "video",
@@ -109,3 +111,21 @@ TRANSACTIONS = DatasetContract(
     {"date": "date", "description": "text", "amount": "number", "category": "text"},
     nullable=("category",),
 )
+STATEMENTS = DatasetContract(
+    "statements",
+    {"account_id": "integer", "row_no": "integer", "reporting_date": "date", "earnings_usd": "number"},
+    primary_key=("account_id", "row_no"),
+    max_staleness_days=62,
+    max_gap_days=62,
+)
+AD_EXPORTS = DatasetContract(
+    "ad_exports",
+    {"account_id": "integer", "campaign_id": "text", "stat_date": "date", **dict.fromkeys(_AD_FIGURES, "number")},
+    ranges=dict.fromkeys(_AD_FIGURES, NOT_NEGATIVE),
+)
+DAILY_STREAMS = DatasetContract(
+    "daily_streams",
+    {"account_id": "integer", "source": "text", "stat_date": "date", **dict.fromkeys(_STORE_COUNTS, "integer")},
+    primary_key=("account_id", "source", "stat_date"),
+    ranges=dict.fromkeys(_STORE_COUNTS, NOT_NEGATIVE),
+)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import parse_date
-from groovelake.functions.hashing import fingerprint
+from groovelake.functions.hashing import fingerprint, row_hash
 from groovelake.functions.numbers import total
 from groovelake.functions.text import folded
 from groovelake.operators.conform import missing_columns
@@ -17,14 +17,17 @@ from groovelake.operators.joins import stack
 from groovelake.operators.series import stretch_starts
 from groovelake.quality.datasets import AUDIENCE, STREAMING, TRANSACTIONS, VIDEO, DatasetContract
 from groovelake.quality.rules import KNOWN_STORES, overengaged, plausible_payout
+from groovelake.runtime import materialize, together
 from groovelake.settings import CAPTURED_AT
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.tables import Snapshot
 from groovelake.sources.tables import read_table
 
 CHECKS = (
     "row_count", "column_completeness", "data_types", "primary_key", "date_continuity",
     "numeric_ranges", "references", "business_rules", "freshness", "content_hash",
 )
+SAMPLE_HASHES = 5
 
 
 def validate(
@@ -34,6 +37,7 @@ def validate(
 
     `known` maps a column to a one-column frame of the lower-case values it may hold. All checks that look
     at single rows share one scan; keys, dates and references are each reduced to distinct values first.
+    The detail of `content_hash` is the table's fingerprint and its five smallest row hashes, in any row order.
     """
     findings = [_row_findings(rows, contract, as_of)]
     unusable = {*missing_columns(rows, contract.columns), *contract.mistyped_columns(rows)}
@@ -75,11 +79,36 @@ def publish_if_valid(
     return passed
 
 
-def dataset_quality_report(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURED_AT) -> DataFrame:
+def set_aside(lake: Lake, contract: DatasetContract) -> Snapshot:
+    """The rows of a dataset that `admit` last held back, each with the `failed_check`."""
+    return lake.snapshot(f"quarantine/{contract.name}")
+
+
+def admit(lake: Lake, rows: DataFrame, contract: DatasetContract, as_of: datetime) -> DataFrame:
+    """The rows that break no rule of the contract by themselves. The others are `set_aside`.
+
+    The report of all ten checks is stored as `validation/<dataset>`. What only the dataset as a whole can fail, such
+    as freshness, shows there and holds no row back.
+    """
+    contract.require_schema(rows)
+    flaws = [F.when(flaw, check) for check, found in _row_flaws(rows, contract).items() for flaw in found]
+    judged = rows.withColumn("failed_check", F.coalesce(*flaws, F.lit(None).cast("string")))
+    report = lake.snapshot(f"validation/{contract.name}", "json")
+    together(
+        lake.spark,
+        lambda: set_aside(lake, contract).publish_if_changed(judged.dropna(subset="failed_check")),
+        lambda: report.publish_if_changed(materialize(validate(rows, contract, as_of))),
+    )
+    return judged.where(F.isnull("failed_check")).drop("failed_check")
+
+
+def dataset_quality_report(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = CAPTURED_AT
+) -> DataFrame:
     """Put the short-video, audience, statement and bank tables through all ten checks as they stand.
 
-    Returns one row per dataset and check. Violations fail a check; date gaps, unknown names and odd payouts are
-    only warnings.
+    Stores and returns one row per dataset and check. Violations fail a check; date gaps, unknown names and odd payouts
+    are only warnings.
     """
     artists = read_table(spark, data_dir, "artist_roster").select("alias")
     stores = spark.tvf.explode(F.lit(list(KNOWN_STORES)))
@@ -90,23 +119,35 @@ def dataset_quality_report(spark: SparkSession, data_dir: str, as_of: datetime =
         (STREAMING, "royalty_lines", statement_names, {"artist": artists, "platform": stores}),
         (TRANSACTIONS, "bank_entries", {"entry_date": "date"}, {}),
     )
-    return stack(
+    report = stack(
         validate(read_table(spark, data_dir, table).withColumnsRenamed(names), contract, as_of, known)
         for contract, table, names, known in datasets
     )
+    return Lake(spark, root).snapshot("validation/input_tables", "json").publish(report)
+
+
+def _row_flaws(rows: DataFrame, contract: DatasetContract) -> dict[str, list[Column]]:
+    """By check, the conditions under which a single row violates it."""
+    missing, usable = missing_columns(rows, contract.columns), set(rows.columns) - set(contract.mistyped_columns(rows))
+    dates = [name for name in contract.of_kind("date") if name in usable]
+    ranges = {name: bounds for name, bounds in contract.ranges.items() if name in usable}
+    required = [name for name in contract.columns if name not in (*missing, *contract.nullable)]
+    return {
+        "column_completeness": list(map(F.isnull, required)),
+        "data_types": [F.isnotnull(name) & _as_date(name).isNull() for name in dates],
+        "numeric_ranges": [(F.col(name) < low) | (F.col(name) > high) for name, (low, high) in ranges.items()],
+        "business_rules": [overengaged()] if usable >= {"video_views", "likes", "comments", "shares"} else [],
+    }
 
 
 def _row_findings(rows: DataFrame, contract: DatasetContract, as_of: datetime) -> DataFrame:
     missing, mistyped = missing_columns(rows, contract.columns), contract.mistyped_columns(rows)
     usable = set(rows.columns) - set(mistyped)
     dates = [name for name in contract.of_kind("date") if name in usable]
-    nulls = [F.isnull(name) for name in contract.columns if name not in (*missing, *contract.nullable)]
-    bad_dates = [F.isnotnull(name) & _as_date(name).isNull() for name in dates]
-    out_of_range = [
-        (F.col(name) < low) | (F.col(name) > high) for name, (low, high) in contract.ranges.items() if name in usable
-    ]
-    impossible = [overengaged()] if usable >= {"video_views", "likes", "comments", "shares"} else []
+    nulls, bad_dates, out_of_range, impossible = _row_flaws(rows, contract).values()
     odd_payouts = [~plausible_payout("streams", "revenue")] if usable >= {"streams", "revenue"} else []
+    smallest = rows.select(row_hash(rows.schema).alias("hash")).orderBy("hash").limit(SAMPLE_HASHES)
+    samples = smallest.agg(F.sort_array(F.collect_list(F.lower(F.hex("hash"))))).scalar()
     newest = F.array_max(F.array(F.lit(None).cast("date"), *[F.max(_as_date(name)) for name in dates]))
     stale = F.datediff(F.lit(as_of.date()), newest) > contract.max_staleness_days
     findings = F.array(
@@ -117,7 +158,7 @@ def _row_findings(rows: DataFrame, contract: DatasetContract, as_of: datetime) -
         _finding("numeric_ranges", _occurrences(out_of_range)),
         _finding("business_rules", _occurrences(impossible), warnings=_occurrences(odd_payouts)),
         _finding("freshness", stale.eqNullSafe(True), detail=newest),
-        _finding("content_hash", detail=fingerprint(rows.schema)),
+        _finding("content_hash", detail=F.concat_ws(" ", fingerprint(rows.schema), samples)),
     )
     return rows.agg(findings.alias("findings")).select(F.explode("findings").alias("finding"))
 
