@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groovelake.functions.numbers import correlation, ratio, relative_change, total, totals
+from groovelake.functions.numbers import correlation, or_zero, ratio, relative_change, total
 from groovelake.operators.joins import lookup, stack
 from groovelake.operators.roster import with_artist_name
 from groovelake.providers.audience import current_artist_days
@@ -45,9 +45,12 @@ def daily_responses(lines: DataFrame, links: DataFrame, roster: DataFrame) -> Da
     return with_artist_name(stack([sold, visited]).dropna(subset="stat_date"), roster).drop("artist")
 
 
-def campaign_lift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
+def campaign_lift(spark: SparkSession, data_dir: str, baseline_days: int = 28, min_days: int = 7) -> DataFrame:
     """Compare an artist's daily streams and link clicks during each campaign with the `baseline_days` before it.
 
+    A source covers an artist from its first row of that artist to its last. Averages are taken over the covered days
+    only, which are returned, and there is no lift without at least `min_days` of them in the baseline.
+
     Campaigns are not joined to every day that they cover. The sum over a period is the difference between the
     artist's running totals at its two ends, so a campaign needs three rows however long it ran.
     """
@@ -61,12 +64,17 @@ def campaign_lift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -
     }
     campaigns = describe_campaigns(ad_days, roster).select(*CAMPAIGN).dropna()
     readings = materialize(campaigns.withColumns(edges).unpivot(CAMPAIGN, list(edges), "edge", "stat_date"))
-    so_far = Window.partitionBy("artist_name").orderBy("stat_date")
+    artist = Window.partitionBy("artist_name")
+    coverage = {
+        f"{name}_{end}": pick(F.when(F.isnotnull(name), F.col("stat_date"))).over(artist)
+        for name in RESPONSES
+        for end, pick in (("from", F.min), ("to", F.max))
+    }
     running = (
         stack([daily_responses(lines, links, roster), readings.select(*ARTIST_DAY, "edge")])
         .groupBy(*ARTIST_DAY)
-        .agg(*totals(*RESPONSES), F.count("edge").alias("readings"))
-        .withColumns({name: F.sum(name).over(so_far) for name in RESPONSES})
+        .agg(*[F.sum(name).alias(name) for name in RESPONSES], F.count("edge").alias("readings"))
+        .withColumns(coverage | {name: or_zero(F.sum(name).over(artist.orderBy("stat_date"))) for name in RESPONSES})
         .where(F.col("readings") > 0)
     )
 
@@ -74,13 +82,22 @@ def campaign_lift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -
         earlier, later = (F.max(F.when(F.col("edge") == edge, F.col(response))) for edge in (since, until))
         return later - earlier
 
+    def covered(response: str, first: Column, last: Column) -> Column:
+        since, until = F.max(f"{response}_from"), F.max(f"{response}_to")
+        overlap = F.datediff(F.least(last, until), F.greatest(first, since)) + 1
+        return F.greatest(F.when(since.isNotNull(), overlap), F.lit(0))
+
     figures = []
     for name in RESPONSES:
-        before = ratio(gained(name, "before_baseline", "before_start"), F.lit(baseline_days))
-        during = ratio(gained(name, "before_start", "at_end"), F.datediff("end_date", "start_date") + 1)
+        days_before = covered(name, edges["before_baseline"] + 1, edges["before_start"])
+        days_during = covered(name, F.col("start_date"), F.col("end_date"))
+        before = ratio(gained(name, "before_baseline", "before_start"), days_before)
+        during = ratio(gained(name, "before_start", "at_end"), days_during)
         figures += [
+            days_before.alias(f"{name}_days_before"),
+            days_during.alias(f"{name}_days_during"),
             before.alias(f"daily_{name}_before"),
             during.alias(f"daily_{name}_during"),
-            relative_change(during, before).alias(f"{name}_lift"),
+            F.when(days_before >= min_days, relative_change(during, before)).alias(f"{name}_lift"),
         ]
     return lookup(readings, materialize(running), ARTIST_DAY, spread_by="campaign_id").groupBy(*CAMPAIGN).agg(*figures)
