@@ -8,7 +8,8 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
-from typing import get_args, get_origin
+from types import UnionType
+from typing import Union, get_args, get_origin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from groovelake.errors import DataError
 from groovelake.plans.scheduled_run import RUN_LOG, lake_scheduled_run
 from groovelake.runtime import ONE_MACHINE_OPTIONS, build_session
 from groovelake.sinks.lake import Lake
+from groovelake.sources.exports import import_export
+from groovelake.sources.zone_folders import import_zone_folders
 
 log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 JOB_PACKAGES = ("providers", "warehouse", "quality", "operations", "analytics", "models", "streaming", "plans")
+IMPORTS = {command.__name__: command for command in (import_zone_folders, import_export)}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -52,22 +56,29 @@ OPTION_TYPES = {
     datetime: (parse_moment, "TIME|now"),
     timedelta: (lambda minutes: timedelta(minutes=float(minutes)), "MINUTES"),
 }
+# Where the command line differs from the functions: it runs now, and replays no earlier loads or reviews.
+LIVE_DEFAULTS = {"as_of": "now", "cutoffs": (), "earlier_reviews": ()}
 
 
 def add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer a job's own parameters as options: `keep_days` becomes `--keep-days`."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, kind, nargs = f"--{name.replace('_', '-')}", parameter.annotation, None
+        if get_origin(kind) in (UnionType, Union) and name != "root":
+            kind, _ = get_args(kind)
         if get_origin(kind) is Sequence:
             (kind,), nargs = get_args(kind), "*"
         if kind is bool:
             parser.add_argument(flag, action="store_true")
-        elif kind in OPTION_TYPES:
-            parse, metavar = OPTION_TYPES[kind]
-            shown = ", ".join(map(str, parameter.default if nargs else [parameter.default]))
-            parser.add_argument(
-                flag, type=parse, nargs=nargs, default=parameter.default, metavar=metavar, help=f"default: {shown}"
-            )
+        elif kind in OPTION_TYPES and parameter.kind is not parameter.VAR_KEYWORD:
+            (parse, metavar), default = OPTION_TYPES[kind], LIVE_DEFAULTS.get(name, parameter.default)
+            if default is parameter.empty:
+                parser.add_argument(flag, type=parse, metavar=metavar, required=True)
+            else:
+                shown = ", ".join(map(str, default if nargs else [default])) or "none"
+                parser.add_argument(
+                    flag, type=parse, nargs=nargs, default=default, metavar=metavar, help=f"default: {shown}"
+                )
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -84,12 +95,12 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and store its result under `results/<job>`. The exit status is 1 if anything failed."""
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    """Run one of the jobs and store its result under `results/<job>`. The exit status is 1 if anything failed."""
     argv = list(sys.argv[1:] if argv is None else argv)
-    if argv and argv[0].startswith("--") and argv[0] != "--help":
+    if not jobs and argv and argv[0].startswith("--") and argv[0] != "--help":
         argv.insert(0, lake_scheduled_run.__name__)
-    jobs = find_jobs()
+    jobs = jobs or find_jobs() | IMPORTS
     arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("groovelake").setLevel(logging.INFO)
@@ -103,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s failed: %s", arguments.job, error)
         return 1
     result = Lake(spark, arguments.root).snapshot(f"results/{arguments.job}").publish(result)
-    if result.columns != RUN_LOG.names:
+    if not set(RUN_LOG.names) <= set(result.columns):
         result.show(truncate=40)
         return 0
     result.orderBy("job_no").show(truncate=40)
