@@ -21,7 +21,7 @@ def spark():
         # Thousands of tiny stages never repay the JVM's optimising compiler or large memory pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
         # Days are UTC days whatever the session thinks, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -31,15 +31,19 @@ def spark():
     return session
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that plans as for large data: nothing is broadcast for its size, and no partitions are merged."""
+def planned_for_large_data(spark):
+    """A session in which nothing is broadcast for its size, and no partitions are merged."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
+@pytest.fixture
+def cluster(spark):
+    return planned_for_large_data(spark)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -55,29 +59,39 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def run_job(request, spark, cluster, data_dir, monkeypatch):
-    """Run a job on `data_dir`, and fail if it writes or returns a frame with `scale_hazards`.
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir):
+    return {"sample": sample_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="session")
+def run_job(spark, odd_dir):
+    """Run a job on a folder of tables, and fail if it writes or returns a frame with `scale_hazards`.
 
     The odd tables are planned as on a cluster, so that the paths for large data are compared as well.
     """
-    session = cluster if request.node.callspec.params["data_dir"] == "odd_dir" else spark
-    written, make_writer = [], DataFrameWriter.__init__
+    written, make_writer = {}, DataFrameWriter.__init__
 
     def note_frame(writer, frame):
-        written.append(frame)
+        written.get(frame.sparkSession.conf.get("test.run", None), []).append(frame)
         make_writer(writer, frame)
 
-    def run(job):
+    def run(job, data_dir):
+        session = planned_for_large_data(spark) if data_dir == odd_dir else spark.newSession()
+        # A stream's batches run in a copy of the session, which inherits this mark.
+        mark = f"{job.__name__} on {data_dir}"
+        session.conf.set("test.run", mark)
+        written[mark] = []
         result = job(session, data_dir)
-        assert not [hazard for frame in (*written, result) for hazard in scale_hazards(frame)]
+        assert not [hazard for frame in (*written.pop(mark), result) for hazard in scale_hazards(frame)]
         return result
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_frame)
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_frame)
+        yield run
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def tables(spark, tmp_path_factory):
     """Write input tables from lists of rows and return their folder. Tables not named are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)

@@ -28,7 +28,7 @@ from tests.support.plain_parsing import (
     valid_date,
     whole,
 )
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, utc
 
 VIDEO_COUNTS = ("Video Views", "Profile Views", "Likes", "Comments", "Shares")
 AUDIENCE_COUNTS = ("listeners", "streams", "followers")
@@ -220,6 +220,34 @@ def earnings_statement_publish(files):
             yield account_id, row_no, file["file_name"], day, *texts, integer(row.get("Quantity")), earned
 
 
+def statements_to_warehouse(files, roster):
+    names = {entry["alias"]: entry["artist_name"] for entry in roster}
+    artists, tracks, loaded = _numbered({}, names.values()), {}, {}
+
+    def artist(line):
+        spelling = (line[5] or "").strip(" ")
+        return names.get(spelling.lower(), spelling) or None
+
+    def track(line):
+        title = (line[6] or "").strip(" ").lower()
+        return (artist(line).lower(), artists[artist(line)], title) if artist(line) and title else None
+
+    for load_run, cutoff in enumerate([utc("2025-06-25"), utc("9999-12-31")], 1):
+        accounts = defaultdict(list)
+        for line in earnings_statement_publish([file for file in files if file["modified_at"] < cutoff]):
+            if line[3] and line[12] is not None:
+                accounts[line[0]].append(line)
+        lines = [line for own in accounts.values() for line in own]
+        artists = _numbered(artists, map(artist, lines))
+        tracks = _numbered(tracks, map(track, lines))
+        unchanged = {key: stored for key, stored in loaded.items() if stored[0] == accounts.get(key)}
+        loaded = {key: (own, load_run) for key, own in accounts.items()} | unchanged
+    for lines, load_run in loaded.values():
+        for line in (line for line in lines if line[12]):
+            booking = line[3], f"distro_a earnings for {line[6] or 'Unknown Track'}", line[12], line[10] or "Unknown"
+            yield *line[:3], load_run, *booking, artist(line), artists.get(artist(line)), tracks.get(track(line))
+
+
 def distro_b_landing_to_raw(files):
     def is_good(record, main):
         count = dig(record, "streams")
@@ -280,6 +308,13 @@ def daily_streams_end_to_end(files):
     return [row[:6] for row in daily_streams_publish(files, restaged)]
 
 
+def daily_streams_to_warehouse(files):
+    platforms = _numbered({}, ["bank", "audience", "video", "ads", "links", "main", "second"])
+    for account_id, source, day, main, second, _ in daily_streams_end_to_end(files):
+        for platform, streams in (("main", main), ("second", second)) if min(main, second) >= 0 else ():
+            yield account_id, source, platform, day, platforms[platform], streams
+
+
 def ads_dump_landing_to_raw(files):
     def dumps(zone):
         found = defaultdict(dict)
@@ -356,10 +391,17 @@ def ads_dump_end_to_end(files):
             tag = f"__{verdict[4][:16]}" if verdict[2] == "changed" else ""
             enlarged.append({**file, "lake_zone": "raw", "folder": file["folder"] + tag})
     history = {row[:3]: row[3:] for row in ads_dump_staging_to_curated(enlarged)}
-    tidy = ads_dump_raw_to_staging(enlarged)
-    for row in sorted(tidy, key=lambda row: (row[4] != row[5], row[4] or "", row[2] or "", row[3] or "")):
-        if day := valid_date(row[1]):
-            history.setdefault((row[0], day, row[5]), (*row[2:4], *row[6:9], True))
+    days = defaultdict(list)
+    for (account_id, day, _, _, ad_id), insight in _dump_objects(enlarged, "insights.json").items():
+        if valid_date(day):
+            days[account_id, valid_date(day), ad_id].append(insight)
+    for key, insights in days.items():
+        parents = [{insight.get(name) for insight in insights} for name in ("campaign_id", "adset_id")]
+        readers = {"spend": double, "impressions": integer, "clicks": integer}
+        columns = [[read(insight.get(name)) for insight in insights] for name, read in readers.items()]
+        known = [[value for value in column if value is not None] for column in columns]
+        values = [ids.pop() if len(ids) == 1 else None for ids in parents] + [sum(it) if it else None for it in known]
+        history.setdefault(key, (*values, True))
     return [key + values for key, values in history.items()]
 
 
@@ -406,6 +448,29 @@ def ads_daily_end_to_end(files):
         yield *key, days[0], days[-1], *totals, rate(spend, clicks, 4), rate(100 * clicks, shown, 3)
 
 
+def ad_exports_to_warehouse(files, roster):
+    aliases = {entry["alias"]: entry["artist_name"] for entry in roster}
+    exports = {file["file_id"]: file for file in pick(files, "landing", "ads", "campaign_daily_*.csv")}
+    cells = {file_id: table(file["content"])[1] for file_id, file in exports.items()}
+    records = [row for row in ads_daily_landing_to_raw(files) if row[4] and valid_date(row[3])]
+    records.sort(key=lambda row: (row[3], exports[row[0]]["file_name"], *row[:2]))
+    last, names, days = {(*row[2:5], row[6]): row for row in records}, {}, defaultdict(list)
+    for row in records:
+        if row is last[*row[2:5], row[6]] and min(row[7], *row[9:12]) >= 0:
+            days[row[2], row[4], valid_date(row[3])].append(row)
+            names[row[2], row[4]] = row[5] or names.get((row[2], row[4]))
+    for key, rows in days.items():
+        name = names[key[:2]]
+        artist, title, *_ = [piece.strip(" ") for piece in name.split(" - ")] if " - " in (name or "") else ("", "")
+        artist = None if artist.upper().startswith("THE ") else aliases.get(artist.lower(), artist) or None
+        title = None if title.lower() in ("", "streaming", "broad", "techno", "hard trance", "broad spotify") else title
+        spend = sum(round(Decimal(str(row[9])), 2) for row in rows)
+        reach, clicks, shown, events = (sum(row[at] for row in rows) for at in (7, 10, 11, 14))
+        kinds = {kind for row in rows if row[13] for kind in document(cells[row[0]][row[1] - 1]["pixel_events"])}
+        cpc = float(round(Fraction(spend) / clicks, 4)) if clicks else 0.0
+        yield *key, name, artist, title, spend, shown, clicks, reach, len(rows), cpc, len(kinds), events
+
+
 def curated_file_schema_check(files):
     layouts = {
         "video": ["date", "artist", "video_views", "profile_views", "likes", "comments", "shares"],
@@ -427,6 +492,10 @@ def curated_file_schema_check(files):
             yield file["file_id"], service, len(rows), ",".join(missing), *defects, passed
 
 
+def _numbered(keys, offered):
+    return keys | {new: number for number, new in enumerate(sorted({*offered} - {None, *keys}), len(keys) + 1)}
+
+
 def _channel(export):
     return export["account_id"], export["file_name"][:-4].split("_")[-1]
 

@@ -1,11 +1,10 @@
 """Comparing results as bags of rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from groovelake.sources.tables import SCHEMAS
-
 
 def rows_of(frame, *columns):
     """A frame's rows as sorted tuples, with timestamps in UTC."""
@@ -19,8 +18,8 @@ def tuples(table):
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the input tables, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -1,5 +1,6 @@
 """Looking at how Spark runs a frame."""
 
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import functions as F
@@ -9,6 +10,19 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, once the block has ended, holds the physical plan of every action that ran in it."""
+    store, bus, plans = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus(), []
+    bus.waitUntilEmpty()
+    earlier = store.executionsList()
+    last_before = earlier.last().executionId() if earlier.nonEmpty() else -1
+    yield plans
+    bus.waitUntilEmpty()
+    for number in range(last_before + 1, store.executionsList().last().executionId() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription())
+
+
 def largest_partition_share(frame):
     partitions = frame.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
     return max(partitions.value_counts().field("counts").to_pylist()) / len(partitions)

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,6 +27,17 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def stored_files(root):
+    """All files of a lake but the reports and the progress notes, which every run adds to."""
+    paths = (path.relative_to(root) for path in Path(root).rglob("*") if path.is_file())
+    return {path for path in paths if path.parts[0] not in ("reports", "runs", "checkpoints")}
+
+
+def stored_lines(root, pattern):
+    """The lines of the text files that match, in the order in which they were written."""
+    return [line for path in sorted(Path(root).glob(pattern)) for line in path.read_text().split("\n")[:-1]]
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from groovelake.models.forecasts import fit_holt_winters, profitability_timeline
 from groovelake.models.retraining import deployed_model, model_retraining
 from groovelake.models.segments import FEATURES, artist_segments
 from groovelake.models.video_views import LABEL, PREDICTION, examples, video_views_prediction
+from groovelake.runtime import materialize
 from groovelake.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
 from tests.support.tables import read_rows, utc
@@ -80,10 +82,23 @@ def test_no_more_clusters_than_distinct_points(spark):
 
 
 def test_an_emptied_cluster_is_refilled(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "seed_centres", lambda sample, k: np.array([[0.0], [500.0], [900.0]]))
+    monkeypatch.setattr(kmeans, "find_centres", lambda vectors, k: [[0.0], [500.0], [900.0]])
     points = spark.createDataFrame([([value],) for value in (0.0, 1.0, 10.0, 11.0, 30.0)], "point array<double>")
     _, means = kmeans.fit(points, [3])
-    assert sorted(means[3].ravel()) == [0.5, 10.5, 30.0]
+    assert sorted(means[3]) == [[0.5], [10.5], [30.0]]
+
+
+def test_the_few_giants_among_many_points_get_segments_of_their_own(cluster):
+    matrix = np.random.default_rng(2).lognormal(0, 1.5, size=(50_000, 3))
+    matrix[:3] = np.eye(3) * 20_000
+    matrix = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)
+    points = materialize(cluster.createDataFrame(pa.table({"id": range(len(matrix)), "point": list(matrix)})))
+    labelled = kmeans.assign(points, *kmeans.fit(points, [4, 9])).drop("point").toArrow().to_pandas()
+    for k, rows in labelled.sort_values("id").groupby("k"):
+        segments = rows.segment.to_numpy()
+        means = np.array([matrix[segments == segment].mean(axis=0) for segment in range(k)])
+        assert (np.linalg.norm(matrix[:, None] - means[None], axis=2).argmin(axis=1) == segments).mean() >= 0.99
+        assert np.bincount(segments)[segments[:3]].tolist() == [1, 1, 1]
 
 
 @pytest.mark.parametrize("december_peak", [1, 3])
@@ -131,6 +146,18 @@ def test_profit_adds_up_over_the_timeline(spark, tables):
     assert_same_rows(last, [(scenario, 30.0, 840.0) for scenario in ("best", "base", "worst")])
 
 
+def test_every_cost_is_counted_or_reported(spark, tables):
+    sale = {"account_id": 1, "earnings_usd": Decimal(100), "fee_usd": Decimal(6)}
+    lines = [sale | {"line_id": month, "sale_date": date(2024, month, 1)} for month in range(1, 13)]
+    spent = {"account_id": 1, "entry_date": date(2025, 3, 1), "amount": Decimal(-12), "currency": "USD"}
+    variations = [{}, {"status": "Reversed"}, {"entry_date": None}, *({"currency": it} for it in ("eur", "XTS", None))]
+    entries = [spent | variation | {"entry_id": number} for number, variation in enumerate(variations)]
+    rates = [{"currency": "EUR", "rate_date": date(2025, 1, 1), "usd_rate": Decimal(2)}]
+    timeline = profitability_timeline(spark, tables(royalty_lines=lines, bank_entries=entries, fx_rates=rates))
+    figures = rows_of(timeline, "fee_usd", "cost_usd", "unconverted_entries", "undated_entries", "profit_usd")
+    assert_same_rows(figures, [(6.0, 3.0, 2, 1, 91.0)] * 36)
+
+
 def test_older_touches_earn_less_and_unexplained_revenue_is_organic(spark, tables):
     day = date(2025, 6, 29)
     sales = [(day, 90), (day - timedelta(days=100), 7), (None, 3)]
@@ -184,3 +211,4 @@ def test_retraining_follows_its_triggers_and_deploys_only_what_validates(spark,
     triggers, *outcome = review("07", 400, lambda followers: int(1.5 ** random.randrange(60)))
     assert "low_score" in triggers and outcome == ["rejected", 2]
     assert deployed_model(lake)["version"] == 2
+    assert "scheduled" not in triggers and "scheduled" in review("11", 0, None)[0]

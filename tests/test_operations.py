@@ -8,10 +8,10 @@ from groovelake.operations.cold_storage import cold_archive_audit, cold_history_
 from groovelake.operations.freshness import zone_freshness
 from groovelake.operations.health import health_daily_summary
 from groovelake.operations.logins import refresh_metrics_export
-from groovelake.operations.retention import file_retention_archive, refresh_history_purge
+from groovelake.operations.retention import file_retention_archive, refresh_history_purge, retained_files
 from groovelake.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
-from tests.support.tables import lake_file, read_rows, utc
+from tests.support.tables import lake_file, read_rows, stored_files, stored_lines, utc
 
 
 def test_old_zones_raise_issues_and_missing_ones_do_not(spark, tables, lake, root):
@@ -33,16 +33,32 @@ def test_archiving_loses_no_file_and_moves_none_twice(spark, odd_dir, lake, root
     with failing_write("retention"), pytest.raises(ConnectionError):
         file_retention_archive(spark, odd_dir, root)
     moved = dict(rows_of(file_retention_archive(spark, odd_dir, root), "file_id", "archive_name"))
+    written = stored_files(root)
     assert moved and file_retention_archive(spark, odd_dir, root).isEmpty()
+    assert stored_files(root) == written
     expected = [
         (file["file_id"], moved.get(file["file_id"], file["file_name"]), file["content"], file["file_id"] not in moved)
         for file in read_rows(odd_dir, "lake_files")
         if file["lake_zone"] in ("landing", "raw")
     ]
-    stored = lake.sliced("retention/files", "shelf").read()
+    stored = retained_files(lake).read()
     assert rows_of(stored, "file_id", "file_name", "content", stored.shelf == "live") == sorted(expected)
 
 
+def test_a_later_archival_writes_only_the_files_that_move_or_are_new(cluster, tables, lake, root):
+    days = ["01", "25", "26", "30"]
+    files = [lake_file(f"raw/ads/a_202506{day}.csv", day, f"2025-06-{day}") for day in days]
+    files.append(lake_file("raw/ads/b", "b"))
+    file_retention_archive(cluster, tables(lake_files=files[:4]), root)
+    moved = file_retention_archive(cluster, tables(lake_files=files), root, as_of=utc("2025-07-03"))
+    assert rows_of(moved, "file_name") == [("a_20250625.csv",)]
+    table = retained_files(lake)
+    assert table.rows.last_commit()["rows"] == 2
+    assert rows_of(table.read(), "content", "shelf") == [
+        (file["content"], "archived" if file in files[:2] else "live") for file in files
+    ]
+
+
 def test_cold_and_active_tiers_hold_every_line_once(spark, data_dir, lake, root):
     manifest = rows_of(cold_history_archive(spark, data_dir, root))
     statement = """
@@ -97,8 +113,10 @@ def test_login_metrics_are_stored_as_text_with_escaped_labels(spark, tables, lak
     refresh_metrics_export(spark, tables(refresh_runs=[run]), root)
     values = {"attempts_total": 1.0, "consecutive_failures": 1.0, "failures_total": 1.0, "successes_total": 0.0}
     label = r'{service="a\"b\\\n"}'
-    expected = [(f"login_{metric}{label} {value}",) for metric, value in values.items()]
-    assert rows_of(lake.snapshot("health/login_metrics", "text").read()) == expected
+    lines = stored_lines(root, "health/login_metrics/*/data/*.txt")
+    assert lines[2::3] == [f"login_{metric}{label} {value}" for metric, value in values.items()]
+    assert lines[1::3] == [f"# TYPE login_{metric} {'counter' if 'total' in metric else 'gauge'}" for metric in values]
+    assert [line.split()[:3] for line in lines[::3]] == [["#", "HELP", f"login_{metric}"] for metric in values]
 
 
 def test_a_purge_survives_a_stop_and_a_second_one_deletes_nothing(spark, odd_dir, lake, root, failing_write):

@@ -12,7 +12,7 @@ from groovelake.errors import SchemaError
 from groovelake.operators import correlation
 from groovelake.operators.conform import require_columns, split_at, to_layout
 from groovelake.operators.dedup import keep_first, keep_last
-from groovelake.operators.joins import absent_from, as_of_join, hot_keys, lookup
+from groovelake.operators.joins import absent_from, among, as_of_join, hot_keys, lookup, probably_among
 from groovelake.operators.ranking import exact_quantiles, number_rows
 from groovelake.operators.series import stretch_starts, with_inferred_years
 from tests.support.compare import assert_same_rows, rows_of
@@ -92,6 +92,28 @@ def test_as_of_join_takes_the_quote_in_force(cluster):
     assert [row[-1] for row in rows_of(joined)] == [20, None, 10, 10, 20, 20, None]
 
 
+def test_a_quote_dated_far_ahead_costs_no_calendar(spark):
+    rows = spark.createDataFrame([("EUR", date(2025, 1, 5))], "unit string, day date")
+    quotes = [("EUR", date(2025, 1, 1), 10), ("EUR", date(9999, 12, 31), 20)]
+    rates = spark.createDataFrame(quotes, "unit string, since date, rate int")
+    joined = as_of_join(rows, rates, "unit", "day", "since", spread_by="day")
+    assert rows_of(joined, "rate") == [(10,)]
+    assert spark.read.parquet(*joined.inputFiles()).count() == 1
+
+
+def test_unwanted_rows_are_dropped_before_any_shuffle(cluster):
+    rows, wanted = cluster.range(200_000), cluster.range(0, 200_000, 40).select(F.col("id").cast("int"))
+    assert 5000 <= probably_among(rows, wanted, ["id"]).count() < 5010
+    assert rows_of(among(rows, wanted, ["id"])) == rows_of(wanted)
+    before_shuffle = physical_plan(among(rows, wanted, ["id"])).split("Exchange hashpartitioning")[1]
+    assert "BroadcastHashJoin" in before_shuffle
+
+
+def test_hot_keys_can_be_found_from_counts(cluster):
+    counted = skewed(cluster).groupBy("key").agg(F.count("*").alias("_rows"))
+    assert rows_of(hot_keys(counted, ["key"])) == rows_of(hot_keys(skewed(cluster), ["key"]))
+
+
 def test_number_rows_counts_across_partitions_without_gathering_them(cluster):
     numbered = number_rows(skewed(cluster, 3000), [F.desc("key"), "id"], "place", after=2**40)
     in_order = sorted(rows_of(numbered, "key", "id", "place"), key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
@@ -115,10 +137,7 @@ def test_exact_quantiles_agree_with_numpy(cluster):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize(("matrix_cells", "batch_rows"), [(10**6, 10_000), (12, 10_000), (10**6, 2)])
-def test_series_correlations_agree_with_exact_arithmetic(cluster, monkeypatch, matrix_cells, batch_rows):
-    cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
-    monkeypatch.setattr(correlation, "MAX_MATRIX_CELLS", matrix_cells)
+def test_series_correlations_agree_with_exact_arithmetic_and_stay_in_the_jvm(cluster):
     random = Random(7)
     series = {
         "far from zero": {day: 3e6 + random.randrange(3) for day in range(200)},
@@ -136,7 +155,9 @@ def test_series_correlations_agree_with_exact_arithmetic(cluster, monkeypatch, m
             varying = all(len(set(side)) > 1 for side in sides)
             expected.append((one, other, len(days), statistics.correlation(*sides) if varying else None))
     frame = cluster.createDataFrame(rows, "name string, day int, value double")
-    assert_same_rows(rows_of(correlation.series_correlations(frame, "name", ["day"], ["value"])), expected)
+    found = correlation.series_correlations(frame, "name", ["day"], ["value"])
+    assert_same_rows(rows_of(found), expected)
+    assert "Arrow" not in physical_plan(found)
 
 
 def test_a_stretch_starts_only_after_more_than_the_allowed_gap(spark):

@@ -1,5 +1,7 @@
 """Runs made of several jobs: their totals, their failures, and starting them again."""
 
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
@@ -13,16 +15,16 @@ from groovelake.errors import DataError
 from groovelake.plans import provider_runs, scheduled_run
 from groovelake.plans.daily_streams_run import daily_streams_end_to_end
 from groovelake.plans.journal import Journal
-from groovelake.plans.landing_run import CLEANERS, landing_to_warehouse, load_curated
+from groovelake.plans.landing_run import CLEANERS, landing_to_warehouse
 from groovelake.plans.warehouse_run import warehouse_full_load
+from groovelake.providers import video
 from groovelake.providers.daily_streams import staging_table
-from groovelake.quality.gate import CHECKS
 from groovelake.quality.integrity import check_constraints, warehouse_integrity_report
 from groovelake.sinks.lake import Lake
-from groovelake.sources.tables import read_table
 from groovelake.warehouse.schema import TABLES, read_warehouse, read_warehouse_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
+from tests.support.odd_files import odd_files
 from tests.support.odd_rows import ROSTER
 from tests.support.tables import lake_file, read_rows, utc
 
@@ -171,27 +173,35 @@ def test_incremental_provider_runs_can_be_repeated(spark, odd_dir, root, run):
     assert rows_of(run(spark, odd_dir, root)) == rows_of(run(spark, odd_dir, root))
 
 
-def test_landing_files_reach_the_warehouse_unless_the_gate_is_enforced(spark, odd_dir, lake, root):
-    log = rows_of(landing_to_warehouse(spark, odd_dir, root, as_of=utc("2040-01-01")), "job_name", "row_count")
-    sizes = {job.__name__: expected_size(job.__name__, odd_dir) for jobs in CLEANERS.values() for job in jobs}
-    listed = {entry["artist_name"] for entry in read_rows(odd_dir, "artist_roster")}
-    watched = [row[:3] for row in brute_force.expected_rows("video_end_to_end", odd_dir) if row[0] in listed]
-    heard = [row[:3] for row in brute_force.expected_rows("audience_end_to_end", odd_dir)]
+def test_landing_files_reach_every_fact_table_through_the_gate(spark, tables, lake, root):
+    export = lake_file("landing/video/overview_9_bo.csv", "Date,Video Views\n2030-01-01,7\n", account_id=99)
+    data_dir = tables(lake_files=[*odd_files(seed=1), export], artist_roster=ROSTER)
+    log = rows_of(landing_to_warehouse(spark, data_dir, root, as_of=utc("2040-01-01")), "job_name", "row_count")
+    sizes = {job.__name__: expected_size(job.__name__, data_dir) for jobs in CLEANERS.values() for job in jobs}
+    for name in ("statements", "ad_exports", "daily_streams"):
+        sizes[f"load_{name}"] = expected_size(f"{name}_to_warehouse", data_dir)
+    names, watched = {entry["alias"]: entry["artist_name"] for entry in read_rows(data_dir, "artist_roster")}, Counter()
+    for handle, day, views, *counts in rows_of(video.staging_table(lake).read(), "artist", "stat_date", *video.COUNTS):
+        if handle.lower() in names and min(views, *counts) >= 0 and not 0 < views < sum(counts[1:]):
+            watched[names[handle.lower()], day] += views
+    heard = [row[:3] for row in brute_force.expected_rows("audience_end_to_end", data_dir) if min(row[2], row[4]) >= 0]
     assert watched and heard
-    assert dict(log) == sizes | {"validate_curated": 2 * len(CHECKS), "load_curated": len(watched) + len(heard)}
+    assert dict(log) == sizes | {"load_video": len(watched), "load_audience": len(heard)}
     stored = read_warehouse(lake)
-    assert_same_rows(rows_of(stored["social_media_performance"], "artist_name", "stat_date", "video_views"), watched)
+    social = rows_of(stored["social_media_performance"], "artist_name", "stat_date", "video_views")
+    assert_same_rows(social, [(*key, views) for key, views in watched.items()])
     assert_same_rows(rows_of(stored["streaming_performance"], "artist_name", "stat_date", "listeners"), heard)
-    with pytest.raises(DataError, match="failed the"):
-        load_curated(lake, read_table(spark, odd_dir, "artist_roster"), enforce_quality=True)
+    assert not stored["tracks"].isEmpty()
 
 
-def test_clean_files_pass_the_enforced_gate_although_other_providers_sent_nothing(spark, tables, root):
-    export = lake_file("landing/video/overview_1_bo.csv", "Date,Video Views,Likes\n2025-06-30,10,1\n")
-    log = landing_to_warehouse(spark, tables(lake_files=[export], artist_roster=ROSTER), root, enforce_quality=True)
-    outcomes = {name: (status, rows) for name, status, rows in rows_of(log, "job_name", "status", "row_count")}
-    assert outcomes["load_curated"] == ("ok", 1)
-    assert outcomes["links_end_to_end"] == ("failed", None)
+def test_a_failing_row_is_set_aside_although_other_providers_sent_nothing(spark, tables, lake, root):
+    export = lake_file("landing/video/overview_1_bo.csv", "Date,Video Views,Likes\n2025-06-29,-10,0\n2025-06-30,10,1\n")
+    log = landing_to_warehouse(spark, tables(lake_files=[export], artist_roster=ROSTER), root)
+    outcomes = {row[0]: row[1:] for row in rows_of(log, "job_name", "status", "row_count", "set_aside_rows")}
+    assert outcomes["load_video"] == ("ok", 1, 1)
+    assert outcomes["links_end_to_end"] == ("failed", None, None)
+    assert rows_of(read_warehouse(lake)["social_media_performance"], "video_views") == [(10,)]
+    assert rows_of(lake.snapshot("quarantine/video").read(), "video_views", "failed_check") == [(-10, "numeric_ranges")]
 
 
 def test_the_scheduled_run_resumes_and_reports_every_job(spark, sample_dir, lake, root, monkeypatch):
@@ -222,10 +232,17 @@ def test_the_command_line_goes_on_after_failures_and_exits_with_the_overall_stat
 
 def test_a_jobs_parameters_are_its_command_line_options():
     def parse(*argv):
-        return cli.build_parser(cli.find_jobs()).parse_args([*argv, "--data-dir", "in", "--lake-root", "out"])
+        parser = cli.build_parser(cli.find_jobs() | cli.IMPORTS)
+        return parser.parse_args([*argv, "--data-dir", "in", "--lake-root", "out"])
 
     assert parse("file_retention_archive").keep_days == 7
     assert parse("file_retention_archive", "--keep-days", "30").keep_days == 30
     assert parse("video_raw_to_staging", "--cutoffs").cutoffs == []
     assert parse("video_raw_to_staging", "--cutoffs", "2025-01-01T02:00+02:00").cutoffs == [utc("2025-01-01")]
     assert parse("video_schema_migration", "--dry-run").dry_run
+    assert parse("video_raw_to_staging").cutoffs == parse("lake_scheduled_run").cutoffs == ()
+    assert datetime.now(timezone.utc) - parse("zone_freshness").as_of < timedelta(minutes=1)
+    assert parse("stream_duplicate_alerts").lateness is None
+    assert parse("stream_duplicate_alerts", "--lateness", "90 days").lateness == "90 days"
+    assert parse("import_zone_folders", "--folders", "drops").folders == "drops"
+    assert parse("import_export", "--export", "a.csv", "--table", "fx_rates", "--kind", "csv").kind == "csv"

@@ -2,20 +2,24 @@
 
 import csv
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from groovelake.errors import NoDataError, ReconciliationError
+from groovelake.plans.provider_runs import ads_dump_end_to_end
 from groovelake.providers import ads_daily, ads_dumps, audience, daily_streams, distro_a, distro_b, links, video
 from groovelake.providers.ads_activity import campaign_activity_state, campaigns_to_poll
 from groovelake.providers.promotion import promoted_files
 from groovelake.providers.video_migration import video_schema_migration
 from tests.support.compare import rows_of
 from tests.support.odd_rows import ROSTER
-from tests.support.tables import lake_file, read_rows, utc
+from tests.support.plans import executed_plans
+from tests.support.tables import lake_file, read_rows, stored_lines, utc
 
 
 @pytest.mark.parametrize(
@@ -75,7 +79,7 @@ def test_video_staging_resumes_and_repeats_without_doubling(spark, odd_dir, lake
     assert resumed == rows_of(video.video_raw_to_staging(spark, odd_dir, root))
     runs = rows_of(lake.read_report("video_staging_runs"), "reported", "added", "dropped")
     assert sum(added for _, added, _ in runs) == len(resumed)
-    assert sum(dropped for _, _, dropped in runs[-3:]) == len(read_rows(odd_dir, "video_days"))
+    assert len(runs) == 4 and runs[-1][2] == len(read_rows(odd_dir, "video_days"))
 
 
 def test_migration_plans_backs_up_and_rewrites(spark, tables, lake, root):
@@ -198,9 +202,27 @@ def test_distributor_files_without_a_series_are_reported(spark, tables, lake, ro
     assert log == [(1, "ok", 1, ["main_1.json"]), (2, "failed", 0, ["second_1.json"])]
 
 
-def test_store_totals_must_add_up():
+def test_a_merge_that_loses_streams_is_not_committed(spark, odd_dir, lake, root, monkeypatch):
+    # The merge is broken on purpose.
+    monkeypatch.setattr(distro_b, "merge_stores", lambda points: daily_streams.merge_stores(points.where("main")))
     with pytest.raises(ReconciliationError):
-        distro_b.reconcile({"main_streams": 1, "second_streams": 1, "combined_streams": 3})
+        distro_b.distro_b_raw_to_staging(spark, odd_dir, root)
+    assert not daily_streams.staging_table(lake, "distro_b").exists()
+
+
+@pytest.mark.parametrize(
+    "job", [distro_a.distro_a_landing_to_raw, distro_b.distro_b_landing_to_raw, ads_dumps.ads_dump_landing_to_raw]
+)
+def test_a_second_promotion_reads_no_raw_file(cluster, odd_dir, root, job):
+    def raw_reads():
+        with executed_plans(cluster) as plans:
+            job(cluster, odd_dir, root)
+        scans = [line for plan in plans for line in re.findall("FileScan.*content:binary.*", plan)]
+        return [scan for scan in scans if "(lake_zone,landing)" not in scan]
+
+    cluster.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    assert raw_reads()
+    assert not raw_reads()
 
 
 def test_a_statement_is_published_only_when_it_changed(spark, tables, lake, root):
@@ -223,13 +245,63 @@ def test_a_distributor_replaces_only_its_own_slice(spark, tables, lake, root):
     results = [rows_of(daily_streams.daily_streams_publish(spark, data_dir, root)) for _ in range(2)]
     assert results[0] == results[1]
     table = daily_streams.curated_table(lake)
-    first, second = table.versions()
-    assert (table.folder / second).names("source_rank") == (table.archive / first).names() == ["source_rank=2"]
+    assert len(table.index.versions()) == 2 and table.rows.last_commit()["rows"] == 2
+    assert rows_of(lake.appending(daily_streams.ARCHIVE_TABLE).read(), "source", "main_streams") == [("distro_b", 2)]
     parts = sorted(Path(root).glob("curated/daily_streams_export/*/data/*.csv"))
     exported = [row["main_streams"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert exported == ["3", "4", "5", "1"]
 
 
+def test_one_changed_row_rewrites_one_accounts_slice(cluster, tables, lake, root):
+    def publish(last):
+        texts = [f"date,main_streams\n2025-06-01,1\n2025-06-02,{count}\n" for count in (2, 2, 2, last)]
+        files = [lake_file("staging/distro_a/daily_streams.csv", text, account_id=n) for n, text in enumerate(texts)]
+        return daily_streams.daily_streams_publish(cluster, tables(lake_files=files), root, skip_export=True)
+
+    publish(2)
+    assert sum(streams for (streams,) in rows_of(publish(9), "main_streams")) == 19
+    assert daily_streams.curated_table(lake).rows.last_commit()["rows"] == 2
+    assert (lake.root / "curated").names() == ["daily_streams"]
+
+
+def test_a_dump_appends_exactly_its_insights_spend_and_stages_every_detail(spark, tables, lake, root):
+    parents = {"campaign_id": "c", "adset_id": "s"}
+    day = {"date_start": "2025-06-01", "date_stop": "2025-06-02", **parents}
+    details = {"effective_status": "PAUSED", "created_time": "2025-05-01T10:00", "tracking_specs": [{"pixel": ["7"]}]}
+    dump = {
+        "campaigns": [{"id": "c"}],
+        "adsets": [{"id": "s", "lifetime_budget": "500"}],
+        "ads": [{"id": "A", **parents, **details}, {"id": "B", **parents}],
+        "insights": [
+            day | {"ad_id": "A", "spend": "10", "reach": "4"},
+            day | {"spend": 1},
+            day | {"adset_id": "t", "spend": 2},
+        ],
+    }
+    files = [lake_file(f"landing/ads/dump_1/{name}.json", json.dumps(objects)) for name, objects in dump.items()]
+    history = ads_dump_end_to_end(spark, tables(lake_files=files), root)
+    assert rows_of(history, "ad_id", "campaign_id", "adset_id", "spend") == [(None, "c", None, 3), ("A", "c", "s", 10)]
+    tidy = lake.snapshot("staging/tidy_ads").read().where("ad_id = insight_ad_id")
+    stored = "2025-06-02", 4, "500", "PAUSED", "2025-05-01T10:00", '[{"pixel":["7"]}]'
+    assert rows_of(tidy, *ads_dumps.TIDY_DETAILS) == [stored]
+
+
+def test_staged_ad_days_keep_all_events_and_the_log_is_in_order(cluster, tables, lake, root):
+    actions = [{"action_type": name, "value": "2"} for name in ("other", "link_click", "other")]
+    days = [(2, 9, actions), (1, 9, None), (3, 1, []), (1, 5, None)]
+    row = {"spend_usd": Decimal("1.5"), "impressions": 10, "status": "ACTIVE", "effective_status": "ACTIVE"}
+    rows = [row | {"campaign_id": key, "stat_date": date(2025, 6, day), "actions": done} for key, day, done in days]
+    for job in (ads_daily.ads_daily_staging, ads_daily.ads_performance_log):
+        job(cluster, tables(ad_days=rows), root)
+    events = rows_of(lake.snapshot("staging/ads_daily").read(), "pixel_events_json")
+    assert events == [('{"LinkClick":2,"other":4}',), *[("{}",)] * 3]
+    summary = "first_date", "last_date", "campaigns", "spend_usd", "impressions", "active_rows"
+    assert rows_of(lake.read_report("ads_staging_summary"), *summary) == [("2025-06-01", "2025-06-09", 3, 6, 40, 4)]
+    parts = sorted(Path(root).glob("curated/ads_performance_log/*/data/*.parquet"))
+    log = [row for part in parts for row in pq.read_table(part, partitioning=None).to_pylist()]
+    assert [(row["stat_date"].day, row["campaign_id"]) for row in log] == [(1, 3), (5, 1), (9, 1), (9, 2)]
+
+
 def test_appending_the_same_ad_days_again_writes_nothing(spark, odd_dir, lake, root):
     first = rows_of(ads_dumps.ads_dump_staging_to_curated(spark, odd_dir, root))
     table = lake.sliced("curated/ads_history", "month")
@@ -242,8 +314,7 @@ def test_daily_ad_exports_become_nested_records(spark, tables, lake, root):
     export = 'campaign_id,clicks,impressions,pixel_events\n9,2.7,10,"{""Lead"": 3}"\n9,n/a,10,\n'
     data_dir = tables(lake_files=[lake_file("landing/ads/campaign_daily_1.csv", export)])
     ads_daily.ads_daily_landing_to_raw(spark, data_dir, root)
-    lines = [line for path in Path(root).glob("raw/ads_daily/*/data/*.json") for line in path.read_text().splitlines()]
-    (record,) = map(json.loads, lines)
+    (record,) = map(json.loads, stored_lines(root, "raw/ads_daily/*/data/*.json"))
     assert (record["metrics"]["clicks"], record["pixel_events"], record["api_version"]) == (2, {"Lead": 3}, "v18.0")
     assert rows_of(lake.read_report("ads_rejected_rows"), "row_no", "campaign_id", "clicks") == [(2, "9", None)]
 

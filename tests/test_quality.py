@@ -14,7 +14,7 @@ from groovelake.quality.monitors import duplicate_key_monitor, engagement_outlie
 from groovelake.settings import CAPTURED_AT
 from tests.support.compare import rows_of, run_sql, tuples
 from tests.support.plain_parsing import valid_date
-from tests.support.tables import read_rows, utc
+from tests.support.tables import read_rows, stored_files, utc
 
 VIDEO_LAYOUT = "date string, artist string, video_views int, profile_views int, likes int, comments int, shares int"
 
@@ -46,6 +46,16 @@ def test_every_check_finds_its_own_flaw(spark):
     }
 
 
+def test_the_content_hash_and_its_sample_rows_ignore_row_order(spark):
+    def detail(numbers):
+        rows = spark.createDataFrame([(number,) for number in numbers], "number int")
+        report = validate(rows, DatasetContract.inferred("numbers", rows), CAPTURED_AT)
+        return dict(rows_of(report, "check_name", "detail"))["content_hash"].split()
+
+    assert detail(range(20)) == detail(reversed(range(20))) != detail(range(21))
+    assert (len(detail(range(20))), len(detail(range(2)))) == (6, 3)
+
+
 def test_missing_and_mistyped_columns_are_findings_not_crashes(spark):
     report = validate(spark.createDataFrame([], "date date, streams string, revenue double"), STREAMING, CAPTURED_AT)
     assert findings(report) == {"row_count": (1, 0), "column_completeness": (2, 0), "data_types": (1, 0)}
@@ -71,7 +81,7 @@ def test_only_a_valid_dataset_is_published_and_warnings_do_not_count(spark, lake
 
 
 def test_the_quality_report_counts_what_sql_counts(run_job, data_dir):
-    report = run_job(dataset_quality_report).where("dataset = 'streaming'")
+    report = run_job(dataset_quality_report, data_dir).where("dataset = 'streaming'")
     ((nulls, negatives, odd_payouts),) = tuples(
         run_sql(
             """
@@ -148,3 +158,7 @@ def test_only_new_and_changed_slices_are_written_again(spark, data_dir, lake, ro
     assert lake.appending(changed_slices.ROWS_TABLE).last_commit()["rows"] == rewritten
     archived = sum(len(old[key]) for key in new if outcomes[key] == "changed")
     assert lake.appending(changed_slices.ARCHIVE_TABLE).read().count() == archived
+
+    written = stored_files(root)
+    again = rows_of(changed_slices.publish_changed_slices(spark, data_dir, root), "outcome")
+    assert again == [("unchanged",)] * len(new) and stored_files(root) == written

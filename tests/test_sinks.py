@@ -1,5 +1,6 @@
 import csv
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from groovelake.errors import NoDataError
 from groovelake.folders import Folder
 from groovelake.runtime import materialize, shared_folder
+from groovelake.sinks.groups import GroupedTable, content_stamps
 from groovelake.sinks.lake import Lake
+from groovelake.sinks.loads import pending_loads
 from tests.support.compare import rows_of
 from tests.support.tables import utc
 
@@ -80,8 +83,8 @@ def test_a_replayed_batch_is_appended_once(lake, frame):
 def test_slices_are_replaced_and_cleared_without_touching_the_others(lake, frame):
     table = lake.sliced("curated/names", "part")
     table.replace(frame((1, "kept"), (2, "old"), (3, "gone")))
-    assert table.replace_changed(frame((1, "kept"), (2, "new"))) == ["2", "3"]
-    assert table.replace_changed(frame((2, "new"), (1, "kept"))) == []
+    assert table.replace(frame((2, "new")), also_clear=[3]) == ["2", "3"]
+    assert table.replace(frame()) == []
     first, _ = table.versions()
     assert rows_of(table.read()) == [(1, "kept"), (2, "new")]
     assert (table.folder / first).names("part=") == ["part=1"]
@@ -174,3 +177,39 @@ def test_a_change_log_shows_current_rows_through_replays_and_compaction(lake, fr
         table.update(frame(*changed), batch_id)
     assert rows_of(table.read()) == [(None, "added"), (1, "new"), (2, "kept")]
     assert len(table.parts()) == 2
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_groups_are_replaced_emptied_and_compacted_at_the_cost_of_the_change(request, root, failing_write, session):
+    spark = request.getfixturevalue(session)
+    table = GroupedTable(Lake(spark, root), "curated/names")
+
+    def offer(*rows):
+        frame = spark.createDataFrame(list(rows), "part int, name string")
+        changed = table.changed(content_stamps(frame, ["part"]), or_empty=table.index.read())
+        table.replace(changed, frame.join(changed, "part", "left_semi"))
+        assert rows_of(table.read()) == list(rows)
+        return table.rows.read().count(), len(table.index.versions())
+
+    assert offer((1, "kept"), (2, "old"), (2, "old"), (3, "gone")) == (4, 1)
+    with failing_write("index"), pytest.raises(ConnectionError):
+        offer((1, "lost"))
+    assert offer((1, "kept"), (2, "new")) == offer((1, "kept"), (2, "new")) == (5, 2)
+    assert offer((1, "kept"), (2, "new"), (3, "back")) == (3, 3)
+
+
+def test_loads_skip_the_cutoffs_that_a_table_has_passed_and_count_on(spark, lake):
+    days = [date(2025, month, 1) for month in (1, 2, 3)]
+    table, rows = lake.appending("staging/days"), spark.createDataFrame([(day,) for day in days], "day date")
+
+    def pending():
+        return pending_loads(table, rows, "day", days[1:])
+
+    def sizes():
+        return [(load.number, load.rows.count(), load.so_far.count()) for load in pending()]
+
+    assert sizes() == [(1, 1, 1), (2, 1, 2), (3, 1, 3)]
+    table.append(rows, **pending()[0].figures)
+    assert sizes() == [(2, 2, 2), (3, 1, 3)]
+    table.append(rows, **pending()[1].figures)
+    assert sizes() == [(4, 3, 3)]

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -6,19 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from groovelake.analytics.ad_accounts import ad_spend_breakdown
 from groovelake.errors import SchemaError
 from groovelake.operations.freshness import zone_bottlenecks
 from groovelake.operations.logins import refresh_daily_stats
 from groovelake.plans.provider_runs import video_end_to_end
-from groovelake.sources.delimited import read_delimited
-from groovelake.sources.documents import read_documents, read_json_lines
+from groovelake.sources.delimited import read_delimited, read_in_blocks
+from groovelake.sources.documents import ROOT, read_documents, read_json_lines
 from groovelake.sources.exports import UNREADABLE, import_export
 from groovelake.sources.fields import Field
-from groovelake.sources.files import newest_files, scan_folder
+from groovelake.sources.files import newest_files
 from groovelake.sources.tables import SCHEMAS, read_table
+from groovelake.sources.zone_folders import PATH, import_zone_folders, with_content
 from tests.support.compare import rows_of
-from tests.support.plans import physical_plan
-from tests.support.tables import lake_file
+from tests.support.plans import largest_partition_share, physical_plan
+from tests.support.tables import lake_file, stored_files
 
 
 @pytest.fixture
@@ -62,20 +65,75 @@ def test_a_bad_line_leaves_its_neighbours_alone(files):
     assert rows_of(lines, "line_no", F.to_json("document")) == [(1, '{"a":"é"}'), (3, None), (4, None), (5, "[2]")]
 
 
-def test_a_folder_tree_becomes_the_file_table(spark, tmp_path):
-    export = "Date,Video Views,Likes\nJune 1,1500,102\n"
-    tree = {"7/landing/video/overview_1_ada.csv": export, "7/raw/ads/dump 1/ads.json": "[]", "notes.txt": "stray"}
-    for path, content in tree.items():
-        (tmp_path / "drops" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "drops" / path).write_text(content)
-    scanned = scan_folder(spark, str(tmp_path / "drops"))
-    assert rows_of(scanned, "account_id", "lake_zone", "service", "folder", "file_name", "content") == [
-        (7, "landing", "video", "", "overview_1_ada.csv", export.encode()),
-        (7, "raw", "ads", "dump 1", "ads.json", b"[]"),
+def test_a_document_larger_than_one_parsed_value_gives_all_its_rows(spark, tables):
+    insights = [{"campaign_id": "c", "ad_id": str(ad), "spend": "1", "note": "x" * 50_000} for ad in range(3000)]
+    file = lake_file("raw/ads/dump_1/insights.json", json.dumps(insights))
+    assert file["size_bytes"] > 150_000_000
+    breakdown = ad_spend_breakdown(spark, tables(lake_files=[file]))
+    assert rows_of(breakdown, "insight_rows", "total_spend") == [(3000, 3000)]
+
+
+def test_oversized_documents_are_read_by_element_judged_strictly_or_refused(files, monkeypatch):
+    def limited(text, parse=F.try_parse_json):
+        return F.when(F.octet_length(text) <= 30, parse(text))
+
+    # The size that one parsed value may have is scaled down, and the flawed documents are corrupted on purpose.
+    monkeypatch.setattr(F, "try_parse_json", limited)
+    monkeypatch.setattr("groovelake.sources.documents.ALWAYS_FITS_BYTES", 10)
+    good = '{"z": 0, "a": {"b": [{"c": 1}, 2, null]}}'
+    read = read_documents(files(good, good + "]", good[:-1], good.replace('"z"', "'z'")), found="a.b", absent="x")
+    assert [row[1:] for row in rows_of(read, "file_id", "well_formed", F.to_json("found"), F.isnull("absent"))] == [
+        (True, '[{"c":1},2,null]', True),
+        *[(False, None, True)] * 3,
     ]
-    scanned.write.parquet(f"{tmp_path}/lake_files.parquet")
-    spark.createDataFrame([], SCHEMAS["artist_roster"]).write.parquet(f"{tmp_path}/artist_roster.parquet")
-    assert rows_of(video_end_to_end(spark, str(tmp_path)), "artist_name", "engagement_rate") == [("ada", 0.068)]
+    for text, lists in ((good, {}), (good, {"found": "z"}), (f"[{good}]", {"found": ROOT})):
+        with pytest.raises(Exception, match="too large to parse"):
+            read_documents(files(text), **lists).select(F.to_json(F.struct("document", *lists))).collect()
+
+
+def test_a_large_file_is_parsed_by_several_tasks_with_the_same_result(cluster, monkeypatch):
+    monkeypatch.setattr("groovelake.sources.delimited.LARGE_FILE_BYTES", 3)
+    monkeypatch.setattr("groovelake.sources.delimited.BLOCK_RECORDS", 7)
+    long = "\ufeff\r\nb,a\r\n" + "".join(f'"{number}\n""x"",",{number}\r\n\n' for number in range(500)) + '"open'
+    contents = [long, "a\n1", "a,b\n", b"a,b\n\xff,1\n", "a\n" + "1\n" * 6]
+    rows = [lake_file(f"landing/ads/{number}", content) for number, content in enumerate(contents)]
+    held, schema = cluster.createDataFrame(rows, SCHEMAS["lake_files"]), {"a": Field("a"), "b": Field("b")}
+    assert rows_of(read_in_blocks(held, schema)) == rows_of(read_delimited(held, schema))
+    assert largest_partition_share(read_in_blocks(held, schema)) < 0.3
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_a_folder_tree_is_imported_repeatably_and_feeds_the_jobs(request, lake, root, tmp_path, session):
+    spark, tree, data_dir = request.getfixturevalue(session), tmp_path / "drops", str(tmp_path / "tables")
+
+    def import_after_writing(files):
+        for path, content in files.items():
+            (tree / path).parent.mkdir(parents=True, exist_ok=True)
+            (tree / path).write_text(content)
+        return rows_of(import_zone_folders(spark, data_dir, str(tree), root), "file_name", "size_bytes", "load_run")
+
+    export = "7/landing/video/overview_1_ada.csv"
+    others = {"7/Raw/ads/dump 1/a/b/_x%41.gz": "[]", "7/raw/ads/.empty": "", "notes.txt": "stray", "07/raw/ads/a": ""}
+    first = [(".empty", 0, 1), ("_x%41.gz", 2, 1)]
+    assert import_after_writing({export: "Date\n", **others}) == [*first, ("overview_1_ada.csv", 5, 1)]
+    assert rows_of(lake.read_report("files_off_layout"), "path") == [("07/raw/ads/a",), ("notes.txt",)]
+
+    changed = {export: "Date,Video Views,Likes\nJune 1,1500,102\n", "8/raw/ads/new": "x"}
+    assert import_after_writing(changed) == [*first, ("new", 1, 2), ("overview_1_ada.csv", 39, 2)]
+    written = stored_files(data_dir)
+    assert len(import_after_writing({})) == 4 and stored_files(data_dir) == written
+
+    stored = read_table(spark, data_dir, "lake_files").where("size_bytes = 2")
+    assert rows_of(stored, *PATH, "content") == [(7, "Raw", "ads", "dump 1/a/b", "_x%41.gz", b"[]")]
+    spark.createDataFrame([], SCHEMAS["artist_roster"]).write.parquet(f"{data_dir}/artist_roster.parquet")
+    assert rows_of(video_end_to_end(spark, data_dir), "artist_name", "engagement_rate") == [("ada", 0.068)]
+
+
+def test_a_file_that_cannot_be_read_has_a_problem_instead_of_content(spark, tmp_path):
+    (tmp_path / "there").write_text("x")
+    listing = spark.createDataFrame([("there",), ("gone",)], "path string")
+    read = rows_of(with_content(listing, str(tmp_path)), "path", "content", F.isnull("problem"))
+    assert read == [("gone", None, False), ("there", b"x", True)]
 
 
 def test_required_columns_are_checked_against_the_files(spark, tmp_path):
@@ -98,13 +156,16 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
         ("ndjson", [], '{"usd_rate": 1.1, "currency": "EUR", "rate_date": "2025-06-01"}', '{"currency": "GB'),
     ],
 )
-def test_a_bulk_export_is_imported_and_its_bad_rows_are_reported(spark, lake, tmp_path, kind, header, good, bad):
+def test_a_bulk_export_counts_once_and_its_bad_rows_are_reported(spark, lake, root, tmp_path, kind, header, good, bad):
     # The bad rows are corrupted on purpose.
     export = tmp_path / f"rates.{kind}"
-    export.write_text("\n".join([*header, bad, "", good]))
-    import_export(lake, str(export), str(tmp_path), "fx_rates", kind)
-    assert rows_of(read_table(spark, str(tmp_path), "fx_rates")) == [("EUR", date(2025, 6, 1), Decimal("1.1"))]
-    assert rows_of(lake.read_report("fx_rates_unreadable_rows"), "export_file", UNREADABLE) == [(export.name, bad)]
+    rate = "EUR", date(2025, 6, 1), Decimal("1.1")
+    for lines, taken in (([bad, "", good], [(1,)]), ([bad, "", good], []), ([good, good], [(2,)])):
+        export.write_text("\n".join([*header, *lines]))
+        assert rows_of(import_export(spark, str(tmp_path), str(export), "fx_rates", kind, root), "row_count") == taken
+        assert rows_of(read_table(spark, str(tmp_path), "fx_rates")) == [rate] * lines.count(good)
+    ((name, text),) = rows_of(lake.read_report("fx_rates_unreadable_rows"), "export_file", UNREADABLE)
+    assert name.endswith(str(export)) and text == bad
 
 
 def test_the_newest_files_are_chosen_without_shuffling_their_content(spark, odd_dir):

@@ -3,7 +3,9 @@
 import json
 from datetime import date
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +14,7 @@ from groovelake.sources.tables import SCHEMAS
 from groovelake.streaming import duplicates, inactivity, ingest, late_rows, masking, rollups
 from groovelake.streaming.inbox import read_inbox
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.concurrent import side_by_side
 from tests.support.tables import lake_file, utc
 
 
@@ -62,6 +65,7 @@ def test_a_folder_table_is_streamed_in_place_and_its_new_files_are_picked_up(spa
 
 
 @pytest.mark.parametrize("job", [job for name, job in find_jobs().items() if name.startswith("stream_")])
+@side_by_side
 def test_an_empty_table_gives_an_empty_result(spark, tables, job):
     assert job(spark, tables()).isEmpty()
 
@@ -119,3 +123,53 @@ def test_a_line_is_masked_once_however_late_or_often_it_is_shipped(lake, deliver
         deliver(masking.mask_shipped_logs, "log_lines", *lines)
     stored = rows_of(masking.masked_lines(lake).read(), "line_no", "message")
     assert stored == [(0, "***REDACTED***"), (1, "***REDACTED***")]
+
+
+def test_no_file_in_the_lake_holds_an_unmasked_secret(spark, tables, root):
+    # The password is made up.
+    line = {"account_id": 1, "log_file": "a.log", "line_no": 1, "logged_at": utc("2025-06-01"), "message": "pwd=dummy"}
+    assert rows_of(masking.stream_log_masking(spark, tables(log_lines=[line]), root), "changed") == [(True,)]
+    files = [path for path in Path(root).rglob("*") if path.is_file()]
+    held = [pq.ParquetFile(it).read().to_pylist() if it.suffix == ".parquet" else it.read_bytes() for it in files]
+    assert "REDACTED" in str(held) and "dummy" not in str(held)
+
+
+def test_a_late_line_does_not_read_the_days_in_between(lake, root, deliver):
+    def lines(*days):
+        return [{"line_no": day, "logged_at": utc(f"2025-06-0{day}")} for day in days]
+
+    deliver(masking.mask_shipped_logs, "log_lines", *lines(1, 2, 3))
+    # The day in between is made unreadable on purpose.
+    for path in Path(root).glob("curated/masked_log_stream/*/logged_on=2025-06-02/*.parquet"):
+        path.write_bytes(b"damaged")
+    deliver(masking.mask_shipped_logs, "log_lines", *lines(1, 4))
+    assert masking.masked_lines(lake).last_commit()["rows"] == 1
+
+
+def test_one_revised_audience_row_writes_one_row(lake, deliver):
+    delivery = {"artist": "ada", "processed_at": utc("2025-07-01")}
+    month = [delivery | {"stat_date": f"2025-06-{day:02}"} for day in range(1, 31)]
+    deliver(ingest.upsert_audience, "audience_days", *month)
+    deliver(ingest.upsert_audience, "audience_days", month[0] | {"streams": 5, "processed_at": utc("2025-07-02")})
+    table = ingest.current_audience(lake)
+    assert table.last_commit()["rows"] == 1 and rows_of(table.read(), "streams") == [(0,)] * 29 + [(5,)]
+
+
+def test_later_files_of_a_folder_table_become_further_deliveries(spark, root, tmp_path):
+    def summary_after(*days, processed_at):
+        rows = [{"artist": "ada", "stat_date": f"2025-06-0{day}", "processed_at": utc(processed_at)} for day in days]
+        writer = spark.createDataFrame(rows, SCHEMAS["video_days"]).write
+        writer.mode("append").parquet(f"{tmp_path}/a b/video_days.parquet")
+        return rows_of(late_rows.stream_late_video_rows(spark, f"{tmp_path}/a b", root))
+
+    assert summary_after(2, processed_at="2025-06-03") == [("ada", 1, 0, 0, 0, date(2025, 6, 2))]
+    for _ in range(2):
+        assert summary_after(1, 5, processed_at="2025-06-06") == [("ada", 2, 1, 0, 1, date(2025, 6, 5))]
+
+
+def test_a_registered_stream_takes_a_lateness(spark, tables, root):
+    readings = []
+    for day in ("2025-01-01", "2025-06-01", "2025-06-02", "2025-01-01"):
+        readings.append({"video_id": len(readings), "artist": "ada", "observed_at": utc(day)})
+        totals = rollups.stream_video_daily_rollup(spark, tables(video_posts=readings), root, lateness="7 days")
+    assert rows_of(totals, "videos") == [(1,)] * 3

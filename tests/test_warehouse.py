@@ -1,13 +1,19 @@
+import json
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from groovelake.plans.warehouse_run import warehouse_full_load
+from groovelake.sinks.lake import Lake
 from groovelake.warehouse import advertising, dimensions, facts
 from tests.support.compare import rows_of
+from tests.support.concurrent import side_by_side
 from tests.support.odd_rows import ROSTER
-from tests.support.tables import utc
+from tests.support.plans import executed_plans
+from tests.support.tables import stored_lines, utc
 
 
 def line(line_id, artist, title, **values):
@@ -41,8 +47,50 @@ def ad_row(record_id, adset_id, clicks, action_type=None, day=date(2025, 6, 1)):
         advertising.pixel_event_fact_load,
     ],
 )
-def test_loading_twice_equals_loading_once(spark, odd_dir, root, load):
-    assert rows_of(load(spark, odd_dir, root)) == rows_of(load(spark, odd_dir, root))
+@side_by_side
+def test_loading_twice_equals_loading_once(spark, odd_dir, load):
+    root = Lake(spark).root.path
+    assert rows_of(load(spark, odd_dir, root).drop("outcome")) == rows_of(load(spark, odd_dir, root).drop("outcome"))
+
+
+@pytest.mark.parametrize("options", [{}, {"cutoffs": ()}])
+def test_an_upsert_tells_what_this_run_did(spark, tables, root, options):
+    def outcomes(*lines):
+        tracks = dimensions.track_dimension_upsert(spark, tables(royalty_lines=list(lines)), root, **options)
+        return [outcome for _, outcome in rows_of(tracks, "track_id", "outcome")]
+
+    first, later = [line(1, "Mia", "A"), line(2, "Mia", "B")], [line(3, "Mia", "B", upc="1"), line(4, "Mia", "C")]
+    assert outcomes(*first) == ["inserted", "inserted"]
+    assert outcomes(*first, *later) == ["unchanged", "filled", "inserted"]
+    assert outcomes(*first, *later) == ["unchanged"] * 3
+
+
+def test_artists_whose_names_differ_only_in_case_have_tracks_of_their_own(spark, tables):
+    roster = [{"alias": "mia1", "artist_name": "MIA"}, {"alias": "mia2", "artist_name": "Mia"}]
+    spellings = [("mia", "one"), ("mia1", "One"), ("mia2", "One"), ("MIA1", " ONE")]
+    lines = [line(number, *spelled, earnings_usd=Decimal(1)) for number, spelled in enumerate(spellings)]
+    loaded = facts.financial_fact_load(spark, tables(royalty_lines=lines, artist_roster=roster))
+    assert rows_of(loaded, "source_id", "artist_id", "track_id") == [(0, None, None), (1, 1, 1), (2, 2, 2), (3, 1, 1)]
+
+
+def test_tracks_of_unknown_artists_are_rejected_and_the_others_listed_in_order(cluster, tables, lake, root):
+    ads = [{"campaign_id": 1, "campaign_name": name} for name in ("THE END - Fade", "The Few - Rise", "Zoe - Up")]
+    lines = [line(1, "Mia", "b"), line(2, "Mia", "A"), line(3, "Abe", "z")]
+    data_dir = tables(royalty_lines=lines, ad_days=ads, video_days=[{"artist": "The Few"}])
+    dimensions.track_dimension_load(cluster, data_dir, root)
+    assert dimensions.dimension(lake, "tracks").read().where("artist_id IS NULL").isEmpty()
+    assert rows_of(lake.read_report("rejected_tracks"), "artist_name", "track_title") == [("THE END", "Fade")]
+    listing = map(json.loads, stored_lines(root, "reports/track_listing/*/*.json"))
+    assert [track["track_title"] for track in listing] == ["z", "A", "b", "Rise", "Up"]
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+@pytest.mark.parametrize("load", [facts.financial_fact_load, warehouse_full_load])
+def test_a_load_reads_the_statements_twice(request, odd_dir, session, load):
+    spark = request.getfixturevalue(session)
+    with executed_plans(spark) as plans:
+        load(spark, odd_dir)
+    assert sum(bool(re.search(r"FileScan.*royalty_l", plan)) for plan in plans) == 2
 
 
 def test_new_artists_are_numbered_after_the_stored_ones(spark, tables, lake, root, failing_write):
@@ -85,6 +133,20 @@ def test_rejected_fact_rows_are_counted_per_artist(spark, tables, lake, root):
     assert rejects == [("Nobody", "unknown_artist", 2), ("bo", "invalid_date", 1)]
 
 
+def test_rejected_audience_days_and_links_are_counted_too(spark, tables, lake, root):
+    days = [("Nobody", date(2025, 6, 1)), ("Nobody", None), ("bo", None), ("bo", date(2025, 6, 1))]
+    data_dir = tables(
+        audience_days=[{"artist": artist, "stat_date": str(day)} for artist, day in days],
+        promo_links=[{"artist": artist, "stat_date": day} for artist, day in days],
+        artist_roster=ROSTER,
+    )
+    for load in (facts.streaming_fact_load, facts.link_fact_load):
+        report = load.__name__.replace("load", "rejects")
+        assert load(spark, data_dir, root).count() == 1
+        rejects = rows_of(lake.read_report(report), "artist", "reason", "row_count")
+        assert rejects == [("Nobody", "unknown_artist", 2), ("bo", "invalid_date", 1)]
+
+
 def test_days_at_both_ends_of_the_calendar_are_loaded_once(spark, tables):
     days = ["0001-01-01", "1582-10-10", "9999-12-31"]
     rows = [
