@@ -29,15 +29,15 @@ IMPORTS = {command.__name__: command for command in (import_zone_folders, import
 
 
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the functions of the job packages that take a session and the input folder."""
+    """All jobs by name: the public functions of the job packages that take a session and the input folder."""
     jobs = {}
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"groovelake.{name}")
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for _, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+            for job, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
-                if function.__module__ == listed.name and parameters[:2] == ["spark", "data_dir"]:
-                    jobs[function.__name__] = function
+                if function.__module__ == listed.name and parameters[:2] == ["spark", "data_dir"] and job[0] != "_":
+                    jobs[job] = function
     return jobs
 
 
