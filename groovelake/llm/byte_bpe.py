@@ -27,13 +27,14 @@ from groovelake.llm.batches import SLICE_BYTES, Columns, add_columns, list_array
 # Letters and numbers are those of the `regex` package, whose Unicode version may be newer than another tokenizer's.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
-MEMO_ENTRIES = 400_000
-MEMO_PIECE_LENGTH = 64
+NO_TOKEN = -1
+# The bounds of a task's memos, which come to about 150 MB.
+MEMO_ENTRIES, MEMO_PIECE_LENGTH, MEMO_PAIRS = 400_000, 64, 2_000_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token ids, which are also merge ranks, by the token's bytes read as Latin-1; and the pattern that splits texts."""
+    """Token ids, which are also merge ranks, by the token's bytes read as Latin-1; and the pattern that cuts texts."""
 
     ranks: dict[str, int]
     pattern: str = SPLIT_PATTERN
@@ -54,54 +55,61 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[str, int], pattern: str, automaton: ahocorasick.Automaton):
         super().__init__()
-        self._ranks, self._automaton = ranks, automaton
-        self._pattern = regex.compile(pattern)
-        self._compatible: dict[tuple[str, str], bool] = {}
+        self._ranks, self._matches, self._pattern = ranks, automaton.iter, regex.compile(pattern)
+        # By id: a token's bytes, the longest token that it begins with, and whether each token seen after it fits.
+        count = max(ranks.values()) + 1
+        self._texts, self._shorter = [""] * count, [NO_TOKEN] * count
+        self._compatible, self._pairs_known = [{} for _ in range(count)], 0
+        for token in automaton.keys():
+            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
+            self._texts[ranks[token]] = token
+            self._shorter[ranks[token]] = next((ranks[text] for text in prefixes if text in automaton), NO_TOKEN)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(text) <= SLICE_BYTES and not self._pattern.groups:
-            return b"".join(map(self.__getitem__, self._pattern.findall(text)))
+            return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
         packed = bytearray()
-        for match in self._pattern.finditer(text):
+        for match in self._pattern.finditer(text, concurrent=False):
             packed += self[match[0]]
         return bytes(packed)
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._backtrack(data)
-        packed = struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-        if len(piece) <= MEMO_PIECE_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
+        whole = self._ranks.get(data)
+        tokens = self._backtrack(data) if whole is None else [whole]
+        packed = struct.pack(f"<{len(tokens)}I", *tokens)
+        # The pieces that are worth keeping come early, so a full memo just admits no more.
+        if len(self) < MEMO_ENTRIES and len(piece) <= MEMO_PIECE_LENGTH:
             self[piece] = packed
         return packed
 
-    def _backtrack(self, data: str) -> list[str]:
-        size, compatible = len(data), self._compatible
-        # Matches come in the order of their ends, so the longest from each position is on top of its stack. Only one
-        # row of compatible tokens leads to a position, so a token that has failed there need never be tried again.
-        untried = [[] for _ in data]
-        for last, token in self._automaton.iter(data):
-            untried[last + 1 - len(token)].append(token)
+    def _backtrack(self, data: str) -> list[int]:
+        size, texts, shorter, compatible = len(data), self._texts, self._shorter, self._compatible
+        # Matches come in the order of their ends, so the longest from each position is written last. Only one row of
+        # compatible tokens leads to a position, so a token that has been tried there need never be tried again.
+        untried = [NO_TOKEN] * size
+        for last, (back, token) in self._matches(data):
+            untried[last - back] = token
         tokens, position = [], 0
         while position < size:
-            if not untried[position]:
-                position -= len(tokens.pop())
+            token = untried[position]
+            if token == NO_TOKEN:
+                position -= len(texts[tokens.pop()])
                 continue
-            token = untried[position].pop()
-            if tokens:
-                fits = compatible.get((tokens[-1], token))
-                if not (self._learn(tokens[-1], token) if fits is None else fits):
-                    continue
-            tokens.append(token)
-            position += len(token)
+            untried[position] = shorter[token]
+            fits = compatible[tokens[-1]].get(token) if tokens else True
+            if fits or (fits is None and self._learn(tokens[-1], token)):
+                tokens.append(token)
+                position += len(texts[token])
         return tokens
 
-    def _learn(self, left: str, right: str) -> bool:
-        if len(self._compatible) >= MEMO_ENTRIES:
-            self._compatible.clear()
-        fits = self._compatible[left, right] = merge_bytes(left + right, self._ranks) == [left, right]
+    def _learn(self, left: int, right: int) -> bool:
+        pair = [self._texts[left], self._texts[right]]
+        fits = merge_bytes("".join(pair), self._ranks) == pair
+        if self._pairs_known < MEMO_PAIRS:
+            self._compatible[left][right] = fits
+            self._pairs_known += 1
         return fits
 
 
@@ -136,11 +144,11 @@ def merge_bytes(data: str, ranks: dict[str, int]) -> list[str]:
 
 
 def build_automaton(ranks: dict[str, int]) -> ahocorasick.Automaton:
-    """An automaton that finds the tokens which merges can produce."""
+    """An automaton that finds the tokens which merges can produce, and gives how far back each starts and its id."""
     automaton = ahocorasick.Automaton()
     for token in ranks:
         if merge_bytes(token, ranks) == [token]:
-            automaton.add_word(token, token)
+            automaton.add_word(token, (len(token) - 1, ranks[token]))
     automaton.make_automaton()
     return automaton
 
