@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from groovelake.analytics.sales import REVENUE_TYPE, sales_totals
 from groovelake.functions.text import trimmed
-from groovelake.operators.joins import absent_from, stack
+from groovelake.operators.joins import newcomers, stack
 from groovelake.operators.roster import with_roster_entry
 from groovelake.runtime import materialize, together
 from groovelake.settings import SALES_ROLLUP_LOADS
@@ -47,7 +47,7 @@ def daily_sales(lines: DataFrame, roster: DataFrame) -> DataFrame:
 def refresh_summary(lake: Lake, load: Load, roster: DataFrame) -> None:
     """Add the dated lines of a load that are not counted yet. Only the summary rows that they reach are written."""
     dated = load.rows.dropna(subset="sale_date")
-    new = absent_from(dated, counted_lines(lake).read_range(dated.select("line_id")), ["line_id"])
+    new = newcomers(dated, counted_lines(lake).read_range(dated.select("line_id")), ["line_id"])
     days = materialize(daily_sales(new, roster))
     stored = sales_summary(lake).read()
     if stored is not None and days.isEmpty():

@@ -115,6 +115,11 @@ def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return candidates.join(wanted, list(keys), "left_semi").select(*rows.columns)
 
 
+def newcomers(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """`absent_from` for wide rows of which few are new. Only their keys, which must not be null, are compared."""
+    return rows if stored is None else among(rows, materialize(absent_from(rows.select(*keys), stored, keys)), keys)
+
+
 def as_of_join(
     rows: DataFrame, quotes: DataFrame, by: str, row_date: str, quote_date: str, spread_by: str
 ) -> DataFrame:

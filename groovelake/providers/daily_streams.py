@@ -7,7 +7,7 @@ from groovelake.functions.dates import parse_date
 from groovelake.functions.numbers import or_zero, parse_nearest_whole
 from groovelake.functions.text import rank_in
 from groovelake.operators.dedup import keep_last
-from groovelake.operators.joins import absent_from, among
+from groovelake.operators.joins import absent_from
 from groovelake.runtime import materialize, together
 from groovelake.sinks.groups import GroupedTable, content_stamps
 from groovelake.sinks.lake import Lake
@@ -85,9 +85,9 @@ def replace_slices(lake: Lake, offered: DataFrame) -> None:
     changed = table.changed(content_stamps(offered, SLICE, dated))
     if table.is_current(changed):
         return
-    replaced = table.read(changed)
+    replaced, rows = table.read(changed), table.rows_of(offered.where(dated), changed)
     with lake.all_or_nothing() as pending:
-        writes = [lambda: curated_table(pending).replace(changed, among(offered.where(dated), changed, SLICE))]
+        writes = [lambda: curated_table(pending).replace(changed, rows)]
         if replaced is not None:
             writes.append(lambda: pending.appending(ARCHIVE_TABLE).append(replaced))
         together(lake.spark, *writes)

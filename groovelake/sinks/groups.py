@@ -39,18 +39,28 @@ class GroupedTable:
             return self.rows.read().drop(PUBLICATION)
         return among(self.rows.read(), index, [*keys, PUBLICATION]).drop(PUBLICATION)
 
+    def last_written(self) -> DataFrame:
+        """The stored rows of the groups that the last write replaced."""
+        return self.rows.read().where(F.col(PUBLICATION) == self.index.last_commit()["number"]).drop(PUBLICATION)
+
     def changed(self, groups: DataFrame, or_empty: DataFrame | None = None) -> DataFrame:
         """Those of `groups`, each with its key, a `stamp` and a `row_count`, that are not stored under that stamp.
 
         A stored group whose key is in `or_empty` but not in `groups` has changed too, to no rows.
         """
         index, keys = self.index.read(), _keys(groups)
-        if index is not None and or_empty is not None:
+        if index is None:
+            return groups
+        if or_empty is not None:
             groups = materialize(groups)
             gone = index.join(or_empty.select(*keys), keys, "left_semi").join(groups, keys, "left_anti")
             groups = stack([groups, gone.select(*keys, F.lit(0).alias(ROW_COUNT))])
         return materialize(absent_from(groups, index, [*keys, STAMP]))
 
+    def rows_of(self, offered: DataFrame, changed: DataFrame) -> DataFrame:
+        """The `offered` rows that belong to the `changed` groups among theirs: all, before the first write."""
+        return among(offered, changed, _keys(changed)) if self.index.exists() else offered
+
     def is_current(self, changed: DataFrame) -> bool:
         """Whether the table exists and no group has `changed`, so that there is nothing to write."""
         return self.index.exists() and changed.isEmpty()

@@ -7,7 +7,6 @@ differ from file to file, go through the file table instead.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovelake.operators.joins import among
 from groovelake.runtime import materialize
 from groovelake.sinks.groups import ROW_COUNT, content_stamps
 from groovelake.sinks.lake import Lake
@@ -48,7 +47,7 @@ def import_export(
     rows, readable = materialize(read_export(spark, export, table, kind, **options)), F.isnull(UNREADABLE)
     target = imported_table(spark, data_dir, table)
     changed = target.changed(content_stamps(rows, ["export_file"], readable))
-    taken = among(rows, changed, ["export_file"])
+    taken = target.rows_of(rows, changed)
     Lake(spark, root).report(f"{table}_unreadable_rows", taken.where(~readable).select("export_file", UNREADABLE))
     target.replace(changed, taken.where(readable).drop(UNREADABLE))
     return changed.select("export_file", ROW_COUNT)

@@ -22,7 +22,7 @@ PATH = ["account_id", "lake_zone", "service", "folder", "file_name"]
 LAYOUT = r"(?s)\A(0|-?[1-9]\d*)/([^/]+)/([^/]+)/(?:(.*)/)?([^/]+)\z"
 # Folders are dealt out to the tasks afresh down to this depth, so that one busy account is listed by many.
 LEVELS = 4
-BYTES_AT_ONCE = 2**24
+BYTES_AT_ONCE, BYTES_PER_TASK = 2**24, 2**28
 
 _ENTRIES = pa.schema({"path": "string", "is_folder": "bool", "size": "int64", "modified_at": pa.timestamp("us", "UTC")})
 _CONTENTS = pa.schema({"content": "binary", "problem": "string"})
@@ -71,7 +71,9 @@ def with_content(listing: DataFrame, path: str) -> DataFrame:
                     yield pa.record_batch(columns, [*batch.schema.names, *_CONTENTS.names])
                     held, size = [], 0
 
-    return _dealt_out(listing).mapInArrow(read, f"{listing.schema.toDDL()}, {from_arrow_schema(_CONTENTS).toDDL()}")
+    tasks = (listing.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK
+    columns = f"{listing.schema.toDDL()}, {from_arrow_schema(_CONTENTS).toDDL()}"
+    return _dealt_out(listing, tasks).mapInArrow(read, columns)
 
 
 def import_zone_folders(spark: SparkSession, data_dir: str, folders: str, root: str | None = None) -> DataFrame:
@@ -121,6 +123,6 @@ def _entries(system: fs.FileSystem, top: str, folder: str, recursive: bool) -> l
     ]
 
 
-def _dealt_out(entries: DataFrame) -> DataFrame:
+def _dealt_out(entries: DataFrame, tasks: int = 0) -> DataFrame:
     """Spread entries over all cores. They are tiny beside the work that they stand for, so Spark would merge them."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+    return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), "path")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groovelake.functions.dates import month_start, parse_date
 from groovelake.functions.numbers import or_zero, rounded_ratio
 from groovelake.operators.dedup import keep_last
-from groovelake.operators.joins import among, lookup
+from groovelake.operators.joins import lookup
 from groovelake.runtime import materialize, together
 from groovelake.sinks.groups import ROW_COUNT, GroupedTable, content_stamps
 from groovelake.sinks.lake import Lake
@@ -51,7 +51,8 @@ def load_ad_records(lake: Lake, records: DataFrame, roster: DataFrame) -> None:
     if export_facts(lake).is_current(changed):
         return
     cents = F.bround(F.col("spend_usd").try_cast("decimal(38,18)"), 2)
-    revised = among(records, changed, CAMPAIGN_DAY).withColumns({"month": month_start("stat_date"), "spend_usd": cents})
+    revised = export_facts(lake).rows_of(records, changed)
+    revised = revised.withColumns({"month": month_start("stat_date"), "spend_usd": cents})
     sums = [F.try_sum(name).try_cast(kind).alias(name) for name, kind in MEASURES.items()]
     days = (
         revised.groupBy(*CAMPAIGN_DAY, "month")

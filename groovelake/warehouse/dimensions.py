@@ -196,13 +196,21 @@ def load_tracks(lake: Lake, mentions: DataFrame, per_artist: bool = False) -> Da
         named = mentions.withColumn("artist_name", F.col("precedence.artist_name")).drop("artist_key")
         mentions = lookup(named, separate_artist_keys(lake), ["artist_name"], spread_by="title_key", how="inner")
     catalogue = track_catalogue(mentions, table.read())
-    keyed = materialize(lookup(catalogue, artist_keys(lake), ["artist_name"], spread_by="title_key", costly=True))
-    offered = keyed.dropna(subset="artist_id").withColumn("load_run", F.lit(table.next_number()))
-    steps = [lambda: merge_members(table, offered, TRACK_KEY, "track_id", fill=CODES)]
-    if not per_artist:
-        rejected = keyed.where(F.isnull("artist_id")).select("artist_name", "track_title")
-        steps.append(lambda: lake.report("rejected_tracks", rejected))
-    return together(lake.spark, *steps)[0]
+    keyed = lookup(catalogue, artist_keys(lake), ["artist_name"], spread_by="title_key", costly=True)
+
+    def merge(known: DataFrame) -> DataFrame:
+        offered = known.withColumn("load_run", F.lit(table.next_number()))
+        return merge_members(table, offered, TRACK_KEY, "track_id", fill=CODES)
+
+    if per_artist:
+        return merge(keyed)
+    keyed, unknown = materialize(keyed), F.isnull("artist_id")
+    tracks, _ = together(
+        lake.spark,
+        lambda: merge(keyed.where(~unknown)),
+        lambda: lake.report("rejected_tracks", keyed.where(unknown).select("artist_name", "track_title")),
+    )
+    return tracks
 
 
 def track_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

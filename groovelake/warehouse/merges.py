@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groovelake.functions.numbers import total, totals
 from groovelake.functions.text import folded, trimmed
-from groovelake.operators.joins import absent_from, among, lookup, stack
+from groovelake.operators.joins import absent_from, among, lookup, newcomers, stack
 from groovelake.operators.ranking import number_rows
 from groovelake.operators.roster import with_roster_entry
 from groovelake.runtime import materialize, together
@@ -34,7 +34,7 @@ class Catalogue:
 def load_as_spelled(lake: Lake, lines: DataFrame) -> None:
     """Add one fact per line that the catalogue lacks, after an artist for each new spelling and their new tracks."""
     stored = Catalogue(lake).facts
-    new = absent_from(lines, stored.read(), ["line_id"]).select(
+    new = newcomers(lines, stored.read(), ["line_id"]).select(
         "line_id", "earnings_usd", trimmed("artist").alias("spelling"), folded("title").alias("title_key")
     )
     new = new.fillna("")

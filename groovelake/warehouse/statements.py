@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groovelake.functions.dates import month_start
-from groovelake.operators.joins import absent_from, among, stack
+from groovelake.operators.joins import absent_from, stack
 from groovelake.providers.distro_a import SERVICE
 from groovelake.runtime import together
 from groovelake.sinks.groups import GroupedTable, content_stamps
@@ -38,7 +38,7 @@ def load_statements(lake: Lake, statements: DataFrame, senders: DataFrame, roste
     changed = statement_facts(lake).changed(content_stamps(statements, ["account_id"]), or_empty=senders)
     if statement_facts(lake).is_current(changed):
         return
-    lines = among(statements, changed, ["account_id"]).withColumns(
+    lines = statement_facts(lake).rows_of(statements, changed).withColumns(
         {"distributor": F.lit(SERVICE), "line_id": F.col("row_no")}
     )
     variants = dimensions.line_variants(lines)
@@ -59,7 +59,7 @@ def load_statements(lake: Lake, statements: DataFrame, senders: DataFrame, roste
 
 def _refresh_profit(lake: Lake, accounts: DataFrame) -> None:
     figures = {"transactions": F.count("*"), **facts.revenue_and_expenses(), "net": F.sum("amount")}
-    booked = statement_facts(lake).read(accounts).groupBy("account_id")
+    booked = statement_facts(lake).last_written().groupBy("account_id")
     profit = booked.agg(*[figure.alias(name) for name, figure in figures.items()])
     if (stored := profit_report(lake).read()) is not None:
         profit = stack([absent_from(stored, accounts, ["account_id"]), profit])

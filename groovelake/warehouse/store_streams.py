@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groovelake.errors import ReconciliationError
 from groovelake.functions.dates import month_start
 from groovelake.functions.numbers import total
-from groovelake.operators.joins import among, lookup, stack
+from groovelake.operators.joins import lookup, stack
 from groovelake.providers.daily_streams import SLICE
 from groovelake.runtime import together
 from groovelake.sinks.groups import ROW_COUNT, GroupedTable, content_stamps
@@ -31,13 +31,13 @@ def load_store_streams(lake: Lake, days: DataFrame) -> DataFrame:
             lambda: load_platforms(pending, stores=STORES),
         )
         if not stream_facts(lake).is_current(changed):
-            revised = among(days, changed, SLICE)
+            revised = stream_facts(lake).rows_of(days, changed)
             per_store = revised.withColumnsRenamed({f"{store}_streams": store for store in STORES}).unpivot(
                 [*SLICE, "stat_date"], STORES, "platform", "streams"
             )
             keyed = lookup(per_store, platform_keys(pending), ["platform"], spread_by="stat_date")
             stream_facts(pending).replace(changed, keyed.withColumn("month", month_start("stat_date")))
-            reconcile(stream_facts(pending).read(changed), revised)
+            reconcile(stream_facts(pending).last_written(), revised)
     return stream_facts(lake).read().select(*SLICE, "platform", "stat_date", "platform_id", "streams")
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from groovelake.analytics.ad_return import track_ad_return
 from groovelake.analytics.artists import artist_collaborations, artist_name_cleanup
+from groovelake.analytics.finance import bank_currency_conversion
 from groovelake.analytics.impact import campaign_lift
 from groovelake.analytics.rollups import sales_rollup_refresh, sales_summary
 from tests.support.compare import rows_of
@@ -42,6 +43,17 @@ def test_the_name_cleanup_counts_the_lines_that_it_changes(spark, tables, lake,
     assert counts == [(5, 2, 2)]
 
 
+def test_entries_without_a_rate_are_reported(spark, tables, lake, root):
+    entry = {"amount": Decimal(5), "entry_date": date(2025, 1, 2)}
+    entries = [entry | {"entry_id": number, "currency": it} for number, it in enumerate(["USD", "EUR", "GBP", None])]
+    rates = [
+        {"currency": currency, "rate_date": date(2025, 1, day), "usd_rate": Decimal(2)}
+        for currency, day in (("EUR", 2), ("GBP", 3))
+    ]
+    bank_currency_conversion(spark, tables(bank_entries=entries, fx_rates=rates), root)
+    assert rows_of(lake.read_report("bank_entries_without_rate"), "entry_id", "currency") == [(2, "GBP")]
+
+
 def test_a_tracks_return_counts_net_earnings_from_its_first_ad_day(spark, tables, lake, root):
     names = ["MIA - One - Broad", "Mia - one", "Mia - Streaming"]
     ad = {"stat_date": date(2025, 5, 10), "spend_usd": Decimal(5), "record_id": 1}

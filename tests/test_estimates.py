@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from groovelake.analytics.attribution import multi_touch_attribution
@@ -187,8 +188,9 @@ def test_predicted_views_beat_the_mean_without_seeing_later_results(spark, sampl
     assert_same_rows(rows_of(again, "video_id", PREDICTION), rows_of(predicted, "video_id", PREDICTION))
 
 
-def test_every_later_video_gets_a_finite_prediction(spark, odd_dir):
-    predictions = video_views_prediction(spark, odd_dir).toPandas()
+def test_every_later_video_gets_a_finite_prediction(spark, odd_dir, lake, root):
+    predictions = video_views_prediction(spark, odd_dir, root, category_slots=512).toPandas()
+    assert LinearRegressionModel.load(lake.read_report("video_views_error").first().model).numFeatures > 512
     assert predictions[LABEL].isna().any() and np.isfinite(predictions[PREDICTION]).all()
 
 

@@ -16,6 +16,7 @@ from groovelake.providers import ads_daily, ads_dumps, audience, daily_streams,
 from groovelake.providers.ads_activity import campaign_activity_state, campaigns_to_poll
 from groovelake.providers.promotion import promoted_files
 from groovelake.providers.video_migration import video_schema_migration
+from groovelake.providers.video_profiles import FOLLOWER_WORDS, first_positive_member
 from tests.support.compare import rows_of
 from tests.support.odd_rows import ROSTER
 from tests.support.plans import executed_plans
@@ -82,6 +83,18 @@ def test_video_staging_resumes_and_repeats_without_doubling(spark, odd_dir, lake
     assert len(runs) == 4 and runs[-1][2] == len(read_rows(odd_dir, "video_days"))
 
 
+def test_a_follower_count_is_found_at_any_depth_and_judged_as_near_the_top():
+    def search(text, depth):
+        return first_positive_member('{"a":[' * depth + text + "]}" * depth, FOLLOWER_WORDS)
+
+    # Most of these payloads are corrupted on purpose.
+    flawed = ["1,", ",1", "{,}", '{"a"}', '{"a":1,}', "{1:2}", "[}", "1 2", "NaN", "01", '"a', "]", '{"a":}', "[] []"]
+    for text in (' {"fans": 0, "": [[], {}, null, true], "Fans" : 7.9e1}\n', "", *flawed):
+        near, deep = search(text, 1), search(text, 20_000)
+        assert (deep["readable"], deep.get("value")) == (text not in flawed, near.get("value"))
+    assert search('{"fans": 3}', 20_000) == {"readable": True, "value": 3, "path": b"a." * 20_000 + b"fans"}
+
+
 def test_migration_plans_backs_up_and_rewrites(spark, tables, lake, root):
     old = 'note,Artist,date,reach,likes\n"a,b",ada,2024-01-01,5,\n'
     data_dir = tables(lake_files=[lake_file("staging/video/video_1.csv", old)])

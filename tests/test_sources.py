@@ -131,7 +131,7 @@ def test_a_folder_tree_is_imported_repeatably_and_feeds_the_jobs(request, lake,
 
 def test_a_file_that_cannot_be_read_has_a_problem_instead_of_content(spark, tmp_path):
     (tmp_path / "there").write_text("x")
-    listing = spark.createDataFrame([("there",), ("gone",)], "path string")
+    listing = spark.createDataFrame([("there", 1), ("gone", 1)], "path string, size bigint")
     read = rows_of(with_content(listing, str(tmp_path)), "path", "content", F.isnull("problem"))
     assert read == [("gone", None, False), ("there", b"x", True)]
 
