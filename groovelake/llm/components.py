@@ -30,10 +30,16 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
+    def smallest(self, nodes: np.ndarray) -> np.ndarray:
+        """For each position, the smallest of the `nodes` in its set."""
+        least = nodes.copy()
+        np.minimum.at(least, self.roots, nodes)
+        return least[self.roots]
+
     def links(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each merged node beside its root: fewer links than nodes, however many pairs were merged."""
-        merged = np.flatnonzero(self.roots != np.arange(len(nodes)))
-        return nodes[merged], nodes[self.roots[merged]]
+        """Each node beside the `smallest` of its set: fewer links than nodes, however many pairs were merged."""
+        least = self.smallest(nodes)
+        return nodes[nodes != least], least[nodes != least]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
