@@ -13,7 +13,8 @@ from groovelake.sinks.lake import Lake
 
 # What the index holds about a group besides its key.
 STAMP, ROW_COUNT, PUBLICATION = "stamp", "row_count", "publication"
-MAX_PARTS = 50
+# Compacting rewrites every row, so a table without much to gain from it is left alone for years of nightly runs.
+MAX_PARTS = 1000
 
 
 class GroupedTable:

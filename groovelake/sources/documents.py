@@ -13,7 +13,7 @@ from groovelake.sources.files import strict_text, without_mark
 
 # The path of a document that is itself a list.
 ROOT = ""
-# A VARIANT holds 128 MiB, which is less than four times this. A shorter text that does not parse is malformed.
+# A VARIANT holds 128 MiB and is at most four times its text, so a shorter text that does not parse is malformed.
 ALWAYS_FITS_BYTES = 2**25
 TOO_LARGE = "a well-formed JSON value is too large to parse and is no list that could be read element by element"
 

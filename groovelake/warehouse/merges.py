@@ -34,10 +34,11 @@ class Catalogue:
 def load_as_spelled(lake: Lake, lines: DataFrame) -> None:
     """Add one fact per line that the catalogue lacks, after an artist for each new spelling and their new tracks."""
     stored = Catalogue(lake).facts
-    new = newcomers(lines, stored.read(), ["line_id"]).select(
-        "line_id", "earnings_usd", trimmed("artist").alias("spelling"), folded("title").alias("title_key")
+    new = (
+        newcomers(lines, stored.read(), ["line_id"])
+        .select("line_id", "earnings_usd", trimmed("artist").alias("spelling"), folded("title").alias("title_key"))
+        .fillna("")
     )
-    new = new.fillna("")
     pairs = materialize(new.groupBy(*SPELLED).agg(F.count("*").alias("_rows")))
     if stored.is_current(pairs):
         return
