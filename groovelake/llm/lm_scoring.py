@@ -23,8 +23,8 @@ from groovelake.runtime import materialize
 # A word is frequent if it makes up one in so many of all. That is also the most there can be.
 FREQUENT_WORDS = 1 << 21
 FREQUENT_WORD_BYTES = 32
-TEXT_SLICE_BYTES, LATTICE_SLICE_BYTES = 1 << 23, 1 << 17
-WORDS_PER_TALLY = 1 << 21
+TEXT_SLICE_BYTES, LATTICE_SLICE_BYTES = 1 << 21, 1 << 17
+WORDS_PER_TALLY = 1 << 20
 # What a word adds to a text's figures. The word table and the texts' partial sums both have these columns.
 MEASURES = ("n_known", "base_score", "score")
 
