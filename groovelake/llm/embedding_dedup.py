@@ -217,8 +217,8 @@ def _join_tile(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
             ends = np.nonzero(close)
             forest.merge(left[ends[0]], right[ends[1]])
 
-    nodes = rows["node"].to_numpy()
-    return pa.table({"rank": rows["rank"], "node": nodes, "other": nodes[forest.roots], "links": links}).filter(links > 0)
+    other = forest.smallest(rows["node"].to_numpy())
+    return pa.table({"rank": rows["rank"], "node": rows["node"], "other": other, "links": links}).filter(links > 0)
 
 
 def _scaled_rows(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
