@@ -111,12 +111,13 @@ def principal_axes(rows: DataFrame, count: int) -> np.ndarray:
 def close_block_pairs(ordered: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
     """The pairs of blocks, `first` <= `second`, whose bounding boxes come within `epsilon` of each other.
 
-    It starts with the whole sequence paired with itself. Each step divides one side of every pair into `FAN_OUT`
+    It starts with the whole sequence paired with itself. Each step divides both sides of every pair into `FAN_OUT`
     intervals and drops the pairs that are provably distant, so their blocks are never listed.
     """
 
     def boxes(rows: DataFrame, key: str, low: str, high: str) -> DataFrame:
-        lows, highs = ([pick(F.col(name)[at]) for at in range(dimensions)] for pick, name in ((F.min, low), (F.max, high)))
+        lows = [F.min(F.col(low)[at]) for at in range(dimensions)]
+        highs = [F.max(F.col(high)[at]) for at in range(dimensions)]
         bounded = rows.groupBy(F.col(key).alias("at")).agg(F.array(*lows).alias("low"), F.array(*highs).alias("high"))
         return bounded.withColumn("within", F.expr(f"at div {FAN_OUT}"))
 
@@ -131,6 +132,9 @@ def close_block_pairs(ordered: DataFrame, dimensions: int, epsilon: float) -> Da
     ]
     pairs = ordered.sparkSession.range(1).select(F.col("id").alias("first"), F.col("id").alias("second"))
     for level in reversed(levels):
+        if level is not levels[-1]:
+            # A pair is tiny beside the pairs that come of it, so Spark would leave them all in one task.
+            pairs = pairs.repartition(ordered.sparkSession.sparkContext.defaultParallelism, "first", "second")
         pairs = (
             pairs.join(level.alias("a"), F.col("first") == F.col("a.within"))
             .join(level.alias("b"), F.col("second") == F.col("b.within"))
@@ -163,7 +167,7 @@ def _halves(interval: Interval) -> list[Interval]:
 
 
 def _usable_rows(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Each row's `id` and its `vector`, which is null if it cannot link. Single precision is not widened for storage."""
+    """Each row's `id` and its `vector`, which is null if it cannot link. Single precision is stored as it is."""
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
     vector = F.col("vector") if rows.dtypes[1][1] == "array<float>" else F.col("vector").cast("array<double>")
     # Spark orders NaN above infinity.

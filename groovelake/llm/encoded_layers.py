@@ -165,7 +165,8 @@ def _decompressed(layer: Layer, budget: int) -> Iterator[Layer]:
             content, used = _inflate(magic.lastgroup, data[magic.start() :], budget + 1)
         except CODEC_ERRORS:
             content, used = b"", None
-        yield Layer(content, layer, magic.lastgroup, _always((magic.start(), magic.start() + used if used else len(data))))
+        span = magic.start(), magic.start() + used if used else len(data)
+        yield Layer(content, layer, magic.lastgroup, _always(span))
         position = magic.start() + (used or 1)
 
 

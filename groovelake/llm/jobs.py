@@ -1,4 +1,8 @@
-"""Each corpus operator applied to its whole table. The tables are Parquet, named as in `SCHEMAS`."""
+"""Each corpus operator applied to its whole table.
+
+The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality), `benchmark` (item_id, text), `embeddings`
+(vec_id, embedding) and `pages` (page_id, url, html). Each is a Parquet file or folder, and may have more columns.
+"""
 
 import os
 from pathlib import Path
@@ -25,13 +29,6 @@ from groovelake.llm.subword_model import SubwordModel
 from groovelake.runtime import shared_folder
 from groovelake.sources.tables import table_path
 
-SCHEMAS = {
-    "benchmark": "item_id bigint, text string",
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
 BPE_RANKS, SUBWORD_PIECES = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 ALLOWED_URLS, BLOCKED_URLS = ("example.net/en/", "org/fr/"), ("net/", "example.com/de/")
 

@@ -82,7 +82,8 @@ def train_language_model(
         .withColumn("id", F.col("text"))
     )
     candidates = subword_model.draw_candidates(labelled, training.max_examples).where(F.col("text").rlike(r"\p{L}"))
-    bags, rows = subword_model.collect_bags(_with_excerpts(subword_model.bounded_sample(candidates, training)), FEATURES)
+    sample = subword_model.bounded_sample(candidates, training)
+    bags, rows = subword_model.collect_bags(_with_excerpts(sample), FEATURES)
 
     languages = sorted({row["label"] for row in rows})
     targets = np.array([languages.index(row["label"]) for row in rows], int)

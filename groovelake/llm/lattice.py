@@ -83,7 +83,8 @@ class Lattice:
 
         # Arcs that leave equally deep in their words do not depend on each other, and are taken in one step.
         sources, targets, pieces = map(np.concatenate, zip(*arcs))
-        depths = (np.arange(len(data)) - np.repeat(self.firsts, self.sizes)).astype(np.min_scalar_type(self.sizes.max()))
+        depths = np.arange(len(data)) - np.repeat(self.firsts, self.sizes)
+        depths = depths.astype(np.min_scalar_type(self.sizes.max()))
         order = np.argsort(depths[sources], kind="stable")
         self.sources, self.targets, self.pieces = sources[order], targets[order], pieces[order]
         self._bounds = np.concatenate([[0], np.cumsum(np.bincount(depths[sources]))])

@@ -157,7 +157,7 @@ def draw_candidates(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 
 def bounded_sample(candidates: DataFrame, training: Training) -> DataFrame:
-    """The distinct pairs of `text` and `label` that fit the bounds of `training`, taken in the order of their `draw`."""
+    """The distinct pairs of `text` and `label` that fit the bounds of `training`, in the order of their `draw`."""
     examples = materialize(
         candidates.groupBy("text", "label")
         .agg(F.min("draw").alias("draw"))

@@ -47,7 +47,7 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).cast("bigint").alias("page_id"),
         text_of(url_col).alias("url"),
-        F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
+        F.coalesce(F.col(html_col).cast("string").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumns({"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")})
     rows = rows.withColumn("capture", F.md5(F.concat_ws(" ", F.hex("digest"), F.isnull("page_id"), "page_id", "url")))
 

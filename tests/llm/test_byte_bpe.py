@@ -28,14 +28,16 @@ def own_encoder(vocabulary):
 
 def library_encoder(vocabulary):
     ranks = {token.encode("latin-1"): rank for token, rank in vocabulary.ranks.items()}
-    return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_random_text_is_encoded_as_tiktoken_does(vocabulary, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MEMO_ENTRIES", 500)
     random, own, library = Random(8), own_encoder(vocabulary), library_encoder(vocabulary)
     tokens = [token.encode("latin-1").decode(errors="ignore") for token in vocabulary.ranks]
-    for parts in (tokens, list("aab \n\t's1é"), ["'ll", "'S", "  ", "\r\n", "\x1c", "\x85", "\u2028", "٣", "½", "e\u0301"]):
+    awkward = ["'ll", "'S", "  ", "\r\n", "\x1c", "\x85", "\u2028", "٣", "½", "e\u0301"]
+    for parts in (tokens, list("aab \n\t's1é"), awkward):
         for _ in range(1500):
             text = "".join(random.choices(parts, k=random.randrange(30)))
             assert own(text) == library(text), text

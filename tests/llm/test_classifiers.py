@@ -93,7 +93,8 @@ def test_odd_labels_are_ignored_and_only_poor_documents_go(spark):
     docs = frame(spark, [*((seed, text(seed)) for seed in range(40)), (41, None), (None, "no id")])
     labels = [*((seed, seed % 2) for seed in range(42)), (1, 1), (2, None), (3, 7), (None, 0), (5, 0)]
     model = train_quality_model(docs, frame(spark, labels, LABELS), training=QUICK)
-    fresh = [(seed, text(seed), "clash", "clash") for seed in (100, 101, 101, 102)] + [(None, prose(1, 90_000), None, None)]
+    fresh = [(seed, text(seed), "clash", "clash") for seed in (100, 101, 101, 102)]
+    fresh.append((None, prose(1, 90_000), None, None))
     kept = drop_poor_documents(frame(spark, fresh, "doc_id bigint, text string, predicted string, row string"), model)
     assert_same_rows(rows_of(kept), [fresh[1], fresh[2], fresh[4]])
     for score, predicted in rows_of(score_quality(frame(spark, enumerate(ODD_TEXTS)), model), "score", "predicted"):

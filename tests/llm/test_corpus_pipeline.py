@@ -11,6 +11,8 @@ from tests.support.compare import rows_of
 from tests.support.plans import scale_hazards
 from tests.support.tables import read_rows
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 @pytest.fixture(scope="module")
 def clean_texts(sample_dir):
@@ -18,7 +20,8 @@ def clean_texts(sample_dir):
     good = {row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"] == 1}
     unwanted = ["=", "AKIA", *(item["text"] for item in read_rows(sample_dir, "benchmark"))]
     texts = [row["text"] for row in read_rows(sample_dir, "documents") if row["doc_id"] in good]
-    return list({text[-50:]: text for text in texts if len(text) > 3000 and not any(map(text.count, unwanted))}.values())
+    by_ending = {text[-50:]: text for text in texts if len(text) > 3000 and not any(map(text.count, unwanted))}
+    return list(by_ending.values())
 
 
 def run_stages(spark, docs, data_dir):
@@ -45,7 +48,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(cluster, sa
     }
     rows = [(doc_id, text, None, None, len(text)) for doc_id, text in [*texts.items(), (1, a)]]
     clashing = dict.fromkeys(["score", "fingerprint", "id", "secrets", "token_ids"], F.lit("clash"))
-    results = run_stages(cluster, frame(cluster, rows, jobs.SCHEMAS["documents"]).withColumns(clashing), sample_dir)
+    results = run_stages(cluster, frame(cluster, rows, DOCUMENTS).withColumns(clashing), sample_dir)
     assert [[doc_id for (doc_id,) in rows_of(docs, "doc_id")] for docs in results.values()] == [
         [None, 1, 1, 3, 4, 5, 6],
         [None, 1, 5, 6],
@@ -59,12 +62,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(cluster, sa
 
 @pytest.mark.parametrize(("stage", "kept"), [(1, [1, 3]), (2, [1, 2, 3]), (3, [1, 2, 3]), (4, [1, 2, 3])])
 def test_later_stages_take_null_empty_and_very_long_texts(spark, sample_dir, clean_texts, stage, kept):
-    docs = frame(spark, [(1, None), (2, ""), (3, clean_texts[0] * 200)], jobs.SCHEMAS["documents"])
+    docs = frame(spark, [(1, None), (2, ""), (3, clean_texts[0] * 200)], DOCUMENTS)
     assert rows_of(corpus_pipeline.STAGES[stage][1](spark, docs, sample_dir), "doc_id") == [(key,) for key in kept]
 
 
 def test_an_empty_table_passes_every_stage(spark, sample_dir):
-    results = run_stages(spark, frame(spark, [], jobs.SCHEMAS["documents"]), sample_dir)
+    results = run_stages(spark, frame(spark, [], DOCUMENTS), sample_dir)
     assert all(docs.isEmpty() for docs in results.values())
 
 

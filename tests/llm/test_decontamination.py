@@ -19,8 +19,8 @@ ORIGINAL = QUESTION.format("Tom", 3, "km", "Ann", "Tom", 12)
 
 def test_numbers_names_and_units_become_typed_placeholders():
     shown = Templater().render("The shop in Köln sold Émile twelve kg, in 3m, for $1,200.50 or 5%. A mile of CAPS!")
-    expected = "the shop in <NAME> sold <NAME> <NUMBER> <UNIT> in <NUMBER> <UNIT> for <UNIT> <NUMBER> or <NUMBER> <UNIT>"
-    assert shown == f"{expected} a mile of caps"
+    start = "the shop in <NAME> sold <NAME> <NUMBER> <UNIT> in <NUMBER> <UNIT>"
+    assert shown == f"{start} for <UNIT> <NUMBER> or <NUMBER> <UNIT> a mile of caps"
 
 
 def test_copies_and_consistent_variants_are_caught_and_nothing_else(cluster):
@@ -71,7 +71,8 @@ def test_odd_and_repeated_rows_each_get_a_result(spark):
     clean, dirty = [*enumerate(ODD_TEXTS), (3, "one")], [(50, ORIGINAL), (50, ORIGINAL), (None, ORIGINAL)]
     docs = frame(spark, clean + dirty).withColumns(dict.fromkeys(["id", "item_id", "contaminated"], F.lit("clash")))
     benchmark = frame(spark, [(None, ORIGINAL)], ITEMS)
-    expected = [(doc_id, False, 0, 0, 0, None) for doc_id, _ in clean] + [(key, True, 1, 17, 0, None) for key, _ in dirty]
+    expected = [(doc_id, False, 0, 0, 0, None) for doc_id, _ in clean]
+    expected += [(doc_id, True, 1, 17, 0, None) for doc_id, _ in dirty]
     assert_same_rows(rows_of(contamination_report(docs, benchmark)), expected)
     assert_same_rows(rows_of(drop_contaminated(docs, benchmark)), [(*row, *["clash"] * 3) for row in clean])
 

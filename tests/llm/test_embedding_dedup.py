@@ -43,7 +43,7 @@ def test_odd_vectors_link_with_nothing_and_extreme_ones_do(spark):
     rows += [(30, [1.0, 0.0, 0.0]), (31, [1.0, 0.0, 0.1]), (32, [1.0])]
     vectors = frame(spark, rows, VECTORS).withColumns(dict.fromkeys(["vector", "kept", "rank"], F.lit("clash")))
     expected = [(vec_id, 0, vec_id, True) for vec_id in (*range(14), None, 23, 32)]
-    expected += [(20, 3, 20, True), (21, 3, 20, False), *[(22, 3, 20, False)] * 2, (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(vec_id, 3, 20, vec_id == 20) for vec_id in (20, 21, 22, 22)] + [(30, 1, 30, True), (31, 1, 30, False)]
     assert_same_rows(rows_of(near_duplicate_vectors(vectors, block_size=3)), expected)
 
 

@@ -106,7 +106,8 @@ def test_a_compression_bomb_is_reported_rather_than_unpacked():
 def test_damaged_and_ordinary_text_gives_nothing():
     # The streams are cut and corrupted on purpose.
     damaged = [base64.b64encode(codec.compress(bytes(99))[:12] + b"\xff" * 9).decode() for codec in CODECS.values()]
-    assert not any(map(scan_text, [*damaged, prose(5, 5000), r"50% off &amp; \uD800 %zz &#9999999; &nosuch; \U000fffff"]))
+    odd_escapes = r"50% off &amp; \uD800 %zz &#9999999; &nosuch; \U000fffff"
+    assert not any(map(scan_text, [*damaged, prose(5, 5000), odd_escapes]))
 
 
 def test_long_runs_of_one_kind_take_linear_time():
@@ -119,7 +120,7 @@ def test_long_runs_of_one_kind_take_linear_time():
 
 def test_the_base_columns_of_odd_rows_match_the_plain_patterns(spark, tmp_path):
     random = Random(3)
-    parts = ["Token", "API_key", "apikey", "paſſword", "toKen", "=", ":", " ", "'", '"', "ab", "é", HEX[:12], "AKIA", "A1" * 4]
+    parts = ["Token", "API_key", "apikey", "paſſword", "to\u212aen", *"=: '\"é", "ab", HEX[:12], "AKIA", "A1" * 4]
     texts = [*ODD_TEXTS, f"{prose(1, 200_000)} token={HEX}", "token=a=token=dummy1", f"secret: {ACCESS_KEY}%41"]
     texts = dict(enumerate(texts + ["".join(random.choices(parts, k=200)) for _ in range(300)]))
     frame(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")

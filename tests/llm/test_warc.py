@@ -105,7 +105,8 @@ def test_files_hold_one_gzip_member_per_record_and_payloads_come_back_exactly(sp
         assert header.startswith(b"WARC/1.1\r\n") and header.endswith(b"Content-Length: %d" % (len(block) - 4))
     captures = assemble_transactions(read_records(spark, f"{tmp_path}/out"))
     uris = ["http://a.test/é%20x%0D%0AInjected:%201#top", "about:blank", "about:blank"]
-    found = rows_of(captures, metadata_value("page-id").cast("int"), "target_uri", "response.payload", "response.intact")
+    page_ids = metadata_value("page-id").cast("int")
+    found = rows_of(captures, page_ids, "target_uri", "response.payload", "response.intact")
     assert_same_rows(found, [(page_id, uri, html.encode(), True) for (page_id, _, html), uri in zip(pages, uris)])
     with pytest.raises(AnalysisException, match="already exists"):
         write_archives(frame(spark, pages[:1], PAGES), f"{tmp_path}/out")
