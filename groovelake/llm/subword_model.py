@@ -23,6 +23,7 @@ NO_FEATURE, REPEATED = 0, 1
 # The 32-bit FNV prime, and the multiplier of Fibonacci hashing.
 STEP, SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 MAX_CLASSES = 4096
+SAMPLE_TASKS = 8
 # The output layer is shared by all examples, so it takes smaller steps than the embeddings.
 OUTPUT_RATE = 0.02
 
@@ -170,7 +171,8 @@ def bounded_sample(candidates: DataFrame, training: Training) -> DataFrame:
             room -= size
     spark = candidates.sparkSession
     keys = spark.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
-    return examples.join(F.broadcast(keys), "key", "left_semi").select("key", "text", "label")
+    sample = examples.join(F.broadcast(keys), "key", "left_semi").select("key", "text", "label")
+    return sample.repartition(SAMPLE_TASKS, "key")
 
 
 def collect_bags(sample: DataFrame, features: Features) -> tuple[list[Bag], list[dict]]:
