@@ -77,7 +77,7 @@ def unwrap(text: str, budget: int) -> Iterator[Layer]:
         layer = worklist.popleft()
         if isinstance(layer.content, str):
             yield layer
-            decoders = (_unescaped(layer), _from_base64(layer))
+            decoders = (_unescaped(layer), _from_base64(layer), _escaped_bytes(layer))
         else:
             decoders = (_decompressed(layer, budget), _readable(layer))
         for child in (child for decoded in decoders for child in decoded if child.content):
@@ -134,6 +134,12 @@ def _resolve(escape: str) -> str:
     return chr(int(escape.lstrip("%\\uUx"), 16))
 
 
+def _escaped_bytes(layer: Layer) -> Iterator[Layer]:
+    """An unescaped line as bytes, since its escapes may have spelled UTF-8 or a compressed stream byte by byte."""
+    if layer.encoding and not layer.content.isascii():
+        yield Layer(layer.content.encode("latin-1", "replace"), layer, None, lambda start, end: (start, end))
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """The bytes of each run of base64, read from each of its first four digits in case other text is glued on."""
     text, position = layer.content, 0

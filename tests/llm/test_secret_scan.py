@@ -71,6 +71,13 @@ def test_a_secret_in_a_compressed_stream_spans_all_of_it(codec):
     assert (kind, start, end, encodings) == ("assign", 6, 6 + len(blob), ["url", "base64", codec, "gzip"])
 
 
+def test_escapes_may_spell_utf8_or_a_compressed_stream():
+    wide, packed = quote("password\uff1ddummy-value"), quote(gzip.compress(ASSIGNMENT.encode() * 3), safe="")
+    assert scan_text(f"歌 {wide}") == [("assign", 2, 2 + len(wide), ["url", "unicode"])]
+    assert scan_text(f"歌 {packed} é") == [("assign", 2, 2 + len(packed), ["url", "gzip"])]
+    assert scan_text(f"é%20歌 {ASSIGNMENT} é") == [("assign", 6, 26, [])]
+
+
 def test_a_span_inside_base64_is_as_narrow_as_its_digits_allow():
     for before, encode in product(range(40, 46), (base64.b64encode, base64.urlsafe_b64encode, base64.encodebytes)):
         blob = encode(f"{'é' * before} {ACCESS_KEY} {'?>' * 60}".encode()).decode()

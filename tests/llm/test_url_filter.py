@@ -5,7 +5,9 @@ from random import Random
 import duckdb
 import pytest
 
+from groovelake import cli
 from groovelake.llm import jobs
+from groovelake.llm.__main__ import JOBS
 from groovelake.llm.url_filter import build_trie, fitting_rules, judge_urls
 from tests.llm.support import frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -62,3 +64,10 @@ def test_the_job_matches_its_statement(spark, sample_dir, tmp_path, odd):
         database.read_parquet(f"{data_dir}/{files}").create_view("pages")
         expected = database.sql((Path(jobs.__file__).parent / "sql/url_verdicts.sql").read_text()).fetchall()
     assert_same_rows(rows_of(jobs.url_verdicts(spark, str(data_dir))), expected)
+
+
+def test_the_command_line_stores_the_verdicts(sample_dir, lake, root, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: lake.spark)
+    command = ["url_verdicts", "--data-dir", sample_dir, "--lake-root", root]
+    assert cli.main(command, {job.__name__: job for job in JOBS}) == 0
+    assert set(rows_of(lake.snapshot("results/url_verdicts").read(), "verdict")) == {("allow",), ("block",)}
