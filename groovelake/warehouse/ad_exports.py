@@ -50,7 +50,7 @@ def load_ad_records(lake: Lake, records: DataFrame, roster: DataFrame) -> None:
     changed = export_facts(lake).changed(stamps, or_empty=export_facts(lake).index.read())
     if export_facts(lake).is_current(changed):
         return
-    cents = F.bround(F.col("spend_usd").try_cast("decimal(38,18)"), 2)
+    cents = or_zero(F.bround(F.col("spend_usd").try_cast("decimal(38,18)"), 2))
     revised = export_facts(lake).rows_of(records, changed)
     revised = revised.withColumns({"month": month_start("stat_date"), "spend_usd": cents})
     sums = [F.try_sum(name).try_cast(kind).alias(name) for name, kind in MEASURES.items()]

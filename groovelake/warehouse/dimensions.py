@@ -143,12 +143,11 @@ def track_mentions(
 ) -> DataFrame:
     """The distinct ways in which the given sources name a track, each with its `precedence`.
 
-    Statements come first, in reading order, then promotion links, then campaign names.
+    Statements, given as their `line_variants`, come first, in reading order; then promotion links, then campaign names.
     """
     mentions = [no_rows(roster.sparkSession, MENTION_LAYOUT)]
     if lines is not None:
-        variants = lines.groupBy("artist", "title", "content_type", *CODES).agg(F.min("line_id").alias("line_id"))
-        mentions.append(variants.withColumn("source", F.lit(1)))
+        mentions.append(lines.withColumn("source", F.lit(1)).select(*MENTION_LAYOUT))
     if links is not None:
         mentions.append(links.select(F.lit(2).alias("source"), "artist", F.col("track").alias("title")).distinct())
     if ad_days is not None:

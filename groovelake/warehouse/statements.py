@@ -7,7 +7,7 @@ from groovelake.functions.dates import month_start
 from groovelake.operators.joins import absent_from, stack
 from groovelake.providers.distro_a import SERVICE
 from groovelake.runtime import together
-from groovelake.sinks.groups import GroupedTable, content_stamps
+from groovelake.sinks.groups import STAMP, GroupedTable, content_stamps
 from groovelake.sinks.lake import Lake
 from groovelake.sinks.loads import Load
 from groovelake.sinks.tables import Snapshot
@@ -32,10 +32,14 @@ def profit_report(lake: Lake) -> Snapshot:
 def load_statements(lake: Lake, statements: DataFrame, senders: DataFrame, roster: DataFrame, load: Load) -> None:
     """Make the facts and the profit report those of the curated `statements`, writing only the accounts that differ.
 
-    An account among the `senders` whose statement has no lines loses its facts; other accounts stay as they are.
+    `senders` has the account and time of each statement file. An account differs if its lines do or its file is newer;
+    one whose statement has no lines loses its facts, and one without a file stays as it is.
     Artists, listed or not, and tracks are merged into the dimensions first, and all is committed together.
     """
-    changed = statement_facts(lake).changed(content_stamps(statements, ["account_id"]), or_empty=senders)
+    sent = senders.groupBy("account_id").agg(F.max(F.unix_micros("modified_at")).alias("sent"))
+    stamps = content_stamps(statements, ["account_id"]).join(sent, "account_id")
+    stamps = stamps.withColumn(STAMP, F.concat_ws("@", STAMP, "sent")).drop("sent")
+    changed = statement_facts(lake).changed(stamps, or_empty=sent)
     if statement_facts(lake).is_current(changed):
         return
     lines = statement_facts(lake).rows_of(statements, changed).withColumns(

@@ -222,7 +222,7 @@ def earnings_statement_publish(files):
 
 def statements_to_warehouse(files, roster):
     names = {entry["alias"]: entry["artist_name"] for entry in roster}
-    artists, tracks, loaded = _numbered({}, names.values()), {}, {}
+    artists, tracks = _numbered({}, names.values()), {}
 
     def artist(line):
         spelling = (line[5] or "").strip(" ")
@@ -232,7 +232,7 @@ def statements_to_warehouse(files, roster):
         title = (line[6] or "").strip(" ").lower()
         return (artist(line).lower(), artists[artist(line)], title) if artist(line) and title else None
 
-    for load_run, cutoff in enumerate([utc("2025-06-25"), utc("9999-12-31")], 1):
+    for cutoff in (utc("2025-06-25"), utc("9999-12-31")):
         accounts = defaultdict(list)
         for line in earnings_statement_publish([file for file in files if file["modified_at"] < cutoff]):
             if line[3] and line[12] is not None:
@@ -240,9 +240,9 @@ def statements_to_warehouse(files, roster):
         lines = [line for own in accounts.values() for line in own]
         artists = _numbered(artists, map(artist, lines))
         tracks = _numbered(tracks, map(track, lines))
-        unchanged = {key: stored for key, stored in loaded.items() if stored[0] == accounts.get(key)}
-        loaded = {key: (own, load_run) for key, own in accounts.items()} | unchanged
-    for lines, load_run in loaded.values():
+    sent = newest([file for file in pick(files, "landing", "distro_a", "bank_details_*.tsv") if file["content"]])
+    for account_id, lines in accounts.items():
+        load_run = 1 + (sent[account_id]["modified_at"] >= utc("2025-06-25"))
         for line in (line for line in lines if line[12]):
             booking = line[3], f"distro_a earnings for {line[6] or 'Unknown Track'}", line[12], line[10] or "Unknown"
             yield *line[:3], load_run, *booking, artist(line), artists.get(artist(line)), tracks.get(track(line))
