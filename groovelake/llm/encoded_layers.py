@@ -10,7 +10,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import zstandard
 
@@ -24,6 +24,7 @@ ESCAPE = re.compile(
     rf"|&#[0-9]{{1,7}};|&#[xX][0-9A-Fa-f]{{1,6}};|&[A-Za-z]{{2,8}};|[{INVISIBLE}{LOOK_ALIKES}]"
 )
 ESCAPE_START = re.compile(rf"[%\\&{INVISIBLE}{LOOK_ALIKES}]")
+ESCAPED_HIGH_BYTE = re.compile(r"(?:%|\\x)[89A-Fa-f][0-9A-Fa-f]")
 CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
 # Mail and PEM files break base64 into lines of 60 to 76 characters.
@@ -77,7 +78,7 @@ def unwrap(text: str, budget: int) -> Iterator[Layer]:
         layer = worklist.popleft()
         if isinstance(layer.content, str):
             yield layer
-            decoders = (_unescaped(layer), _from_base64(layer), _escaped_bytes(layer))
+            decoders = (_unescaped(layer), _from_base64(layer))
         else:
             decoders = (_decompressed(layer, budget), _readable(layer))
         for child in (child for decoded in decoders for child in decoded if child.content):
@@ -100,6 +101,9 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         end = text.find("\n", found.start()) + 1 or len(text)
         if child := _unescape_line(layer, start, end):
             yield child
+            # Escapes beyond ASCII may spell UTF-8 or a compressed stream byte by byte.
+            if ESCAPED_HIGH_BYTE.search(text, start, end):
+                yield replace(child, content=child.content.encode("latin-1", "replace"))
 
 
 def _unescape_line(layer: Layer, start: int, end: int) -> Layer | None:
@@ -134,12 +138,6 @@ def _resolve(escape: str) -> str:
     return chr(int(escape.lstrip("%\\uUx"), 16))
 
 
-def _escaped_bytes(layer: Layer) -> Iterator[Layer]:
-    """An unescaped line as bytes, since its escapes may have spelled UTF-8 or a compressed stream byte by byte."""
-    if layer.encoding and not layer.content.isascii():
-        yield Layer(layer.content.encode("latin-1", "replace"), layer, None, lambda start, end: (start, end))
-
-
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """The bytes of each run of base64, read from each of its first four digits in case other text is glued on."""
     text, position = layer.content, 0
