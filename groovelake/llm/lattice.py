@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import count, pairwise
+from math import exp, log1p
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,12 @@ WORD_START = b" "
 LOG_FALLBACK = -3.0
 # SentencePiece marks the pieces that it never scored with a value far below this.
 UNSCORED = -1e8
+# A longer word has too few others beside it to repay a NumPy step for each of its bytes, and is walked by itself.
+LONG_WORD_BYTES = 1 << 12
+STRETCH_BYTES = 1 << 15
+
+# The source node, target node and piece of each arc.
+Arcs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -65,41 +72,41 @@ class Lattice:
     """The lattices of many words at once: a node before and after every byte, and an arc for every piece that fits."""
 
     def __init__(self, words: pa.BinaryArray, steps: pd.Index, spelled: np.ndarray):
+        is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
+        self._long = {at: LongWord(words[at].as_py(), steps, spelled) for at in np.flatnonzero(is_long).tolist()}
+        self._is_short = ~is_long
+        words = words.filter(self._is_short)
+
         # Each word is followed by a second space, which no piece can take in and which stands for its last node.
         data = np.frombuffer(b"".join(WORD_START + word + WORD_START for word in words.to_pylist()), np.uint8)
         self.sizes = pc.binary_length(words).to_numpy() + 2
         self.lasts = np.cumsum(self.sizes) - 1
         self.firsts = self.lasts + 1 - self.sizes
-
-        sources = np.delete(np.arange(len(data), dtype=np.int32), self.lasts)
-        nodes, arcs = np.zeros(len(sources), np.int64), []
-        for length in count(1):
-            found = steps.get_indexer(nodes << 8 | data[sources + (length - 1)])
-            sources, found = sources[found >= 0], found[found >= 0]
-            pieces, nodes = spelled[found], found + 1
-            arcs.append((sources[pieces >= 0], sources[pieces >= 0] + length, pieces[pieces >= 0]))
-            if not len(sources):
-                break
+        inner_nodes = np.delete(np.arange(len(data), dtype=np.int32), self.lasts)
+        sources, targets, pieces = _find_arcs(data, inner_nodes, steps, spelled)
 
         # Arcs that leave equally deep in their words do not depend on each other, and are taken in one step.
-        sources, targets, pieces = map(np.concatenate, zip(*arcs))
         depths = np.arange(len(data)) - np.repeat(self.firsts, self.sizes)
-        depths = depths.astype(np.min_scalar_type(self.sizes.max()))
+        depths = depths.astype(np.min_scalar_type(self.sizes.max(initial=0)))
         order = np.argsort(depths[sources], kind="stable")
         self.sources, self.targets, self.pieces = sources[order], targets[order], pieces[order]
         self._bounds = np.concatenate([[0], np.cumsum(np.bincount(depths[sources]))])
 
     def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
         """For each word, the natural log of the summed probability of all its segmentations."""
-        return self._forward(scores[self.pieces])[self.lasts]
+        totals = np.empty(len(self._is_short))
+        totals[self._is_short] = self._forward(scores[self.pieces])[self.lasts]
+        totals[~self._is_short] = [word.forward(scores)[-1] for word in self._long.values()]
+        return totals
 
     def expected_uses(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, averaged over segmentations, if each word occurs `counts` times."""
         weights = scores[self.pieces]
         forward = self._forward(weights)
         backward = self._sweep(self.lasts, self.targets, self.sources, weights, self._bounds[::-1])
-        forward += np.repeat(np.log(counts) - forward[self.lasts], self.sizes)
-        return np.bincount(self.pieces, np.exp(forward[self.sources] + weights + backward[self.targets]), len(scores))
+        forward += np.repeat(np.log(counts[self._is_short]) - forward[self.lasts], self.sizes)
+        uses = np.bincount(self.pieces, np.exp(forward[self.sources] + weights + backward[self.targets]), len(scores))
+        return uses + sum(counts[at] * word.expected_uses(scores) for at, word in self._long.items())
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         return self._sweep(self.firsts, self.sources, self.targets, weights, self._bounds)
@@ -114,3 +121,55 @@ class Lattice:
             step = slice(*sorted(ends))
             np.logaddexp.at(totals, heads[step], totals[tails[step]] + weights[step])
         return totals
+
+
+class LongWord:
+    """The lattice of one word of any length. Only the arcs of one stretch exist at a time."""
+
+    def __init__(self, word: bytes, steps: pd.Index, spelled: np.ndarray):
+        self._data, self._trie = np.frombuffer(WORD_START + word + WORD_START, np.uint8), (steps, spelled)
+        self._starts = range(0, len(self._data) - 1, STRETCH_BYTES)
+
+    def forward(self, scores: np.ndarray) -> np.ndarray:
+        """For each node, the log of the summed probability of all segmentations up to it."""
+        totals = np.full(len(self._data), -np.inf)
+        totals[0] = 0
+        for sources, targets, pieces in map(self._stretch, self._starts):
+            _follow_in_turn(totals, sources, targets, scores[pieces])
+        return totals
+
+    def expected_uses(self, scores: np.ndarray) -> np.ndarray:
+        """How often each piece is used, averaged over segmentations."""
+        forward, backward, uses = self.forward(scores), np.full(len(self._data), -np.inf), np.zeros(len(scores))
+        backward[-1] = -forward[-1]
+        for sources, targets, pieces in map(self._stretch, reversed(self._starts)):
+            weights = scores[pieces]
+            _follow_in_turn(backward, targets[::-1], sources[::-1], weights[::-1])
+            uses += np.bincount(pieces, np.exp(forward[sources] + weights + backward[targets]), len(scores))
+        return uses
+
+    def _stretch(self, start: int) -> Arcs:
+        nodes = np.arange(start, min(start + STRETCH_BYTES, len(self._data) - 1))
+        sources, targets, pieces = _find_arcs(self._data, nodes, *self._trie)
+        order = np.argsort(sources, kind="stable")
+        return sources[order], targets[order], pieces[order]
+
+
+def _find_arcs(data: np.ndarray, sources: np.ndarray, steps: pd.Index, spelled: np.ndarray) -> Arcs:
+    """The arcs that leave the given nodes, found by walking down the trie from all of them at once."""
+    nodes, arcs = np.zeros(len(sources), np.int64), []
+    for length in count(1):
+        found = steps.get_indexer(nodes << 8 | data[sources + (length - 1)])
+        sources, found = sources[found >= 0], found[found >= 0]
+        pieces, nodes = spelled[found], found + 1
+        arcs.append((sources[pieces >= 0], sources[pieces >= 0] + length, pieces[pieces >= 0]))
+        if not len(sources):
+            return tuple(map(np.concatenate, zip(*arcs)))
+
+
+def _follow_in_turn(totals: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray) -> None:
+    """Add to each arc's head, in log space, what reaches it along the arc."""
+    sums = memoryview(totals)
+    for tail, head, weight in zip(tails.tolist(), heads.tolist(), weights.tolist()):
+        new, old = sums[tail] + weight, sums[head]
+        sums[head] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))

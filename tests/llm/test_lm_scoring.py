@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import exp, log, log10, prod
@@ -78,6 +79,28 @@ def test_a_huge_word_does_not_underflow():
     assert lattice([b"z" * 70_000]).log_probabilities(PIECES.scores) == pytest.approx([space + 70_000 * letter])
 
 
+@pytest.mark.parametrize(("long_word", "stretch"), [(0, 1), (0, 100), (3, 2), (4, 3)])
+def test_words_walked_in_stretches_lose_no_segmentation(monkeypatch, long_word, stretch):
+    monkeypatch.setattr("groovelake.llm.lattice.LONG_WORD_BYTES", long_word)
+    monkeypatch.setattr("groovelake.llm.lattice.STRETCH_BYTES", stretch)
+    counts, found = np.arange(1, len(WORDS) + 1), lattice(WORDS)
+    totals = [log(sum(weight for _, weight in weighted_segmentations(word))) for word in WORDS]
+    uses = plain_uses(dict(zip(WORDS, counts)), PIECES.scores)
+    assert found.log_probabilities(PIECES.scores) == pytest.approx(totals)
+    assert found.expected_uses(PIECES.scores, counts) == pytest.approx(uses)
+
+
+def test_a_huge_word_is_used_up_by_its_pieces_without_holding_all_arcs(monkeypatch):
+    monkeypatch.setattr("groovelake.llm.lattice.STRETCH_BYTES", 500)
+    word = b"ab" * 30_000
+    tracemalloc.start()
+    uses = lattice([word]).expected_uses(PIECES.scores, np.ones(1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert uses @ [len(text) for text in PIECES.texts] == pytest.approx(len(word) + 1)
+    assert peak < 30 * len(word)
+
+
 def test_merge_ranks_become_probabilities_that_favour_early_pieces():
     pieces = Pieces.from_sentencepiece(jobs.tokenizer_file(jobs.SUBWORD_PIECES))
     scores = dict(zip(pieces.texts, pieces.scores))
