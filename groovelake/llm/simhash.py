@@ -1,6 +1,7 @@
 """Near-duplicate texts by SimHash fingerprints, compared in bit slices."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -16,7 +17,9 @@ from groovelake.operators.joins import lookup
 from groovelake.runtime import materialize
 
 SEED = 42
-SHINGLES_AT_ONCE = 1 << 15
+# A stretch of text holds few enough words for their votes to be counted in 16 bits.
+STRETCH_BYTES = 1 << 16
+BLANK = re.compile(rb"\s")
 MAX_KEY_BANDS = 4
 
 
@@ -155,11 +158,23 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(SEED))
     votes, total = np.zeros(BITS, np.int64), 0
-    while len(lot := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), "<u8")):
+    for shingles in _shingles(text, shingle_words):
+        lot = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
         votes += np.unpackbits(lot.view(np.uint8), bitorder="little").reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         total += len(lot)
     return np.packbits(2 * votes > total, bitorder="little").tobytes()
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time, so that the words of a huge text are never held together."""
+    words, start, too_short = [], 0, True
+    while start < len(text):
+        blank = BLANK.search(text, start + STRETCH_BYTES)
+        end = blank.end() if blank else len(text)
+        words, start = words[max(len(words) - width + 1, 0) :] + text[start:end].lower().split(), end
+        if len(words) >= width:
+            too_short = False
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+    if too_short and words:
+        yield [b" ".join(words)]

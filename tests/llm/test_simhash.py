@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from itertools import combinations
 from random import Random
 
@@ -7,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from groovelake.llm import bit_slices
+from groovelake.llm import bit_slices, simhash
 from groovelake.llm.components import connected_components
 from groovelake.llm.jobs import simhash_groups
 from groovelake.llm.simhash import (
@@ -109,3 +110,22 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(sample_dir, "documents")}
     expected = [(doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in plain_groups(prints).items()]
     assert_same_rows(rows_of(simhash_groups(spark, sample_dir)), expected)
+
+
+@pytest.mark.parametrize("stretch", [1, 5, 40])
+def test_a_fingerprint_does_not_depend_on_where_a_text_is_cut(monkeypatch, stretch):
+    monkeypatch.setattr(simhash, "STRETCH_BYTES", stretch)
+    random = Random(stretch)
+    texts = ["".join(random.choices("abCé  \n\x0b\x1c", k=size)) for size in range(200)]
+    for text in [*texts, *filter(None, ODD_TEXTS)]:
+        assert int.from_bytes(simhash._fingerprint(text.encode(), 4), "little") == plain_fingerprint(text)
+
+
+def test_a_huge_text_is_fingerprinted_in_little_memory():
+    text = b"ab " * 300_000
+    tracemalloc.start()
+    fingerprint = simhash._fingerprint(text, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert int.from_bytes(fingerprint, "little") == plain_fingerprint("ab ab ab ab")
+    assert peak < 5_000_000
