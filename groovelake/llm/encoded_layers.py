@@ -7,10 +7,13 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from math import inf
 
 import zstandard
 
@@ -19,18 +22,25 @@ Span = tuple[int, int]
 # Characters that show nothing, and blocks of characters that stand for ASCII ones (full-width, circled, mathematical).
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 LOOK_ALIKES = "\u00a0\u24b6-\u24ea\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
+SURROGATE_PAIR = r"[\\%]u[Dd][89ABab][0-9A-Fa-f]{2}[\\%]u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+# Form data writes a blank as a plus. Only beside an escaped colon or equals sign can that be told from a real one.
+FORM_BLANK = r"\+(?=%3[ADad])|\+(?<=%3[ADad]\+)"
 ESCAPE = re.compile(
-    r"%[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U000[0-9A-Fa-f]{5}|\\[\\/\"'nrt]"
+    rf"{SURROGATE_PAIR}|{FORM_BLANK}|\\u\{{[0-9A-Fa-f]{{1,5}}\}}"
+    r"|%[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U000[0-9A-Fa-f]{5}|\\[\\/\"'nrt]"
     rf"|&#[0-9]{{1,7}};|&#[xX][0-9A-Fa-f]{{1,6}};|&[A-Za-z]{{2,8}};|[{INVISIBLE}{LOOK_ALIKES}]"
 )
 ESCAPE_START = re.compile(rf"[%\\&{INVISIBLE}{LOOK_ALIKES}]")
 ESCAPED_HIGH_BYTE = re.compile(r"(?:%|\\x)[89A-Fa-f][0-9A-Fa-f]")
+HEX_DIGITS = re.compile("[0-9A-Fa-f]+")
 CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
-# Mail and PEM files break base64 into lines of 60 to 76 characters.
-WRAPPED_BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)++[A-Za-z0-9+/]*+={0,2}")
-STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
+# Mail and PEM files break base64 into lines of 60 to 76 characters, which YAML and XML also indent.
+WRAPPED_BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n[ \t]*+)++[A-Za-z0-9+/]*+={0,2}")
+STANDARD_ALPHABET = str.maketrans("-_", "+/", " \t\r\n=")
 READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xf4][\x80-\xbf]{2,3}){12,}+")
+# ASCII text in UTF-16, of either byte order.
+READABLE_UTF16 = re.compile(rb"(?:[\t\n\r -~]\x00){11,}+[\t\n\r -~]?")
 # The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
 COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
@@ -45,6 +55,8 @@ DECOMPRESSORS = {
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 COMPRESSED_BYTES_AT_ONCE = 256
+# All attempts to decompress, failed ones too, may together read and make so many times the budget.
+EFFORT_PER_BUDGET = 4
 
 
 @dataclass
@@ -66,29 +78,41 @@ class Layer:
         return start, end, encodings[::-1]
 
 
+@dataclass
+class Allowance:
+    """What is left for one text: `content` that may still be decoded, and `effort` that may go into decompressing."""
+
+    content: int
+    effort: int
+
+
 def unwrap(text: str, budget: int) -> Iterator[Layer]:
     """The text and every text that decoding can reach from it, until nothing new appears.
 
     Content that has already come from the same place is not taken again, which ends cycles such as an archive that
     holds itself. At most `budget` characters and bytes are decoded: a part that would take more, as a compression bomb
-    does, comes as a layer without content, of which `locate` gives the whole part.
+    does, comes as a layer without content, of which `locate` gives the whole part. So does one with so many false
+    starts of compressed streams that trying them all would take several budgets.
     """
-    worklist, seen = deque([Layer(text)]), {(text, 0, len(text))}
+    worklist, seen, left = deque([Layer(text)]), {(text, 0, len(text))}, Allowance(budget, EFFORT_PER_BUDGET * budget)
     while worklist:
         layer = worklist.popleft()
         if isinstance(layer.content, str):
             yield layer
             decoders = (_unescaped(layer), _from_base64(layer))
         else:
-            decoders = (_decompressed(layer, budget), _readable(layer))
-        for child in (child for decoded in decoders for child in decoded if child.content):
+            decoders = (_decompressed(layer, left), _readable(layer))
+        for child in (child for decoded in decoders for child in decoded):
+            if child.content is None:
+                yield child
+                continue
             size = len(child.content)
-            if (key := (child.content, *child.locate(0, size)[:2])) in seen:
+            if not size or (key := (child.content, *child.locate(0, size)[:2])) in seen:
                 continue
-            if size > budget:
+            if size > left.content:
                 yield Layer(None, layer, child.encoding, _always(child.to_parent(0, size)))
             else:
-                budget -= size
+                left.content -= size
                 seen.add(key)
                 worklist.append(child)
 
@@ -116,7 +140,7 @@ def _unescape_line(layer: Layer, start: int, end: int) -> Layer | None:
             starts.append(size + escape.start() - done)
             size, done = starts[-1] + len(plain), escape.end()
             edits.append((size, *escape.span()))
-            encodings.add({"%": "url", "&": "html"}.get(escape[0][0], "unicode"))
+            encodings.add({"%": "url", "+": "url", "&": "html"}.get(escape[0][0], "unicode"))
     if not parts:
         return None
 
@@ -129,13 +153,16 @@ def _unescape_line(layer: Layer, start: int, end: int) -> Layer | None:
 
 
 def _resolve(escape: str) -> str:
+    if escape == "+":
+        return " "
     if len(escape) == 1:
         return "" if escape in INVISIBLE else unicodedata.normalize("NFKC", escape)
     if escape[0] == "&":
         return html.unescape(escape)
     if len(escape) == 2:
         return CONTROL_ESCAPES.get(escape[1], escape[1])
-    return chr(int(escape.lstrip("%\\uUx"), 16))
+    units = "".join(chr(int(digits, 16)) for digits in HEX_DIGITS.findall(escape))
+    return units if len(units) == 1 else units.encode("utf-16", "surrogatepass").decode("utf-16")
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
@@ -147,13 +174,13 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         for skip in range(4):
             usable = digits[skip : len(digits) - ((len(digits) - skip) % 4 == 1)]
             data = binascii.a2b_base64(usable + "==")
-            if READABLE.search(data) or COMPRESSED.search(data):
+            if READABLE.search(data) or COMPRESSED.search(data) or (0 in data and READABLE_UTF16.search(data)):
                 yield Layer(data, layer, "base64", _base64_map(run, skip, len(data)))
 
 
 def _base64_map(run: re.Match, skip: int, size: int) -> Callable[[int, int], Span]:
-    # The number of digits before each line-break character.
-    breaks = [found.start() - count for count, found in enumerate(re.finditer("[\r\n]", run[0]))]
+    # The number of digits before each character of a line break or indent.
+    breaks = [found.start() - count for count, found in enumerate(re.finditer(r"\s", run[0]))]
 
     def place(digit: int) -> int:
         return run.start() + skip + digit + bisect_right(breaks, skip + digit)
@@ -161,45 +188,56 @@ def _base64_map(run: re.Match, skip: int, size: int) -> Callable[[int, int], Spa
     return lambda start, end: (place(start * 4 // 3), run.end() if end == size else place((end * 4 - 1) // 3) + 1)
 
 
-def _decompressed(layer: Layer, budget: int) -> Iterator[Layer]:
-    """The content of each compressed stream, cut off just beyond the budget. Damaged streams give nothing."""
+def _decompressed(layer: Layer, left: Allowance) -> Iterator[Layer]:
+    """The content of each compressed stream, cut off just beyond the budget or where the stream is damaged."""
     data, position = memoryview(layer.content), 0
     while magic := COMPRESSED.search(data, position):
+        codec, start = magic.lastgroup, magic.start()
+        if left.effort <= 0:
+            yield Layer(None, layer, codec, _always((start, len(data))))
+            return
+        content, read, ended = _inflate(codec, data[start:], left.content + 1)
+        left.effort -= read + len(content)
+        yield Layer(content, layer, codec, _always((start, start + read if ended else len(data))))
+        position = start + (read if ended else 1)
+
+
+def _inflate(codec: str, data: memoryview, limit: int, sound: float = inf) -> tuple[bytes, int, bool]:
+    """A stream's content, or about `limit` bytes of it; how much of it was read; and whether that reached its end.
+
+    A decoder that meets damage drops what it made of the same piece. The stream is then read again, byte by byte
+    beyond the part that proved `sound`, so that a wrong checksum hides nothing.
+    """
+    decoder, content, read = DECOMPRESSORS[codec](), bytearray(), 0
+    while read < len(data) and not decoder.eof and (room := limit - len(content)) > 0:
+        piece = data[read : read + (COMPRESSED_BYTES_AT_ONCE if read < sound else 1)]
         try:
-            content, used = _inflate(magic.lastgroup, data[magic.start() :], budget + 1)
+            # Zstandard takes no limit, but cannot make more than a few megabytes of so small a piece.
+            content += decoder.decompress(piece) if codec == "zstd" else decoder.decompress(piece, room)
         except CODEC_ERRORS:
-            content, used = b"", None
-        span = magic.start(), magic.start() + used if used else len(data)
-        yield Layer(content, layer, magic.lastgroup, _always(span))
-        position = magic.start() + (used or 1)
-
-
-def _inflate(codec: str, data: memoryview, limit: int) -> tuple[bytes, int | None]:
-    """A stream's content, or about `limit` bytes of it, and the stream's own length if its end was reached."""
-    decoder, content = DECOMPRESSORS[codec](), bytearray()
-    for start in range(0, len(data), COMPRESSED_BYTES_AT_ONCE):
-        piece = data[start : start + COMPRESSED_BYTES_AT_ONCE]
-        # Zstandard takes no limit, but cannot make more than a few megabytes of so small a piece.
-        content += decoder.decompress(piece) if codec == "zstd" else decoder.decompress(piece, limit - len(content))
-        if decoder.eof:
-            return bytes(content), start + len(piece) - len(decoder.unused_data)
-        if len(content) >= limit:
-            break
-    return bytes(content), None
+            return _inflate(codec, data, limit, read) if read < sound else (bytes(content), read, False)
+        read += len(piece)
+    return bytes(content), read - len(decoder.unused_data), decoder.eof
 
 
 def _readable(layer: Layer) -> Iterator[Layer]:
-    """The stretches of printable UTF-8 among a layer's bytes."""
+    """The stretches of printable UTF-8 or UTF-16 among a layer's bytes."""
     for stretch in READABLE.finditer(layer.content):
         text = stretch[0].decode(errors="surrogateescape")
         yield Layer(text, layer, None, _utf8_map(text, stretch.start()))
+    for stretch in READABLE_UTF16.finditer(layer.content):
+        yield Layer(stretch[0][::2].decode(), layer, "utf-16", _utf16_map(*stretch.span()))
 
 
 def _utf8_map(text: str, offset: int) -> Callable[[int, int], Span]:
-    def place(position: int) -> int:
-        return offset + (position if text.isascii() else len(text[:position].encode(errors="surrogateescape")))
+    if text.isascii():
+        return lambda start, end: (offset + start, offset + end)
+    places = array("q", accumulate((len(each.encode(errors="surrogateescape")) for each in text), initial=offset))
+    return lambda start, end: (places[start], places[end])
+
 
-    return lambda start, end: (place(start), place(end))
+def _utf16_map(first: int, last: int) -> Callable[[int, int], Span]:
+    return lambda start, end: (first + 2 * start, min(first + 2 * end, last))
 
 
 def _always(span: Span) -> Callable[[int, int], Span]:

@@ -63,7 +63,7 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and `encodings` of all that is found in each whole text.
 
-    URL, Unicode and HTML escapes, base64 and compression are unwrapped in any nesting, and every layer is scanned.
+    URL, Unicode and HTML escapes, base64, UTF-16 and compression are unwrapped in any nesting; every layer is scanned.
     Spans count code points of the original text, end exclusive, and are ordered by start, then as the detectors are.
     `encodings` lists the layers from the outermost, and is empty for a secret in plain sight. A secret inside a
     compressed stream spans all of it. A part that outgrows the decoding budget is not passed over but reported with

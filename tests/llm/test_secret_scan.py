@@ -3,6 +3,7 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import re
 import time
@@ -10,7 +11,7 @@ import zlib
 from hashlib import sha256
 from itertools import product
 from random import Random
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -95,12 +96,47 @@ def test_invisible_and_full_width_characters_hide_nothing():
     assert scan_text("a pass\u200bword\uff1ddummy-value") == [("assign", 2, 23, ["unicode"])]
 
 
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_utf16_under_base64_is_read_in_either_byte_order(codec):
+    blob = base64.b64encode(f"set {ASSIGNMENT}".encode(codec)).decode()
+    first_byte = "set p".encode(codec).index(b"p")
+    assert scan_text(blob) == [("assign", first_byte * 4 // 3, len(blob), ["base64", "utf-16"])]
+
+
+@pytest.mark.parametrize(
+    ("wrapped", "encodings"),
+    [
+        (quote_plus("password = dummy-value"), ["url"]),
+        (quote_plus('password": "dummy-value'), ["url"]),
+        ("".join(rf"\u{{{ord(letter):x}}}" for letter in ASSIGNMENT), ["unicode"]),
+        (json.dumps("\U0001d429assword=dummy-value").strip('"'), ["unicode", "unicode"]),
+    ],
+)
+def test_form_blanks_braced_escapes_and_surrogate_pairs_hide_nothing(wrapped, encodings):
+    assert scan_text(f"a {wrapped} b") == [("assign", 2, 2 + len(wrapped), encodings)]
+
+
+def test_a_secret_may_straddle_indented_lines_of_base64():
+    lines = base64.encodebytes(f"{'x ' * 24}{ACCESS_KEY}{' y' * 30}".encode()).decode().split()
+    text = "data: |" + "".join(f"\n    {line}" for line in lines)
+    ((kind, start, end, _),) = scan_text(text)
+    assert (kind, base64.b64decode(text[start:end] + "==")) == ("access", ACCESS_KEY.encode())
+
+
+@pytest.mark.parametrize("codec", ["gzip", "zlib", "bzip2", "xz"])
+def test_a_stream_gives_what_comes_before_its_damage(codec):
+    # The end of the stream is corrupted on purpose.
+    packed = CODECS[codec].compress(f"{prose(1, 300)} {ASSIGNMENT} end".encode())[:-4] + bytes(4)
+    blob = base64.b64encode(packed).decode()
+    assert scan_text(blob) == [("assign", 0, len(blob), ["base64", codec])]
+
+
 def test_a_plain_secret_beside_an_escape_is_reported_once():
     assert scan_text(f"100%25 {ASSIGNMENT}") == [("assign", 7, 27, [])]
 
 
 def test_an_archive_that_holds_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(encoded_layers, "_inflate", lambda codec, data, limit: (bytes(data), len(data)))
+    monkeypatch.setattr(encoded_layers, "_inflate", lambda codec, data, limit: (bytes(data), len(data), True))
     blob = base64.b64encode(b"\x1f\x8b\x08" + ACCESS_KEY.encode()).decode()
     assert {found[0] for found in scan_text(blob)} == {"access"}
 
@@ -125,6 +161,24 @@ def test_long_runs_of_one_kind_take_linear_time():
     assert time.process_time() - started < 20
 
 
+def test_many_secrets_in_one_layer_beyond_ascii_take_linear_time():
+    started, text = time.process_time(), f"é {ACCESS_KEY} " * 60_000
+    first_digits = [key.start() * 4 // 3 for key in re.finditer(b"AKIA", text.encode())]
+    assert [start for _, start, _, _ in scan_text(WRAPPERS["base64"](text))] == first_digits
+    assert time.process_time() - started < 20
+
+
+def test_endless_false_starts_and_rows_of_bombs_are_reported_in_bounded_time():
+    # Each of these gzip headers announces a file name that never ends.
+    false_starts, bombs = b"\x1f\x8b\x08\x08" * 100_000, bz2.compress(bytes(10**7)) * 3000
+    started = time.process_time()
+    for data in (false_starts, bombs):
+        blob = base64.b64encode(data).decode()
+        found = scan_text(f"{blob} {WRAPPERS['base64'](ACCESS_KEY)}", budget=1000)
+        assert [(kind, end) for kind, _, end, _ in found[-2:]] == [("opaque", len(blob)), ("access", len(blob) + 33)]
+    assert time.process_time() - started < 20
+
+
 def test_the_base_columns_of_odd_rows_match_the_plain_patterns(spark, tmp_path):
     random = Random(3)
     parts = ["Token", "API_key", "apikey", "paſſword", "to\u212aen", *"=: '\"é", "ab", HEX[:12], "AKIA", "A1" * 4]
