@@ -20,6 +20,8 @@ WINDOWS = """
 # The filter of benchmark windows has a 64-bit word for each, within these bounds: 32 MB at most.
 MIN_FILTER_WORDS, MAX_FILTER_WORDS = 1 << 17, 1 << 22
 FILTER_PROBES = 4
+# A window that the benchmark holds more often may be boilerplate. This decides the plan, never the result.
+COMMON_WINDOW_USES = 8
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class Matching:
     min_share: float = 0.7
     shortest_item: int = 5
 
+    def is_leak(self, covered: Column, item_tokens: Column) -> Column:
+        """Whether so many of an item's tokens are enough."""
+        return (covered >= self.min_tokens) | (covered / item_tokens >= self.min_share)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -54,14 +60,12 @@ def find_leaks(
     Null texts are empty, rows that share an id are one document, and other columns are ignored.
 
     A bounded filter of the benchmark's keys discards nearly all other windows where they are made, so the shuffle
-    follows the amount of contamination and not the size of the corpus.
+    follows the amount of contamination and not the size of the corpus. A phrase that many items share, and that is too
+    short to be a leak by itself, does not pair them all with every document that has it.
     """
     items = materialize(_item_windows(benchmark, matching))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
-    wanted = items.select(
-        "key", F.col("id").alias("item_id"), "item_tokens", F.col("position").alias("at"), F.col("slots").alias("were")
-    )
-    hits = lookup(_candidate_windows(texts, items), wanted, ["key"], "id", "inner", costly=True)
+    hits = _join_windows(_candidate_windows(texts, items), items, matching)
 
     bindings = F.zip_with("were", "slots", _binding)
     placements = (
@@ -82,11 +86,10 @@ def find_leaks(
             F.max("end").alias("end"),
         )
     )
-    tokens = F.transform("windows", lambda window: F.sequence(window["at"], window["at"] + window["width"] - 1))
     return (
-        covered.withColumn("matched_tokens", F.size(F.array_distinct(F.flatten(tokens))).cast("bigint"))
+        covered.withColumn("matched_tokens", _tokens_covered(F.col("windows")))
         .withColumn("item_share", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= matching.min_tokens) | (F.col("item_share") >= matching.min_share))
+        .where(matching.is_leak(F.col("matched_tokens"), F.col("item_tokens")))
         .select(F.col("id").alias(id_col), "item_id", "matched_tokens", "item_share", "reparameterised", "start", "end")
     )
 
@@ -184,6 +187,43 @@ def _candidate_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     return map_batches(texts, WINDOWS, scan)
 
 
+def _join_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of a document beside each item window with its key, for all pairs that can amount to a leak.
+
+    Every leak has a window that is not `_boilerplate`. Those are joined first, and the others only for the pairs of a
+    document and an item that this finds. Ids are joined inside structs, where null equals null.
+    """
+    item = F.struct(F.col("id").alias("item_id"), "item_tokens").alias("item")
+    wanted = items.select("key", item, F.col("position").alias("at"), "width", F.col("slots").alias("were"))
+    boilerplate, wanted = materialize(_boilerplate(wanted, matching)), wanted.drop("width")
+    if boilerplate.isEmpty():
+        return lookup(windows, wanted, ["key"], "id", "inner", costly=True).select("*", "item.*")
+
+    telling, deferred = (materialize(wanted.join(boilerplate, ["item", "key"], how)) for how in ("anti", "semi"))
+    windows, document = materialize(windows), F.struct("id").alias("document")
+    hits = materialize(lookup(windows, telling, ["key"], "id", "inner"))
+    sought = lookup(hits.select(document, "item").distinct(), deferred, ["item"], "document", "inner", costly=True)
+    rest = windows.select("*", document).join(sought, ["document", "key"]).drop("document")
+    return hits.unionByName(rest).select("*", "item.*")
+
+
+def _boilerplate(wanted: DataFrame, matching: Matching) -> DataFrame:
+    """The `key` of each common window of each `item` whose common windows, taken together, are not yet a leak."""
+    common = wanted.groupBy("key").count().where(F.col("count") > COMMON_WINDOW_USES)
+    return (
+        wanted.join(common, "key", "semi")
+        .groupBy("item")
+        .agg(F.collect_set(F.struct("at", "width")).alias("windows"), F.collect_set("key").alias("keys"))
+        .where(~matching.is_leak(_tokens_covered(F.col("windows")), F.col("item.item_tokens")))
+        .select("item", F.explode("keys").alias("key"))
+    )
+
+
+def _tokens_covered(windows: Column) -> Column:
+    tokens = F.transform(windows, lambda window: F.sequence(window["at"], window["at"] + window["width"] - 1))
+    return F.size(F.array_distinct(F.flatten(tokens))).cast("bigint")
+
+
 def _filter_bits(keys: np.ndarray) -> np.ndarray:
     """The bits that stand for each key within its word of the filter."""
     return np.bitwise_or.reduce([1 << (keys >> 58 - 6 * probe & 63) for probe in range(FILTER_PROBES)])

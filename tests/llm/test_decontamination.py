@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from groovelake.llm import decontamination
 from groovelake.llm.characters import RUN_LENGTH
 from groovelake.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from groovelake.llm.jobs import benchmark_contamination
@@ -67,6 +68,25 @@ def test_an_item_is_found_wherever_a_long_text_is_cut(spark):
     assert rows_of(leaks, "doc_id", "item_share", "start") == [(key, 1.0, text.index(ORIGINAL)) for key, text in docs]
 
 
+def test_a_phrase_that_many_items_share_counts_but_does_not_multiply_rows(cluster, monkeypatch):
+    stem, long_stem = "which of the following statements is true of the passage", prose(999, 13)
+    items = [(number or None, f"{stem} {prose(number, 20)}") for number in range(100)]
+    items += [(number, f"{long_stem} {prose(number, 20)}") for number in range(100, 112)]
+    docs = [(number, f"some words {stem} more words") for number in range(10, 210)]
+    docs += [(None, " ".join(items[0][1].split()[:13])), (1, items[7][1]), (2, " ".join(items[8][1].split()[:12]))]
+    joined, join_windows = [], decontamination._join_windows
+
+    def join_and_note(*arguments):
+        joined.append(join_windows(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_join_windows", join_and_note)
+    leaks = find_leaks(frame(cluster, [*docs, (3, long_stem)]), frame(cluster, items, ITEMS))
+    expected = [(None, None, 13), (1, 7, 30), *((3, number, 13) for number in range(100, 112))]
+    assert_same_rows(rows_of(leaks, "doc_id", "item_id", "matched_tokens"), expected)
+    assert joined[0].count() < 2 * len(docs)
+
+
 def test_odd_and_repeated_rows_each_get_a_result(spark):
     clean, dirty = [*enumerate(ODD_TEXTS), (3, "one")], [(50, ORIGINAL), (50, ORIGINAL), (None, ORIGINAL)]
     docs = frame(spark, clean + dirty).withColumns(dict.fromkeys(["id", "item_id", "contaminated"], F.lit("clash")))
