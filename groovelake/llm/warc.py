@@ -54,9 +54,11 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 def assemble_transactions(records: DataFrame) -> DataFrame:
     """One row per response, revisit or resource record, with the `requests` and `metadata` that belong to it.
 
-    Such a companion belongs to a capture if either names the other in WARC-Concurrent-To, or if it names a request
-    that does. The records may lie in any files and any order. A capture without companions has empty lists, a
-    companion without a capture is left out, and repeated companions count once; a repeated capture repeats its row.
+    Such a companion belongs to a capture if either names the other in WARC-Concurrent-To, or if it names a companion,
+    usually the request, that does. The records may lie in any files and any order. A capture without companions has
+    empty lists, a companion without a capture is left out, and repeated companions count once; a repeated capture
+    repeats its row.
+
     Only companions are grouped, so payloads cross the network once at most, spread by record id.
     """
     records = materialize(records.where(F.col("record_type").isin(*CAPTURE_TYPES, *COMPANION_TYPES)))
@@ -67,7 +69,7 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     notes = F.when(F.col("record_type") == "metadata", F.struct("record_id", "head"))
     gathered = (
         records.where(~is_capture)
-        .join(_memberships(records, is_capture), "record_id")
+        .join(memberships(records), "record_id")
         .groupBy("capture_id")
         .agg(F.collect_set(request).alias("requests"), F.collect_set(notes).alias("metadata"))
     )
@@ -96,6 +98,29 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     )
 
 
+def memberships(records: DataFrame) -> DataFrame:
+    """Pairs of a companion's `record_id` and each `capture_id` that it belongs to; a pair may repeat.
+
+    Only ids are joined, and only those of real captures come out. Records that all name one other id, such as that of
+    their crawl's description, stay spread over the tasks and are never gathered under it.
+    """
+    is_capture = F.col("record_type").isin(*CAPTURE_TYPES)
+    from_captures, from_companions = (
+        records.where(side).select("record_id", F.explode("concurrent_to").alias("named"))
+        for side in (is_capture, ~is_capture)
+    )
+
+    def follow(targets: DataFrame) -> DataFrame:
+        return lookup(from_companions, targets, ["named"], "record_id", "inner").select("record_id", "capture_id")
+
+    captures = records.where(is_capture).select("record_id", "record_id").toDF("named", "capture_id")
+    claimed = from_captures.select("named", "record_id").toDF("record_id", "capture_id")
+    # A capture stands for itself and a companion for one capture, which keeps a broken archive from multiplying rows.
+    nearest = F.min_by("capture_id", F.struct(F.col("capture_id") != F.col("named"), "capture_id"))
+    leads = captures.union(claimed).union(follow(captures.distinct())).groupBy("named").agg(nearest.alias("capture_id"))
+    return claimed.union(follow(leads))
+
+
 def metadata_value(name: str) -> Column:
     """The first value that a transaction's metadata records give for a lower-case field name, or null."""
     return F.get(F.filter(F.flatten("metadata.fields"), lambda field: field["name"] == name), 0)["value"]
@@ -118,19 +143,6 @@ def resolve_revisits(captures: DataFrame, *carried: str) -> DataFrame:
     return captures.where(F.col("refers_to").isNull()).unionByName(resolved, allowMissingColumns=True)
 
 
-def _memberships(records: DataFrame, is_capture: Column) -> DataFrame:
-    """Pairs of a companion's `record_id` and each `capture_id` that it may belong to."""
-    links = records.select(is_capture.alias("from_capture"), "record_id", F.explode("concurrent_to").alias("named"))
-    direct = links.select(
-        F.when(F.col("from_capture"), F.col("named")).otherwise(F.col("record_id")).alias("record_id"),
-        F.when(F.col("from_capture"), F.col("record_id")).otherwise(F.col("named")).alias("capture_id"),
-    )
-    # A request answers to one capture. Holding it to that keeps a broken archive from multiplying rows.
-    through = direct.groupBy(F.col("record_id").alias("capture_id")).agg(F.min("capture_id").alias("onward"))
-    both = direct.join(through, "capture_id", "left")
-    return both.select("record_id", F.explode(F.array_compact(F.array("capture_id", "onward"))).alias("capture_id"))
-
-
 def _header_fields(head: Column) -> Column:
     """The `name`, in lower case, and the `value` of each line that is a header field."""
     return F.transform(

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from groovelake.llm.jobs import archived_captures
-from groovelake.llm.warc import assemble_transactions, metadata_value, read_records
+from groovelake.llm.warc import assemble_transactions, memberships, metadata_value, read_records
 from groovelake.llm.warc_format import format_record
 from groovelake.llm.warc_writer import write_archives
 from tests.llm.support import ODD_TEXTS, frame
@@ -80,6 +80,26 @@ def test_links_in_either_direction_and_across_files_are_followed(cluster, tmp_pa
     assert first["response"]["headers"] == [{"name": "set-cookie", "value": value} for value in "ab"]
 
 
+def test_a_request_leads_to_its_response_whatever_else_it_names(cluster, tmp_path):
+    records = [
+        record("request", "q", "absent", "m", "r"),
+        record("metadata", "m", "q"),
+        record("response", "r", "screenshot"),
+        record("resource", "screenshot"),
+        record("metadata", "size", "screenshot"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    captures = assemble_transactions(read_records(cluster, str(tmp_path)))
+    assert rows_of(captures, "capture_id", "metadata.record_id") == [("r", ["m"]), ("screenshot", ["size"])]
+
+
+def test_companions_are_not_gathered_under_an_id_that_is_no_capture(cluster):
+    rows = [("r", "response", []), ("q", "request", ["crawl", "r"]), (None, "response", None)]
+    rows += [(f"m{number}", "metadata", ["crawl", None]) for number in range(300)]
+    records = frame(cluster, rows, "record_id string, record_type string, concurrent_to array<string>")
+    assert rows_of(memberships(records)) == [("q", "r")]
+
+
 def test_damaged_records_are_reported_and_spare_their_neighbours(spark, tmp_path):
     # These records are corrupted on purpose.
     overlong = record("response", "overlong", block=b"abc").replace(b"Length: 3", b"Length: 30")
