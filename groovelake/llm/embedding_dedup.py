@@ -22,6 +22,9 @@ from groovelake.runtime import materialize
 
 FAN_OUT = 32
 LEAF_SIZE = 512
+# The vector components that a block may hold, unless one leaf alone has more. A task holds two blocks.
+BLOCK_VALUES = 1 << 21
+TILES_PER_CORE = 2
 # Room for rounding wherever a bound only decides what is worth computing exactly.
 SLACK = 1e-3
 
@@ -34,7 +37,7 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     threshold: float = 0.9,
     grid_dimensions: int = 8,
-    block_size: int = 4096,
+    block_size: int | None = None,
 ) -> DataFrame:
     """One row per input row: its id, `n_links`, `component_id` and whether it is `kept`.
 
@@ -46,6 +49,7 @@ def near_duplicate_vectors(
 
     Equal vectors are joined once, a task holds two blocks, and it returns counts and a spanning forest rather than
     pairs. How much is skipped depends on the data: without leading axes, the work is quadratic in distinct vectors.
+    `block_size` decides the plan, never the result, and is the `largest_useful_block` unless it is given.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -55,6 +59,9 @@ def near_duplicate_vectors(
         .groupBy("vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
+    if block_size is None:
+        count, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+        block_size = largest_useful_block(count, length or 1, vectors.sparkSession.sparkContext.defaultParallelism)
     epsilon = sqrt(2 - 2 * threshold) + SLACK
     ordered = materialize(_in_grid_order(distinct, principal_axes(distinct, grid_dimensions), epsilon, block_size))
 
@@ -85,6 +92,16 @@ def near_duplicate_vectors(
     )
 
 
+def largest_useful_block(count: int, length: int, cores: int) -> int:
+    """The most vectors of the given length that a block may hold, so that it fits a task and all cores have work.
+
+    A vector is shuffled once for each block that its own must meet, so blocks twice as large halve the shuffle. They
+    cost no comparisons, since the recursion goes on inside the task.
+    """
+    blocks = ceil(sqrt(2 * TILES_PER_CORE * cores))
+    return max(min(ceil(count / blocks), BLOCK_VALUES // length), LEAF_SIZE)
+
+
 def principal_axes(rows: DataFrame, count: int) -> np.ndarray:
     """The leading principal axes, as columns, of all the normalised `vector`s that have the commonest length."""
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()

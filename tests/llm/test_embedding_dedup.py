@@ -22,7 +22,7 @@ def plain_result(ids, matrix, threshold=0.9):
     return [(vec_id, int(links), roots[vec_id], roots[vec_id] == vec_id) for vec_id, links in zip(ids, close.sum(1))]
 
 
-@pytest.mark.parametrize(("threshold", "block_size"), [(0.9, 4096), (0.99, 40)])
+@pytest.mark.parametrize(("threshold", "block_size"), [(0.9, 4096), (0.9, None), (0.99, 40)])
 def test_clusters_chains_and_copies_match_brute_force(cluster, monkeypatch, threshold, block_size):
     monkeypatch.setattr(embedding_dedup, "LEAF_SIZE", 16)
     monkeypatch.setattr(embedding_dedup, "FAN_OUT", 4)
@@ -51,6 +51,14 @@ def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, [], VECTORS)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("count", "length", "cores", "size"),
+    [(0, 1, 8, 512), (40_000, 64, 4, 10_000), (10**9, 64, 4000, 32_768), (10**9, 2048, 4000, 1024)],
+)
+def test_blocks_grow_with_the_table_until_they_fill_a_task(count, length, cores, size):
+    assert embedding_dedup.largest_useful_block(count, length, cores) == size
+
+
 def test_the_leading_axis_follows_the_greatest_spread(spark):
     matrix = np.random.default_rng(1).normal(size=(300, 3)) * [0.1, 5, 1]
     axes = principal_axes(frame(spark, [(row,) for row in matrix.tolist()], "vector array<double>"), 4)
