@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, even with their numbers, names and units changed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +14,11 @@ from groovelake.operators.joins import lookup
 from groovelake.runtime import materialize
 
 WINDOWS = """
-    id bigint, key bigint, position bigint, width int, start bigint, end bigint,
-    slots array<struct<kind: tinyint, value: bigint>>
+    id bigint, key bigint, position bigint, role tinyint, width int, start bigint, end bigint,
+    slots array<struct<kind: tinyint, value: bigint, place: int>>
 """
+# What a window's key stands for: a template of which at most half, more than half or all is slots, or its exact values.
+OPEN, DENSE, WORDLESS, EXACT = range(4)
 # The filter of benchmark windows has a 64-bit word for each, within these bounds: 32 MB at most.
 MIN_FILTER_WORDS, MAX_FILTER_WORDS = 1 << 17, 1 << 22
 FILTER_PROBES = 4
@@ -55,6 +57,10 @@ def find_leaks(
     document then pass the slot check together: a value of the item must be replaced by the same value throughout, and
     different names must stay different. Windows with a slot that breaks this do not count.
 
+    A window that is mostly slots would fit unrelated text. It counts with its exact values, or by its template where
+    the windows at that spot together hold half a window of plain words. Its slots must agree with those of all the
+    others, but cannot discredit a window that has enough words of its own.
+
     `matched_tokens` and `item_share` tell how much of the item was found, `reparameterised` whether a slot was changed,
     and `start` and `end` bound the finds in code points. Items with equal texts are reported under their smallest id.
     Null texts are empty, rows that share an id are one document, and other columns are ignored.
@@ -68,15 +74,26 @@ def find_leaks(
     hits = _join_windows(_candidate_windows(texts, items), items, matching)
 
     bindings = F.zip_with("were", "slots", _binding)
+    places = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), "were.place")
+    words = F.transform(places, lambda place: F.col("at") + place)
+    window = F.struct("at", "role", "width", "start", "end", bindings.alias("bindings"))
+    open_windows = F.filter("windows", lambda each: each["role"] == OPEN)
     placements = (
         hits.groupBy("id", "item_id", "item_tokens", (F.col("position") - F.col("at")).alias("offset"))
-        .agg(F.collect_set(F.struct("at", "width", "start", "end", bindings.alias("bindings"))).alias("windows"))
+        .agg(
+            F.collect_set(window).alias("windows"),
+            F.size(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("role") != EXACT, words))))).alias("words"),
+        )
         .withColumn("bindings", F.array_distinct(F.flatten("windows.bindings")))
+        .withColumn("open_bindings", F.array_distinct(F.flatten(open_windows["bindings"])))
         .withColumn("broken", _broken_bindings(F.col("bindings")))
+        .withColumn("open_broken", _broken_bindings(F.col("open_bindings")))
     )
+    broken = F.when(F.col("role") == OPEN, F.col("open_broken")).otherwise(F.col("broken"))
     covered = (
-        placements.select("id", "item_id", "item_tokens", "broken", F.inline("windows"))
-        .where(~F.arrays_overlap("bindings", "broken"))
+        placements.select("id", "item_id", "item_tokens", "words", "broken", "open_broken", F.inline("windows"))
+        .where((F.col("role") == EXACT) | (2 * F.col("words") >= F.col("width")))
+        .where(~F.arrays_overlap("bindings", broken))
         .withColumn("changed", F.exists("bindings", lambda slot: slot["was"] != slot["now"]))
         .groupBy("id", "item_id", "item_tokens")
         .agg(
@@ -146,20 +163,24 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             widths, firsts = np.minimum(counts, matching.window), np.cumsum(counts) - counts
             widths[counts < max(matching.shortest_item, 1)] = 0
             for windows in templater.windows(texts, sorted({*widths.tolist(), matching.window} - {0})):
-                chosen = windows.within_texts(np.arange(len(windows.keys)))
-                chosen = chosen[widths[windows.tokens.owners[chosen]] == windows.width]
-                owners = windows.tokens.owners[chosen]
-                ids, keys, positions, *rest = _rows(part["id"], windows, chosen)
+                chosen, roles = _choose(windows, lambda keys: np.arange(len(keys)))
+                fitting = widths[windows.tokens.owners[chosen]] == windows.width
+                owners = windows.tokens.owners[chosen[fitting]]
+                ids, keys, positions, *rest = _rows(part["id"], windows, chosen[fitting], roles[fitting])
                 yield ids, keys, positions - firsts[owners], *rest, counts[owners]
 
     return map_batches(items, f"{WINDOWS}, item_tokens bigint", cut).distinct()
 
 
 def _candidate_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of the texts that pass a Bloom filter of the items' keys: all that match, and a few more."""
-    per_width = dict(items.groupBy("width").count().collect())
-    widths = sorted(per_width)
-    size = min(max(1 << sum(per_width.values()).bit_length(), MIN_FILTER_WORDS), MAX_FILTER_WORDS)
+    """The windows of the texts that pass a Bloom filter of the items' keys: all that can count, and a few more.
+
+    Every table of figures has wordless templates, so these pass only within an item's length of a template with words.
+    """
+    longest = F.max(F.when(F.col("role") == WORDLESS, F.col("item_tokens")).otherwise(0))
+    per_width = items.groupBy("width").agg(F.count("*").alias("keys"), longest.alias("reach")).collect()
+    widths, reach = sorted(row.width for row in per_width), max((row.reach for row in per_width), default=0)
+    size = min(max(1 << sum(row["keys"] for row in per_width).bit_length(), MIN_FILTER_WORDS), MAX_FILTER_WORDS)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for keys in (batch["key"].to_numpy() for batch in batches):
@@ -171,17 +192,37 @@ def _candidate_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
-    def passing(ids: pa.Array, windows: Windows) -> Columns:
-        keys = windows.keys.view(np.int64)
+    def passing(keys: np.ndarray) -> np.ndarray:
         stored = shared.value.take(keys & size - 1)
         chosen = np.flatnonzero(stored)
         bits = _filter_bits(keys[chosen])
-        return _rows(ids, windows, windows.within_texts(chosen[stored[chosen] & bits == bits]))
+        return chosen[stored[chosen] & bits == bits]
+
+    def candidates(ids: pa.Array, stretches: Iterator[Windows]) -> Iterator[Columns]:
+        waiting, anchors = [], np.zeros(0, np.int64)
+
+        def within_reach(windows: Windows, chosen: np.ndarray) -> Columns:
+            positions = windows.first + chosen
+            chosen = chosen[anchors.searchsorted(positions - reach) < anchors.searchsorted(positions + reach)]
+            return _rows(ids, windows, chosen, np.full(len(chosen), WORDLESS))
+
+        for windows in stretches:
+            while waiting and waiting[0][0].first + waiting[0][1][-1] + reach < windows.first:
+                yield within_reach(*waiting.pop(0))
+            chosen, roles = _choose(windows, passing)
+            wordless = roles == WORDLESS
+            yield _rows(ids, windows, chosen[~wordless], roles[~wordless])
+            if reach:
+                if wordless.any():
+                    waiting.append((windows, chosen[wordless]))
+                earliest = (waiting[0][0] if waiting else windows).first - reach
+                anchors = np.union1d(anchors[anchors >= earliest], windows.first + chosen[roles < WORDLESS])
+        yield from (within_reach(*each) for each in waiting)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         templater = Templater()
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"]) if widths):
-            found = [passing(part["id"], windows) for windows in templater.windows(part["text"].to_pylist(), widths)]
+            found = candidates(part["id"], templater.windows(part["text"].to_pylist(), widths))
             yield [pa.concat_arrays([pa.array(values) for values in column]) for column in zip(*found)]
 
     return map_batches(texts, WINDOWS, scan)
@@ -190,28 +231,53 @@ def _candidate_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
 def _join_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Each window of a document beside each item window with its key, for all pairs that can amount to a leak.
 
-    Every leak has a window that is not `_boilerplate`. Those are joined first, and the others only for the pairs of a
-    document and an item that this finds. Ids are joined inside structs, where null equals null.
+    A wordless template is joined only at the spot where a template with words has placed its item. Ids are joined
+    inside structs, where null equals null.
     """
     item = F.struct(F.col("id").alias("item_id"), "item_tokens").alias("item")
-    wanted = items.select("key", item, F.col("position").alias("at"), "width", F.col("slots").alias("were"))
-    boilerplate, wanted = materialize(_boilerplate(wanted, matching)), wanted.drop("width")
-    if boilerplate.isEmpty():
-        return lookup(windows, wanted, ["key"], "id", "inner", costly=True).select("*", "item.*")
-
+    wanted = items.select("key", item, F.col("position").alias("at"), "role", "width", F.col("slots").alias("were"))
+    boilerplate, is_wordless = materialize(_boilerplate(wanted, matching)), F.col("role") == WORDLESS
+    wordless, wanted = (wanted.where(side).drop("role", "width") for side in (is_wordless, ~is_wordless))
+    has_boilerplate, has_wordless = not boilerplate.isEmpty(), not wordless.isEmpty()
+    if has_boilerplate or has_wordless:
+        windows = materialize(windows)
+
+    if has_boilerplate:
+        hits = _join_boilerplate_last(windows.where(~is_wordless), wanted, boilerplate)
+    else:
+        hits = lookup(windows.where(~is_wordless), wanted, ["key"], "id", "inner", costly=not has_wordless)
+    if has_wordless:
+        hits = materialize(hits)
+        hits = hits.unionByName(_join_where_placed(windows.where(is_wordless), wordless, hits))
+    return hits.select("*", "item.*")
+
+
+def _join_boilerplate_last(windows: DataFrame, wanted: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Every leak has a window that is not `boilerplate`. Join those, then the others for the pairs that this finds."""
     telling, deferred = (materialize(wanted.join(boilerplate, ["item", "key"], how)) for how in ("anti", "semi"))
-    windows, document = materialize(windows), F.struct("id").alias("document")
+    document = F.struct("id").alias("document")
     hits = materialize(lookup(windows, telling, ["key"], "id", "inner"))
     sought = lookup(hits.select(document, "item").distinct(), deferred, ["item"], "document", "inner", costly=True)
     rest = windows.select("*", document).join(sought, ["document", "key"]).drop("document")
-    return hits.unionByName(rest).select("*", "item.*")
+    return hits.unionByName(rest)
+
+
+def _join_where_placed(windows: DataFrame, wanted: DataFrame, hits: DataFrame) -> DataFrame:
+    """Join the windows that lie where the templates among `hits` put those of their item."""
+    document, offset = F.struct("id").alias("document"), (F.col("position") - F.col("at")).alias("offset")
+    placed = hits.where(F.col("role") != EXACT).select(document, "item", offset).distinct()
+    sought = lookup(placed, wanted, ["item"], "document", "inner", costly=True)
+    sought = sought.withColumn("position", F.col("offset") + F.col("at"))
+    return windows.select("*", document).join(sought, ["document", "position", "key"]).drop("document", "offset")
 
 
 def _boilerplate(wanted: DataFrame, matching: Matching) -> DataFrame:
-    """The `key` of each common window of each `item` whose common windows, taken together, are not yet a leak."""
-    common = wanted.groupBy("key").count().where(F.col("count") > COMMON_WINDOW_USES)
+    """The `key` of each common window of each `item` whose common and wordless windows together are not yet a leak."""
+    is_wordless = F.col("role") == WORDLESS
+    common = wanted.where(~is_wordless).groupBy("key").count().where(F.col("count") > COMMON_WINDOW_USES)
     return (
         wanted.join(common, "key", "semi")
+        .unionByName(wanted.where(is_wordless).drop("key"), allowMissingColumns=True)
         .groupBy("item")
         .agg(F.collect_set(F.struct("at", "width")).alias("windows"), F.collect_set("key").alias("keys"))
         .where(~matching.is_leak(_tokens_covered(F.col("windows")), F.col("item.item_tokens")))
@@ -229,16 +295,26 @@ def _filter_bits(keys: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce([1 << (keys >> 58 - 6 * probe & 63) for probe in range(FILTER_PROBES)])
 
 
-def _rows(ids: pa.Array, windows: Windows, chosen: np.ndarray) -> Columns:
-    tokens, (counts, kinds, values) = windows.tokens, windows.slots(chosen)
+def _choose(windows: Windows, pick: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose keys `pick` selects, and their roles. A dense one is offered by template and by its values."""
+    by_template, dense = windows.within_texts(pick(windows.keys.view(np.int64))), np.flatnonzero(windows.dense)
+    by_values = windows.within_texts(dense[pick(windows.exact[dense].view(np.int64))])
+    roles = np.where(windows.words[by_template] == 0, WORDLESS, np.where(windows.dense[by_template], DENSE, OPEN))
+    return np.concatenate([by_template, by_values]), np.concatenate([roles, np.full(len(by_values), EXACT)])
+
+
+def _rows(ids: pa.Array, windows: Windows, chosen: np.ndarray, roles: np.ndarray) -> Columns:
+    tokens, (counts, kinds, values, places) = windows.tokens, windows.slots(chosen, roles == EXACT)
+    slots = pa.StructArray.from_arrays([kinds, values.view(np.int64), places], ["kind", "value", "place"])
     return (
         ids.take(tokens.owners[chosen]),
-        windows.keys[chosen].view(np.int64),
+        np.where(roles == EXACT, windows.exact[chosen], windows.keys[chosen]).view(np.int64),
         windows.first + chosen,
+        roles,
         np.full(len(chosen), windows.width),
         tokens.starts[chosen],
         tokens.ends[chosen + windows.width - 1],
-        list_array(counts, pa.StructArray.from_arrays([kinds, values.view(np.int64)], ["kind", "value"])),
+        list_array(counts, slots),
     )
 
 

@@ -41,25 +41,32 @@ class Tokens(NamedTuple):
 class Windows(NamedTuple):
     """The keys of all windows of one width over a stretch of tokens, in one reading.
 
-    Window `i` begins at token `i` of the stretch, which is token `first + i` of all the texts. `open` is false where
-    a window has so many slots that it would fit unrelated text; its key then stands for its exact values.
+    Window `i` begins at token `i` of the stretch, which is token `first + i` of all the texts. `keys` stand for the
+    windows' templates and `exact` for their values; `words` counts the tokens of each that are not slots.
     """
 
     tokens: Tokens
     first: int
     width: int
     keys: np.ndarray
-    open: np.ndarray
+    exact: np.ndarray
+    words: np.ndarray
+
+    @property
+    def dense(self) -> np.ndarray:
+        """Where a window has so many slots that its template, taken alone, would fit unrelated text."""
+        return 2 * self.words < self.width
 
     def within_texts(self, chosen: np.ndarray) -> np.ndarray:
         """Those of the chosen windows that do not run from one text into the next."""
         return chosen[self.tokens.owners[chosen] == self.tokens.owners[chosen + self.width - 1]]
 
-    def slots(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many slots each chosen window has, and the kinds and values of them all in order."""
+    def slots(self, chosen: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How many slots each chosen window has, none if read as `exact`, and their kinds, values and places in it."""
         places = chosen[:, None] + np.arange(self.width)
-        is_slot = (self.tokens.kinds[places] != WORD) & self.open[chosen, None]
-        return is_slot.sum(axis=1), self.tokens.kinds[places[is_slot]], self.tokens.values[places[is_slot]]
+        is_slot = (self.tokens.kinds[places] != WORD) & ~exact[:, None]
+        slots = places[is_slot]
+        return is_slot.sum(axis=1), self.tokens.kinds[slots], self.tokens.values[slots], np.nonzero(is_slot)[1]
 
 
 class Templater:
@@ -149,6 +156,5 @@ def _token_spans(run: Run) -> tuple[np.ndarray, np.ndarray]:
 def _windows(tokens: Tokens, first: int, width: int, exact: np.ndarray) -> Windows:
     is_slot = tokens.kinds != WORD
     template = window_hashes(np.where(is_slot, mix(tokens.kinds.astype(np.uint64)), tokens.values), width)
-    slots_before = np.concatenate([[0], np.cumsum(is_slot)])
-    is_open = 2 * (slots_before[width:] - slots_before[: len(exact)]) <= width
-    return Windows(tokens, first, width, np.where(is_open, template, exact), is_open)
+    words_before = np.concatenate([[0], np.cumsum(~is_slot)])
+    return Windows(tokens, first, width, template, exact, words_before[width:] - words_before[: len(exact)])

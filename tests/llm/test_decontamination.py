@@ -60,6 +60,38 @@ def test_parts_of_long_items_short_items_and_items_of_numbers(spark):
     assert rows_of(leaks, "doc_id", "item_id", "matched_tokens") == [(0, 0, 13), (2, 0, 16), (3, 1, 6), (6, 3, 9)]
 
 
+def test_questions_dense_in_slots_are_caught_with_other_values(cluster):
+    race = "{} ran {} {} in {} minutes and {} ran {} {} in {} minutes. Who was faster?"
+    relay = "{} ran {} km, {} swam {} km, {} rode {} km, {} walked {} km."
+    items = [race.format("Tom", 3, "km", 20, "Ann", 5, "km", 30), relay.format("Tom", 1, "Ann", 2, "Bob", 3, "Sue", 4)]
+    items.append(f"{prose(1, 6)} 3 {prose(2, 6)} 10 11 12 13 14 3")
+    docs = [
+        race.format("Priya", 7, "miles", 50, "Omar", 4, "miles", 35),
+        race.format("Priya", 7, "miles", 50, "Omar", 4, "miles", 35).removesuffix("Who was faster?"),
+        relay.format("Priya", 9, "Omar", 8, "Lena", 7, "Ravi", 6),
+        f"{prose(1, 6)} 3 {prose(2, 6)} 10 11 12 13 14 4",
+        race.format("Priya", 7, "miles", 50, "Priya", 4, "miles", 35),
+        race.format("Priya", 7, "miles", 50, "Omar", 4, "feet", 35),
+        relay.format("Priya", 9, "Omar", 8, "Lena", 7, "Ravi", 6).replace("walked", "flew"),
+    ]
+    leaks = find_leaks(frame(cluster, enumerate(docs)), frame(cluster, enumerate(items), ITEMS))
+    found = rows_of(leaks, "doc_id", "item_id", "matched_tokens", "reparameterised")
+    assert found == [(0, 0, 18, True), (1, 0, 15, True), (2, 1, 16, True), (3, 2, 18, False)]
+
+
+def test_a_row_of_numbers_counts_only_where_words_place_its_item(spark):
+    def numbers(first, count=12):
+        return " ".join(map(str, range(first, first + count)))
+
+    stem, filler = "find the mean of", prose(2, 20_000)
+    items = [(number, f"{stem} {numbers(100 * number)}") for number in range(12)]
+    docs = [(shift or None, f"{filler[: RUN_LENGTH - shift]} {stem} {numbers(5000)}") for shift in range(0, 90, 10)]
+    expected = [(doc_id, item_id, 16) for doc_id, _ in docs for item_id, _ in items]
+    docs += [(1, numbers(5000, 40_000)), (2, f"{stem} {numbers(5000, 4)} and {numbers(6000, 30)}")]
+    leaks = find_leaks(frame(spark, docs), frame(spark, items, ITEMS))
+    assert_same_rows(rows_of(leaks, "doc_id", "item_id", "matched_tokens"), expected)
+
+
 def test_an_item_is_found_wherever_a_long_text_is_cut(spark):
     filler = prose(2, 60_000)
     docs = [(shift, f"{filler[: RUN_LENGTH - shift]} {ORIGINAL} {filler[:99]}") for shift in range(0, 100, 3)]
