@@ -1,5 +1,6 @@
 """Finding benchmark items in documents, even with their numbers, names and units changed."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -8,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groovelake.llm.batches import Columns, list_array, map_batches, slices, text_of
-from groovelake.llm.templates import NAME, Templater, Windows
+from groovelake.llm.batches import Columns, add_columns, list_array, map_batches, sliced, slices, text_of
+from groovelake.llm.templates import NAME, WORD_WEIGHT, Templater, Windows
 from groovelake.operators.joins import lookup
 from groovelake.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 WINDOWS = """
     id bigint, key bigint, position bigint, role tinyint, width int, start bigint, end bigint,
     slots array<struct<kind: tinyint, value: bigint, place: int>>
@@ -31,7 +34,8 @@ class Matching:
     """What counts as a leak: windows of `window` tokens that cover `min_tokens` of an item's, or `min_share` of them.
 
     An item with fewer tokens than a window must occur whole. One with fewer than `shortest_item` cannot be told from
-    ordinary language, and is not looked for.
+    ordinary language, and is not looked for: `find_leaks` logs how many these are, and `unsearched_items` lists them.
+    Towards `min_tokens` and `shortest_item`, a letter of a script without spaces counts as its share of a word.
     """
 
     window: int = 8
@@ -39,9 +43,9 @@ class Matching:
     min_share: float = 0.7
     shortest_item: int = 5
 
-    def is_leak(self, covered: Column, item_tokens: Column) -> Column:
-        """Whether so many of an item's tokens are enough."""
-        return (covered >= self.min_tokens) | (covered / item_tokens >= self.min_share)
+    def is_leak(self, covered: Column, words: Column, item_tokens: Column) -> Column:
+        """Whether so many of an item's tokens, which weigh so many `words`, are enough."""
+        return (words >= self.min_tokens) | (covered / item_tokens >= self.min_share)
 
 
 def find_leaks(
@@ -69,6 +73,8 @@ def find_leaks(
     follows the amount of contamination and not the size of the corpus. A phrase that many items share, and that is too
     short to be a leak by itself, does not pair them all with every document that has it.
     """
+    if unsearched := unsearched_items(benchmark, matching).count():
+        log.warning("%d benchmark items have under %d words and are not searched", unsearched, matching.shortest_item)
     items = materialize(_item_windows(benchmark, matching))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
     hits = _join_windows(_candidate_windows(texts, items), items, matching)
@@ -76,7 +82,7 @@ def find_leaks(
     bindings = F.zip_with("were", "slots", _binding)
     places = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), "were.place")
     words = F.transform(places, lambda place: F.col("at") + place)
-    window = F.struct("at", "role", "width", "start", "end", bindings.alias("bindings"))
+    window = F.struct("at", "role", "width", "weights", "start", "end", bindings.alias("bindings"))
     open_windows = F.filter("windows", lambda each: each["role"] == OPEN)
     placements = (
         hits.groupBy("id", "item_id", "item_tokens", (F.col("position") - F.col("at")).alias("offset"))
@@ -97,7 +103,7 @@ def find_leaks(
         .withColumn("changed", F.exists("bindings", lambda slot: slot["was"] != slot["now"]))
         .groupBy("id", "item_id", "item_tokens")
         .agg(
-            F.collect_set(F.struct("at", "width")).alias("windows"),
+            F.collect_set(F.struct("at", "width", "weights")).alias("windows"),
             F.bool_or("changed").alias("reparameterised"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -106,7 +112,7 @@ def find_leaks(
     return (
         covered.withColumn("matched_tokens", _tokens_covered(F.col("windows")))
         .withColumn("item_share", F.col("matched_tokens") / F.col("item_tokens"))
-        .where(matching.is_leak(F.col("matched_tokens"), F.col("item_tokens")))
+        .where(matching.is_leak(F.col("matched_tokens"), _words_covered(F.col("windows")), F.col("item_tokens")))
         .select(F.col("id").alias(id_col), "item_id", "matched_tokens", "item_share", "reparameterised", "start", "end")
     )
 
@@ -151,8 +157,19 @@ def drop_contaminated(
     return docs.join(leaked, docs[id_col].eqNullSafe(leaked["id"]), "left_anti")
 
 
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `item_id` and number of `words` of each item that is too short to be looked for."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[Columns]:
+        templater = Templater()
+        return ([templater.count_words(texts.to_pylist())] for texts in sliced(batches))
+
+    counted = add_columns(benchmark, text_of("text"), "words bigint", count)
+    return counted.where(F.col("words") < max(matching.shortest_item, 1)).select("item_id", "words")
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Every window of every distinct item, with its `position` in the item and the number of `item_tokens`."""
+    """Every window of every distinct item, with its `position`, its tokens' `weights` and the item's `item_tokens`."""
     items = benchmark.groupBy(text_of("text").alias("text")).agg(F.min("item_id").cast("bigint").alias("id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -161,15 +178,17 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             texts = part["text"].to_pylist()
             counts = templater.count_tokens(texts)
             widths, firsts = np.minimum(counts, matching.window), np.cumsum(counts) - counts
-            widths[counts < max(matching.shortest_item, 1)] = 0
+            widths[templater.count_words(texts) < max(matching.shortest_item, 1)] = 0
             for windows in templater.windows(texts, sorted({*widths.tolist(), matching.window} - {0})):
                 chosen, roles = _choose(windows, lambda keys: np.arange(len(keys)))
                 fitting = widths[windows.tokens.owners[chosen]] == windows.width
                 owners = windows.tokens.owners[chosen[fitting]]
                 ids, keys, positions, *rest = _rows(part["id"], windows, chosen[fitting], roles[fitting])
-                yield ids, keys, positions - firsts[owners], *rest, counts[owners]
+                weights = windows.tokens.weights[chosen[fitting, None] + np.arange(windows.width)]
+                weights = list_array(widths[owners], weights.ravel())
+                yield ids, keys, positions - firsts[owners], *rest, weights, counts[owners]
 
-    return map_batches(items, f"{WINDOWS}, item_tokens bigint", cut).distinct()
+    return map_batches(items, f"{WINDOWS}, weights array<tinyint>, item_tokens bigint", cut).distinct()
 
 
 def _candidate_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -235,7 +254,8 @@ def _join_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> D
     inside structs, where null equals null.
     """
     item = F.struct(F.col("id").alias("item_id"), "item_tokens").alias("item")
-    wanted = items.select("key", item, F.col("position").alias("at"), "role", "width", F.col("slots").alias("were"))
+    at, were = F.col("position").alias("at"), F.col("slots").alias("were")
+    wanted = items.select("key", item, at, "role", "width", "weights", were)
     boilerplate, is_wordless = materialize(_boilerplate(wanted, matching)), F.col("role") == WORDLESS
     wordless, wanted = (wanted.where(side).drop("role", "width") for side in (is_wordless, ~is_wordless))
     has_boilerplate, has_wordless = not boilerplate.isEmpty(), not wordless.isEmpty()
@@ -273,14 +293,14 @@ def _join_where_placed(windows: DataFrame, wanted: DataFrame, hits: DataFrame) -
 
 def _boilerplate(wanted: DataFrame, matching: Matching) -> DataFrame:
     """The `key` of each common window of each `item` whose common and wordless windows together are not yet a leak."""
-    is_wordless = F.col("role") == WORDLESS
+    is_wordless, windows = F.col("role") == WORDLESS, F.col("windows")
     common = wanted.where(~is_wordless).groupBy("key").count().where(F.col("count") > COMMON_WINDOW_USES)
     return (
         wanted.join(common, "key", "semi")
         .unionByName(wanted.where(is_wordless).drop("key"), allowMissingColumns=True)
         .groupBy("item")
-        .agg(F.collect_set(F.struct("at", "width")).alias("windows"), F.collect_set("key").alias("keys"))
-        .where(~matching.is_leak(_tokens_covered(F.col("windows")), F.col("item.item_tokens")))
+        .agg(F.collect_set(F.struct("at", "width", "weights")).alias("windows"), F.collect_set("key").alias("keys"))
+        .where(~matching.is_leak(_tokens_covered(windows), _words_covered(windows), F.col("item.item_tokens")))
         .select("item", F.explode("keys").alias("key"))
     )
 
@@ -290,6 +310,17 @@ def _tokens_covered(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(tokens))).cast("bigint")
 
 
+def _words_covered(windows: Column) -> Column:
+    # A token's position and weight share one number, since Spark finds distinct structs only by comparing all pairs.
+    base = WORD_WEIGHT + 1
+
+    def weighed(window: Column) -> Column:
+        return F.transform(window["weights"], lambda weight, place: (window["at"] + place) * base + weight)
+
+    tokens = F.array_distinct(F.flatten(F.transform(windows, weighed)))
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda total, token: total + token % base) / WORD_WEIGHT
+
+
 def _filter_bits(keys: np.ndarray) -> np.ndarray:
     """The bits that stand for each key within its word of the filter."""
     return np.bitwise_or.reduce([1 << (keys >> 58 - 6 * probe & 63) for probe in range(FILTER_PROBES)])

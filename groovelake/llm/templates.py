@@ -1,6 +1,8 @@
 """Texts as templates: rows of tokens in which numbers, names and units are typed slots."""
 
+import sys
 from collections.abc import Iterator, Sequence
+from math import lcm
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +28,26 @@ COMMON_WORDS = """
     who why if then and but or so as at after before by for from in of on to with each every all is are was were do does
     did can will find calculate compute given suppose let
 """.split()
+# The blocks of scripts without spaces, by how many letters count as a word: Han and Yi; kana and Bopomofo; and Thai,
+# Lao, Myanmar, Khmer and the Tai scripts.
+UNSPACED_BLOCKS = {
+    1: [(0x3000, 0x303F), (0x3400, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)],
+    2: [(0x3040, 0x312F), (0x31A0, 0x31FF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F)],
+    3: [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1AAF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF)],
+}
+# The weight of a whole word, chosen so that those of letters are whole numbers too.
+WORD_WEIGHT = lcm(*UNSPACED_BLOCKS)
 
 
 class Tokens(NamedTuple):
-    """For each token: the hash of its lower case, its kind, its text's index, and its span in that text."""
+    """For each token: the hash of its lower case, its kind, its text's index, its span there, and its weight."""
 
     values: np.ndarray
     kinds: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    weights: np.ndarray
 
 
 class Windows(NamedTuple):
@@ -75,17 +87,22 @@ class Templater:
     Tokens are runs of letters, numerals such as 1,200.50, and currency, percent and degree signs; case and all other
     characters are ignored. Numerals and `NUMBER_WORDS` are numbers. Those signs are units, as are `UNIT_WORDS` and
     their plurals after a number. A capital followed by a small letter starts a name, except in `COMMON_WORDS`.
+    In `UNSPACED_BLOCKS` a run of letters is a whole clause, so there each letter is a token and may weigh less.
     """
 
     def __init__(self):
         self._alphabet = Alphabet()
+        self._letters_per_word = np.zeros(sys.maxunicode + 1, np.int8)
+        for letters, blocks in UNSPACED_BLOCKS.items():
+            for first, last in blocks:
+                self._letters_per_word[first : last + 1] = letters
         lexicon = {
             **dict.fromkeys(COMMON_WORDS, WORD),
             **dict.fromkeys([*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS)], UNIT),
             **dict.fromkeys(NUMBER_WORDS, NUMBER),
         }
         (run,) = self._alphabet.runs([" ".join(lexicon)])
-        self._listed = pd.Index(self._alphabet.hash_spans(run.points, *_token_spans(run)))
+        self._listed = pd.Index(self._alphabet.hash_spans(run.points, *_token_spans(run, self._unspaced(run))))
         # The last entry is what a word that is not listed can be.
         self._listed_kinds = np.array([*lexicon.values(), NAME], np.int8)
 
@@ -102,6 +119,11 @@ class Templater:
         """The number of tokens in each text."""
         return sum(np.bincount(tokens.owners, minlength=len(texts)) for tokens in self._stretches(texts))
 
+    def count_words(self, texts: Sequence[str]) -> np.ndarray:
+        """The number of whole words that the tokens of each text weigh."""
+        weights = sum(np.bincount(tokens.owners, tokens.weights, len(texts)) for tokens in self._stretches(texts))
+        return weights.astype(np.int64) // WORD_WEIGHT
+
     def windows(self, texts: Sequence[str], widths: Sequence[int]) -> Iterator[Windows]:
         """All windows of the given widths, a bounded stretch at a time. A narrow one may come twice.
 
@@ -127,8 +149,13 @@ class Templater:
                 cut_after_number = tokens.owners[-1] if tokens.kinds[-1] == NUMBER else None
             yield tokens
 
+    def _unspaced(self, run: Run) -> np.ndarray:
+        """For each letter of `UNSPACED_BLOCKS` how many such make a word, and zero for any other character."""
+        return self._letters_per_word.take(run.points) * (run.kinds == LETTER)
+
     def _tokens(self, run: Run, cut_after_number: int | None) -> Tokens:
-        starts, ends = _token_spans(run)
+        unspaced = self._unspaced(run)
+        starts, ends = _token_spans(run, unspaced)
         values = self._alphabet.hash_spans(self._alphabet.fold(run.points), starts, ends)
         initials, listed = run.kinds[starts], self._listed_kinds[self._listed.get_indexer(values)]
         pieces = run.piece_at(starts)
@@ -137,18 +164,20 @@ class Templater:
         after_number = np.concatenate([owners[:1] == cut_after_number, numbers[:-1] & (owners[1:] == owners[:-1])])
 
         kinds = np.full(len(starts), WORD, np.int8)
-        kinds[(listed != WORD) & (initials == CAPITAL) & (run.kinds[starts + 1] == LETTER)] = NAME
+        kinds[(listed != WORD) & (initials == CAPITAL) & (run.kinds[starts + 1] == LETTER) & (ends > starts + 1)] = NAME
         kinds[(initials == SIGN) | ((listed == UNIT) & after_number)] = UNIT
         kinds[numbers] = NUMBER
         shift = (run.offsets - run.starts - 1)[pieces]
-        return Tokens(values, kinds, owners, starts + shift, ends + shift)
+        weights = WORD_WEIGHT // np.maximum(unspaced[starts], 1)
+        return Tokens(values, kinds, owners, starts + shift, ends + shift, weights)
 
 
-def _token_spans(run: Run) -> tuple[np.ndarray, np.ndarray]:
+def _token_spans(run: Run, unspaced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     groups = np.minimum(run.kinds, LETTER) * (run.kinds >= SIGN)
     between = np.flatnonzero((groups[:-2] == DIGIT) & (groups[2:] == DIGIT)) + 1
     groups[between[np.isin(run.points[between], [ord("."), ord(",")])]] = DIGIT
-    edges = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+    alone = unspaced > 0
+    edges = np.flatnonzero((groups[1:] != groups[:-1]) | alone[1:] | alone[:-1]) + 1
     tokens = np.flatnonzero(groups[edges])
     return edges[tokens], edges[tokens + 1]
 

@@ -129,6 +129,30 @@ def test_odd_and_repeated_rows_each_get_a_result(spark):
     assert_same_rows(rows_of(drop_contaminated(docs, benchmark)), [(*row, *["clash"] * 3) for row in clean])
 
 
+def test_questions_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    items = ["地球上最高的山峰是哪一座？", "日本で一番長い川はどこですか", "แม่น้ำสายใดยาวที่สุด", "小明有3个苹果"]
+    docs = [*(f"请问{item}谢谢" for item in items[:3]), "已知小明有25个苹果和梨", "地球上最深的海沟在太平洋"]
+    leaks = find_leaks(frame(spark, enumerate(docs)), frame(spark, enumerate(items), ITEMS))
+    found = rows_of(leaks, "doc_id", "item_id", "item_share", "reparameterised")
+    assert found == [(number, number, 1.0, number == 3) for number in range(4)]
+    assert Templater().render("Tom是A型 한국어") == "<NAME> 是 a 型 한국어"
+
+
+def test_a_few_words_of_many_letters_are_not_a_leak(spark):
+    stem, rest = "ข้อใดต่อไปนี้", "เป็นสาเหตุสำคัญที่ทำให้เกิดน้ำท่วมในภาคกลางของประเทศไทยในช่วงฤดูฝนของทุกปี"
+    items = enumerate([stem + rest, "สวัสดี", f"{prose(1, 13)} {rest[::-1]}"])
+    docs = enumerate([f"สวัสดี {stem}ถูกต้อง", rest[:40], prose(1, 13)])
+    leaks = find_leaks(frame(spark, docs), frame(spark, items, ITEMS))
+    assert rows_of(leaks, "doc_id", "item_id", "matched_tokens") == [(1, 0, 40), (2, 2, 13)]
+
+
+def test_items_too_short_to_search_are_counted_and_listed(spark, caplog):
+    benchmark = frame(spark, enumerate([ORIGINAL, "the end", None]), ITEMS)
+    find_leaks(frame(spark, []), benchmark)
+    assert "2 benchmark items have under 5 words" in caplog.text
+    assert rows_of(decontamination.unsearched_items(benchmark)) == [(1, 2), (2, 0)]
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(frame(spark, [(1, ORIGINAL)]), frame(spark, [], ITEMS)).count() == 1
     assert contamination_report(frame(spark, []), frame(spark, [(1, ORIGINAL)], ITEMS)).isEmpty()
