@@ -31,6 +31,31 @@ OUTPUT_RATE = 0.02
 Bag = tuple[np.ndarray, np.ndarray]
 
 
+class Earlier:
+    """What earlier runs held of a text that was cut: its last few words, and 8 bytes for each distinct phrase."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        """Begin another text."""
+        self.words, self._phrases = np.zeros(0, np.uint64), []
+
+    def has(self, phrases: np.ndarray) -> np.ndarray:
+        """Whether each of the phrase hashes has been added."""
+        found = np.zeros(len(phrases), bool)
+        for known in self._phrases:
+            found |= known.take(known.searchsorted(phrases), mode="clip") == phrases
+        return found
+
+    def add(self, phrases: np.ndarray) -> None:
+        """Keep more hashes. Sorted arrays of like size are merged, so there are few however long the text is."""
+        if len(phrases):
+            while self._phrases and len(self._phrases[-1]) <= 2 * len(phrases):
+                phrases = np.concatenate([self._phrases.pop(), phrases])
+            self._phrases.append(np.sort(phrases))
+
+
 @dataclass(frozen=True)
 class Features:
     """What is hashed: each word, the character n-grams inside it with its two edges, and perhaps pairs of words.
@@ -45,8 +70,15 @@ class Features:
     repeat_words: int = 0
     bucket_bits: int = 18
 
-    def buckets(self, run: Run, alphabet: Alphabet) -> np.ndarray:
-        """The features that sit at each position of a run, in a few rows; `NO_FEATURE` fills the gaps."""
+    def buckets(self, texts: Sequence[str], alphabet: Alphabet) -> Iterator[tuple[Run, np.ndarray]]:
+        """Each run of the texts and the features at each of its positions, in a few rows; `NO_FEATURE` fills gaps."""
+        earlier = Earlier()
+        for run in alphabet.runs(texts):
+            if not run.offsets[0]:
+                earlier.forget()
+            yield run, self._run_buckets(run, alphabet, earlier)
+
+    def _run_buckets(self, run: Run, alphabet: Alphabet, earlier: Earlier) -> np.ndarray:
         in_word = run.kinds != SPACE
         points = (alphabet.fold(run.points) if self.fold_case else run.points) * in_word
         buckets = np.zeros((len(self.char_ngrams) + 1, len(points)), np.intp)
@@ -62,18 +94,30 @@ class Features:
                 row[: len(hashes)] = (hashes * SPREAD >> 32 - self.bucket_bits) * valid
 
         starts, ends = spans_of(in_word)
-        words, pieces = alphabet.hash_spans(points, starts, ends), run.piece_at(starts)
+        words, owners = alphabet.hash_spans(points, starts, ends), run.owners[run.piece_at(starts)]
         buckets[-1, starts] = words >> 64 - self.bucket_bits
+
+        # Only a run's first text can have begun earlier. Its carried words end at the leading space, which is cleared.
+        carried = len(earlier.words)
+        words, ends = np.concatenate([earlier.words, words]), np.concatenate([np.zeros(carried, np.intp), ends])
+        owners = np.concatenate([np.full(carried, run.owners[0]), owners])
+        of_last_text = owners == run.owners[-1]
         if self.word_pairs:
-            buckets[-1, ends[1:]] = (window_hashes(words, 2) >> 64 - self.bucket_bits) * (pieces[1:] == pieces[:-1])
+            buckets[-1, ends[1:]] = (window_hashes(words, 2) >> 64 - self.bucket_bits) * (owners[1:] == owners[:-1])
         if self.repeat_words:
-            phrases = window_hashes(words + pieces.astype(np.uint64), self.repeat_words)
-            buckets[-1, ends[self.repeat_words - 1 :][pd.Index(phrases).duplicated()]] = REPEATED
+            phrases = window_hashes(words + owners.astype(np.uint64), self.repeat_words)
+            repeated = pd.Index(phrases).duplicated() | earlier.has(phrases)
+            buckets[-1, ends[self.repeat_words - 1 :][repeated]] = REPEATED
+            if run.owners[-1] != run.owners[0]:
+                earlier.forget()
+            earlier.add(phrases[of_last_text[: len(phrases)] & ~repeated])
+        buckets[-1, 0] = NO_FEATURE
+        earlier.words = words[of_last_text][-max(self.repeat_words - 1, 1) :]
         return buckets
 
     def bag(self, text: str, alphabet: Alphabet) -> Bag:
         """The bag of a whole text."""
-        parts = [np.unique(self.buckets(run, alphabet), return_counts=True) for run in alphabet.runs([text])]
+        parts = [np.unique(buckets, return_counts=True) for _, buckets in self.buckets([text], alphabet)]
         buckets, counts = map(np.concatenate, zip(*parts))
         if len(parts) > 1:
             buckets, places = np.unique(buckets, return_inverse=True)
@@ -123,8 +167,7 @@ class SubwordModel:
             alphabet, columns = Alphabet(), shared.value
             for texts in sliced(batches):
                 sums, sizes = np.zeros((len(columns), len(texts))), np.zeros(len(texts))
-                for run in alphabet.runs(texts.to_pylist()):
-                    buckets = features.buckets(run, alphabet)
+                for run, buckets in features.buckets(texts.to_pylist(), alphabet):
                     _add_per_text(sizes, run, (buckets != NO_FEATURE).sum(axis=0, dtype=np.uint8))
                     for total, column in zip(sums, columns):
                         _add_per_text(total, run, column.take(buckets).sum(axis=0))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from groovelake.llm import jobs, language_id, quality_classifier
+from groovelake.llm import characters, jobs, language_id, quality_classifier
 from groovelake.llm.characters import Alphabet
 from groovelake.llm.language_id import calibrate, identify_languages, train_language_model
 from groovelake.llm.quality_classifier import drop_poor_documents, score_quality, train_quality_model
@@ -32,6 +32,15 @@ def test_repeated_phrases_share_one_feature():
     assert bag[REPEATED] == 2
 
 
+def test_a_long_text_has_the_same_pairs_and_repeats_as_if_it_were_not_cut(monkeypatch):
+    block = " ".join(f"word{number}" for number in range(30_000))
+    text = f"{block} {' ' * 2 * characters.RUN_LENGTH} {block}"
+    bag = dict(zip(*quality_classifier.FEATURES.bag(text, Alphabet())))
+    assert bag.get(REPEATED, 0) == pytest.approx(29_998, abs=2)
+    monkeypatch.setattr(characters, "RUN_LENGTH", len(text))
+    assert bag == dict(zip(*quality_classifier.FEATURES.bag(text, Alphabet())))
+
+
 @pytest.mark.parametrize("classes", [2, 20])
 def test_scoring_many_texts_at_once_equals_averaging_each_bag(spark, classes):
     features, alphabet = quality_classifier.FEATURES, Alphabet()
