@@ -18,6 +18,8 @@ Centres = dict[int, list[list[float]]]
 
 SEED = 1
 POINTS_PER_TASK = 500_000
+# Fixed rather than taken from the cluster, since the seeding depends on how the points are partitioned.
+MIN_TASKS = 8
 MAX_PASSES = 200
 # A clustering is final once a pass would move no more than this share of the points.
 SETTLED_SHARE = 0.005
@@ -38,7 +40,8 @@ def fit(points: DataFrame, counts: Iterable[int]) -> tuple[Centres, Centres]:
     size, distinct = points.agg(F.count("*"), F.count_distinct("point")).first()
     if not (counts := [k for k in counts if k <= distinct]):
         return {}, {}
-    in_order = points.select("point").repartition(ceil(size / POINTS_PER_TASK), "point").sortWithinPartitions("point")
+    tasks = max(MIN_TASKS, ceil(size / POINTS_PER_TASK))
+    in_order = points.select("point").repartition(tasks, "point").sortWithinPartitions("point")
     with cached(in_order.select(array_to_vector("point").alias("features"))) as vectors:
         found = together(points.sparkSession, *[partial(find_centres, vectors, k) for k in counts])
     return _without_empty_clusters(points, dict(zip(counts, found)), size)

@@ -22,6 +22,7 @@ from groovelake.models.video_views import LABEL, PREDICTION, examples, video_vie
 from groovelake.runtime import materialize
 from groovelake.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
+from tests.support.plans import largest_partition_share
 from tests.support.tables import read_rows, utc
 
 
@@ -89,6 +90,18 @@ def test_an_emptied_cluster_is_refilled(spark, monkeypatch):
     assert sorted(means[3]) == [[0.5], [10.5], [30.0]]
 
 
+def test_a_fit_of_few_points_is_spread_over_several_tasks(spark, monkeypatch):
+    shares, find_centres = [], kmeans.find_centres
+
+    def note_and_find(vectors, k):
+        shares.append(largest_partition_share(vectors.select(F.isnull("features"))))
+        return find_centres(vectors, k)
+
+    monkeypatch.setattr(kmeans, "find_centres", note_and_find)
+    kmeans.fit(spark.range(800).select(F.array(F.col("id").cast("double")).alias("point")), [2])
+    assert max(shares) < 0.25
+
+
 def test_the_few_giants_among_many_points_get_segments_of_their_own(cluster):
     matrix = np.random.default_rng(2).lognormal(0, 1.5, size=(50_000, 3))
     matrix[:3] = np.eye(3) * 20_000
