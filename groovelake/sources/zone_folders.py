@@ -4,12 +4,17 @@ Spark's file sources pass over empty files and names that start with a dot or an
 the tree through PyArrow, which reaches a local or mounted disk, HDFS, S3, GCS and Azure, and hides nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from io import FileIO
+from itertools import islice
 from pathlib import Path
+from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,10 +24,10 @@ from groovelake.sinks.lake import Lake
 from groovelake.sources.tables import imported_table
 
 PATH = ["account_id", "lake_zone", "service", "folder", "file_name"]
-LAYOUT = r"(?s)\A(0|-?[1-9]\d*)/([^/]+)/([^/]+)/(?:(.*)/)?([^/]+)\z"
+LAYOUT = r"(?s)\A(0|-?[1-9]\d*)/[^/]+/[^/]+/.*[^/]\z"
 # Folders are dealt out to the tasks afresh down to this depth, so that one busy account is listed by many.
 LEVELS = 4
-BYTES_AT_ONCE, BYTES_PER_TASK = 2**24, 2**28
+ENTRIES_AT_ONCE, BYTES_AT_ONCE, BYTES_PER_TASK = 10_000, 2**24, 2**28
 
 _ENTRIES = pa.schema({"path": "string", "is_folder": "bool", "size": "int64", "modified_at": pa.timestamp("us", "UTC")})
 _CONTENTS = pa.schema({"content": "binary", "problem": "string"})
@@ -33,15 +38,23 @@ def open_tree(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if ":/" in path else Path(path).absolute())
 
 
+def open_folders(system: fs.FileSystem, top: str, entries: pa.RecordBatch, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """`entries` with each folder replaced by what it holds. A batch is costly to send, so many folders share one."""
+    yield entries.filter(pc.invert(entries["is_folder"]))
+    folders = entries["path"].filter(entries["is_folder"]).to_pylist()
+    found = (entry for folder in folders for entry in _entries(system, top, folder, recursive))
+    while some := list(islice(found, ENTRIES_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, entries.schema)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file below `path`: its relative `path`, its `size` and the time that it was `modified_at`."""
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
         def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, top = open_tree(path)
-            for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                found = _entries(system, top, entry["path"], recursive) if entry["is_folder"] else [entry]
-                yield pa.RecordBatch.from_pylist(found, _ENTRIES)
+            for batch in batches:
+                yield from open_folders(system, top, batch, recursive)
 
         return _dealt_out(entries).mapInArrow(children, entries.schema)
 
@@ -56,11 +69,12 @@ def with_content(listing: DataFrame, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = open_tree(path)
+        open_file = _opener(system)
         for batch in batches:
             held, size = [], 0
             for end, name in enumerate(batch["path"].to_pylist(), 1):
                 try:
-                    with system.open_input_stream(f"{top}/{name}", compression=None) as stream:
+                    with open_file(f"{top}/{name}") as stream:
                         held.append({"content": stream.read()})
                 except OSError as error:
                     held.append({"problem": str(error)})
@@ -85,16 +99,15 @@ def import_zone_folders(spark: SparkSession, data_dir: str, folders: str, root:
     never writes to the tree. Returns the table without its bytes.
     """
     table, lake = imported_table(spark, data_dir, "lake_files"), Lake(spark, root)
-    places = {name: F.regexp_extract("path", LAYOUT, group) for group, name in enumerate(PATH, 1)}
-    listing = materialize(
-        list_files(spark, folders).withColumns(places | {"account_id": places["account_id"].try_cast("bigint")})
-    )
+    listing = materialize(list_files(spark, folders).withColumns(_places()))
     lake.report("files_off_layout", listing.where(F.isnull("account_id")).select("path", "size"))
 
     state = [F.concat_ws("@", "size", F.unix_micros("modified_at")).alias(STAMP), F.lit(1).alias(ROW_COUNT)]
-    changed = table.changed(listing.dropna(subset="account_id").select(*PATH, *state))
+    placed = listing.dropna(subset="account_id")
+    changed = table.changed(placed.select(*PATH, *state))
     if not table.is_current(changed):
-        fetched = materialize(with_content(listing.join(changed, PATH, "left_semi"), folders))
+        wanted = materialize(placed.join(changed, PATH, "left_semi")) if table.index.exists() else placed
+        fetched = materialize(with_content(wanted, folders))
         lake.report("unreadable_files", fetched.dropna(subset="problem").select("path", "problem"))
         readable = fetched.where(F.isnull("problem"))
         files = readable.select(
@@ -110,6 +123,25 @@ def import_zone_folders(spark: SparkSession, data_dir: str, folders: str, root:
     return table.read().drop("file_id", "content")
 
 
+def _places() -> dict[str, Column]:
+    """The `PATH` columns of a listed file; its `account_id` is null if it lies off the `LAYOUT`."""
+    parts = F.split("path", "/")
+    return {
+        "account_id": F.regexp_extract("path", LAYOUT, 1).try_cast("bigint"),
+        "lake_zone": F.get(parts, 1),
+        "service": F.get(parts, 2),
+        "folder": F.array_join(F.slice(parts, 4, F.greatest(F.size(parts) - 4, F.lit(0))), "/"),
+        "file_name": F.substring_index("path", "/", -1),
+    }
+
+
+def _opener(system: fs.FileSystem) -> Callable[[str], BinaryIO]:
+    """How to open a file for its plain bytes. For a small local file, PyArrow's stream costs more than the reading."""
+    if isinstance(system, fs.LocalFileSystem):
+        return FileIO
+    return partial(system.open_input_stream, compression=None)
+
+
 def _entries(system: fs.FileSystem, top: str, folder: str, recursive: bool) -> list[dict]:
     top = top.rstrip("/")
     return [
@@ -124,5 +156,9 @@ def _entries(system: fs.FileSystem, top: str, folder: str, recursive: bool) -> l
 
 
 def _dealt_out(entries: DataFrame, tasks: int = 0) -> DataFrame:
-    """Spread entries over all cores. They are tiny beside the work that they stand for, so Spark would merge them."""
-    return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), "path")
+    """Spread entries over all cores. They are tiny beside the work that they stand for, so Spark would merge them.
+
+    Each task takes its share in the order of the tree, in which a disk keeps neighbours close together.
+    """
+    tasks = max(tasks, entries.sparkSession.sparkContext.defaultParallelism)
+    return entries.repartition(tasks, "path").sortWithinPartitions("path")

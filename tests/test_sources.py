@@ -18,7 +18,7 @@ from groovelake.sources.exports import UNREADABLE, import_export
 from groovelake.sources.fields import Field
 from groovelake.sources.files import newest_files
 from groovelake.sources.tables import SCHEMAS, read_table
-from groovelake.sources.zone_folders import PATH, import_zone_folders, with_content
+from groovelake.sources.zone_folders import PATH, import_zone_folders, list_files, open_folders, open_tree, with_content
 from tests.support.compare import rows_of
 from tests.support.plans import largest_partition_share, physical_plan
 from tests.support.tables import lake_file, stored_files
@@ -136,6 +136,21 @@ def test_a_file_that_cannot_be_read_has_a_problem_instead_of_content(spark, tmp_
     assert read == [("gone", None, False), ("there", b"x", True)]
 
 
+def test_many_small_folders_are_listed_in_few_batches_and_read_in_order(spark, tmp_path):
+    paths = sorted(f"{account}/file" for account in range(300))
+    for path in paths:
+        (tmp_path / path).parent.mkdir()
+        (tmp_path / path).write_text(path)
+    folders = pa.record_batch({"path": [path.split("/")[0] for path in paths], "is_folder": [True] * len(paths)})
+    batches = [batch for batch in open_folders(*open_tree(str(tmp_path)), folders, recursive=False) if len(batch)]
+    assert [batch["path"].to_pylist() for batch in batches] == [paths]
+
+    read = with_content(list_files(spark, str(tmp_path)), str(tmp_path))
+    by_task = read.select(F.spark_partition_id(), "path", F.col("content").cast("string")).collect()
+    assert by_task == sorted(by_task)
+    assert sorted(row[1:] for row in by_task) == list(zip(paths, paths))
+
+
 def test_required_columns_are_checked_against_the_files(spark, tmp_path):
     pq.write_table(pa.table({"artist": ["ada"]}), tmp_path / "video_days.parquet")
     assert rows_of(read_table(spark, str(tmp_path), "video_days"), "artist", "likes") == [("ada", None)]
