@@ -52,6 +52,20 @@ def test_lookup_broadcasts_only_what_fits(spark, cluster):
     assert "Broadcast" not in last_join(cluster)
 
 
+def test_a_table_that_fits_only_while_compressed_is_broadcast_only_to_far_more_rows(cluster, tmp_path):
+    cluster.range(0, 20_000, 1, 1).toDF("key").write.parquet(str(tmp_path / "keys"))
+    keys = cluster.read.parquet(str(tmp_path / "keys"))
+    stored_bytes = sum(file.stat().st_size for file in (tmp_path / "keys").iterdir())
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * stored_bytes)
+    few, many = cluster.range(19_999, 20_001).toDF("key"), cluster.range(10**7).toDF("key")
+
+    joined = lookup(few, keys.withColumn("known", F.col("key") >= 0), ["key"])
+    unknown = absent_from(few, keys, ["key"])
+    assert "Broadcast" not in physical_plan(joined) + physical_plan(unknown)
+    assert set(rows_of(joined)) == {(19_999, True), (20_000, None)} and rows_of(unknown) == [(20_000,)]
+    assert "BroadcastHashJoin" in physical_plan(lookup(many, keys, ["key"]))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join_and_is_balanced(cluster, how):
     rows = skewed(cluster)
