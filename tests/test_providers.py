@@ -17,9 +17,10 @@ from groovelake.providers.ads_activity import campaign_activity_state, campaigns
 from groovelake.providers.promotion import promoted_files
 from groovelake.providers.video_migration import video_schema_migration
 from groovelake.providers.video_profiles import FOLLOWER_WORDS, first_positive_member
+from groovelake.sources.tables import read_tables
 from tests.support.compare import rows_of
 from tests.support.odd_rows import ROSTER
-from tests.support.plans import executed_plans
+from tests.support.plans import executed_plans, physical_plan
 from tests.support.tables import lake_file, read_rows, stored_lines, utc
 
 
@@ -339,3 +340,17 @@ def test_silent_campaigns_are_no_longer_polled(spark, tables, lake, root):
     assert rows_of(state, "campaign_id", "inactive_streak") == [(1, 0), (2, 7), (3, 6)]
     assert rows_of(lake.snapshot("state/campaigns_to_poll").read(), "campaign_id") == [(1,), (3,)]
     assert campaigns_to_poll(state.select("account_id", "campaign_id"), None).count() == 3
+
+
+def test_saved_pages_are_parsed_once_for_both_staging_and_the_report(spark, tables, root):
+    chart = '"id": "trend365day", "dataProvider": [{"field": "2025-06-01", "value": 7}]'
+    data_dir = tables(lake_files=[lake_file("raw/distro_a/streams_stats_1.html", chart)])
+    with executed_plans(spark) as plans:
+        staged = distro_a.distro_a_raw_to_staging(spark, data_dir, root)
+    assert rows_of(staged, "stat_date", "combined_streams") == [(date(2025, 6, 1), 7)]
+    assert sum("dataProvider" in plan for plan in plans) == 1
+
+
+def test_video_sums_and_follower_gains_share_a_shuffle(spark, sample_dir):
+    days, roster = read_tables(spark, sample_dir, "video_days", "artist_roster")
+    assert physical_plan(video.curated_days(days, roster)).count("Exchange hashpartitioning(artist_name") == 1
