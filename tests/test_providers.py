@@ -354,3 +354,14 @@ def test_saved_pages_are_parsed_once_for_both_staging_and_the_report(spark, tabl
 def test_video_sums_and_follower_gains_share_a_shuffle(spark, sample_dir):
     days, roster = read_tables(spark, sample_dir, "video_days", "artist_roster")
     assert physical_plan(video.curated_days(days, roster)).count("Exchange hashpartitioning(artist_name") == 1
+
+
+def test_audience_lines_are_parsed_once_for_both_staging_and_quarantine(spark, tables, lake, root):
+    # The broken second line is made up for the test.
+    lines = '{"date": "2025-06-01", "streams": 7}\n{"date": '
+    data_dir = tables(lake_files=[lake_file("raw/audience/a.ndjson", lines)])
+    with executed_plans(spark) as plans:
+        staged = audience.audience_raw_to_staging(spark, data_dir, root)
+    assert rows_of(staged, "stat_date", "streams") == [(date(2025, 6, 1), 7)]
+    assert rows_of(lake.read_report("audience_quarantine"), "line_no", "problem") == [(2, "malformed")]
+    assert sum("ndjson" in plan for plan in plans) == 1
